@@ -33,6 +33,7 @@ class Search:
     kinds of page.
 
     Attributes:
+        pages: the state of every fetched URL, with the item fields of its current page.
         searches: the rows of the SKUs, with ``oemsku`` as ``query_sku`` and the state of their search ``url``.
         results: one row per SKU and distinct result ``url``, with the state and the fields of the item's page.
         hits: those results that have a current page.
@@ -41,14 +42,14 @@ class Search:
     def __init__(self, skus: DataFrame, log: FetchLog, site: Site, *item_fields: str) -> None:
         skus = skus.drop("search_term").withColumnRenamed("oemsku", "query_sku")
         states = log.url_states("result_links", *IDENTIFIERS, *item_fields)
-        pages = materialize(states.withColumn("result_links", targets("result_links")))
-        search_pages = pages.where(site.search.matches("url")).select("url", "has_page", "result_links")
+        self.pages = materialize(states.withColumn("result_links", targets("result_links")))
+        search_pages = self.pages.where(site.search.matches("url")).select("url", "has_page", "result_links")
         self.searches = skus.withColumn("url", site.search.url("query_sku")).join(search_pages, "url", "left")
         # A promoted item turns up in a large share of all searches.
         result = F.explode("result_links").alias("url")
         promoted = hot_keys(search_pages.select(result), ["url"])
         found = self.searches.select(*skus.columns, result)
-        self.results = skew_join(found, pages.drop("result_links"), ["url"], "left", hot=promoted)
+        self.results = skew_join(found, self.pages.drop("result_links"), ["url"], "left", hot=promoted)
         self.hits = self.results.where("has_page")
 
 

@@ -18,6 +18,7 @@ Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Pro
 
 # The key under which a mapping of inputs names the folder of all tables that it does not list.
 FOLDER = "folder"
+OTHER_INPUTS = ("shop_profile", "rival_profile", "csv_encoding")
 
 
 class MissingColumns(ValueError):
