@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # The characters that have Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "".join(
+    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
 # The shop's wording for availability.

@@ -37,14 +37,16 @@ def _query_pairs(url: ColumnOrName) -> Column:
 def canonical(url: ColumnOrName) -> Column:
     """One spelling for all URLs that differ only in their fragment and the order of parameters."""
     pairs = _query_pairs(url)
-    query = F.when(F.array_size(pairs) > 0, F.array_join(F.sort_array(pairs), "&"))
-    return F.concat_ws("?", F.regexp_extract(url, r"\A[^?#]*", 0), query)
+    question_mark = F.when(F.array_size(pairs) > 0, "?").otherwise("")
+    return F.concat(F.regexp_extract(url, r"\A[^?#]*", 0), question_mark, F.array_join(F.sort_array(pairs), "&"))
 
 
 def percent_decode(text: ColumnOrName) -> Column:
     """Decode ``%xx`` as UTF-8. ``+`` and a ``%`` without two hex digits stay; invalid bytes give U+FFFD."""
     lone_percents_escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
-    return F.url_decode(F.replace(lone_percents_escaped, F.lit("+"), F.lit("%2B")))
+    # Java would give a single U+FFFD for all three bytes of an encoded surrogate.
+    surrogates_broken = F.regexp_replace(lone_percents_escaped, "(?i)%ED(?=%[AB])", "%FF")
+    return F.url_decode(F.replace(surrogates_broken, F.lit("+"), F.lit("%2B")))
 
 
 def query_parameter(url: ColumnOrName, name: str) -> Column:

@@ -9,6 +9,8 @@ HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Any further key holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -41,7 +43,7 @@ def skew_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     keys = list(keys)
     if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.xxhash64(*keys).isin(*hot)
         rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -44,9 +44,11 @@ def encode_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def similar_within(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (``left_id`` below ``right_id``) of encoded sets whose Jaccard ``similarity`` reaches the threshold."""
-    least = _exact(threshold)
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (``left_id`` below ``right_id``) of texts (``id``, ``words``) with enough Jaccard ``similarity``."""
+    least, texts = _exact(threshold), materialize(texts)
+    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
+    sets = materialize(encode_words(texts, rank_words(frequencies.where("frequency > 1"))))
     in_order = F.struct("smaller.size", "smaller.id") < F.struct("larger.size", "larger.id")
     candidates = _candidates(sets, sets, least, in_order).select(
         F.least("smaller_id", "larger_id").alias("left_id"), F.greatest("smaller_id", "larger_id").alias("right_id")

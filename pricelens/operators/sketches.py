@@ -65,11 +65,12 @@ def frequent_values(rows: DataFrame, value: str, one_in: int) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(value), F.lit(10 * one_in)).alias("sketch"),
         F.count("*").alias("n_total"),
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that a task without sketches emits nothing instead of an invalid empty merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(10 * one_in)).alias("sketch"),
         F.sum("n_total").alias("n_total"),
     )
-    estimates = merged.where("n_total > 0").select(
+    estimates = merged.select(
         F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))), "n_total"
     )
     return estimates.toDF(value, "n_rows", "n_total").where(F.col("n_rows") * one_in >= F.col("n_total"))

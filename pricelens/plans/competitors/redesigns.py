@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import markup
 from pricelens.functions.text import amount, positive
 from pricelens.operators.joins import skew_join
-from pricelens.operators.picking import first_by, last_by
+from pricelens.operators.picking import last_by
 from pricelens.sources.fetch_log import FETCH_ORDER, PRICE_PLACES, FetchLog, page_price
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
@@ -20,19 +20,23 @@ from pricelens.sources.tables import Inputs, Tables
 # The attributes, besides the class, by which shops mark their elements.
 _MARKING_ATTRIBUTES = ("id", "itemprop")
 
+_PAGE = ("site", "url", "fetch_id", "fetched_at", "earlier_price")
 
-def _places_of(element: Column) -> Column:
+
+def _places_of(start_tag: Column) -> Column:
     """The one-step places that accept an element, each as the JSON that a profile would hold."""
-    tag = F.lower(F.regexp_extract(element, r"<([^\s/>]+)", 1)).alias("tag")
+    tag = F.lower(F.regexp_extract(start_tag, r"<([^\s/>]+)", 1)).alias("tag")
 
     def place(*conditions: Column) -> Column:
         return F.to_json(F.struct(F.array(F.struct(tag, *conditions)).alias("path"), F.lit("all_text").alias("read")))
 
-    class_words = F.regexp_extract_all(F.coalesce(markup.attribute(element, "class"), F.lit("")), F.lit(r"\S+"), 0)
-    marks = {name: markup.attribute(element, name) for name in _MARKING_ATTRIBUTES}
-    by_mark = [F.when(mark != "", place(F.struct(mark.alias(name)).alias("attributes"))) for name, mark in marks.items()]
+    def by_attribute(name: str) -> Column:
+        value = markup.attribute(start_tag, name)
+        return F.when(value != "", place(F.struct(value.alias(name)).alias("attributes")))
+
+    class_words = F.regexp_extract_all(F.coalesce(markup.attribute(start_tag, "class"), F.lit("")), F.lit(r"\S+"), 0)
     by_class = F.transform(class_words, lambda word: place(word.alias("class_word")))
-    return F.concat(by_class, F.array_compact(F.array(*by_mark, place())))
+    return F.concat(by_class, F.array_compact(F.array(*map(by_attribute, _MARKING_ATTRIBUTES), place())))
 
 
 def _elements(page: Column) -> Column:
@@ -40,41 +44,61 @@ def _elements(page: Column) -> Column:
 
     def summary(element: Column) -> Column:
         text = markup.all_text(element)
-        start_tag = F.concat(F.substring_index(element, ">", 1), F.lit(">"))
-        return F.struct(start_tag.alias("start_tag"), positive(amount(text)).alias("price"), F.length(text).alias("length"))
+        start_tag = F.concat(F.substring_index(element, ">", 1), F.lit(">")).alias("start_tag")
+        return F.struct(start_tag, positive(amount(text)).alias("price"), F.length(text).alias("length"))
 
     return F.transform(markup.page_elements(page, markup.start_tag("*", {})), summary)
 
 
-def candidate_prices(log: FetchLog) -> DataFrame:
-    """What every conceivable ``place`` would read as the ``price`` on current pages without a known price place.
-
-    ``earlier_price`` is the last price that the same URL did show, if any.
-    """
+def pages_without_price(log: FetchLog) -> DataFrame:
+    """The ``elements`` of current pages that have no known price place, and the last price their URL did show."""
     is_lost, order = F.coalesce(*PRICE_PLACES).isNull(), F.struct(*FETCH_ORDER)
-    fetches = log.tidy_pages(*PRICE_PLACES).where("good")
-    lost_pages = (
-        fetches.withColumns({"price": positive(page_price()), "elements": F.when(is_lost, _elements(F.col("page")))})
+    return (
+        log.tidy_pages(*PRICE_PLACES)
+        .where("good")
+        .withColumns({"price": positive(page_price()), "elements": F.when(is_lost, _elements(F.col("page")))})
         .groupBy("url")
         .agg(
             F.max_by(F.struct("site", "fetch_id", "fetched_at", "elements"), order).alias("current"),
             F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("earlier_price"),
         )
         .select("url", "earlier_price", "current.*")
+        .dropna(subset=["elements"])
     )
-    page = ["site", "url", "fetch_id", "fetched_at", "earlier_price"]
-    readings = lost_pages.select(*page, F.posexplode("elements").alias("position", "element")).select(
-        *page, "position", "element.price", "element.length", F.explode(_places_of(F.col("element.start_tag"))).alias("place")
-    )
-    return first_by(readings, ["url", "place"], "position").drop("position")
+
+
+def candidate_prices(pages: DataFrame) -> DataFrame:
+    """What every conceivable ``place`` would read on each page: the ``price`` of the first element it accepts."""
+
+    def first_at(place: Column) -> Column:
+        position = F.array_position(F.transform("places", lambda own: F.array_contains(own, place)), True)
+        return F.element_at("elements", position.cast("int")).withField("place", place).dropFields("start_tag")
+
+    placed = pages.withColumn("places", F.transform("elements.start_tag", _places_of))
+    return placed.select(*_PAGE, F.inline(F.transform(F.array_distinct(F.flatten("places")), first_at)))
+
+
+def _best_reading(candidates: DataFrame, places: DataFrame) -> DataFrame:
+    """Each page at the best of the given places that it has.
+
+    That is the one that agreed most often, counting exact agreement twice, then the one with the least
+    text around the price, then the most specific.
+    """
+    agreed = F.col("n_agreeing") + F.col("n_equal")
+    merit = F.struct(agreed, "agreement", -F.col("mean_length"), F.length("place"), "place")
+    return last_by(skew_join(candidates, places.withColumn("merit", merit), ["site", "place"]), ["url"], "merit")
 
 
 def learn_places(candidates: DataFrame, tolerance: float, min_pages: int, min_agreement: float) -> DataFrame:
-    """The places of each site whose price is near the earlier one on enough of the pages that have both."""
+    """The places of each site whose price is mostly near the earlier one, and that are the best on enough pages.
+
+    The second condition drops a box around the price, or a number that agrees by chance, in favour
+    of the price itself, yet lets a site have one place for each kind of page.
+    """
+    known = candidates.dropna(subset=["earlier_price"])
     agrees = F.abs(F.col("price") / F.col("earlier_price") - 1) <= tolerance
-    return (
-        candidates.dropna(subset=["earlier_price"])
-        .groupBy("site", "place")
+    plausible = (
+        known.groupBy("site", "place")
         .agg(
             F.count_if(agrees).alias("n_agreeing"),
             (F.count_if(agrees) / F.count("*")).alias("agreement"),
@@ -83,6 +107,8 @@ def learn_places(candidates: DataFrame, tolerance: float, min_pages: int, min_ag
         )
         .where((F.col("n_agreeing") >= min_pages) & (F.col("agreement") >= min_agreement))
     )
+    wins = _best_reading(known, plausible).groupBy(*plausible.columns).agg(F.count("*").alias("n_best"))
+    return wins.where(F.col("n_best") >= min_pages)
 
 
 def price_place_learning(
@@ -96,17 +122,13 @@ def price_place_learning(
 ) -> DataFrame:
     """Learn where redesigned competitor pages now show their price, and recover the prices that were lost.
 
-    One row per recovered page. A page that has several learned places is read at the best: the one
-    that agreed most often, counting exact agreement twice, then the one with the least text around
-    the price. Writes ``recovered_offers``, and ``price_places``, ready to be put into a profile.
+    One row per recovered page. Writes them to ``recovered_offers``, and the learned places, ready to
+    be put into a profile, to ``price_places``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
-    candidates = materialize(candidate_prices(tables.rival_log()))
-    places = write_table(learn_places(candidates, tolerance, min_pages, min_agreement), f"{output}/price_places")
-    merit = F.struct(F.col("n_agreeing") + F.col("n_equal"), "agreement", -F.col("mean_length"), F.length("place"), "place")
-    best = last_by(skew_join(candidates, places.withColumn("merit", merit), ["site", "place"]), ["url"], "merit")
     term = F.coalesce(*(F.when(site.search.matches("url"), site.search.value("url")) for site in tables.sites()))
-    recovered = best.dropna(subset=["price"]).select(
-        "site", "url", term.alias("search_term"), "fetch_id", "fetched_at", "price", "earlier_price", "place", "agreement"
-    )
-    return write_table(recovered, f"{output}/recovered_offers")
+    candidates = materialize(candidate_prices(pages_without_price(tables.rival_log())))
+    places = write_table(learn_places(candidates, tolerance, min_pages, min_agreement), f"{output}/price_places")
+    recovered = _best_reading(candidates, places).dropna(subset=["price"])
+    offers = recovered.select(*_PAGE, term.alias("search_term"), "price", "place", "agreement")
+    return write_table(offers, f"{output}/recovered_offers")

@@ -13,12 +13,12 @@ from pricelens.plans.catalogue.details import scrape_details
 from pricelens.plans.catalogue.discovery import Discovery
 from pricelens.plans.competitors.lookup import look_up
 from pricelens.plans.current_rows import product_numbers
-from pricelens.schemas import CATALOGUE, LISTING, LOOKUP, NUMBER, PRODUCT, TEXT, TIME, schema
+from pricelens.schemas import CATALOGUE, LISTING, LOOKUP, NUMBER, PRODUCT, TEXT, TIME, require_columns, schema
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import LOOKUP_SITE
 from pricelens.sources.stores import SnapshotStore
-from pricelens.sources.tables import Inputs, Tables, require_columns
+from pricelens.sources.tables import Inputs, Tables
 
 # The stages in their order, with the columns that each writes.
 STAGES: dict[str, StructType] = {"discovery": CATALOGUE, "details": PRODUCT, "lookup": LOOKUP}
@@ -57,7 +57,7 @@ class Run:
         if not self.record(stage).exists():
             raise UnfinishedStage(f"the stage {stage} has not finished in {self._output}")
         rows = self._spark.read.parquet(f"{self._output}/{stage}/rows")
-        require_columns(rows.columns, STAGES[stage], f"the output of the stage {stage}")
+        require_columns(rows.columns, STAGES[stage].names, f"the output of the stage {stage}")
         return rows
 
     def finish(self, stage: str) -> None:

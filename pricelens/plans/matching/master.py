@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import amount
+from pricelens.functions.text import amount, word_similarity
 from pricelens.functions.urls import product_number
 from pricelens.operators.graphs import chain_ends
 from pricelens.operators.joins import hot_keys, skew_join
@@ -29,6 +29,11 @@ PRICE_LIST, SHOP, COMPETITOR = "price_list", "shop", "competitor"
 # Staff are mostly but not always right: a verdict multiplies or divides the odds of a link by this.
 _VERDICT_ODDS = 10.0
 
+# Numbers are reused and collide. A shared one counts for nothing if the names are less similar than this
+# and the prices further apart than this factor.
+_UNRELATED_NAMES = 0.2
+_UNRELATED_PRICES = 1.5
+
 
 def _record_id(source: str, key: str) -> Column:
     return F.concat(F.lit(f"{source}:"), F.col(key).cast("string"))
@@ -80,6 +85,16 @@ def _leaders_by_traits(records: DataFrame) -> DataFrame:
     return skew_join(members.select("record_id", "block"), leaders, ["block"]).select("record_id", "leader_id")
 
 
+def _is_ruled_out(known: Column, other: Column) -> Column:
+    """Whether two records cannot be one product, whatever else speaks for it."""
+    # Competitors use numbers of their own, but within the shop two different numbers are two products.
+    numbers_differ = (F.col("source") != COMPETITOR) & (F.get(known["codes"], 0) != F.get(other["codes"], 0))
+    names_differ = word_similarity(known["words"], other["words"]) < _UNRELATED_NAMES
+    both_named = F.least(F.array_size(known["words"]), F.array_size(other["words"])) > 0
+    prices_differ = ~(known["price"] / other["price"]).between(1 / _UNRELATED_PRICES, _UNRELATED_PRICES)
+    return F.coalesce(numbers_differ | (both_named & names_differ & prices_differ), F.lit(False))
+
+
 def choose_links(records: DataFrame, proposals: DataFrame, model: LogisticRegressionModel, min_score: float) -> DataFrame:
     """For each record its most convincing proposal (``record_id``, ``leader_id``, ``verdict``), if good enough."""
     pairs = materialize(
@@ -89,9 +104,7 @@ def choose_links(records: DataFrame, proposals: DataFrame, model: LogisticRegres
     leaders = records.select(F.col("record_id").alias("leader_id"), F.col("traits").alias("known"))
     compared = skew_join(skew_join(pairs, followers, ["record_id"]), leaders, ["leader_id"], hot=hot_keys(pairs, ["leader_id"]))
     known, other = F.col("known"), F.col("other")
-    # Competitors use numbers of their own, but within the shop two different numbers are two products.
-    contradicted = (F.col("source") != COMPETITOR) & (F.get(known["codes"], 0) != F.get(other["codes"], 0))
-    weighed = compared.where(~F.coalesce(contradicted, F.lit(False))).select(
+    weighed = compared.where(~_is_ruled_out(known, other)).select(
         *pairs.columns, scoring.evidence(known, other).alias("evidence")
     )
     score = F.col("score")

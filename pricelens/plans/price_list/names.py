@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import words
 from pricelens.operators.counting import repeated_keys, with_group_size
 from pricelens.operators.errors import errors_of, write_errors
-from pricelens.operators.similarity import encode_words, rank_words, similar_within
+from pricelens.operators.similarity import similar_texts
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_csv
 from pricelens.sources.tables import Inputs, Tables
@@ -59,7 +59,5 @@ def near_duplicate_descriptions(spark: SparkSession, inputs: Inputs, *, min_simi
     """
     lines = Tables(spark, inputs).read("price_list")
     descriptions = lines.groupBy("description").agg(F.min("line_no").alias("id"))
-    texts = materialize(descriptions.select("id", words("description").alias("words")))
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
-    sets = materialize(encode_words(texts, rank_words(frequencies.where("frequency > 1"))))
-    return similar_within(sets, min_similarity).toDF("line_a", "line_b", "similarity")
+    texts = descriptions.select("id", words("description").alias("words"))
+    return similar_texts(texts, min_similarity).toDF("line_a", "line_b", "similarity")

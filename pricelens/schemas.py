@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. Identifiers are always text, so leading zeros survive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -29,6 +31,16 @@ def text_schema(*names: str) -> StructType:
     return schema(**dict.fromkeys(names, TEXT))
 
 
+class MissingColumns(ValueError):
+    """An input lacks columns that a job needs."""
+
+
+def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
+    """Fail before any work is done if one of the needed columns is not present, in whatever case."""
+    if missing := sorted(set(needed) - {name.lower() for name in present}):
+        raise MissingColumns(f"{what} lacks the columns {', '.join(missing)}")
+
+
 CATEGORY = ("category_name", "sub_category")
 LISTING = (*CATEGORY, "product_name")
 PRODUCT_FIELDS = ("msrp_price", "our_price", "your_price", "stock_status")

@@ -36,8 +36,10 @@ class UrlTemplate:
 
     def matches(self, url: ColumnOrName) -> Column:
         """Whether the URL is that of some value."""
-        long_enough = F.length(url) >= len(self.prefix + self.suffix)
-        return column(url).startswith(self.prefix) & column(url).endswith(self.suffix) & long_enough
+        has_ends = column(url).startswith(self.prefix) & column(url).endswith(self.suffix)
+        # A test of the length cannot be pushed into the scan, and is needed only if the two ends can overlap.
+        can_overlap = any(self.prefix.endswith(self.suffix[: size + 1]) for size in range(len(self.suffix)))
+        return has_ends & (F.length(url) >= len(self.prefix + self.suffix)) if can_overlap else has_ends
 
     def value(self, url: ColumnOrName) -> Column:
         """The value in a matching URL."""
@@ -66,7 +68,7 @@ class Sites:
         if not 1 <= len(rows) <= MAX_SITES or len({row.site for row in rows}) < len(rows):
             raise ValueError(f"the registry must list from 1 to {MAX_SITES} sites, each once")
         for row in rows:
-            if None in row or row.search_template.count("{}") != 1:
+            if None in tuple(row) or row.search_template.count("{}") != 1:
                 raise ValueError(f"a site needs a name, a base URL and a search template with one {{}}: {row}")
         sites = [
             Site(row.site, UrlTemplate(*row.search_template.split("{}")), UrlTemplate(row.base_url + LOOKUP_PATH))

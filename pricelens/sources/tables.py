@@ -4,13 +4,12 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricelens import profiles, schemas
+from pricelens.schemas import require_columns
+from pricelens.sources.csv_tables import is_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
-from pricelens.sources.scratch import materialize
 from pricelens.sources.sites import Sites
 from pricelens.sources.stores import AppendStore, empty_table
 
@@ -18,22 +17,7 @@ Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Pro
 
 # The key under which a mapping of inputs names the folder of all tables that it does not list.
 FOLDER = "folder"
-OTHER_INPUTS = ("shop_profile", "rival_profile", "csv_encoding")
-
-
-class MissingColumns(ValueError):
-    """An input lacks columns that a job needs."""
-
-
-def require_columns(present: list[str], schema: StructType, what: str) -> None:
-    """Fail before any work is done if one of the schema's columns is not present."""
-    if missing := [name for name in schema.names if name not in {column.lower() for column in present}]:
-        raise MissingColumns(f"{what} lacks the columns {', '.join(missing)}")
-
-
-def is_csv(path: str) -> bool:
-    """Whether the path names a CSV file, or a folder of them."""
-    return path.rstrip("/").lower().endswith(".csv")
+PROFILE_INPUTS = ("shop_profile", "rival_profile")
 
 
 class Tables:
@@ -62,12 +46,10 @@ class Tables:
         if source is None:
             raise ValueError(f"no input is given for {name}")
         if isinstance(source, DataFrame):
-            require_columns(source.columns, schema, name)
+            require_columns(source.columns, schema.names, name)
             return source.to(schema)
         if is_csv(source):
-            # Crawl exports come in Latin-1 unless the caller knows better.
-            default_encoding = "ISO-8859-1" if name == "catalogue_rows" else "UTF-8"
-            return read_csv(self.spark, source, schema, self._inputs.get("csv_encoding", default_encoding))
+            return read_csv(self.spark, source, schema)
         store = AppendStore(self.spark, source, schema)
         return store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
 
@@ -76,7 +58,7 @@ class Tables:
         for name in names:
             source = self.source(name)
             if isinstance(source, str) and not is_csv(source):
-                require_columns(self.spark.read.parquet(source).columns, schemas.TABLES[name], name)
+                require_columns(self.spark.read.parquet(source).columns, schemas.TABLES[name].names, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The results of earlier runs: a table that has no rows if it is missing."""
@@ -120,25 +102,3 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         is_small = isinstance(self.source(name), str) and rows.rdd.getNumPartitions() <= cores // 2
         return FetchLog(rows, profile, cores if is_small else None)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files that have a header, with doubled quotes and line breaks within quoted fields.
-
-    Columns are found by name, in any case and order. If the header does not name them but has their
-    number, they are taken by position. A missing ``line_no`` is made from the order of the lines.
-    Text that does not fit a column's type gives null.
-    """
-    # With a null marker that never occurs, an empty field is null and "" is empty text, as they are written.
-    rows = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', encoding=encoding, nullValue="\0", enforceSchema=False
-    )
-    header = [name.lstrip("﻿").strip().lower() for name in rows.columns]
-    expected = StructType([field for field in schema if field.name != "line_no" or "line_no" in header])
-    if len(header) == len(expected) and all(name not in expected.names or name == wanted for name, wanted in zip(header, expected.names)):
-        header = expected.names
-    require_columns(header, expected, path)
-    rows = rows.toDF(*header).select(*(F.col(field.name).try_cast(field.dataType) for field in expected))
-    if expected.names == schema.names:
-        return rows
-    return materialize(rows.withColumn("line_no", F.monotonically_increasing_id() + 1).select(schema.names))

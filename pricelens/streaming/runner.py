@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricelens import schemas
+from pricelens.sources.csv_tables import is_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.stores import AppendStore, UpsertStore
-from pricelens.sources.tables import Inputs, Tables, is_csv
+from pricelens.sources.tables import Inputs, Tables
 
 # Unless told otherwise, a backlog is cut into this many batches, or more if they would be larger than this.
 _MIN_BATCHES = 3

@@ -60,3 +60,14 @@ def folder(table_set, built_tables, supplied_tables, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "not" / "there yet")
+
+
+@pytest.fixture
+def evaluate(spark):
+    """Apply an expression over the text column ``value`` to some values, and return the results in their order."""
+
+    def results(expression, values):
+        rows = spark.createDataFrame(list(enumerate(values)), "position int, value string")
+        return [value for _, value in sorted(rows.select("position", expression).collect())]
+
+    return results

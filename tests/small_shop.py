@@ -218,7 +218,7 @@ def _price_list(shop):
     for minute, body in (
         (9, first),
         (9, first),
-        (1, '﻿"PRICE",NOTE,OEMSKU,BRAND,PRICE\n3,"a,""b""\r\nc\\",0012345,Acme,4\n1234.50,,CLIP-0001,Böck,\n'.encode()),
+        (1, '\N{BOM}"PRICE",NOTE,OEMSKU,BRAND,PRICE\n3,"a,""b""\r\nc\\",0012345,Acme,4\n1234.50,,CLIP-0001,Böck,\n'.encode()),
         (2, b'OEMSKU,PRICE\nOEMSKU,"PRICE"\n A ,123456789\n"",1\nB,1,2\nC\n \nD,1.234\nE,5\n'),
         (3, b"BRAND,PRICE\nAcme,1\n"),
         (4, b"OEMSKU\n"),
