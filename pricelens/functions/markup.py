@@ -1,29 +1,15 @@
-"""Expressions over HTML: tidy a page once, then cut elements, text and attributes out of it.
+"""Expressions over HTML: tidying a page, and reading the text and attributes of an element cut from one."""
 
-Spark's ``xpath`` functions need well-formed XML and fail the job on the first page that is not,
-so elements are found with regular expressions instead. An element is represented by its outer
-HTML. Repeated groups are possessive, so a long page costs neither backtracking nor stack.
-
-Every function but :func:`tidy` expects a tidy page, or an element cut from one.
-"""
-
-import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import ColumnOrName, column, first_group
-
-# The only entities left on a tidy page. The ampersand has to be escaped first and restored last.
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
-
-# The HTML elements that have no end tag.
-_VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+from pricelens.functions.patterns import ESCAPES, QUOTED, to_attribute
+from pricelens.functions.text import ColumnOrName, column, first_group, let
 
-_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
-_TAG = rf"<[/!?]?+[A-Za-z](?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
+_TAG = rf"<[/!?]?+[A-Za-z](?:[^>=]++|=\s*+{QUOTED}?+)*+>"
 _COMMENT_OR_CODE = r"(?is:<!--.*?(?:-->|\z)|<(?<code>script|style)[\s/>](?:[^<]+|<(?!/\k<code>))*+[^>]*>?)"
 _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 
@@ -34,28 +20,8 @@ _PLAIN_MARKUP = (
 )
 
 
-def _element_pattern(levels: int = 12) -> str:
-    r"""A pattern whose group 1 is the element that starts here; group 2 is its name.
-
-    Only tags of the element's own name are paired, so an unclosed ``<b>`` within does no harm.
-    Java patterns cannot recurse, hence the first ``levels`` of nesting are spelled out, which is
-    fast. Below them a slower loop takes over that is exact at any depth: every start tag claims
-    the next unclaimed end tag, and group 3 holds the text that follows the latest claim.
-    An element that is never closed is only its start tag.
-    """
-    name = r"\2[\s/>]"
-    nested = rf"(?:<{name}(?=(?:.*?(?=\3\z))?+.*?</{name}(.*+))(?:(?!<{name}|\3\z).)*+)++(?=\3\z)"
-    for _ in range(levels):
-        content = rf"(?:[^<]+|<(?!/?{name})|{nested})*+"
-        nested = rf"<(?!/){content}</"
-    return rf"(<(?!(?:{_VOID_ELEMENTS})[\s/>])([a-z][^\s/>]*+){content}</[^>]*+>|<[^/][^>]*+>)"
-
-
-_ELEMENT = _element_pattern()
-
-
 def tidy(html: ColumnOrName) -> Column:
-    """Bring a page into the form that the other functions rely on.
+    """Bring a page into the form that the search for elements relies on.
 
     Comments, scripts and styles shrink to ``<!>``, which still separates the texts around it.
     Angle brackets remain only as the delimiters of tags, and all entities but the five that
@@ -69,15 +35,17 @@ def tidy(html: ColumnOrName) -> Column:
         masked = F.regexp_replace(page, rf"\G({_PLAIN_MARKUP}){_COMMENT_OR_CODE}", "$1<!>")
         return _where_needed(masked, is_not_plain, _make_plain_by_token)
 
-    def has_entities(page: Column) -> Column:
-        return F.replace(page, F.lit("&amp;")).contains("&")
-
     return _where_needed(_where_needed(column(html), is_not_plain, make_plain), has_entities, _decode_entities)
 
 
+def has_entities(html: Column) -> Column:
+    """Whether the markup may hold an entity other than ``&amp;``, and so spell a text in other ways."""
+    return html.contains("&") & F.replace(html, F.lit("&amp;")).contains("&")
+
+
 def _where_needed(page: Column, needed: Callable[[Column], Column], repair: Callable[[Column], Column]) -> Column:
-    """Apply a costly repair only to the pages that need it, evaluating ``page`` once."""
-    return F.get(F.transform(F.array(page), lambda text: F.when(needed(text), repair(text)).otherwise(text)), 0)
+    """Apply a costly repair only to the pages that need it."""
+    return let(page, lambda text: F.when(needed(text), repair(text)).otherwise(text))
 
 
 def _make_plain_by_token(page: Column) -> Column:
@@ -123,81 +91,33 @@ def _numbered_character(entity: Column) -> Column:
 
 
 def _escape(text: Column) -> Column:
-    for character, entity in _ESCAPES.items():
+    for character, entity in ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 
 
-def _unescape(text: Column) -> Column:
-    for character, entity in reversed(_ESCAPES.items()):
+def unescape(text: Column) -> Column:
+    """A text cut from a tidy page, with the last entities decoded."""
+    for character, entity in reversed(ESCAPES.items()):
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text
 
 
-def verbatim_parts(text: str) -> list[str]:
-    """The parts of a text that stand letter for letter on any tidy page that shows the text."""
-    return [part for part in re.split("|".join(_ESCAPES), text) if part]
-
-
-def _spelled(text: str) -> str:
-    """A case-sensitive pattern for every way in which a tidy page can spell the text."""
-    return "(?-i:" + "".join(f"(?:{c}|{_ESCAPES[c]})" if c in _ESCAPES else re.escape(c) for c in text) + ")"
-
-
-def _up_to_attribute(name: str) -> str:
-    """A pattern that leads from the name of a tag to the end of the name of one of its attributes."""
-    wanted = rf"{re.escape(name)}(?=[\s/>=])"
-    return rf"(?:[\s/]*+(?!{wanted})[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*+[\s/]*+{wanted}"
-
-
-def start_tag(tag: str, attributes: Mapping[str, str], class_word: str | None = None) -> str:
-    """A pattern for start tags of one name (``*`` for any) with these attribute values and this class."""
-    spellings = {name: _spelled(value) for name, value in attributes.items()}
-    tests = [(name, rf""""{value}"|'{value}'|{value}[\s>]""") for name, value in spellings.items()]
-    if class_word is not None:
-        word = _spelled(class_word)
-        tests.append(("class", rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""))
-    opening = r"<[a-z][^\s/>]*+" if tag == "*" else rf"<{re.escape(tag)}(?=[\s/>])"
-    return opening + "".join(rf"(?={_up_to_attribute(name)}\s*+=\s*+(?:{value}))" for name, value in tests)
-
-
-def page_elements(page: Column, start: str) -> Column:
-    """The elements of a page, nested ones too, whose start tag matches the pattern."""
-    return F.regexp_extract_all(page, F.lit(rf"(?is)(?={start})(?={_ELEMENT})"), 1)
-
-
-def descendants(element: Column, start: str) -> Column:
-    """The elements at any depth within an element whose start tag matches the pattern."""
-    return page_elements(element, rf"(?!\A){start}")
-
-
-def children(element: Column, start: str) -> Column:
-    """The elements directly within an element whose start tag matches the pattern."""
-    every_child = F.regexp_extract_all(element, F.lit(rf"(?is)(?!\A){_ELEMENT}"), 1)
-    return F.filter(every_child, lambda child: child.rlike(rf"(?i)\A{start}"))
-
-
-def number_tags(page: Column, tag: str) -> Column:
-    """Write a serial number into each start tag of this name, so that its elements sort in page order."""
+def number_anchors(page: Column) -> Column:
+    """Write a serial number into each ``a`` tag of a tidy page, so that these elements sort in page order."""
 
     def numbered(piece: Column, index: Column) -> Column:
-        serial = F.concat(F.lit(f"<{tag} #"), F.lpad(index.cast("string"), 10, "0"))
-        return F.when(index == 0, piece).otherwise(F.concat(serial, piece))
-
-    return F.array_join(F.transform(F.split(page, rf"<(?i:{re.escape(tag)})(?=[\s/>])"), numbered), "")
-
+        return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), F.lpad(index.cast("string"), 10, "0"), piece))
 
-def own_text(element: Column) -> Column:
-    """The first text directly within an element; null if there is none."""
-    return _unescape(F.get(F.regexp_extract_all(element, F.lit(rf"(?is)\A<[^>]*+>{_ELEMENT}*+([^<]++)"), 4), 0))
+    return F.array_join(F.transform(F.split(page, r"<[aA](?=[\s/>])"), numbered), "")
 
 
 def all_text(element: Column) -> Column:
     """All text within an element, at any depth."""
-    return _unescape(F.regexp_replace(element, "<[^>]*+>", ""))
+    return unescape(F.regexp_replace(element, "<[^>]*+>", ""))
 
 
 def attribute(element: Column, name: str) -> Column:
     """The value of an element's attribute: null if it is absent, empty if it has no value."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return _unescape(first_group(element, rf"(?i)\A<[^\s/>]++{_up_to_attribute(name)}{value}"))
+    return unescape(first_group(element, rf"(?i)\A{to_attribute(name)}{value}"))

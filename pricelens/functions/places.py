@@ -1,7 +1,7 @@
 """Places: where on a page a value stands. They are plain data, so that a shop is configuration."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -9,10 +9,11 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions import markup, urls
-from pricelens.functions.text import strip
+from pricelens.functions import markup, patterns, urls
+from pricelens.functions.text import ColumnOrName, let, strip
 
 _NAME = r"[A-Za-z][\w:-]*"
+_TEXT_READS = f"own_text|all_text|@{_NAME}"
 
 
 class InvalidPlace(ValueError):
@@ -28,10 +29,9 @@ def _is_text(value: object, pattern: str) -> bool:
     return isinstance(value, str) and re.fullmatch(pattern, value, re.DOTALL | re.ASCII) is not None
 
 
-def _shows(html: Column, texts: Iterable[str]) -> Column:
-    """A cheap test that rules out markup in which one of the texts does not occur."""
-    parts = [part for text in texts for part in markup.verbatim_parts(text)]
-    return reduce(and_, (html.contains(part) for part in parts), html.isNotNull())
+def _captured(markup_text: Column, pattern: str) -> Column:
+    """The non-empty values that a search pattern captures, in their order."""
+    return F.array_remove(F.regexp_extract_all(markup_text, F.lit(pattern), patterns.value_group(pattern)), "")
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,13 @@ class Step:
         attributes: attribute values, each compared as a whole.
         class_word: one whole word of the element's class.
         text: a part of the element's first own text.
-        having: a step that must lead somewhere from the element.
+        having: a step that one of the element's children must meet.
         position: take only the n-th of the siblings that meet the other conditions, from 1.
         anywhere: look at any depth instead of among the children. A path's first step always does.
     """
 
     tag: str = "*"
-    attributes: Mapping[str, str] = field(default_factory=dict)
+    attributes: Mapping[str, str] = field(default_factory=dict, hash=False)
     class_word: str | None = None
     text: str | None = None
     having: "Step | None" = None
@@ -65,41 +65,65 @@ class Step:
         )
         _require(self.class_word is None or _is_text(self.class_word, r"\S+"), "class_word must be one word")
         _require(self.text is None or _is_text(self.text, ".+"), "text must be a non-empty text")
-        _require(self.having is None or isinstance(self.having, Step), "having must be a step")
+        _require(
+            self.having is None or (isinstance(self.having, Step) and not self.having.anywhere),
+            "having must be a step to a child",
+        )
         _require(isinstance(self.anywhere, bool), "anywhere must be true or false")
         if self.position is not None:
             _require(type(self.position) is int and self.position >= 1, "position must be a whole number from 1")
             _require(not self.anywhere, "position counts siblings and cannot go with anywhere")
 
     @property
-    def start_tag(self) -> str:
-        """The pattern of the start tags that this step accepts."""
-        return markup.start_tag(self.tag, self.attributes, self.class_word)
+    def test(self) -> str:
+        """The pattern that holds at the start of an element that meets the conditions."""
+        return "".join(
+            [
+                patterns.is_named(self.tag),
+                patterns.has_attributes(self.attributes),
+                patterns.has_class(self.class_word) if self.class_word else "",
+                patterns.says(self.text) if self.text else "",
+                f"(?={self.having.move})" if self.having else "",
+            ]
+        )
+
+    @property
+    def move(self) -> str:
+        """The pattern that leads from an element to the children that this step takes."""
+        return patterns.to_child(self.test, self.position)
+
+    @property
+    def marks(self) -> list[str]:
+        """Texts that stand verbatim in the start tag of every element that meets the conditions."""
+        texts = [*self.attributes.values(), self.class_word or ""]
+        return [part for text in texts for part in patterns.verbatim_parts(text)]
 
     @property
-    def required_texts(self) -> list[str]:
-        """The texts that occur in the markup of every element that this step accepts."""
-        own = [text for text in (*self.attributes.values(), self.class_word, self.text) if text]
-        return own + (self.having.required_texts if self.having else [])
+    def traces(self) -> list[str]:
+        """Texts that stand verbatim somewhere in every element that meets the conditions."""
+        return self.marks + patterns.verbatim_parts(self.text or "") + (self.having.traces if self.having else [])
+
+    def search(self, then: str, first_only: bool = False) -> str:
+        """The pattern that looks for this step at any depth, and goes on with ``then`` from each element found."""
+        not_the_container = r"(?!\A)" if self.anywhere else ""
+        mark = max(self.marks, key=len, default=None)
+        return patterns.search(self.test + not_the_container + then, mark, first_only)
 
     def take(self, element: Column) -> Column:
-        """The elements that this step leads to from the given one."""
-        find = markup.descendants if self.anywhere else markup.children
-        return self.narrow(find(element, self.start_tag))
+        """All elements that this step leads to from the given one, each as its outer HTML."""
+        if self.anywhere:
+            return _captured(element, self.search(patterns.READ_ELEMENT))
+        children = _captured(element, patterns.complete(rf"(?is)(?!\A){patterns.READ_ELEMENT}"))
+        wanted = F.filter(children, lambda child: child.rlike(patterns.complete(rf"(?is)\A{self.test}")))
+        return F.slice(wanted, self.position, 1) if self.position else wanted
 
-    def narrow(self, elements: Column) -> Column:
-        """Apply the conditions that a start tag alone cannot decide."""
-        if self.text or self.having:
-            elements = F.filter(elements, self._has_content)
-        return F.slice(elements, self.position, 1) if self.position else elements
 
-    def _has_content(self, element: Column) -> Column:
-        accepted = _shows(element, self.required_texts)
-        if self.text:
-            accepted &= markup.own_text(element).contains(self.text)
-        if self.having:
-            accepted &= F.array_size(self.having.take(element)) > 0
-        return accepted
+def elements(page: Column, path: Sequence[Step]) -> Column:
+    """All elements of a tidy page that a path leads to, each as its outer HTML."""
+    found = _captured(page, path[0].search(patterns.READ_ELEMENT))
+    for step in path[1:]:
+        found = F.flatten(F.transform(found, step.take))
+    return found
 
 
 @dataclass(frozen=True)
@@ -110,8 +134,8 @@ class Place:
         path: the steps, outermost first.
         read: ``own_text`` (the first text directly within the element), ``all_text`` or ``@name`` (an
             attribute) give the first value found, else null. ``exists`` says whether the path leads
-            anywhere. ``anchors`` lists the ``name`` and ``target`` of every ``a`` element found, in page
-            order; the target is null for an anchor that leads nowhere.
+            anywhere. ``targets`` lists where the ``a`` elements found lead. ``anchors`` lists their
+            ``name`` and ``target`` in page order, with a null target for one that leads nowhere.
         strip: remove the white space around the value.
     """
 
@@ -121,57 +145,62 @@ class Place:
 
     def __post_init__(self) -> None:
         _require(self.path and all(isinstance(step, Step) for step in self.path), "a path needs at least one step")
-        _require(self.path[0].position is None, "a path's first step has no siblings to count")
-        _require(_is_text(self.read, f"own_text|all_text|exists|anchors|@{_NAME}"), f"cannot read {self.read!r}")
-        _require(self.read != "anchors" or self.path[-1].tag.lower() == "a", "anchors are read from 'a' elements")
+        _require(not (self.path[0].position or self.path[0].anywhere), "a first step takes no position or anywhere")
+        _require(_is_text(self.read, f"{_TEXT_READS}|exists|targets|anchors"), f"cannot read {self.read!r}")
+        _require(self.is_text or self.read == "exists" or self.path[-1].tag in "aA", "links are read from 'a' elements")
         _require(self.strip is False or (self.strip is True and self.is_text), "only texts can be stripped")
 
     @property
     def is_text(self) -> bool:
         """Whether the value is a string."""
-        return self.read not in ("exists", "anchors")
+        return _is_text(self.read, _TEXT_READS)
+
+    def may_be_on(self, page: Column) -> Column:
+        """A cheap test that fails for most tidy pages without this place, and for none with it."""
+        return reduce(and_, (page.contains(text) for step in self.path for text in step.traces), page.isNotNull())
 
     def value(self, page: Column, page_url: Column) -> Column:
         """The value at this place of a tidy page."""
-        if self.read == "anchors":
-            value, absent = F.transform(self._anchors(page), lambda anchor: _link(anchor, page_url)), F.array()
-        elif self.read == "exists":
-            value, absent = F.array_size(self._elements(page)) > 0, F.lit(False)
+        if self.read == "exists":
+            return self.may_be_on(page) & self._first(page, patterns.READ_START_TAG).isNotNull()
+        if self.is_text:
+            return F.when(self.may_be_on(page), strip(self._text(page)) if self.strip else self._text(page))
+        return F.when(self.may_be_on(page), self._links(page, page_url)).otherwise(F.array())
+
+    def _first(self, page: Column, reading: str) -> Column:
+        """The first value captured. Steps to children are followed by one pattern, without cutting elements out."""
+        last_search = max(index for index, step in enumerate(self.path) if step.anywhere or index == 0)
+        step, *to_children = self.path[last_search:]
+        pattern = step.search("".join(child.move for child in to_children) + reading, first_only=True)
+        if last_search == 0:
+            return F.get(_captured(page, pattern), 0)
+        containers = elements(page, self.path[:last_search])
+        return F.get(F.flatten(F.transform(containers, lambda container: _captured(container, pattern))), 0)
+
+    def _text(self, page: Column) -> Column:
+        if self.read == "own_text":
+            return markup.unescape(self._first(page, patterns.READ_OWN_TEXT))
+        if self.read == "all_text":
+            return markup.all_text(self._first(page, patterns.READ_ELEMENT))
+        name = self.read.removeprefix("@")
+        return markup.attribute(self._first(page, f"(?={patterns.to_attribute(name)}){patterns.READ_START_TAG}"), name)
+
+    def _links(self, page: Column, page_url: Column) -> Column:
+        # Where the containers on a path nest, an anchor is reached twice or out of turn, unless it is numbered.
+        if any(step.anywhere or self.read == "anchors" for step in self.path[1:]):
+            anchors = F.sort_array(F.array_distinct(elements(markup.number_anchors(page), self.path)))
         else:
-            text = F.get(F.array_compact(F.transform(self._elements(page), self._text)), 0)
-            value, absent = strip(text) if self.strip else text, F.lit(None)
-        required_texts = [text for step in self.path for text in step.required_texts]
-        return F.when(_shows(page, required_texts), value).otherwise(absent)
-
-    def _elements(self, page: Column) -> Column:
-        first, *others = self.path
-        found = first.narrow(markup.page_elements(page, first.start_tag))
-        for step in others:
-            found = F.flatten(F.transform(found, step.take))
-        return found
+            anchors = elements(page, self.path)
 
-    def _anchors(self, page: Column) -> Column:
-        if len(self.path) == 1:
-            return self._elements(page)
-        # Where the containers on the path nest, an anchor is reached twice or out of turn.
-        return F.sort_array(F.array_distinct(self._elements(markup.number_tags(page, "a"))))
+        def target(anchor: Column) -> Column:
+            return let(markup.attribute(anchor, "href"), lambda href: urls.resolve(page_url, href))
 
-    def _text(self, element: Column) -> Column:
-        if self.read.startswith("@"):
-            return markup.attribute(element, self.read[1:])
-        return markup.all_text(element) if self.read == "all_text" else markup.own_text(element)
+        def link(anchor: Column) -> Column:
+            return F.struct(strip(markup.all_text(anchor)).alias("name"), target(anchor).alias("target"))
 
+        return F.transform(anchors, link) if self.read == "anchors" else F.array_compact(F.transform(anchors, target))
 
-def _link(anchor: Column, page_url: Column) -> Column:
-    target = urls.resolve(page_url, markup.attribute(anchor, "href"))
-    return F.struct(strip(markup.all_text(anchor)).alias("name"), target.alias("target"))
 
-
-def links(anchors: Column | str) -> Column:
+def links(anchors: ColumnOrName) -> Column:
     """Those of a place's anchors that lead somewhere."""
     return F.filter(anchors, lambda anchor: anchor["target"].isNotNull())
-
-
-def targets(anchors: Column | str) -> Column:
-    """The distinct URLs that a place's anchors lead to."""
-    return F.array_distinct(links(anchors)["target"])

@@ -1,5 +1,7 @@
 """Expressions over printed prices, SKUs, names and stock notes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space, no-break spaces included, at both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import markup
+from pricelens.functions.places import Step, elements
 from pricelens.functions.text import amount, positive
 from pricelens.operators.joins import skew_join
 from pricelens.operators.picking import last_by
@@ -39,7 +40,7 @@ def _places_of(start_tag: Column) -> Column:
     return F.concat(by_class, F.array_compact(F.array(*map(by_attribute, _MARKING_ATTRIBUTES), place())))
 
 
-def _elements(page: Column) -> Column:
+def _summaries(page: Column) -> Column:
     """Every element of a tidy page as its start tag, the ``price`` that its text would be, and that text's length."""
 
     def summary(element: Column) -> Column:
@@ -47,16 +48,16 @@ def _elements(page: Column) -> Column:
         start_tag = F.concat(F.substring_index(element, ">", 1), F.lit(">")).alias("start_tag")
         return F.struct(start_tag, positive(amount(text)).alias("price"), F.length(text).alias("length"))
 
-    return F.transform(markup.page_elements(page, markup.start_tag("*", {})), summary)
+    return F.transform(elements(page, [Step("*")]), summary)
 
 
 def pages_without_price(log: FetchLog) -> DataFrame:
     """The ``elements`` of current pages that have no known price place, and the last price their URL did show."""
     is_lost, order = F.coalesce(*PRICE_PLACES).isNull(), F.struct(*FETCH_ORDER)
     return (
-        log.tidy_pages(*PRICE_PLACES)
+        log.fetches(*PRICE_PLACES, keep_page=True)
         .where("good")
-        .withColumns({"price": positive(page_price()), "elements": F.when(is_lost, _elements(F.col("page")))})
+        .withColumns({"price": positive(page_price()), "elements": F.when(is_lost, _summaries(F.col("page")))})
         .groupBy("url")
         .agg(
             F.max_by(F.struct("site", "fetch_id", "fetched_at", "elements"), order).alias("current"),

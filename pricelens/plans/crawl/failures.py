@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.places import links
 from pricelens.functions.text import amount, is_filled, strip, whole_number
 from pricelens.functions.urls import host
 from pricelens.operators.errors import errors_of, write_errors
@@ -83,7 +82,7 @@ def search_result_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame
         "url",
         whole_number("shown_counter").alias("n_shown"),
         whole_number("total_counter").alias("n_total"),
-        F.array_size(links("result_links")).cast("bigint").alias("n_links"),
+        F.array_size("result_links").cast("bigint").alias("n_links"),
     )
     return counted.withColumn("complete", F.col("n_shown") >= F.col("n_total"))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.places import targets
 from pricelens.functions.urls import host
 from pricelens.operators.graphs import breadth_first, chain_ends, page_rank
 from pricelens.operators.joins import skew_join
@@ -21,7 +20,7 @@ def is_internal() -> Column:
 
 def _linked_pages(log: FetchLog) -> DataFrame:
     """Each ``url`` that has a current page, with a unique ``page_id`` and the distinct ``targets`` of its links."""
-    pages = log.current_pages("all_links").select("url", targets("all_links").alias("targets"))
+    pages = log.current_pages("all_links").select("url", F.array_distinct("all_links").alias("targets"))
     return materialize(pages.withColumn("page_id", F.monotonically_increasing_id()))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.places import targets
 from pricelens.functions.text import amount, plain_code
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.joins import hot_keys, skew_join
@@ -42,7 +41,7 @@ class Search:
     def __init__(self, skus: DataFrame, log: FetchLog, site: Site, *item_fields: str) -> None:
         skus = skus.drop("search_term").withColumnRenamed("oemsku", "query_sku")
         states = log.url_states("result_links", *IDENTIFIERS, *item_fields)
-        self.pages = materialize(states.withColumn("result_links", targets("result_links")))
+        self.pages = materialize(states.withColumn("result_links", F.array_distinct("result_links")))
         search_pages = self.pages.where(site.search.matches("url")).select("url", "has_page", "result_links")
         self.searches = skus.withColumn("url", site.search.url("query_sku")).join(search_pages, "url", "left")
         # A promoted item turns up in a large share of all searches.

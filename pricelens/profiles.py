@@ -20,7 +20,7 @@ def _value_cell(label: str) -> tuple[Step, ...]:
 # The ids, classes and labels of the shop's own storefronts.
 SHOP: Profile = {
     LOGIN_NOTICE: Place((Step("span", text="Login failed"),), "exists"),
-    "all_links": Place((Step("a"),), "anchors"),
+    "all_links": Place((Step("a"),), "targets"),
     "category_links": Place(
         (
             Step("div", {"id": "ProductCategories"}),
@@ -53,7 +53,7 @@ RIVAL: Profile = {
     "tag_price": Place((Step("span", class_word="price"),), "all_text"),
     "lookup_price": Place((Step("*", {"id": "price-template--100__main"}), Step("span"))),
     "result_list": Place((_RESULTS,), "exists"),
-    "result_links": Place((_RESULTS, Step("ul"), Step("li"), Step("div", position=1), Step("a")), "anchors"),
+    "result_links": Place((_RESULTS, Step("ul"), Step("li"), Step("div", position=1), Step("a")), "targets"),
     "shown_counter": Place((Step("span", {"id": "LastIndex"}),)),
     "total_counter": Place((Step("span", {"id": "MaxResultsCount"}),)),
     "part_no": Place((_VARIANT, Step("div"), Step("h5"), Step("span", position=2))),

@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.markup import tidy
 from pricelens.functions.places import Place
 from pricelens.functions.text import amount, is_filled
+from pricelens.operators.extraction import extract
 from pricelens.operators.picking import last_by
 from pricelens.profiles import LOGIN_NOTICE, InvalidProfile, Profile
 
@@ -71,26 +71,20 @@ class FetchLog:
         wanted = F.broadcast(work_list.select(F.xxhash64("url").alias("wanted")))
         return replace(self, rows=self.rows.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi"))
 
-    def tidy_pages(self, *fields: str) -> DataFrame:
-        """Like :meth:`fetches`, but with the tidy ``page`` too, for what no place describes."""
-        kept = [name for name in self.rows.columns if name != "html"]
-        if clashes := set(fields) & {*kept, "page", "good", "login_failed"}:
+    def fetches(self, *fields: str, keep_page: bool = False) -> DataFrame:
+        """Every row, copies included, with ``good``, ``login_failed`` and the fields in place of ``html``.
+
+        With ``keep_page`` the tidy ``page`` stays too, for what no place describes.
+        """
+        if clashes := set(fields) & {*self.rows.columns, "page", "good", "login_failed"}:
             raise InvalidProfile(f"these names are taken by the log: {', '.join(sorted(clashes))}")
+        places = {name: self._place(name) for name in fields}
         rows = self.rows.repartition(self.tasks, "fetch_id") if self.tasks else self.rows
-        page, url = F.col("page"), F.col("url")
-        notice = self.profile[LOGIN_NOTICE].value(page, url) if LOGIN_NOTICE in self.profile else F.lit(False)
-        values = [self._place(name).value(page, url).alias(name) for name in fields]
-        # Spark would copy plain columns, parsing and all, into each later filter on them; a generator's it cannot.
-        extracted = F.inline(F.array(F.struct(notice.alias("login_failed"), *values)))
-        return (
-            rows.select(*kept, is_answered().alias("good"), F.when(is_answered(), tidy("html")).alias("page"))
-            .select("*", extracted)
-            .withColumn("good", F.col("good") & ~F.col("login_failed"))
-        )
-
-    def fetches(self, *fields: str) -> DataFrame:
-        """Every row, copies included, with ``good``, ``login_failed`` and the fields in place of ``html``."""
-        return self.tidy_pages(*fields).drop("page")
+        rows = rows.withColumns({"good": is_answered(), "html": F.when(is_answered(), F.col("html"))})
+        if LOGIN_NOTICE not in self.profile:
+            return extract(rows, places, keep_page).withColumn("login_failed", F.lit(False))
+        rows = extract(rows, {**places, "login_failed": self.profile[LOGIN_NOTICE]}, keep_page)
+        return rows.withColumn("good", F.col("good") & ~F.col("login_failed"))
 
     def good_fetches(self, *fields: str) -> DataFrame:
         """The good fetches, copies included, with the fields in place of ``html``."""

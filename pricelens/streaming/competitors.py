@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.places import targets
 from pricelens.functions.times import period_no, utc_hour
 from pricelens.operators.joins import hot_keys, skew_join
 from pricelens.operators.picking import last_by
@@ -80,7 +79,7 @@ def stream_sku_match(
     def half(sku: Column, url: Column, is_listing: bool) -> Column:
         return F.struct(sku.alias("query_sku"), url.alias("url"), F.lit(is_listing).alias("is_listing"))
 
-    results = F.when(search.matches("url"), targets("result_links")).otherwise(F.array())
+    results = F.when(search.matches("url"), F.col("result_links")).otherwise(F.array())
     listings = F.transform(results, lambda item: half(search.value("url"), item, True))
     confirmations = F.transform(F.array_compact(F.array(*IDENTIFIERS)), lambda sku: half(sku, F.col("url"), False))
     is_listing, fetched_at = F.col("is_listing"), F.col("fetched_at")

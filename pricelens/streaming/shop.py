@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pricelens.functions.places import links, targets
+from pricelens.functions.places import links
 from pricelens.functions.text import is_available
 from pricelens.functions.urls import product_number
 from pricelens.operators.counting import category_counts, with_total
@@ -106,7 +106,7 @@ def stream_link_frontier(
     job = StreamJob(spark, inputs, output, "link_frontier", files_per_batch)
     fetches = job.log("shop_pages").good_fetches("all_links").withColumnRenamed("url", "source")
     # The null target stands for the fetch of the page itself.
-    target = F.explode(F.array_append(targets("all_links"), F.lit(None).cast("string")))
+    target = F.explode(F.array_append("all_links", F.lit(None).cast("string")))
     is_link, first = F.col("target").isNotNull(), F.col("first")
     frontier = (
         fetches.withColumn("target", target)
