@@ -9,7 +9,7 @@ from pricelens.jobs import JOBS
 from pricelens.schemas import TABLES
 from pricelens.session import get_session
 from pricelens.sources.sinks import write_table
-from pricelens.sources.tables import FOLDER, PROFILE_INPUTS
+from pricelens.sources.tables import FOLDER, PROFILE_INPUTS, Tables
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -68,6 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["output"] = arguments.output
 
     spark = get_session(f"pricelens {arguments.job}", dict(arguments.conf))
+    Tables(spark, inputs).check_columns(*(name for name in inputs if name in TABLES))
     path = f"{arguments.output}/results/{arguments.job}"
     result = write_table(job(spark, inputs, **options), path)
     print(f"{arguments.job}: {result.count()} rows in {path}")

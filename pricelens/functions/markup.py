@@ -63,12 +63,12 @@ def _decode_entities(page: Column) -> Column:
     """Replace entities by their characters, and escape each ampersand that starts none."""
 
     def decode(token: Column) -> Column:
-        character = F.when(token.rlike(r"\A&#[xX]?[0-9A-Fa-f]"), _numbered_character(token))
+        character = F.when(token.startswith("&#"), _numbered_character(token))
         return F.when(~token.startswith("&"), token).otherwise(
             _escape(F.coalesce(character, F.try_element_at(_named_characters(), token), token))
         )
 
-    tokens = F.regexp_extract_all(page, F.lit(f"[^&]+|{_ENTITY}|&"), 0)
+    tokens = F.regexp_extract_all(page, F.lit(f"[^&](?:[^&]+|&amp;)*+|{_ENTITY}|&"), 0)
     return F.array_join(F.transform(tokens, decode), "")
 
 

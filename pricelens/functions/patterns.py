@@ -18,12 +18,13 @@ ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 
 # The HTML elements that have no end tag.
-_VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
 # Stands for one whole element until :func:`complete` spells it out.
 ELEMENT = "{element}"
 
-_HAS_CONTENT = rf"(?!<(?:{_VOID_ELEMENTS})[\s/>])"
+# The commonest tags are let through first, which spares them the comparison with each void element.
+_HAS_CONTENT = rf"(?!<(?!div|td|span)(?:{'|'.join(_VOID_ELEMENTS)})[\s/>])"
 _TO_OWN_TEXT = rf"{_HAS_CONTENT}[^>]*+>{ELEMENT}*+"
 
 # What to capture, in the group ``value``, of the element at which a path has arrived.

@@ -50,6 +50,16 @@ def amount(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9.]+", "").try_cast("double")
 
 
+def printed_number(text: ColumnOrName) -> Column:
+    """The one number in a text as a person would read it, with a decimal point or comma: ``1 234,50 $`` is 1234.5.
+
+    Null if the text holds no number, several, or one whose digits are grouped irregularly.
+    """
+    number = r"\A\D*?(?<![.,])([0-9]{1,3}(?:[\h.,'][0-9]{3})++|[0-9]++)(?:[.,]([0-9]{1,2}))?\D*+\z"
+    whole = F.regexp_replace(F.regexp_extract(text, number, 1), r"\D", "")
+    return F.concat(whole, F.lit("."), F.regexp_extract(text, number, 2)).try_cast("double")
+
+
 def positive(number: ColumnOrName) -> Column:
     """The number if it is above zero, else null."""
     return F.when(column(number) > 0, column(number))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricelens.plans import full_run
-from pricelens.plans.catalogue import details, discovery, exports, history, insights, store, suggestions
+from pricelens.plans.catalogue import details, discovery, exports, history, insights, store, storefronts, suggestions
 from pricelens.plans.competitors import estimates, extraction, lookup, market, offers, redesigns, trends
 from pricelens.plans.crawl import archive, failures, links, summaries
 from pricelens.plans.matching import fuzzy, hits, master, scoring
@@ -34,9 +34,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         store.product_record_validation,
         store.product_number_audit,
         store.product_number_sample,
+        storefronts.unlisted_products,
+        storefronts.storefront_price_conflicts,
         suggestions.category_suggestion,
         estimates.competitor_price_estimate,
         extraction.site_profile_extraction,
+        extraction.misread_prices,
         extraction.price_extraction_drift,
         lookup.competitor_number_lookup,
         lookup.lookup_price_upsert,
@@ -46,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         market.brand_price_index,
         market.site_pair_comparison,
         offers.competitor_offers,
+        offers.full_price_comparison,
         offers.brand_sample_price_comparison,
         offers.competitor_search_frontier,
         redesigns.price_place_learning,

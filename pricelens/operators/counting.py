@@ -37,8 +37,11 @@ def category_counts(rows: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def with_total(counts: DataFrame) -> DataFrame:
-    """The result of :func:`category_counts`, with a total of zero if no rows were counted."""
+    """The result of :func:`category_counts`, with a total of zero if no rows were counted.
+
+    It has one row per sub-category, however many rows were counted, and comes in one partition.
+    """
     measures = [name for name in counts.columns if name not in CATEGORY]
     zeros = counts.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in measures))
-    padded = counts.unionByName(zeros, allowMissingColumns=True)
+    padded = counts.unionByName(zeros, allowMissingColumns=True).repartition(1)
     return padded.groupBy(*CATEGORY).agg(*(F.sum(name).alias(name) for name in measures))

@@ -1,6 +1,7 @@
 """Holding rows out from learning, and measuring a model on them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_EVERY = 5
@@ -17,14 +18,9 @@ def is_held_out(row_id: str) -> Column:
 def area_under_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
     """One row: ``n_true``, ``n_false`` and ``auc``, the chance that a true row outscores a false one.
 
-    Ties count half. Rows are counted per rounded score first, which bounds what has to be ranked.
+    Ties count half. Without rows of both kinds ``auc`` is null.
     """
-    levels = rows.groupBy(F.round(score, SCORE_DECIMALS).alias("level")).agg(
-        F.count_if(label).alias("n_true"), F.count_if(~F.col(label)).alias("n_false")
-    )
-    beaten = F.sum("n_false").over(Window.orderBy("level")) - F.col("n_false") / 2
-    return levels.withColumn("wins", F.col("n_true") * beaten).agg(
-        F.sum("n_true").alias("n_true"),
-        F.sum("n_false").alias("n_false"),
-        F.try_divide(F.try_divide(F.sum("wins"), F.sum("n_true")), F.sum("n_false")).alias("auc"),
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
+    area = evaluator.evaluate(rows.select(score, F.col(label).cast("double")))
+    counts = rows.agg(F.count_if(label).alias("n_true"), F.count_if(~F.col(label)).alias("n_false"))
+    return counts.withColumn("auc", F.when(F.least("n_true", "n_false") > 0, area))

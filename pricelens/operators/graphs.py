@@ -1,45 +1,47 @@
-"""Iterative graph algorithms as joins. Each iteration ends in a written table, which cuts the lineage."""
+"""Iterative graph algorithms as joins. Their state is regularly written to a table, which cuts the lineage."""
 
 from functools import reduce
-from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import hot_keys, skew_join
 from pricelens.sources.scratch import materialize
 
-_LEVELS_BETWEEN_PRUNING = 4
+_LEVELS_PER_PASS = 6
 
 
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes that can be reached from the roots (``node``) over edges (``source``, ``target``).
 
     ``depth`` is the length of a shortest path, and ``parent`` the smallest node one level nearer.
-    Every few levels the edges into visited nodes are dropped, so that the long tail of a deep
-    graph touches only what is left of it.
+    A pass covers several levels with one shuffle of the edges. The edges into the nodes that it
+    visited are then dropped, so the long tail of a deep graph touches only what is left of it.
     """
-    frontier = materialize(
-        roots.select("node", F.lit(0).cast("bigint").alias("depth"), F.lit(None).cast("string").alias("parent"))
-    )
-    finished, recent = [], [frontier]
-    for depth in count(1):
+    frontier = roots.select("node", F.lit(0).cast("bigint").alias("depth"), F.lit(None).cast("string").alias("parent"))
+    finished = []
+    while True:
+        visited = frontier.withColumn("is_new", F.lit(True))
+        for _ in range(_LEVELS_PER_PASS):
+            visited = _one_level_further(visited, edges)
+        visited = materialize(visited)
+        finished.append(visited.where("not is_new").drop("is_new"))
+        frontier = visited.where("is_new")
         if frontier.isEmpty():
-            break
-        visited = reduce(DataFrame.union, recent)
-        if len(recent) == _LEVELS_BETWEEN_PRUNING:
-            done = visited.select(F.col("node").alias("target"))
-            edges = materialize(skew_join(edges, done, ["target"], "left_anti"))
-            finished, recent = [*finished, visited], []
-        reached = (
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).cast("bigint").alias("depth"), F.min("source").alias("parent"))
-        )
-        frontier = materialize(reached.join(visited, "node", "left_anti") if recent else reached)
-        recent.append(frontier)
-    return reduce(DataFrame.union, finished + recent)
+            return reduce(DataFrame.union, finished)
+        edges = materialize(skew_join(edges, visited.select(F.col("node").alias("target")), ["target"], "left_anti"))
+
+
+def _one_level_further(visited: DataFrame, edges: DataFrame) -> DataFrame:
+    """The visited nodes, no longer new, and as new ones those that the new ones lead to."""
+    return (
+        visited.join(edges, F.expr("is_new and node = source"), "left")
+        .selectExpr("stack(2, node, depth, parent, false, target, depth + 1, node, true) as (node, depth, parent, is_new)")
+        .where("node is not null")
+        .groupBy("node")
+        .agg(F.min(F.struct("depth", "parent", "is_new")).alias("way"))
+        .select("node", "way.*")
+    )
 
 
 def chain_ends(steps: DataFrame) -> DataFrame:
@@ -48,22 +50,22 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     Returns ``node``, ``end`` and ``n_steps``; both are null where the chain runs into a loop. Every
     iteration doubles the distance covered, so a chain of length n takes log n of them.
     """
-    has_step = steps.select(F.col("node").alias("end"), F.lit(True).alias("goes_on"))
-    jumps = materialize(
-        skew_join(steps.select("node", F.col("next").alias("end")), has_step, ["end"], "left").select(
-            "node", "end", F.lit(1).cast("bigint").alias("n_steps"), F.col("goes_on").isNull().alias("arrived")
-        )
-    )
-    under_way, before = jumps.where("not arrived").count(), None
-    # An iteration in which no chain arrives proves that the remaining ones never will.
-    while under_way not in (0, before):
-        onward = jumps.select(F.col("node").alias("end"), F.struct("end", "n_steps", "arrived").alias("onward"))
-        longer = skew_join(jumps.where("not arrived"), onward, ["end"]).select(
-            "node", "onward.end", (F.col("n_steps") + F.col("onward.n_steps")).alias("n_steps"), "onward.arrived"
+    jumps = steps.select("node", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("n_steps"))
+    under_way = None
+    while True:
+        onward = jumps.select(F.col("node").alias("end"), F.struct("end", "n_steps").alias("onward"))
+        jumps = materialize(
+            skew_join(jumps, onward, ["end"], "left").select(
+                "node",
+                F.coalesce("onward.end", "end").alias("end"),
+                (F.col("n_steps") + F.coalesce("onward.n_steps", F.lit(0))).alias("n_steps"),
+                F.col("onward").isNull().alias("arrived"),
+            )
         )
-        jumps = materialize(jumps.where("arrived").unionByName(longer))
         under_way, before = jumps.where("not arrived").count(), under_way
-    return jumps.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "n_steps")))
+        # An iteration in which no chain arrives proves that the remaining ones never will.
+        if under_way in (0, before):
+            return jumps.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "n_steps")))
 
 
 def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
@@ -109,8 +111,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     """
     n_nodes = max(nodes.count(), 1)
     successors = edges.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("successors"))
-    graph = nodes.select("node").join(successors, "node", "left")
-    graph = materialize(graph).repartition("node").sortWithinPartitions("node").persist(StorageLevel.MEMORY_AND_DISK)
+    stored = materialize(nodes.select("node").join(successors, "node", "left"))
+    # A cached partition that is lost with its executor is rebuilt from the stored table.
+    graph = stored.repartition(max(stored.rdd.getNumPartitions(), 2), "node").sortWithinPartitions("node").persist()
     try:
         scored = graph.withColumn("score", F.lit(1 / n_nodes))
         for _ in range(iterations):

@@ -1,24 +1,33 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-# Any further key holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
+# Keys are counted in this many hash buckets, which bounds what each task shuffles and what is collected.
+_BUCKETS = 65_536
+# Fewer rows than this are never worth spreading.
+MIN_HOT_ROWS = 1_000
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that a sample shows to have more than about ``HOT_KEY_ROWS`` rows."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The buckets of the keys that would overload a partition, each with the number of salts that its share needs."""
+    counts = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") >= MIN_HOT_ROWS).collect())
+    partitions, total = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(counts.values())
+    least_share = max(1 / (4 * partitions), 8 / _BUCKETS)
+    return {
+        bucket: ceil(count / total * partitions * _SALTS_PER_PARTITION)
+        for bucket, count in counts.items()
+        if count / total >= least_share
+    }
 
 
 def skew_join(
@@ -27,11 +36,11 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join rows that may crowd on a few keys to a lookup table with few rows per key.
 
-    The rows of a hot key are salted over all partitions, and only the lookup rows of hot keys are
+    The rows of a hot key are salted over many partitions, and only the lookup rows of hot keys are
     repeated for each salt. The result is that of a plain join, whichever keys count as hot. Spark's
     own skew handling does not apply where, as in most jobs here, the lookup side is an aggregate.
 
@@ -43,10 +52,10 @@ def skew_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     keys = list(keys)
     if hot:
-        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*keys).isin(*hot)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = F.when(_bucket(keys).isin(*hot), salts_by_bucket[_bucket(keys)]).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = [

@@ -4,6 +4,7 @@ The log is parsed once, into a narrow table of each URL's links. Every level of
 join of the URLs found so far, with the names that led to them, to that table.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ PAGE_PARAMETER = "&page="
 PAGE_NUMBER = "page=([0-9]+)"
 
 _TREE_PLACES = ("category_links", "sub_category_links")
-_LISTING_PLACES = ("last_page_href", "product_links")
+DISCOVERY_PLACES = (*_TREE_PLACES, "last_page_href", "product_links")
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -51,19 +52,21 @@ def numbered_pages(listings: DataFrame) -> DataFrame:
 
 
 class Discovery:
-    """The levels of a walk through the stored storefronts. Only current pages count."""
+    """The levels of a walk through the stored storefronts. Only current pages count.
 
-    def __init__(self, log: FetchLog, tree_only: bool = False) -> None:
-        places = _TREE_PLACES if tree_only else _TREE_PLACES + _LISTING_PLACES
-        self._pages = materialize(log.url_states(*places).drop("fetched_at"))
+    ``pages`` holds the state of every fetched URL, with the given places of its current page.
+    """
+
+    def __init__(self, log: FetchLog, places: Sequence[str] = DISCOVERY_PLACES) -> None:
+        self.pages = materialize(log.url_states(*places))
 
     def _visit(self, frontier: DataFrame) -> DataFrame:
         """Put beside each ``url`` what its page holds; nulls if it was never fetched."""
-        return frontier.join(self._pages, "url", "left")
+        return frontier.join(self.pages, "url", "left")
 
     @cached_property
     def _homes(self) -> DataFrame:
-        return self._pages.where(F.col("url").endswith(HOME_SUFFIX))
+        return self.pages.where(F.col("url").endswith(HOME_SUFFIX))
 
     @cached_property
     def _categories(self) -> DataFrame:
@@ -110,7 +113,7 @@ class Discovery:
 
         missing = missing_page_reason()
         return [
-            errors_of(self._pages, "login", "url", F.when(F.col("login_failed"), "login_failed")),
+            errors_of(self.pages, "login", "url", F.when(F.col("login_failed"), "login_failed")),
             errors_of(self._homes, "home", "url", missing, dead_anchor("category_links")),
             errors_of(self._category_pages, "category", "url", missing, dead_anchor("sub_category_links")),
             errors_of(self._listings, "listing", "url", missing),
@@ -137,7 +140,7 @@ def category_tree(spark: SparkSession, inputs: Inputs, output: str | None = None
 
     Writes ``category_tree``.
     """
-    tree = Discovery(Tables(spark, inputs).shop_log(), tree_only=True).tree
+    tree = Discovery(Tables(spark, inputs).shop_log(), _TREE_PLACES).tree
     return write_table(tree, f"{output_folder(spark, output)}/category_tree")
 
 

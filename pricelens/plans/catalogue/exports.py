@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricelens.schemas import CATALOGUE, NUMBER
-from pricelens.sources.deliveries import land, latin1_text, load_new_files
+from pricelens.sources.deliveries import FileKind, latin1_text, load_new_files
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.tables import Inputs, Tables
 
@@ -19,6 +19,9 @@ def _by_position(records: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumns({"reason": reason, "header_problem": header_problem})
 
 
+CATALOGUE_FILES = FileKind("catalogue_files", EXPORTED_ROW, latin1_text, _by_position)
+
+
 def catalogue_file_load(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
@@ -27,6 +30,4 @@ def catalogue_file_load(
     The files are those in the folder ``files``, or else the bodies in ``catalogue_files``. The
     result is kept under ``catalogue_files``, with bad records in its ``quarantine``. A file is loaded once.
     """
-    output = f"{output_folder(spark, output)}/catalogue_files"
-    files = files or land(Tables(spark, inputs).read("catalogue_files"), f"{output}/landing")
-    return load_new_files(spark, files, output, EXPORTED_ROW, latin1_text, _by_position)
+    return load_new_files(CATALOGUE_FILES, Tables(spark, inputs), output_folder(spark, output), files)

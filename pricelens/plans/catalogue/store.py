@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from pricelens.functions.text import amount, is_available, is_filled
 from pricelens.functions.urls import product_number
 from pricelens.operators.sampling import sample_rows
-from pricelens.plans.current_rows import first_listings, product_records
+from pricelens.plans.current_rows import first_listings, product_records, with_line_numbers
 from pricelens.schemas import NUMBER, PRODUCT, PRODUCT_FIELDS, TABLES
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
@@ -62,10 +62,10 @@ def product_store_refresh(spark: SparkSession, inputs: Inputs, output: str | Non
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     store = SnapshotStore(spark, f"{output}/current_products", PRODUCT)
     if not store.exists():
-        store.publish(product_records(tables.read_or_empty("product_rows")).drop("line_no"))
+        store.publish(product_records(tables.read_or_empty("product_rows")))
     listings, pages = first_listings(tables.read("catalogue_rows")), tables.shop_log().current_pages(*PRODUCT_FIELDS)
     merged = materialize(merge_fresh_pages(store.read(), listings, pages))
-    store.publish(merged.drop("action"))
+    store.publish(with_line_numbers(merged.drop("action")))
     counts = [F.count_if(F.col("action") == name).alias(f"n_{name}") for name in ("inserted", "updated", "unchanged")]
     write_table(merged.agg(*counts), f"{output}/refresh_counts")
     return merged

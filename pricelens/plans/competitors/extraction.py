@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import strip
+from pricelens.functions.text import printed_number, strip
 from pricelens.functions.times import utc_day
 from pricelens.profiles import InvalidProfile
 from pricelens.sources.fetch_log import PRICE_PLACES, page_price
@@ -31,6 +31,22 @@ def site_profile_extraction(spark: SparkSession, inputs: Inputs, output: str | N
     return write_table(values, f"{output_folder(spark, output)}/page_fields", ["site"])
 
 
+def misread_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find current competitor pages whose price is misread by keeping only its digits and dots, and correct it.
+
+    A decimal comma makes a price a hundred times too high, and an abbreviation such as ``ea.`` makes it unreadable.
+    """
+    pages = Tables(spark, inputs).rival_log().current_pages(*PRICE_PLACES)
+    printed, read_as, corrected = F.coalesce(*PRICE_PLACES), F.col("read_as"), F.col("corrected_price")
+    return pages.select(
+        "url",
+        "site",
+        strip(printed).alias("printed"),
+        page_price().alias("read_as"),
+        printed_number(printed).alias("corrected_price"),
+    ).where(corrected.isNotNull() & ~corrected.eqNullSafe(read_as))
+
+
 def price_extraction_drift(spark: SparkSession, inputs: Inputs, *, baseline_days: int = 7) -> DataFrame:
     """Flag the days on which a competitor's pages yield prices less than half as often as in the days before."""
     fetches = Tables(spark, inputs).rival_log().good_fetches(*PRICE_PLACES)

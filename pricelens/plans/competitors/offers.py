@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import amount, search_term
 from pricelens.operators.errors import errors_of, write_errors
+from pricelens.operators.joins import skew_join
 from pricelens.operators.sampling import sample_per_group
 from pricelens.plans.current_rows import distinct_skus
 from pricelens.sources.fetch_log import FETCH_ORDER, FetchLog, is_answered, missing_page_reason
@@ -14,11 +15,15 @@ from pricelens.sources.sites import Sites
 from pricelens.sources.tables import Inputs, Tables
 
 
-def positive_offers(log: FetchLog, sites: Sites) -> DataFrame:
-    """The ``price`` above zero on the current search page of each ``site`` and ``search_term``."""
+def current_offers(log: FetchLog, sites: Sites) -> DataFrame:
+    """The ``price``, or null, on the current search page of each ``site`` and ``search_term``."""
     pages = log.where(sites.is_search("url")).current_pages("tag_price")
-    priced = pages.select("url", amount("tag_price").alias("price")).where("price > 0")
-    return priced.select(sites.searched_for("url"), "price")
+    return pages.select(sites.searched_for("url"), amount("tag_price").alias("price"))
+
+
+def positive_offers(log: FetchLog, sites: Sites) -> DataFrame:
+    """The current offers above zero."""
+    return current_offers(log, sites).where("price > 0")
 
 
 def priced_searches(log: FetchLog, sites: Sites) -> DataFrame:
@@ -57,10 +62,24 @@ def competitor_offers(
 
 
 def prices_side_by_side(lines: DataFrame, offers: DataFrame, sites: Sites) -> DataFrame:
-    """The lines with a column ``<site>_price`` for every site, from offers (``oemsku``, ``site``, ``price``)."""
+    """Price-list lines with a column ``<site>_price`` per site, from offers (``search_term``, ``site``, ``price``)."""
     prices = [F.min(F.when(F.col("site") == name, F.col("price"))).alias(f"{name}_price") for name in sites.names]
-    wide = offers.groupBy(F.col("oemsku").alias("offered_sku")).agg(*prices)
-    return lines.join(wide, F.col("oemsku") == F.col("offered_sku"), "left").drop("offered_sku")
+    wide = offers.groupBy("search_term").agg(*prices)
+    keyed = lines.withColumn("search_term", search_term("oemsku"))
+    return skew_join(keyed, wide, ["search_term"], "left").drop("search_term")
+
+
+def full_price_comparison(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Put every competitor's price beside every line of the price list.
+
+    Writes ``full_price_comparison.csv``.
+    """
+    tables = Tables(spark, inputs)
+    sites = tables.sites()
+    offers = current_offers(tables.rival_log(), sites)
+    comparison = materialize(prices_side_by_side(tables.read("price_list"), offers, sites))
+    write_csv(comparison, f"{output_folder(spark, output)}/full_price_comparison.csv")
+    return comparison
 
 
 def brand_sample_price_comparison(
@@ -73,7 +92,7 @@ def brand_sample_price_comparison(
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     sites = tables.sites()
     sample = materialize(sample_per_group(tables.read("price_list"), "brand", "line_no", rows_per_brand, seed))
-    searches = distinct_skus(sample).select("oemsku", sites.each_search("search_term"))
+    searches = distinct_skus(sample).select("search_term").distinct().select("*", sites.each_search("search_term"))
     offers = materialize(search_outcomes(searches, tables.rival_log().focused_on(searches)))
     comparison = prices_side_by_side(sample, offers, sites)
     write_csv(comparison, f"{output}/price_comparison.csv")

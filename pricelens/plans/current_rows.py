@@ -1,6 +1,7 @@
 """Which of a key's repeated lines counts, in each of the shop's own tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.functions.text import is_filled, search_term
 from pricelens.operators.picking import first_by, last_by
@@ -27,6 +28,11 @@ def first_listings(catalogue_rows: DataFrame) -> DataFrame:
     return first_by(catalogue_rows.dropna(subset=["url"]), ["url"], "line_no").drop("line_no")
 
 
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Number the rows of a merged table, so that other jobs can take it as their input."""
+    return rows.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
+
+
 def product_numbers(rows: DataFrame) -> DataFrame:
     """Each ``product_number`` that is neither null nor empty, once."""
     return rows.select("product_number").where(is_filled("product_number")).distinct()

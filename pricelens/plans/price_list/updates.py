@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.operators.picking import last_by
+from pricelens.plans.current_rows import with_line_numbers
 from pricelens.schemas import MONEY, NUMBER, PRICE_LINE, TIME, schema
-from pricelens.sources.deliveries import land, load_new_files, utf8_text
+from pricelens.sources.deliveries import FileKind, load_new_files, utf8_text
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.stores import SnapshotStore
@@ -43,9 +44,7 @@ def _by_header(records: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumns({"reason": reason, "header_problem": header_problem})
 
 
-def _load_updates(spark: SparkSession, inputs: Inputs, output: str, files: str | None) -> DataFrame:
-    files = files or land(Tables(spark, inputs).read("price_files"), f"{output}/price_files/landing")
-    return load_new_files(spark, files, f"{output}/price_files", UPDATE, utf8_text, _by_header)
+PRICE_FILES = FileKind("price_files", UPDATE, utf8_text, _by_header)
 
 
 def price_file_load(
@@ -56,7 +55,7 @@ def price_file_load(
     The files are those in the folder ``files``, or else the bodies in ``price_files``. The result
     is kept under ``price_files``, with bad records in its ``quarantine``. A file is loaded once.
     """
-    return _load_updates(spark, inputs, output_folder(spark, output), files).drop("record_no")
+    return load_new_files(PRICE_FILES, Tables(spark, inputs), output_folder(spark, output), files).drop("record_no")
 
 
 def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
@@ -80,11 +79,11 @@ def price_list_upsert(
     ``merged_price_list`` starts as ``price_list`` and is replaced in one step. Lines without a key
     and updates without a price go to ``unmerged_rows``.
     """
-    output = output_folder(spark, output)
-    lines, updates = Tables(spark, inputs).read("price_list"), _load_updates(spark, inputs, output, files)
+    tables, output = Tables(spark, inputs), output_folder(spark, output)
+    lines, updates = tables.read("price_list"), load_new_files(PRICE_FILES, tables, output, files)
     target = SnapshotStore(spark, f"{output}/merged_price_list", PRICE_LINE)
     if not target.exists():
-        target.publish(last_by(lines.dropna(subset=KEY), KEY, "line_no").drop("line_no"))
+        target.publish(last_by(lines.dropna(subset=KEY), KEY, "line_no"))
 
     no_key = F.when(F.col("brand").isNull() | F.col("oemsku").isNull(), "no_key")
     updates = updates.withColumn("reason", no_key.when(F.col("list_price").isNull(), "no_price"))
@@ -92,5 +91,5 @@ def price_list_upsert(
     write_table(judged.dropna(subset=["reason"]), f"{output}/unmerged_rows")
 
     merged = materialize(merge_updates(target.read(), updates.where("reason is null").drop("reason")))
-    target.publish(merged.select(PRICE_LINE.names))
+    target.publish(with_line_numbers(merged.select(PRICE_LINE.names)))
     return merged

@@ -7,6 +7,7 @@ read as whole files, one per row, and split with expressions.
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pricelens.schemas import NUMBER, TEXT, schema
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize
 from pricelens.sources.stores import AppendStore
+from pricelens.sources.tables import Tables
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_NAME = r"\Aid(-?[0-9]+)_at(-?[0-9]+)\.csv\z"
@@ -105,26 +107,44 @@ def csv_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFra
     )
 
 
-def load_new_files(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    row_schema: StructType,
-    decode: Callable[[Column], Column],
-    interpret: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+@dataclass(frozen=True)
+class FileKind:
+    """A kind of delivered file.
+
+    Attributes:
+        table: the input table that holds such files as bodies, and the name of their folder in the output.
+        row_schema: the columns of an accepted row.
+        decode: turns a file's bytes into text.
+        interpret: adds to the records the columns of ``row_schema``, a ``reason`` for those to be set
+            aside, and a ``header_problem``.
+    """
+
+    table: str
+    row_schema: StructType
+    decode: Callable[[Column], Column]
+    interpret: Callable[[DataFrame], DataFrame]
+
+
+def load_new_files(kind: FileKind, tables: Tables, output: str, folder: str | None = None) -> DataFrame:
     """Load the files that were not loaded before, and return all rows accepted so far.
 
-    ``interpret`` adds to the records the columns of ``row_schema``, a ``reason`` for those to be
-    set aside, and a ``header_problem``. The stores ``rows`` and ``quarantine`` are written first and
-    ``loaded_files`` last, so a load that stopped halfway is completed by the next.
+    Without a ``folder`` of files, the new bodies in the input table are first put into one. The stores
+    ``rows`` and ``quarantine`` are written first and ``loaded_files`` last, so a load that stopped
+    halfway is completed by the next.
     """
-    rows = AppendStore(spark, f"{output}/rows", row_schema)
+    spark, output = tables.spark, f"{output}/{kind.table}"
+    rows = AppendStore(spark, f"{output}/rows", kind.row_schema)
     quarantine = AppendStore(spark, f"{output}/quarantine", QUARANTINE)
     loaded_files = AppendStore(spark, f"{output}/loaded_files", LOADED_FILES)
 
-    new_files = read_files(spark, folder).join(loaded_files.read(), "file_id", "left_anti")
-    records = materialize(interpret(csv_records(new_files, decode)).drop("header", "fields"))
+    def not_loaded(files: DataFrame) -> DataFrame:
+        return files.join(loaded_files.read(), "file_id", "left_anti")
+
+    if folder:
+        new_files = not_loaded(read_files(spark, folder))
+    else:
+        new_files = read_files(spark, land(not_loaded(tables.read(kind.table)), f"{output}/landing/{uuid4().hex}"))
+    records = materialize(kind.interpret(csv_records(new_files, kind.decode)).drop("header", "fields"))
     is_accepted = ~F.col("is_header") & F.col("reason").isNull()
     is_rejected = ~F.col("is_header") & F.col("reason").isNotNull()
     rows.append_missing(records.where(is_accepted), ["file_id"])

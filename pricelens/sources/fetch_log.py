@@ -79,7 +79,7 @@ class FetchLog:
         if clashes := set(fields) & {*self.rows.columns, "page", "good", "login_failed"}:
             raise InvalidProfile(f"these names are taken by the log: {', '.join(sorted(clashes))}")
         places = {name: self._place(name) for name in fields}
-        rows = self.rows.repartition(self.tasks, "fetch_id") if self.tasks else self.rows
+        rows = self.rows.repartition(self.tasks) if self.tasks else self.rows
         rows = rows.withColumns({"good": is_answered(), "html": F.when(is_answered(), F.col("html"))})
         if LOGIN_NOTICE not in self.profile:
             return extract(rows, places, keep_page).withColumn("login_failed", F.lit(False))
@@ -97,7 +97,7 @@ class FetchLog:
     def url_states(self, *fields: str) -> DataFrame:
         """One row per fetched URL.
 
-        ``has_page`` says whether it has a current page, to which ``fetched_at`` and the fields
+        ``has_page`` says whether it has a current page, to which ``fetch_id``, ``fetched_at`` and the fields
         belong. ``login_failed`` says whether any of its fetches met a failed login.
         """
         good_order = F.when(F.col("good"), F.struct(*FETCH_ORDER))
@@ -105,7 +105,7 @@ class FetchLog:
             self.fetches(*fields)
             .groupBy("url")
             .agg(
-                F.max_by(F.struct("fetched_at", *fields), good_order).alias("page"),
+                F.max_by(F.struct(*FETCH_ORDER, *fields), good_order).alias("page"),
                 F.max("login_failed").alias("login_failed"),
             )
         )

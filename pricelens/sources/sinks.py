@@ -37,4 +37,4 @@ def write_count_report(counts: DataFrame, path: str) -> None:
     names = [F.translate(name, "\t\r\n", "   ") for name in CATEGORY]
     total = F.format_string("Total Rows: %d", "n_rows")
     line = F.when(F.col("category_name").isNull(), total).otherwise(F.format_string("%s\t%s\t%d", *names, "n_rows"))
-    counts.repartition(1).sortWithinPartitions(*CATEGORY).select(line).write.mode("overwrite").text(path)
+    counts.coalesce(1).sortWithinPartitions(*CATEGORY).select(line).write.mode("overwrite").text(path)

@@ -7,7 +7,7 @@ time, and nothing in it is ever deleted by a job.
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +16,8 @@ from pricelens.schemas import NUMBER
 from pricelens.sources.files import Location
 from pricelens.sources.sinks import laid_out_by
 
+_DIGITS = 8
+
 
 class _Store:
     """A folder of numbered sub-folders, one per change."""
@@ -32,18 +34,18 @@ class _Store:
         return bool(self._changes())
 
     def _changes(self) -> list[str]:
-        return Location(self.spark, self.path).names(self.prefix + "[0-9]" * 8 + "*")
+        return Location(self.spark, self.path).names(self.prefix + "[0-9]" * _DIGITS + "*")
 
     def _next_number(self) -> int:
-        return max((int(name.split("-")[1]) for name in self._changes()), default=0) + 1
+        return max((int(name.removeprefix(self.prefix)[:_DIGITS]) for name in self._changes()), default=0) + 1
 
-    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _stage(self, writer: DataFrameWriter) -> str:
         name = f"_staging/{uuid4().hex}"
-        laid_out_by(rows, partition_by).parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}")
         return name
 
     def _commit(self, staged: str, suffix: str = "") -> str:
-        name = f"{self.prefix}{self._next_number():08d}{suffix}"
+        name = f"{self.prefix}{self._next_number():0{_DIGITS}d}{suffix}"
         Location(self.spark, f"{self.path}/{staged}").move_to(f"{self.path}/{name}")
         return name
 
@@ -60,23 +62,24 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class AppendStore(_Store):
-    """A table that grows by whole batches."""
+    """A table that grows by whole batches. Any Parquet reader can open it, as a table partitioned by ``batch``."""
 
-    prefix = "batch-"
+    prefix = "batch="
 
     def read(self) -> DataFrame:
         """The rows stored by now; none if the store is missing."""
-        return self._read(self._changes())
+        return self._read([""] if self.exists() else [])
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add a batch and return it as stored.
+    def append(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Add a batch and return it as stored. ``rows_per_file`` cuts it into smaller files.
 
         If the store has a ``line_no`` and the rows do not, they are numbered after all earlier rows.
         """
         if "line_no" in self.schema.names and "line_no" not in rows.columns:
             highest = self.read().agg(F.max("line_no")).first()[0] or 0
             rows = rows.withColumn("line_no", F.monotonically_increasing_id() + (highest + 1))
-        return self._read([self._commit(self._stage(rows.select(self.schema.names)))])
+        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
+        return self._read([self._commit(self._stage(writer))])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add those rows whose keys are not stored yet, so that a repeated call adds nothing."""
@@ -92,11 +95,15 @@ class SnapshotStore(_Store):
         """The latest version; no rows if there is none."""
         return self._read(self._changes()[-1:])
 
+    def latest_path(self) -> str | None:
+        """The folder of the latest version, which any Parquet reader can open."""
+        return next((f"{self.path}/{name}" for name in self._changes()[-1:]), None)
+
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Write a new version and return it. If ``check`` raises on the written rows, the old version stays."""
-        staged = self._stage(rows, partition_by)
+        staged = self._stage(laid_out_by(rows, partition_by))
         if check:
             check(self._read([staged]))
         return self._read([self._commit(staged)])
@@ -109,7 +116,7 @@ class UpsertStore(_Store):
     then an upsert writes the whole table instead, so that readers need not look further back.
     """
 
-    prefix = "batch-"
+    prefix = "upsert-"
     _COMPLETE = "-complete"
 
     def __init__(
@@ -127,9 +134,9 @@ class UpsertStore(_Store):
         """Insert or replace the given rows, which are unique in their keys."""
         rows = rows.select(*self.schema.names, F.lit(self._next_number()).cast(NUMBER).alias("batch_no"))
         if len(self._live_batches()) < self.compact_after:
-            self._commit(self._stage(rows))
+            self._commit(self._stage(rows.write))
         else:
-            self._commit(self._stage(self._latest(rows.unionByName(self._live_rows()))), self._COMPLETE)
+            self._commit(self._stage(self._latest(rows.unionByName(self._live_rows())).write), self._COMPLETE)
 
     def _live_batches(self) -> list[str]:
         names = self._changes()

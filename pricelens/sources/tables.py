@@ -11,7 +11,7 @@ from pricelens.sources.csv_tables import is_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
 from pricelens.sources.sites import Sites
-from pricelens.sources.stores import AppendStore, empty_table
+from pricelens.sources.stores import AppendStore, SnapshotStore, empty_table
 
 Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Profile]
 
@@ -25,7 +25,8 @@ class Tables:
 
     ``inputs`` is a folder that holds each table as ``<name>.parquet``, or a mapping from table names
     to DataFrames or paths, with a folder for the rest under ``"folder"``. A path that ends in
-    ``.csv`` is read as CSV. ``"shop_profile"`` and ``"rival_profile"`` name a profile or its JSON
+    ``.csv`` is read as CSV, any other as Parquet or as a store that another job keeps.
+    ``"shop_profile"`` and ``"rival_profile"`` name a profile or its JSON
     file to use instead of the built-in one.
     """
 
@@ -50,15 +51,16 @@ class Tables:
             return source.to(schema)
         if is_csv(source):
             return read_csv(self.spark, source, schema)
-        store = AppendStore(self.spark, source, schema)
+        store = SnapshotStore(self.spark, source, schema)
         return store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
 
     def check_columns(self, *names: str) -> None:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""
         for name in names:
             source = self.source(name)
-            if isinstance(source, str) and not is_csv(source):
-                require_columns(self.spark.read.parquet(source).columns, schemas.TABLES[name].names, name)
+            if isinstance(source, str) and not is_csv(source) and Location(self.spark, source).exists():
+                files = SnapshotStore(self.spark, source, schemas.TABLES[name]).latest_path() or source
+                require_columns(self.spark.read.parquet(files).columns, schemas.TABLES[name].names, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The results of earlier runs: a table that has no rows if it is missing."""

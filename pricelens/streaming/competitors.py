@@ -41,7 +41,7 @@ def stream_undercut_alerts(
     job = StreamJob(spark, inputs, output, "undercut_alerts", files_per_batch)
     sites = job.tables.sites()
     entries = materialize(price_entries(job.tables.read("price_list").drop("brand", "description")))
-    popular = hot_keys(job.tables.read("rival_pages").select(sites.searched_for("url")), ["search_term"])
+    popular = hot_keys(job.preview("rival_pages").select(sites.searched_for("url")), ["search_term"])
     price = F.col("price")
     alerts = (
         skew_join(priced_searches(job.log("rival_pages"), sites), entries, ["search_term"], hot=popular)

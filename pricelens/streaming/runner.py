@@ -1,6 +1,10 @@
 """Opening a table as a stream of files, and running a stream until it has caught up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,6 +28,21 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Lend a session the settings that it does not have. A stream keeps those with which it was started."""
+    with _SETTINGS_LOCK:
+        lent = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 class StreamJob:
@@ -37,6 +56,7 @@ class StreamJob:
         self.output = output_folder(spark, output)
         self._progress = f"{self.output}/streams/{name}"
         self._files_per_batch = files_per_batch
+        self._cores = spark.sparkContext.defaultParallelism
 
     def read(self, table: str) -> DataFrame:
         """A table as a stream.
@@ -44,21 +64,34 @@ class StreamJob:
         A folder of Parquet files is watched where it is. Any other input cannot grow; it is split
         into files once, so that it too is worked off in batches.
         """
-        source, schema = self.tables.source(table), schemas.TABLES[table]
-        rows, cores = self.tables.read(table), self.spark.sparkContext.defaultParallelism
-        if isinstance(source, DataFrame) or is_csv(source) or Location(self.spark, source).is_file():
+        source, schema, rows = self.tables.source(table), schemas.TABLES[table], self.tables.read(table)
+        if not self._is_watched(table):
             backlog = AppendStore(self.spark, f"{self._progress}/backlog", schema)
-            source = backlog.path
-            rows = backlog.read() if backlog.exists() else backlog.append(rows.repartition(_MIN_BATCHES * cores))
-        default_size = min(ceil(len(rows.inputFiles()) / _MIN_BATCHES), _MAX_FILES_PER_CORE * cores)
+            if not backlog.exists():
+                backlog.append(rows, rows_per_file=ceil(rows.count() / (_MIN_BATCHES * self._cores)))
+            source, rows = backlog.path, backlog.read()
+        default_size = min(ceil(len(rows.inputFiles()) / _MIN_BATCHES), _MAX_FILES_PER_CORE * self._cores)
         reader = self.spark.readStream.schema(schema).options(
             maxFilesPerTrigger=self._files_per_batch or max(default_size, 1),
-            recursiveFileLookup=AppendStore(self.spark, source, schema).exists(),
             # By default Spark ignores a file that is more than a week older than the newest.
             maxFileAge="36500d",
         )
         return reader.parquet(source).select(schema.names)
 
+    def preview(self, table: str) -> DataFrame:
+        """About one batch of a table's files as a plain DataFrame, to learn what batches will be like."""
+        rows = self.tables.read(table)
+        files = sorted(rows.inputFiles())
+        step = len(files) // (_MAX_FILES_PER_CORE * self._cores)
+        if step <= 1 or not self._is_watched(table):
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.tables.source(table))
+        return reader.parquet(*map(unquote, files[::step]))
+
+    def _is_watched(self, table: str) -> bool:
+        source = self.tables.source(table)
+        return isinstance(source, str) and not is_csv(source) and not Location(self.spark, source).is_file()
+
     def log(self, table: str) -> FetchLog:
         """``shop_pages`` or ``rival_pages`` as a stream."""
         profile = self.tables.profile(table)
@@ -67,15 +100,9 @@ class StreamJob:
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Run the stream from its checkpoint until every file that has arrived is processed."""
         writer = writer.option("checkpointLocation", f"{self._progress}/checkpoint").trigger(availableNow=True)
-        conf = self.spark.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
+        # Each partition of the state is committed in every batch, and Spark cannot merge small ones.
+        with _unless_set(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._cores)}):
             query = writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
         try:
             query.awaitTermination()
         finally:

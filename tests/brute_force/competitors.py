@@ -20,6 +20,24 @@ def competitor_offers(data):
             yield sku, site, url, fetch and fetch.fetched_at, price, outcome
 
 
+def full_price_comparison(data):
+    for line in data.price_list:
+        yield *line, *(None if line.oemsku is None else data.offer(site, line.oemsku) for site in sorted(data.sites))
+
+
+def misread_prices(data):
+    for url, fetch in data.rival.current.items():
+        texts = (page(fetch)[place] for place in ("lookup_price", "item_price", "tag_price"))
+        printed = next((text for text in texts if text is not None), "")
+        groups, gaps = re.findall("[0-9]+", printed), re.split("[0-9]+", printed)
+        cents = groups.pop() if len(groups) > 1 and len(groups[-1]) < 3 and gaps[-2] in (".", ",") else ""
+        regular = len(groups) == 1 or (groups and len(groups[0]) <= 3 and {len(part) for part in groups[1:]} == {3})
+        if regular and set(gaps[1:-1]) <= set(" \xa0.,'") and not gaps[0].endswith((".", ",")):
+            corrected = float(f"{''.join(groups)}.{cents}")
+            if corrected != page(fetch).price:
+                yield url, fetch.site, printed.strip(), page(fetch).price, corrected
+
+
 def price_position(data):
     for sku, entry in data.entries.items():
         if above_zero(entry.list_price):

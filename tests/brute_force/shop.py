@@ -50,6 +50,33 @@ def catalogue_changes(data):
             yield url, "changed", names[0] != names[1], places[0] != places[1], *smallest
 
 
+def _product_pages(data):
+    return {url: fetch for url, fetch in data.shop.current.items() if page(fetch).product_fields != (None,) * 4}
+
+
+def unlisted_products(data):
+    def identity(url):
+        path, _, query = url.partition("#")[0].partition("?")
+        return host(url), product_number(url) or (path, *sorted(filter(None, query.split("&"))))
+
+    listed = {identity(row[3]) for row in catalogue_discovery(data)}
+    for key, fetches in group(_product_pages(data).values(), lambda fetch: identity(fetch.url)).items():
+        if key not in listed and key[0] in {name for name, _ in listed}:
+            fetch = max(fetches, key=lambda fetch: (fetch.fetched_at, fetch.fetch_id))
+            _, price, _, stock = page(fetch).product_fields
+            yield fetch.url, product_number(fetch.url), fetch.fetched_at, amount(price), available(stock)
+
+
+def storefront_price_conflicts(data):
+    fetches = sorted(data.shop.current.values(), key=lambda fetch: (fetch.fetched_at, fetch.fetch_id))
+    shown = [(product_number(f.url), host(f.url), amount(page(f).product_fields[1])) for f in fetches]
+    latest = {(number, name): price for number, name, price in shown if number and above_zero(price)}
+    for number, keys in group(latest, lambda key: key[0]).items():
+        prices = sorted((latest[key], key[1]) for key in keys)
+        if prices[0][0] != prices[-1][0]:
+            yield number, len(prices), *prices[0], *prices[-1], prices[-1][0] / prices[0][0]
+
+
 def _product(data, listing, url):
     return *listing, product_number(url), *data.shop.pages[url].product_fields, url
 

@@ -159,6 +159,9 @@ def _storefronts(shop):
     for minute in (59, 60, 61, 200):
         shop.shop_fetch(f"https://two.shop.example/store/{'help' * (minute % 2)}", LOGIN_FAILED, minute)
 
+    for number in ("AB-100200", "ONLY-HERE"):
+        shop.shop_fetch(product_url(number).replace("one.", "two."), product_page(ours="$19.99"), 30)
+
     draw = random.Random(1)
     for number in (*names, "ORPHAN-1"):
         for _ in range(25):

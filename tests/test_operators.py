@@ -25,7 +25,7 @@ def draw():
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_salting_does_not_change_a_join(spark, monkeypatch, how, nulls_match):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
     rows = spark.createDataFrame(list(enumerate(["hot", None, "lonely"] * 20 + ["a", "b"])), "id int, key string")
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("c", 5)], "key string, value int")
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key) if nulls_match else rows.key == lookup.key, how)
@@ -94,7 +94,7 @@ def test_as_of_takes_the_latest_state_not_after_the_event(spark, draw):
 
 
 def test_components_of_long_chains_stars_and_single_nodes(spark, draw, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 40)
     names = draw.sample(range(1000), 400)
     chain, star, tangle, single = names[:150], names[150:300], names[300:399], names[399:]
     ties = [*zip(chain, chain[1:]), *((max(star), node) for node in star), (single[0], None)]

@@ -20,6 +20,16 @@ CASES = {
         "٣": None,
         "": None,
     },
+    text.printed_number: {
+        "1\xa0234,50 $": 1234.5,
+        "CA$1,234.5 ea.": 1234.5,
+        "approx. 1.234.567 kr": 1234567.0,
+        "12": 12.0,
+        "$10 - $20": None,
+        "1.2.3": None,
+        "$.50": None,
+        "Call": None,
+    },
     text.whole_number: {" 1,024\xa0": 1024, "007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "1.0": None, "1 2": None},
     text.search_term: {"AB-1 2": "AB12", "a\t_\xa0b": "a\t_\xa0b", "- -": ""},
     text.code: {"ab-0é1 ß": "AB01", "": ""},
