@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.patterns import ESCAPES, QUOTED, to_attribute
 from pricelens.functions.text import ColumnOrName, column, first_group, let
 
-_TAG = rf"<[/!?]?+[A-Za-z](?:[^>=]++|=\s*+{QUOTED}?+)*+>"
+_TAG = rf"<(?:[!?]|/?[A-Za-z])(?:[^>=]++|=\s*+{QUOTED}?+)*+>"
 _COMMENT_OR_CODE = r"(?is:<!--.*?(?:-->|\z)|<(?<code>script|style)[\s/>](?:[^<]+|<(?!/\k<code>))*+[^>]*>?)"
 _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 
@@ -55,7 +55,7 @@ def _make_plain_by_token(page: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(token, r"(?!\A)<|<\z", "&lt;"), r">(?!\z)", "&gt;")
         return F.when(token.rlike(rf"\A{_COMMENT_OR_CODE}"), "<!>").otherwise(escaped)
 
-    tokens = F.regexp_extract_all(page, F.lit(f"[^<]+|{_COMMENT_OR_CODE}|{_TAG}|<!>|<"), 0)
+    tokens = F.regexp_extract_all(page, F.lit(f"[^<]+|{_COMMENT_OR_CODE}|{_TAG}|<"), 0)
     return F.array_join(F.transform(tokens, repair), "")
 
 
@@ -107,7 +107,8 @@ def number_anchors(page: Column) -> Column:
     """Write a serial number into each ``a`` tag of a tidy page, so that these elements sort in page order."""
 
     def numbered(piece: Column, index: Column) -> Column:
-        return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), F.lpad(index.cast("string"), 10, "0"), piece))
+        serial = F.lpad(index.cast("string"), 10, "0")
+        return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), serial, piece))
 
     return F.array_join(F.transform(F.split(page, r"<[aA](?=[\s/>])"), numbered), "")
 

@@ -25,7 +25,7 @@ def _require(condition: object, message: str) -> None:
         raise InvalidPlace(message)
 
 
-def _is_text(value: object, pattern: str) -> bool:
+def _fits(value: object, pattern: str) -> bool:
     return isinstance(value, str) and re.fullmatch(pattern, value, re.DOTALL | re.ASCII) is not None
 
 
@@ -57,14 +57,14 @@ class Step:
     anywhere: bool = False
 
     def __post_init__(self) -> None:
-        _require(_is_text(self.tag, rf"\*|{_NAME}"), f"{self.tag!r} is no tag name")
+        _require(_fits(self.tag, rf"\*|{_NAME}"), f"{self.tag!r} is no tag name")
         _require(
             isinstance(self.attributes, Mapping)
-            and all(_is_text(name, _NAME) and _is_text(value, ".+") for name, value in self.attributes.items()),
+            and all(_fits(name, _NAME) and _fits(value, ".+") for name, value in self.attributes.items()),
             "attributes must map names to non-empty texts",
         )
-        _require(self.class_word is None or _is_text(self.class_word, r"\S+"), "class_word must be one word")
-        _require(self.text is None or _is_text(self.text, ".+"), "text must be a non-empty text")
+        _require(self.class_word is None or _fits(self.class_word, r"\S+"), "class_word must be one word")
+        _require(self.text is None or _fits(self.text, ".+"), "text must be a non-empty text")
         _require(
             self.having is None or (isinstance(self.having, Step) and not self.having.anywhere),
             "having must be a step to a child",
@@ -146,14 +146,14 @@ class Place:
     def __post_init__(self) -> None:
         _require(self.path and all(isinstance(step, Step) for step in self.path), "a path needs at least one step")
         _require(not (self.path[0].position or self.path[0].anywhere), "a first step takes no position or anywhere")
-        _require(_is_text(self.read, f"{_TEXT_READS}|exists|targets|anchors"), f"cannot read {self.read!r}")
+        _require(_fits(self.read, f"{_TEXT_READS}|exists|targets|anchors"), f"cannot read {self.read!r}")
         _require(self.is_text or self.read == "exists" or self.path[-1].tag in "aA", "links are read from 'a' elements")
         _require(self.strip is False or (self.strip is True and self.is_text), "only texts can be stripped")
 
     @property
     def is_text(self) -> bool:
         """Whether the value is a string."""
-        return _is_text(self.read, _TEXT_READS)
+        return _fits(self.read, _TEXT_READS)
 
     def may_be_on(self, page: Column) -> Column:
         """A cheap test that fails for most tidy pages without this place, and for none with it."""

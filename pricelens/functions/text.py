@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The characters that have Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+# The characters that have Unicode's White_Space property: those that Python counts, but for four ASCII separators.
+WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
 
 # The shop's wording for availability.
 IN_STOCK = "In Stock"

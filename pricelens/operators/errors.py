@@ -14,9 +14,8 @@ ERROR = text_schema("stage", "key", "reason")
 
 def errors_of(rows: DataFrame, stage: str, key: ColumnOrName, *reasons: Column) -> DataFrame:
     """One error per row and reason that is not null for it."""
-    return rows.select(
-        F.lit(stage).alias("stage"), column(key).cast("string").alias("key"), F.explode(F.array(*reasons)).alias("reason")
-    ).dropna(subset=["reason"])
+    reason = F.explode(F.array(*reasons))
+    return rows.select(F.lit(stage), column(key).cast("string"), reason).toDF(*ERROR.names).dropna(subset=["reason"])
 
 
 def write_errors(path: str, *errors: DataFrame) -> DataFrame:

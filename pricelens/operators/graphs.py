@@ -34,9 +34,10 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _one_level_further(visited: DataFrame, edges: DataFrame) -> DataFrame:
     """The visited nodes, no longer new, and as new ones those that the new ones lead to."""
+    staying, reached = "node, depth, parent, false", "target, depth + 1, node, true"
     return (
         visited.join(edges, F.expr("is_new and node = source"), "left")
-        .selectExpr("stack(2, node, depth, parent, false, target, depth + 1, node, true) as (node, depth, parent, is_new)")
+        .selectExpr(f"stack(2, {staying}, {reached}) as (node, depth, parent, is_new)")
         .where("node is not null")
         .groupBy("node")
         .agg(F.min(F.struct("depth", "parent", "is_new")).alias("way"))
@@ -65,7 +66,8 @@ def chain_ends(steps: DataFrame) -> DataFrame:
         under_way, before = jumps.where("not arrived").count(), under_way
         # An iteration in which no chain arrives proves that the remaining ones never will.
         if under_way in (0, before):
-            return jumps.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "n_steps")))
+            break
+    return jumps.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "n_steps")))
 
 
 def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:

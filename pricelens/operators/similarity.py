@@ -22,13 +22,13 @@ _SIGNATURE_LENGTHS = ((1, 1, 1), (2, 2, 3), (3, 4, 20), (2, 21, 80), (1, 81, 2**
 MIN_THRESHOLD = 0.4
 
 
-def rank_words(occurrences: DataFrame) -> DataFrame:
+def _rank_words(occurrences: DataFrame) -> DataFrame:
     """Give each ``word`` a ``word_id`` such that the ids grow with its ``frequency``."""
     ordered = occurrences.orderBy("frequency", "word")
     return materialize(ordered.select("word", F.monotonically_increasing_id().alias("word_id")))
 
 
-def encode_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _encode_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Turn texts (``id``, ``words``) into sets (``id``, ``size``, sorted ``word_ids``).
 
     Words outside the vocabulary count towards the size but match nothing. Texts without any word of
@@ -48,7 +48,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """All pairs (``left_id`` below ``right_id``) of texts (``id``, ``words``) with enough Jaccard ``similarity``."""
     least, texts = _exact(threshold), materialize(texts)
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
-    sets = materialize(encode_words(texts, rank_words(frequencies.where("frequency > 1"))))
+    sets = materialize(_encode_words(texts, _rank_words(frequencies.where("frequency > 1"))))
     in_order = F.struct("smaller.size", "smaller.id") < F.struct("larger.size", "larger.id")
     candidates = _candidates(sets, sets, least, in_order).select(
         F.least("smaller_id", "larger_id").alias("left_id"), F.greatest("smaller_id", "larger_id").alias("right_id")
@@ -56,7 +56,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     return _verified(candidates, sets, sets, least)
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def _similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All pairs (``left_id``, ``right_id``) of encoded sets whose Jaccard ``similarity`` reaches the threshold."""
     least = _exact(threshold)
     left_smaller = _candidates(left, right, least, F.col("smaller.size") <= F.col("larger.size"))
@@ -81,8 +81,8 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
         .groupBy("word")
         .agg(F.count("*").alias("frequency"), F.count_if("is_query").alias("in_queries"))
     )
-    common_words = rank_words(frequencies.where("in_queries between 1 and frequency - 1"))
-    sets = materialize(encode_words(texts, common_words).join(texts.drop("words"), "id"))
+    common_words = _rank_words(frequencies.where("in_queries between 1 and frequency - 1"))
+    sets = materialize(_encode_words(texts, common_words).join(texts.drop("words"), "id"))
 
     alike = ["size", "word_ids"]
     families = materialize(
@@ -97,7 +97,7 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
     # Nothing can beat a choice with exactly the query's words, so such queries need no search.
     has_twin = (F.col("n_choices") > 0) & (F.col("size") == F.array_size("word_ids"))
     twins = asked.where(has_twin).select(F.col("id").alias("left_id"), F.col("id").alias("right_id"), F.lit(1.0))
-    pairs = similar_between(asked.where(~has_twin).select("id", *alike), offered.select("id", *alike), threshold)
+    pairs = _similar_between(asked.where(~has_twin).select("id", *alike), offered.select("id", *alike), threshold)
     levels = (
         pairs.union(twins)
         .join(offered.select(F.col("id").alias("right_id"), "label", "n_choices"), "right_id")
@@ -164,10 +164,11 @@ def _signatures(sets: DataFrame, fewest_shared: Column, smallest_partner: Column
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
     pairs = candidates.distinct()
     for side, sets in (("left", left), ("right", right)):
-        pairs = pairs.join(sets.select(F.col("id").alias(f"{side}_id"), F.struct("size", "word_ids").alias(side)), f"{side}_id")
+        words = sets.select(F.col("id").alias(f"{side}_id"), F.struct("size", "word_ids").alias(side))
+        pairs = pairs.join(words, f"{side}_id")
     shared = F.array_size(F.array_intersect("left.word_ids", "right.word_ids"))
     similarity = shared / (F.col("left.size") + F.col("right.size") - shared)
-    return pairs.select("left_id", "right_id", similarity.alias("similarity")).where(F.col("similarity") >= float(least))
+    return pairs.where(similarity >= float(least)).select("left_id", "right_id", similarity.alias("similarity"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -179,13 +180,14 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
 
     def around_each_edit(codes: DataFrame, code_as: str) -> DataFrame:
         text, start, width = F.col("code"), F.col("start"), F.col("width")
+        around = F.xxhash64(start, F.overlay(text, F.lit(""), start + 1, width))
         return (
             codes.select("code")
             .distinct()
             .withColumn("width", F.explode(F.lit([0, 1])))
             .where(F.length(text) >= width)
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-            .select(text.alias(code_as), F.xxhash64(start, F.overlay(text, F.lit(""), start + 1, width)).alias("around"))
+            .select(text.alias(code_as), around.alias("around"))
         )
 
     pairs = around_each_edit(left, "left_code").join(around_each_edit(right, "right_code"), "around")

@@ -18,6 +18,11 @@ from pricelens.sources.sinks import write_count_report, write_table
 from pricelens.sources.tables import Inputs, Tables
 
 
+def pending_listings(catalogue: DataFrame, products: DataFrame) -> DataFrame:
+    """The first catalogue row of each URL that the products lack."""
+    return first_listings(catalogue).join(products.select("url").distinct(), "url", "left_anti")
+
+
 def scrape_details(work_list: DataFrame, log: FetchLog) -> tuple[DataFrame, DataFrame]:
     """The product records of a work list with one catalogue row per URL, and the errors.
 
@@ -45,8 +50,7 @@ def product_detail_scrape(
     catalogue = tables.read("catalogue_rows")
     store = tables.continued_in("product_rows", f"{output}/products")
 
-    pending = first_listings(catalogue).join(store.read().select("url").distinct(), "url", "left_anti")
-    records, errors = scrape_details(pending, tables.shop_log())
+    records, errors = scrape_details(pending_listings(catalogue, store.read()), tables.shop_log())
     batch_no = F.pmod(F.xxhash64("url"), F.lit(batches))
     appended = [store.append(records.where(batch_no == batch)) for batch in range(batches)]
 

@@ -22,7 +22,8 @@ def unlisted_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     page. A storefront in which nothing at all could be discovered is not judged.
     """
     discovery = Discovery(Tables(spark, inputs).shop_log(), (*DISCOVERY_PLACES, *PRODUCT_FIELDS))
-    identity = {"host": host("url"), "product": F.coalesce(F.nullif(product_number("url"), F.lit("")), canonical("url"))}
+    product = F.coalesce(F.nullif(product_number("url"), F.lit("")), canonical("url"))
+    identity = {"host": host("url"), "product": product}
     listed = materialize(discovery.products().withColumns(identity).select(*identity).distinct())
     pages = discovery.pages.where(has_product_field()).select("url", *FETCH_ORDER, "our_price", "stock_status")
     judged = skew_join(pages.withColumns(identity), listed.select("host").distinct(), ["host"], "left_semi")

@@ -38,9 +38,10 @@ def estimate_prices(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """Add the ``estimate``: the list price at the level of its brand at the site, else of the site, else as it is."""
     of_site = levels.where("brand is null").select("site", F.col("level").alias("site_level"))
     # Both levels are looked up for the few pairs of site and brand, so the rows are joined only once.
-    pairs = rows.select("site", "brand").distinct().join(levels, ["site", "brand"], "left").join(of_site, "site", "left")
+    key = ["site", "brand"]
+    pairs = rows.select(key).distinct().join(levels, key, "left").join(of_site, "site", "left")
     estimate = F.col("list_price") * F.coalesce("level", "site_level", F.lit(1.0))
-    return skew_join(rows, pairs, ["site", "brand"], nulls_match=True).select(*rows.columns, estimate.alias("estimate"))
+    return skew_join(rows, pairs, key, nulls_match=True).select(*rows.columns, estimate.alias("estimate"))
 
 
 def _median_errors(held_out: DataFrame) -> DataFrame:

@@ -52,19 +52,19 @@ def _summaries(page: Column) -> Column:
 
 
 def pages_without_price(log: FetchLog) -> DataFrame:
-    """The ``elements`` of current pages that have no known price place, and the last price their URL did show."""
+    """Each current ``page`` that has no known price place, with the last price that its URL did show."""
     is_lost, order = F.coalesce(*PRICE_PLACES).isNull(), F.struct(*FETCH_ORDER)
     return (
         log.fetches(*PRICE_PLACES, keep_page=True)
         .where("good")
-        .withColumns({"price": positive(page_price()), "elements": F.when(is_lost, _summaries(F.col("page")))})
+        .withColumns({"price": positive(page_price()), "page": F.when(is_lost, F.col("page"))})
         .groupBy("url")
         .agg(
-            F.max_by(F.struct("site", "fetch_id", "fetched_at", "elements"), order).alias("current"),
+            F.max_by(F.struct("site", "fetch_id", "fetched_at", "page"), order).alias("current"),
             F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("earlier_price"),
         )
         .select("url", "earlier_price", "current.*")
-        .dropna(subset=["elements"])
+        .dropna(subset=["page"])
     )
 
 
@@ -75,7 +75,8 @@ def candidate_prices(pages: DataFrame) -> DataFrame:
         position = F.array_position(F.transform("places", lambda own: F.array_contains(own, place)), True)
         return F.element_at("elements", position.cast("int")).withField("place", place).dropFields("start_tag")
 
-    placed = pages.withColumn("places", F.transform("elements.start_tag", _places_of))
+    summarised = pages.withColumn("elements", _summaries(F.col("page")))
+    placed = summarised.withColumn("places", F.transform("elements.start_tag", _places_of))
     return placed.select(*_PAGE, F.inline(F.transform(F.array_distinct(F.flatten("places")), first_at)))
 
 
@@ -90,13 +91,13 @@ def _best_reading(candidates: DataFrame, places: DataFrame) -> DataFrame:
     return last_by(skew_join(candidates, places.withColumn("merit", merit), ["site", "place"]), ["url"], "merit")
 
 
-def learn_places(candidates: DataFrame, tolerance: float, min_pages: int, min_agreement: float) -> DataFrame:
+def learn_places(pages: DataFrame, tolerance: float, min_pages: int, min_agreement: float) -> DataFrame:
     """The places of each site whose price is mostly near the earlier one, and that are the best on enough pages.
 
     The second condition drops a box around the price, or a number that agrees by chance, in favour
     of the price itself, yet lets a site have one place for each kind of page.
     """
-    known = candidates.dropna(subset=["earlier_price"])
+    known = materialize(candidate_prices(pages.dropna(subset=["earlier_price"])))
     agrees = F.abs(F.col("price") / F.col("earlier_price") - 1) <= tolerance
     plausible = (
         known.groupBy("site", "place")
@@ -128,8 +129,9 @@ def price_place_learning(
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     term = F.coalesce(*(F.when(site.search.matches("url"), site.search.value("url")) for site in tables.sites()))
-    candidates = materialize(candidate_prices(pages_without_price(tables.rival_log())))
-    places = write_table(learn_places(candidates, tolerance, min_pages, min_agreement), f"{output}/price_places")
-    recovered = _best_reading(candidates, places).dropna(subset=["price"])
+    pages = materialize(pages_without_price(tables.rival_log()))
+    places = write_table(learn_places(pages, tolerance, min_pages, min_agreement), f"{output}/price_places")
+    redesigned = skew_join(pages, places.select("site").distinct(), ["site"], "left_semi")
+    recovered = _best_reading(materialize(candidate_prices(redesigned)), places).dropna(subset=["price"])
     offers = recovered.select(*_PAGE, term.alias("search_term"), "price", "place", "agreement")
     return write_table(offers, f"{output}/recovered_offers")

@@ -77,11 +77,8 @@ def _leaders_by_traits(records: DataFrame) -> DataFrame:
     members = records.select(
         "record_id", "rank", own_code, F.explode(F.concat("traits.codes", F.array_compact(by_name))).alias("block")
     )
-    leaders = (
-        members.groupBy("block")
-        .agg(F.min("rank")["record_id"].alias("leader_id"), F.min("own_code").eqNullSafe(F.max("own_code")).alias("clear"))
-        .where("clear")
-    )
+    is_clear = F.min("own_code").eqNullSafe(F.max("own_code")).alias("is_clear")
+    leaders = members.groupBy("block").agg(F.min("rank")["record_id"].alias("leader_id"), is_clear).where("is_clear")
     return skew_join(members.select("record_id", "block"), leaders, ["block"]).select("record_id", "leader_id")
 
 
@@ -95,14 +92,14 @@ def _is_ruled_out(known: Column, other: Column) -> Column:
     return F.coalesce(numbers_differ | (both_named & names_differ & prices_differ), F.lit(False))
 
 
-def choose_links(records: DataFrame, proposals: DataFrame, model: LogisticRegressionModel, min_score: float) -> DataFrame:
-    """For each record its most convincing proposal (``record_id``, ``leader_id``, ``verdict``), if good enough."""
-    pairs = materialize(
-        proposals.where("record_id != leader_id").groupBy("record_id", "leader_id").agg(F.max("verdict").alias("verdict"))
-    )
+def choose_links(records: DataFrame, proposals: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """For each record its most convincing proposal (``record_id``, ``leader_id``, ``verdict``), with its ``score``."""
+    to_others = proposals.where("record_id != leader_id")
+    pairs = materialize(to_others.groupBy("record_id", "leader_id").agg(F.max("verdict").alias("verdict")))
     followers = records.select("record_id", "source", F.col("traits").alias("other"))
     leaders = records.select(F.col("record_id").alias("leader_id"), F.col("traits").alias("known"))
-    compared = skew_join(skew_join(pairs, followers, ["record_id"]), leaders, ["leader_id"], hot=hot_keys(pairs, ["leader_id"]))
+    with_follower = skew_join(pairs, followers, ["record_id"])
+    compared = skew_join(with_follower, leaders, ["leader_id"], hot=hot_keys(pairs, ["leader_id"]))
     known, other = F.col("known"), F.col("other")
     weighed = compared.where(~_is_ruled_out(known, other)).select(
         *pairs.columns, scoring.evidence(known, other).alias("evidence")
@@ -110,7 +107,7 @@ def choose_links(records: DataFrame, proposals: DataFrame, model: LogisticRegres
     score = F.col("score")
     odds = F.when(F.col("verdict"), _VERDICT_ODDS).when(~F.col("verdict"), 1 / _VERDICT_ODDS).otherwise(1.0)
     scored = scoring.with_score(weighed, model).withColumn("score", score * odds / (score * odds + 1 - score))
-    return last_by(scored.drop("verdict"), ["record_id"], "score", "leader_id").where(score >= min_score)
+    return last_by(scored.drop("verdict"), ["record_id"], "score", "leader_id")
 
 
 def master_records(members: DataFrame) -> DataFrame:
@@ -149,10 +146,11 @@ def product_master_resolution(
     records = materialize(gather_records(price_list, tables.read("product_rows"), items))
 
     lines = price_entries(price_list.select("line_no", "oemsku")).withColumnRenamed("oemsku", "query_sku")
-    item_and_line = [_record_id(COMPETITOR, "url").alias("record_id"), _record_id(PRICE_LIST, "line_no").alias("leader_id")]
-    judged = scoring.latest_verdicts(reviews).join(lines, "query_sku").select(*item_and_line, "verdict")
-    proposals = _leaders_by_traits(records).union(hits.select(item_and_line)).unionByName(judged, allowMissingColumns=True)
-    links = materialize(choose_links(records, proposals, scoring.train_matcher(hits), min_score))
+    link = [_record_id(COMPETITOR, "url").alias("record_id"), _record_id(PRICE_LIST, "line_no").alias("leader_id")]
+    judged = scoring.latest_verdicts(reviews).join(lines, "query_sku").select(*link, "verdict")
+    proposals = _leaders_by_traits(records).union(hits.select(link)).unionByName(judged, allowMissingColumns=True)
+    best = choose_links(records, proposals, scoring.train_matcher(hits))
+    links = materialize(best.where(F.col("score") >= min_score))
 
     roots = chain_ends(links.select("record_id", "leader_id").toDF("node", "next"))
     members = materialize(

@@ -99,7 +99,7 @@ def judged_hits(search: Search, reviews: DataFrame) -> DataFrame:
 def train_matcher(judged: DataFrame) -> LogisticRegressionModel:
     """A logistic regression of ``verdict`` on ``evidence``. Rows without a verdict are ignored."""
     obvious = [
-        F.struct(F.lit(verdict).alias("verdict"), F.lit([float(case.get(name, 0)) for name in FEATURES]).alias("evidence"))
+        F.struct(F.lit(verdict), F.lit([float(case.get(name, 0)) for name in FEATURES]))
         for verdict, case in _OBVIOUS_CASES
     ]
     examples = judged.select("verdict", "evidence").dropna()
@@ -117,7 +117,9 @@ def with_score(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return scored.select(*pairs.columns, score.alias("score")).drop("evidence")
 
 
-def match_scoring(spark: SparkSession, inputs: Inputs, output: str | None = None, *, site: str = ITEM_SITE) -> DataFrame:
+def match_scoring(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, site: str = ITEM_SITE
+) -> DataFrame:
     """Score how likely each search hit is the product searched for, as learned from staff verdicts.
 
     A fifth of the verdicts is held out. Writes ``match_model``, and how well it ranks those pairs

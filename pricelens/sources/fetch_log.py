@@ -97,8 +97,8 @@ class FetchLog:
     def url_states(self, *fields: str) -> DataFrame:
         """One row per fetched URL.
 
-        ``has_page`` says whether it has a current page, to which ``fetch_id``, ``fetched_at`` and the fields
-        belong. ``login_failed`` says whether any of its fetches met a failed login.
+        ``has_page`` says whether it has a current page, to which ``fetch_id``, ``fetched_at`` and
+        the fields belong. ``login_failed`` says whether any of its fetches met a failed login.
         """
         good_order = F.when(F.col("good"), F.struct(*FETCH_ORDER))
         states = (

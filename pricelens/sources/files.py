@@ -19,6 +19,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether the path, which may be a glob as Spark's readers accept it, names anything."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         """Whether there is a single file here."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()

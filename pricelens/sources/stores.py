@@ -33,19 +33,20 @@ class _Store:
         """Whether anything has been stored."""
         return bool(self._changes())
 
+    def last_number(self) -> int:
+        """The number of the latest change; 0 if there is none."""
+        return max((int(name.removeprefix(self.prefix)[:_DIGITS]) for name in self._changes()), default=0)
+
     def _changes(self) -> list[str]:
         return Location(self.spark, self.path).names(self.prefix + "[0-9]" * _DIGITS + "*")
 
-    def _next_number(self) -> int:
-        return max((int(name.removeprefix(self.prefix)[:_DIGITS]) for name in self._changes()), default=0) + 1
-
     def _stage(self, writer: DataFrameWriter) -> str:
         name = f"_staging/{uuid4().hex}"
         writer.parquet(f"{self.path}/{name}")
         return name
 
     def _commit(self, staged: str, suffix: str = "") -> str:
-        name = f"{self.prefix}{self._next_number():0{_DIGITS}d}{suffix}"
+        name = f"{self.prefix}{self.last_number() + 1:0{_DIGITS}d}{suffix}"
         Location(self.spark, f"{self.path}/{staged}").move_to(f"{self.path}/{name}")
         return name
 
@@ -66,9 +67,12 @@ class AppendStore(_Store):
 
     prefix = "batch="
 
-    def read(self) -> DataFrame:
-        """The rows stored by now; none if the store is missing."""
-        return self._read([""] if self.exists() else [])
+    def read(self, after_batch: int = 0) -> DataFrame:
+        """The rows stored by now, or only those appended after a batch; none if the store is missing."""
+        if self.last_number() <= after_batch:
+            return empty_table(self.spark, self.schema)
+        rows = self._read([""], StructType([*self.schema, StructField("batch", NUMBER)]))
+        return rows.where(F.col("batch") > after_batch).drop("batch")
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Add a batch and return it as stored. ``rows_per_file`` cuts it into smaller files.
@@ -81,9 +85,12 @@ class AppendStore(_Store):
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
         return self._read([self._commit(self._stage(writer))])
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add those rows whose keys are not stored yet, so that a repeated call adds nothing."""
-        return self.append(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"))
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], checked_up_to: int = 0) -> DataFrame:
+        """Add those rows whose keys are not stored yet, so that a repeated call adds nothing.
+
+        Batches up to the number ``checked_up_to`` are not read again; the caller has left their keys out.
+        """
+        return self.append(rows.join(self.read(checked_up_to).select(*keys).distinct(), list(keys), "left_anti"))
 
 
 class SnapshotStore(_Store):
@@ -132,7 +139,7 @@ class UpsertStore(_Store):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, which are unique in their keys."""
-        rows = rows.select(*self.schema.names, F.lit(self._next_number()).cast(NUMBER).alias("batch_no"))
+        rows = rows.select(*self.schema.names, F.lit(self.last_number() + 1).cast(NUMBER).alias("batch_no"))
         if len(self._live_batches()) < self.compact_after:
             self._commit(self._stage(rows.write))
         else:

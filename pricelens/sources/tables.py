@@ -26,8 +26,8 @@ class Tables:
     ``inputs`` is a folder that holds each table as ``<name>.parquet``, or a mapping from table names
     to DataFrames or paths, with a folder for the rest under ``"folder"``. A path that ends in
     ``.csv`` is read as CSV, any other as Parquet or as a store that another job keeps.
-    ``"shop_profile"`` and ``"rival_profile"`` name a profile or its JSON
-    file to use instead of the built-in one.
+    ``"shop_profile"`` and ``"rival_profile"`` name a profile, or its JSON file, to use instead of
+    the built-in one.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
@@ -58,14 +58,14 @@ class Tables:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""
         for name in names:
             source = self.source(name)
-            if isinstance(source, str) and not is_csv(source) and Location(self.spark, source).exists():
+            if isinstance(source, str) and not is_csv(source) and Location(self.spark, source).matches_any():
                 files = SnapshotStore(self.spark, source, schemas.TABLES[name]).latest_path() or source
                 require_columns(self.spark.read.parquet(files).columns, schemas.TABLES[name].names, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The results of earlier runs: a table that has no rows if it is missing."""
         source = self.source(name)
-        if source is None or (isinstance(source, str) and not Location(self.spark, source).exists()):
+        if source is None or (isinstance(source, str) and not Location(self.spark, source).matches_any()):
             return empty_table(self.spark, schemas.TABLES[name])
         return self.read(name)
 

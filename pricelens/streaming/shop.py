@@ -10,8 +10,8 @@ from pricelens.functions.urls import product_number
 from pricelens.operators.counting import category_counts, with_total
 from pricelens.operators.errors import ERROR, errors_of
 from pricelens.operators.picking import last_by
+from pricelens.plans.catalogue.details import pending_listings
 from pricelens.plans.crawl.links import is_internal
-from pricelens.plans.current_rows import first_listings
 from pricelens.schemas import LISTING, NUMBER, PRODUCT_FIELDS, TABLES
 from pricelens.sources.fetch_log import FETCH_ORDER
 from pricelens.sources.scratch import materialize
@@ -60,14 +60,16 @@ def stream_product_resume(
     job = StreamJob(spark, inputs, output, "product_resume", files_per_batch)
     store = AppendStore(spark, job.tables.continued_in("product_rows", f"{job.output}/products").path, STREAMED_PRODUCT)
     failed_logins = AppendStore(spark, f"{job.output}/failed_logins", ERROR)
-    listings = materialize(first_listings(job.tables.read("catalogue_rows")))
+    # The bulk of the store is checked once, here. A batch then reads only what has been appended since.
+    checked_up_to = store.last_number()
+    pending = materialize(pending_listings(job.tables.read("catalogue_rows"), store.read()))
 
     def append(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
             pages = last_by(batch.where("good").select("url", *FETCH_ORDER, *PRODUCT_FIELDS), ["url"], *FETCH_ORDER)
-            records = pages.join(listings, "url").withColumn("product_number", product_number("url"))
-            store.append_missing(records, ["url"])
+            records = pages.join(pending, "url").withColumn("product_number", product_number("url"))
+            store.append_missing(records, ["url"], checked_up_to)
             errors = errors_of(batch, "detail", "url", F.when(F.col("login_failed"), "login_failed"))
             failed_logins.append_missing(errors.distinct(), ["key"])
         finally:

@@ -16,8 +16,8 @@ def competitor_offers(data):
         for site in data.sites:
             url, price = data.search_url(site, sku), data.offer(site, sku)
             fetch, tag = data.rival.current.get(url), data.rival_field(url, "tag_price")
-            outcome = data.rival.missing(url) or ("no_tag" if tag is None else "bad_price" if price is None else "priced")
-            yield sku, site, url, fetch and fetch.fetched_at, price, outcome
+            on_page = "no_tag" if tag is None else "bad_price" if price is None else "priced"
+            yield sku, site, url, fetch and fetch.fetched_at, price, data.rival.missing(url) or on_page
 
 
 def full_price_comparison(data):
@@ -244,11 +244,14 @@ def stream_sku_match(data):
     good = defaultdict(list, group(data.rival.good, lambda fetch: fetch.url))
     confirmed = {(sku, f.url): f.fetched_at for f in reversed(data.rival.good) for sku in page(f).identifiers}
     for sku in data.entries:
-        listed = {url: f.fetched_at for f in reversed(good[data.raw_search_url(sku)]) for _, url in page(f).result_links}
+        searches = good[data.raw_search_url(sku)]
+        listed = {url: f.fetched_at for f in reversed(searches) for _, url in page(f).result_links}
         yield from ((sku, url, at, confirmed[sku, url]) for url, at in listed.items() if (sku, url) in confirmed)
 
 
 def is_one_edit(a, b):
+    if min(len(a), len(b)) > 4 and a[:2] != b[:2] and a[-2:] != b[-2:]:
+        return False
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
     short, long = sorted((a, b), key=len)
@@ -267,7 +270,7 @@ def title_match(data):
     lines = [(line, words(line.description)) for line in data.price_list]
     for url, found in data.rival.pages.items():
         if title := words(found["item_title"]):
-            scored = [(len(title & text) / len(title | text), line) for line, text in lines if not title.isdisjoint(text)]
+            scored = [(len(title & text) / len(title | text), line) for line, text in lines if title & text]
             top = max((score for score, _ in scored), default=0)
             best = [line for score, line in scored if score == top]
             if top >= 0.6:

@@ -33,7 +33,8 @@ def competitor_number_lookup(data, rows):
 
 
 def stream_product_resume(data, rows):
-    assert sorted(row.url for row in rows) == sorted(data.listings.keys() & data.shop.pages.keys() - data.records.keys())
+    ready = data.listings.keys() & data.shop.pages.keys() - data.records.keys()
+    assert sorted(row.url for row in rows) == sorted(ready)
     good = {fetch.fetch_id: fetch for fetch in data.shop.good}
     for row in rows:
         url, fields = good[row.fetch_id].url, page(good[row.fetch_id]).product_fields
@@ -41,7 +42,8 @@ def stream_product_resume(data, rows):
 
 
 def approx_pending_urls(data, rows):
-    pending = {row.url: row.line_no for row in reversed(data.catalogue_rows) if row.url not in {None} | data.records.keys()}
+    done = {None, *data.records}
+    pending = {row.url: row.line_no for row in reversed(data.catalogue_rows) if row.url not in done}
     assert len(set(rows)) == len(rows) >= len(pending) - max(3, len(pending) / 100)
     assert set(rows) <= set(pending.items())
 

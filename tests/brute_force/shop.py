@@ -210,15 +210,18 @@ def catalogue_file_load(data):
                 yield file.file_id, *record
 
 
+def _money(text):
+    return Decimal(text) if re.fullmatch(r"[0-9]{1,8}(\.[0-9]{1,2})?", text or "") else None
+
+
 def price_file_load(data):
     for file in data.price_files:
         header, records = csv_records(file.body, "utf-8-sig")
         for record in (record for record in records if len(record) == len(header)):
             names = "BRAND", "OEMSKU", "DESCRIPTION", "COST", "PRICE"
             *texts, cost, price = (record[header.index(name)] if name in header else None for name in names)
-            numbers = [Decimal(x) if re.fullmatch(r"[0-9]{1,8}(\.[0-9]{1,2})?", x or "") else None for x in (cost, price)]
             if texts[1]:
-                yield file.file_id, file.received_at, *texts, *numbers
+                yield file.file_id, file.received_at, *texts, _money(cost), _money(price)
 
 
 def price_list_upsert(data):

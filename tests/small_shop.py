@@ -79,7 +79,8 @@ def search_page(price=None, items=None, shown="1", total="1"):
     tag = "<p>Nothing found.</p>" if price is None else f"<span CLASS='now price'><span>CA</span>{price}</span>"
     if items is None:
         return tag
-    results = "".join(f"<li><div>{anchor(name, 'item/' + name)}</div><div>{anchor('Add', '/add')}</div></li>" for name in items)
+    basket = f"<div>{anchor('Add', '/add')}</div>"
+    results = "".join(f"<li><div>{anchor(name, 'item/' + name)}</div>{basket}</li>" for name in items)
     counters = f'<span id="LastIndex">{shown}</span> of <span id="MaxResultsCount">{total}</span>'
     return f'{counters}<div id="productholder"><ul>{results}</ul></div>{tag}'
 
@@ -93,7 +94,8 @@ def item_page(title, part_no, sku_id, price):
 
 
 def lookup_page(price):
-    return f'<div id="price-template--100__side"><span>$9</span></div><p id="price-template--100__main"><span>{price}</span></p>'
+    side = '<div id="price-template--100__side"><span>$9</span></div>'
+    return f'{side}<p id="price-template--100__main"><span>{price}</span></p>'
 
 
 class Shop:
@@ -138,21 +140,28 @@ def write_rows(table, rows, path):
 
 
 def _storefronts(shop):
-    names = {"AB-100200": " Brake&nbsp;Pad&nbsp;", "0012345": "<b>Air</b> &amp; Fuel", "K 77/9+x": "Knob 3&quot; &#x1F527;"}
+    names = {
+        "AB-100200": " Brake&nbsp;Pad&nbsp;",
+        "0012345": "<b>Air</b> &amp; Fuel",
+        "K 77/9+x": "Knob 3&quot; &#x1F527;",
+    }
     pad, fuel, knob = (anchor(name, product_url(number)) for number, name in names.items())
     kit = anchor("Int&eacute;rieur, kit", "product?kit=1#specs")
     categories = [anchor("Brakes", "browse?cat=1"), anchor("\n Other\n", "list?cat=9"), anchor("Gone", "browse?cat=2")]
     shop.shop_fetch(STORE, home_page(anchor("Outdated", "browse?cat=0")))
-    shop.shop_fetch(STORE, home_page(*categories, categories[0], "<a name=soon>Soon</a>", anchor("", "browse?cat=1")), 5)
+    categories += [categories[0], "<a name=soon>Soon</a>", anchor("", "browse?cat=1")]
+    shop.shop_fetch(STORE, home_page(*categories), 5)
     shop.shop_fetch(STORE, LOGIN_FAILED, 9)
     subs = [anchor(name, f"list?cat={cat}") for name, cat in (("Pads", 1), ("Discs", 1), ("None", 3), ("Lost", 4))]
-    shop.shop_fetch(STORE + "browse?cat=1", category_page(*subs, anchor("Top", "#top"), anchor("Pads", "list?cat=1&page=2")))
+    subs += [anchor("Top", "#top"), anchor("Pads", "list?cat=1&page=2")]
+    shop.shop_fetch(STORE + "browse?cat=1", category_page(*subs))
     shop.shop_fetch(STORE + "browse?cat=2", category_page(*subs), status=503)
     shop.shop_fetch(STORE + "list?cat=1", listing_page(kit, last=3))
     shop.shop_fetch(STORE + "list?cat=1&page=1", listing_page(pad, "<a>Sold</a>", fuel, pad, last=3))
     shop.shop_fetch(STORE + "list?cat=1&page=2", listing_page(f'<b class="ProductHeader">{knob}</b>{kit}'))
     shop.shop_fetch(STORE + "list?cat=3", listing_page(pad, last=0))
-    shop.shop_fetch(STORE + "list?cat=9", listing_page(kit, anchor("Unseen", "product?pn=%zz%41"), anchor("x", "mailto:a@b")))
+    strays = anchor("Unseen", "product?pn=%zz%41"), anchor("x", "mailto:a@b")
+    shop.shop_fetch(STORE + "list?cat=9", listing_page(kit, *strays))
     shop.shop_fetch(STORE + "product?kit=1#specs", "<p>Ask the desk.</p>")
     for spelling in ("product?b=2&a=1", "product?a=1&&b=2#x", "product?", "product"):
         shop.shop_fetch(STORE + spelling, "", status=None if "#" in spelling else 200)
@@ -218,24 +227,26 @@ def _price_list(shop):
     ):
         shop.price_line(*line)
     first = b"BRAND,OEMSKU,DESCRIPTION,COST,PRICE\r\nAcme,0012345,,1,19.9\r\n\r\nAcme,0012345,,,18.5\r\nAcme,007,x,$1,2"
+    reordered = '\N{BOM}"PRICE",NOTE,OEMSKU,BRAND,PRICE\n3,"a,""b""\r\nc\\",0012345,Acme,4\n1234.50,,CLIP-0001,Böck,\n'
     for minute, body in (
         (9, first),
         (9, first),
-        (1, '\N{BOM}"PRICE",NOTE,OEMSKU,BRAND,PRICE\n3,"a,""b""\r\nc\\",0012345,Acme,4\n1234.50,,CLIP-0001,Böck,\n'.encode()),
+        (1, reordered.encode()),
         (2, b'OEMSKU,PRICE\nOEMSKU,"PRICE"\n A ,123456789\n"",1\nB,1,2\nC\n \nD,1.234\nE,5\n'),
         (3, b"BRAND,PRICE\nAcme,1\n"),
         (4, b"OEMSKU\n"),
         (5, b""),
     ):
         shop.delivery("price_files", body, minute)
-    export = b'\nA,B,C,D\r\nInt\xe9rieur, x ,"3"" pad,\r\nred",u1\r\n"A",B,C,D\n,"",\\,u2\nx,y,z,\nx,y,u3\n1,2,3,4,5\n\x85,b,c,u4'
+    export = b'\nA,B,C,D\r\nInt\xe9rieur, x ,"3"" pad,\r\nred",u1\r\n"A",B,C,D\n,"",\\,u2\n'
+    export += b'x,y,z,\nx,y,u3\n1,2,3,4,5\n\x85,b,c,u4'
     for body in (export, export, b"", b"only,a,header\n"):
         shop.delivery("catalogue_files", body)
 
 
 def _competitors(shop):
     draw = random.Random(2)
-    prices = ["$20.99", "$20.99", "&#36;19.50", "$22", "$41.98", "$0.40", "$0.00", "Call for price", "1 234,50 $", "", None]
+    prices = ["$20.99", "$20.99", "&#36;19.50", "$22", "$41.98", "$0.40", "$0.00", "Call us", "1 234,50 $", "", None]
     for term in ("AB100200", "0012345", "K77/9+x", "CLIP0001", "N/A", "", "UNLISTED"):
         for site in SITES:
             for _ in range(draw.randrange(5)):
@@ -263,11 +274,13 @@ def _competitors(shop):
     ):
         shop.rival_fetch(item_url(name), item_page(*shown), 30)
 
-    for number, price in (("0012345", "\n $18.00 "), ("AB-100200", "$25"), ("CLIP-0001", " "), ("NEW-333", "$3"), ("", "$1")):
+    shown = {"0012345": "\n $18.00 ", "AB-100200": "$25", "CLIP-0001": " ", "NEW-333": "$3", "": "$1"}
+    for number, price in shown.items():
         shop.rival_fetch(lookup_url(number), lookup_page(price), 61)
     shop.rival_fetch(lookup_url("GONE-22"), lookup_page("$2"), 61)
     shop.rival_fetch(lookup_url("GONE-22"), lookup_page("$2"), 61, 404)
-    for row in (("0012345", "$17"), ("0012345", "18"), ("GONE-22", "$2"), ("AB-100200", "Call"), (None, "1"), ("X", None)):
+    earlier = ("0012345", "$17"), ("0012345", "18"), ("GONE-22", "$2"), ("AB-100200", "Call"), (None, "1"), ("X", None)
+    for row in earlier:
         shop.add("lookup_rows", *row, None)
     for source, to in (*zip("abcde", "bcde"), ("e", "NEW-333"), "fg", "gh", "hg", "ii", "jz"):
         shop.rival_fetch(lookup_url(source), None, 5, 301, lookup_url(to))

@@ -125,7 +125,8 @@ def test_names_are_written_with_quotes_line_breaks_and_leading_zeros(spark, buil
     names.unique_product_names(spark, built_tables, output)
     by_sku = {row["oemsku"]: row["modified_name"] for row in csv_rows(f"{output}/named_price_list.csv")}
     assert by_sku["K 77/9+x"] == 'Knob 3", two\r\nlines ' and "0012345" in by_sku
-    assert Counter(reason for *_, reason in written("errors")) == {"no_description": 2, "shared_description_without_sku": 1}
+    reasons = Counter(reason for *_, reason in written("errors"))
+    assert reasons == {"no_description": 2, "shared_description_without_sku": 1}
 
 
 def test_proposals_are_written_as_csv(spark, built_tables, output):
@@ -163,7 +164,8 @@ def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, built_tables, da
         full_run.catalogue_to_competitor_run(spark, built_tables, output)
     spark.range(1).write.mode("append").parquet(f"{output}/details/rows")
     discovered = set(Path(output, "discovery").rglob("*"))
-    assert_same_rows(full_run.catalogue_to_competitor_run(spark, built_tables, output), shop.catalogue_to_competitor_run(data))
+    products = full_run.catalogue_to_competitor_run(spark, built_tables, output)
+    assert_same_rows(products, shop.catalogue_to_competitor_run(data))
     assert set(Path(output, "discovery").rglob("*")) == discovered
     record = full_run.Run(Tables(spark, built_tables), output).record("lookup").read().first()
     assert record[:4] == ("lookup", 4, 2, 1)
@@ -195,7 +197,10 @@ def test_price_files_are_taken_from_a_folder_as_they_come(spark, tmp_path, outpu
     rows = updates.price_file_load(spark, {}, output, files=str(inbox))
     assert rows_of(rows.select("oemsku", "brand")) == [("007", "A\N{REPLACEMENT CHARACTER}")]
     loaded = AppendStore(spark, f"{output}/price_files/loaded_files", LOADED_FILES).read().drop("file_id")
-    assert rows_of(loaded) == [("april.csv", "lacks OEMSKU", 0, 1), ("march.csv", "lacks DESCRIPTION, COST, PRICE", 1, 0)]
+    assert rows_of(loaded) == [
+        ("april.csv", "lacks OEMSKU", 0, 1),
+        ("march.csv", "lacks DESCRIPTION, COST, PRICE", 1, 0),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -247,5 +252,6 @@ def test_a_history_merged_from_parts_equals_a_rebuild(spark, built_tables, data,
     log = Tables(spark, built_tables).read("shop_pages")
     late = F.col("url").contains("AB-") & (F.col("fetch_id") % 2 == 0)
     history.product_price_history(spark, {"shop_pages": log.where(~late)}, output)
-    merged = history.product_price_history(spark, {"shop_pages": log.where(late | (F.col("fetch_id") % 5 == 0))}, output)
+    repeated = F.col("fetch_id") % 5 == 0
+    merged = history.product_price_history(spark, {"shop_pages": log.where(late | repeated)}, output)
     assert_same_rows(merged, shop.product_price_history(data))

@@ -56,7 +56,8 @@ def test_true_hits_outscore_false_ones_despite_wrong_verdicts(spark, tmp_path, o
 
 def test_the_new_price_place_is_learned_and_fits_a_profile(spark, tmp_path, output):
     def redesigned(price):
-        return f'<div class="card"><h2>Pad 2011</h2><b class="was">$999</b><B CLASS="big now">{price}</B></div><p>Node 12</p>'
+        prices = f'<b class="was">$999</b><B CLASS="big now">{price}</B>'
+        return f'<div class="card"><h2>Pad 2011</h2>{prices}</div><p>Node 12</p>'
 
     shop = Shop()
     for number in range(10, 20):

@@ -55,7 +55,8 @@ def test_samples_are_exact_even_and_repeatable(spark):
 
 
 def test_medians_are_exact(spark, draw):
-    groups = {size: [draw.lognormvariate(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 1999, 2000, 30_001, 60_000)}
+    sizes = 1, 2, 3, 4, 1999, 2000, 30_001, 60_000
+    groups = {size: [draw.lognormvariate(0, 1) for _ in range(size)] for size in sizes}
     groups |= {-1: [1.0] * 5000 + [2.0] * 5000, None: [draw.choice([1.0, 2.0, 3.0]) for _ in range(999)]}
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)] + [(0, None)]
     medians = exact_medians(spark.createDataFrame(rows, "key int, value double"), ["key"], "value", "median")
@@ -65,7 +66,7 @@ def test_medians_are_exact(spark, draw):
 def _fetches(draw, keys, first_id=0):
     """Fetches that crowd into few hours and often share their second."""
     times = [START + timedelta(minutes=20 * draw.randrange(40)) for _ in range(300)]
-    return [(draw.choice(keys), time, number, draw.choice([1, 1, 2, None])) for number, time in enumerate(times, first_id)]
+    return [(draw.choice(keys), time, no, draw.choice([1, 1, 2, None])) for no, time in enumerate(times, first_id)]
 
 
 FETCH = "key string, fetched_at timestamp, fetch_id bigint, value int"
@@ -89,7 +90,8 @@ def test_as_of_takes_the_latest_state_not_after_the_event(spark, draw):
         for key, time, fetch_id, _ in events
         if key != "d"
     ]
-    joined = timelines.as_of(spark.createDataFrame(events * 2, FETCH), spark.createDataFrame(states, FETCH), "key", "state")
+    tables = spark.createDataFrame(events * 2, FETCH), spark.createDataFrame(states, FETCH)
+    joined = timelines.as_of(*tables, "key", "state")
     assert_same_rows(joined.select("fetch_id", "state.fetch_id"), expected)
 
 
@@ -166,7 +168,8 @@ def test_best_matches_count_ties_and_whole_families(spark, draw):
 def test_all_codes_one_edit_apart_are_found(spark):
     codes = ["".join(letters) for length in range(6) for letters in product("AB", repeat=length)]
     table = spark.createDataFrame([(code,) for code in codes * 2], "code string")
-    assert_same_rows(similarity.one_edit_apart(table, table), [pair for pair in product(codes, codes) if is_one_edit(*pair)])
+    expected = [pair for pair in product(codes, codes) if is_one_edit(*pair)]
+    assert_same_rows(similarity.one_edit_apart(table, table), expected)
 
 
 def test_a_full_bloom_filter_is_small_and_rarely_wrong(spark, tmp_path):
@@ -180,7 +183,8 @@ def test_a_full_bloom_filter_is_small_and_rarely_wrong(spark, tmp_path):
 def test_frequent_values_among_more_than_the_sketch_can_hold(spark):
     number, total = F.col("id"), 1_000_000
     value = F.when(number % 1000 == 0, -1).when(number < 1002, -2).when(number % 2003 == 1, -3).otherwise(number)
-    found = sketches.frequent_values(spark.range(total).select(value.cast("string").alias("url")), "url", 1000).collect()
+    urls = spark.range(total).select(value.cast("string").alias("url"))
+    found = sketches.frequent_values(urls, "url", 1000).collect()
     assert {row.url for row in found} == {"-1", "-2"}
     assert all(1000 <= row.n_rows <= 1500 and row.n_total == total for row in found)
 

@@ -9,9 +9,9 @@ from pricelens.operators.errors import ERROR
 from pricelens.schemas import TABLES
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.streaming import competitors, shop
-from tests.brute_force import competitors as expected_competitors
+from tests.brute_force import competitors as brute_rivals
 from tests.brute_force import promises
-from tests.brute_force import shop as expected_shop
+from tests.brute_force import shop as brute_shop
 from tests.brute_force.tables import load
 from tests.compare import assert_same_rows, rows_of
 from tests.small_shop import START, Shop, item_page, item_url, search_page, search_url, write_rows
@@ -33,10 +33,10 @@ def deliver(tmp_path, built_tables):
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
-        (shop.stream_listing_products, "shop_pages", expected_shop.stream_listing_products),
-        (shop.stream_link_frontier, "shop_pages", expected_shop.stream_link_frontier),
-        (competitors.stream_undercut_alerts, "rival_pages", expected_competitors.stream_undercut_alerts),
-        (competitors.stream_latest_competitor_price, "rival_pages", expected_competitors.stream_latest_competitor_price),
+        (shop.stream_listing_products, "shop_pages", brute_shop.stream_listing_products),
+        (shop.stream_link_frontier, "shop_pages", brute_shop.stream_link_frontier),
+        (competitors.stream_undercut_alerts, "rival_pages", brute_rivals.stream_undercut_alerts),
+        (competitors.stream_latest_competitor_price, "rival_pages", brute_rivals.stream_latest_competitor_price),
     ],
 )
 def test_old_and_repeated_rows_may_arrive_after_a_restart(spark, built_tables, deliver, output, job, table, expected):

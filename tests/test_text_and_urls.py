@@ -1,5 +1,4 @@
 import random
-import sys
 from datetime import date
 
 import pytest
@@ -57,8 +56,9 @@ def test_cases(function, evaluate):
 
 
 def test_strip_removes_exactly_unicode_white_space(evaluate):
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
-    assert evaluate(text.strip("value"), [f"{spaces}a b{spaces}", spaces, "\N{ZERO WIDTH SPACE}a"]) == ["a b", "", "\N{ZERO WIDTH SPACE}a"]
+    spaces = "".join(map(chr, [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]))
+    kept = "\N{ZERO WIDTH SPACE}a\x1f"
+    assert evaluate(text.strip("value"), [f"{spaces}a b{spaces}", spaces, kept]) == ["a b", "", kept]
 
 
 def test_availability_is_never_null(evaluate):
