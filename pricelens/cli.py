@@ -68,7 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["output"] = arguments.output
 
     spark = get_session(f"pricelens {arguments.job}", dict(arguments.conf))
-    Tables(spark, inputs).check_columns(*(name for name in inputs if name in TABLES))
     path = f"{arguments.output}/results/{arguments.job}"
-    result = write_table(job(spark, inputs, **options), path)
+    try:
+        Tables(spark, inputs).check_columns(*(name for name in inputs if name in TABLES))
+        result = write_table(job(spark, inputs, **options), path)
+    except ValueError as mistake:
+        raise SystemExit(f"pricelens {arguments.job}: {mistake}") from mistake
     print(f"{arguments.job}: {result.count()} rows in {path}")

@@ -19,7 +19,7 @@ def median_of_sorted(values: Column) -> Column:
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, median_as: str) -> DataFrame:
-    """The median of the non-null values of each group that has any. The rows are read twice.
+    """The median of the non-null values of each group that has any. The rows are read several times.
 
     A quantile sketch first encloses the middle of each group. All values outside are then counted
     as the nearer bound, which moves no rank in the middle and leaves about a thousandth of the

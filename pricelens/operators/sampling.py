@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _draw_order(key: str, seed: int) -> list[Column]:
+def _draw_order(key: str, size: int, seed: int) -> list[Column]:
+    if size < 0:
+        raise ValueError("the size of a sample cannot be negative")
     return [F.xxhash64(F.lit(seed).cast("bigint"), key), F.col(key)]
 
 
@@ -13,7 +15,7 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
     Each task keeps only its best ``size`` rows; the table is never sorted.
     """
-    return rows.orderBy(*_draw_order(key, seed)).limit(size)
+    return rows.orderBy(*_draw_order(key, size, seed)).limit(size)
 
 
 def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int) -> DataFrame:
@@ -21,5 +23,5 @@ def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int
 
     Spark applies the limit in each task before the shuffle, so a huge group does no harm.
     """
-    draw = F.row_number().over(Window.partitionBy(group).orderBy(*_draw_order(key, seed)))
+    draw = F.row_number().over(Window.partitionBy(group).orderBy(*_draw_order(key, size, seed)))
     return rows.dropna(subset=[group]).withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")

@@ -21,6 +21,9 @@ _SIGNATURE_LENGTHS = ((1, 1, 1), (2, 2, 3), (3, 4, 20), (2, 21, 80), (1, 81, 2**
 # Down to this similarity, every pair shares at least as many words as its signatures have.
 MIN_THRESHOLD = 0.4
 
+# Spark's size estimate overlooks that signatures are many times as large as the table they are made from.
+_NEVER_BROADCAST = "merge"
+
 
 def _rank_words(occurrences: DataFrame) -> DataFrame:
     """Give each ``word`` a ``word_id`` such that the ids grow with its ``frequency``."""
@@ -158,7 +161,7 @@ def _signatures(sets: DataFrame, fewest_shared: Column, smallest_partner: Column
         rows = rows.withColumn("position", F.explode(choices.otherwise(F.array("position"))))
         rows = rows.withColumn("signature", extended.otherwise(F.col("signature")))
     reach = F.col("length") + F.array_size("word_ids") - F.col("position") - 1
-    return rows.select("signature", F.struct("id", "size", reach.alias("reach")).alias(set_as))
+    return rows.select("signature", F.struct("id", "size", reach.alias("reach")).alias(set_as)).hint(_NEVER_BROADCAST)
 
 
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
@@ -188,6 +191,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
             .where(F.length(text) >= width)
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
             .select(text.alias(code_as), around.alias("around"))
+            .hint(_NEVER_BROADCAST)
         )
 
     pairs = around_each_edit(left, "left_code").join(around_each_edit(right, "right_code"), "around")

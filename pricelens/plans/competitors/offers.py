@@ -65,7 +65,7 @@ def prices_side_by_side(lines: DataFrame, offers: DataFrame, sites: Sites) -> Da
     """Price-list lines with a column ``<site>_price`` per site, from offers (``search_term``, ``site``, ``price``)."""
     prices = [F.min(F.when(F.col("site") == name, F.col("price"))).alias(f"{name}_price") for name in sites.names]
     wide = offers.groupBy("search_term").agg(*prices)
-    keyed = lines.withColumn("search_term", search_term("oemsku"))
+    keyed = lines.drop(*wide.columns).withColumn("search_term", search_term("oemsku"))
     return skew_join(keyed, wide, ["search_term"], "left").drop("search_term")
 
 
@@ -77,7 +77,7 @@ def full_price_comparison(spark: SparkSession, inputs: Inputs, output: str | Non
     tables = Tables(spark, inputs)
     sites = tables.sites()
     offers = current_offers(tables.rival_log(), sites)
-    comparison = materialize(prices_side_by_side(tables.read("price_list"), offers, sites))
+    comparison = materialize(prices_side_by_side(tables.read("price_list", keep_others=True), offers, sites))
     write_csv(comparison, f"{output_folder(spark, output)}/full_price_comparison.csv")
     return comparison
 
@@ -90,8 +90,8 @@ def brand_sample_price_comparison(
     Writes ``price_comparison.csv``, and the searches that gave no price to ``errors``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
-    sites = tables.sites()
-    sample = materialize(sample_per_group(tables.read("price_list"), "brand", "line_no", rows_per_brand, seed))
+    sites, lines = tables.sites(), tables.read("price_list", keep_others=True)
+    sample = materialize(sample_per_group(lines, "brand", "line_no", rows_per_brand, seed))
     searches = distinct_skus(sample).select("search_term").distinct().select("*", sites.each_search("search_term"))
     offers = materialize(search_outcomes(searches, tables.rival_log().focused_on(searches)))
     comparison = prices_side_by_side(sample, offers, sites)

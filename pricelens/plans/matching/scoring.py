@@ -37,6 +37,8 @@ _OBVIOUS_CASES = (
 )
 # The pull of the weights towards zero, which fades as verdicts accumulate.
 _REGULARIZATION = 0.2
+# Only two features are continuous, so a grid of this many steps has a bounded number of cells.
+_GRID_STEPS = 50
 
 
 def traits(identifiers: Column, name: ColumnOrName, price: Column) -> Column:
@@ -97,17 +99,22 @@ def judged_hits(search: Search, reviews: DataFrame) -> DataFrame:
 
 
 def train_matcher(judged: DataFrame) -> LogisticRegressionModel:
-    """A logistic regression of ``verdict`` on ``evidence``. Rows without a verdict are ignored."""
+    """A logistic regression of ``verdict`` on ``evidence``. Rows without a verdict are ignored.
+
+    The verdicts are counted on a fixed grid of the features, and the model is fitted to those counts
+    in a fixed order. That takes one pass over the pairs, and gives the same weights on every run.
+    """
     obvious = [
         F.struct(F.lit(verdict), F.lit([float(case.get(name, 0)) for name in FEATURES]))
         for verdict, case in _OBVIOUS_CASES
     ]
     examples = judged.select("verdict", "evidence").dropna()
     examples = examples.union(judged.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*obvious))))
-    training = examples.select(
-        F.col("verdict").cast("double").alias("label"), array_to_vector(F.col("evidence")).alias("features")
-    )
-    return LogisticRegression(regParam=_REGULARIZATION / training.count()).fit(training)
+    on_grid = F.transform("evidence", lambda feature: F.rint(feature * _GRID_STEPS) / _GRID_STEPS)
+    cells = examples.groupBy(F.col("verdict").cast("double").alias("label"), on_grid.alias("evidence")).count()
+    training = materialize(cells.repartition(1).sortWithinPartitions("label", "evidence"))
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION / examples.count())
+    return regression.fit(training.withColumn("features", array_to_vector(F.col("evidence"))))
 
 
 def with_score(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -30,8 +30,8 @@ def unique_product_names(spark: SparkSession, inputs: Inputs, output: str | None
 
     Writes ``named_price_list.csv``, and the rows left without a name to ``errors``.
     """
-    output = output_folder(spark, output)
-    named = materialize(with_unique_names(Tables(spark, inputs).read("price_list")).drop("n_before"))
+    lines, output = Tables(spark, inputs).read("price_list", keep_others=True), output_folder(spark, output)
+    named = materialize(with_unique_names(lines).drop("n_before"))
     write_csv(named, f"{output}/named_price_list.csv")
     reason = F.when(F.col("description").isNull(), "no_description").otherwise("shared_description_without_sku")
     write_errors(f"{output}/errors", errors_of(named.where("modified_name is null"), "naming", "line_no", reason))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pricelens.schemas import TEXT, require_columns
+from pricelens.schemas import TEXT, require_columns, text_schema
 from pricelens.sources.scratch import materialize
 
 # Other headers under which the columns are commonly exported.
@@ -21,9 +21,10 @@ def is_csv(path: str) -> bool:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files, in UTF-8 or Latin-1, whose quoted fields may hold doubled quotes and line breaks.
 
-    Columns are found by their headers, in any case and order. If the headers are worded otherwise, the
-    text columns are taken by position. Other columns may be missing: they are null, except for
-    ``line_no``, which is made from the order of the lines. A value that does not fit its type is null.
+    Columns are found by their headers, in any case and order. If the headers are worded otherwise,
+    the text columns are taken by position. Columns of other types may be missing: they are null,
+    except for ``line_no``, which is made from the order of the lines. A value that does not fit its
+    type is null. Columns that the schema does not know follow as text.
     """
     # With a null marker that never occurs, an empty field is null and "" is empty text, as they are written.
     rows = spark.read.csv(
@@ -40,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         text = _as_utf8_if_valid(F.col(f"_{names.index(field.name)}")) if field.name in names else F.lit(None)
         return text.try_cast(field.dataType).alias(field.name)
 
-    table = rows.toDF(*(f"_{index}" for index in range(len(names)))).select(*map(typed, schema))
+    others = text_schema(*(name for name in names if name and name not in schema.names))
+    table = rows.toDF(*(f"_{index}" for index in range(len(names)))).select(*map(typed, [*schema, *others]))
     if "line_no" in schema.names and "line_no" not in names:
         return materialize(table.withColumn("line_no", F.monotonically_increasing_id() + 1))
     return table

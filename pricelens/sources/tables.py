@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricelens import profiles, schemas
 from pricelens.schemas import require_columns
@@ -41,16 +42,22 @@ class Tables:
             return f"{self._inputs[FOLDER]}/{name}.parquet"
         return str(source) if isinstance(source, PathLike) else source
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with exactly its declared columns."""
+    def _exists(self, name: str) -> bool:
+        source = self.source(name)
+        return Location(self.spark, source).matches_any() if isinstance(source, str) else source is not None
+
+    def read(self, name: str, keep_others: bool = False) -> DataFrame:
+        """A table with its declared columns. ``keep_others`` adds any further ones of a CSV file or DataFrame."""
         source, schema = self.source(name), schemas.TABLES[name]
-        if source is None:
-            raise ValueError(f"no input is given for {name}")
+        if not self._exists(name):
+            raise ValueError(f"{name} is not at {source}" if source else f"no input is given for {name}")
         if isinstance(source, DataFrame):
             require_columns(source.columns, schema.names, name)
-            return source.to(schema)
+            others = [field for field in source.schema if keep_others and field.name.lower() not in schema.names]
+            return source.to(StructType([*schema, *others]))
         if is_csv(source):
-            return read_csv(self.spark, source, schema)
+            rows = read_csv(self.spark, source, schema)
+            return rows if keep_others else rows.select(schema.names)
         store = SnapshotStore(self.spark, source, schema)
         return store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
 
@@ -58,16 +65,13 @@ class Tables:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""
         for name in names:
             source = self.source(name)
-            if isinstance(source, str) and not is_csv(source) and Location(self.spark, source).matches_any():
+            if isinstance(source, str) and not is_csv(source) and self._exists(name):
                 files = SnapshotStore(self.spark, source, schemas.TABLES[name]).latest_path() or source
                 require_columns(self.spark.read.parquet(files).columns, schemas.TABLES[name].names, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The results of earlier runs: a table that has no rows if it is missing."""
-        source = self.source(name)
-        if source is None or (isinstance(source, str) and not Location(self.spark, source).matches_any()):
-            return empty_table(self.spark, schemas.TABLES[name])
-        return self.read(name)
+        return self.read(name) if self._exists(name) else empty_table(self.spark, schemas.TABLES[name])
 
     def continued_in(self, name: str, path: str) -> AppendStore:
         """The store in which a job adds to the results of earlier runs. A new store starts with that table's rows."""

@@ -42,9 +42,10 @@ def stream_undercut_alerts(
     sites = job.tables.sites()
     entries = materialize(price_entries(job.tables.read("price_list").drop("brand", "description")))
     popular = hot_keys(job.preview("rival_pages").select(sites.searched_for("url")), ["search_term"])
+    searches = job.thin_out_copies(priced_searches(job.log("rival_pages"), sites), "rival_pages")
     price = F.col("price")
     alerts = (
-        skew_join(priced_searches(job.log("rival_pages"), sites), entries, ["search_term"], hot=popular)
+        skew_join(searches, entries, ["search_term"], hot=popular)
         .where(price < F.col("list_price").cast("double"))
         .select(
             "fetch_id",
@@ -100,7 +101,7 @@ def stream_sku_match(
 def _distinct_fetches(job: StreamJob) -> DataFrame:
     """The fetches without their pages, each once. Telling a late copy from a new fetch takes one id of state each."""
     fetches = job.read("rival_pages").select("fetch_id", "site", "fetched_at", "status", is_answered().alias("good"))
-    return fetches.dropDuplicates(["fetch_id"])
+    return job.thin_out_copies(fetches, "rival_pages").dropDuplicates(["fetch_id"])
 
 
 def stream_fetch_health(

@@ -6,10 +6,13 @@ from math import ceil
 from threading import Lock
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricelens import schemas
+from pricelens.operators.joins import hot_keys
 from pricelens.sources.csv_tables import is_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
@@ -97,6 +100,19 @@ class StreamJob:
         profile = self.tables.profile(table)
         return FetchLog(self.read(table), profile)
 
+    def thin_out_copies(self, fetches: DataFrame, table: str) -> DataFrame:
+        """If some fetch floods the table with copies, drop most of them where they are read.
+
+        A stream's ``dropDuplicates``, which must follow, would send all of them to one task.
+        """
+
+        def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["fetch_id"], return_index=True)[1])
+
+        is_flooded = hot_keys(self.preview(table), ["fetch_id"])
+        return fetches.mapInArrow(first_copies, fetches.schema) if is_flooded else fetches
+
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Run the stream from its checkpoint until every file that has arrived is processed."""
         writer = writer.option("checkpointLocation", f"{self._progress}/checkpoint").trigger(availableNow=True)

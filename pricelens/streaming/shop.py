@@ -33,7 +33,7 @@ def stream_listing_products(
     job = StreamJob(spark, inputs, output, "listing_products", files_per_batch)
     fetches = job.log("shop_pages").good_fetches("product_links").withColumn("product_links", links("product_links"))
     products = (
-        fetches.where(F.array_size("product_links") > 0)
+        job.thin_out_copies(fetches.where(F.array_size("product_links") > 0), "shop_pages")
         .dropDuplicates(["fetch_id"])
         .select("fetch_id", "url", "fetched_at", F.posexplode("product_links").alias("index", "link"))
         .select(

@@ -27,6 +27,18 @@ def test_each_job_can_take_up_what_the_one_before_wrote(spark, built_tables, out
     assert dict(prices.drop("url").collect()) == {"0012345": "\n $18.00 ", "AB-100200": "$25", "K 77/9+x": None}
 
 
+def test_further_columns_of_a_price_list_are_kept(spark, tmp_path, output):
+    (tmp_path / "prices.csv").write_text("BRAND,OEMSKU,DESCRIPTION,Net Weight\nAcme,01,Pad,2\nAcme,02,Pad,3\n")
+    cli.main(["unique_product_names", f"--input=price_list={tmp_path}/prices.csv", "--output", output])
+    named = spark.read.csv(f"{output}/named_price_list.csv", header=True)
+    assert dict(named.select("modified_name", "net_weight").collect()) == {"Pad - 01": "2", "Pad - 02": "3"}
+
+
+def test_a_missing_table_is_named(tmp_path, output):
+    with pytest.raises(SystemExit, match="shop_pages is not at"):
+        cli.main(["catalogue_discovery", "--data", str(tmp_path), "--output", output])
+
+
 @pytest.mark.parametrize("arguments", [["--input", "prices=x"], ["--input", "price_list"], ["--seed", "one"]])
 def test_mistakes_are_refused_before_anything_runs(arguments):
     with pytest.raises(SystemExit):

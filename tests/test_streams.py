@@ -14,7 +14,7 @@ from tests.brute_force import promises
 from tests.brute_force import shop as brute_shop
 from tests.brute_force.tables import load
 from tests.compare import assert_same_rows, rows_of
-from tests.small_shop import START, Shop, item_page, item_url, search_page, search_url, write_rows
+from tests.small_shop import START, STORE, Shop, item_page, item_url, search_page, search_url, write_rows
 from tests.stops import stopped_at
 
 
@@ -58,6 +58,13 @@ def test_a_replayed_batch_is_not_counted_twice(spark, deliver, output):
     assert rows_of(hours) == [("birch", START, 3, 1, 1, 1, 0), ("birch", START + timedelta(hours=1), 1, 0, 0, 0, 1)]
 
 
+def test_a_flood_of_copies_counts_once(spark, built_tables, deliver, output):
+    data = load(built_tables)
+    flood = [data.shop.current[STORE + "list?cat=9"]] * 3000
+    products = shop.stream_listing_products(spark, deliver("shop_pages", data.shop_pages + flood), output)
+    assert_same_rows(products, brute_shop.stream_listing_products(data))
+
+
 def test_a_late_fetch_joins_two_runs(spark, deliver, output):
     log = Shop()
     for minute in (10, 70, 101, 40):
