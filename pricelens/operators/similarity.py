@@ -5,13 +5,11 @@ the Prefix Filtering?", 2012). With words ordered from rare to common, two sets
 words have their first few shared words near the start of both. Those few words are the signature.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import skew_join
-from pricelens.operators.picking import last_by
+from pricelens.operators.picking import first_by, last_by
 from pricelens.sources.scratch import materialize
 
 # Words per signature, with the least and greatest size of a pair's smaller set. More words rule
@@ -24,48 +22,21 @@ MIN_THRESHOLD = 0.4
 # Spark's size estimate overlooks that signatures are many times as large as the table they are made from.
 _NEVER_BROADCAST = "merge"
 
-
-def _rank_words(occurrences: DataFrame) -> DataFrame:
-    """Give each ``word`` a ``word_id`` such that the ids grow with its ``frequency``."""
-    ordered = occurrences.orderBy("frequency", "word")
-    return materialize(ordered.select("word", F.monotonically_increasing_id().alias("word_id")))
-
-
-def _encode_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Turn texts (``id``, ``words``) into sets (``id``, ``size``, sorted ``word_ids``).
-
-    Words outside the vocabulary count towards the size but match nothing. Texts without any word of
-    the vocabulary are left out.
-    """
-    occurrences = texts.select("id", F.array_size("words").alias("size"), "words").select(
-        "id", "size", F.explode("words").alias("word")
-    )
-    return (
-        skew_join(occurrences, vocabulary, ["word"])
-        .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list("word_id")).alias("word_ids"))
-    )
+# A text as a set: the number of its words, and the sorted ids of those that can match.
+_SET = ["size", "word_ids"]
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """All pairs (``left_id`` below ``right_id``) of texts (``id``, ``words``) with enough Jaccard ``similarity``."""
-    least, texts = _exact(threshold), materialize(texts)
+    _check(threshold)
+    texts = materialize(texts)
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
-    sets = materialize(_encode_words(texts, _rank_words(frequencies.where("frequency > 1"))))
+    sets = materialize(_as_sets(texts, frequencies.where("frequency > 1"))).withColumn("floor", F.lit(threshold))
     in_order = F.struct("smaller.size", "smaller.id") < F.struct("larger.size", "larger.id")
-    candidates = _candidates(sets, sets, least, in_order).select(
+    candidates = _candidates(sets, sets, in_order).select(
         F.least("smaller_id", "larger_id").alias("left_id"), F.greatest("smaller_id", "larger_id").alias("right_id")
     )
-    return _verified(candidates, sets, sets, least)
-
-
-def _similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (``left_id``, ``right_id``) of encoded sets whose Jaccard ``similarity`` reaches the threshold."""
-    least = _exact(threshold)
-    left_smaller = _candidates(left, right, least, F.col("smaller.size") <= F.col("larger.size"))
-    right_smaller = _candidates(right, left, least, F.col("smaller.size") < F.col("larger.size"))
-    candidates = left_smaller.toDF("left_id", "right_id").unionByName(right_smaller.toDF("right_id", "left_id"))
-    return _verified(candidates, left, right, least)
+    return _verified(candidates, sets, sets, threshold)
 
 
 def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
@@ -76,6 +47,7 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
     Texts that the other side cannot tell apart are compared once: copies, but also whole families
     that differ only in words which the other side never uses.
     """
+    _check(threshold)
     query = F.struct(*(name for name in queries.columns if name != "words")).alias("query")
     both = queries.select("words", query).unionByName(choices, allowMissingColumns=True)
     texts = materialize(both.withColumn("id", F.monotonically_increasing_id()))
@@ -84,53 +56,85 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
         .groupBy("word")
         .agg(F.count("*").alias("frequency"), F.count_if("is_query").alias("in_queries"))
     )
-    common_words = _rank_words(frequencies.where("in_queries between 1 and frequency - 1"))
-    sets = materialize(_encode_words(texts, common_words).join(texts.drop("words"), "id"))
-
-    alike = ["size", "word_ids"]
+    on_both_sides = frequencies.where("in_queries between 1 and frequency - 1")
+    sets = materialize(_as_sets(texts, on_both_sides).join(texts.drop("words"), "id"))
     families = materialize(
-        sets.groupBy(*alike).agg(
+        sets.groupBy(*_SET).agg(
             F.min("id").alias("id"),
             F.count("query").alias("n_queries"),
             F.count("label").alias("n_choices"),
             F.min("label").alias("label"),
         )
     )
-    asked, offered = families.where("n_queries > 0"), families.where("n_choices > 0")
-    # Nothing can beat a choice with exactly the query's words, so such queries need no search.
-    has_twin = (F.col("n_choices") > 0) & (F.col("size") == F.array_size("word_ids"))
-    twins = asked.where(has_twin).select(F.col("id").alias("left_id"), F.col("id").alias("right_id"), F.lit(1.0))
-    pairs = _similar_between(asked.where(~has_twin).select("id", *alike), offered.select("id", *alike), threshold)
+    offered = families.where("n_choices > 0").withColumn("floor", F.lit(threshold))
+    asked = materialize(_with_floor(families.where("n_queries > 0"), offered, threshold))
+
+    asked_smaller = _candidates(asked, offered, F.col("smaller.size") <= F.col("larger.size"))
+    offered_smaller = _candidates(offered, asked, F.col("smaller.size") < F.col("larger.size"))
+    candidates = asked_smaller.toDF("left_id", "right_id").unionByName(offered_smaller.toDF("right_id", "left_id"))
     levels = (
-        pairs.union(twins)
+        _verified(candidates, asked, offered, threshold)
         .join(offered.select(F.col("id").alias("right_id"), "label", "n_choices"), "right_id")
         .groupBy(F.col("left_id").alias("id"), "similarity")
         .agg(F.min("label").alias("label"), F.sum("n_choices").alias("n_best"))
     )
-    best = last_by(levels, ["id"], "similarity").join(asked.select("id", *alike), "id").drop("id")
-    asking = sets.where(F.col("query").isNotNull()).select("query.*", *alike)
-    return skew_join(asking, best, alike).drop(*alike)
+    best = last_by(levels, ["id"], "similarity").join(asked.select("id", *_SET), "id").drop("id")
+    asking = sets.where(F.col("query").isNotNull()).select("query.*", *_SET)
+    return skew_join(asking, best, _SET).drop(*_SET)
 
 
-def _exact(threshold: float) -> Fraction:
+def _check(threshold: float) -> None:
     if not MIN_THRESHOLD <= threshold <= 1:
         raise ValueError(f"the similarity threshold must lie between {MIN_THRESHOLD} and 1")
-    return Fraction(threshold).limit_denominator(10_000)
 
 
-def _share_of(size: Column, share: Fraction) -> Column:
-    """The least whole number that is at least that share of the size."""
-    return F.ceil(size.cast("bigint") * share.numerator / share.denominator).cast("int")
+def _as_sets(texts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Turn texts (``id``, ``words``) into sets, with word ids that grow with the word's ``frequency``.
+
+    Words without a frequency count towards the size but match nothing; a text of only such words is left out.
+    """
+    rare_first = frequencies.orderBy("frequency", "word")
+    vocabulary = materialize(rare_first.select("word", F.monotonically_increasing_id().alias("word_id")))
+    sized = texts.withColumn("size", F.array_size("words"))
+    return (
+        skew_join(sized.select("id", "size", F.explode("words").alias("word")), vocabulary, ["word"])
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list("word_id")).alias("word_ids"))
+    )
+
+
+def _jaccard(left: Column, right: Column) -> Column:
+    shared = F.array_size(F.array_intersect(left["word_ids"], right["word_ids"]))
+    return shared / (left["size"] + right["size"] - shared)
+
+
+def _with_floor(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """Give each query a ``floor``: its similarity to a first guess, below which no choice need be looked at.
+
+    The guess is a choice with the same words, or else with the same rarest word. In a large family of
+    names that differ in a model number, that keeps a query from being paired with the whole family.
+    """
+    keyed = {"rarest": F.get("word_ids", 0), "set": F.struct(*_SET)}
+    guesses = first_by(offered.withColumns(keyed).select("rarest", F.col("set").alias("guess")), ["rarest"], "guess")
+    guess = F.when(F.col("n_choices") > 0, F.col("set")).otherwise(F.col("guess"))
+    floor = F.greatest(_jaccard(F.col("set"), guess), F.lit(threshold))
+    return skew_join(asked.withColumns(keyed), guesses, ["rarest"], "left").select("id", *_SET, floor.alias("floor"))
+
+
+def _at_least(words: Column) -> Column:
+    """A number of words rounded up, but never for the sake of a rounding error."""
+    return F.ceil(words - 1e-6).cast("int")
 
 
-def _candidates(smaller: DataFrame, larger: DataFrame, least: Fraction, in_order: Column) -> DataFrame:
-    """The pairs that share a signature and have enough words left behind it, possibly repeated."""
-    size = F.col("size")
-    fewest_shared = _share_of(size, least)
+def _candidates(smaller: DataFrame, larger: DataFrame, in_order: Column) -> DataFrame:
+    """The pairs that share a signature and can still reach the ``floor`` of both sets, possibly repeated."""
+    size, floor = F.col("size"), F.col("floor")
+    fewest_shared = _at_least(size * floor)
     # Against a set at least as large, more of a set's words must be shared, so it needs fewer signatures.
-    few = _signatures(smaller, _share_of(size, 2 * least / (1 + least)), size, "smaller")
+    few = _signatures(smaller, _at_least(2 * size * floor / (1 + floor)), size, "smaller")
     many = _signatures(larger, fewest_shared, fewest_shared, "larger")
-    needed = _share_of(F.col("smaller.size") + F.col("larger.size"), least / (1 + least))
+    common_floor = F.greatest("smaller.floor", "larger.floor")
+    needed = _at_least((F.col("smaller.size") + F.col("larger.size")) * common_floor / (1 + common_floor))
     return (
         skew_join(many, few, ["signature"])
         .where(in_order & (F.least("smaller.reach", "larger.reach") >= needed))
@@ -161,17 +165,16 @@ def _signatures(sets: DataFrame, fewest_shared: Column, smallest_partner: Column
         rows = rows.withColumn("position", F.explode(choices.otherwise(F.array("position"))))
         rows = rows.withColumn("signature", extended.otherwise(F.col("signature")))
     reach = F.col("length") + F.array_size("word_ids") - F.col("position") - 1
-    return rows.select("signature", F.struct("id", "size", reach.alias("reach")).alias(set_as)).hint(_NEVER_BROADCAST)
+    about_set = F.struct("id", "size", "floor", reach.alias("reach"))
+    return rows.select("signature", about_set.alias(set_as)).hint(_NEVER_BROADCAST)
 
 
-def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.distinct()
     for side, sets in (("left", left), ("right", right)):
-        words = sets.select(F.col("id").alias(f"{side}_id"), F.struct("size", "word_ids").alias(side))
-        pairs = pairs.join(words, f"{side}_id")
-    shared = F.array_size(F.array_intersect("left.word_ids", "right.word_ids"))
-    similarity = shared / (F.col("left.size") + F.col("right.size") - shared)
-    return pairs.where(similarity >= float(least)).select("left_id", "right_id", similarity.alias("similarity"))
+        pairs = pairs.join(sets.select(F.col("id").alias(f"{side}_id"), F.struct(*_SET).alias(side)), f"{side}_id")
+    similarity = _jaccard(F.col("left"), F.col("right"))
+    return pairs.where(similarity >= threshold).select("left_id", "right_id", similarity.alias("similarity"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:

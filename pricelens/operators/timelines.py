@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.times import HOUR, period_no
-from pricelens.sources.fetch_log import FETCH_ORDER
+from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.scratch import materialize
 
 

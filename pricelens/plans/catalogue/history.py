@@ -8,8 +8,7 @@ from pricelens.functions.text import is_available
 from pricelens.operators.joins import skew_join
 from pricelens.operators.timelines import in_sequence
 from pricelens.plans.catalogue.store import AMOUNTS, has_product_field, typed_prices
-from pricelens.schemas import NUMBER, PRODUCT_FIELDS, TEXT, TIME, schema
-from pricelens.sources.fetch_log import FETCH_ORDER
+from pricelens.schemas import FETCH_ORDER, NUMBER, PRODUCT_FIELDS, TEXT, TIME, schema
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stores import AppendStore, SnapshotStore
 from pricelens.sources.tables import Inputs, Tables

@@ -9,8 +9,7 @@ from pricelens.operators.joins import skew_join
 from pricelens.operators.picking import last_by
 from pricelens.plans.catalogue.discovery import DISCOVERY_PLACES, Discovery
 from pricelens.plans.catalogue.store import has_product_field
-from pricelens.schemas import PRODUCT_FIELDS
-from pricelens.sources.fetch_log import FETCH_ORDER
+from pricelens.schemas import FETCH_ORDER, PRODUCT_FIELDS
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import Inputs, Tables
 

@@ -9,8 +9,8 @@ from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.picking import last_by
 from pricelens.operators.sampling import sample_rows
 from pricelens.plans.current_rows import product_numbers
-from pricelens.schemas import TEXT, schema
-from pricelens.sources.fetch_log import FETCH_ORDER, FetchLog, missing_page_reason
+from pricelens.schemas import FETCH_ORDER, TEXT, schema
+from pricelens.sources.fetch_log import FetchLog, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sites import LOOKUP_SITE, Site
 from pricelens.sources.stores import SnapshotStore

@@ -8,7 +8,8 @@ from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.joins import skew_join
 from pricelens.operators.sampling import sample_per_group
 from pricelens.plans.current_rows import distinct_skus
-from pricelens.sources.fetch_log import FETCH_ORDER, FetchLog, is_answered, missing_page_reason
+from pricelens.schemas import FETCH_ORDER
+from pricelens.sources.fetch_log import FetchLog, is_answered, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_csv, write_table
 from pricelens.sources.sites import Sites

@@ -13,7 +13,8 @@ from pricelens.functions.places import Step, elements
 from pricelens.functions.text import amount, positive
 from pricelens.operators.joins import skew_join
 from pricelens.operators.picking import last_by
-from pricelens.sources.fetch_log import FETCH_ORDER, PRICE_PLACES, FetchLog, page_price
+from pricelens.schemas import FETCH_ORDER
+from pricelens.sources.fetch_log import PRICE_PLACES, FetchLog, page_price
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.tables import Inputs, Tables

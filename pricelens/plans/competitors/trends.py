@@ -10,7 +10,8 @@ from pricelens.operators.picking import last_by
 from pricelens.operators.timelines import as_of, in_sequence
 from pricelens.plans.competitors.offers import priced_searches
 from pricelens.plans.current_rows import distinct_skus
-from pricelens.sources.fetch_log import FETCH_ORDER, PRICE_PLACES, FetchLog, page_price
+from pricelens.schemas import FETCH_ORDER
+from pricelens.sources.fetch_log import PRICE_PLACES, FetchLog, page_price
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.tables import Inputs, Tables

@@ -9,7 +9,8 @@ from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.joins import hot_keys, skew_join
 from pricelens.operators.timelines import in_sequence
 from pricelens.plans.current_rows import distinct_skus, product_numbers
-from pricelens.sources.fetch_log import FETCH_ORDER, FetchLog, missing_page_reason
+from pricelens.schemas import FETCH_ORDER
+from pricelens.sources.fetch_log import FetchLog, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import LOOKUP_SITE

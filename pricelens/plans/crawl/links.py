@@ -8,7 +8,8 @@ from pricelens.operators.graphs import breadth_first, chain_ends, page_rank
 from pricelens.operators.joins import skew_join
 from pricelens.operators.picking import last_by
 from pricelens.plans.catalogue.discovery import HOME_SUFFIX
-from pricelens.sources.fetch_log import FETCH_ORDER, PRICE_PLACES, FetchLog, page_price
+from pricelens.schemas import FETCH_ORDER
+from pricelens.sources.fetch_log import PRICE_PLACES, FetchLog, page_price
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import Inputs, Tables
 

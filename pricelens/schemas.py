@@ -41,6 +41,9 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
         raise MissingColumns(f"{what} lacks the columns {', '.join(missing)}")
 
 
+# Fetches are ordered by their time, and within one instant by their id.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 CATEGORY = ("category_name", "sub_category")
 LISTING = (*CATEGORY, "product_name")
 PRODUCT_FIELDS = ("msrp_price", "our_price", "your_price", "stock_status")

@@ -14,8 +14,7 @@ from pricelens.functions.text import amount, is_filled
 from pricelens.operators.extraction import extract
 from pricelens.operators.picking import last_by
 from pricelens.profiles import LOGIN_NOTICE, InvalidProfile, Profile
-
-FETCH_ORDER = ("fetched_at", "fetch_id")
+from pricelens.schemas import FETCH_ORDER
 
 # The places in which a competitor's page may show its price, by precedence.
 PRICE_PLACES = ("lookup_price", "item_price", "tag_price")

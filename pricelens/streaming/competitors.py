@@ -11,8 +11,8 @@ from pricelens.plans.competitors.trends import price_observations
 from pricelens.plans.crawl.failures import is_server_error, is_throttled
 from pricelens.plans.current_rows import distinct_skus, price_entries
 from pricelens.plans.matching.hits import IDENTIFIERS, PAIR
-from pricelens.schemas import NUMBER, TEXT, TIME, schema
-from pricelens.sources.fetch_log import FETCH_ORDER, is_answered
+from pricelens.schemas import FETCH_ORDER, NUMBER, TEXT, TIME, schema
+from pricelens.sources.fetch_log import is_answered
 from pricelens.sources.scratch import materialize
 from pricelens.sources.sites import ITEM_SITE
 from pricelens.sources.stores import SnapshotStore

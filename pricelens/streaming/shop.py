@@ -12,8 +12,7 @@ from pricelens.operators.errors import ERROR, errors_of
 from pricelens.operators.picking import last_by
 from pricelens.plans.catalogue.details import pending_listings
 from pricelens.plans.crawl.links import is_internal
-from pricelens.schemas import LISTING, NUMBER, PRODUCT_FIELDS, TABLES
-from pricelens.sources.fetch_log import FETCH_ORDER
+from pricelens.schemas import FETCH_ORDER, LISTING, NUMBER, PRODUCT_FIELDS, TABLES
 from pricelens.sources.scratch import materialize
 from pricelens.sources.sinks import write_count_report
 from pricelens.sources.stores import AppendStore, SnapshotStore

@@ -165,6 +165,15 @@ def test_best_matches_count_ties_and_whole_families(spark, draw):
     assert_same_rows(found.select("number", "similarity", "label", "n_best"), expected)
 
 
+def test_a_huge_family_of_similar_names_is_not_paired_up(spark):
+    def family(*more):
+        shared = F.lit(["replacement", "hardware", "kit", "steel", "front", "left", *more])
+        return spark.range(100_000).withColumn("words", F.array_append(shared, F.col("id").cast("string")))
+
+    found = similarity.best_matches(family("sale"), family().withColumnRenamed("id", "label"), 0.6)
+    assert found.where("id = label and n_best = 1 and similarity = 7 / 8").count() == 100_000
+
+
 def test_all_codes_one_edit_apart_are_found(spark):
     codes = ["".join(letters) for length in range(6) for letters in product("AB", repeat=length)]
     table = spark.createDataFrame([(code,) for code in codes * 2], "code string")
