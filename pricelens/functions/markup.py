@@ -6,41 +6,49 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.patterns import ESCAPES, QUOTED, to_attribute
+from pricelens.functions.patterns import ESCAPES, LEVELS, OPENING_TAG, QUOTED, shallow_markup, to_attribute
 from pricelens.functions.text import ColumnOrName, column, first_group, let
 
-_TAG = rf"<(?:[!?]|/?[A-Za-z])(?:[^>=]++|=\s*+{QUOTED}?+)*+>"
+_TAG = rf"<(?:[!?]|/?[A-Za-z])(?:[^>=]++|=\s*+{QUOTED}?+)*+(?:>|\z)"
 _COMMENT_OR_CODE = r"(?is:<!--.*?(?:-->|\z)|<(?<code>script|style)[\s/>](?:[^<]+|<(?!/\k<code>))*+[^>]*>?)"
 _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 
-# Text and tags up to the first comment, script, style, or angle bracket that delimits no tag.
-_PLAIN_MARKUP = (
+# Text, then a tag that opens no comment, script or style and has no angle bracket within.
+_UP_TO_PLAIN_TAG = (
     r"(?:[^<]*<(?:/|(?!!--|(?i:script|style)[\s/>])[!A-Za-z])"
-    r"""(?>[^<>"']*)(?:>|(?:"[^<>"]*"[^<>"']*|'[^<>']*'[^<>"']*)++>))*+[^<]*+"""
+    r"""(?>[^<>"']*)(?:>|(?:"[^<>"]*"[^<>"']*|'[^<>']*'[^<>"']*)++>))"""
 )
+_PLAIN_MARKUP = f"{_UP_TO_PLAIN_TAG}*+[^<]*+"
 
 
 def tidy(html: ColumnOrName) -> Column:
     """Bring a page into the form that the search for elements relies on.
 
     Comments, scripts and styles shrink to ``<!>``, which still separates the texts around it.
-    Angle brackets remain only as the delimiters of tags, and all entities but the five that
-    protect markup are decoded.
+    Angle brackets remain only as the delimiters of tags, the tags of a very deep page are marked
+    with their depth, and all entities but the five that protect markup are decoded.
     """
 
-    def is_not_plain(page: Column) -> Column:
-        return ~page.rlike(rf"\A{_PLAIN_MARKUP}\z")
+    def is_not(pattern: str) -> Callable[[Column], Column]:
+        return lambda page: ~page.rlike(rf"\A{pattern}\z")
 
     def make_plain(page: Column) -> Column:
-        masked = F.regexp_replace(page, rf"\G({_PLAIN_MARKUP}){_COMMENT_OR_CODE}", "$1<!>")
-        return _where_needed(masked, is_not_plain, _make_plain_by_token)
+        # The quick pass stops at the first stray bracket. A comment added at the end shows whether it got through.
+        masked = F.regexp_replace(F.concat(page, F.lit("<!---->")), rf"\G({_PLAIN_MARKUP}){_COMMENT_OR_CODE}", "$1<!>")
+        return _where_needed(masked, lambda text: text.endswith("-->"), _make_plain_by_token)
 
-    return _where_needed(_where_needed(column(html), is_not_plain, make_plain), has_entities, _decode_entities)
+    def repair_tags(page: Column) -> Column:
+        plain = _where_needed(page, is_not(_PLAIN_MARKUP), make_plain)
+        return _where_needed(plain, is_not(shallow_markup()), _mark_depth)
+
+    too_few_tags_to_be_deep = f"{_UP_TO_PLAIN_TAG}{{0,{2 * LEVELS}}}+[^<]*+"
+    page = _where_needed(column(html), is_not(too_few_tags_to_be_deep), repair_tags)
+    return _where_needed(page, has_entities, _decode_entities)
 
 
 def has_entities(html: Column) -> Column:
     """Whether the markup may hold an entity other than ``&amp;``, and so spell a text in other ways."""
-    return html.contains("&") & F.replace(html, F.lit("&amp;")).contains("&")
+    return html.contains("&") & html.rlike("&(?!amp;)")
 
 
 def _where_needed(page: Column, needed: Callable[[Column], Column], repair: Callable[[Column], Column]) -> Column:
@@ -63,15 +71,47 @@ def _decode_entities(page: Column) -> Column:
     """Replace entities by their characters, and escape each ampersand that starts none."""
 
     def decode(token: Column) -> Column:
-        character = F.when(token.startswith("&#"), _numbered_character(token))
-        return F.when(~token.startswith("&"), token).otherwise(
-            _escape(F.coalesce(character, F.try_element_at(_named_characters(), token), token))
+        character = F.when(token.startswith("&#"), _numbered_character(token)).when(
+            token != "&", F.try_element_at(_named_characters(), token)
         )
+        return F.when(token.startswith("&"), _escape(F.coalesce(character, token))).otherwise(token)
 
     tokens = F.regexp_extract_all(page, F.lit(f"[^&](?:[^&]+|&amp;)*+|{_ENTITY}|&"), 0)
     return F.array_join(F.transform(tokens, decode), "")
 
 
+def _mark_depth(page: Column) -> Column:
+    """Append ``~1`` to the names of tags below the first ``LEVELS`` levels, ``~2`` below as many more, and so on.
+
+    A page with more start tags than end tags, or fewer, has no true depths and stays as it is.
+    """
+    tokens = F.split(page, "(?=<)")
+
+    def step(token: Column) -> Column:
+        return F.when(token.startswith("</"), -1).when(token.rlike(rf"(?i)\A{OPENING_TAG}"), 1).otherwise(0)
+
+    def marked(token: Column, depth_after: Column) -> Column:
+        stretch = F.floor(F.least(depth_after, depth_after - step(token)) / LEVELS)
+        with_mark = F.regexp_replace(token, F.lit(r"\A</?[^\s/>]+"), F.concat(F.lit("$0~"), stretch.cast("string")))
+        return F.when((stretch > 0) & (step(token) != 0), with_mark).otherwise(token)
+
+    def marked_if_balanced(steps: Column) -> Column:
+        is_balanced = F.aggregate(steps, F.lit(0), lambda depth, change: depth + change) == 0
+        return F.when(is_balanced, F.array_join(F.zip_with(tokens, _running_sums(steps), marked), "")).otherwise(page)
+
+    return let(F.transform(tokens, step), marked_if_balanced)
+
+
+def _running_sums(numbers: Column) -> Column:
+    """By adding the array to itself shifted by 1, 2, 4, ... places; appending sum by sum would be quadratic."""
+
+    def add_shifted(sums: Column, exponent: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2.0, exponent).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, 1, F.array_size(sums)), lambda left, right: left + right)
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(numbers)).cast("int")), numbers, add_shifted)
+
+
 def _named_characters() -> Column:
     """A constant map of HTML's named entities. Spark searches it in order, so the common ones lead."""
     names = sorted(html5, key=lambda name: name2codepoint.get(name[:-1], 0x110000))
@@ -108,9 +148,11 @@ def number_anchors(page: Column) -> Column:
 
     def numbered(piece: Column, index: Column) -> Column:
         serial = F.lpad(index.cast("string"), 10, "0")
-        return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), serial, piece))
+        return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), serial, F.lit(" "), piece))
 
-    return F.array_join(F.transform(F.split(page, r"<[aA](?=[\s/>])"), numbered), "")
+    # Anchors do not nest, so they can do without a mark of their depth, which would upset the order.
+    unmarked = F.replace(F.replace(page, F.lit("</a~"), F.lit("</a ")), F.lit("</A~"), F.lit("</a "))
+    return F.array_join(F.transform(F.split(unmarked, r"<[aA](?=[\s/>~])"), numbered), "")
 
 
 def all_text(element: Column) -> Column:

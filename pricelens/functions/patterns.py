@@ -24,7 +24,8 @@ _VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "l
 ELEMENT = "{element}"
 
 # The commonest tags are let through first, which spares them the comparison with each void element.
-_HAS_CONTENT = rf"(?!<(?!div|td|span)(?:{'|'.join(_VOID_ELEMENTS)})[\s/>])"
+_VOID_NAME = rf"(?!div|td|span)(?:{'|'.join(_VOID_ELEMENTS)})[\s/>]"
+_HAS_CONTENT = f"(?!<{_VOID_NAME})"
 _TO_OWN_TEXT = rf"{_HAS_CONTENT}[^>]*+>{ELEMENT}*+"
 
 # What to capture, in the group ``value``, of the element at which a path has arrived.
@@ -32,27 +33,34 @@ READ_ELEMENT = f"(?<value>{ELEMENT})"
 READ_START_TAG = "(?<value>[^>]*+>)"
 READ_OWN_TEXT = f"{_TO_OWN_TEXT}(?<value>[^<]++)"
 
-_SPELLED_OUT_LEVELS = 10
+# Java patterns cannot recurse, so this many levels of nesting are spelled out. On a page that is deeper,
+# tidying marks the tags of every further stretch of as many levels (``<div~1>``, ``<div~2>``, ...).
+LEVELS = 32
+
+_SELF_CLOSING = r"""[\s"']/"""
+
+# A start tag that has an end tag, without its closing bracket.
+OPENING_TAG = f"{_HAS_CONTENT}<[a-z][^>]*+(?<!{_SELF_CLOSING})"
 
 
 def _element(copy: int) -> str:
     """The element that starts here. One that is never closed is only its start tag.
 
     Only tags of the element's own name are paired, so an unclosed ``<b>`` within does no harm.
-    Java patterns cannot recurse, hence the first levels of nesting are spelled out, which is fast.
-    Below them a slower loop is exact at any depth: each start tag looks ahead to claim the next
-    unclaimed end tag, and the group ``rest`` holds the text that follows the latest claim.
     """
-    name, at_entry, at_claim = rf"\k<name{copy}>[\s/>]", rf"\k<entry{copy}>\z", rf"\k<rest{copy}>\z"
-    seek = rf"(?:(?!{at_entry}).*?(?={at_claim}))?+.*?(?=</{name})"
-    # First seek, then capture. A group must be written before it is referred to, hence the two turns.
-    claim = rf"(?:</{name}(?<rest{copy}>.*+)|{seek}){{2}}+"
-    nested = rf"(?=<{name})(?=(?<entry{copy}>.*+))(?>(?=<{name})(?={claim})<(?:(?!<{name}|{at_claim}).)*+)++"
-    for _ in range(_SPELLED_OUT_LEVELS):
-        content = rf"(?:[^<]+|<(?!/?{name})|{nested})*+"
+    same_name, nested = rf"/?\k<name{copy}>[\s/>]", "(?!)"
+    for _ in range(LEVELS):
+        content = rf"(?:[^<]+|<(?!{same_name})|{nested})*+"
         nested = rf"<(?!/){content}</"
-    start_tag = rf"""{_HAS_CONTENT}<(?<name{copy}>[a-z][^\s/>]*+)[^>]*+(?<![\s"']/)"""
-    return rf"(?>{start_tag}{content}</[^>]*+>|<[^/][^>]*+>)"
+    return rf"(?>(?=<(?<name{copy}>[^\s/>]+)){OPENING_TAG}{content}</[^>]*+>|<[^/][^>]*+>)"
+
+
+def shallow_markup() -> str:
+    """A complete pattern for markup whose tags all pair up within ``LEVELS`` levels."""
+    content = "(?!)"
+    for _ in range(LEVELS):
+        content = f"(?>[^<]*)(?:<(?>!|{_VOID_NAME}|[a-z](?>[^>]*)(?:(?<={_SELF_CLOSING})|{content}</))[^<]*)*+"
+    return f"(?i:{content})"
 
 
 def complete(pattern: str) -> str:
@@ -85,7 +93,7 @@ def to_attribute(name: str) -> str:
 
 def is_named(tag: str) -> str:
     """A test for elements of one name, or with ``*`` of any."""
-    return "(?=<[a-z])" if tag == "*" else rf"(?=<{re.escape(tag)}[\s/>])"
+    return "(?=<[a-z])" if tag == "*" else rf"(?=<{re.escape(tag)}[\s/>~])"
 
 
 def has_attributes(attributes: Mapping[str, str]) -> str:

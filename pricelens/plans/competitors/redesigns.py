@@ -27,7 +27,7 @@ _PAGE = ("site", "url", "fetch_id", "fetched_at", "earlier_price")
 
 def _places_of(start_tag: Column) -> Column:
     """The one-step places that accept an element, each as the JSON that a profile would hold."""
-    tag = F.lower(F.regexp_extract(start_tag, r"<([^\s/>]+)", 1)).alias("tag")
+    tag = F.lower(F.regexp_extract(start_tag, r"<([^\s/>~]+)", 1)).alias("tag")
 
     def place(*conditions: Column) -> Column:
         return F.to_json(F.struct(F.array(F.struct(tag, *conditions)).alias("path"), F.lit("all_text").alias("read")))
