@@ -33,7 +33,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     names = [re.sub("[^a-z0-9]+", "_", header.lower()).strip("_") for header in rows.columns]
     names = [SYNONYMS.get(name, name) for name in names]
     texts = [field.name for field in schema if field.dataType == TEXT]
-    if len(names) == len(texts) and all(name == text or name not in texts for name, text in zip(names, texts)):
+    contradicts_order = any(name in schema.names and name != text for name, text in zip(names, texts))
+    if len(names) == len(texts) and not contradicts_order:
         names = texts
     require_columns(names, texts, path)
 

@@ -17,7 +17,7 @@ from pricelens.sources.csv_tables import is_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.stores import AppendStore, UpsertStore
+from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Inputs, Tables
 
 # Unless told otherwise, a backlog is cut into this many batches, or more if they would be larger than this.
@@ -64,14 +64,14 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         """A table as a stream.
 
-        A folder of Parquet files is watched where it is. Any other input cannot grow; it is split
-        into files once, so that it too is worked off in batches.
+        A folder of Parquet files is watched where it is. Of any other input, the rows with a new id
+        are split into files, so that it too is worked off in batches.
         """
         source, schema, rows = self.tables.source(table), schemas.TABLES[table], self.tables.read(table)
         if not self._is_watched(table):
             backlog = AppendStore(self.spark, f"{self._progress}/backlog", schema)
-            if not backlog.exists():
-                backlog.append(rows, rows_per_file=ceil(rows.count() / (_MIN_BATCHES * self._cores)))
+            new_rows = rows.join(backlog.read(), schema.names[0], "left_anti")
+            backlog.append(new_rows, rows_per_file=ceil(rows.count() / (_MIN_BATCHES * self._cores)))
             source, rows = backlog.path, backlog.read()
         default_size = min(ceil(len(rows.inputFiles()) / _MIN_BATCHES), _MAX_FILES_PER_CORE * self._cores)
         reader = self.spark.readStream.schema(schema).options(
@@ -88,12 +88,13 @@ class StreamJob:
         step = len(files) // (_MAX_FILES_PER_CORE * self._cores)
         if step <= 1 or not self._is_watched(table):
             return rows
-        reader = self.spark.read.schema(rows.schema).option("basePath", self.tables.source(table))
-        return reader.parquet(*map(unquote, files[::step]))
+        return self.spark.read.schema(rows.schema).parquet(*map(unquote, files[::step]))
 
     def _is_watched(self, table: str) -> bool:
         source = self.tables.source(table)
-        return isinstance(source, str) and not is_csv(source) and not Location(self.spark, source).is_file()
+        if not isinstance(source, str) or is_csv(source) or Location(self.spark, source).is_file():
+            return False
+        return not SnapshotStore(self.spark, source, schemas.TABLES[table]).exists()
 
     def log(self, table: str) -> FetchLog:
         """``shop_pages`` or ``rival_pages`` as a stream."""

@@ -15,6 +15,7 @@ from pricelens.plans.matching import hits
 from pricelens.plans.price_list import names, updates
 from pricelens.profiles import InvalidProfile
 from pricelens.schemas import PRICE_LINE, PRODUCT, TABLES, MissingColumns
+from pricelens.sources import fetch_log
 from pricelens.sources.deliveries import LOADED_FILES, QUARANTINE
 from pricelens.sources.stores import AppendStore, SnapshotStore
 from pricelens.sources.tables import Tables
@@ -78,6 +79,17 @@ def test_a_stopped_detail_scrape_appends_only_what_is_missing(spark, built_table
     assert {reason for *_, reason in written("errors")} == {"null_url", "login_failed", "not_fetched", "no_good_fetch"}
 
 
+def test_a_work_list_too_long_to_broadcast_gives_the_same_records(spark, built_tables, data, monkeypatch):
+    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_URLS", 0)
+    assert_same_rows(details.product_detail_scrape(spark, built_tables), shop.product_detail_scrape(data))
+
+
+def test_a_very_long_listing_is_expanded_whole(spark):
+    listings = spark.createDataFrame([("u", 25_001), ("none", 0)], "listing_url string, page_count bigint")
+    urls = {row.page_url for row in discovery.numbered_pages(listings).collect()}
+    assert urls == {f"u&page={number}" for number in range(1, 25_002)}
+
+
 def test_without_a_store_everything_is_pending(spark, built_tables, data):
     inputs = {"catalogue_rows": f"{built_tables}/catalogue_rows.parquet"}
     assert_same_rows(details.pending_product_urls(spark, inputs), data.catalogue_rows)
@@ -217,6 +229,13 @@ def test_a_second_merge_changes_nothing(spark, built_tables, output, job, table,
     assert_same_rows(SnapshotStore(spark, f"{output}/{table}", schema).read(), kept)
 
 
+def test_a_merged_price_list_can_feed_the_next_job(spark, built_tables, output):
+    merged = updates.price_list_upsert(spark, built_tables, output)
+    named = names.unique_product_names(spark, {"price_list": f"{output}/merged_price_list"})
+    assert_same_rows(named.select(PRICE_LINE.names), merged.select(PRICE_LINE.names))
+    assert named.select("line_no").distinct().count() == merged.count()
+
+
 def test_compaction_writes_one_file_per_category(spark, built_tables, data, output, written):
     files = store.product_store_compaction(spark, built_tables, output).inputFiles()
     categories = {record.category_name for record in data.records.values()}

@@ -44,7 +44,7 @@ def test_a_catalogue_csv_is_latin_1_and_its_header_is_never_data(spark, tmp_path
 
 
 def test_missing_columns_are_refused(spark, tmp_path):
-    (tmp_path / "prices.csv").write_text("BRAND,DESCRIPTION\nAcme,Pad\n")
+    (tmp_path / "prices.csv").write_text("BRAND,PRICE,DESCRIPTION\nAcme,1.50,Pad\n")
     spark.range(1).write.parquet(str(tmp_path / "other"))
     for source in (tmp_path / "prices.csv", spark.range(1)):
         with pytest.raises(MissingColumns, match="oemsku"):
@@ -59,6 +59,10 @@ def test_a_missing_store_counts_as_empty(spark, tmp_path):
         assert rows.isEmpty() and rows.schema == TABLES["product_rows"]
 
 
+def test_a_store_named_by_a_glob_is_not_missing(spark, built_tables):
+    assert not Tables(spark, {"product_rows": f"{built_tables}/product_r*"}).read_or_empty("product_rows").isEmpty()
+
+
 def test_an_append_is_whole_or_absent(spark, output):
     store = AppendStore(spark, output, IDS)
     store.append(spark.range(2))

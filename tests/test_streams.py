@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from pricelens.operators.errors import ERROR
+from pricelens.plans.crawl.archive import archive_fetches
 from pricelens.schemas import TABLES
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
+from pricelens.sources.tables import Tables
 from pricelens.streaming import competitors, shop
 from tests.brute_force import competitors as brute_rivals
 from tests.brute_force import promises
@@ -101,6 +103,20 @@ def test_neither_a_replay_nor_a_second_delivery_repeats_a_product(spark, built_t
     assert_same_rows(errors, [("detail", url, "login_failed") for url in failed])
 
 
+def test_the_archive_can_be_watched(spark, built_tables, output):
+    archive_fetches(Tables(spark, built_tables).read("rival_pages"), f"{output}/archive")
+    prices = competitors.stream_latest_competitor_price(spark, {"rival_pages": f"{output}/archive"}, output)
+    assert_same_rows(prices, brute_rivals.stream_latest_competitor_price(load(built_tables)))
+
+
+def test_a_table_that_is_replaced_by_a_longer_one_is_taken_up_where_it_ended(spark, built_tables, tmp_path, output):
+    store = SnapshotStore(spark, str(tmp_path / "products"), TABLES["product_rows"])
+    for n_rows in (3, 5):
+        store.publish(Tables(spark, built_tables).read("product_rows").orderBy("line_no").limit(n_rows))
+        counts = shop.stream_insights_report(spark, {"product_rows": store.path}, output, files_per_batch=10)
+        assert counts.where("category_name is null").first().n_rows == n_rows
+
+
 def test_the_report_follows_a_growing_store(spark, tmp_path, output):
     store = AppendStore(spark, str(tmp_path / "products"), TABLES["product_rows"])
     row = ("Brakes", "Pads", "Pad", "1", None, None, None, "In Stock", "u")
