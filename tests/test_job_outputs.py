@@ -203,6 +203,7 @@ def test_files_are_loaded_once_even_after_a_stop(spark, built_tables, data, outp
 def test_price_files_are_taken_from_a_folder_as_they_come(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    # Made up for the test, with a byte that is not UTF-8.
     (inbox / "march.csv").write_bytes(b"OEMSKU,BRAND\n007,A\xff\n")
     updates.price_file_load(spark, {}, output, files=str(inbox))
     (inbox / "april.csv").write_bytes(b"BRAND,DESCRIPTION,COST,PRICE\nA,x,1,2\n")
