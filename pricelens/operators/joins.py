@@ -20,13 +20,14 @@ def _bucket(keys: Sequence[str]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The buckets of the keys that would overload a partition, each with the number of salts that its share needs."""
-    counts = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") >= MIN_HOT_ROWS).collect())
+    buckets, sizes = rows.groupBy(_bucket(keys)).count().toArrow().columns
+    counts = dict(zip(buckets.to_pylist(), sizes.to_pylist()))
     partitions, total = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(counts.values())
     least_share = max(1 / (4 * partitions), 8 / _BUCKETS)
     return {
         bucket: ceil(count / total * partitions * _SALTS_PER_PARTITION)
         for bucket, count in counts.items()
-        if count / total >= least_share
+        if count >= MIN_HOT_ROWS and count / total >= least_share
     }
 
 
