@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricelens.functions.patterns import ESCAPES, LEVELS, OPENING_TAG, QUOTED, shallow_markup, to_attribute
-from pricelens.functions.text import ColumnOrName, column, first_group, let
+from pricelens.functions.text import ColumnOrName, column, first_group, let, running_sums
 
 _TAG = rf"<(?:[!?]|/?[A-Za-z])(?:[^>=]++|=\s*+{QUOTED}?+)*+(?:>|\z)"
 _COMMENT_OR_CODE = r"(?is:<!--.*?(?:-->|\z)|<(?<code>script|style)[\s/>](?:[^<]+|<(?!/\k<code>))*+[^>]*>?)"
@@ -43,14 +43,22 @@ def tidy(html: ColumnOrName) -> Column:
 
     too_few_tags_to_be_deep = f"{_UP_TO_PLAIN_TAG}{{0,{2 * LEVELS}}}+[^<]*+"
     page = _where_needed(column(html), is_not(too_few_tags_to_be_deep), repair_tags)
-    return _where_needed(page, has_entities, _decode_entities)
+    return _where_needed(page, _has_entities, _decode_entities)
 
 
-def has_entities(html: Column) -> Column:
-    """Whether the markup may hold an entity other than ``&amp;``, and so spell a text in other ways."""
+def _has_entities(html: Column) -> Column:
     return html.contains("&") & html.rlike("&(?!amp;)")
 
 
+def may_disguise(html: Column, text: str) -> Column:
+    """Whether the markup may hold an entity for one of the text's characters, and so spell it in another way."""
+    names = [name for name, spelled in html5.items() if set(spelled) & set(text)]
+    decimals, hexadecimals = ("|".join(format(ord(char), base) for char in sorted(set(text))) for base in "dx")
+    # Beyond ASCII, several numbers can stand for one character.
+    numbers = f"#(?:0*+(?:{decimals})(?![0-9])|(?i:x0*+(?:{hexadecimals})(?![0-9a-f])))" if text.isascii() else "#"
+    return html.contains("&") & html.rlike(f"&(?:{'|'.join([numbers, *names])})")
+
+
 def _where_needed(page: Column, needed: Callable[[Column], Column], repair: Callable[[Column], Column]) -> Column:
     """Apply a costly repair only to the pages that need it."""
     return let(page, lambda text: F.when(needed(text), repair(text)).otherwise(text))
@@ -81,35 +89,42 @@ def _decode_entities(page: Column) -> Column:
 
 
 def _mark_depth(page: Column) -> Column:
-    """Append ``~1`` to the names of tags below the first ``LEVELS`` levels, ``~2`` below as many more, and so on.
+    """Append ``~1``, ``~2``, ... to the names of paired tags, a new number after every ``LEVELS`` of the same name.
 
-    A page with more start tags than end tags, or fewer, has no true depths and stays as it is.
+    Tags are paired and levels are counted per name, so a tag without its partner harms no other element.
     """
-    tokens = F.split(page, "(?=<)")
 
-    def step(token: Column) -> Column:
-        return F.when(token.startswith("</"), -1).when(token.rlike(rf"(?i)\A{OPENING_TAG}"), 1).otherwise(0)
+    def tag(token: Column, position: Column) -> Column:
+        step = F.when(token.startswith("</"), -1).when(token.rlike(rf"(?i)\A{OPENING_TAG}"), 1).otherwise(0)
+        name = F.lower(F.regexp_extract(token, r"\A</?([^\s/>]*)", 1))
+        return F.struct(name.alias("name"), position.alias("position"), step.alias("step"), token.alias("token"))
 
-    def marked(token: Column, depth_after: Column) -> Column:
-        stretch = F.floor(F.least(depth_after, depth_after - step(token)) / LEVELS)
-        with_mark = F.regexp_replace(token, F.lit(r"\A</?[^\s/>]+"), F.concat(F.lit("$0~"), stretch.cast("string")))
-        return F.when((stretch > 0) & (step(token) != 0), with_mark).otherwise(token)
+    def is_deep(tags: Column) -> Column:
+        def climb(closed: Column, step: Column) -> Column:
+            return F.when(closed > LEVELS, closed).otherwise(F.greatest(closed - step, F.lit(0)))
 
-    def marked_if_balanced(steps: Column) -> Column:
-        is_balanced = F.aggregate(steps, F.lit(0), lambda depth, change: depth + change) == 0
-        return F.when(is_balanced, F.array_join(F.zip_with(tokens, _running_sums(steps), marked), "")).otherwise(page)
+        return F.aggregate(tags["step"], F.lit(0), climb) > LEVELS
 
-    return let(F.transform(tokens, step), marked_if_balanced)
+    def on_level(tag: Column, depth_after: Column) -> Column:
+        level = F.when(tag["step"] != 0, F.least(depth_after, depth_after - tag["step"]))
+        return F.struct(F.struct(tag["name"], level.alias("level")).alias("place"), tag.alias("tag"))
 
+    def marked(by_level: Column) -> Column:
+        def with_mark(own: Column, index: Column) -> Column:
+            # Among the tags of one name and level, an end tag directly follows its start tag.
+            step, token, stretch = own["tag"]["step"], own["tag"]["token"], F.floor(own["place"]["level"] / LEVELS)
+            is_paired = F.get(by_level, index + step)["place"] == own["place"]
+            mark = F.concat(F.lit("$0~"), stretch.cast("string"))
+            new = F.when((stretch != 0) & is_paired, F.regexp_replace(token, F.lit(r"\A</?[^\s/>]+"), mark))
+            return F.struct(own["tag"]["position"], F.coalesce(new, token).alias("token"))
 
-def _running_sums(numbers: Column) -> Column:
-    """By adding the array to itself shifted by 1, 2, 4, ... places; appending sum by sum would be quadratic."""
+        return F.array_join(F.sort_array(F.transform(by_level, with_mark))["token"], "")
 
-    def add_shifted(sums: Column, exponent: Column) -> Column:
-        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2.0, exponent).cast("int")), sums)
-        return F.zip_with(sums, F.slice(shifted, 1, F.array_size(sums)), lambda left, right: left + right)
+    def marked_if_deep(by_name: Column) -> Column:
+        by_level = F.sort_array(F.zip_with(by_name, running_sums(by_name["step"]), on_level))
+        return F.when(is_deep(by_name), let(by_level, marked)).otherwise(page)
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(numbers)).cast("int")), numbers, add_shifted)
+    return let(F.sort_array(F.transform(F.split(page, "(?=<)"), tag)), marked_if_deep)
 
 
 def _named_characters() -> Column:

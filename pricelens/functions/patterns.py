@@ -33,8 +33,8 @@ READ_ELEMENT = f"(?<value>{ELEMENT})"
 READ_START_TAG = "(?<value>[^>]*+>)"
 READ_OWN_TEXT = f"{_TO_OWN_TEXT}(?<value>[^<]++)"
 
-# Java patterns cannot recurse, so this many levels of nesting are spelled out. On a page that is deeper,
-# tidying marks the tags of every further stretch of as many levels (``<div~1>``, ``<div~2>``, ...).
+# Java patterns cannot recurse, so this many levels of nesting are spelled out. Where elements of one name nest
+# deeper, tidying marks the tags of every further stretch of as many levels (``<div~1>``, ``<div~2>``, ...).
 LEVELS = 32
 
 _SELF_CLOSING = r"""[\s"']/"""
@@ -69,9 +69,9 @@ def complete(pattern: str) -> str:
     return re.sub(re.escape(ELEMENT), lambda _: _element(next(copies)), pattern)
 
 
-def value_group(pattern: str) -> int:
-    """The number of the group ``value`` in a complete pattern, all of whose groups are named."""
-    return re.findall(r"\(\?<(\w+)>", pattern).index("value") + 1
+def group_number(pattern: str, name: str = "value") -> int:
+    """The number of a group in a complete pattern, all of whose groups are named."""
+    return re.findall(r"\(\?<(\w+)>", pattern).index(name) + 1
 
 
 def verbatim_parts(text: str) -> list[str]:
@@ -133,3 +133,11 @@ def search(path: str, mark: str | None = None, first_only: bool = False) -> str:
     if mark:
         return complete(rf"{re.escape(mark)}(?is)(?<=(?=<)(?=(?:{path})?)<[^<]{{0,999999999}})[^<]*")
     return complete(rf"(?is)[^<]*+(?><[^<]*)*?(?:(?={path})<{'.*' if first_only else ''}|\z)")
+
+
+def measured_search(path: str) -> str:
+    """Like :func:`search`, but the matches cover the whole text, each ending one character into its element.
+
+    The group ``reach`` spans from the start of that element to the end of its value.
+    """
+    return search(f"(?<reach>{path})")

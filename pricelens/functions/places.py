@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +31,23 @@ def _fits(value: object, pattern: str) -> bool:
 
 def _captured(markup_text: Column, pattern: str) -> Column:
     """The non-empty values that a search pattern captures, in their order."""
-    return F.array_remove(F.regexp_extract_all(markup_text, F.lit(pattern), patterns.value_group(pattern)), "")
+    return F.array_remove(F.regexp_extract_all(markup_text, F.lit(pattern), patterns.group_number(pattern)), "")
+
+
+def _earliest(markup_text: Column, path: str) -> Column:
+    """Of all values that a path captures, the one that begins first. Where elements nest, it may be an inner one's."""
+    pattern = patterns.measured_search(path)
+    groups = {"passed": 0, "reach": patterns.group_number(pattern, "reach"), "value": patterns.group_number(pattern)}
+    matches = F.arrays_zip(*(F.regexp_extract_all(markup_text, F.lit(pattern), n).alias(g) for g, n in groups.items()))
+
+    def advance(so_far: Column, match: Column) -> Column:
+        position = so_far["position"] + F.octet_length(match["passed"])
+        begin = position + F.octet_length(match["reach"]) - F.octet_length(match["value"])
+        found = F.when(match["value"] != "", F.struct(begin.alias("begin"), match["value"].alias("value")))
+        return F.struct(position.alias("position"), F.least(so_far["best"], found).alias("best"))
+
+    start = F.struct(F.lit(0).alias("position"), F.lit(None).cast("struct<begin: int, value: string>").alias("best"))
+    return F.aggregate(matches, start, advance)["best"]["value"]
 
 
 @dataclass(frozen=True)
@@ -103,11 +119,14 @@ class Step:
         """Texts that stand verbatim somewhere in every element that meets the conditions."""
         return self.marks + patterns.verbatim_parts(self.text or "") + (self.having.traces if self.having else [])
 
+    @property
+    def entry(self) -> str:
+        """The test by which a search at any depth finds this step; within a container, never at the container."""
+        return self.test + (r"(?!\A)" if self.anywhere else "")
+
     def search(self, then: str, first_only: bool = False) -> str:
         """The pattern that looks for this step at any depth, and goes on with ``then`` from each element found."""
-        not_the_container = r"(?!\A)" if self.anywhere else ""
-        mark = max(self.marks, key=len, default=None)
-        return patterns.search(self.test + not_the_container + then, mark, first_only)
+        return patterns.search(self.entry + then, max(self.marks, key=len, default=None), first_only)
 
     def take(self, element: Column) -> Column:
         """All elements that this step leads to from the given one, each as its outer HTML."""
@@ -155,9 +174,14 @@ class Place:
         """Whether the value is a string."""
         return _fits(self.read, _TEXT_READS)
 
+    @property
+    def traces(self) -> list[str]:
+        """Texts that stand verbatim on every tidy page that has this place."""
+        return [text for step in self.path for text in step.traces]
+
     def may_be_on(self, page: Column) -> Column:
         """A cheap test that fails for most tidy pages without this place, and for none with it."""
-        return reduce(and_, (page.contains(text) for step in self.path for text in step.traces), page.isNotNull())
+        return reduce(and_, (page.contains(text) for text in self.traces), page.isNotNull())
 
     def value(self, page: Column, page_url: Column) -> Column:
         """The value at this place of a tidy page."""
@@ -168,14 +192,23 @@ class Place:
         return F.when(self.may_be_on(page), self._links(page, page_url)).otherwise(F.array())
 
     def _first(self, page: Column, reading: str) -> Column:
-        """The first value captured. Steps to children are followed by one pattern, without cutting elements out."""
+        """The value that stands first. Steps to children are followed by one pattern, without cutting elements out."""
         last_search = max(index for index, step in enumerate(self.path) if step.anywhere or index == 0)
         step, *to_children = self.path[last_search:]
-        pattern = step.search("".join(child.move for child in to_children) + reading, first_only=True)
+        onward = "".join(child.move for child in to_children) + reading
+        traces = [text for later in self.path[last_search:] for text in later.traces]
+
+        def first_in(text: Column) -> Column:
+            outermost = F.get(_captured(text, step.search(onward, first_only=True)), 0)
+            if self.read == "exists" or not (to_children or self.read == "own_text"):
+                return outermost
+            # A trace that occurs only once leaves room for only one match.
+            is_single = reduce(or_, (F.substring_index(text, trace, 2) == text for trace in traces), F.lit(False))
+            return F.when(is_single, outermost).otherwise(_earliest(text, step.entry + onward))
+
         if last_search == 0:
-            return F.get(_captured(page, pattern), 0)
-        containers = elements(page, self.path[:last_search])
-        return F.get(F.flatten(F.transform(containers, lambda container: _captured(container, pattern))), 0)
+            return first_in(page)
+        return F.get(F.array_compact(F.transform(elements(page, self.path[:last_search]), first_in)), 0)
 
     def _text(self, page: Column) -> Column:
         if self.read == "own_text":

@@ -25,6 +25,19 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def running_sums(numbers: Column) -> Column:
+    """The prefix sums of a non-empty array of integers.
+
+    The array is added to itself shifted by 1, 2, 4, ... places; appending sum by sum would take quadratic time.
+    """
+
+    def add_shifted(sums: Column, exponent: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2.0, exponent).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, 1, F.array_size(sums)), lambda left, right: left + right)
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(numbers)).cast("int")), numbers, add_shifted)
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space, no-break spaces included, at both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

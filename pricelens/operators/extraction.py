@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.markup import has_entities, tidy
+from pricelens.functions.markup import may_disguise, tidy
 from pricelens.functions.places import Place
 
 
@@ -28,8 +28,8 @@ def extract(pages: DataFrame, places: Mapping[str, Place], keep_page: bool = Fal
     A page is tidied only if it can hold one of the places, unless ``keep_page`` asks for the tidy
     ``page`` as a column.
     """
-    html = F.col("html")
-    may_hold_a_place = reduce(or_, [*(place.may_be_on(html) for place in places.values()), has_entities(html)])
+    html, traces = F.col("html"), "".join(trace for place in places.values() for trace in place.traces)
+    may_hold_a_place = reduce(or_, [*(place.may_be_on(html) for place in places.values()), may_disguise(html, traces)])
     pages = pages.withColumn("page", _tidy_html() if keep_page else F.when(may_hold_a_place, _tidy_html())).drop("html")
     if places:
         values = [_value_on_page(place).alias(name) for name, place in places.items()]
