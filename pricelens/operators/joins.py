@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import ColumnOrName
+
 # Keys are counted in this many hash buckets, which bounds what each task shuffles and what is collected.
 _BUCKETS = 65_536
 # Fewer rows than this are never worth spreading.
@@ -14,11 +16,11 @@ MIN_HOT_ROWS = 1_000
 _SALTS_PER_PARTITION = 8
 
 
-def _bucket(keys: Sequence[str]) -> Column:
+def _bucket(keys: Sequence[ColumnOrName]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> dict[int, int]:
     """The buckets of the keys that would overload a partition, each with the number of salts that its share needs."""
     buckets, sizes = rows.groupBy(_bucket(keys)).count().toArrow().columns
     counts = dict(zip(buckets.to_pylist(), sizes.to_pylist()))
@@ -31,6 +33,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def is_hot(keys: Sequence[ColumnOrName], hot: Mapping[int, int]) -> Column:
+    """Whether a row's key is one of those that :func:`hot_keys` found."""
+    return _bucket(keys).isin(*hot)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,8 +61,9 @@ def skew_join(
     keys = list(keys)
     if hot:
         salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        salts = F.when(_bucket(keys).isin(*hot), salts_by_bucket[_bucket(keys)]).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        salts = F.when(is_hot(keys, hot), salts_by_bucket[_bucket(keys)]).otherwise(1)
+        # The partition spreads rows that are equal in every value, and is the same when a task is repeated.
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}

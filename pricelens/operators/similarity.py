@@ -132,7 +132,7 @@ def _candidates(smaller: DataFrame, larger: DataFrame, in_order: Column) -> Data
     fewest_shared = _at_least(size * floor)
     # Against a set at least as large, more of a set's words must be shared, so it needs fewer signatures.
     few = _signatures(smaller, _at_least(2 * size * floor / (1 + floor)), size, "smaller")
-    many = _signatures(larger, fewest_shared, fewest_shared, "larger")
+    many = materialize(_signatures(larger, fewest_shared, fewest_shared, "larger"))
     common_floor = F.greatest("smaller.floor", "larger.floor")
     needed = _at_least((F.col("smaller.size") + F.col("larger.size")) * common_floor / (1 + common_floor))
     return (

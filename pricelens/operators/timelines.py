@@ -1,20 +1,27 @@
 """Operators over the fetches of a key in the order of time.
 
 A window over the whole key would sort all fetches of a hot URL or host in one task. Here windows
-span one hour of one key. What an hour must know of the other hours comes from a second, small
-table with one row per key and hour.
+span one slot of one key: an hour, or a second within an hour that would crowd a task. What a slot
+must know of the others comes from a small table with one row per key and slot.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.times import HOUR, period_no
+from pricelens.operators.joins import hot_keys, is_hot
 from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.scratch import materialize
 
 
+def time_slot(rows: DataFrame, key: str) -> Column:
+    """The first second of the slot that each of the rows falls in."""
+    hour = period_no("fetched_at", HOUR) * HOUR
+    return F.when(is_hot([key, hour], hot_keys(rows, [key, hour])), F.unix_seconds("fetched_at")).otherwise(hour)
+
+
 def in_sequence(observations: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Put each key's observations in fetch order, copies once, and relate them to their neighbours.
 
@@ -23,24 +30,25 @@ def in_sequence(observations: DataFrame, key: str, values: Sequence[str]) -> Dat
         next_at: the ``fetched_at`` of the observation after; null for the last.
         run_no: counts from 1 the runs of consecutive observations with equal values. Null equals null.
     """
-    rows = materialize(observations.distinct()).withColumns(
-        {"_hour": period_no("fetched_at", HOUR), "_seen": F.struct(*FETCH_ORDER, F.struct(*values).alias("values"))}
+    rows = materialize(observations.distinct())
+    rows = rows.withColumns(
+        {"_slot": time_slot(rows, key), "_seen": F.struct(*FETCH_ORDER, F.struct(*values).alias("values"))}
     )
-    within_hour = Window.partitionBy(key, "_hour").orderBy(*FETCH_ORDER)
+    within_slot = Window.partitionBy(key, "_slot").orderBy(*FETCH_ORDER)
     rows = rows.withColumns(
-        {"previous": F.lag("_seen").over(within_hour), "next_at": F.lead("fetched_at").over(within_hour)}
-    ).withColumn("_changes", F.count_if(F.col("previous.values") != F.col("_seen.values")).over(within_hour))
+        {"previous": F.lag("_seen").over(within_slot), "next_at": F.lead("fetched_at").over(within_slot)}
+    ).withColumn("_changes", F.count_if(F.col("previous.values") != F.col("_seen.values")).over(within_slot))
 
-    across_hours = Window.partitionBy(key).orderBy("_hour")
+    across_slots = Window.partitionBy(key).orderBy("_slot")
     opens_run = ~F.col("_before.values").eqNullSafe(F.col("first.values"))
-    runs_so_far = F.sum(opens_run.cast("bigint") + F.col("changes")).over(across_hours)
-    hours = (
-        rows.groupBy(key, "_hour")
+    runs_so_far = F.sum(opens_run.cast("bigint") + F.col("changes")).over(across_slots)
+    slots = (
+        rows.groupBy(key, "_slot")
         .agg(F.min("_seen").alias("first"), F.max("_seen").alias("last"), F.max("_changes").alias("changes"))
-        .withColumns({"_before": F.lag("last").over(across_hours), "_after": F.lead("first").over(across_hours)})
-        .select(key, "_hour", "_before", "_after", (runs_so_far - F.col("changes")).alias("_first_run"))
+        .withColumns({"_before": F.lag("last").over(across_slots), "_after": F.lead("first").over(across_slots)})
+        .select(key, "_slot", "_before", "_after", (runs_so_far - F.col("changes")).alias("_first_run"))
     )
-    return rows.join(hours, [key, "_hour"]).select(
+    return rows.join(slots, [key, "_slot"]).select(
         *observations.columns,
         F.coalesce("previous", "_before").alias("previous"),
         F.coalesce("next_at", "_after.fetched_at").alias("next_at"),
@@ -58,24 +66,25 @@ def as_of(events: DataFrame, states: DataFrame, key: str, state_as: str) -> Data
     both = events.select(key, "fetched_at", F.struct(*events.columns).alias("event")).unionByName(
         states.select(key, "fetched_at", F.struct(*FETCH_ORDER, *details).alias("state")), allowMissingColumns=True
     )
-    timeline = materialize(both.distinct()).withColumn("hour", period_no("fetched_at", HOUR))
+    timeline = materialize(both.distinct())
+    timeline = timeline.withColumn("slot", time_slot(timeline, key))
 
-    earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        timeline.groupBy(key, "hour")
+    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (
+        timeline.groupBy(key, "slot")
         .agg(F.max("state").alias("state"))
         .select(
             key,
-            "hour",
-            F.max("state").over(earlier_hours).alias("carried"),
+            "slot",
+            F.max("state").over(earlier_slots).alias("carried"),
             (F.count("state").over(Window.partitionBy(key)) > 0).alias("has_state"),
         )
         .where("has_state")
     )
-    so_far_this_hour = Window.partitionBy(key, "hour").orderBy("fetched_at")
+    so_far_this_slot = Window.partitionBy(key, "slot").orderBy("fetched_at")
     return (
-        timeline.join(hours, [key, "hour"])
-        .withColumn(state_as, F.coalesce(F.max("state").over(so_far_this_hour), "carried"))
+        timeline.join(slots, [key, "slot"])
+        .withColumn(state_as, F.coalesce(F.max("state").over(so_far_this_slot), "carried"))
         .where(F.col("event").isNotNull())
         .select("event.*", state_as)
     )

@@ -33,11 +33,18 @@ def test_salting_does_not_change_a_join(spark, monkeypatch, how, nulls_match):
     assert_same_rows(joins.skew_join(rows, lookup, ["key"], how, nulls_match), plain.drop(lookup.key))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
+def test_a_key_with_a_tiny_share_of_the_rows_gets_no_salts(spark):
+    rows = spark.range(3_000_000).select(F.greatest("id", F.lit(1000)).alias("key"))
+    assert joins.hot_keys(rows, ["key"]) == {}
+
+
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "identical rows"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, columns):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(600_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = session.range(600_000, numPartitions=64).withColumn("key", key).select(columns)
     joined = joins.skew_join(rows, rows.groupBy("key").count(), ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600_000
@@ -72,6 +79,19 @@ def _fetches(draw, keys, first_id=0):
 FETCH = "key string, fetched_at timestamp, fetch_id bigint, value int"
 
 
+@pytest.fixture(params=[joins.MIN_HOT_ROWS, 15], ids=["calm hours", "crowded hours"])
+def crowding(request, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", request.param)
+
+
+def test_a_burst_within_one_hour_is_cut_into_many_slots(spark):
+    seconds = F.when(F.col("id") % 3 == 0, F.col("id") % 600).otherwise(F.col("id") * 60)
+    rows = spark.range(30_000).select(F.lit("host").alias("key"), F.timestamp_seconds(seconds).alias("fetched_at"))
+    sizes = [size for _, size in rows.groupBy(timelines.time_slot(rows, "key")).count().collect()]
+    assert max(sizes) < 100 and len(sizes) < 1000
+
+
+@pytest.mark.usefixtures("crowding")
 def test_sequences_run_on_across_hours(spark, draw):
     fetches = _fetches(draw, "aaaaaaaaabbc")
     expected = []
@@ -83,6 +103,7 @@ def test_sequences_run_on_across_hours(spark, draw):
     assert_same_rows(ordered.select("fetch_id", "previous.fetch_id", "next_at", "run_no"), expected)
 
 
+@pytest.mark.usefixtures("crowding")
 def test_as_of_takes_the_latest_state_not_after_the_event(spark, draw):
     events, states = _fetches(draw, "aaabcd"), _fetches(draw, "a" * 40 + "bbce", 1000)
     expected = [
