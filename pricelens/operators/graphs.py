@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import hot_keys, skew_join
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import IterationState, materialize
 
 _LEVELS_PER_PASS = 6
 
@@ -19,7 +19,7 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     visited are then dropped, so the long tail of a deep graph touches only what is left of it.
     """
     frontier = roots.select("node", F.lit(0).cast("bigint").alias("depth"), F.lit(None).cast("string").alias("parent"))
-    finished = []
+    finished, edges_left = [], IterationState()
     while True:
         visited = frontier.withColumn("is_new", F.lit(True))
         for _ in range(_LEVELS_PER_PASS):
@@ -29,7 +29,8 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
         frontier = visited.where("is_new")
         if frontier.isEmpty():
             return reduce(DataFrame.union, finished)
-        edges = materialize(skew_join(edges, visited.select(F.col("node").alias("target")), ["target"], "left_anti"))
+        reached = visited.select(F.col("node").alias("target"))
+        edges = edges_left.replace(skew_join(edges, reached, ["target"], "left_anti"))
 
 
 def _one_level_further(visited: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,10 +53,10 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     iteration doubles the distance covered, so a chain of length n takes log n of them.
     """
     jumps = steps.select("node", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("n_steps"))
-    under_way = None
+    under_way, state = None, IterationState()
     while True:
         onward = jumps.select(F.col("node").alias("end"), F.struct("end", "n_steps").alias("onward"))
-        jumps = materialize(
+        jumps = state.replace(
             skew_join(jumps, onward, ["end"], "left").select(
                 "node",
                 F.coalesce("onward.end", "end").alias("end"),
@@ -78,10 +79,11 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     polylogarithmic in the size of the largest component.
     """
     ordered = ties.dropna().select(F.greatest(*ties.columns).alias("high"), F.least(*ties.columns).alias("low"))
-    edges = materialize(ordered.where("high != low").distinct())
+    edge_state, lowest_state = IterationState(), IterationState()
+    edges = edge_state.replace(ordered.where("high != low").distinct())
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, null) as (node, lower)")
-        lowest = materialize(
+        lowest = lowest_state.replace(
             ends.groupBy("node")
             .agg(F.min("lower").alias("lowest"), F.count("*").alias("n_edges"))
             .dropna(subset=["lowest"])
@@ -89,12 +91,12 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
         # The components are stars once every node with a lower neighbour has no other edge.
         if lowest.where("n_edges > 1").isEmpty():
             break
-        edges = materialize(_star_steps(edges, lowest, hot_keys(ends, ["node"])))
+        edges = edge_state.replace(_star_steps(edges, lowest, hot_keys(ends, ["node"])))
     components = nodes.join(lowest.select("node", F.col("lowest").alias("component")), "node", "left")
     return components.withColumn("component", F.coalesce("component", "node"))
 
 
-def _star_steps(edges: DataFrame, lowest: DataFrame, hot: list[int]) -> DataFrame:
+def _star_steps(edges: DataFrame, lowest: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Tie first the higher, then the lower neighbours of every node to its lowest neighbour."""
     large_star = skew_join(edges, lowest.select(F.col("node").alias("low"), "lowest"), ["low"], "left", hot=hot).select(
         "high", F.coalesce("lowest", "low").alias("low")
@@ -117,11 +119,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     # A cached partition that is lost with its executor is rebuilt from the stored table.
     graph = stored.repartition(max(stored.rdd.getNumPartitions(), 2), "node").sortWithinPartitions("node").persist()
     try:
-        scored = graph.withColumn("score", F.lit(1 / n_nodes))
+        scored, state = graph.withColumn("score", F.lit(1 / n_nodes)), IterationState()
         for _ in range(iterations):
             # What nodes without successors give away is gathered under the null node.
             share = F.col("score") / F.coalesce(F.array_size("successors"), F.lit(1))
-            received = materialize(
+            received = state.replace(
                 scored.select(share.alias("share"), "successors")
                 .select("share", F.explode_outer("successors").alias("node"))
                 .groupBy("node")

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -51,9 +53,18 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that lives as long as the application."""
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder that lives as long as the application. Returns a function that removes it sooner."""
         if self.exists():
             raise FileExistsError(self.uri())
         self.create_folder()
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,12 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder, which is removed when the application ends."""
+    return _new_folder(spark)[0]
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     path = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return path, Location(spark, path).create_temporary_folder()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,7 +42,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
     need, and Spark knows the table's true size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark)
+    return _stored(rows, temporary_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class IterationState:
+    """A scratch table that each step of an iteration replaces, so that only its latest version takes space."""
+
+    def __init__(self) -> None:
+        self._remove_latest = lambda: None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the version before, which the rows may have been computed from."""
+        path, remove = _new_folder(rows.sparkSession)
+        stored = _stored(rows, path)
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored

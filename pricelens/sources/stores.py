@@ -35,7 +35,10 @@ class _Store:
 
     def last_number(self) -> int:
         """The number of the latest change; 0 if there is none."""
-        return max((int(name.removeprefix(self.prefix)[:_DIGITS]) for name in self._changes()), default=0)
+        return max(map(self._number, self._changes()), default=0)
+
+    def _number(self, name: str) -> int:
+        return int(name.removeprefix(self.prefix)[:_DIGITS])
 
     def _changes(self) -> list[str]:
         return Location(self.spark, self.path).names(self.prefix + "[0-9]" * _DIGITS + "*")
@@ -69,10 +72,19 @@ class AppendStore(_Store):
 
     def read(self, after_batch: int = 0) -> DataFrame:
         """The rows stored by now, or only those appended after a batch; none if the store is missing."""
-        if self.last_number() <= after_batch:
-            return empty_table(self.spark, self.schema)
-        rows = self._read([""], StructType([*self.schema, StructField("batch", NUMBER)]))
-        return rows.where(F.col("batch") > after_batch).drop("batch")
+        names = [name for name in self._changes() if self._number(name) > after_batch]
+        return self._read([""] if names and not after_batch else names)
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read([f"{self.prefix}{number:0{_DIGITS}d}"])
+
+    def _highest_line_no(self) -> int:
+        """Line numbers grow from batch to batch, so only the last batches are read, back to one that has rows."""
+        names, n_read = self._changes(), 1
+        while (highest := self._read(names[-n_read:]).agg(F.max("line_no")).first()[0]) is None and n_read < len(names):
+            names, n_read = names[:-n_read], 2 * n_read
+        return highest or 0
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Add a batch and return it as stored. ``rows_per_file`` cuts it into smaller files.
@@ -80,8 +92,7 @@ class AppendStore(_Store):
         If the store has a ``line_no`` and the rows do not, they are numbered after all earlier rows.
         """
         if "line_no" in self.schema.names and "line_no" not in rows.columns:
-            highest = self.read().agg(F.max("line_no")).first()[0] or 0
-            rows = rows.withColumn("line_no", F.monotonically_increasing_id() + (highest + 1))
+            rows = rows.withColumn("line_no", F.monotonically_increasing_id() + (self._highest_line_no() + 1))
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
         return self._read([self._commit(self._stage(writer))])
 

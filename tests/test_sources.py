@@ -1,6 +1,7 @@
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,31 @@ def test_appended_rows_are_numbered_after_earlier_ones(spark, output):
     assert len(first) == len(second) == 20 and max(first) < min(second)
 
 
+def test_an_append_does_not_read_the_bulk_of_the_store(spark, output):
+    store = AppendStore(spark, output, schema(line_no=NUMBER, id=NUMBER))
+    store.append(spark.range(20))
+    latest = store.append(spark.range(20, 21)).first()
+    for file in Path(output, "batch=00000001").glob("*.parquet"):
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    (added,) = store.append_missing(spark.range(20, 22), ["id"], checked_up_to=1).collect()
+    assert added.id == 21 and added.line_no > latest.line_no
+
+
+def test_numbering_goes_on_after_empty_batches(spark, output):
+    store = AppendStore(spark, output, schema(line_no=NUMBER, id=NUMBER))
+    numbers = [row.line_no for size in (0, 1, 0, 0, 0, 1) for row in store.append(spark.range(size)).collect()]
+    assert numbers[0] < numbers[1]
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    state = scratch.IterationState()
+    first = state.replace(spark.range(3))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    assert folder.exists()
+    assert state.replace(first.where("id > 0")).count() == 2 and not folder.exists()
+
+
 def test_a_snapshot_stays_until_the_next_is_complete_and_checked(spark, output):
     def refuse(written):
         raise ValueError(f"{written.count()} rows")
