@@ -14,8 +14,8 @@ from pricelens.plans.matching.hits import IDENTIFIERS, PAIR
 from pricelens.schemas import FETCH_ORDER, NUMBER, TEXT, TIME, schema
 from pricelens.sources.fetch_log import is_answered
 from pricelens.sources.scratch import materialize
+from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import ITEM_SITE
-from pricelens.sources.stores import SnapshotStore
 from pricelens.sources.tables import Inputs
 from pricelens.streaming.runner import StreamJob
 
@@ -23,22 +23,32 @@ CRAWL_RUN = schema(site=TEXT, started_at=TIME, ended_at=TIME, n_fetches=NUMBER,
 
 
 def stream_latest_competitor_price(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep in ``latest_prices`` the latest price seen on each competitor page, in whatever order fetches arrive."""
-    job = StreamJob(spark, inputs, output, "latest_prices", files_per_batch)
+    job = StreamJob(spark, inputs, output, "latest_prices", files_per_batch, state_partitions)
     latest = last_by(price_observations(job.log("rival_pages")), ["url"], *FETCH_ORDER)
     return job.keep_up_to_date(latest, "latest_prices", ["url"])
 
 
 def stream_undercut_alerts(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append to ``undercut_alerts`` whenever an arriving search page prices a SKU below the shop's list price.
 
     The state is one key per alert, so that a fetch delivered twice alerts once.
     """
-    job = StreamJob(spark, inputs, output, "undercut_alerts", files_per_batch)
+    job = StreamJob(spark, inputs, output, "undercut_alerts", files_per_batch, state_partitions)
     sites = job.tables.sites()
     entries = materialize(price_entries(job.tables.read("price_list").drop("brand", "description")))
     popular = hot_keys(job.preview("rival_pages").select(sites.searched_for("url")), ["search_term"])
@@ -66,6 +76,7 @@ def stream_sku_match(
     output: str | None = None,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     site: str = ITEM_SITE,
 ) -> DataFrame:
     """Keep in ``sku_matches`` the items that a SKU's search has listed and whose own page bears that SKU.
@@ -73,7 +84,7 @@ def stream_sku_match(
     Both halves of a match have the key (SKU, item URL), so one aggregation holds whichever comes
     first, and emits the match in the batch that brings the other.
     """
-    job = StreamJob(spark, inputs, output, "sku_matches", files_per_batch)
+    job = StreamJob(spark, inputs, output, "sku_matches", files_per_batch, state_partitions)
     search = job.tables.sites().named(site).search
     skus = materialize(distinct_skus(job.tables.read("price_list")).select(F.col("oemsku").alias("query_sku")))
 
@@ -105,10 +116,15 @@ def _distinct_fetches(job: StreamJob) -> DataFrame:
 
 
 def stream_fetch_health(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep in ``fetch_health`` the good, throttled and failed fetches per competitor and hour."""
-    job = StreamJob(spark, inputs, output, "fetch_health", files_per_batch)
+    job = StreamJob(spark, inputs, output, "fetch_health", files_per_batch, state_partitions)
     hours = (
         _distinct_fetches(job)
         .groupBy("site", utc_hour("fetched_at").alias("hour_start"))
@@ -143,14 +159,16 @@ def stream_crawl_runs(
     output: str | None = None,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     pause_minutes: int = 30,
 ) -> DataFrame:
     """Keep in ``crawl_runs`` each competitor's runs of fetches; a pause of over ``pause_minutes`` ends a run.
 
     Fetches are counted in time slots as long as that pause, within which no run can end. That
-    spreads a busy site over many keys, and a late fetch can still join two runs.
+    spreads a busy site over many keys, and a late fetch can still join two runs. A batch writes only
+    the slots that it changed, to ``crawl_slots``; the runs are replaced once the stream has caught up.
     """
-    job = StreamJob(spark, inputs, output, "crawl_runs", files_per_batch)
+    job = StreamJob(spark, inputs, output, "crawl_runs", files_per_batch, state_partitions)
     pause_seconds = 60 * pause_minutes
     slots = (
         _distinct_fetches(job)
@@ -162,10 +180,5 @@ def stream_crawl_runs(
             F.count_if("good").alias("n_good"),
         )
     )
-    runs = SnapshotStore(spark, f"{job.output}/crawl_runs", CRAWL_RUN)
-
-    def replace(all_slots: DataFrame, _: int) -> None:
-        runs.publish(join_slots(all_slots, pause_seconds))
-
-    job.catch_up(slots.writeStream.outputMode("complete").foreachBatch(replace))
-    return runs.read()
+    all_slots = job.keep_up_to_date(slots, "crawl_slots", ["site", "slot"])
+    return write_table(join_slots(all_slots, pause_seconds), f"{job.output}/crawl_runs")

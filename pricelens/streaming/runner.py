@@ -31,32 +31,61 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend a session the settings that it does not have. A stream keeps those with which it was started."""
-    with _SETTINGS_LOCK:
-        lent = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in lent:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in lent:
+def _lent(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Lend a session some settings. A stream keeps those with which it was started."""
+    own = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in own.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions if it names them; else the cores, but on a cluster at least Spark's default.
+
+    A cluster may start with few cores and grow, while a checkpoint keeps its number of partitions for good.
+    """
+    with _SETTINGS_LOCK:
+        chosen, usual = spark.conf.get(_PARTITIONS, None), int(spark.conf.get(_PARTITIONS))
+    context = spark.sparkContext
+    if chosen is not None:
+        return usual
+    is_one_machine = context.master.partition("[")[0] == "local"
+    return context.defaultParallelism if is_one_machine else max(context.defaultParallelism, usual)
 
 
 class StreamJob:
-    """The inputs, output folder and checkpoint of one streaming job."""
+    """The inputs, output folder and checkpoint of one streaming job.
+
+    ``state_partitions`` counts when the checkpoint is first made. Choose it for the size that the state will reach.
+    """
 
     def __init__(
-        self, spark: SparkSession, inputs: Inputs, output: str | None, name: str, files_per_batch: int | None
+        self,
+        spark: SparkSession,
+        inputs: Inputs,
+        output: str | None,
+        name: str,
+        files_per_batch: int | None,
+        state_partitions: int | None = None,
     ) -> None:
+        if state_partitions is not None and state_partitions < 1:
+            raise ValueError("the state needs at least one partition")
         self.spark = spark
         self.tables = Tables(spark, inputs)
         self.output = output_folder(spark, output)
+        self.partitions = state_partitions or default_state_partitions(spark)
         self._progress = f"{self.output}/streams/{name}"
         self._files_per_batch = files_per_batch
         self._cores = spark.sparkContext.defaultParallelism
@@ -117,9 +146,10 @@ class StreamJob:
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Run the stream from its checkpoint until every file that has arrived is processed."""
         writer = writer.option("checkpointLocation", f"{self._progress}/checkpoint").trigger(availableNow=True)
-        # Each partition of the state is committed in every batch, and Spark cannot merge small ones.
-        with _unless_set(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._cores)}):
-            query = writer.start()
+        with _SETTINGS_LOCK:
+            settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+            with _lent(self.spark, settings | {_PARTITIONS: str(self.partitions)}):
+                query = writer.start()
         try:
             query.awaitTermination()
         finally:

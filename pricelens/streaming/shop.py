@@ -23,13 +23,18 @@ STREAMED_PRODUCT = StructType([*TABLES["product_rows"], StructField("fetch_id",
 
 
 def stream_listing_products(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append the product links of every good fetch to ``listing_products`` as pages arrive.
 
     The state is one id per fetch that had product links, to recognise it if it is delivered again.
     """
-    job = StreamJob(spark, inputs, output, "listing_products", files_per_batch)
+    job = StreamJob(spark, inputs, output, "listing_products", files_per_batch, state_partitions)
     fetches = job.log("shop_pages").good_fetches("product_links").withColumn("product_links", links("product_links"))
     products = (
         job.thin_out_copies(fetches.where(F.array_size("product_links") > 0), "shop_pages")
@@ -62,6 +67,8 @@ def stream_product_resume(
     # The bulk of the store is checked once, here. A batch then reads only what has been appended since.
     checked_up_to = store.last_number()
     pending = materialize(pending_listings(job.tables.read("catalogue_rows"), store.read()))
+    # Kept in the order that the join needs, so that a batch shuffles only its own pages.
+    pending = pending.repartition(job.partitions, "url").sortWithinPartitions("url").persist()
 
     def append(batch: DataFrame, _: int) -> None:
         batch.persist()
@@ -74,19 +81,27 @@ def stream_product_resume(
         finally:
             batch.unpersist()
 
-    job.catch_up(job.log("shop_pages").fetches(*PRODUCT_FIELDS).writeStream.foreachBatch(append))
+    try:
+        job.catch_up(job.log("shop_pages").fetches(*PRODUCT_FIELDS).writeStream.foreachBatch(append))
+    finally:
+        pending.unpersist()
     appended = store.read().dropna(subset=["fetch_id"])
     return appended.select("url", *LISTING, "product_number", "fetch_id", *PRODUCT_FIELDS)
 
 
 def stream_insights_report(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the product store's counts per sub-category up to date as rows are appended to it.
 
     After each batch the table ``product_counts`` and the text report ``reports/products`` are replaced.
     """
-    job = StreamJob(spark, inputs, output, "insights_report", files_per_batch)
+    job = StreamJob(spark, inputs, output, "insights_report", files_per_batch, state_partitions)
     counts = category_counts(job.read("product_rows"), n_available=is_available("stock_status"))
     table = SnapshotStore(spark, f"{job.output}/product_counts", counts.schema)
 
@@ -98,13 +113,18 @@ def stream_insights_report(
 
 
 def stream_link_frontier(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep in ``link_frontier`` every URL that a page has linked to on its own host, and whether it is fetched.
 
     A fetch that arrives before any link to its URL waits in the state.
     """
-    job = StreamJob(spark, inputs, output, "link_frontier", files_per_batch)
+    job = StreamJob(spark, inputs, output, "link_frontier", files_per_batch, state_partitions)
     fetches = job.log("shop_pages").good_fetches("all_links").withColumnRenamed("url", "source")
     # The null target stands for the fetch of the page itself.
     target = F.explode(F.array_append("all_links", F.lit(None).cast("string")))

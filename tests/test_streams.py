@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,7 +11,7 @@ from pricelens.plans.crawl.archive import archive_fetches
 from pricelens.schemas import TABLES
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Tables
-from pricelens.streaming import competitors, shop
+from pricelens.streaming import competitors, runner, shop
 from tests.brute_force import competitors as brute_rivals
 from tests.brute_force import promises
 from tests.brute_force import shop as brute_shop
@@ -128,3 +129,23 @@ def test_the_report_follows_a_growing_store(spark, tmp_path, output):
     assert rows_of(shop.stream_insights_report(spark, inputs, output)) == [("Brakes", "Pads", 2, 2), (None, None, 2, 2)]
     (report,) = Path(output, "reports", "products").glob("*.txt")
     assert report.read_text() == "Total Rows: 2\nBrakes\tPads\t2\n"
+
+
+def test_the_state_gets_the_partitions_that_are_asked_for(spark, built_tables, output):
+    competitors.stream_latest_competitor_price(spark, built_tables, output, state_partitions=3)
+    state = Path(output, "streams", "latest_prices", "checkpoint", "state", "0")
+    assert sorted(folder.name for folder in state.glob("[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    ("master", "cores", "setting", "expected"),
+    [("yarn", 2, None, 200), ("yarn", 4000, None, 4000), ("yarn", 2, "64", 64), ("local[2]", 2, None, 2)],
+)
+def test_state_partitions_do_not_follow_a_cluster_that_starts_small(spark, master, cores, setting, expected):
+    conf = spark.newSession().conf
+    conf.unset("spark.sql.shuffle.partitions")
+    if setting:
+        conf.set("spark.sql.shuffle.partitions", setting)
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))
+    assert runner.default_state_partitions(session) == expected
