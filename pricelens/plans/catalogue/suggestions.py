@@ -1,42 +1,66 @@
 """Suggesting a category from a product's name."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import words
 from pricelens.operators.evaluation import SCORE_DECIMALS, is_held_out
+from pricelens.operators.joins import skew_join
 from pricelens.plans.catalogue.discovery import UNDIVIDED_CATEGORY
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.tables import Inputs, Tables
 
-# The model has a weight per category and word, so this bounds its size whatever the catalogue's.
-_MAX_WORDS = 2**16
 _SMOOTHING = 0.5
+# Every name has this word too, so that its counts are the numbers of names in each category.
+_EVERY_NAME = ""
 
 
-def train_categories(labelled: DataFrame) -> PipelineModel:
-    """A naive Bayes model of ``category_name`` from ``words``. It only counts, so it needs no iterations."""
-    stages = [
-        StringIndexer(inputCol="category_name", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+def _word() -> Column:
+    return F.explode(F.array_append(words("product_name"), _EVERY_NAME)).alias("word")
 
 
-def suggest_categories(products: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the most likely category of each product's ``words``, and its probability."""
-    categories = F.lit(model.stages[0].labels)
-    return model.transform(products.select("words", F.struct("*").alias("product"))).select(
-        "product.*",
-        F.get(categories, F.col("prediction").cast("int")).alias("suggested_category"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DECIMALS).alias("confidence"),
+def train_categories(labelled: DataFrame) -> DataFrame:
+    """A naive Bayes model as a table: how many names (``n``) of each ``category_name`` have each ``word``."""
+    return labelled.select("category_name", _word()).groupBy("word", "category_name").agg(F.count("*").alias("n"))
+
+
+def suggest_categories(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the most likely category of each ``product_name``, and its probability; nulls if the model is empty.
+
+    Each known word costs a category what a word that it never had would cost, and the pairs of word and
+    category in the model win some of that back. So only those pairs are joined.
+    """
+    n_words = model.select("word").distinct().count()
+    categories = model.groupBy("category_name").agg(
+        F.lit(_EVERY_NAME).alias("word"),
+        F.log(F.max("n")).alias("gain"),
+        F.log(F.sum("n") / _SMOOTHING + n_words).alias("cost"),
+    )
+    gains = model.where(F.col("word") != _EVERY_NAME).withColumn("gain", F.log1p(F.col("n") / _SMOOTHING))
+    by_word = (
+        categories.unionByName(gains, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("category_name", "gain", "cost")).alias("terms"))
     )
+    asked = materialize(products.select("product_name").distinct().select("product_name", _word()))
+    name = Window.partitionBy("product_name")
+    score = F.round(F.col("gain") - (F.sum("n_words").over(name) - 1) * F.col("cost"), SCORE_DECIMALS + 3)
+    suggestions = (
+        skew_join(asked, by_word, ["word"])
+        .select("product_name", F.posexplode("terms").alias("index", "term"))
+        .groupBy("product_name", "term.category_name")
+        .agg(F.sum("term.gain"), F.max("term.cost"), F.count_if(F.col("index") == 0))
+        .toDF("product_name", "category_name", "gain", "cost", "n_words")
+        .withColumn("score", score)
+        .withColumn("shortfall", F.max("score").over(name) - F.col("score"))
+        .groupBy("product_name")
+        .agg(
+            F.min(F.when(F.col("shortfall") == 0, F.col("category_name"))).alias("suggested_category"),
+            F.round(1 / F.sum(F.exp(-F.col("shortfall"))), SCORE_DECIMALS).alias("confidence"),
+        )
+    )
+    return skew_join(products, suggestions, ["product_name"], "left")
 
 
 def category_suggestion(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -48,21 +72,10 @@ def category_suggestion(spark: SparkSession, inputs: Inputs, output: str | None
     output = output_folder(spark, output)
     labelled = F.coalesce(F.col("category_name") != UNDIVIDED_CATEGORY, F.lit(False))
     named = Tables(spark, inputs).read("catalogue_rows").drop("sub_category", "url").dropna(subset=["product_name"])
-    # Every name gets the empty word too, so that there is a vocabulary even if no name has a word.
-    rows = named.withColumns(
-        {"words": F.array_append(words("product_name"), ""), "held_out": labelled & is_held_out("line_no")}
-    )
+    rows = named.withColumn("held_out", labelled & is_held_out("line_no"))
     is_training = labelled & ~F.col("held_out")
-    training, asked = materialize(rows.where(is_training).select("category_name", "words")), rows.where(~is_training)
-
-    if training.isEmpty():
-        nothing = F.lit(None)
-        suggestions = asked.withColumns(
-            {"suggested_category": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    else:
-        train_categories(training).write().overwrite().save(f"{output}/category_model")
-        suggestions = materialize(suggest_categories(asked, PipelineModel.load(f"{output}/category_model")))
+    model = write_table(train_categories(rows.where(is_training)), f"{output}/category_model")
+    suggestions = materialize(suggest_categories(rows.where(~is_training), model))
 
     is_right = F.col("suggested_category") == F.col("category_name")
     accuracy = [F.count("*").alias("n_held_out"), F.avg(is_right.cast("double")).alias("accuracy")]

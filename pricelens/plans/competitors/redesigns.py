@@ -12,7 +12,7 @@ from pricelens.functions import markup
 from pricelens.functions.places import Step, elements
 from pricelens.functions.text import amount, positive
 from pricelens.operators.joins import skew_join
-from pricelens.operators.picking import last_by
+from pricelens.operators.picking import first_by, last_by
 from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.fetch_log import PRICE_PLACES, FetchLog, page_price
 from pricelens.sources.scratch import materialize, output_folder
@@ -41,44 +41,42 @@ def _places_of(start_tag: Column) -> Column:
     return F.concat(by_class, F.array_compact(F.array(*map(by_attribute, _MARKING_ATTRIBUTES), place())))
 
 
-def _summaries(page: Column) -> Column:
-    """Every element of a tidy page as its start tag, the ``price`` that its text would be, and that text's length."""
-
-    def summary(element: Column) -> Column:
-        text = markup.all_text(element)
-        start_tag = F.concat(F.substring_index(element, ">", 1), F.lit(">")).alias("start_tag")
-        return F.struct(start_tag, positive(amount(text)).alias("price"), F.length(text).alias("length"))
-
-    return F.transform(elements(page, [Step("*")]), summary)
+def _is_lost() -> Column:
+    return F.coalesce(*PRICE_PLACES).isNull()
 
 
 def pages_without_price(log: FetchLog) -> DataFrame:
-    """Each current ``page`` that has no known price place, with the last price that its URL did show."""
-    is_lost, order = F.coalesce(*PRICE_PLACES).isNull(), F.struct(*FETCH_ORDER)
+    """Each current fetch that has no known price place, with the last price that its URL did show."""
+    order = F.struct(*FETCH_ORDER)
     return (
-        log.fetches(*PRICE_PLACES, keep_page=True)
-        .where("good")
-        .withColumns({"price": positive(page_price()), "page": F.when(is_lost, F.col("page"))})
+        log.good_fetches(*PRICE_PLACES)
+        .withColumns({"price": positive(page_price()), "is_lost": _is_lost()})
         .groupBy("url")
         .agg(
-            F.max_by(F.struct("site", "fetch_id", "fetched_at", "page"), order).alias("current"),
+            F.max_by(F.struct("site", "fetch_id", "fetched_at", "is_lost"), order).alias("current"),
             F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("earlier_price"),
         )
         .select("url", "earlier_price", "current.*")
-        .dropna(subset=["page"])
+        .where("is_lost")
+        .select(*_PAGE)
     )
 
 
-def candidate_prices(pages: DataFrame) -> DataFrame:
-    """What every conceivable ``place`` would read on each page: the ``price`` of the first element it accepts."""
-
-    def first_at(place: Column) -> Column:
-        position = F.array_position(F.transform("places", lambda own: F.array_contains(own, place)), True)
-        return F.element_at("elements", position.cast("int")).withField("place", place).dropFields("start_tag")
+def candidate_prices(pages: DataFrame, log: FetchLog) -> DataFrame:
+    """What every conceivable ``place`` would read on each page: the ``price`` of the first element it accepts.
 
-    summarised = pages.withColumn("elements", _summaries(F.col("page")))
-    placed = summarised.withColumn("places", F.transform("elements.start_tag", _places_of))
-    return placed.select(*_PAGE, F.inline(F.transform(F.array_distinct(F.flatten("places")), first_at)))
+    Pages are taken apart where they are scanned, and only a few numbers per element leave the task.
+    """
+    text, start_tag = markup.all_text(F.col("element")), F.regexp_extract("element", "[^>]*+>", 0)
+    readings = (
+        log.focused_on(pages, "fetch_id")
+        .fetches(*PRICE_PLACES, keep_page=True)
+        .where(F.col("good") & _is_lost())
+        .select("fetch_id", F.posexplode(elements(F.col("page"), [Step("*")])).alias("position", "element"))
+        .withColumns({"start_tag": start_tag, "price": positive(amount(text)), "length": F.length(text)})
+        .select("fetch_id", "position", "price", "length", F.explode(_places_of(F.col("start_tag"))).alias("place"))
+    )
+    return first_by(readings, ["fetch_id", "place"], "position").drop("position").join(pages, "fetch_id")
 
 
 def _best_reading(candidates: DataFrame, places: DataFrame) -> DataFrame:
@@ -92,13 +90,13 @@ def _best_reading(candidates: DataFrame, places: DataFrame) -> DataFrame:
     return last_by(skew_join(candidates, places.withColumn("merit", merit), ["site", "place"]), ["url"], "merit")
 
 
-def learn_places(pages: DataFrame, tolerance: float, min_pages: int, min_agreement: float) -> DataFrame:
+def learn_places(pages: DataFrame, log: FetchLog, tolerance: float, min_pages: int, min_agreement: float) -> DataFrame:
     """The places of each site whose price is mostly near the earlier one, and that are the best on enough pages.
 
     The second condition drops a box around the price, or a number that agrees by chance, in favour
     of the price itself, yet lets a site have one place for each kind of page.
     """
-    known = materialize(candidate_prices(pages.dropna(subset=["earlier_price"])))
+    known = materialize(candidate_prices(pages.dropna(subset=["earlier_price"]), log))
     agrees = F.abs(F.col("price") / F.col("earlier_price") - 1) <= tolerance
     plausible = (
         known.groupBy("site", "place")
@@ -130,9 +128,11 @@ def price_place_learning(
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     term = F.coalesce(*(F.when(site.search.matches("url"), site.search.value("url")) for site in tables.sites()))
-    pages = materialize(pages_without_price(tables.rival_log()))
-    places = write_table(learn_places(pages, tolerance, min_pages, min_agreement), f"{output}/price_places")
-    redesigned = skew_join(pages, places.select("site").distinct(), ["site"], "left_semi")
-    recovered = _best_reading(materialize(candidate_prices(redesigned)), places).dropna(subset=["price"])
+    log = tables.rival_log()
+    pages = materialize(pages_without_price(log))
+    places = write_table(learn_places(pages, log, tolerance, min_pages, min_agreement), f"{output}/price_places")
+    redesigned = materialize(skew_join(pages, places.select("site").distinct(), ["site"], "left_semi"))
+    candidates = materialize(candidate_prices(redesigned, log.under_hosts_of(redesigned)))
+    recovered = _best_reading(candidates, places).dropna(subset=["price"])
     offers = recovered.select(*_PAGE, term.alias("search_term"), "price", "place", "agreement")
     return write_table(offers, f"{output}/recovered_offers")

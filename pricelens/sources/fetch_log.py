@@ -5,6 +5,8 @@ scanned, so that only these few short values are ever grouped or joined.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ PRICE_PLACES = ("lookup_price", "item_price", "tag_price")
 
 # A work list of up to this many URLs is broadcast, as 8-byte hashes.
 MAX_BROADCAST_URLS = 2_000_000
+MAX_FILTERED_HOSTS = 100
 
 
 def is_answered() -> Column:
@@ -59,16 +62,26 @@ class FetchLog:
         """The part of the log that meets a condition, which is tested before any page is parsed."""
         return replace(self, rows=self.rows.where(condition))
 
-    def focused_on(self, work_list: DataFrame) -> "FetchLog":
-        """A part of the log that holds at least all fetches of the work list's URLs.
+    def focused_on(self, work_list: DataFrame, key: str = "url") -> "FetchLog":
+        """A part of the log that holds at least all fetches with a key, by default the URL, in the work list.
 
         A short list is broadcast to spare the parsing of other pages. With a long one the log stays
         whole, because parsing pages in place costs less than shuffling them.
         """
         if work_list.count() > MAX_BROADCAST_URLS:
             return self
-        wanted = F.broadcast(work_list.select(F.xxhash64("url").alias("wanted")))
-        return replace(self, rows=self.rows.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi"))
+        wanted = F.broadcast(work_list.select(F.xxhash64(key).alias("wanted")))
+        return replace(self, rows=self.rows.join(wanted, F.xxhash64(key) == F.col("wanted"), "left_semi"))
+
+    def under_hosts_of(self, urls: DataFrame) -> "FetchLog":
+        """A part of the log that holds at least all fetches from the hosts of some URLs.
+
+        A few hosts become a filter that reaches the scan. With many, the log stays whole.
+        """
+        origins = urls.select(F.substring_index("url", "/", 3)).distinct().take(MAX_FILTERED_HOSTS + 1)
+        if len(origins) > MAX_FILTERED_HOSTS:
+            return self
+        return self.where(reduce(or_, (F.col("url").startswith(origin) for (origin,) in sorted(origins)), F.lit(False)))
 
     def fetches(self, *fields: str, keep_page: bool = False) -> DataFrame:
         """Every row, copies included, with ``good``, ``login_failed`` and the fields in place of ``html``.

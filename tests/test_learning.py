@@ -2,17 +2,20 @@
 
 import json
 import random
+import time
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.plans.catalogue.suggestions import category_suggestion
 from pricelens.plans.competitors.estimates import competitor_price_estimate
 from pricelens.plans.competitors.extraction import site_profile_extraction
-from pricelens.plans.competitors.redesigns import price_place_learning
+from pricelens.plans.competitors.redesigns import candidate_prices, pages_without_price, price_place_learning
 from pricelens.plans.matching.master import product_master_resolution
 from pricelens.plans.matching.scoring import match_scoring
 from pricelens.profiles import parse_profile
+from pricelens.sources.tables import Tables
 from tests.brute_force.tables import group
 from tests.small_shop import Shop, item_page, item_url, product_url, search_page, search_url
 
@@ -28,6 +31,19 @@ def test_categories_are_learned_without_the_held_out_rows(spark, tmp_path, outpu
     assert spark.read.parquet(f"{output}/category_accuracy").collect() == [(13, 12 / 13)]
 
 
+def test_every_word_counts_however_large_the_vocabulary(spark, output):
+    word = F.floor(F.col("id") / 2)
+    rows = spark.range(260_000).select(
+        F.col("id").alias("line_no"),
+        F.format_string("Category %d", word % 10).alias("category_name"),
+        F.lit("").alias("sub_category"),
+        F.format_string("model%d", word).alias("product_name"),
+        F.lit("").alias("url"),
+    )
+    category_suggestion(spark, {"catalogue_rows": rows}, output)
+    assert spark.read.parquet(f"{output}/category_accuracy").collect() == [(52_000, 1.0)]
+
+
 def test_price_levels_shrug_off_wild_prices_and_held_out_ones(spark, tmp_path, output):
     shop, levels = Shop(), {"Acme": 0.8, "Böck": 1.25, "Rare": 0.8, None: 0.8}
     for number, brand in enumerate(["Acme"] * 30 + ["Böck"] * 15 + ["Rare", None]):
@@ -76,6 +92,14 @@ def test_the_new_price_place_is_learned_and_fits_a_profile(spark, tmp_path, outp
     assert {(row.url, f"${row.price}") for row in rows} <= {(row.url, row.field_value) for row in values}
 
 
+def test_a_page_with_many_places_takes_time_in_proportion(spark, tmp_path):
+    shop = Shop()
+    shop.rival_fetch(search_url("fir", 1), "".join(f'<p id="row{n}">${n} for this one</p>' for n in range(1, 20_001)))
+    log, started = Tables(spark, shop.write(tmp_path)).rival_log(), time.monotonic()
+    prices = {row.price for row in candidate_prices(pages_without_price(log), log).collect() if "row" in row.place}
+    assert prices == set(range(1, 20_001)) and time.monotonic() - started < 60
+
+
 def test_master_records_weigh_identifiers_names_and_prices(spark, tmp_path, output):
     shop, pad = Shop(), "Acme Brake Pad Front Ceramic"
     shop.price_line("Acme", "AB-100200", pad, None, "40")
