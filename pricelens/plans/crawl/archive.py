@@ -5,29 +5,53 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.times import utc_day
 from pricelens.functions.urls import canonical
+from pricelens.operators.joins import hot_keys, is_hot
 from pricelens.sources.fetch_log import is_answered
 from pricelens.sources.files import Location
-from pricelens.sources.scratch import output_folder
-from pricelens.sources.sinks import laid_out_by
+from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.tables import Inputs, Tables
 
 LAYOUT = ["site", "fetch_day"]
+ROWS_PER_FILE = 10_000
+# The row count of each folder is broadcast, so a load that would write more folders than this is refused.
+MAX_FOLDERS = 1_000_000
 
 
 def archive_fetches(fetches: DataFrame, path: str) -> DataFrame:
     """Add to the archive the fetches that it lacks, and return the whole archive.
 
     Files are only ever added. Only the ids of the days being loaded are read to find what is new,
-    and a load that stopped halfway is completed by loading the same rows again.
+    and a load that stopped halfway is completed by loading the same rows again. Pages are shuffled
+    once, straight to the task that writes their file, where they meet their copies and the archived ids.
     """
     spark = fetches.sparkSession
     dated = fetches.withColumn("fetch_day", utc_day("fetched_at"))
     reader = spark.read.schema(dated.schema)
-    new = dated.dropDuplicates(["fetch_id"])
+    folders = materialize(dated.groupBy(F.struct(*LAYOUT).alias("folder")).count())
+    if folders.count() > MAX_FOLDERS:
+        raise ValueError(f"the log has more than {MAX_FOLDERS} pairs of site and day")
+
+    if flooded := hot_keys(fetches, ["fetch_id"]):
+        # All copies of a fetch would go to one task, so those of a flood are merged where they are read.
+        is_flood = is_hot(["fetch_id"], flooded)
+        dated = dated.where(~is_flood).unionByName(dated.where(is_flood).dropDuplicates(["fetch_id"]))
+    rows = dated.withColumn("is_new", F.lit(True))
     if Location(spark, path).exists():
-        days = [row.fetch_day for row in dated.select("fetch_day").distinct().collect()]
-        new = new.join(reader.parquet(path).where(F.col("fetch_day").isin(days)), "fetch_id", "left_anti")
-    laid_out_by(new, LAYOUT).mode("append").parquet(path)
+        days = [day for (day,) in folders.select("folder.fetch_day").distinct().collect()]
+        archived = reader.parquet(path).where(F.col("fetch_day").isin(days))
+        rows = rows.unionByName(archived.select(*LAYOUT, "fetch_id", F.lit(False).alias("is_new")), True)
+
+    file_no = F.pmod(F.xxhash64("fetch_id"), F.ceil(F.col("count") / ROWS_PER_FILE))
+    values = [F.first(name).alias(name) for name in dated.columns if name not in (*LAYOUT, "fetch_id")]
+    new = (
+        rows.join(F.broadcast(folders), F.struct(*LAYOUT) == F.col("folder"))
+        .withColumn("file_no", file_no)
+        .repartition(*LAYOUT, "file_no")
+        .groupBy(*LAYOUT, "file_no", "fetch_id")
+        .agg(F.bool_and("is_new").alias("is_new"), *values)
+        .where("is_new")
+    )
+    new.select(dated.columns).write.partitionBy(*LAYOUT).mode("append").parquet(path)
     return reader.parquet(path)
 
 

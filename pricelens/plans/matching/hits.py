@@ -28,11 +28,11 @@ def is_match() -> Column:
 class Search:
     """The searches for a table of distinct SKUs at one site, and the items that they lead to.
 
-    The SKU is searched for as it is, with its dashes and blanks. The log is parsed once for both
-    kinds of page.
+    The SKU is searched for as it is, with its dashes and blanks. The site's search pages are read
+    first, and then the other pages of its own host and of any host that their results lead to.
 
     Attributes:
-        pages: the state of every fetched URL, with the item fields of its current page.
+        pages: the state of each of those URLs, with the item fields of its current page.
         searches: the rows of the SKUs, with ``oemsku`` as ``query_sku`` and the state of their search ``url``.
         results: one row per SKU and distinct result ``url``, with the state and the fields of the item's page.
         hits: those results that have a current page.
@@ -40,18 +40,34 @@ class Search:
 
     def __init__(self, skus: DataFrame, log: FetchLog, site: Site, *item_fields: str) -> None:
         skus = skus.drop("search_term").withColumnRenamed("oemsku", "query_sku")
-        states = log.url_states("result_links", *IDENTIFIERS, *item_fields)
-        self.pages = materialize(states.withColumn("result_links", F.array_distinct("result_links")))
-        search_pages = self.pages.where(site.search.matches("url")).select("url", "has_page", "result_links")
+        fields, is_search = (*IDENTIFIERS, *item_fields), site.search.matches("url")
+        states = log.where(is_search).url_states("result_links", *fields)
+        states = materialize(states.withColumn("result_links", F.array_distinct("result_links")))
+        result = F.explode("result_links").alias("url")
+        own_host = states.sparkSession.range(1).select(F.lit(site.search.prefix))
+        others = log.where(~is_search).under_hosts_of(states.select(result).union(own_host)).url_states(*fields)
+        self.pages = states.drop("result_links").unionByName(materialize(others))
+
+        search_pages = states.select("url", "has_page", "result_links")
         self.searches = skus.withColumn("url", site.search.url("query_sku")).join(search_pages, "url", "left")
         # A promoted item turns up in a large share of all searches.
-        result = F.explode("result_links").alias("url")
         promoted = hot_keys(search_pages.select(result), ["url"])
         found = self.searches.select(*skus.columns, result)
-        self.results = skew_join(found, self.pages.drop("result_links"), ["url"], "left", hot=promoted)
+        self.results = skew_join(found, self.pages, ["url"], "left", hot=promoted)
         self.hits = self.results.where("has_page")
 
 
+def judged_pairs(search: Search) -> DataFrame:
+    """Each hit with whether it ``matched``, and if so the item's title and price, which the search must have read."""
+    return search.hits.select(
+        *PAIR,
+        is_match().alias("matched"),
+        *IDENTIFIERS,
+        F.when(is_match(), F.col("item_title")).alias("product_name"),
+        F.when(is_match(), F.col("item_price")).alias("price"),
+    )
+
+
 def competitor_sku_match(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, site: str = ITEM_SITE
 ) -> DataFrame:
@@ -63,15 +79,7 @@ def competitor_sku_match(
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     skus, competitor = distinct_skus(tables.read("price_list")), tables.sites().named(site)
     search = Search(skus, tables.rival_log(), competitor, "item_title", "item_price")
-    pairs = materialize(
-        search.hits.select(
-            *PAIR,
-            is_match().alias("matched"),
-            *IDENTIFIERS,
-            F.when(is_match(), F.col("item_title")).alias("product_name"),
-            F.when(is_match(), F.col("item_price")).alias("price"),
-        )
-    )
+    pairs = materialize(judged_pairs(search))
     matched = AppendStore(spark, f"{output}/matched", MATCHED)
     unmatched = AppendStore(spark, f"{output}/unmatched", UNMATCHED)
     new_pairs = pairs.join(matched.read().select(PAIR).union(unmatched.read().select(PAIR)), PAIR, "left_anti")

@@ -136,7 +136,8 @@ def product_master_resolution(
     """Merge price-list lines, shop products and competitor items into one master record per product.
 
     Links are scored on identifiers, names and prices together, with weights learned from staff
-    verdicts. Writes ``master_records``, and the master of every record to ``master_members``.
+    verdicts. The items are those on the host of ``site``, and on any host that its searches lead to.
+    Writes ``master_records``, and the master of every record to ``master_members``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     price_list, reviews = tables.read("price_list"), tables.read("match_reviews")
