@@ -9,7 +9,7 @@ from pricelens.jobs import JOBS
 from pricelens.schemas import TABLES
 from pricelens.session import get_session
 from pricelens.sources.sinks import write_table
-from pricelens.sources.tables import FOLDER, PROFILE_INPUTS, Tables
+from pricelens.sources.tables import ENCODING_INPUTS, FOLDER, PROFILE_INPUTS, Tables
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -21,7 +21,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _named_input(text: str) -> tuple[str, str]:
     name, value = _assignment(text)
-    if name not in (*TABLES, *PROFILE_INPUTS):
+    if name not in (*TABLES, *PROFILE_INPUTS, *ENCODING_INPUTS):
         raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join((*TABLES, *PROFILE_INPUTS))}")
     return name, value
 
@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
             type=_named_input,
             action="append",
             default=[],
-            help="a table (Parquet, or CSV if the path ends in .csv) or a profile that lies elsewhere",
+            help="a table (Parquet, or CSV if the path ends in .csv) or a profile that lies elsewhere; "
+            "or NAME.encoding=utf-8 or latin-1 for a CSV table",
         )
         command.add_argument("--output", metavar="FOLDER", required=True, help="folder for the job's tables and result")
         command.add_argument(

@@ -66,21 +66,20 @@ def prices_side_by_side(lines: DataFrame, offers: DataFrame, sites: Sites) -> Da
     """Price-list lines with a column ``<site>_price`` per site, from offers (``search_term``, ``site``, ``price``)."""
     prices = [F.min(F.when(F.col("site") == name, F.col("price"))).alias(f"{name}_price") for name in sites.names]
     wide = offers.groupBy("search_term").agg(*prices)
-    keyed = lines.drop(*wide.columns).withColumn("search_term", search_term("oemsku"))
+    keyed = lines.withColumn("search_term", search_term("oemsku"))
     return skew_join(keyed, wide, ["search_term"], "left").drop("search_term")
 
 
 def full_price_comparison(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Put every competitor's price beside every line of the price list.
 
-    Writes ``full_price_comparison.csv``.
+    Writes ``full_price_comparison.csv``, and what could not be read of a CSV price list to ``errors``.
     """
-    tables = Tables(spark, inputs)
-    sites = tables.sites()
-    offers = current_offers(tables.rival_log(), sites)
-    comparison = materialize(prices_side_by_side(tables.read("price_list", keep_others=True), offers, sites))
-    write_csv(comparison, f"{output_folder(spark, output)}/full_price_comparison.csv")
-    return comparison
+    tables, output = Tables(spark, inputs), output_folder(spark, output)
+    sites, sheet = tables.sites(), tables.sheet("price_list", required=["oemsku"])
+    comparison = materialize(prices_side_by_side(sheet.rows, current_offers(tables.rival_log(), sites), sites))
+    write_errors(f"{output}/errors", sheet.errors)
+    return sheet.hand_back(comparison, f"{output}/full_price_comparison.csv")
 
 
 def brand_sample_price_comparison(
@@ -88,17 +87,16 @@ def brand_sample_price_comparison(
 ) -> DataFrame:
     """Draw a few price-list rows of each brand and put every competitor's price beside them.
 
-    Writes ``price_comparison.csv``, and the searches that gave no price to ``errors``.
+    Writes ``price_comparison.csv``, and unreadable input and the searches that gave no price to ``errors``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
-    sites, lines = tables.sites(), tables.read("price_list", keep_others=True)
-    sample = materialize(sample_per_group(lines, "brand", "line_no", rows_per_brand, seed))
+    sites, sheet = tables.sites(), tables.sheet("price_list", required=["brand", "oemsku"])
+    sample = materialize(sample_per_group(sheet.rows, "brand", "line_no", rows_per_brand, seed))
     searches = distinct_skus(sample).select("search_term").distinct().select("*", sites.each_search("search_term"))
-    offers = materialize(search_outcomes(searches, tables.rival_log().focused_on(searches)))
-    comparison = prices_side_by_side(sample, offers, sites)
-    write_csv(comparison, f"{output}/price_comparison.csv")
-    write_errors(f"{output}/errors", errors_of(offers.where("price is null"), "search", "url", F.col("outcome")))
-    return comparison
+    offers = materialize(search_outcomes(searches, tables.rival_log().where(sites.is_search("url")).focused_on(searches)))
+    unpriced = errors_of(offers.where("price is null"), "search", "url", F.col("outcome"))
+    write_errors(f"{output}/errors", unpriced, sheet.errors)
+    return sheet.hand_back(prices_side_by_side(sample, offers, sites), f"{output}/price_comparison.csv")
 
 
 def competitor_search_frontier(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -1,18 +1,26 @@
 """Display names for the price list, and reports on the names that clash."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import words
 from pricelens.operators.counting import repeated_keys, with_group_size
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.similarity import similar_texts
-from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.sinks import write_csv
+from pricelens.plans.price_list.updates import HEADERS
+from pricelens.sources.deliveries import QUARANTINE, csv_field, csv_records, land, landed_name, read_files, utf8_text
+from pricelens.sources.scratch import materialize, output_folder, temporary_folder
+from pricelens.sources.sinks import write_table
 from pricelens.sources.tables import Inputs, Tables
 
 # What stands between a shared description and the SKU that tells it apart.
 NAME_SEPARATOR = " - "
+NAME_HEADER = "Modified Product Name"
+
+
+def _display_name() -> Column:
+    with_sku = F.concat("description", F.lit(NAME_SEPARATOR), "oemsku")
+    return F.when(F.col("n_before") > 1, with_sku).otherwise(F.col("description"))
 
 
 def with_unique_names(price_list: DataFrame) -> DataFrame:
@@ -20,22 +28,64 @@ def with_unique_names(price_list: DataFrame) -> DataFrame:
 
     A shared description gets the SKU appended, which leaves no name if either is null.
     """
-    with_sku = F.concat("description", F.lit(NAME_SEPARATOR), "oemsku")
-    name = F.when(F.col("n_before") > 1, with_sku).otherwise(F.col("description"))
-    return with_group_size(price_list, "description", "n_before").withColumn("modified_name", name)
+    return with_group_size(price_list, "description", "n_before").withColumn("modified_name", _display_name())
 
 
 def unique_product_names(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Give every price-list row a display name, adding the SKU wherever its description is shared.
 
-    Writes ``named_price_list.csv``, and the rows left without a name to ``errors``.
+    Writes ``named_price_list.csv``, which has all the input's columns as they were. The rows left without a
+    name, and what could not be read of a CSV file, go to ``errors``.
     """
-    lines, output = Tables(spark, inputs).read("price_list", keep_others=True), output_folder(spark, output)
-    named = materialize(with_unique_names(lines).drop("n_before"))
-    write_csv(named, f"{output}/named_price_list.csv")
+    sheet = Tables(spark, inputs).sheet("price_list", required=["oemsku", "description"])
+    named, output = materialize(with_unique_names(sheet.rows).drop("n_before")), output_folder(spark, output)
     reason = F.when(F.col("description").isNull(), "no_description").otherwise("shared_description_without_sku")
-    write_errors(f"{output}/errors", errors_of(named.where("modified_name is null"), "naming", "line_no", reason))
-    return named
+    unnamed = errors_of(named.where("modified_name is null"), "naming", "line_no", reason)
+    write_errors(f"{output}/errors", unnamed, sheet.errors)
+    return sheet.hand_back(named, f"{output}/named_price_list.csv")
+
+
+def price_file_naming(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """Add display names to each price file by itself, and write all its other columns back as they were.
+
+    The files are those in the folder ``files``, or else the bodies in ``price_files``. They need only the columns
+    DESCRIPTION and OEMSKU. Replaces ``named_files``, which has one CSV file for each, and ``naming_quarantine``.
+    """
+    tables, output = Tables(spark, inputs), output_folder(spark, output)
+    bodies = None if files else tables.read("price_files")
+    delivered = read_files(spark, files or land(bodies, temporary_folder(spark)))
+
+    def cell(name: str) -> Column:
+        return F.get("fields", F.array_position("header", HEADERS[name]).cast("int") - 1)
+
+    has_columns = F.array_contains("header", HEADERS["description"]) & F.array_contains("header", HEADERS["oemsku"])
+    is_whole = F.array_size("fields") == F.array_size("header")
+    in_file = Window.partitionBy("file_id").orderBy("record_no")
+    records = materialize(
+        csv_records(delivered, utf8_text)
+        .where(has_columns & (~F.col("is_header") | (F.col("record_no") == 1)))
+        .withColumns({name: cell(name) for name in ("description", "oemsku")} | {"is_whole": is_whole})
+        .withColumn("record_no", F.row_number().over(in_file).cast("bigint") - 1)
+        .withColumn("n_before", F.count("*").over(Window.partitionBy("file_id", "is_header", "is_whole", "description")))
+        .withColumn("modified_name", F.when(F.col("is_header"), NAME_HEADER).otherwise(_display_name()))
+        .select("file_id", "file_name", "record_no", "record", "is_whole", "header", "fields", "modified_name")
+    )
+
+    line = F.concat_ws(",", "record", csv_field(F.col("modified_name")))
+    lines = records.where("is_whole").repartition("file_id").sortWithinPartitions("file_id", "record_no")
+    lines.select("file_id", line).write.partitionBy("file_id").mode("overwrite").text(f"{output}/named_files")
+
+    names = delivered.select("file_id", "file_name") if files else bodies.select("file_id", landed_name())
+    unusable = names.join(records.where("record_no = 0"), "file_id", "left_anti")
+    broken = records.where("not is_whole").withColumn("reason", F.lit("wrong_field_count")).select(QUARANTINE.names)
+    set_aside = broken.unionByName(unusable.withColumn("reason", F.lit("missing_column")), allowMissingColumns=True)
+    write_table(set_aside, f"{output}/naming_quarantine")
+
+    header, cells = (F.transform(name, lambda text: F.coalesce(text, F.lit(""))) for name in ("header", "fields"))
+    named = records.where("is_whole and record_no > 0")
+    return named.select("file_id", "record_no", header.alias("header"), cells.alias("cells"), "modified_name")
 
 
 def duplicate_name_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:

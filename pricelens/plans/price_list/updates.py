@@ -58,16 +58,28 @@ def price_file_load(
     return load_new_files(PRICE_FILES, Tables(spark, inputs), output_folder(spark, output), files).drop("record_no")
 
 
-def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """The price list after each key's latest update, whose empty fields keep the old values."""
-    latest = last_by(updates, KEY, "received_at", "file_id", "record_no")
-    old = target.select(*KEY, F.struct(*VALUES).alias("old"))
-    changed = F.struct(*VALUES) != F.col("old")
-    action = F.when(F.col("old").isNull(), "inserted").when(changed, "updated").otherwise("unchanged")
-    return (
-        old.join(latest, KEY, "full")
-        .withColumns({name: F.coalesce(name, f"old.{name}") for name in VALUES})
-        .select(*KEY, *VALUES, "file_id", action.alias("action"))
+def usable_updates(tables: Tables, output: str, files: str | None) -> DataFrame:
+    """All updates delivered so far that have a key and a price. Others go to ``unmerged_rows``, as do keyless lines."""
+    no_key = F.when(F.col("brand").isNull() | F.col("oemsku").isNull(), "no_key")
+    updates = load_new_files(PRICE_FILES, tables, output, files)
+    updates = updates.withColumn("reason", no_key.when(F.col("list_price").isNull(), "no_price"))
+    judged = tables.read("price_list").withColumn("reason", no_key).unionByName(updates, allowMissingColumns=True)
+    write_table(judged.dropna(subset=["reason"]), f"{output}/unmerged_rows")
+    return updates.where("reason is null").drop("reason")
+
+
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return last_by(lines.dropna(subset=KEY), KEY, "line_no")
+
+
+def latest_values(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each key's last line in the price list, overruled by the filled fields of its latest update (``file_id``).
+
+    Earlier updates leave no trace, so the order in which files were loaded does not matter.
+    """
+    listed = _last_lines(lines).select(*KEY, F.struct(*VALUES).alias("listed"))
+    return listed.join(last_by(updates, KEY, "received_at", "file_id", "record_no"), KEY, "full").select(
+        *KEY, *(F.coalesce(name, f"listed.{name}").alias(name) for name in VALUES), "file_id"
     )
 
 
@@ -76,20 +88,19 @@ def price_list_upsert(
 ) -> DataFrame:
     """Merge delivered price files into the price list by brand and SKU; the latest delivery wins.
 
-    ``merged_price_list`` starts as ``price_list`` and is replaced in one step. Lines without a key
-    and updates without a price go to ``unmerged_rows``.
+    ``merged_price_list`` starts as ``price_list`` and is replaced in one step; ``action`` says how a row
+    differs from its version before. Lines without a key and updates without a price go to ``unmerged_rows``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
-    lines, updates = tables.read("price_list"), load_new_files(PRICE_FILES, tables, output, files)
+    lines, updates = tables.read("price_list"), usable_updates(tables, output, files)
     target = SnapshotStore(spark, f"{output}/merged_price_list", PRICE_LINE)
     if not target.exists():
-        target.publish(last_by(lines.dropna(subset=KEY), KEY, "line_no"))
-
-    no_key = F.when(F.col("brand").isNull() | F.col("oemsku").isNull(), "no_key")
-    updates = updates.withColumn("reason", no_key.when(F.col("list_price").isNull(), "no_price"))
-    judged = lines.withColumn("reason", no_key).unionByName(updates, allowMissingColumns=True)
-    write_table(judged.dropna(subset=["reason"]), f"{output}/unmerged_rows")
+        target.publish(_last_lines(lines))
 
-    merged = materialize(merge_updates(target.read(), updates.where("reason is null").drop("reason")))
+    before = target.read().select(*KEY, F.struct(*VALUES).alias("before"))
+    changed = F.struct(*VALUES) != F.col("before")
+    action = F.when(F.col("before").isNull(), "inserted").when(changed, "updated").otherwise("unchanged")
+    compared = latest_values(lines, updates).join(before, KEY, "left")
+    merged = materialize(compared.withColumn("action", action).drop("before"))
     target.publish(with_line_numbers(merged.select(PRICE_LINE.names)))
     return merged

@@ -1,16 +1,50 @@
 """Input tables that are kept as CSV files with a header, as spreadsheets and other crawlers write them."""
 
+import codecs
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from pricelens.schemas import TEXT, require_columns, text_schema
+from pricelens.operators.errors import errors_of
+from pricelens.schemas import TEXT, require_columns
+from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize
+from pricelens.sources.sinks import OWN_CSV_MARK, write_csv
 
 # Other headers under which the columns are commonly exported.
 SYNONYMS = {"product_category": "sub_category", "cost": "unit_cost", "price": "list_price"}
+MALFORMED = "wrong_field_count"
+
+# Python's names of the supported encodings, and Spark's.
+_ENCODINGS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1"}
+_CLOSED_FIELD = r'(?:"(?:[^"]+|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """A table as its owner keeps it, for jobs that hand it back with further columns.
+
+    Attributes:
+        rows: the declared columns, and after them whatever else ``given`` needs.
+        given: each of the owner's headers, with the column of ``rows`` that holds its cells unchanged.
+        errors: the records that are no rows, and the cells that do not fit their declared column.
+    """
+
+    rows: DataFrame
+    given: list[tuple[str, str]]
+    errors: DataFrame
+
+    def hand_back(self, result: DataFrame, path: str) -> DataFrame:
+        """Write rows of this sheet as CSV, with the columns that were added to them. Returns them without the cells."""
+        added = [name for name in result.columns if name not in self.rows.columns]
+        given = [F.col(column).alias(header) for header, column in self.given if header not in added]
+        write_csv(result.select(*given, *added), path)
+        return result.drop(*(column for _, column in self.given if column.startswith("_")))
 
 
 def is_csv(path: str) -> bool:
@@ -18,37 +52,94 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files, in UTF-8 or Latin-1, whose quoted fields may hold doubled quotes and line breaks.
+def is_own_csv(spark: SparkSession, path: str) -> bool:
+    """Whether this library wrote the folder, and so in UTF-8 with plain line feeds."""
+    return Location(spark, f"{path}/{OWN_CSV_MARK}").exists()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, encoding: str, required: Sequence[str], imposed: bool = False
+) -> Sheet:
+    """Read CSV files whose quoted fields may hold doubled quotes and line breaks.
 
-    Columns are found by their headers, in any case and order. If the headers are worded otherwise,
-    the text columns are taken by position. Columns of other types may be missing: they are null,
-    except for ``line_no``, which is made from the order of the lines. A value that does not fit its
-    type is null. Columns that the schema does not know follow as text.
+    A declared column is the first whose header names it, in any case; one that is not ``required`` may be
+    missing and is then null. With ``imposed``, headers that are worded otherwise stand for the text columns
+    in their order. Without a ``line_no``, lines are numbered by file name and position.
     """
-    # With a null marker that never occurs, an empty field is null and "" is empty text, as they are written.
-    rows = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', encoding="ISO-8859-1", nullValue="\0", enforceSchema=False
-    )
-    names = [re.sub("[^a-z0-9]+", "_", header.lower()).strip("_") for header in rows.columns]
+    header, records = read_records(spark, path, encoding)
+    names = [re.sub(r"[\W_]+", "_", title.lower()).strip("_") for title in header]
     names = [SYNONYMS.get(name, name) for name in names]
     texts = [field.name for field in schema if field.dataType == TEXT]
     contradicts_order = any(name in schema.names and name != text for name, text in zip(names, texts))
-    if len(names) == len(texts) and not contradicts_order:
+    if imposed and len(names) == len(texts) and not contradicts_order:
         names = texts
-    require_columns(names, texts, path)
+    require_columns(names, required, path)
 
-    def typed(field: StructField) -> Column:
-        text = _as_utf8_if_valid(F.col(f"_{names.index(field.name)}")) if field.name in names else F.lit(None)
-        return text.try_cast(field.dataType).alias(field.name)
+    values, unreadable = [], []
+    for field in schema:
+        absent = F.col("record_no") if field.name == "line_no" else F.lit(None)
+        cell = F.col("cells")[names.index(field.name)] if field.name in names else absent
+        value = cell.try_cast(field.dataType)
+        if field.dataType != TEXT and field.name in names:
+            is_exact = F.coalesce(value == cell.try_cast("decimal(38, 18)"), F.lit(False))
+            unreadable.append(F.when((F.trim(cell) != "") & ~is_exact, f"unreadable_{field.name}"))
+            value = F.when(is_exact, value)
+        values.append(value.alias(field.name))
+    undecodable = F.when(F.array_join("cells", "").contains("\N{REPLACEMENT CHARACTER}"), "wrong_encoding")
 
-    others = text_schema(*(name for name in names if name and name not in schema.names))
-    table = rows.toDF(*(f"_{index}" for index in range(len(names)))).select(*map(typed, [*schema, *others]))
-    if "line_no" in schema.names and "line_no" not in names:
-        return materialize(table.withColumn("line_no", F.monotonically_increasing_id() + 1))
-    return table
+    sound, malformed = records.where("malformed is null"), records.where("malformed is not null")
+    cells = {f"_cell{index}": F.col("cells")[index] for index in range(len(header))}
+    return Sheet(
+        sound.select(*values, *(cell.alias(name) for name, cell in cells.items())),
+        [("line_no", "line_no")] * ("line_no" not in names) + list(zip(header, cells)),
+        errors_of(sound, "input", "record_no", undecodable, *unreadable).union(
+            errors_of(malformed, "input", F.concat_ws(": ", "record_no", "malformed"), F.lit(MALFORMED))
+        ),
+    )
 
 
-def _as_utf8_if_valid(latin1: Column) -> Column:
-    """Reading as Latin-1 keeps every byte. Accented Latin-1 text is, in practice, never valid UTF-8."""
-    return F.coalesce(F.try_validate_utf8(F.encode(latin1, "ISO-8859-1").cast("string")), latin1)
+def read_records(spark: SparkSession, path: str, encoding: str = "utf-8") -> tuple[list[str], DataFrame]:
+    """The header that all files share, and every other record as ``record_no``, ``cells`` and ``malformed``.
+
+    The last is the text of a record that has more or fewer fields than the header, else null.
+    """
+    records = materialize(_parsed(spark, path, encoding).withColumn("position", F.monotonically_increasing_id()))
+    opens_file = (F.row_number().over(Window.partitionBy("file").orderBy("block")) == 1).cast("int")
+    n_records = F.col("n") - F.col("n_headers")
+    blocks = materialize(
+        records.groupBy("file", "block")
+        .agg(F.count("*").alias("n"), F.min("position").alias("first"), F.min_by("cells", "position").alias("header"))
+        .withColumn("n_headers", opens_file)
+        .withColumn("n_before", F.sum(n_records).over(Window.orderBy("file", "block")) - n_records)
+    )
+    headers = blocks.where("n_headers = 1").select("header").distinct().take(2)
+    records = records.join(blocks.drop("header"), ["file", "block"])
+    records = records.withColumn("record_no", F.col("position") - F.col("first") + 1 - F.col("n_headers"))
+    if len(headers) > 1 or not records.where("record_no = 0 and malformed is not null").isEmpty():
+        raise ValueError(f"the files of {path} have different headers")
+    numbered = records.where("record_no > 0").withColumn("record_no", F.col("record_no") + F.col("n_before"))
+    return [title or "" for row in headers for title in row.header], numbered.select("record_no", "cells", "malformed")
+
+
+def _parsed(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """All records, headers too. Files are split among tasks unless some field holds a line break."""
+    try:
+        charset = _ENCODINGS[codecs.lookup(encoding).name]
+    except LookupError:
+        raise ValueError(f"the encoding of {path} must be utf-8 or latin-1, not {encoding}") from None
+    spans_lines = not spark.read.text(path, lineSep="\n").where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    # With a null marker that never occurs, an empty field is null and "" is empty text, as they are written.
+    # Naming the line feed keeps Spark from rewriting the line breaks within fields.
+    options = {"multiLine": spans_lines, "escape": '"', "encoding": charset, "nullValue": "\0", "lineSep": "\n"}
+    layout = spark.read.csv(path, **options).schema
+    cells = [F.col(name) for name in layout.names]
+    if cells and not is_own_csv(spark, path):
+        cells[-1] = F.when(cells[-1] != "\r", F.regexp_replace(cells[-1], r"\r\z", ""))
+    with_text = StructType([*layout]).add("malformed", TEXT)
+    rows = spark.read.csv(path, with_text, columnNameOfCorruptRecord="malformed", **options)
+    return rows.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.array(*cells).cast("array<string>").alias("cells"),
+        F.btrim("malformed", F.lit("\r\n")).alias("malformed"),
+    ).where("not malformed <=> ''")

@@ -8,6 +8,7 @@ read as whole files, one per row, and split with expressions.
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pricelens.sources.tables import Tables
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_NAME = r"\Aid(-?[0-9]+)_at(-?[0-9]+)\.csv\z"
+# New files are loaded about this many at a time, which bounds the list of ids that chooses them.
+_FILES_PER_LOAD = 20_000
 
 _FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -32,6 +35,11 @@ QUARANTINE = schema(file_id=NUMBER, file_name=TEXT, record_no=NUMBER, record=TEX
 LOADED_FILES = schema(file_id=NUMBER, file_name=TEXT, header_problem=TEXT, n_accepted=NUMBER, n_quarantined=NUMBER)
 
 
+def landed_name() -> Column:
+    """The ``file_name`` that :func:`land` gives to a body."""
+    return F.format_string("id%d_at%d.csv", "file_id", F.unix_micros("received_at")).alias("file_name")
+
+
 def land(deliveries: DataFrame, folder: str) -> str:
     """Write each ``body`` unchanged to a file that is named after its ``file_id`` and ``received_at``."""
     location = Location(deliveries.sparkSession, folder)
@@ -49,7 +57,7 @@ def land(deliveries: DataFrame, folder: str) -> str:
                 files.move(hidden, f"{path}/{name}")
             yield batch.select(["name"])
 
-    name = F.format_string("id%d_at%d.csv", "file_id", F.unix_micros("received_at")).alias("name")
+    name = landed_name().alias("name")
     deliveries.select(name, "body").mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
     return folder
 
@@ -57,13 +65,14 @@ def land(deliveries: DataFrame, folder: str) -> str:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as ``file_id``, ``file_name``, ``received_at`` and ``content``.
 
-    A file that :func:`land` did not name is known by a hash of its name and by its modification time.
+    A file that :func:`land` did not name is known by a hash of its name, modification time and length, so a
+    new delivery under an old name is a new file. A filter on ``file_id`` is decided from the listing alone.
     """
-    name = F.substring_index("path", "/", -1)
-    file_id, micros = (F.regexp_extract(name, _LANDED_NAME, group).try_cast("bigint") for group in (1, 2))
+    listed = [F.col(f"_metadata.file_{part}") for part in ("name", "modification_time", "size")]
+    file_id, micros = (F.regexp_extract(listed[0], _LANDED_NAME, group).try_cast("bigint") for group in (1, 2))
     return spark.read.load(folder, "binaryFile", _FILE_SCHEMA).select(
-        F.coalesce(file_id, F.xxhash64(name)).alias("file_id"),
-        name.alias("file_name"),
+        F.coalesce(file_id, F.xxhash64(*listed)).alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), "modificationTime").alias("received_at"),
         "content",
     )
@@ -89,6 +98,12 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
 
 
+def csv_field(text: Column) -> Column:
+    """A text as a CSV field, in quotes if it needs them. Null is an empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def csv_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
     """One row per record, with its ``record_no``, ``record`` text and ``fields``, and its file's ``header``.
 
@@ -137,21 +152,34 @@ def load_new_files(kind: FileKind, tables: Tables, output: str, folder: str | No
     quarantine = AppendStore(spark, f"{output}/quarantine", QUARANTINE)
     loaded_files = AppendStore(spark, f"{output}/loaded_files", LOADED_FILES)
 
-    def not_loaded(files: DataFrame) -> DataFrame:
-        return files.join(loaded_files.read(), "file_id", "left_anti")
-
-    if folder:
-        new_files = not_loaded(read_files(spark, folder))
-    else:
-        new_files = read_files(spark, land(not_loaded(tables.read(kind.table)), f"{output}/landing/{uuid4().hex}"))
-    records = materialize(kind.interpret(csv_records(new_files, kind.decode)).drop("header", "fields"))
     is_accepted = ~F.col("is_header") & F.col("reason").isNull()
     is_rejected = ~F.col("is_header") & F.col("reason").isNotNull()
-    rows.append_missing(records.where(is_accepted), ["file_id"])
-    quarantine.append_missing(records.where(is_rejected), ["file_id"])
-    loaded_files.append(
-        records.groupBy("file_id", "file_name", "header_problem").agg(
+    for names, files in _new_files(tables, kind.table, folder, loaded_files.read(), f"{output}/landing"):
+        records = materialize(kind.interpret(csv_records(files, kind.decode)).drop("header", "fields"))
+        rows.append_missing(records.where(is_accepted), ["file_id"])
+        quarantine.append_missing(records.where(is_rejected), ["file_id"])
+        counts = records.groupBy("file_id", "header_problem").agg(
             F.count_if(is_accepted).alias("n_accepted"), F.count_if(is_rejected).alias("n_quarantined")
         )
-    )
+        problem = F.when(F.col("n_accepted").isNull(), "empty_file").otherwise(F.col("header_problem"))
+        loaded_files.append(names.join(counts, "file_id", "left").withColumn("header_problem", problem).fillna(0))
     return rows.read()
+
+
+def _new_files(
+    tables: Tables, table: str, folder: str | None, loaded: DataFrame, landing: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The files that are not loaded yet, in groups: their ids and names, and the files themselves."""
+    if not folder:
+        bodies = tables.read(table).join(loaded, "file_id", "left_anti")
+        if not bodies.isEmpty():
+            landed = land(bodies, f"{landing}/{uuid4().hex}")
+            yield bodies.select("file_id", landed_name()), read_files(tables.spark, landed)
+        return
+    files = read_files(tables.spark, folder)
+    new = materialize(files.select("file_id", "file_name").join(loaded, "file_id", "left_anti"))
+    n_groups = ceil(new.count() / _FILES_PER_LOAD)
+    for group in range(n_groups):
+        names = new.where(F.pmod(F.hash("file_id"), F.lit(n_groups)) == group)
+        if ids := ", ".join(f"{row.file_id}L" for row in names.select("file_id").collect()):
+            yield names, files.where(f"file_id in ({ids})")

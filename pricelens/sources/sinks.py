@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricelens.schemas import CATEGORY
+from pricelens.sources.files import Location
+
+# An empty file by which a folder of CSV files declares its encoding. Readers pass over it.
+OWN_CSV_MARK = "_UTF-8"
 
 
 def laid_out_by(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
@@ -30,6 +34,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(
         path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    Location(rows.sparkSession, f"{path}/{OWN_CSV_MARK}").write_text("")
 
 
 def write_count_report(counts: DataFrame, path: str) -> None:

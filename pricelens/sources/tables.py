@@ -1,14 +1,16 @@
 """The input tables of the jobs, read with declared schemas."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from pricelens import profiles, schemas
+from pricelens.operators.errors import ERROR
 from pricelens.schemas import require_columns
-from pricelens.sources.csv_tables import is_csv, read_csv
+from pricelens.sources.csv_tables import MALFORMED, Sheet, is_csv, is_own_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
 from pricelens.sources.sites import Sites
@@ -19,6 +21,10 @@ Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Pro
 # The key under which a mapping of inputs names the folder of all tables that it does not list.
 FOLDER = "folder"
 PROFILE_INPUTS = ("shop_profile", "rival_profile")
+ENCODING_INPUTS = tuple(f"{name}.encoding" for name in schemas.TABLES)
+
+# Other crawlers export this table in Latin-1, under headers of their own.
+_EXPORTED_TABLE = "catalogue_rows"
 
 
 class Tables:
@@ -28,12 +34,14 @@ class Tables:
     to DataFrames or paths, with a folder for the rest under ``"folder"``. A path that ends in
     ``.csv`` is read as CSV, any other as Parquet or as a store that another job keeps.
     ``"shop_profile"`` and ``"rival_profile"`` name a profile, or its JSON file, to use instead of
-    the built-in one.
+    the built-in one. ``"<table>.encoding"`` is ``utf-8`` or ``latin-1``; without it, a CSV file is in
+    UTF-8, except for a catalogue that this library did not write.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
         self.spark = spark
         self._inputs = dict(inputs) if isinstance(inputs, Mapping) else {FOLDER: inputs}
+        self._csv_rows: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> str | DataFrame | None:
         """The DataFrame or path given for a table, if any."""
@@ -46,20 +54,44 @@ class Tables:
         source = self.source(name)
         return Location(self.spark, source).matches_any() if isinstance(source, str) else source is not None
 
-    def read(self, name: str, keep_others: bool = False) -> DataFrame:
-        """A table with its declared columns. ``keep_others`` adds any further ones of a CSV file or DataFrame."""
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared columns.
+
+        A CSV file with malformed records is refused. Its cells that do not fit their type are null, with a warning.
+        """
+        source, columns = self.source(name), schemas.TABLES[name].names
+        if not (isinstance(source, str) and is_csv(source)):
+            return self.sheet(name).rows.select(columns)
+        if name not in self._csv_rows:
+            sheet = self.sheet(name)
+            for reason, count, key in sheet.errors.groupBy("reason").agg(F.count("*"), F.min("key")).collect():
+                problem = f"{source}: {reason} in {count} records, such as record {key}"
+                if reason == MALFORMED:
+                    raise ValueError(problem)
+                logging.getLogger(__name__).warning(problem)
+            self._csv_rows[name] = sheet.rows.select(columns)
+        return self._csv_rows[name]
+
+    def sheet(self, name: str, required: Sequence[str] | None = None) -> Sheet:
+        """A table with all that its owner put into it. Of a CSV file's text columns, only ``required`` must be there."""
         source, schema = self.source(name), schemas.TABLES[name]
         if not self._exists(name):
             raise ValueError(f"{name} is not at {source}" if source else f"no input is given for {name}")
+        given, no_errors = [(column, column) for column in schema.names], empty_table(self.spark, ERROR)
         if isinstance(source, DataFrame):
             require_columns(source.columns, schema.names, name)
-            others = [field for field in source.schema if keep_others and field.name.lower() not in schema.names]
-            return source.to(StructType([*schema, *others]))
+            others = {title: f"_other{n}" for n, title in enumerate(source.columns) if title.lower() not in schema.names}
+            typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in schema)
+            rows = source.withColumnsRenamed(others).select(*typed, *others.values())
+            return Sheet(rows, [*given, *others.items()], no_errors)
         if is_csv(source):
-            rows = read_csv(self.spark, source, schema)
-            return rows if keep_others else rows.select(schema.names)
+            is_export = name == _EXPORTED_TABLE
+            usual = "latin-1" if is_export and not is_own_csv(self.spark, source) else "utf-8"
+            required = required or [field.name for field in schema if field.dataType == schemas.TEXT]
+            return read_csv(self.spark, source, schema, self._inputs.get(f"{name}.encoding", usual), required, is_export)
         store = SnapshotStore(self.spark, source, schema)
-        return store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
+        rows = store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
+        return Sheet(rows, given, no_errors)
 
     def check_columns(self, *names: str) -> None:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""

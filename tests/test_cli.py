@@ -31,7 +31,7 @@ def test_further_columns_of_a_price_list_are_kept(spark, tmp_path, output):
     (tmp_path / "prices.csv").write_text("BRAND,OEMSKU,DESCRIPTION,Net Weight\nAcme,01,Pad,2\nAcme,02,Pad,3\n")
     cli.main(["unique_product_names", f"--input=price_list={tmp_path}/prices.csv", "--output", output])
     named = spark.read.csv(f"{output}/named_price_list.csv", header=True)
-    assert dict(named.select("modified_name", "net_weight").collect()) == {"Pad - 01": "2", "Pad - 02": "3"}
+    assert dict(named.select("modified_name", "Net Weight").collect()) == {"Pad - 01": "2", "Pad - 02": "3"}
 
 
 def test_a_missing_table_is_named(tmp_path, output):

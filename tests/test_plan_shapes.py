@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricelens.jobs import JOBS
 from pricelens.operators.sampling import sample_per_group
@@ -11,23 +12,50 @@ from pricelens.sources.tables import Tables
 
 
 @pytest.fixture
-def plan_of(spark, built_tables, capsys):
-    """The nodes of a job's plan. Its inputs are DataFrames, so that it treats them as large."""
+def plan_of(spark, built_tables, capsys, monkeypatch):
+    """The nodes of the plans of a job's result and of every table it writes.
+
+    Its inputs are DataFrames, so that it treats them as large.
+    """
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
 
     def nodes(job):
         tables = Tables(spark, built_tables)
         JOBS[job](spark, {name: tables.read(name) for name in TABLES}).explain("formatted")
-        return re.split(r"\n\n(?=\(\d+\) )", capsys.readouterr().out)[1:]
+        return re.findall(r"(?m)^\(\d+\) .*(?:\n.+)*", capsys.readouterr().out)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     return nodes
 
 
-@pytest.mark.parametrize("job", ["price_position", "search_result_completeness", "scrape_progress_by_category"])
-def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, job):
+def page_shuffles(nodes):
+    return [node for node in nodes if re.match(r"\(\d+\) \w*Exchange", node) and re.search(r"\b(html|page)#", node)]
+
+
+@pytest.mark.parametrize(
+    ("job", "n_passes"),
+    [
+        ("price_position", 1),
+        ("search_result_completeness", 1),
+        ("scrape_progress_by_category", 1),
+        ("product_detail_scrape", 1),
+        ("competitor_sku_match", 2),
+        ("price_place_learning", 3),
+    ],
+)
+def test_pages_are_parsed_in_the_jvm_and_never_shuffled(plan_of, job, n_passes):
     nodes = plan_of(job)
     assert not [node for node in nodes if re.match(r"\(\d+\) \w*(Python|Pandas|Cartesian|NestedLoop)", node)]
-    assert not [node for node in nodes if "Exchange" in node and re.search(r"\b(html|page)#", node)]
-    assert sum("script|style" in node for node in nodes) == 1
+    assert not page_shuffles(nodes)
+    assert 1 <= sum("script|style" in node for node in nodes) <= n_passes
+
+
+def test_the_archive_shuffles_pages_once(plan_of):
+    assert len(page_shuffles(plan_of("page_archive_load"))) == 1
 
 
 @pytest.mark.parametrize("job", ["page_url_dedup", "frequent_urls"])
@@ -35,8 +63,10 @@ def test_jobs_on_urls_do_not_read_pages(plan_of, job):
     assert not any("html" in node for node in plan_of(job))
 
 
-def test_offers_read_only_search_pages(plan_of):
-    assert any(re.search(r"PushedFilters: .*StringStartsWith\(url", node) for node in plan_of("price_position"))
+@pytest.mark.parametrize("job", ["price_position", "brand_sample_price_comparison", "match_funnel_by_brand"])
+def test_url_filters_reach_every_scan_of_pages(plan_of, job):
+    scans = [node for node in plan_of(job) if re.search("ReadSchema: .*html", node)]
+    assert scans and all(re.search(r"PushedFilters: .*(?<!Not\()StringStartsWith\(url", scan) for scan in scans)
 
 
 def test_samples_are_limited_before_the_shuffle(spark, plan_of, capsys):
