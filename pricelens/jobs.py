@@ -4,18 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pricelens.plans import full_run
-from pricelens.plans.catalogue import details, discovery, exports, history, insights, store, storefronts, suggestions
-from pricelens.plans.competitors import estimates, extraction, lookup, market, offers, redesigns, trends
+from pricelens.plans import full_run, result_files
+from pricelens.plans.catalogue import (
+    batches,
+    details,
+    discovery,
+    exports,
+    history,
+    insights,
+    store,
+    storefronts,
+    suggestions,
+)
+from pricelens.plans.competitors import consolidation, estimates, extraction, lookup, market, offers, redesigns, trends
 from pricelens.plans.crawl import archive, failures, links, summaries
 from pricelens.plans.matching import fuzzy, hits, master, scoring
-from pricelens.plans.price_list import checks, names, updates
+from pricelens.plans.price_list import checks, names, publication, updates
 from pricelens.streaming import competitors, shop
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         details.product_detail_scrape,
+        batches.detail_scrape_saved_batches,
         details.pending_product_urls,
         details.approx_pending_urls,
         details.scrape_progress_by_category,
@@ -43,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         extraction.price_extraction_drift,
         lookup.competitor_number_lookup,
         lookup.lookup_price_upsert,
+        consolidation.competitor_price_consolidation,
         market.price_position,
         market.offer_outliers,
         market.repricing_to_99,
@@ -70,9 +82,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         summaries.approx_price_quantiles,
         summaries.frequent_urls,
         full_run.catalogue_to_competitor_run,
+        result_files.result_csv_export,
         fuzzy.sku_typo_candidates,
         fuzzy.title_match,
         fuzzy.part_number_clusters,
+        fuzzy.competitor_range_gaps,
         hits.competitor_sku_match,
         hits.unmatched_recovery,
         hits.match_funnel_by_brand,
@@ -81,11 +95,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         checks.sku_term_collisions,
         checks.price_list_reconciliation,
         names.unique_product_names,
+        names.price_file_naming,
         names.duplicate_name_audit,
         names.duplicate_name_rows,
         names.near_duplicate_descriptions,
         updates.price_file_load,
         updates.price_list_upsert,
+        publication.price_list_publication_run,
         competitors.stream_latest_competitor_price,
         competitors.stream_undercut_alerts,
         competitors.stream_sku_match,

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import skew_join
 from pricelens.schemas import CATEGORY
+from pricelens.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count_as: str = "n_rows") -> DataFrame:
@@ -23,6 +24,16 @@ def with_group_size(rows: DataFrame, key: str, count_as: str) -> DataFrame:
     return sized.fillna(1, [count_as])
 
 
+def with_row_numbers(rows: DataFrame, order: str, number_as: str) -> DataFrame:
+    """Number the rows from 1 in the order of a column. Each task numbers a range, after the sizes of those before."""
+    ranged = rows.repartitionByRange(order).sortWithinPartitions(order)
+    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    n_up_to_here = F.sum("n").over(Window.orderBy("_range"))
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
+    shifts = sizes.select("_range", (n_up_to_here - F.col("last_id")).alias("_shift"))
+    return placed.join(shifts, "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(number_as))
+
+
 def category_counts(rows: DataFrame, **conditions: Column) -> DataFrame:
     """``n_rows`` per category and sub-category, and a total row in which both are null.
 

@@ -71,6 +71,21 @@ def _ending_in_99(price: Column) -> Column:
     return F.floor(price) + F.lit("0.99").cast(MONEY)
 
 
+def _below_market() -> Column:
+    lowest = F.col("lowest_price")
+    return _ending_in_99(lowest) - F.when(_ending_in_99(lowest).cast("double") < lowest, 0).otherwise(1)
+
+
+def is_undercut() -> Column:
+    """Whether a line has a ``unit_cost`` to go by, and a ``list_price`` above the ``lowest_price``. Never null."""
+    return ((F.col("unit_cost") > 0) & (F.col("lowest_price") < F.col("list_price").cast("double"))).eqNullSafe(True)
+
+
+def proposed_price() -> Column:
+    """The highest price ending in .99 below ``lowest_price``, but at least the lowest that covers ``unit_cost``."""
+    return F.greatest(_below_market(), _ending_in_99(F.col("unit_cost"))).cast(MONEY)
+
+
 def repricing_to_99(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Propose for every undercut SKU the highest price ending in .99 that beats the market.
 
@@ -81,20 +96,11 @@ def repricing_to_99(spark: SparkSession, inputs: Inputs, output: str | None = No
     entries = price_entries(tables.read("price_list").drop("brand", "description")).where("unit_cost > 0")
     offers = positive_offers(tables.rival_log(), tables.sites())
     cheapest = offers.groupBy("search_term").agg(F.min("price").alias("lowest_price"))
-    lowest = F.col("lowest_price")
-    below_market = _ending_in_99(lowest) - F.when(_ending_in_99(lowest).cast("double") < lowest, 0).otherwise(1)
-    covering_cost = _ending_in_99(F.col("unit_cost"))
+    beats_market = (_below_market() >= _ending_in_99(F.col("unit_cost"))).alias("beats_market")
     proposals = materialize(
         entries.join(cheapest, "search_term")
-        .where(lowest < F.col("list_price").cast("double"))
-        .select(
-            "oemsku",
-            "unit_cost",
-            "list_price",
-            lowest,
-            F.greatest(below_market, covering_cost).cast(MONEY).alias("new_price"),
-            (below_market >= covering_cost).alias("beats_market"),
-        )
+        .where(is_undercut())
+        .select("oemsku", "unit_cost", "list_price", "lowest_price", proposed_price().alias("new_price"), beats_market)
     )
     write_csv(proposals, f"{output_folder(spark, output)}/price_proposals.csv")
     return proposals

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import code, words
+from pricelens.functions.text import amount, code, positive, strip, words
 from pricelens.operators.counting import with_group_size
 from pricelens.operators.graphs import connected_components
 from pricelens.operators.joins import skew_join
@@ -45,14 +45,46 @@ def title_match(spark: SparkSession, inputs: Inputs, *, min_similarity: float =
     return best_matches(titles, lines, min_similarity).select("url", "label.*", "similarity", "n_best")
 
 
+def _with_codes(pages: DataFrame) -> DataFrame:
+    """The item pages, with codes in place of their identifiers."""
+    codes = {name: F.when(F.col(name).rlike("[0-9]"), code(name)) for name in IDENTIFIERS}
+    return pages.withColumns(codes).dropna(how="all", subset=list(IDENTIFIERS))
+
+
+def _clusters(items: DataFrame) -> DataFrame:
+    """The ``cluster_code`` of every ``code`` on the items."""
+    nodes = items.select(F.explode(F.array(*IDENTIFIERS)).alias("node")).dropna().distinct()
+    return materialize(connected_components(nodes, items.select(*IDENTIFIERS)).toDF("code", "cluster_code"))
+
+
 def part_number_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the part numbers and SKUs that item pages tie together, across chains of revisions.
 
     Placeholders such as ``N/A``, which have no digit, tie nothing.
     """
     pages = Tables(spark, inputs).rival_log().current_pages(*IDENTIFIERS)
-    codes = [F.when(F.col(name).rlike("[0-9]"), code(name)).alias(name) for name in IDENTIFIERS]
-    ties = materialize(pages.select(*codes).dropna(how="all"))
-    nodes = ties.select(F.explode(F.array(*IDENTIFIERS)).alias("node")).dropna().distinct()
-    members = materialize(connected_components(nodes, ties).toDF("code", "cluster_code"))
+    members = _clusters(materialize(_with_codes(pages.select(*IDENTIFIERS))))
     return with_group_size(members, "cluster_code", "cluster_size")
+
+
+def competitor_range_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the products that a competitor sells under no number the shop carries, each with its cheapest listing.
+
+    All revisions of a product count as one, and the shop carries it if it has any of their numbers.
+    """
+    tables = Tables(spark, inputs)
+    pages = tables.rival_log().current_pages(*IDENTIFIERS, "item_title", "item_price")
+    price = positive(amount("item_price"))
+    listing = F.struct(price.isNull(), price.alias("lowest_price"), "url", strip("item_title").alias("item_title"))
+    items = materialize(_with_codes(pages.select(*IDENTIFIERS, listing.alias("listing"))))
+    clusters = _clusters(items)
+
+    numbers = tables.read("price_list").select("oemsku").union(tables.read("product_rows").select("product_number"))
+    carried = clusters.join(numbers.select(code("oemsku").alias("code")).distinct(), "code", "left_semi")
+    return (
+        skew_join(items.withColumn("code", F.coalesce(*IDENTIFIERS)), clusters, ["code"])
+        .groupBy("cluster_code")
+        .agg(F.count("*").alias("n_items"), F.min("listing").alias("cheapest"))
+        .join(carried.select("cluster_code").distinct(), "cluster_code", "left_anti")
+        .select("cluster_code", "n_items", "cheapest.lowest_price", "cheapest.url", "cheapest.item_title")
+    )

@@ -284,3 +284,39 @@ def part_number_clusters(data):
         merged = codes.union(*(clusters.get(member, ()) for member in codes))
         clusters |= dict.fromkeys(merged, merged)
     return [(member, min(cluster), len(cluster)) for member, cluster in clusters.items()]
+
+
+def result_csv_export(data):
+    rows = [("products", row[1:]) for row in data.product_rows] + [("lookups", row[1:]) for row in data.lookup_rows]
+    for sku, url, matched, part_no, sku_id, name, price in competitor_sku_match(data):
+        rows.append(("matched", (name, sku, price, url)) if matched else ("unmatched", (sku, part_no, sku_id, url)))
+    return [(name, [cell or "" for cell in cells]) for name, cells in rows]
+
+
+def competitor_price_consolidation(data):
+    def cheapest(evidence, place, urls):
+        prices = [(amount(data.rival_field(url, place)), url) for url in urls]
+        seen = [(price, evidence, url, data.rival.current[url].fetched_at) for price, url in prices if above_zero(price)]
+        return min(seen, default=None)
+
+    for sku in data.entries:
+        matches = [url for url, item in data.hits(sku).items() if sku in item.identifiers]
+        direct = {
+            "elm": cheapest("lookup", "lookup_price", [data.lookup_url(sku)]),
+            "birch": cheapest("item", "item_price", matches),
+        }
+        for site in data.sites:
+            found = cheapest("search", "tag_price", [data.search_url(site, sku)]), direct.get(site)
+            if any(found):
+                yield sku, site, *(found[1] or found[0]), *(seen and seen[0] for seen in found)
+
+
+def competitor_range_gaps(data):
+    clusters = {member: cluster for member, cluster, _ in part_number_clusters(data)}
+    numbers = [*data.entries, *(row.product_number for row in data.product_rows)]
+    carried, items = {clusters.get(code(number)) for number in numbers}, defaultdict(list)
+    for url, found in data.rival.pages.items():
+        for cluster in {clusters.get(code(text)) for text in found.identifiers} - {None} - carried:
+            items[cluster].append((amount(found["item_price"]) or None, url, stripped(found["item_title"])))
+    for cluster, listings in items.items():
+        yield cluster, len(listings), *min([listing for listing in listings if listing[0]] or listings)

@@ -255,3 +255,47 @@ def near_duplicate_descriptions(data):
         shared = len(a & b)
         if 10 * shared >= 7 * (len(a) + len(b) - shared):
             yield line_a, line_b, shared / len(a | b)
+
+
+def _display_name(description, sku, counts):
+    if description is None or counts[description] == 1:
+        return description
+    return None if sku is None else f"{description} - {sku}"
+
+
+def price_file_naming(data):
+    for file in data.price_files:
+        header, records = csv_records(file.body, "utf-8-sig")
+        if {"DESCRIPTION", "OEMSKU"} <= set(header):
+            description, sku = header.index("DESCRIPTION"), header.index("OEMSKU")
+            whole = {no: record for no, record in enumerate(records, 1) if len(record) == len(header)}
+            counts = Counter(record[description] for record in whole.values())
+            for no, record in whole.items():
+                texts = ([cell or "" for cell in cells] for cells in (header, record))
+                yield file.file_id, no, *texts, _display_name(record[description], record[sku], counts)
+
+
+def price_list_publication_run(data):
+    merged = [row[:5] for row in price_list_upsert(data)]
+    counts = Counter(row[2] for row in merged)
+    for brand, sku, description, cost, price in merged:
+        lowest, final = min(data.offers(sku), default=[None])[0], price
+        repriced = above_zero(cost) and None not in (lowest, price) and lowest < float(price)
+        if repriced:
+            allowed = [whole + Decimal("0.99") for whole in range(int(cost), max(int(cost), int(lowest)) + 1)]
+            final = max(allowed[:1] + [candidate for candidate in allowed if float(candidate) < lowest])
+        yield brand, sku, description, cost, price, lowest, repriced, final, _display_name(description, sku, counts)
+
+
+def detail_scrape_saved_batches(data):
+    def counted(rows):
+        return Counter({(None, None): len(rows)} | Counter(row[:2] for row in rows if None not in row[:2]))
+
+    listed = dict.fromkeys(row.url for row in data.catalogue_rows if row.url is not None)
+    pending = [url for url in listed if url not in data.records]
+    stored, size = counted([row[1:] for row in data.product_rows]), max(-(-len(pending) // 4), 1)
+    yield from ((0, *names, n, 0) for names, n in stored.items())
+    for batch_no, start in enumerate(range(0, len(pending), size), 1):
+        added = counted([data.listings[url] for url in pending[start : start + size] if url in data.shop.pages])
+        stored.update(added)
+        yield from ((batch_no, *names, n, added[names]) for names, n in stored.items())

@@ -236,6 +236,7 @@ def _price_list(shop):
         (3, b"BRAND,PRICE\nAcme,1\n"),
         (4, b"OEMSKU\n"),
         (5, b""),
+        (6, 'OEMSKU,备注,DESCRIPTION,\n01,"a\r\nb",Pad,\n02,,Pad,"1,5"\n3,,Hose\n,,Pad,\n4,,Hose,\n5,x,,\n'.encode()),
     ):
         shop.delivery("price_files", body, minute)
     export = b'\nA,B,C,D\r\nInt\xe9rieur, x ,"3"" pad,\r\nred",u1\r\n"A",B,C,D\n,"",\\,u2\n'

@@ -1,18 +1,21 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
 import csv
+import os
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import full_run
-from pricelens.plans.catalogue import details, discovery, exports, history, insights, store
+from pricelens.plans.catalogue import batches, details, discovery, exports, history, insights, store
 from pricelens.plans.competitors import extraction, lookup, market, offers
 from pricelens.plans.crawl import archive, failures
 from pricelens.plans.matching import hits
-from pricelens.plans.price_list import names, updates
+from pricelens.plans.price_list import names, publication, updates
 from pricelens.profiles import InvalidProfile
 from pricelens.schemas import PRICE_LINE, PRODUCT, TABLES, MissingColumns
 from pricelens.sources import fetch_log
@@ -22,7 +25,7 @@ from pricelens.sources.tables import Tables
 from tests.brute_force import competitors, shop
 from tests.brute_force.tables import load
 from tests.compare import assert_same_rows, rows_of
-from tests.small_shop import STORE, item_url, search_url
+from tests.small_shop import STORE, Shop, item_page, item_url, search_page, search_url
 from tests.stops import stopped_at
 
 
@@ -216,6 +219,84 @@ def test_price_files_are_taken_from_a_folder_as_they_come(spark, tmp_path, outpu
     ]
 
 
+def deliver(path, text, second):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+    os.utime(path, (second, second))
+    return str(path.parent)
+
+
+def test_a_new_file_under_an_old_name_is_loaded_and_an_old_one_is_not_read(spark, tmp_path, output):
+    deliver(tmp_path / "inbox" / "long list.csv", "OEMSKU,DESCRIPTION\nB," + "x" * 1000, 1)
+    inbox = deliver(tmp_path / "inbox" / "prices.csv", "OEMSKU,PRICE\nA,10", 1)
+    updates.price_file_load(spark, {}, output, files=inbox)
+    deliver(tmp_path / "inbox" / "prices.csv", "OEMSKU,PRICE\nA,99", 2)
+    refusing_long_files = spark.newSession()
+    refusing_long_files.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    rows = updates.price_file_load(refusing_long_files, {}, output, files=inbox)
+    assert_same_rows(rows.select("oemsku", "list_price"), [("A", Decimal(10)), ("A", Decimal(99)), ("B", None)])
+
+
+def test_empty_files_are_recorded_and_not_landed_again(spark, built_tables, output):
+    for _ in range(2):
+        updates.price_file_load(spark, built_tables, output)
+    loaded = AppendStore(spark, f"{output}/price_files/loaded_files", LOADED_FILES).read()
+    assert loaded.where("header_problem = 'empty_file'").count() == 1
+    assert len(list(Path(output, "price_files", "landing").iterdir())) == 1
+
+
+@pytest.mark.parametrize("runs", [["a", "b"], ["b", "a"], ["ab"]], ids="-".join)
+def test_the_order_of_deliveries_across_runs_does_not_matter(spark, tmp_path, output, runs):
+    files = {"a": ("BRAND,OEMSKU,DESCRIPTION,COST,PRICE\nX,1,older,5,15", 1), "b": ("BRAND,OEMSKU,PRICE\nX,1,20", 2)}
+    listed = Shop()
+    listed.price_line("X", "1", "listed", "1", "10")
+    folder = listed.write(tmp_path)
+    for run in runs:
+        inbox, *_ = [deliver(tmp_path / "inbox" / f"{name}.csv", *files[name]) for name in run]
+        merged = updates.price_list_upsert(spark, folder, output, files=inbox)
+    assert rows_of(merged.select(PRICE_LINE.names)) == [("X", "1", "listed", 1, 20)]
+
+
+def test_publication_goes_on_after_a_stop_and_after_further_deliveries(spark, built_tables, data, output):
+    early = Tables(spark, built_tables).read("price_files").where("file_id = 1")
+    publication.price_list_publication_run(spark, {"folder": built_tables, "price_files": early}, output)
+    with stopped_at(SnapshotStore, "publish", call=1, after=True):
+        publication.price_list_publication_run(spark, built_tables, output)
+    merged = set(Path(output, "merged").rglob("*"))
+    final = publication.price_list_publication_run(spark, built_tables, output)
+    assert_same_rows(final, shop.price_list_publication_run(data))
+    assert set(Path(output, "merged").rglob("*")) == merged
+    assert len(csv_rows(f"{output}/final_price_list.csv")) == final.count()
+
+
+def test_saved_batches_survive_a_stop_and_are_not_extracted_again(spark, built_tables, data, output, monkeypatch):
+    expected = list(shop.detail_scrape_saved_batches(data))
+    with stopped_at(batches, "write_count_report", call=3):
+        batches.detail_scrape_saved_batches(spark, built_tables, output)
+    totals = [row[3] for row in expected if row[1] is None]
+    assert report(f"{output}/reports/products")[0] == f"Total Rows: {totals[1]}"
+    extract = Mock(wraps=batches.scrape_details)
+    monkeypatch.setattr(batches, "scrape_details", extract)
+    assert_same_rows(batches.detail_scrape_saved_batches(spark, built_tables, output, batch_size=100), expected)
+    assert extract.call_count == len(totals) - 3
+
+
+@pytest.mark.parametrize("max_hosts", [fetch_log.MAX_FILTERED_HOSTS, 1])
+def test_a_hit_on_another_host_is_found(spark, tmp_path, monkeypatch, max_hosts):
+    monkeypatch.setattr(fetch_log, "MAX_FILTERED_HOSTS", max_hosts)
+    rivals, elsewhere = Shop(), "https://fir.example/item/pad"
+    rivals.price_line("Acme", "A-1", "Pad", None, None)
+    rivals.rival_fetch(search_url("birch", "A-1"), search_page(items=["pad"]).replace("item/pad", elsewhere))
+    rivals.rival_fetch(elsewhere, item_page("Pad", "A-1", "", "$1"))
+    assert hits.competitor_sku_match(spark, rivals.write(tmp_path)).first()[:3] == ("A-1", elsewhere, True)
+
+
+def test_a_flood_of_copies_is_archived_once(spark, data, output, monkeypatch):
+    monkeypatch.setattr(archive, "ROWS_PER_FILE", 3)
+    log = spark.createDataFrame(data.rival_pages + data.rival_pages[:1] * 2000, TABLES["rival_pages"])
+    assert_same_rows(archive.archive_fetches(log, output).select(log.columns), data.rival.fetches)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "schema"),
     [
