@@ -2,12 +2,14 @@
 
 import math
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import let, running_sums
+
 _SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string, entropy: double>>"
 
 
@@ -30,6 +32,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self) -> None:
+        if not (self.alphabet and self.alphabet.isascii() and 1 < self.window < 256):
+            raise ValueError("a character class has an ASCII alphabet and a window of 2 to 255 characters")
+
     @property
     def pattern(self) -> str:
         """The pattern of the runs that are long enough for a window."""
@@ -97,7 +103,8 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
     """The highest Shannon entropy of any window of a string over the class's alphabet, in one pass.
 
     The pass keeps each symbol's count c within the window, and the sum of c log2 c. Moving the window
-    changes two counts, and so two terms of the sum.
+    changes two counts, and so two terms of the sum. The counts are the character codes of a string, in which,
+    unlike in an array, an expression can replace a single one.
     """
     terms = [count * math.log2(count) if count else 0.0 for count in range(chars.window + 1)]
     growth = F.lit([after - before for before, after in zip(terms, terms[1:])])
@@ -115,19 +122,22 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
 
     def slide(state: Column, move: Column) -> Column:
         enters, leaves, counts = move["enters"], move["leaves"], state["counts"]
-        change = F.when(enters != leaves, growth[counts[enters]] - growth[counts[leaves] - 1]).otherwise(0.0)
-        total = state["total"] + change
-        moved = F.transform(counts, lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int"))
-        lowest = F.least(state["lowest"], F.when(move["is_full"], total))
-        return F.struct(moved.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+        n_entering, n_leaving = (F.ascii(F.substring(counts, symbol + 1, 1)) for symbol in (enters, leaves))
+        total = state["total"] + F.when(enters != leaves, growth[n_entering] - growth[n_leaving - 1]).otherwise(0.0)
+        moved = F.overlay(F.overlay(counts, F.char(n_entering + 1), enters + 1), F.char(n_leaving - 1), leaves + 1)
+        return F.struct(
+            F.when(enters != leaves, moved).otherwise(counts).alias("counts"),
+            total.alias("total"),
+            F.least(state["lowest"], F.when(move["is_full"], total)).alias("lowest"),
+        )
 
     # The window starts before the string, full of a symbol 0 that is not in the alphabet.
     start = F.struct(
-        F.concat(F.lit([chars.window]), F.array_repeat(F.lit(0), len(chars.alphabet))).alias("counts"),
+        F.lit(chr(chars.window) + chr(0) * len(chars.alphabet)).alias("counts"),
         F.lit(terms[-1]).alias("total"),
         F.lit(terms[-1]).alias("lowest"),
     )
-    return F.aggregate(_let(symbols, moves), start, slide, lambda state: (terms[-1] - state["lowest"]) / chars.window)
+    return F.aggregate(let(symbols, moves), start, slide, lambda state: (terms[-1] - state["lowest"]) / chars.window)
 
 
 def _form_spans(text: Column, form: KnownForm, rule: int) -> Column:
@@ -161,23 +171,7 @@ def _matches(text: Column, pattern: str) -> Column:
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = F.when(F.size(values) > 0, _let(steps, _running_totals)).otherwise(F.array())
+        ends = F.when(F.size(values) > 0, let(steps, running_sums)).otherwise(F.array())
         return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
-
-
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling the distance, since appending to an array in a fold would take quadratic time."""
-    rounds = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
-    distances = F.transform(rounds, lambda power: F.pow(2, power).cast("int"))
-    return F.aggregate(
-        distances,
-        numbers.cast("array<bigint>"),
-        lambda sums, distance: F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0))),
-    )
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
