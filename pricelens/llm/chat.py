@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricelens.llm.frames import lookup_side
+from pricelens.operators.counting import with_row_numbers
+from pricelens.operators.joins import skew_join
+
 _FORMATTED = (
     "formatted string, rewrites_history boolean, "
     "spans array<struct<role: string, start: long, end: long, text_start: long, text_end: long, in_loss: boolean>>"
@@ -93,10 +97,10 @@ def format_conversations(
     ``in_loss``. Positions count code points, and ends are exclusive. Where history is rewritten, a turn has no
     ``start`` and ``end``, and its text is located in the final output, as far as it is still there.
 
-    Turn numbers 0 to ``part_turns`` - 1 are part 0, and so on. Each part is rendered as a conversation of its own,
-    so that one without end is still spread over many tasks.
+    A conversation of more than ``part_turns`` turns goes on in further parts, numbered from 0. Each part is
+    rendered as a conversation of its own, so that one without end is still spread over many tasks.
 
-    A null role or text counts as empty. Rows without a turn number come last in part 0, ties are ordered by role
+    A null role or text counts as empty. Rows without a turn number come last, ties are ordered by role
     and text, and a repeated row is a repeated turn. Rows without ``conv_id`` are one conversation. Further columns
     are ignored.
     """
@@ -109,12 +113,28 @@ def format_conversations(
         return {"formatted": formatted, "rewrites_history": rewrites_history, "spans": spans}
 
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", *filled))).alias("turns")
+    turn = F.struct(F.isnull("turn").alias("is_last"), "turn", *filled)
+    parts = (
+        _with_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn")), part_turns)
+        .groupBy("conversation.conv_id", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     return _per_row(parts, ["conv_id", "part"], render, _FORMATTED)
 
 
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``part``. Only the turns of long conversations are numbered, by a sort that spans many tasks."""
+    long = lookup_side(turns.groupBy("conversation").count().where(F.col("count") > part_turns))
+    whole = turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return whole
+    places = turns.join(long, "conversation", "left_semi").select(F.struct("conversation", "turn").alias("place"))
+    numbered = with_row_numbers(places, "place", "number").select("place.*", "number")
+    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    part = F.floor((F.col("number") - F.col("first")) / part_turns)
+    return whole.union(skew_join(numbered, firsts, ["conversation"]).select("conversation", "turn", part))
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
     """Audit formatted conversations: add the ``turns`` that the text itself holds, and all ``loss_text``, unescaped."""
     if template.parse is None:
@@ -145,7 +165,8 @@ def locate_turns(render: Callable[[Sequence[Message]], str], messages: list[Mess
 
 def _text_span(render: Callable, messages: list[Message], turn: int, output: str) -> tuple[int, int]:
     """Where a turn's text stands in the output: between what two renderings with other texts have in common."""
-    one, other = (render([*messages[:turn], Message(messages[turn].role, probe), *messages[turn + 1 :]]) for probe in "01")
+    probes = (Message(messages[turn].role, text) for text in "01")
+    one, other = (render([*messages[:turn], probe, *messages[turn + 1 :]]) for probe in probes)
     if one == other:
         return 0, 0
     start = min(_common_prefix(one, other), _common_prefix(one, output))

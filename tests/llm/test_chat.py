@@ -2,6 +2,7 @@
 
 from itertools import groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,8 +60,9 @@ def test_odd_rows(table):
     }
 
 
-def test_an_endless_conversation_is_formatted_in_parts(table):
-    rows = [(1, turn, "assistant", f"{turn},") for turn in range(1200)]
+@pytest.mark.parametrize(("conv_id", "step"), [(1, 1000), (None, 0)])
+def test_an_endless_conversation_is_formatted_in_parts(table, conv_id, step):
+    rows = [(conv_id, step * number, "assistant", f"{number:04},") for number in range(1200)]
     parts = read_back(format_conversations(table(rows, TURNS))).orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [512, 512, 176]
     assert "".join(part.loss_text for part in parts) == "".join(text for *_, text in rows)
