@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import as_lists, list_values, offsets_of, ranges
 from pricelens.llm.frames import lookup_side
-from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, tiled
+from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, settle_crowds, with_sample
 from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
 # Bounds on the numbers in the broadcast pivots, and in a task's matrix of similarities to them.
 _MAX_PIVOT_VALUES = 1 << 23
 _MATRIX_CELLS = 1 << 22
+_CENTRE_SAMPLE = 16
+_ENTRY = ("region", "label", "class_key", "node", "copies", "marks", "nearest", "embedding")
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def embedding_duplicates(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     lists = _inverted_lists(materialize(_described(classes, _pivots(classes, threshold, index), index)), index)
-    linked = link_classes(classes.select("class_key", "node", "copies"), _verified(lists, threshold, index))
+    linked = link_classes(classes.select("class_key", "node", "copies"), _links(lists, threshold, index))
     return (
         skew_join(rows.select("vec_id", "class_key"), linked, ["class_key"], "left")
         .select(
@@ -120,14 +122,29 @@ def _described(classes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Dat
 def _inverted_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
     """A copy of each vector in the list (``region``) of each of its first pivots, marked with the lower of those."""
     listed = F.sort_array(F.slice("nearest", 1, index.n_lists))
-    entries = described.select("*", F.posexplode(listed).alias("n_lower", "pivot")).withColumns(
+    return described.select("*", F.posexplode(listed).alias("n_lower", "pivot")).withColumns(
         {"region": F.xxhash64("label", F.size("embedding"), "pivot"), "marks": F.slice(listed, 1, F.col("n_lower"))}
     )
-    sizes = entries.groupBy("region").agg(F.ceil(2 * F.count("*") / index.list_size).alias("n_strips"))
-    long_lists = lookup_side(sizes.where("n_strips > 2"))
-    return tiled(entries.join(long_lists, "region", "left"), F.coalesce("n_strips", F.lit(1))).select(
-        "region", "label", "class_key", "node", "copies", "marks", "nearest", "embedding"
-    )
+
+
+def _links(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The ``LINKS`` of all lists. In a long one, a cluster of near copies is verified against its centre alone."""
+    cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def locate(vectors: pa.ChunkedArray, drawn: pa.ChunkedArray) -> dict:
+        sample = _directions(drawn)
+        is_near = (sample @ sample.T >= threshold) | np.eye(len(sample), dtype=bool)
+        centre = sample[is_near[is_near.sum(axis=1).argmax()]].sum(axis=0)
+        return {"is_central": _directions(vectors) @ centre > cosine_of_half_angle * np.linalg.norm(centre)}
+
+    sizes = lists.groupBy("region").agg(F.ceil(2 * F.count("*") / index.list_size).alias("n_strips"))
+    long = lookup_side(sizes.where("n_strips > 2"))
+    if long.isEmpty():
+        return _verified(lists.select(*_ENTRY), threshold, index)
+    located = with_sample(lists.join(long, "region"), "embedding", _CENTRE_SAMPLE, locate, "is_central boolean")
+    core_links, tiles = settle_crowds(materialize(located), F.lit(1), index.list_size)
+    short = lists.join(long, "region", "left_anti")
+    return _verified(short.select(*_ENTRY).union(tiles.select(*_ENTRY)), threshold, index).unionByName(core_links)
 
 
 def _verified(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:

@@ -14,13 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm import shingles
 from pricelens.llm.arrays import as_lists, offsets_of, segment_sums
 from pricelens.llm.frames import ROW_BYTES, lookup_side
-from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, tiled, with_mark
+from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, settle_crowds, with_mark, with_sample
 from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
@@ -29,6 +29,15 @@ _MEMBER = ("region", "class_key", "node", "copies", "marks", "shingles")
 _SHINGLES_PER_MEMBER = 1000
 # A division is used only if it leaves at most this share of a region's pairs to compare.
 _WORTHWHILE = 0.8
+# Bounds from the triangle inequality are loosened by more than any rounding error.
+_ROUNDING = 1e-9
+
+
+def _distances(sets: Sets, pivot: np.ndarray) -> np.ndarray:
+    """The Jaccard distance of each set from a sorted, non-empty one."""
+    is_shared = pivot.take(np.searchsorted(pivot, sets.elements), mode="clip") == sets.elements
+    shared = segment_sums(is_shared, sets.sizes, np.int64)
+    return 1 - shared / (sets.sizes + len(pivot) - shared)
 
 
 @dataclass(frozen=True)
@@ -41,15 +50,21 @@ class _Space:
 
     def cells(self, sets: Sets, pivots: Sets) -> tuple[np.ndarray, np.ndarray]:
         """Each set's home cell, and a matrix of all cells that it joins. Copies go to lower cells only."""
-        distances = np.empty((len(sets), len(pivots)))
-        for cell, pivot in enumerate(np.split(pivots.elements, offsets_of(pivots.sizes)[1:-1])):
-            is_shared = pivot.take(np.searchsorted(pivot, sets.elements), mode="clip") == sets.elements
-            shared = segment_sums(is_shared, sets.sizes, np.int64)
-            distances[:, cell] = 1 - shared / (sets.sizes + len(pivot) - shared)
+        split = np.split(pivots.elements, offsets_of(pivots.sizes)[1:-1])
+        distances = np.stack([_distances(sets, pivot) for pivot in split], axis=1)
         home = distances.argmin(axis=1)
-        window = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold) + 1e-9
+        window = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold) + _ROUNDING
         return home, (distances <= window) & (np.arange(len(pivots)) <= home[:, None])
 
+    def locate(self, members: pa.ChunkedArray, drawn: pa.ChunkedArray) -> dict:
+        """The cells of some members, and whether each is close to the centre: the set that most pivots agree on."""
+        sets, pivots = Sets.of(members), Sets.of(drawn)
+        home, joins = self.cells(sets, pivots)
+        elements, votes = np.unique(pivots.elements, return_counts=True)
+        is_central = _distances(sets, elements[2 * votes > votes.max()]) < float(1 - self.threshold) / 2 - _ROUNDING
+        cells = as_lists(np.nonzero(joins)[1], offsets_of(joins.sum(axis=1)))
+        return {"home": home, "cells": cells, "is_central": is_central}
+
     def links(self, sets: Sets, is_open: np.ndarray) -> Iterator[np.ndarray]:
         """The linked pairs of positions, among those that a symmetric matrix leaves to this region."""
         pending = [(np.arange(len(sets)), is_open)]
@@ -104,8 +119,8 @@ def jaccard_join(
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     candidates = shingles.first_pivots(texts, classes, shingle_words, space.threshold, common)
-    leaves = _task_sized(_first_regions(texts, candidates, shingle_words), space, region_size)
-    linked = link_classes(classes.select("class_key", "node", "copies"), _join_regions(leaves, space))
+    links = _links(_first_regions(texts, candidates, shingle_words), space, region_size)
+    linked = link_classes(classes.select("class_key", "node", "copies"), links)
 
     rows = described.select("doc_id", "n_shingles", F.when(can_link, F.col("class_key")).alias("class_key"))
     return skew_join(rows, linked, ["class_key"], "left").select(
@@ -141,71 +156,52 @@ def _first_regions(texts: DataFrame, candidates: DataFrame, width: int) -> DataF
     return (
         shingles.with_shingles(texts.join(wanted, "doc_id"), width)
         .where("fingerprint = class_key")
+        .dropDuplicates(["class_key"])
         .select("*", F.col("doc_id").alias("node"), F.posexplode("pivots").alias("n_lower", "region"))
         .withColumn("marks", F.slice("pivots", 1, F.col("n_lower")))
         .select(*_MEMBER)
     )
 
 
-def _task_sized(members: DataFrame, space: _Space, region_size: int) -> DataFrame:
-    """The members in regions that fit into a task. Each round divides all regions that do not."""
+def _links(members: DataFrame, space: _Space, region_size: int) -> DataFrame:
+    """The ``LINKS`` of all regions. Each pass divides those that do not fit into a task."""
     load = F.least(F.ceil(F.size("shingles") / _SHINGLES_PER_MEMBER), F.lit(region_size // 2))
-    finished = []
+    fitting, settled = [], []
     while True:
         members = materialize(members)
         sizes = members.groupBy("region").agg(
             F.count("*").alias("n_members"), F.ceil(2 * F.sum(load) / region_size).alias("n_strips")
         )
         large = lookup_side(sizes.where("n_strips > 2"))
+        fitting.append(members.join(large, "region", "left_anti"))
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, [*finished, members])
-        finished.append(members.join(large, "region", "left_anti"))
+            break
 
-        divided = materialize(_with_cells(members.join(large, "region"), space))
+        located = "home long, cells array<long>, is_central boolean"
+        crowded = members.join(large, "region")
+        divided = materialize(with_sample(crowded, "shingles", space.n_pivots, space.locate, located))
         cell_sizes = divided.select("region", "n_members", F.explode("cells")).groupBy("region", "n_members", "col")
-        pairs_left = F.sum(F.pow(F.col("count") / F.col("n_members"), 2))
-        verdicts = cell_sizes.count().groupBy("region").agg((pairs_left <= _WORTHWHILE).alias("is_worthwhile"))
-        verdicts = lookup_side(verdicts)
-        divided = divided.join(verdicts, "region")
-        finished.append(tiled(divided.where("not is_worthwhile"), F.col("n_strips")).select(*_MEMBER))
-        if verdicts.where("is_worthwhile").isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+        pairs_left = F.sum(F.pow(F.col("count") / F.col("n_members"), 2)).alias("pairs_left")
+        divisions = cell_sizes.count().groupBy("region").agg(pairs_left)
+        divisible = lookup_side(divisions.where(F.col("pairs_left") <= _WORTHWHILE))
+        core_links, tiles = settle_crowds(divided.join(divisible, "region", "left_anti"), load, region_size)
+        settled.append(core_links)
+        fitting.append(tiles.select(*_MEMBER))
+        if divisible.isEmpty():
+            break
+
         members = (
-            divided.where("is_worthwhile")
+            divided.join(divisible, "region", "left_semi")
             .withColumn("cell", F.explode("cells"))
             .withColumn("marks", with_mark(F.xxhash64("region", F.lit("window")), F.col("cell") != F.col("home")))
             .withColumn("region", F.xxhash64("region", "cell"))
             .select(*_MEMBER)
         )
-
-
-def _with_cells(members: DataFrame, space: _Space) -> DataFrame:
-    """Draw the pivots of each region, and add every member's ``home`` and ``cells``, one strip at a time."""
-
-    def draw(purpose: str) -> Column:
-        return F.xxhash64("region", "class_key", F.lit(purpose))
-
-    def assign(strip: pa.Table, pivots: pa.Table) -> pa.Table:
-        home, joins = space.cells(Sets.of(strip["shingles"]), Sets.of(pivots.sort_by("lot")["pivot"]))
-        cells = as_lists(np.nonzero(joins)[1], offsets_of(joins.sum(axis=1)))
-        return strip.append_column("home", pa.array(home)).append_column("cells", cells)
-
-    pivots = (
-        members.groupBy(F.col("region").alias("of"), F.pmod(draw("lot"), F.lit(space.n_pivots)).alias("lot"))
-        .agg(F.min_by("shingles", draw("pivot")).alias("pivot"), F.max("n_strips").alias("n_strips"))
-        .select("of", "lot", "pivot", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias("for_strip"))
-    )
-    strips = members.withColumn("strip", F.pmod(draw("strip"), F.col("n_strips")))
-    return (
-        strips.groupBy("region", "strip")
-        .cogroup(pivots.groupBy("of", "for_strip"))
-        .applyInArrow(assign, ", ".join([*map(" ".join, strips.dtypes), "home long", "cells array<long>"]))
-    )
+    return reduce(DataFrame.unionByName, settled, _join_regions(reduce(DataFrame.unionByName, fitting), space))
 
 
 def _join_regions(members: DataFrame, space: _Space) -> DataFrame:
     def join(region: pa.Table) -> pa.Table:
-        region = region.take(np.unique(np.asarray(region["class_key"]), return_index=True)[1])
         is_open = Sets.of(region["marks"]).overlaps() == 0
         np.fill_diagonal(is_open, False)
         pairs = np.concatenate([np.zeros((0, 2), np.int64), *space.links(Sets.of(region["shingles"]), is_open)])

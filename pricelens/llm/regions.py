@@ -4,18 +4,24 @@ A join deals copies of its rows into regions. Each copy carries a list of ``mark
 share a mark are not compared, because they also meet in the region for which that mark stands.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import list_values, offsets_of, ranges
+from pricelens.llm.frames import lookup_side
 from pricelens.operators.graphs import connected_components
+from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
 # What a region reports for each of its linked members: its lowest connected node there, and its partners' copies.
 LINKS = "class_key long, node long, root long, n_links long"
 _MATRIX_CELLS = 1 << 22
+# A member of a core takes one row for each subset of its marks. One with more marks than this is compared instead.
+_MAX_CORE_MARKS = 6
 
 
 class Sets:
@@ -60,18 +66,79 @@ def with_mark(mark: Column, condition: Column) -> Column:
     return F.when(condition, F.array_append("marks", mark)).otherwise(F.col("marks"))
 
 
-def tiled(members: DataFrame, n_strips: Column) -> DataFrame:
-    """Cut each region into so many strips, and make every two strips a ``region`` of their own.
+def with_sample(members: DataFrame, column: str, sample_size: int, describe: Callable, added: str) -> DataFrame:
+    """Add the columns that ``describe`` computes from some members and a sample of their region's ``column``.
+
+    A region is worked on in ``n_strips`` parts, all of which see the same sample.
+    """
+
+    def draw(purpose: str) -> Column:
+        return F.xxhash64("region", "class_key", F.lit(purpose))
+
+    def apply(strip: pa.Table, sample: pa.Table) -> pa.Table:
+        for name, values in describe(strip[column], sample.sort_by("lot")["drawn"]).items():
+            strip = strip.append_column(name, pa.array(values))
+        return strip
+
+    samples = (
+        members.groupBy(F.col("region").alias("of"), F.pmod(draw("lot"), F.lit(sample_size)).alias("lot"))
+        .agg(F.min_by(column, draw("sample")).alias("drawn"), F.max("n_strips").alias("n_strips"))
+        .select("of", "lot", "drawn", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias("for_strip"))
+    )
+    strips = members.withColumn("strip", F.pmod(draw("strip"), F.col("n_strips")))
+    both = strips.groupBy("region", "strip").cogroup(samples.groupBy("of", "for_strip"))
+    return both.applyInArrow(apply, ", ".join([*map(" ".join, strips.dtypes), added])).drop("strip")
+
+
+def settle_crowds(members: DataFrame, load: Column, region_size: int) -> tuple[DataFrame, DataFrame]:
+    """The exact way out for large regions whose members are too much alike for any pivot to separate them.
 
-    This is the exact way out for a region whose members are too much alike for any pivot to separate them.
+    Members within half the join distance of one point (``is_central``) are all linked, by the triangle
+    inequality. This core is settled without comparing anything. For the pairs that remain, a region is cut into
+    strips, and every two strips that are not both of the core become a ``region`` of their own.
+
+    Returns the ``LINKS`` within the cores, and the members of the new regions.
     """
-    strip, other = F.pmod(F.xxhash64("class_key", "region"), n_strips), F.col("other_strip")
-    return (
-        members.withColumn("other_strip", F.explode(F.sequence(F.lit(0).cast("long"), n_strips - 1)))
+    is_core, n_outer, n_inner = F.col("is_core"), F.col("n_outer_strips"), F.col("n_core_strips")
+
+    def n_strips(is_counted: Column) -> Column:
+        return F.ceil(2 * F.sum(F.when(is_counted, load).otherwise(0)) / region_size)
+
+    members = members.withColumn("is_core", F.col("is_central") & (F.size("marks") <= _MAX_CORE_MARKS))
+    layout = members.groupBy("region").agg(
+        n_strips(~is_core).alias("n_outer_strips"),
+        n_strips(is_core).alias("n_core_strips"),
+        F.min(F.when(is_core, F.col("node"))).alias("root"),
+    )
+    members = members.join(lookup_side(layout), "region")
+
+    draw, other = F.xxhash64("class_key", "region"), F.col("other_strip")
+    strip = F.when(is_core, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    last_partner = F.when(is_core, n_outer).otherwise(n_outer + n_inner) - 1
+    tiles = (
+        members.where(n_outer > 0)
+        .withColumn("other_strip", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumn("marks", with_mark(F.xxhash64("region", strip, F.lit("strip")), strip != other))
         .withColumn("region", F.xxhash64("region", F.least(strip, other), F.greatest(strip, other)))
-        .drop("other_strip")
     )
+    return _core_links(members.where(is_core)), tiles
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    """Each member's partners are those that have none of its marks, counted by inclusion and exclusion."""
+    chosen = F.sort_array(F.filter("marks", lambda _, index: F.getbit("choice", index) == 1))
+    subsets = core.withColumn("choice", F.explode(F.sequence(F.lit(0), F.expr("shiftleft(1, size(marks))") - 1))).select(
+        "class_key",
+        "node",
+        "root",
+        "copies",
+        F.xxhash64("region", chosen).alias("subset"),
+        (1 - 2 * (F.bit_count("choice") % 2)).alias("sign"),
+        F.when(F.size("marks") == 0, F.col("copies")).otherwise(0).alias("itself"),
+    )
+    totals = subsets.groupBy("subset").agg(F.sum("copies").alias("total"))
+    n_links = F.sum(F.col("sign") * F.col("total") - F.col("itself")).alias("n_links")
+    return skew_join(subsets, totals, ["subset"]).groupBy("class_key", "node", "root").agg(n_links)
 
 
 def link_summary(members: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pricelens.llm.embedding_dedup import PivotIndex, embedding_duplicates
 from pricelens.llm.queries import near_duplicate_embeddings, read_table
@@ -37,15 +38,23 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     assert len(dropped) >= 950
 
 
-def test_a_large_cluster_is_tiled_and_every_link_counted_once(table):
+def test_in_a_large_cluster_every_link_is_counted_once(table):
     chance = np.random.default_rng(2)
     centres = unit(chance.normal(size=(200, 32)))
-    vectors = np.vstack([centres, at_cosine(centres[[0] * 300], 0.995, chance), centres[[1] * 50]])
+    core, rim = at_cosine(centres[[0] * 300], 0.995, chance), at_cosine(centres[[0] * 100], 0.975, chance)
+    vectors = np.vstack([centres, core, core[:20], rim, centres[[1] * 50]])
     rows = [(1000 - n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
     found = embedding_duplicates(table(rows, VECTORS), index=PivotIndex(list_size=40))
     assert unordered(found.collect()) == all_pairs(rows)
 
 
+def test_a_huge_cluster_of_near_copies_is_not_compared_pairwise(spark):
+    vector = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda axis: F.sin(axis) + F.hash("id", axis) / 2**36)
+    vectors = spark.range(60_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    found = embedding_duplicates(vectors, label=None)
+    assert found.select("n_links", "component_id").distinct().collect() == [(59_999, 0)]
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]

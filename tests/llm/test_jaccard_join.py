@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.llm import frames, shingles
 from pricelens.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -48,6 +49,16 @@ def test_the_join_is_exact_however_it_is_divided(table, monkeypatch, width, perc
     assert unordered(joined.collect()) == all_pairs(families(), width, percent)
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_pairwise(spark):
+    def word(position):
+        is_edited = F.pmod(F.hash("id"), F.lit(100)) == position % 100
+        return F.format_string("w%d-%d", position, F.when(is_edited, F.col("id")).otherwise(-1))
+
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200)), word), " ")
+    joined = jaccard_join(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert joined.select("n_links", "component_id").distinct().collect() == [(39_999, 0)]
+
+
 def test_odd_rows(table, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     long, exact = prose(300_000, 4), prose(14, 5)
