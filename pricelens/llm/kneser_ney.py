@@ -94,7 +94,8 @@ def train_language_model(
     vocabulary = new_hash_arrays(spark, folder, "vocabulary", n_shards, 2)
     count_words(texts, vocabulary)
     share_with_workers(spark, vocabulary)
-    tables = [new_hash_arrays(spark, folder, f"order-{n}", n_shards, 5 if n < order else 1) for n in range(1, order + 1)]
+    widths = [5] * (order - 1) + [1]
+    tables = [new_hash_arrays(spark, folder, f"order-{n}", n_shards, width) for n, width in enumerate(widths, 1)]
     count_ngrams(texts, vocabulary, tables)
     for table in tables:
         share_with_workers(spark, table)

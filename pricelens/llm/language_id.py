@@ -170,7 +170,8 @@ def _with_likelihoods(evidence: DataFrame, model: TextModel, fusion: Fusion) ->
             scores = np.stack([segment_sums(row.take(buckets), n, np.float64) for row in log_probabilities], axis=1)
             known_share = segment_sums(is_known.take(buckets), n, np.int64) / np.maximum(n, 1)
             lists = as_lists(scores.ravel(), np.arange(len(n) + 1) * n_languages)
-            yield chunk.drop_columns("text").append_column("scores", lists).append_column("known", pa.array(known_share))
+            scored = chunk.drop_columns("text").append_column("scores", lists)
+            yield scored.append_column("known", pa.array(known_share))
 
     def log_likelihood(number: int, language: str) -> Column:
         is_declared = F.regexp_extract("declared", "^[a-z]+", 0) == language.lower()

@@ -127,7 +127,8 @@ def settle_crowds(members: DataFrame, load: Column, region_size: int) -> tuple[D
 def _core_links(core: DataFrame) -> DataFrame:
     """Each member's partners are those that have none of its marks, counted by inclusion and exclusion."""
     chosen = F.sort_array(F.filter("marks", lambda _, index: F.getbit("choice", index) == 1))
-    subsets = core.withColumn("choice", F.explode(F.sequence(F.lit(0), F.expr("shiftleft(1, size(marks))") - 1))).select(
+    choices = F.sequence(F.lit(0), F.expr("shiftleft(1, size(marks))") - 1)
+    subsets = core.withColumn("choice", F.explode(choices)).select(
         "class_key",
         "node",
         "root",

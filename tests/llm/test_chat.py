@@ -10,7 +10,7 @@ from pricelens.llm.chat import BRACKETS, ChatTemplate, Message, format_conversat
 from pricelens.llm.queries import read_table
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*BRACKETS.control_strings, "\\", "[", "<", "/s>", "0", "1", "\n", "😀"])).map("".join)
+HOSTILE = st.lists(st.sampled_from([*BRACKETS.control_strings, "/s>", *"\\[<01\n😀"])).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | HOSTILE
 
 
@@ -42,7 +42,8 @@ def test_a_template_that_trims_texts_is_followed():
 def test_rewritten_history_is_detected_and_the_mask_still_fits(table):
     rows = [(1, 0, "assistant", "hm</think>yes"), (1, 1, "user", "sure?"), (1, 2, "assistant", "oh</think>no")]
     template = ChatTemplate(forgetful, ("<|",))
-    found = {row.conv_id: row for row in format_conversations(table([*rows, (2, 0, "user", "")], TURNS), template).collect()}
+    formatted = format_conversations(table([*rows, (2, 0, "user", "")], TURNS), template)
+    found = {row.conv_id: row for row in formatted.collect()}
     assert found[1].rewrites_history and not found[2].rewrites_history
     masked = [found[1].formatted[span.text_start : span.text_end] for span in found[1].spans if span.in_loss]
     assert masked == ["yes", "oh</think>no"]
@@ -52,7 +53,8 @@ def test_odd_rows(table):
     long = "é</s>" * 300_000
     rows = [(1, None, "user", "last"), (1, 0, None, "b"), (1, 0, None, "a"), (1, 1, "assistant", None)]
     rows += [(None, 0, "assistant", "again"), (None, 0, "assistant", "again"), (2, 0, "assistant", long)]
-    found = {row.conv_id: (row.turns, row.loss_text) for row in read_back(format_conversations(table(rows, TURNS))).collect()}
+    audited = read_back(format_conversations(table(rows, TURNS)))
+    found = {row.conv_id: (row.turns, row.loss_text) for row in audited.collect()}
     assert found == {
         1: ([("", "a"), ("", "b"), ("assistant", ""), ("user", "last")], ""),
         None: ([("assistant", "again")] * 2, "againagain"),

@@ -31,8 +31,9 @@ def all_pairs(rows):
 def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     chance = np.random.default_rng(1)
     originals = unit(chance.normal(size=(3000, 64)))
-    vectors = np.vstack([originals, at_cosine(originals[:1000], 0.9301, chance), at_cosine(originals[2000:], 0.9299, chance)])
-    found = embedding_duplicates(table([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)).collect()
+    above, below = at_cosine(originals[:1000], 0.9301, chance), at_cosine(originals[2000:], 0.9299, chance)
+    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([originals, above, below]).tolist())]
+    found = embedding_duplicates(table(rows, VECTORS)).collect()
     dropped = {(row.vec_id, row.component_id) for row in found if not row.kept}
     assert dropped <= {(3000 + n, n) for n in range(1000)}
     assert len(dropped) >= 950

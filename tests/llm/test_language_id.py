@@ -54,7 +54,8 @@ def test_a_tie_without_other_evidence_is_rejected(identify):
 
 def test_odd_rows_and_a_hot_host(identify):
     unreadable = [(1, None, None, None), (2, "", "", ""), (3, "12 34 !!", "a.de", "de"), (4, "天気がいいですね", "a.de", "de")]
-    readable = [(None, ENGLISH.upper(), None, None), (5, ENGLISH * 200_000, "...", None), *[(6, ENGLISH, "hot", None)] * 1500]
+    readable = [(None, ENGLISH.upper(), None, None), (5, ENGLISH * 200_000, "...", None)]
+    readable += [(6, ENGLISH, "hot", None)] * 1500
     assert unordered(identify(unreadable + readable)) == unordered(
         [(row[0], "und", False) for row in unreadable] + [(row[0], "en", True) for row in readable]
     )
@@ -68,7 +69,8 @@ def test_empty_tables(table, identify):
 
 def test_evidence_is_read_from_pages(table):
     html = "<!-- <html lang=fr> --><HTML data-lang=es LANG='de-CH'><script>var a</script><p>Guten&nbsp;Tag<style>p"
-    pages = table([(1, "https://me@Shop.example.ch:8080/a", html), (2, None, None)], "page_id long, url string, html string")
+    rows = [(1, "https://me@Shop.example.ch:8080/a", html), (2, None, None)]
+    pages = table(rows, "page_id long, url string, html string")
     first, second = sorted(page_evidence(pages).collect())
     assert (first.text.split(), first.declared, first.host) == (["Guten", "Tag"], "de", "Shop.example.ch")
     assert second == (2, None, None, None)

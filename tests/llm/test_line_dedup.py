@@ -37,7 +37,7 @@ def test_odd_rows_and_a_hot_window(table, monkeypatch, broadcast_bytes):
     chance = random.Random(1)
     rows = [(n, "\n".join(chance.choices(["a", "b", "ab", "é", "", " "], k=chance.randrange(9)))) for n in range(200)]
     rows += [(n, f"own {n}\nall\nrights\nreserved") for n in range(1000, 3000)]
-    rows += [(-1, None), (-2, ""), (-3, "\n\n\n\n\n"), (None, "all\nrights\nreserved"), (-4, "1\n2\n3"), (-4, "1\n2\n3")]
+    rows += [(-1, None), (-2, ""), (-3, "\n\n\n\n\n"), (None, "all\nrights\nreserved"), *[(-4, "1\n2\n3")] * 2]
     rows += [(5000, "\n".join(str(n % 30_000) for n in range(60_000)))]
     cleaned = remove_repeated_lines(table(rows))
     assert unordered(cleaned.select(*RESULT).collect()) == one_by_one(rows)
