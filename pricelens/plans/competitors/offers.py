@@ -11,7 +11,7 @@ from pricelens.plans.current_rows import distinct_skus
 from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.fetch_log import FetchLog, is_answered, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.sinks import write_csv, write_table
+from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import Sites
 from pricelens.sources.tables import Inputs, Tables
 
@@ -93,7 +93,8 @@ def brand_sample_price_comparison(
     sites, sheet = tables.sites(), tables.sheet("price_list", required=["brand", "oemsku"])
     sample = materialize(sample_per_group(sheet.rows, "brand", "line_no", rows_per_brand, seed))
     searches = distinct_skus(sample).select("search_term").distinct().select("*", sites.each_search("search_term"))
-    offers = materialize(search_outcomes(searches, tables.rival_log().where(sites.is_search("url")).focused_on(searches)))
+    log = tables.rival_log().where(sites.is_search("url")).focused_on(searches)
+    offers = materialize(search_outcomes(searches, log))
     unpriced = errors_of(offers.where("price is null"), "search", "url", F.col("outcome"))
     write_errors(f"{output}/errors", unpriced, sheet.errors)
     return sheet.hand_back(prices_side_by_side(sample, offers, sites), f"{output}/price_comparison.csv")

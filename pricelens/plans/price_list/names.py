@@ -63,12 +63,13 @@ def price_file_naming(
     has_columns = F.array_contains("header", HEADERS["description"]) & F.array_contains("header", HEADERS["oemsku"])
     is_whole = F.array_size("fields") == F.array_size("header")
     in_file = Window.partitionBy("file_id").orderBy("record_no")
+    namesakes = Window.partitionBy("file_id", "is_header", "is_whole", "description")
     records = materialize(
         csv_records(delivered, utf8_text)
         .where(has_columns & (~F.col("is_header") | (F.col("record_no") == 1)))
         .withColumns({name: cell(name) for name in ("description", "oemsku")} | {"is_whole": is_whole})
         .withColumn("record_no", F.row_number().over(in_file).cast("bigint") - 1)
-        .withColumn("n_before", F.count("*").over(Window.partitionBy("file_id", "is_header", "is_whole", "description")))
+        .withColumn("n_before", F.count("*").over(namesakes))
         .withColumn("modified_name", F.when(F.col("is_header"), NAME_HEADER).otherwise(_display_name()))
         .select("file_id", "file_name", "record_no", "record", "is_whole", "header", "fields", "modified_name")
     )

@@ -73,14 +73,15 @@ class Tables:
         return self._csv_rows[name]
 
     def sheet(self, name: str, required: Sequence[str] | None = None) -> Sheet:
-        """A table with all that its owner put into it. Of a CSV file's text columns, only ``required`` must be there."""
+        """A table with all that its owner put into it. A CSV file needs all text columns, or just ``required``."""
         source, schema = self.source(name), schemas.TABLES[name]
         if not self._exists(name):
             raise ValueError(f"{name} is not at {source}" if source else f"no input is given for {name}")
         given, no_errors = [(column, column) for column in schema.names], empty_table(self.spark, ERROR)
         if isinstance(source, DataFrame):
             require_columns(source.columns, schema.names, name)
-            others = {title: f"_other{n}" for n, title in enumerate(source.columns) if title.lower() not in schema.names}
+            titles = [title for title in source.columns if title.lower() not in schema.names]
+            others = {title: f"_other{number}" for number, title in enumerate(titles)}
             typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in schema)
             rows = source.withColumnsRenamed(others).select(*typed, *others.values())
             return Sheet(rows, [*given, *others.items()], no_errors)
@@ -88,7 +89,8 @@ class Tables:
             is_export = name == _EXPORTED_TABLE
             usual = "latin-1" if is_export and not is_own_csv(self.spark, source) else "utf-8"
             required = required or [field.name for field in schema if field.dataType == schemas.TEXT]
-            return read_csv(self.spark, source, schema, self._inputs.get(f"{name}.encoding", usual), required, is_export)
+            encoding = self._inputs.get(f"{name}.encoding", usual)
+            return read_csv(self.spark, source, schema, encoding, required, imposed=is_export)
         store = SnapshotStore(self.spark, source, schema)
         rows = store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
         return Sheet(rows, given, no_errors)

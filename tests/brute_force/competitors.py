@@ -296,7 +296,8 @@ def result_csv_export(data):
 def competitor_price_consolidation(data):
     def cheapest(evidence, place, urls):
         prices = [(amount(data.rival_field(url, place)), url) for url in urls]
-        seen = [(price, evidence, url, data.rival.current[url].fetched_at) for price, url in prices if above_zero(price)]
+        fetches = data.rival.current
+        seen = [(price, evidence, url, fetches[url].fetched_at) for price, url in prices if above_zero(price)]
         return min(seen, default=None)
 
     for sku in data.entries:

@@ -38,7 +38,8 @@ def test_a_price_list_comes_back_with_its_own_headers_and_cells(spark, tmp_path,
         ["008", "Pad", "1.5", "", "3.100", "", "", "1", "", ""],
     ]
     with (tmp_path / "prices.csv").open("w", encoding="utf-8-sig", newline="") as file:
-        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([header, *rows, [], ["x"] * 11, ["y", "z"]])
+        writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
+        writer.writerows([header, *rows, [], ["x"] * 11, ["y", "z"]])
     named = unique_product_names(spark, {"price_list": tmp_path / "prices.csv"}, output)
 
     written_header, written = records(f"{output}/named_price_list.csv")
@@ -88,7 +89,8 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, other):
 @pytest.mark.parametrize(("encoding", "is_named"), [("latin-1", False), ("utf-8", True)])
 def test_the_encoding_is_never_guessed(spark, tmp_path, encoding, is_named):
     (tmp_path / "catalogue.csv").write_text("A,B,C,D\nx,y,CAFÉ® Ø½ in,u\n", encoding)
-    inputs = {"catalogue_rows": tmp_path / "catalogue.csv"} | ({"catalogue_rows.encoding": encoding} if is_named else {})
+    option = {"catalogue_rows.encoding": encoding} if is_named else {}
+    inputs = {"catalogue_rows": tmp_path / "catalogue.csv"} | option
     assert Tables(spark, inputs).read("catalogue_rows").first().product_name == "CAFÉ® Ø½ in"
 
 

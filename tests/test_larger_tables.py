@@ -12,7 +12,10 @@ from tests.brute_force.tables import load
 CASES = {
     "category_suggestion": ("sf0.1", lambda rows: sum(row.held_out for row in rows) >= 1300),
     "match_scoring": ("sf0.01", lambda rows: sum(row.verdict is not None and not row.held_out for row in rows) >= 500),
-    "competitor_price_estimate": ("sf0.01", lambda rows: sum(bool(r.seen_price) and not r.held_out for r in rows) >= 500),
+    "competitor_price_estimate": (
+        "sf0.01",
+        lambda rows: sum(row.seen_price is not None and not row.held_out for row in rows) >= 500,
+    ),
     "price_place_learning": ("sf0.01", lambda rows: [row.site for row in rows] == ["ginkgo"] * 131),
     "product_number_sample": ("sf0.1", lambda rows: len(rows) == 500),
 }
