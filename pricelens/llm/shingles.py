@@ -26,7 +26,7 @@ from pricelens.llm.regions import Sets
 _SAMPLE_ONE_IN = 128
 _COMMON_IN_SAMPLE = 4
 _MAX_COMMON = 1_000_000
-_SHINGLES_PER_BUCKET = 1 << 20
+_SHINGLES_PER_BUCKET = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
@@ -113,7 +113,10 @@ def first_pivots(texts: DataFrame, classes: DataFrame, width: int, threshold: Fr
     commonest_first = Window.partitionBy("class_key").orderBy(F.desc("frequency"), F.desc("pivot"))
     from_the_end = F.col("n_common") + F.col("n_as_common")
     rare = (
-        shared.withColumn("n_as_common", F.sum("n").over(commonest_first))
+        shared.repartition("class_key")
+        .groupBy("class_key", "frequency", "pivot")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("n_as_common", F.sum("n").over(commonest_first))
         .join(classes.select("class_key", "n_shingles", "n_common"), "class_key")
         .where(from_the_end * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
         .groupBy("class_key")
