@@ -20,6 +20,8 @@ from pricelens.llm.hash_arrays import HashArrays
 UNKNOWN, START, _FIRST_ID = 0, 1, 2
 _END_HASH = 0
 _BLOCKS = "shard long, block binary"
+# A task sends the counts of its words when it has this many, or is done.
+_MAX_WORDS_IN_TASK = 1 << 20
 
 # What is summed per n-gram: its occurrences; the distinct words before it; and over the longer n-grams that begin
 # with it, their occurrences, their counts, and how many of them have a count of one, two and more.
@@ -52,9 +54,15 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
     """Fill the vocabulary with (id, count) per token. Frequent tokens get small ids, which compress well."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = nothing = np.zeros((2, 0), np.int64)
         for chunk in text_chunks(batches):
             distinct, tokens, _ = tokens_of(chunk["text"])
-            yield _blocks(vocabulary.shard_of(distinct), np.stack([distinct.view(np.int64), np.bincount(tokens)]))
+            counted = np.hstack([counted, [distinct.view(np.int64), np.bincount(tokens)]])
+            hashes, counted = _summed(counted[0].view(np.uint64), counted, 1)
+            if len(hashes) > _MAX_WORDS_IN_TASK:
+                yield _blocks(vocabulary.shard_of(hashes), counted)
+                counted = nothing
+        yield _blocks(vocabulary.shard_of(counted[0].view(np.uint64)), counted)
 
     def store(shard: int, blocks: pa.ChunkedArray) -> list[pa.RecordBatch]:
         partial = _unpacked(blocks, 2)
@@ -142,15 +150,23 @@ def _ngram_blocks(columns: np.ndarray, tables: list[HashArrays]) -> pa.RecordBat
 
 
 def _blocks(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    """One block per shard: the byte width of each column, then each byte position of each, compressed by itself."""
-    order = np.argsort(shards, kind="stable")
+    """One block per shard: the byte width of each column, then each byte position of each, compressed by itself.
+
+    A block is sorted by its first column, which is given as differences.
+    """
+    order = np.argsort(columns[0].view(np.uint64))
+    order = order[np.argsort(shards[order], kind="stable")]
+    starts, columns = run_starts(shards[order]), columns.take(order, axis=1)
+    before = np.roll(columns[0], 1)
+    before[starts] = 0
+    columns[0] -= before
     widths = [(int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns]
     planes = [
         plane
         for column, width in zip(columns, widths)
-        for plane in np.ascontiguousarray(column[order].view(np.uint8).reshape(-1, 8)[:, :width].T)
+        for plane in np.ascontiguousarray(column.view(np.uint8).reshape(-1, 8)[:, :width].T)
     ]
-    starts, compressor, blocks = run_starts(shards[order]), zstandard.ZstdCompressor(level=1), []
+    compressor, blocks = zstandard.ZstdCompressor(level=1), []
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
         stream, parts = compressor.compressobj(size=(end - start) * len(planes)), [bytes([len(widths), *widths])]
         for plane in planes:
@@ -166,9 +182,11 @@ def _unpacked(blocks: pa.ChunkedArray, n_columns: int) -> np.ndarray:
         widths, packed = block[1 : 1 + block[0]], block[1 + block[0] :]
         parts.append((widths, np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(sum(widths), -1)))
     bounds = offsets_of([planes.shape[1] for _, planes in parts])
-    columns = np.zeros((n_columns, bounds[-1], 8), np.uint8)
+    column_bytes = np.zeros((n_columns, bounds[-1], 8), np.uint8)
+    columns = column_bytes.view(np.int64)[:, :, 0]
     for (widths, planes), start, end in zip(parts, bounds, bounds[1:]):
         places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
         for (column, byte), plane in zip(places, planes):
-            columns[column, start:end, byte] = plane
-    return columns.view(np.int64)[:, :, 0]
+            column_bytes[column, start:end, byte] = plane
+        np.cumsum(columns[0, start:end], out=columns[0, start:end])
+    return columns
