@@ -5,8 +5,6 @@ a fixed mask ignores some positions.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,22 +130,16 @@ def _context(overlap: Overlap) -> Column:
 
 def _verified_words(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each ``item_word`` that is equal on both sides within an accepted window around a hit."""
-    length = overlap.reach + overlap.window
-    equal = reduce(
-        add,
-        (
-            F.when(F.col("context")[at] == F.col("item_context")[at], F.lit(1 << at).cast("long")).otherwise(0)
-            for at in range(length)
-        ),
-    )
+    equal = F.transform("context", lambda word, at: F.when(word == F.col("item_context")[at], at))
     is_short = F.col("item_words") < overlap.window
     needed = F.when(is_short, F.col("item_words")).otherwise(overlap.window - overlap.substitutions)
-    windows = [F.col("equal").bitwiseAND(((1 << overlap.window) - 1) << at) for at in range(overlap.reach + 1)]
-    accepted = [F.when(F.bit_count(window) >= needed, window).otherwise(0) for window in windows]
+
+    def if_within_a_window(first: Column, index: Column) -> Column:
+        return F.when(F.get("equal", index + needed - 1) - first < overlap.window, F.slice("equal", index + 1, needed))
+
+    verified = F.array_distinct(F.flatten(F.array_compact(F.transform("equal", if_within_a_window))))
     return (
-        hits.withColumn("equal", equal)
-        .withColumn("verified", reduce(lambda left, right: left.bitwiseOR(right), accepted))
-        .withColumn("at", F.explode(F.when(F.col("verified") != 0, F.lit(list(range(length))))))
-        .where(F.getbit("verified", "at") == 1)
+        hits.withColumn("equal", F.array_compact(equal))
+        .withColumn("at", F.explode(verified))
         .withColumn("item_word", F.col("item_position") + F.col("at") - overlap.reach)
     )
