@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,10 @@ from tokenizers import Tokenizer
 
 from pricelens.llm.arrays import offsets_of, ranges, text_bytes
 
-_WORDS_PER_CALL = 4096
-_MAX_REMEMBERED_WORDS = 500_000
+_WORDS_PER_PIECE = 256
+_MAX_REMEMBERED_WORDS = 1_000_000
+# The characters before which a text is cut into words.
+_SEPARATORS = " \n,."
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -22,9 +25,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
-    No token of a plain byte-level tokenizer reaches from a visible character into the blank after it. Texts can
-    be cut there, and each distinct word is tokenized once, which is several times faster. Other tokenizers get
-    whole texts.
+    No token of a plain byte-level tokenizer reaches from a visible character into white space, or from a letter
+    into punctuation. Texts can be cut there, and each distinct word is tokenized once, which is several times
+    faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,38 +44,60 @@ class Encoder:
             encoded = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.concatenate(encoded).astype(np.uint32), np.array([len(ids) for ids in encoded])
         data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        # Visible are printable ASCII and U+00C0 to U+07FF, which their first byte tells.
-        is_visible = (data[1:-1] - np.uint8(0x21) < 0x5E) | (data[:-2] - np.uint8(0xC3) < 0x1D)
-        is_cut[2:-1] = (data[2:] == ord(" ")) & is_visible
+        is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        numbers = self._numbers(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        words = _cut_at(data, cuts).dictionary_encode()
+        numbers = self._numbers(words.dictionary)[words.indices.to_numpy()]
         n_ids = np.diff(self._bounds)[numbers]
         ids = self._ids[ranges(self._bounds[numbers], n_ids)]
         return ids, np.diff(offsets_of(n_ids)[np.searchsorted(cuts, offsets)])
 
     def _forget_words(self) -> None:
-        self._known, self._ids, self._bounds = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._known = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _numbers(self, words: np.ndarray) -> np.ndarray:
+    def _numbers(self, words: pa.Array) -> np.ndarray:
         """The number under which each of the distinct words is remembered. New ones are tokenized."""
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._forget_words()
-        known, n_known = self._known, len(self._known)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words.tolist()], np.int64)
-        new = words[numbers >= n_known].tolist()
-        parts = [np.zeros(0, np.uint32)]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            call = [new[first : first + _WORDS_PER_CALL]]
-            (encoding,) = self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids, word_ends = np.concatenate(parts), text_bytes(pa.array(new, pa.large_string()))[1][1:]
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends) + 1
+        numbered, n_known = pa.concat_arrays([self._known, words]).dictionary_encode(), len(self._known)
+        self._known = numbered.dictionary
+        if len(self._known) > n_known:
+            self._remember_ids(self._known[n_known:])
+        return numbered.indices.to_numpy()[n_known:]
+
+    def _remember_ids(self, words: pa.Array) -> None:
+        """Tokenize words as running text, kept apart only where a token could reach from one into the next."""
+        data, offsets = text_bytes(words)
+        is_apart = ~_safe_cuts(data)[offsets]
+        is_apart[::_WORDS_PER_PIECE] = True
+        pieces = _cut_at(data, offsets[is_apart]).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:]) + 1
         self._bounds, self._ids = np.append(self._bounds, len(self._ids) + ends), np.append(self._ids, ids)
-        return numbers
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 text, the end included, whether cutting there surely leaves all tokens as they are."""
+    earlier, before, here, after = (data[step : max(len(data) - 3 + step, 0)] for step in range(4))
+    # Visible are printable ASCII and U+00C0 to U+07FF, which their first byte tells.
+    follows_visible = (before - np.uint8(0x21) < 0x5E) | (earlier - np.uint8(0xC3) < 0x1D)
+    ends_line = follows_visible & (here == ord("\n"))
+    is_punctuation = _is_letter(before) & ((here == ord(",")) | (here == ord(".")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-2] = (follows_visible & (here == ord(" "))) | ends_line | is_punctuation
+    is_cut[3:-1] |= ends_line & _is_letter(after)
+    return is_cut
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
 def _token_lengths(definition: dict) -> np.ndarray | None:
@@ -86,7 +111,8 @@ def _token_lengths(definition: dict) -> np.ndarray | None:
         and "merges" in model
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"]) & set(_SEPARATORS) for token in added)
     )
     if not is_plain:
         return None

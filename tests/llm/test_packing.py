@@ -14,7 +14,7 @@ from pricelens.llm.queries import END_ID, TOKENIZER_FILE, packed_documents
 from pricelens.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.corpus import prose, unordered
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", " ", "\x1c", "'s", "a", "à", "1", "!", "漢", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x85\N{EM SPACE}\x1c,.!'saZà×1漢", "  ", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
@@ -53,7 +53,7 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(lengths):
     assert list(zip(*first_fit(lengths, 20))) == expected
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=500)
 @given(texts=st.lists(TEXTS | st.none(), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, ids_of, texts):
     ids, n_ids = encoder.encode(pa.array(texts, pa.string()))
@@ -83,10 +83,9 @@ def test_odd_rows_make_the_round_trip(table, definition, ids_of):
     packed = pack_documents(table(rows), definition, 7, 64, group_text_bytes=50_000)
     pieces, sequences = packed.collect(), dict(padded_sequences(packed, 9, 64).select("sequence_id", "ids").collect())
     assert max(filled_lengths(pieces)) == 64 and set(map(len, sequences.values())) == {256}
-    assert unordered(expected) == unordered(
-        (p.doc_id, p.start, p.doc_tokens, np.frombuffer(sequences[p.sequence_id], "<u4", p.length, 4 * p.offset).tolist())
-        for p in pieces
-    )
+    read_back = [np.frombuffer(sequences[p.sequence_id], "<u4", p.length, 4 * p.offset).tolist() for p in pieces]
+    found = [(piece.doc_id, piece.start, piece.doc_tokens, ids) for piece, ids in zip(pieces, read_back)]
+    assert unordered(found) == unordered(expected)
     again = pack_documents(table(rows[::-1]).repartition(3), definition, 7, 64, group_text_bytes=50_000)
     assert unordered(again.collect()) == unordered(pieces)
 
