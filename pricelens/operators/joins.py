@@ -22,14 +22,15 @@ def _bucket(keys: Sequence[ColumnOrName]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> dict[int, int]:
     """The buckets of the keys that would overload a partition, each with the number of salts that its share needs."""
-    buckets, sizes = rows.groupBy(_bucket(keys)).count().toArrow().columns
-    counts = dict(zip(buckets.to_pylist(), sizes.to_pylist()))
-    partitions, total = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(counts.values())
+    counts = rows.groupBy(_bucket(keys).alias("bucket")).count()
+    large = F.collect_list(F.when(F.col("count") >= MIN_HOT_ROWS, F.struct("bucket", "count")))
+    ((total, candidates),) = counts.agg(F.sum("count"), large).collect()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least_share = max(1 / (4 * partitions), 8 / _BUCKETS)
     return {
         bucket: ceil(count / total * partitions * _SALTS_PER_PARTITION)
-        for bucket, count in counts.items()
-        if count >= MIN_HOT_ROWS and count / total >= least_share
+        for bucket, count in candidates
+        if count / total >= least_share
     }
 
 

@@ -1,8 +1,13 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The files of a table. Unlike ``inputFiles``, this leaves the list in the JVM and fetches names on demand."""
+    return rows._jdf.inputFiles()
 
 
 class Location:

@@ -15,7 +15,7 @@ from pricelens import schemas
 from pricelens.operators.joins import hot_keys
 from pricelens.sources.csv_tables import is_csv
 from pricelens.sources.fetch_log import FetchLog
-from pricelens.sources.files import Location
+from pricelens.sources.files import Location, input_files
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Inputs, Tables
@@ -102,7 +102,7 @@ class StreamJob:
             new_rows = rows.join(backlog.read(), schema.names[0], "left_anti")
             backlog.append(new_rows, rows_per_file=ceil(rows.count() / (_MIN_BATCHES * self._cores)))
             source, rows = backlog.path, backlog.read()
-        default_size = min(ceil(len(rows.inputFiles()) / _MIN_BATCHES), _MAX_FILES_PER_CORE * self._cores)
+        default_size = min(ceil(len(input_files(rows)) / _MIN_BATCHES), _MAX_FILES_PER_CORE * self._cores)
         reader = self.spark.readStream.schema(schema).options(
             maxFilesPerTrigger=self._files_per_batch or max(default_size, 1),
             # By default Spark ignores a file that is more than a week older than the newest.
@@ -113,11 +113,12 @@ class StreamJob:
     def preview(self, table: str) -> DataFrame:
         """About one batch of a table's files as a plain DataFrame, to learn what batches will be like."""
         rows = self.tables.read(table)
-        files = sorted(rows.inputFiles())
+        files = input_files(rows)
         step = len(files) // (_MAX_FILES_PER_CORE * self._cores)
         if step <= 1 or not self._is_watched(table):
             return rows
-        return self.spark.read.schema(rows.schema).parquet(*map(unquote, files[::step]))
+        chosen = (unquote(files[index]) for index in range(0, len(files), step))
+        return self.spark.read.schema(rows.schema).parquet(*chosen)
 
     def _is_watched(self, table: str) -> bool:
         source = self.tables.source(table)

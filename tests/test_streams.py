@@ -149,3 +149,9 @@ def test_state_partitions_do_not_follow_a_cluster_that_starts_small(spark, maste
         conf.set("spark.sql.shuffle.partitions", setting)
     session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))
     assert runner.default_state_partitions(session) == expected
+
+
+def test_a_preview_reads_only_some_of_many_files(spark, built_tables, deliver, output):
+    n_files = 8 * spark.sparkContext.defaultParallelism
+    *_, inputs = [deliver("rival_pages", load(built_tables).rival_pages[:1]) for _ in range(n_files)]
+    assert runner.StreamJob(spark, inputs, output, "preview", None).preview("rival_pages").count() == n_files // 2
