@@ -1,6 +1,6 @@
 """Near-duplicate vectors, found through a pivot-permutation index.
 
-A vector is described by its nearest reference points, in order. It is entered in the inverted lists of the first
+A vector is described by its nearest pivots, in order. It is entered in the inverted lists of the first
 few, two vectors of a list are candidates if their descriptions share enough pivots, and every candidate is verified.
 See Tellez, Chavez and Navarro, "Succinct Nearest Neighbor Search" (2011).
 """

@@ -1,11 +1,11 @@
 """A read-only table from hashes to rows of counts: sorted arrays in files, which workers map into memory."""
 
-import mmap
 import os
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -14,7 +14,8 @@ from pricelens.llm.arrays import hash_rows, offsets_of, run_starts
 from pricelens.sources.files import Location
 
 _SLOTS = 1 << 15
-_MAX_MAPPED_FILES = 256
+# Per table. Linux allows a process about 65,000 mappings in all.
+_MAX_MAPPED_FILES = 8192
 
 
 class HashArrays:
@@ -85,8 +86,8 @@ class HashArrays:
             raise FileNotFoundError(f"this worker cannot see {self.uri}")
         if not os.path.exists(f"{folder}/shard-{shard}"):
             return None
-        with open(f"{folder}/shard-{shard}", "rb") as file:
-            content, position = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), 0
+        with pa.memory_map(f"{folder}/shard-{shard}") as file:
+            content, position = file.read_buffer(), 0
 
         def take(dtype: str | np.dtype, count: int) -> np.ndarray:
             nonlocal position
