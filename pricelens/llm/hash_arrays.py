@@ -1,6 +1,7 @@
 """A read-only table from hashes to rows of counts: sorted arrays in files, which workers map into memory."""
 
 import os
+import re
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
@@ -48,7 +49,7 @@ class HashArrays:
             _remainder(hashes),
             codes.astype(np.min_scalar_type(len(first))),
         )
-        files, folder = FileSystem.from_uri(self.uri)
+        files, folder = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.uri))
         attempt = f"{folder}/attempt-{uuid4().hex}"
         with files.open_output_stream(attempt) as stream:
             for part in parts:
