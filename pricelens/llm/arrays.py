@@ -20,6 +20,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = run_starts(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
+            # Arrow would keep what earlier chunks have freed, and NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
             yield batch.slice(start, end - start)
 
 

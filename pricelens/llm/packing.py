@@ -12,6 +12,8 @@ from pricelens.llm.arrays import offsets_of, ranges, text_bytes, text_chunks
 from pricelens.llm.tokenizing import Encoder
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
+# Tokenizing takes more memory per byte than other work on text does.
+_CHUNK_BYTES = 1 << 20
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -65,7 +67,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition.value)
             ids, n_ids = encoder.encode(chunk["text"])
             ids = np.insert(ids, np.cumsum(n_ids), end_id)

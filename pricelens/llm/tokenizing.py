@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pricelens.llm.arrays import offsets_of, ranges, text_bytes
@@ -31,6 +32,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -54,18 +57,22 @@ class Encoder:
         return ids, np.diff(offsets_of(n_ids)[np.searchsorted(cuts, offsets)])
 
     def _forget_words(self) -> None:
-        self._known = pa.array([], pa.large_string())
+        self._known = pa.chunked_array([], pa.large_string())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """The number under which each of the distinct words is remembered. New ones are tokenized."""
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._forget_words()
-        numbered, n_known = pa.concat_arrays([self._known, words]).dictionary_encode(), len(self._known)
-        self._known = numbered.dictionary
-        if len(self._known) > n_known:
-            self._remember_ids(self._known[n_known:])
-        return numbered.indices.to_numpy()[n_known:]
+        # The hash table is built on the new words, which are far fewer.
+        positions = pc.index_in(self._known, value_set=words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[positions[positions >= 0]] = np.flatnonzero(positions >= 0)
+        if len(new := words.filter(numbers < 0)):
+            numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.chunked_array([*self._known.chunks, new])
+            self._remember_ids(new)
+        return numbers
 
     def _remember_ids(self, words: pa.Array) -> None:
         """Tokenize words as running text, kept apart only where a token could reach from one into the next."""
@@ -73,7 +80,7 @@ class Encoder:
         is_apart = ~_safe_cuts(data)[offsets]
         is_apart[::_WORDS_PER_PIECE] = True
         pieces = _cut_at(data, offsets[is_apart]).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        encodings = (self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0] for piece in pieces)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:]) + 1
         self._bounds, self._ids = np.append(self._bounds, len(self._ids) + ends), np.append(self._ids, ids)
