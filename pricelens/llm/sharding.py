@@ -198,4 +198,5 @@ def _numbered(placed: DataFrame, points: DataFrame) -> DataFrame:
     starts = points.groupBy("node", part).count().select("node", "part", earlier.alias("start"))
     number = F.row_number().over(Window.partitionBy("node", "part").orderBy("row_hash"))
     numbered = placed.select("row", "node", "row_hash", part).withColumn("number", number)
-    return numbered.join(starts, ["node", "part"]).withColumn("slot", F.col("start") + F.col("number") - 1)
+    # An inner join would make Spark test the node for null, and walk the tree again for that.
+    return numbered.join(starts, ["node", "part"], "left").withColumn("slot", F.col("start") + F.col("number") - 1)
