@@ -17,9 +17,18 @@ from pricelens.llm.queries import END_ID, TOKENIZER_FILE, read_table
 from pricelens.llm.tokenizing import read_tokenizer
 from pricelens.sources.scratch import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python in small batches, whose buffers lie outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not confidently in one of the corpus's languages, and those without letters."""
+    _prefer_small_batches(spark)
     verdicts = identify_languages(docs, train_text_model(docs), [document_key().alias("key")], host_column="source")
     return without_documents(docs, verdicts.where("not accepted").select("key"))
 
@@ -36,6 +45,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -46,6 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids."""
+    _prefer_small_batches(spark)
     return pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_ID)
 
 
