@@ -135,7 +135,8 @@ def _links(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         sample = _directions(drawn)
         is_near = (sample @ sample.T >= threshold) | np.eye(len(sample), dtype=bool)
         centre = sample[is_near[is_near.sum(axis=1).argmax()]].sum(axis=0)
-        return {"is_central": _directions(vectors) @ centre > cosine_of_half_angle * np.linalg.norm(centre)}
+        along_centre = _directions(vectors, len(centre)) @ centre
+        return {"is_central": along_centre > cosine_of_half_angle * np.linalg.norm(centre)}
 
     sizes = lists.groupBy("region").agg(F.ceil(2 * F.count("*") / index.list_size).alias("n_strips"))
     long = lookup_side(sizes.where("n_strips > 2"))

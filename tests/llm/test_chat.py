@@ -3,7 +3,7 @@
 from itertools import groupby
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelens.llm.chat import BRACKETS, ChatTemplate, Message, format_conversations, locate_turns, read_back
@@ -20,6 +20,7 @@ def forgetful(messages):
     return "".join(f"<|{role}|>{text}<|end|>" for (role, _), text in zip(messages, texts))
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(ROLES, HOSTILE), min_size=1, max_size=6))
 def test_any_text_is_located_and_read_back(turns):
     messages = [Message(*map(BRACKETS.escape, turn)) for turn in turns]

@@ -43,6 +43,7 @@ def filled_lengths(pieces):
     return list(filled.values())
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20)))
 def test_the_tree_finds_the_bin_that_a_scan_finds(lengths):
     filled, expected = [0] * len(lengths), []

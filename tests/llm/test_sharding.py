@@ -46,6 +46,12 @@ def test_odd_rows_and_a_hot_point(table):
     assert sizes == pytest.approx([sum(sizes) / 5] * 5, rel=0.02)
 
 
+def test_small_groups_stay_together(table):
+    rows = [(n, 1.0, 1.0, f"group {n % 1000}", 10) for n in range(3000)]
+    found = kd_shards(table(rows, ROWS), ["x"], "size", n_shards=3, group="source").collect()
+    assert len(by_shard(found)) == 3 and len({(row.source, row.shard) for row in found}) == 1000
+
+
 def test_fewer_rows_than_shards(table):
     assert kd_shards(table([], ROWS), ["x"], "size", target_bytes=10).count() == 0
     (row,) = kd_shards(table([(1, 1.0, 1.0, "a", 10**9)], ROWS), ["x"], "size", n_shards=4).collect()
