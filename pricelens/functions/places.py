@@ -37,8 +37,11 @@ def _captured(markup_text: Column, pattern: str) -> Column:
 def _earliest(markup_text: Column, path: str) -> Column:
     """Of all values that a path captures, the one that begins first. Where elements nest, it may be an inner one's."""
     pattern = patterns.measured_search(path)
-    groups = {"passed": 0, "reach": patterns.group_number(pattern, "reach"), "value": patterns.group_number(pattern)}
-    matches = F.arrays_zip(*(F.regexp_extract_all(markup_text, F.lit(pattern), n).alias(g) for g, n in groups.items()))
+    numbers = F.lit([0, patterns.group_number(pattern, "reach"), patterns.group_number(pattern)])
+    matches = let(
+        F.transform(numbers, lambda number: F.regexp_extract_all(markup_text, F.lit(pattern), number)),
+        lambda groups: F.arrays_zip(groups[0].alias("passed"), groups[1].alias("reach"), groups[2].alias("value")),
+    )
 
     def advance(so_far: Column, match: Column) -> Column:
         position = so_far["position"] + F.octet_length(match["passed"])
