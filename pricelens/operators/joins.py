@@ -12,8 +12,8 @@ from pricelens.functions.text import ColumnOrName
 _BUCKETS = 65_536
 # Fewer rows than this are never worth spreading.
 MIN_HOT_ROWS = 1_000
-# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-_SALTS_PER_PARTITION = 8
+# Salts are hashed to partitions, so it takes many for each partition's worth of rows to fill them evenly.
+_SALTS_PER_PARTITION = 32
 
 
 def _bucket(keys: Sequence[ColumnOrName]) -> Column:
