@@ -4,15 +4,22 @@ The search uses spaced seeds (Ma, Tromp and Li, "PatternHunter", 2002): hashes o
 a fixed mask ignores some positions.
 """
 
+import json
+import math
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.frames import ROW_BYTES, document_key, lookup_side, without_documents
+from pricelens.operators.joins import skew_join
+from pricelens.sources.scratch import materialize
 
 # The bitmap of benchmark seeds has at most this many 64-bit words, whatever the size of the benchmark.
 _BITMAP_WORDS = 1 << 22
+# Comparing a hit with one context costs about as much as hashing so many selections of a window.
+_SELECTIONS_PER_COMPARISON = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +51,17 @@ class Overlap:
         """How far before a seed a window that contains it can begin."""
         return self.window - self.shortest_mask
 
+    @property
+    def n_selections(self) -> int:
+        """In how many ways the substitutions can fall after a window's first word."""
+        return math.comb(self.window - 1, self.substitutions)
+
+    def selections(self) -> list[tuple[int, ...]]:
+        """Every choice of positions, counted from the first of them, whose equal words make an overlap."""
+        tolerant = {(0, *rest) for rest in combinations(range(1, self.window), self.window - self.substitutions - 1)}
+        short_items = {tuple(range(n_words)) for n_words in range(self.shortest_mask, self.window)}
+        return sorted(tolerant | short_items)
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Say for every row (``doc_id``, ``text``) whether it overlaps a benchmark item (``item_id``, ``text``).
@@ -52,15 +70,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     whole and unchanged; one shorter than every mask is too short to be evidence. Null and empty texts
     overlap nothing. Null ids and repeated rows are judged like any others, and further columns are ignored.
 
-    Returns ``doc_id``, ``contaminated``, ``n_items`` (overlapped items; those without id count as one)
-    and ``overlap_share``, the largest share of an item's words that were found in verified windows.
+    Returns ``doc_id``, ``contaminated``, ``n_leaked_words`` (the document's words that equal an item's within
+    verified windows) and ``first_item``, the lowest id of an overlapped item, which is null if none has an id.
     """
     leaks = lookup_side(_leaks(documents, benchmark, overlap))
     return (
         documents.select("doc_id", document_key().alias("key"))
         .join(leaks, "key", "left")
-        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "overlap_share")
-        .fillna(0, ["n_items", "overlap_share"])
+        .select("doc_id", F.isnotnull("n_leaked_words").alias("contaminated"), "n_leaked_words", "first_item")
+        .fillna(0, ["n_leaked_words"])
     )
 
 
@@ -70,38 +88,48 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The contaminated documents. A seed leaves the task that scans its document only if the bitmap has its bit."""
-    items = _seeds(benchmark.select(F.col("item_id").alias("key"), "text").distinct(), overlap).select(
-        "seed",
-        F.col("key").alias("item_id"),
-        F.col("n_words").alias("item_words"),
-        F.col("position").alias("item_position"),
-        _context(overlap).alias("item_context"),
-    )
-    items = lookup_side(items, ROW_BYTES + 8 * F.size("item_context"))
-    word = F.shiftrightunsigned("seed", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
-    bit = F.expr("shiftleft(1L, cast(seed & 63 as int))")
-    bitmap = items.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-
-    hits = (
-        _seeds(documents.select(document_key().alias("key"), "text"), overlap)
-        .select("*", word)
-        .join(F.broadcast(bitmap), "word")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .select("key", "seed", _context(overlap).alias("context"))
-        .join(items, "seed")
+    """The contaminated documents.
+
+    A hit is compared with each distinct context that its seed has in the benchmark. A seed at the edge of a
+    preamble has as many contexts as there are items. Hits of such crowded seeds are verified by hashing instead.
+    """
+    n_words = F.col("n_words")
+    needed = F.when(n_words < overlap.window, n_words).otherwise(overlap.window - overlap.substitutions)
+    items = materialize(
+        _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), overlap)
+        .groupBy("seed", needed.alias("needed"), _context(overlap).alias("item_context"))
+        .agg(F.min("key").alias("item_id"))
     )
+    seeds = _seeds(documents.select(document_key().alias("key"), "text"), overlap)
+    hits = _likely_among(seeds, items).select("key", "position", "seed", _context(overlap).alias("context"))
+
+    is_crowded = F.col("count") * _SELECTIONS_PER_COMPARISON > overlap.n_selections
+    crowded = items.groupBy("seed").count().where(is_crowded).select("seed")
+    if crowded.isEmpty():
+        verified = _compared(hits, items, overlap)
+    else:
+        hits, crowded = materialize(hits), lookup_side(crowded)
+        compared = _compared(hits, items.join(crowded, "seed", "left_anti"), overlap)
+        hashed = _hashed(hits.join(crowded, "seed", "left_semi"), items.join(crowded, "seed", "left_semi"), overlap)
+        verified = compared.unionByName(hashed)
     return (
-        _verified_words(hits, overlap)
-        .groupBy("key", "item_id", "item_words")
-        .agg(F.size(F.collect_set("item_word")).alias("n_found"))
-        .groupBy("key", "item_id")
-        .agg(F.max(F.col("n_found") / F.col("item_words")).alias("share"))
+        verified.select("key", "item_id", "start", F.explode("equal").alias("offset"))
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.max("share").alias("overlap_share"))
+        .agg(
+            F.size(F.collect_set(F.col("start") + F.col("offset"))).cast("long").alias("n_leaked_words"),
+            F.min("item_id").alias("first_item"),
+        )
     )
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` is wanted, and few others. A bitmap of the wanted seeds stops the rest in their task."""
+    word = F.shiftrightunsigned("seed", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    bit = F.expr("shiftleft(1L, cast(seed & 63 as int))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return rows.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+
+
 def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     """One row per word position and mask. ``words`` are the text's word hashes between margins of nulls."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -128,18 +156,62 @@ def _context(overlap: Overlap) -> Column:
     return F.slice("words", F.col("position") + 1, overlap.reach + overlap.window)
 
 
-def _verified_words(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row for each ``item_word`` that is equal on both sides within an accepted window around a hit."""
+def _compared(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per hit and context of its seed, the offsets from ``start`` that are ``equal`` within accepted windows."""
     equal = F.transform("context", lambda word, at: F.when(word == F.col("item_context")[at], at))
-    is_short = F.col("item_words") < overlap.window
-    needed = F.when(is_short, F.col("item_words")).otherwise(overlap.window - overlap.substitutions)
+    needed = F.col("needed")
 
     def if_within_a_window(first: Column, index: Column) -> Column:
         return F.when(F.get("equal", index + needed - 1) - first < overlap.window, F.slice("equal", index + 1, needed))
 
     verified = F.array_distinct(F.flatten(F.array_compact(F.transform("equal", if_within_a_window))))
     return (
-        hits.withColumn("equal", F.array_compact(equal))
-        .withColumn("at", F.explode(verified))
-        .withColumn("item_word", F.col("item_position") + F.col("at") - overlap.reach)
+        hits.join(lookup_side(items, ROW_BYTES + 8 * F.size("item_context")), "seed")
+        .withColumn("equal", F.array_compact(equal))
+        .select("key", "item_id", (F.col("position") - overlap.reach).alias("start"), verified.alias("equal"))
+    )
+
+
+def _hashed(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Like :func:`_compared`, without forming pairs: two windows overlap if some selection of their words is equal.
+
+    Each distinct window is verified once, however many documents or items have it.
+    """
+    item_windows = _windows(items, "item_context", overlap).groupBy("window", "needed")
+    selections = lookup_side(
+        _selections(item_windows.agg(F.min("item_id").alias("item_id")), overlap)
+        .where(F.size("selection") == F.col("needed"))
+        .groupBy("seed")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    windows = _windows(hits, "context", overlap)
+    window_hash = F.xxhash64("window").alias("window_hash")
+    verdicts = (
+        _likely_among(_selections(windows.select("window").distinct(), overlap), selections)
+        .join(selections, "seed")
+        .groupBy(window_hash)
+        .agg(F.array_distinct(F.flatten(F.collect_set("selection"))).alias("equal"), F.min("item_id").alias("item_id"))
+    )
+    start = F.col("position") - overlap.reach + F.col("step")
+    places = materialize(windows.select("key", start.alias("start"), window_hash).distinct())
+    return skew_join(places, verdicts, ["window_hash"]).drop("window_hash")
+
+
+def _windows(rows: DataFrame, context: str, overlap: Overlap) -> DataFrame:
+    """One row for each ``window`` that begins with a word, ``step`` positions into the context."""
+    return (
+        rows.withColumn("step", F.explode(F.lit(list(range(overlap.reach + 1)))))
+        .where(F.isnotnull(F.get(context, "step")))
+        .withColumn("window", F.slice(context, F.col("step") + 1, overlap.window))
+    )
+
+
+def _selections(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row for each ``selection`` that ends within the text, with the hash of the selected words as ``seed``."""
+    selections = F.from_json(F.lit(json.dumps(overlap.selections())), "array<array<int>>")
+    selected = (F.get("window", F.get("selection", index)) for index in range(overlap.window))
+    return (
+        windows.withColumn("selection", F.explode(selections))
+        .where(F.isnotnull(F.get("window", F.array_max("selection"))))
+        .withColumn("seed", F.xxhash64("selection", *selected))
     )

@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from pricelens.llm import frames
+from pricelens.llm import decontamination, frames
 from pricelens.llm.decontamination import Overlap, decontaminate, find_contamination
 from pricelens.llm.queries import benchmark_contamination, read_table
-from tests.llm.corpus import prose, unordered
+from tests.llm.corpus import edited, prose, unordered
 
 ITEMS = "item_id long, text string"
 QUESTION = [f"q{number}" for number in range(13)]
@@ -18,23 +18,31 @@ def with_substitutions(positions):
     return " ".join([*prose(9, 1), *words, *prose(5, 2)])
 
 
-def leaking_ids(documents, items):
-    """The documents in which 11 of 13 words in a row equal those of an item, in any alignment."""
+def by_every_alignment(documents, items):
+    """The result for each document, from all alignments in which 11 of 13 words in a row equal those of an item."""
     places = defaultdict(list)
     for item_id, text in items:
         for at, word in enumerate(re.findall(r"[^\W_]+", text.lower())):
             places[word].append((item_id, at))
-    leaking = set()
     for doc_id, text in documents:
-        alignments = defaultdict(list)
+        alignments, leaked, overlapped = defaultdict(list), set(), set()
         for position, word in enumerate(re.findall(r"[^\W_]+", text.lower())):
             for item_id, at in places.get(word, ()):
                 alignments[item_id, position - at].append(position)
-        if any(last - first < 13 for equal in alignments.values() for first, last in zip(equal, equal[10:])):
-            leaking.add(doc_id)
-    return leaking
+        for (item_id, _), equal in alignments.items():
+            for first in range(len(equal) - 10):
+                if equal[first + 10] - equal[first] < 13:
+                    leaked.update(equal[first : first + 11])
+                    overlapped.add(item_id)
+        yield doc_id, bool(leaked), len(leaked), min(overlapped, default=None)
 
 
+@pytest.fixture(params=[0, 1000], ids=["compared", "hashed"])
+def either_verification(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SELECTIONS_PER_COMPARISON", request.param)
+
+
+@pytest.mark.usefixtures("either_verification")
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
 def test_any_two_substitutions_are_tolerated_and_three_are_not(table, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
@@ -42,11 +50,37 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(table, monkeypatc
     documents = table([(number, with_substitutions(positions)) for number, positions in enumerate(cases)])
     found = find_contamination(documents, table([(1, " ".join(QUESTION))], ITEMS)).collect()
     assert unordered(found) == unordered(
-        (number, True, 1, (13 - len(positions)) / 13) if len(positions) <= 2 else (number, False, 0, 0.0)
+        (number, True, 13 - len(positions), 1) if len(positions) <= 2 else (number, False, 0, None)
         for number, positions in enumerate(cases)
     )
 
 
+def test_a_preamble_of_many_items_against_every_alignment(table):
+    preamble = prose(16, "preamble")
+    bodies = [[*prose(n % 3, -n), *preamble, *prose(12, n, n_distinct=9)] for n in range(1, 61)]
+    items = [(n, " ".join(body)) for n, body in enumerate(bodies + bodies[:20])]
+    excerpts = [edited(bodies[n % 60][n % 11 : 14 + n % 17], n % 4, n) for n in range(300)]
+    documents = [(n, " ".join([*prose(n % 5, n), *words, *prose(n % 7, n, 9)])) for n, words in enumerate(excerpts)]
+    expected = unordered(by_every_alignment(documents, items))
+    assert {contaminated for _, contaminated, *_ in expected} == {False, True}
+    assert unordered(find_contamination(table(documents), table(items, ITEMS)).collect()) == expected
+
+
+def test_no_hit_is_compared_with_every_item_of_a_preamble(table, monkeypatch):
+    compared, most_contexts = decontamination._compared, []
+
+    def counting(hits, items, overlap):
+        most_contexts.append(items.groupBy("seed").count().agg({"count": "max"}).first()[0])
+        return compared(hits, items, overlap)
+
+    monkeypatch.setattr(decontamination, "_compared", counting)
+    texts = [(n, " ".join([*QUESTION, *(f"own{n}x{at}" for at in range(15))])) for n in range(1000)]
+    found = find_contamination(table(texts[500:]), table(texts[:500], ITEMS)).collect()
+    assert unordered(found) == unordered((n, True, 13, 0) for n in range(500, 1000))
+    assert most_contexts == [1]
+
+
+@pytest.mark.usefixtures("either_verification")
 def test_odd_rows(table):
     question, short = " ".join(QUESTION), "which river runs through the old town today"
     items = table([(1, question), (1, question), (None, short), (3, None), (4, ""), (5, "too short")], ITEMS)
@@ -59,8 +93,9 @@ def test_odd_rows(table):
     ]
     clean = [(None, "fine"), (3, "fine"), (4, None), (5, ""), (6, "too short"), (7, short.replace("today", "now"))]
     documents = table(leaking + clean)
-    found = find_contamination(documents, items).select("doc_id", "n_items").collect()
-    assert unordered(found) == unordered([(n, 1) for n, _ in leaking] + [(n, 0) for n, _ in clean])
+    leaks = [(n, True, 8, None) if short in text else (n, True, 13, 1) for n, text in leaking]
+    found = find_contamination(documents, items).collect()
+    assert unordered(found) == unordered(leaks + [(n, False, 0, None) for n, _ in clean])
     kept = decontaminate(documents, items)
     assert kept.columns == documents.columns
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
@@ -77,7 +112,6 @@ def test_a_mask_must_fit_the_window():
 
 
 def test_the_supplied_corpus_against_every_alignment(spark, corpus_folder, corpus):
-    expected = leaking_ids(corpus, read_table(spark, corpus_folder, "benchmark").collect())
-    found = benchmark_contamination(spark, corpus_folder).collect()
-    assert len(found) == len(corpus)
-    assert expected and {row.doc_id for row in found if row.contaminated} == expected
+    expected = unordered(by_every_alignment(corpus, read_table(spark, corpus_folder, "benchmark").collect()))
+    assert any(contaminated for _, contaminated, *_ in expected)
+    assert unordered(benchmark_contamination(spark, corpus_folder).collect()) == expected
