@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trends.price_gap_as_of,
         trends.daily_lowest_price,
         archive.page_archive_load,
+        archive.page_archive_retention,
         archive.page_url_dedup,
         failures.refetch_queue,
         failures.login_failure_episodes,

@@ -1,14 +1,16 @@
-"""Keeping the fetch logs: a day-by-day archive without redelivered rows, and one visit per page."""
+"""Keeping the fetch logs: a day-by-day archive without redelivered rows, its retention, and one visit per page."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.times import utc_day
 from pricelens.functions.urls import canonical
 from pricelens.operators.joins import hot_keys, is_hot
+from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.fetch_log import is_answered
 from pricelens.sources.files import Location
-from pricelens.sources.scratch import materialize, output_folder
+from pricelens.sources.scratch import materialize, output_folder, temporary_folder
+from pricelens.sources.stores import SnapshotStore
 from pricelens.sources.tables import Inputs, Tables
 
 LAYOUT = ["site", "fetch_day"]
@@ -27,9 +29,7 @@ def archive_fetches(fetches: DataFrame, path: str) -> DataFrame:
     spark = fetches.sparkSession
     dated = fetches.withColumn("fetch_day", utc_day("fetched_at"))
     reader = spark.read.schema(dated.schema)
-    folders = materialize(dated.groupBy(F.struct(*LAYOUT).alias("folder")).count())
-    if folders.count() > MAX_FOLDERS:
-        raise ValueError(f"the log has more than {MAX_FOLDERS} pairs of site and day")
+    folders = _folder_sizes(dated)
 
     if flooded := hot_keys(fetches, ["fetch_id"]):
         # All copies of a fetch would go to one task, so those of a flood are merged where they are read.
@@ -41,18 +41,56 @@ def archive_fetches(fetches: DataFrame, path: str) -> DataFrame:
         archived = reader.parquet(path).where(F.col("fetch_day").isin(days))
         rows = rows.unionByName(archived.select(*LAYOUT, "fetch_id", F.lit(False).alias("is_new")), True)
 
-    file_no = F.pmod(F.xxhash64("fetch_id"), F.ceil(F.col("count") / ROWS_PER_FILE))
     values = [F.first(name).alias(name) for name in dated.columns if name not in (*LAYOUT, "fetch_id")]
-    new = (
+    new = _by_fetch_within_files(rows, folders).agg(F.bool_and("is_new").alias("is_new"), *values).where("is_new")
+    new.select(dated.columns).write.partitionBy(*LAYOUT).mode("append").parquet(path)
+    return reader.parquet(path)
+
+
+def retained_fetches(archived: DataFrame, days: int) -> DataFrame:
+    """The fetches worth keeping, with ``fetch_day`` and ``kept_as``, the first of these reasons that applies.
+
+    A fetch is ``current`` if it is its URL's latest good one, ``latest`` if it is its URL's latest of any status,
+    and ``recent`` if it belongs to the last ``days`` days of the archive. The first two are found from ids and
+    times alone, and meet the pages in the one shuffle that brings those to the task that writes their file.
+    """
+    if days < 0:
+        raise ValueError("the number of days cannot be negative")
+    dated = archived.withColumn("fetch_day", utc_day("fetched_at"))
+    folders = _folder_sizes(dated)
+    last_day = F.lit(folders.agg(F.max("folder.fetch_day")).first()[0]).cast("date")
+    pages = dated.withColumn("kept_as", F.when(F.datediff(last_day, "fetch_day") < days, "recent"))
+
+    fetch = F.struct(*FETCH_ORDER, *LAYOUT)
+    pinned = (
+        dated.groupBy("url")
+        .agg(F.max(F.when(is_answered(), fetch)).alias("current"), F.max(fetch).alias("latest"))
+        .unpivot([], ["current", "latest"], "kept_as", "fetch")
+        .where(F.isnotnull("fetch"))
+        .select("fetch.*", "kept_as")
+    )
+    values = [F.first(name, True).alias(name) for name in dated.columns if name not in (*LAYOUT, "fetch_id")]
+    # The reasons take precedence in the order of the alphabet.
+    reason = F.min("kept_as").alias("kept_as")
+    judged = _by_fetch_within_files(pages.unionByName(pinned, True), folders).agg(reason, *values)
+    return judged.where(F.isnotnull("kept_as")).select(pages.columns)
+
+
+def _folder_sizes(dated: DataFrame) -> DataFrame:
+    folders = materialize(dated.groupBy(F.struct(*LAYOUT).alias("folder")).count())
+    if folders.count() > MAX_FOLDERS:
+        raise ValueError(f"the log has more than {MAX_FOLDERS} pairs of site and day")
+    return folders
+
+
+def _by_fetch_within_files(rows: DataFrame, folders: DataFrame) -> GroupedData:
+    """Deal the rows of each folder into files of about ``ROWS_PER_FILE``, and group them by fetch there."""
+    return (
         rows.join(F.broadcast(folders), F.struct(*LAYOUT) == F.col("folder"))
-        .withColumn("file_no", file_no)
+        .withColumn("file_no", F.pmod(F.xxhash64("fetch_id"), F.ceil(F.col("count") / ROWS_PER_FILE)))
         .repartition(*LAYOUT, "file_no")
         .groupBy(*LAYOUT, "file_no", "fetch_id")
-        .agg(F.bool_and("is_new").alias("is_new"), *values)
-        .where("is_new")
     )
-    new.select(dated.columns).write.partitionBy(*LAYOUT).mode("append").parquet(path)
-    return reader.parquet(path)
 
 
 def page_archive_load(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -66,6 +104,25 @@ def page_archive_load(spark: SparkSession, inputs: Inputs, output: str | None =
     )
 
 
+def page_archive_retention(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, archive: str | None = None, days: int = 7
+) -> DataFrame:
+    """Shrink the competitor archive to the last ``days`` days, and each URL's current page and latest fetch.
+
+    What is kept becomes a new version of the store ``retained_archive``, laid out by site and day, which any job
+    takes as ``rival_pages``. The given ``archive``, which may be that store, is only read: removing it or older
+    versions is left to their owner. Without one, the competitor log is first archived in a scratch folder.
+    """
+    if archive is None:
+        archive = f"{temporary_folder(spark)}/archive"
+        archive_fetches(Tables(spark, inputs).read("rival_pages"), archive)
+    kept = retained_fetches(Tables(spark, {"rival_pages": archive}).read("rival_pages"), days)
+    store = SnapshotStore(spark, f"{output_folder(spark, output)}/retained_archive", kept.schema)
+    html_bytes = F.octet_length("html").cast("long").alias("html_bytes")
+    stored = store.publish_with(kept.write.partitionBy(*LAYOUT))
+    return stored.select("fetch_id", "site", "url", "fetched_at", "status", html_bytes, "kept_as")
+
+
 def page_url_dedup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reduce the shop's log to the first visit of each page, however its URL was spelled."""
     fetches = Tables(spark, inputs).read("shop_pages")

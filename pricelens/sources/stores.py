@@ -121,7 +121,11 @@ class SnapshotStore(_Store):
         self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Write a new version and return it. If ``check`` raises on the written rows, the old version stays."""
-        staged = self._stage(laid_out_by(rows, partition_by))
+        return self.publish_with(laid_out_by(rows, partition_by), check)
+
+    def publish_with(self, writer: DataFrameWriter, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Like :meth:`publish`, for rows that the caller has already dealt into files."""
+        staged = self._stage(writer)
         if check:
             check(self._read([staged]))
         return self._read([self._commit(staged)])

@@ -20,6 +20,7 @@ from pricelens.profiles import InvalidProfile
 from pricelens.schemas import PRICE_LINE, PRODUCT, TABLES, MissingColumns
 from pricelens.sources import fetch_log
 from pricelens.sources.deliveries import LOADED_FILES, QUARANTINE
+from pricelens.sources.files import Location
 from pricelens.sources.stores import AppendStore, SnapshotStore
 from pricelens.sources.tables import Tables
 from tests.brute_force import competitors, shop
@@ -349,6 +350,22 @@ def test_late_rows_join_their_day_in_the_archive_and_touch_no_other(spark, built
     assert_same_rows(Tables(spark, {"rival_pages": f"{output}/archive"}).read("rival_pages"), data.rival.fetches)
 
 
+def test_retention_spares_its_input_and_can_be_stopped_and_repeated(spark, built_tables, data, output):
+    given, retained = f"{output}/archive", f"{output}/retained_archive"
+    archive.page_archive_load(spark, built_tables, output)
+    files = set(Path(given).rglob("*"))
+    kept = archive.page_archive_retention(spark, {}, output, archive=given, days=0).collect()
+    assert set(Path(given).rglob("*")) == files
+    assert len(kept) < len(data.rival.fetches) and {row.url for row in kept} == {f.url for f in data.rival.fetches}
+    assert list(Path(retained).glob("version-*/site=*/fetch_day=*/*.parquet"))
+
+    with stopped_at(Location, "move_to", 1):
+        archive.page_archive_retention(spark, {}, output, archive=retained, days=0)
+    whole_rows = [fetch for fetch in data.rival.fetches if fetch.fetch_id in {row.fetch_id for row in kept}]
+    assert_same_rows(Tables(spark, {"rival_pages": retained}).read("rival_pages"), whole_rows)
+    assert_same_rows(archive.page_archive_retention(spark, {}, output, archive=retained, days=0), kept)
+
+
 def test_a_history_merged_from_parts_equals_a_rebuild(spark, built_tables, data, output):
     log = Tables(spark, built_tables).read("shop_pages")
     late = F.col("url").contains("AB-") & (F.col("fetch_id") % 2 == 0)

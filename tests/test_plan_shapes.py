@@ -58,6 +58,10 @@ def test_the_archive_shuffles_pages_once(plan_of):
     assert len(page_shuffles(plan_of("page_archive_load"))) == 1
 
 
+def test_retention_adds_one_shuffle_of_pages_to_that_of_the_load(plan_of):
+    assert len(page_shuffles(plan_of("page_archive_retention"))) == 2
+
+
 @pytest.mark.parametrize("job", ["page_url_dedup", "frequent_urls"])
 def test_jobs_on_urls_do_not_read_pages(plan_of, job):
     assert not any("html" in node for node in plan_of(job))
