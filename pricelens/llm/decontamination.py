@@ -112,8 +112,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
         compared = _compared(hits, items.join(crowded, "seed", "left_anti"), overlap)
         hashed = _hashed(hits.join(crowded, "seed", "left_semi"), items.join(crowded, "seed", "left_semi"), overlap)
         verified = compared.unionByName(hashed)
+    # From a plain explode Spark would infer a filter, and verify every hit once more for it.
     return (
-        verified.select("key", "item_id", "start", F.explode("equal").alias("offset"))
+        verified.select("key", "item_id", "start", F.explode_outer("equal").alias("offset"))
+        .where(F.isnotnull("offset"))
         .groupBy("key")
         .agg(
             F.size(F.collect_set(F.col("start") + F.col("offset"))).cast("long").alias("n_leaked_words"),
