@@ -1,12 +1,14 @@
-"""How findings about documents get back to the documents without moving their texts."""
+"""How documents are told apart, and how findings get back to them without moving their texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import hot_keys, is_hot
 from pricelens.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
+_COPIES_PER_BLOCK = 1000
 
 
 def document_key() -> Column:
@@ -17,6 +19,31 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def with_salt(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a new column that differs in all rows of a hot key, even equal ones, and is else null, which hashes skip.
+
+    Equal rows are counted and then numbered anew, so the salts do not depend on the order in which rows arrive,
+    and a task that is repeated gives the same ones.
+    """
+    no_salt = F.lit(None).cast("long")
+    if not (hot := hot_keys(rows, [key])):
+        return rows.withColumn(name, no_salt)
+    row_hash, first, last = (f"{name}_{part}" for part in ("row_hash", "first", "last"))
+    salted = (
+        rows.where(is_hot([key], hot))
+        .select(F.struct("*").alias("row"))
+        .groupBy("row")
+        .count()
+        .select("row.*", F.xxhash64(F.to_json("row")).alias(row_hash), (F.col("count") - 1).alias(last))
+        .withColumn(first, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), row_hash, first)
+        .withColumn(name, F.explode(F.sequence(first, F.least(F.col(first) + _COPIES_PER_BLOCK - 1, last))))
+        .withColumn(name, F.xxhash64(row_hash, name))
+        .drop(row_hash, first, last)
+    )
+    return rows.where(~is_hot([key], hot)).withColumn(name, no_salt).union(salted)
+
+
 def lookup_side(rows: DataFrame, row_bytes: Column | int = ROW_BYTES) -> DataFrame:
     """Store the rows, and have a join broadcast them if they prove to be small. Larger ones are joined by a shuffle."""
     stored = materialize(rows)

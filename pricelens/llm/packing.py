@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import offsets_of, ranges, text_bytes, text_chunks
+from pricelens.llm.frames import with_salt
 from pricelens.llm.tokenizing import Encoder
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
@@ -49,6 +50,7 @@ def pack_documents(
 
     A document is cut only if it is longer than a sequence. The pieces are dealt at random, by a hash of their
     content and the seed, into groups of about ``group_text_bytes`` of text, and each group is packed by itself.
+    A flood of equal rows is salted first, so that it spreads over the groups too.
 
     Args:
         tokenizer: the JSON definition, see :func:`~pricelens.llm.tokenizing.read_tokenizer`.
@@ -73,7 +75,7 @@ def pack_documents(
             ids = np.insert(ids, np.cumsum(n_ids), end_id)
             # Ids travel in two bytes where the vocabulary allows it.
             ids = ids.astype("<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4")
-            yield _pieces(chunk["doc_id"], ids, n_ids + 1, sequence_length)
+            yield _pieces(chunk.select(["salt", "doc_id"]), ids, n_ids + 1, sequence_length)
 
     def pack(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
@@ -90,8 +92,9 @@ def pack_documents(
         return pa.table({name: group[name] for name in ("doc_id", "start", "length", "doc_tokens")} | placed)
 
     return (
-        texts.mapInArrow(cut, piece)
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(n_groups)))
+        with_salt(texts, "doc_id", "salt")
+        .mapInArrow(cut, f"salt long, {piece}")
+        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "salt", "start", "ids"), F.lit(n_groups)))
         .groupBy("group")
         .applyInArrow(pack, f"{piece}, sequence_id long, offset long")
     )
@@ -114,14 +117,14 @@ def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, sequence_length: int) -> pa.RecordBatch:
+def _pieces(rows: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, sequence_length: int) -> pa.RecordBatch:
     n_pieces = -(-doc_tokens // sequence_length)
     owners = np.repeat(np.arange(len(doc_tokens)), n_pieces)
     starts = ranges(np.zeros_like(n_pieces), n_pieces) * sequence_length
     lengths = np.minimum(doc_tokens[owners] - starts, sequence_length)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(owners),
+            **{name: rows[name].take(owners) for name in rows.column_names},
             "start": starts,
             "length": lengths,
             "doc_tokens": doc_tokens[owners],

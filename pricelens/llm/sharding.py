@@ -1,7 +1,7 @@
 """Shards of equal size whose rows have similar metadata, as the leaves of a k-d tree.
 
-Every dimension is mapped to a grid of 4,096 cells. A row's place along a dimension has three digits: its
-cell, a hash of its group and a hash of the row. A weighted median is found digit by digit from histograms,
+Every dimension is mapped to a grid of 4,096 cells. A row's place along a dimension has four digits: its
+cell, a hash of its group and two hashes of the row. A weighted median is found digit by digit from histograms,
 which tasks sum up before the shuffle, so a value that most rows share costs nothing and can still be divided.
 """
 
@@ -9,17 +9,19 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from pricelens.llm.frames import with_salt
 from pricelens.sources.scratch import materialize
 
 # The tree is kept in the application's memory, one entry per shard.
 MAX_SHARDS = 1 << 20
 _CELLS = 4096
-_DIGITS = 3
+_DIGITS = 4
 # A shard's rows are numbered in this many independent parts.
 _NUMBERING_PARTS = 256
 
@@ -58,8 +60,8 @@ def kd_shards(
             then miss its mark by more than ``tolerance``, given as a share of one shard.
 
     Nulls and numbers that are not finite lie at the low end of a dimension, and a null size is 0. Repeated
-    rows share a shard and have slots of their own. With few rows, or rows larger than a shard, some shards
-    stay empty.
+    rows have slots of their own, and share a shard unless they are a flood, which is divided like a large group.
+    With few rows, or rows larger than a shard, some shards stay empty.
     """
     if (n_shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either n_shards or target_bytes")
@@ -93,13 +95,15 @@ def _measured(
             return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
         return F.when(value.isNotNull(), F.xxhash64(value).cast("double"))
 
-    hashes = (F.xxhash64(group or row_id), F.xxhash64(row_id, size, group or row_id))
-    return rows.select(
+    salt = f"salt_{uuid4().hex}"
+    row_hash = F.xxhash64(row_id, size, group or row_id, salt)
+    hashes = (F.xxhash64(group or row_id), row_hash, F.xxhash64(row_hash))
+    return with_salt(rows, row_id, salt).select(
         F.struct("*").alias("row"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.array(*map(coordinate, dimensions)).alias("point"),
         F.array(*(F.pmod(value, F.lit(_CELLS)) for value in hashes)).alias("ties"),
-        hashes[1].alias("row_hash"),
+        row_hash.alias("row_hash"),
     )
 
 
@@ -116,7 +120,10 @@ def _of_node(values: dict[int, float], kind: str = "bigint") -> Column:
 
 
 def _place(dimension: Column) -> Column:
-    return (F.get("cells", dimension) * _CELLS + F.col("ties")[0]) * _CELLS + F.col("ties")[1]
+    place = F.get("cells", dimension)
+    for tie in range(_DIGITS - 1):
+        place = place * _CELLS + F.col("ties")[tie]
+    return place
 
 
 def _with_node(points: DataFrame, levels: list[dict[int, _Cut]]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm import arrays
+from pricelens.llm.frames import with_salt
 from pricelens.llm.regions import Sets
 
 # Shingles that a sample of the documents shows to be common are ordered last, and are never shuffled. The sample
@@ -65,12 +66,12 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 def common_shingles(texts: DataFrame, width: int) -> Broadcast:
     """Three arrays: the commonest shingles in ascending order, their counts in the sample, and their pivots."""
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0)
+    lots = with_salt(texts, "doc_id", "salt").select(F.xxhash64("doc_id", "salt").alias("lot"), "text")
     counted = (
-        with_shingles(sample, width)
-        .select("doc_id", F.explode("shingles").alias("shingle"))
+        with_shingles(lots.where(F.pmod("lot", F.lit(_SAMPLE_ONE_IN)) == 0), width)
+        .select("lot", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.min(F.xxhash64("doc_id")).alias("pivot"))
+        .agg(F.count("*").alias("frequency"), F.min("lot").alias("pivot"))
         .where(F.col("frequency") >= _COMMON_IN_SAMPLE)
     )
     table = counted.orderBy(F.desc("frequency"), "shingle").limit(_MAX_COMMON).toArrow().sort_by("shingle")
