@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 17
 _SMOOTHING = 0.5
+# Noise makes all buckets equally likely. On average, every language explains its own texts better than that.
+_LOG_NOISE = -_BUCKET_BITS * math.log(2)
 
 # Country suffixes of addresses, by the language that most of their pages are in.
 NATIONAL_SUFFIXES = {
@@ -69,6 +71,9 @@ class Fusion:
     min_confidence: float = 0.65
     # A text with fewer known trigrams than this share is in none of the model's languages.
     min_known_share: float = 0.5
+    # Nor is one that noise explains so many times better than any language. Labelled gibberish is known to the
+    # model that was trained on it, and is caught only by this.
+    noise_odds: float = 100.0
 
 
 def train_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
@@ -127,9 +132,9 @@ def identify_languages(
     """Give every row's ``ids`` with ``language``, its posterior ``confidence``, and whether it is ``accepted``.
 
     A text is accepted if its most probable language is confident enough; ties go to the first in the alphabet.
-    One that is null, has no letters or is mostly unknown to the model gets ``und`` with confidence 0, and so does
-    every text if the model has no language. A null or unknown declaration is no evidence, and rows without a host
-    are one host. Repeated rows each count towards the priors, and further columns are ignored.
+    One that is null, has no letters, is mostly unknown to the model or looks like noise gets ``und`` with
+    confidence 0, and so does every text if the model has no language. A null or unknown declaration is no evidence,
+    and rows without a host are one host. Repeated rows each count towards the priors, and further columns are ignored.
     """
     optional = (F.lower(name) if name else F.lit(None).cast("string") for name in (host_column, declared_column))
     evidence = rows.select(F.struct(*ids), *optional, "text").toDF("ids", "host", "declared", "text")
@@ -168,10 +173,12 @@ def _with_likelihoods(evidence: DataFrame, model: TextModel, fusion: Fusion) ->
         for chunk in text_chunks(batches):
             buckets, n = _trigrams(chunk["text"])
             scores = np.stack([segment_sums(row.take(buckets), n, np.float64) for row in log_probabilities], axis=1)
-            known_share = segment_sums(is_known.take(buckets), n, np.int64) / np.maximum(n, 1)
+            n_known = segment_sums(is_known.take(buckets), n, np.int64)
+            is_noise = (n_known * _LOG_NOISE - scores.max(axis=1)) * fusion.text_weight > math.log(fusion.noise_odds)
+            is_readable = (n_known > 0) & (n_known >= fusion.min_known_share * n) & ~is_noise
             lists = as_lists(scores.ravel(), np.arange(len(n) + 1) * n_languages)
             scored = chunk.drop_columns("text").append_column("scores", lists)
-            yield scored.append_column("known", pa.array(known_share))
+            yield scored.append_column("is_readable", pa.array(is_readable))
 
     def log_likelihood(number: int, language: str) -> Column:
         is_declared = F.regexp_extract("declared", "^[a-z]+", 0) == language.lower()
@@ -182,12 +189,11 @@ def _with_likelihoods(evidence: DataFrame, model: TextModel, fusion: Fusion) ->
             + F.when(is_national, math.log(fusion.suffix_odds)).otherwise(0.0)
         )
 
-    is_readable = (F.col("known") > 0) & (F.col("known") >= fusion.min_known_share)
     return (
-        evidence.mapInArrow(score, f"{evidence.drop('text').schema.toDDL()}, scores array<double>, known double")
+        evidence.mapInArrow(score, f"{evidence.drop('text').schema.toDDL()}, scores array<double>, is_readable boolean")
         .withColumn("logs", F.array(*(log_likelihood(*numbered) for numbered in enumerate(model.languages))))
         .withColumn("odds", F.transform("logs", lambda value: F.exp(value - F.array_max("logs"))))
-        .select("ids", "host", F.when(is_readable, _shares(F.col("odds"))).alias("shares"))
+        .select("ids", "host", F.when(F.col("is_readable"), _shares(F.col("odds"))).alias("shares"))
     )
 
 

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +64,15 @@ def test_odd_rows_and_a_hot_host(identify):
     )
 
 
+def test_mislabelled_texts_do_not_vouch_for_themselves(table):
+    gibberish = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=2000))
+    readable = [ENGLISH * 100_000, "jazz", f"{ENGLISH * 5}{gibberish[:40]}"]
+    texts = [*readable, gibberish, "今日は天気がいいですね、散歩に行きましょう"]
+    labelled = table(list(enumerate(texts))).withColumn("lang", F.lit("en"))
+    found = sorted(identify_languages(labelled, train_text_model(labelled)).collect())
+    assert [(row.language, row.accepted) for row in found] == [("en", True)] * 3 + [("und", False)] * 2
+
+
 def test_empty_tables(table, identify):
     assert identify([]) == []
     model = train_text_model(table([], "text string, lang string"))
