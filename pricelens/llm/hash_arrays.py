@@ -1,15 +1,15 @@
 """A read-only table from hashes to rows of counts: sorted arrays in files, which workers map into memory."""
 
 import os
-import re
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import hash_rows, offsets_of, run_starts
 from pricelens.sources.files import Location
@@ -31,30 +31,23 @@ class HashArrays:
         self.uri, self.n_shards, self.n_values = uri, n_shards, n_values
         self._mapped = {}
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether workers open the folder directly. Any other store is reached only through Spark."""
+        return urlparse(self.uri).scheme == "file"
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard of each hash, in the narrowest type, which sorts fastest."""
         return (hashes % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
 
     def write(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Store one shard from its ascending hashes and one array per value.
+        """Store one shard of a mounted table, see :func:`shard_content`.
 
         The file appears in one step, and a repeated attempt of the task writes the same bytes.
         """
-        _, first, codes = np.unique(hash_rows(values), return_index=True, return_inverse=True)
-        parts = (
-            np.array([len(hashes), len(first)], "<i8"),
-            np.ascontiguousarray(values[:, first], "<i8"),
-            np.bincount(codes).astype("<i8"),
-            offsets_of(np.bincount(_slot(hashes), minlength=_SLOTS)).astype("<u4"),
-            _remainder(hashes),
-            codes.astype(np.min_scalar_type(len(first))),
-        )
-        files, folder = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.uri))
-        attempt = f"{folder}/attempt-{uuid4().hex}"
-        with files.open_output_stream(attempt) as stream:
-            for part in parts:
-                stream.write(part.tobytes())
-        files.move(attempt, f"{folder}/shard-{shard}")
+        attempt = self._local_folder() / f"attempt-{uuid4().hex}"
+        attempt.write_bytes(shard_content(hashes, values))
+        attempt.replace(attempt.with_name(f"shard={shard}"))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One array per value, with zeros for the hashes that are absent."""
@@ -78,16 +71,21 @@ class HashArrays:
             self._mapped[shard] = self._map(shard)
         return self._mapped[shard]
 
-    def _map(self, shard: int) -> tuple[np.ndarray, ...] | None:
-        address = urlparse(self.uri)
-        folder = unquote(address.path)
-        if address.scheme != "file":
+    def _local_folder(self) -> Path:
+        folder = unquote(urlparse(self.uri).path)
+        if not self.is_mounted:
             folder = SparkFiles.get(os.path.basename(folder))
         if not os.path.isdir(folder):
             raise FileNotFoundError(f"this worker cannot see {self.uri}")
-        if not os.path.exists(f"{folder}/shard-{shard}"):
+        return Path(folder)
+
+    def _map(self, shard: int) -> tuple[np.ndarray, ...] | None:
+        path = self._local_folder() / f"shard={shard}"
+        if not path.exists():
             return None
-        with pa.memory_map(f"{folder}/shard-{shard}") as file:
+        if path.is_dir():
+            (path,) = path.glob("part-*")
+        with pa.memory_map(str(path)) as file:
             content, position = file.read_buffer(), 0
 
         def take(dtype: str | np.dtype, count: int) -> np.ndarray:
@@ -109,9 +107,32 @@ def new_hash_arrays(spark: SparkSession, folder: str, name: str, n_shards: int,
     return HashArrays(location.uri(), n_shards, n_values)
 
 
+def shard_content(hashes: np.ndarray, values: np.ndarray) -> bytes:
+    """The file of one shard, from its ascending hashes and one array per value."""
+    _, first, codes = np.unique(hash_rows(values), return_index=True, return_inverse=True)
+    parts = (
+        np.array([len(hashes), len(first)], "<i8"),
+        np.ascontiguousarray(values[:, first], "<i8"),
+        np.bincount(codes).astype("<i8"),
+        offsets_of(np.bincount(_slot(hashes), minlength=_SLOTS)).astype("<u4"),
+        _remainder(hashes),
+        codes.astype(np.min_scalar_type(len(first))),
+    )
+    return b"".join(part.tobytes() for part in parts)
+
+
+def write_through_spark(shards: DataFrame, table: HashArrays) -> None:
+    """Store rows of (``shard``, ``content``) wherever Spark can write, each as the one file of its shard's folder.
+
+    The text writer passes the bytes on as they are. The line break that it adds lies behind the last array.
+    """
+    files = shards.select("shard", F.col("content").cast("string"))
+    files.write.mode("append").partitionBy("shard").text(unquote(table.uri), compression="none")
+
+
 def share_with_workers(spark: SparkSession, table: HashArrays) -> None:
     """Make a finished table mappable. A mounted folder already is; from any other, Spark copies it to each machine."""
-    if urlparse(table.uri).scheme != "file":
+    if not table.is_mounted:
         spark.sparkContext.addFile(table.uri, recursive=True)
 
 

@@ -12,9 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import hash_rows, offsets_of, run_starts, text_chunks, word_hashes
-from pricelens.llm.hash_arrays import HashArrays
+from pricelens.llm.hash_arrays import HashArrays, shard_content, write_through_spark
+from pricelens.sources.scratch import materialize
 
 # Word ids below those of the vocabulary, and the hash that stands for the end of a text.
 UNKNOWN, START, _FIRST_ID = 0, 1, 2
@@ -27,6 +29,10 @@ _MAX_WORDS_IN_TASK = 1 << 20
 # with it, their occurrences, their counts, and how many of them have a count of one, two and more.
 _OCCURRENCES, _PREDECESSORS, _EXTENDED, _TOTAL, _ONCE, _TWICE, _OFTEN = range(7)
 
+# A step gets a shard's number and blocks, hands its hashes and values to a store, and returns the blocks to send on.
+_Store = Callable[[np.ndarray, np.ndarray], None]
+_Step = Callable[[int, pa.ChunkedArray, _Store], list[pa.RecordBatch]]
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct token hashes of some texts, every token as an index into those, and each text's token count."""
@@ -64,14 +70,14 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
                 counted = nothing
         yield _blocks(vocabulary.shard_of(counted[0].view(np.uint64)), counted)
 
-    def store(shard: int, blocks: pa.ChunkedArray) -> list[pa.RecordBatch]:
+    def complete(shard: int, blocks: pa.ChunkedArray, store: _Store) -> list[pa.RecordBatch]:
         partial = _unpacked(blocks, 2)
         hashes, (_, counts) = _summed(partial[0].view(np.uint64), partial, 1)
         rank = np.argsort(np.argsort(-counts, kind="stable"))
-        vocabulary.write(shard, hashes, np.stack([_FIRST_ID + rank * vocabulary.n_shards + shard, counts]))
+        store(hashes, np.stack([_FIRST_ID + rank * vocabulary.n_shards + shard, counts]))
         return []
 
-    _per_shard(texts.mapInArrow(partial_counts, _BLOCKS), store).collect()
+    _per_shard(texts.mapInArrow(partial_counts, _BLOCKS), vocabulary, complete).collect()
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
@@ -89,15 +95,15 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArra
 
     blocks = texts.mapInArrow(partial_counts, _BLOCKS)
     for order in range(len(tables), 0, -1):
-        blocks = _per_shard(blocks, _order_counter(tables[:order], is_highest=order == len(tables)))
+        blocks = _per_shard(blocks, tables[order - 1], _order_counter(tables[:order], is_highest=order == len(tables)))
     blocks.collect()
 
 
-def _order_counter(tables: list[HashArrays], is_highest: bool) -> Callable:
+def _order_counter(tables: list[HashArrays], is_highest: bool) -> _Step:
     """The step that completes a shard of the last table, and sends the order below what it needs to know."""
     order = len(tables)
 
-    def complete(shard: int, blocks: pa.ChunkedArray) -> list[pa.RecordBatch]:
+    def complete(shard: int, blocks: pa.ChunkedArray, store: _Store) -> list[pa.RecordBatch]:
         summed = _unpacked(blocks, order + (1 if is_highest else 7))
         hashes, summed = _summed(hash_rows(summed[:order]), summed, order)
         words, sums = summed[:order], summed[order:]
@@ -108,7 +114,7 @@ def _order_counter(tables: list[HashArrays], is_highest: bool) -> Callable:
             # Extensions that occur once were not reported: they are the occurrences that no other accounts for.
             sums[[_TOTAL, _ONCE]] += np.maximum(occurrences - sums[_EXTENDED], 0)
             values = sums[[_PREDECESSORS, _TOTAL, _ONCE, _TWICE, _OFTEN]]
-        tables[-1].write(shard, hashes, values)
+        store(hashes, values)
         if order == 1:
             return []
 
@@ -124,12 +130,31 @@ def _order_counter(tables: list[HashArrays], is_highest: bool) -> Callable:
     return complete
 
 
-def _per_shard(blocks: DataFrame, step: Callable[[int, pa.ChunkedArray], list[pa.RecordBatch]]) -> DataFrame:
-    def apply(group: pa.Table) -> pa.Table:
-        sent = step(group["shard"][0].as_py(), group["block"])
-        return pa.Table.from_batches(sent) if sent else group.slice(0, 0)
+def _per_shard(blocks: DataFrame, table: HashArrays, step: _Step) -> DataFrame:
+    """Complete each shard of a table, and return the blocks that its step sends on.
 
-    return blocks.groupBy("shard").applyInArrow(apply, _BLOCKS)
+    Where tasks cannot write the table themselves, its files come back as blocks of the negative shards ``~shard``.
+    """
+
+    def apply(group: pa.Table) -> pa.Table:
+        shard, files = group["shard"][0].as_py(), []
+
+        def store(hashes: np.ndarray, values: np.ndarray) -> None:
+            if table.is_mounted:
+                table.write(shard, hashes, values)
+            else:
+                files.append(pa.record_batch({"shard": [~shard], "block": [shard_content(hashes, values)]}))
+
+        sent = step(shard, group["block"], store)
+        return pa.Table.from_batches(sent + files) if sent or files else group.slice(0, 0)
+
+    results = blocks.groupBy("shard").applyInArrow(apply, _BLOCKS)
+    if table.is_mounted:
+        return results
+    results = materialize(results)
+    files = results.where("shard < 0").select(F.bitwise_not("shard").alias("shard"), F.col("block").alias("content"))
+    write_through_spark(files, table)
+    return results.where("shard >= 0")
 
 
 def _summed(hashes: np.ndarray, columns: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
