@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelens.llm.frames import lookup_side
+from pricelens.llm.frames import lookup_side, with_salt
 from pricelens.operators.counting import with_row_numbers
 from pricelens.operators.joins import skew_join
 
@@ -129,6 +129,8 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     if long.isEmpty():
         return whole
     places = turns.join(long, "conversation", "left_semi").select(F.struct("conversation", "turn").alias("place"))
+    # Without a salt, the sort would put a flood of equal turns into one range.
+    places = with_salt(places, "place", "salt").select(F.struct("place.*", "salt").alias("place"))
     numbered = with_row_numbers(places, "place", "number").select("place.*", "number")
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
     part = F.floor((F.col("number") - F.col("first")) / part_turns)
