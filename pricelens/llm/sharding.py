@@ -86,6 +86,27 @@ def kd_shards(
     return placed.select(*others, F.col("node").alias("shard"), "slot")
 
 
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the result of :func:`kd_shards` to a new folder, as Parquet files under ``shard=N``, in slot order.
+
+    A shard that is too large for one task becomes several files with consecutive slots. The manifest is written
+    last, as ``_manifest``, and so marks the folder as complete. It is also returned: per file its ``shard``,
+    ``file`` (relative to the folder), ``first_slot``, ``n_rows`` and ``file_bytes``. An empty shard has no file.
+    """
+    spark = placed.sparkSession
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+    written = spark.read.schema("slot long, shard int").parquet(folder)
+    file = F.format_string("shard=%d/%s", "shard", "_metadata.file_name").alias("file")
+    manifest = written.groupBy("shard", file).agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("n_rows"),
+        F.max("_metadata.file_size").alias("file_bytes"),
+    )
+    manifest.write.parquet(f"{folder}/_manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{folder}/_manifest")
+
+
 def _measured(
     rows: DataFrame, dimensions: Sequence[str | Column], size: str | Column, row_id: str, group: str | None
 ) -> DataFrame:

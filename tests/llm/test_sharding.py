@@ -2,11 +2,14 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from pricelens.llm.queries import document_shards
-from pricelens.llm.sharding import kd_shards
+from pricelens.llm.sharding import kd_shards, write_shards
 from tests.llm.corpus import unordered
 
 ROWS = "doc_id long, x double, y double, source string, size long"
@@ -58,6 +61,25 @@ def test_fewer_rows_than_shards(table):
     assert 0 <= row.shard < 4 and row.slot == 0
 
 
+def test_shards_are_written_in_slot_order_with_a_manifest(spark, table, output):
+    rows = [(n, float(n % 17), None, None, 10) for n in range(300)] + [(None, None, None, None, None)] * 2
+    placed = kd_shards(table(rows, ROWS), ["x"], "size", n_shards=3)
+    manifest = write_shards(placed, output).collect()
+    assert {entry.shard for entry in manifest} == {0, 1, 2} and sum(entry.n_rows for entry in manifest) == len(rows)
+    for entry in manifest:
+        file = Path(output, entry.file)
+        slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
+        assert slots == list(range(entry.first_slot, entry.first_slot + entry.n_rows))
+        assert file.stat().st_size == entry.file_bytes
+    assert unordered(spark.read.parquet(output).select(placed.columns).collect()) == unordered(placed.collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, output)
+
+
+def test_no_rows_give_an_empty_manifest(table, output):
+    assert write_shards(kd_shards(table([], ROWS), ["x"], "size", n_shards=2), output).count() == 0
+
+
 def test_the_supplied_corpus(spark, corpus_folder, corpus):
     found = document_shards(spark, corpus_folder).collect()
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes") for doc_id, text in corpus]
