@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, and an empty table passes through every stage.
+All but the last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,26 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not confidently in one of the corpus's languages, and those without letters."""
+    """Drop the documents that are not confidently in one of the languages that ``lang`` names in the corpus.
+
+    Null, empty and letterless texts go, and so does a tie between two languages. A row with a null id, ``lang``
+    or ``source`` is judged like any other, and repeated rows stay or go together. If no text with letters has a
+    ``lang``, there is nothing to judge by, and every row stays.
+    """
     _prefer_small_batches(spark)
-    verdicts = identify_languages(docs, train_text_model(docs), [document_key().alias("key")], host_column="source")
+    model = train_text_model(docs)
+    if not model.languages:
+        return docs
+    verdicts = identify_languages(docs, model, [document_key().alias("key")], host_column="source")
     return without_documents(docs, verdicts.where("not accepted").select("key"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines that occurred before, recount ``n_chars``, and drop documents that lose every word."""
+    """Remove runs of three lines that occurred before, recount ``n_chars``, and drop documents that lose every word.
+
+    The lowest id keeps a passage, null ids coming last. Null and empty texts stay as they are, and rows that
+    are equal in id and text take no lines from each other.
+    """
     others = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).alias("others")
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -44,18 +57,29 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The first has the lowest id, and of repeated rows one stays. Rows without an id or without words all stay.
+    """
     _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the benchmark."""
+    """Drop the documents that repeat a passage of the benchmark.
+
+    Null and empty texts stay, and so does every row if the benchmark is empty. Rows without an id and repeated
+    rows are judged by their texts.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids."""
+    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is the end id alone, and
+    pieces of equal length are placed in the order of their ids.
+    """
     _prefer_small_batches(spark)
     return pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_ID)
 

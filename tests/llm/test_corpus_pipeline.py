@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from pricelens.llm.queries import read_table
 from pricelens.sources.scratch import materialize
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import edited, prose, unordered
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = " ".join(prose(30, 1))
@@ -45,5 +45,20 @@ def test_every_stage_takes_effect(spark, folder_with):
     assert len(pieces) == len(texts) and {piece.doc_id for piece in pieces} == set(texts)
 
 
+def test_a_corpus_without_labels_is_not_emptied(spark, table):
+    docs = table([(1, "plain words", None, "a", 11), (2, None, "en", None, None)], DOCUMENTS)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").collect() == docs.collect()
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_duplicates", "decontamination", "packing"])
+def test_later_stages_keep_wordless_rows_that_reach_them(spark, folder_with, name):
+    rows = [(None,) * 5, *[(1, "", None, None, 0)] * 2, (2, " \n\n\n", "en", "a", 4), (3, None, "en", "a", None)]
+    folder = folder_with(rows)
+    docs = read_table(spark, folder, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    columns = ["doc_id"] if name == "packing" else docs.columns
+    assert unordered(result.select(columns).collect()) == unordered(docs.select(columns).collect())
+
+
 def test_an_empty_corpus(spark, folder_with):
     assert corpus_pipeline.run(spark, folder_with([])).count() == 0
