@@ -1,51 +1,40 @@
-"""Near-duplicate vectors, found through a pivot-permutation index.
+"""Near-duplicate vectors, found exactly by multiplying blocks of them.
 
-A vector is described by its nearest pivots, in order. It is entered in the inverted lists of the first
-few, two vectors of a list are candidates if their descriptions share enough pivots, and every candidate is verified.
-See Tellez, Chavez and Navarro, "Succinct Nearest Neighbor Search" (2011).
+In many dimensions pivots rule out few pairs for certain, and an index that rules out more loses links. So the
+vectors of a label are packed into blocks, and every two blocks are compared. The work grows with the square of a
+label's distinct vectors, but it spreads over any number of tasks, and no vector is copied on disk for each block.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import as_lists, list_values, offsets_of, ranges
+from pricelens.llm.arrays import list_values, offsets_of, ranges
 from pricelens.llm.frames import lookup_side
-from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, settle_crowds, with_sample
+from pricelens.llm.regions import LINKS, link_classes, link_summary, with_sample
 from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
-# Bounds on the numbers in the broadcast pivots, and in a task's matrix of similarities to them.
-_MAX_PIVOT_VALUES = 1 << 23
-_MATRIX_CELLS = 1 << 22
+# A block of long vectors has fewer of them, so that it holds about this many numbers.
+_BLOCK_VALUES = 1 << 18
 _CENTRE_SAMPLE = 16
-_ENTRY = ("region", "label", "class_key", "node", "copies", "marks", "nearest", "embedding")
-
-
-@dataclass(frozen=True)
-class PivotIndex:
-    """The shape of the index. The defaults find over 95 % of the pairs whose cosine is just 0.93."""
-
-    # The index is fitted on a sample of 4 sqrt(n) of the n distinct vectors, and never on more than this.
-    max_pivots: int = 16_384
-    n_nearest: int = 16
-    n_lists: int = 6
-    min_shared: int = 4
-    # A longer inverted list is compared in tiles of this size.
-    list_size: int = 1000
+_MEMBER = ["class_key", "node", "copies"]
+_BLOCK = (
+    "region long, is_central boolean, strip long, "
+    "members array<struct<class_key: long, node: long, copies: long>>, directions binary"
+)
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.93, label: str | None = "label", index: PivotIndex = PivotIndex()
+    embeddings: DataFrame, threshold: float = 0.93, label: str | None = "label", block_size: int = 1000
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) with equal labels whose cosine is ``threshold`` or more.
 
-    Cosines are computed in double precision, so no link lies below the threshold, but the index may miss some.
+    Every such pair is linked, and no other. Cosines are judged in double precision.
     Returns for every row ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the lowest id
     that it reaches by links) and ``kept`` (whether that is its own).
 
@@ -59,14 +48,14 @@ def embedding_duplicates(
     rows = embeddings.select(F.col("vec_id").cast("long"), vector, (F.col(label) if label else F.lit(0)).alias("label"))
     rows = rows.withColumn("class_key", F.when(can_link, F.xxhash64("label", vector)))
 
-    # Equal vectors are indexed once, as a class, so that a group of copies costs no more than one vector.
+    # Equal vectors are compared once, as a class, so that a group of copies costs no more than one vector.
     classes = materialize(
         rows.where(F.isnotnull("class_key"))
         .groupBy("class_key", "label", vector)
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    lists = _inverted_lists(materialize(_described(classes, _pivots(classes, threshold, index), index)), index)
-    linked = link_classes(classes.select("class_key", "node", "copies"), _links(lists, threshold, index))
+    members = classes.withColumn("region", F.xxhash64("label", F.size(vector)))
+    linked = link_classes(classes.select("class_key", "node", "copies"), _links(members, threshold, block_size))
     return (
         skew_join(rows.select("vec_id", "class_key"), linked, ["class_key"], "left")
         .select(
@@ -89,46 +78,11 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -
     return matrix
 
 
-def _pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """A sample of the vectors, without near copies of each other, among which the order would be mere noise."""
-    n_vectors, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    n_pivots = min(max(4 * math.isqrt(n_vectors), 64), index.max_pivots, max(_MAX_PIVOT_VALUES // (width or 1), 1))
-    drawn = classes.select("class_key").orderBy("class_key").limit(n_pivots)
-    sample = classes.join(F.broadcast(drawn), "class_key").select("class_key", "embedding").toArrow()
-    pivots = _directions(sample.sort_by("class_key")["embedding"]).astype(np.float32)
-    is_distinct, step = np.ones(len(pivots), bool), max(_MATRIX_CELLS // n_pivots, 1)
-    for first in range(0, len(pivots), step):
-        is_near = pivots[first : first + step] @ pivots[: first + step].T >= threshold**2
-        is_distinct[first : first + step] = ~np.tril(is_near, first - 1).any(axis=1)
-    return pivots[is_distinct]
-
-
-def _described(classes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Add ``nearest``, the numbers of each vector's nearest pivots, the nearest first."""
-    shared, n_nearest = classes.sparkSession.sparkContext.broadcast(pivots), min(index.n_nearest, len(pivots))
-    step = max(_MATRIX_CELLS // max(*pivots.shape, 1), 1)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
-                distances = -_directions(part["embedding"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
-                nearest = np.argpartition(distances, n_nearest - 1)[:, :n_nearest]
-                nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
-                yield part.append_column("nearest", as_lists(nearest.ravel(), np.arange(len(part) + 1) * n_nearest))
-
-    return classes.mapInArrow(describe, f"{classes.schema.toDDL()}, nearest array<long>")
-
-
-def _inverted_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """A copy of each vector in the list (``region``) of each of its first pivots, marked with the lower of those."""
-    listed = F.sort_array(F.slice("nearest", 1, index.n_lists))
-    return described.select("*", F.posexplode(listed).alias("n_lower", "pivot")).withColumns(
-        {"region": F.xxhash64("label", F.size("embedding"), "pivot"), "marks": F.slice(listed, 1, F.col("n_lower"))}
-    )
-
+def _links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The ``LINKS`` of all regions, each of which has the vectors of one label and length.
 
-def _links(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """The ``LINKS`` of all lists. In a long one, a cluster of near copies is verified against its centre alone."""
+    In a large region, the vectors within half the join angle of a cluster's centre are linked without comparing them.
+    """
     cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def locate(vectors: pa.ChunkedArray, drawn: pa.ChunkedArray) -> dict:
@@ -138,24 +92,68 @@ def _links(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         along_centre = _directions(vectors, len(centre)) @ centre
         return {"is_central": along_centre > cosine_of_half_angle * np.linalg.norm(centre)}
 
-    sizes = lists.groupBy("region").agg(F.ceil(2 * F.count("*") / index.list_size).alias("n_strips"))
-    long = lookup_side(sizes.where("n_strips > 2"))
-    if long.isEmpty():
-        return _verified(lists.select(*_ENTRY), threshold, index)
-    located = with_sample(lists.join(long, "region"), "embedding", _CENTRE_SAMPLE, locate, "is_central boolean")
-    core_links, tiles = settle_crowds(materialize(located), F.lit(1), index.list_size)
-    short = lists.join(long, "region", "left_anti")
-    return _verified(short.select(*_ENTRY).union(tiles.select(*_ENTRY)), threshold, index).unionByName(core_links)
-
-
-def _verified(lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    def verify(entries: pa.Table) -> pa.Table:
-        nearest = Sets.of(entries["nearest"])
-        is_candidate = np.triu(nearest.overlaps() >= min(index.min_shared, nearest.sizes[0]), 1)
-        is_candidate &= Sets.of(entries["marks"]).overlaps() == 0
-        involved = np.flatnonzero(is_candidate.any(axis=0) | is_candidate.any(axis=1))
-        directions = _directions(entries["embedding"].take(involved))
-        is_linked = is_candidate[np.ix_(involved, involved)] & (directions @ directions.T >= threshold)
-        return link_summary(entries, *involved[np.argwhere(is_linked)].T)
-
-    return lists.groupBy("region", "label").applyInArrow(verify, LINKS)
+    def link(region: pa.Table) -> pa.Table:
+        return _links_within(region, _directions(region["embedding"]), threshold)
+
+    n_strips = F.ceil(F.greatest(F.count("*") / block_size, F.sum(F.size("embedding")) / _BLOCK_VALUES))
+    large = lookup_side(members.groupBy("region").agg(n_strips.alias("n_strips")).where("n_strips > 1"))
+    links = members.join(large, "region", "left_anti").groupBy("region", "label").applyInArrow(link, LINKS)
+    if large.isEmpty():
+        return links
+    located = with_sample(members.join(large, "region"), "embedding", _CENTRE_SAMPLE, locate, "is_central boolean")
+    located = materialize(located)
+    return links.unionByName(_core_links(located.where("is_central"))).unionByName(_block_links(located, threshold))
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    """The ``LINKS`` of members that are all linked within their region."""
+    totals = core.groupBy("region").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return core.join(lookup_side(totals), "region").select("class_key", "node", "root", n_links)
+
+
+def _block_links(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``LINKS`` of all pairs in a region that are not both central."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        names = {name: block[name][:1] for name in ("region", "is_central", "strip")}
+        rows = pa.ListArray.from_arrays([0, len(block)], block.select(_MEMBER).to_struct_array().combine_chunks())
+        return pa.table(names | {"members": rows, "directions": [_directions(block["embedding"]).tobytes()]})
+
+    def unpack(block: pa.StructScalar) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_struct_array(block["members"].values)
+        return rows, np.frombuffer(block["directions"].as_buffer()).reshape(len(rows), -1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other, is_same in zip(batch["one"], batch["other"], batch["is_same"].to_pylist()):
+                (rows, directions), (other_rows, other_directions) = unpack(one), unpack(other)
+                if is_same:
+                    links = _links_within(rows, directions, threshold)
+                else:
+                    left, right = _near_pairs(directions, other_directions, threshold)
+                    links = link_summary(pa.concat_tables([rows, other_rows]), left, right + len(rows))
+                yield from links.to_batches()
+
+    strips = members.withColumn("strip", F.pmod("class_key", "n_strips"))
+    blocks = materialize(strips.groupBy("region", "is_central", "strip").applyInArrow(pack, _BLOCK))
+    ones = blocks.where("not is_central").select(F.struct("*").alias("one"))
+    # This kind of join reads the stored blocks again for each task, where any other would shuffle copies of them.
+    others = blocks.select(F.struct("*").alias("other")).hint("shuffle_replicate_nl")
+    pairs = ones.join(others, F.expr("one.region = other.region and (other.is_central or one.strip <= other.strip)"))
+    pairs = pairs.withColumn("is_same", F.expr("not other.is_central and one.strip = other.strip"))
+    return pairs.mapInArrow(compare, LINKS)
+
+
+def _links_within(members: pa.Table, directions: np.ndarray, threshold: float) -> pa.Table:
+    left, right = _near_pairs(directions, directions, threshold)
+    return link_summary(members, left[left < right], right[left < right])
+
+
+def _near_pairs(ones: np.ndarray, others: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all linked pairs. Single precision rules out only what is beyond its greatest rounding error."""
+    slack = (ones.shape[1] + 2) * np.finfo(np.float32).eps
+    may_link = ones.astype(np.float32) @ others.astype(np.float32).T >= threshold - slack
+    rows, columns = np.flatnonzero(may_link.any(axis=1)), np.flatnonzero(may_link.any(axis=0))
+    left, right = np.nonzero(ones[rows] @ others[columns].T >= threshold)
+    return rows[left], columns[right]

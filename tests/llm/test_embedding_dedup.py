@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricelens.llm.embedding_dedup import PivotIndex, embedding_duplicates
+from pricelens.llm.embedding_dedup import embedding_duplicates
 from pricelens.llm.queries import near_duplicate_embeddings, read_table
 from tests.llm.corpus import components, unordered
 
@@ -39,13 +39,23 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     assert len(dropped) >= 950
 
 
+def test_no_link_is_lost_among_vectors_that_lean_in_one_direction(table):
+    chance = np.random.default_rng(3)
+    originals = at_cosine(unit(np.ones((20_000, 64))), math.sqrt(0.7), chance)
+    vectors = np.vstack([originals, at_cosine(originals[:5000], 0.9301, chance)])
+    found = embedding_duplicates(table([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS))
+    dropped = found.where("not kept").collect()
+    assert len(dropped) == 5000
+    assert unordered(dropped) == unordered((20_000 + n, 1, n, False) for n in range(5000))
+
+
 def test_in_a_large_cluster_every_link_is_counted_once(table):
     chance = np.random.default_rng(2)
     centres = unit(chance.normal(size=(200, 32)))
     core, rim = at_cosine(centres[[0] * 300], 0.995, chance), at_cosine(centres[[0] * 100], 0.975, chance)
     vectors = np.vstack([centres, core, core[:20], rim, centres[[1] * 50]])
     rows = [(1000 - n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
-    found = embedding_duplicates(table(rows, VECTORS), index=PivotIndex(list_size=40))
+    found = embedding_duplicates(table(rows, VECTORS), block_size=40)
     assert unordered(found.collect()) == all_pairs(rows)
 
 
