@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,11 +36,15 @@ class Message(NamedTuple):
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A rendering function, the control strings that only it may write, and optionally its inverse."""
+    """A rendering function, the control strings that only it may write, and optionally its inverse.
+
+    ``independent_turns`` promises that what a turn after the first adds to the output depends on no other turn.
+    """
 
     render: Callable[[Sequence[Message]], str]
     control_strings: tuple[str, ...]
     parse: Callable[[str], list[Message]] | None = None
+    independent_turns: bool = False
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -81,7 +85,7 @@ def _parse_brackets(formatted: str) -> list[Message]:
     ]
 
 
-BRACKETS = ChatTemplate(_render_brackets, _CONTROLS, _parse_brackets)
+BRACKETS = ChatTemplate(_render_brackets, _CONTROLS, _parse_brackets, independent_turns=True)
 
 
 def format_conversations(
@@ -97,8 +101,10 @@ def format_conversations(
     ``in_loss``. Positions count code points, and ends are exclusive. Where history is rewritten, a turn has no
     ``start`` and ``end``, and its text is located in the final output, as far as it is still there.
 
-    A conversation of more than ``part_turns`` turns goes on in further parts, numbered from 0. Each part is
-    rendered as a conversation of its own, so that one without end is still spread over many tasks.
+    If the template has ``independent_turns``, a conversation of more than ``part_turns`` turns is spread over many
+    tasks in parts, numbered from 0, whose texts join into the rendering of the whole. Positions count within a part.
+    Each cut moves back to before a user turn, if there is one within ``part_turns`` turns. Any other template may
+    look at all of a conversation, so it gets the whole in one task, as part 0.
 
     A null role or text counts as empty. Rows without a turn number come last, ties are ordered by role
     and text, and a repeated row is a repeated turn. Rows without ``conv_id`` are one conversation. Further columns
@@ -108,24 +114,27 @@ def format_conversations(
     def render(row: dict) -> dict:
         roles = [turn["role"] for turn in row["turns"]]
         messages = [Message(template.escape(turn["role"]), template.escape(turn["text"])) for turn in row["turns"]]
-        formatted, rewrites_history, spans = locate_turns(template.render, messages)
+        locate = _locate_later_turns if row["part"] else locate_turns
+        formatted, rewrites_history, spans = locate(template.render, messages)
         spans = [(role, *span, role in loss_roles) for role, span in zip(roles, spans)]
         return {"formatted": formatted, "rewrites_history": rewrites_history, "spans": spans}
 
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", *filled)
-    parts = (
-        _with_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn")), part_turns)
-        .groupBy("conversation.conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    rows = _with_parts(rows, part_turns) if template.independent_turns else _in_one_part(rows)
+    parts = rows.groupBy("conversation.conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return _per_row(parts, ["conv_id", "part"], render, _FORMATTED)
 
 
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("part", F.lit(0).cast("long"))
+
+
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Add ``part``. Only the turns of long conversations are numbered, by a sort that spans many tasks."""
     long = lookup_side(turns.groupBy("conversation").count().where(F.col("count") > part_turns))
-    whole = turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    whole = _in_one_part(turns.join(long, "conversation", "left_anti"))
     if long.isEmpty():
         return whole
     places = turns.join(long, "conversation", "left_semi").select(F.struct("conversation", "turn").alias("place"))
@@ -133,8 +142,13 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     places = with_salt(places, "place", "salt").select(F.struct("place.*", "salt").alias("place"))
     numbered = with_row_numbers(places, "place", "number").select("place.*", "number")
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
-    part = F.floor((F.col("number") - F.col("first")) / part_turns)
-    return whole.union(skew_join(numbered, firsts, ["conversation"]).select("conversation", "turn", part))
+    index, stretch = F.col("number") - F.col("first"), F.col("stretch")
+    # A full stretch ends with the turn before which a cut is due. Its last user turn begins the next part.
+    stretches = skew_join(numbered, firsts, ["conversation"]).withColumn("stretch", F.ceil(index / part_turns))
+    in_stretch, due = Window.partitionBy("conversation", "stretch"), stretch * part_turns
+    cut = F.coalesce(F.max(F.when(F.col("turn.role") == "user", index)).over(in_stretch), due)
+    part = F.when((F.max(index).over(in_stretch) == due) & (index >= cut), stretch).otherwise(stretch - 1)
+    return whole.union(stretches.select("conversation", "turn", part))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
@@ -165,6 +179,14 @@ def locate_turns(render: Callable[[Sequence[Message]], str], messages: list[Mess
     return output, False, spans
 
 
+def _locate_later_turns(render: Callable, messages: list[Message]) -> tuple[str, bool, list[tuple]]:
+    """Like :func:`locate_turns`, for what independent turns add to earlier ones, for which any turn can stand in."""
+    output, rewrites_history, ((_, skipped, _, _), *spans) = locate_turns(render, [messages[0], *messages])
+    if rewrites_history:
+        raise ValueError("a template that rewrites history does not have independent turns")
+    return output[skipped:], False, [tuple(max(position - skipped, 0) for position in span) for span in spans]
+
+
 def _text_span(render: Callable, messages: list[Message], turn: int, output: str) -> tuple[int, int]:
     """Where a turn's text stands in the output: between what two renderings with other texts have in common."""
     probes = (Message(messages[turn].role, text) for text in "01")

@@ -71,6 +71,28 @@ def test_an_endless_conversation_is_formatted_in_parts(table, conv_id, step):
     assert "".join(part.loss_text for part in parts) == "".join(text for *_, text in rows)
 
 
+def long_conversation(n_exchanges):
+    roles = ["system", *["user", "assistant"] * n_exchanges]
+    return [Message(role, f"hm</think>{number}") for number, role in enumerate(roles)]
+
+
+@pytest.mark.parametrize("n_exchanges", [256, 600])
+def test_parts_begin_with_a_question_and_join_into_one_rendering(table, n_exchanges):
+    messages = long_conversation(n_exchanges)
+    parts = sorted(format_conversations(table([(1, n, *turn) for n, turn in enumerate(messages)], TURNS)).collect())
+    assert {part.spans[0].role for part in parts[1:]} == {"user"}
+    assert "".join(part.formatted for part in parts) == BRACKETS.render(messages)
+    located = [(span.role, part.formatted[span.text_start : span.text_end]) for part in parts for span in part.spans]
+    assert located == messages
+
+
+def test_a_template_that_looks_at_other_turns_gets_the_whole_conversation(table):
+    messages = long_conversation(300)
+    turns = table([(1, n, *turn) for n, turn in enumerate(messages)], TURNS)
+    (whole,) = format_conversations(turns, ChatTemplate(forgetful, ("<|",))).collect()
+    assert whole.rewrites_history and whole.formatted == forgetful(messages)
+
+
 def test_an_empty_table(table):
     assert read_back(format_conversations(table([], TURNS))).count() == 0
 
