@@ -25,24 +25,32 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs over an ASCII ``alphabet`` are secrets if ``window`` characters in a row have ``min_bits`` of entropy."""
+    """Runs over an ASCII ``alphabet`` are secrets if ``window`` characters in a row have ``min_bits`` of entropy.
+
+    Runs of more than ``longest`` characters, if that is given, are left to a class with a wider window.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    longest: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.alphabet and self.alphabet.isascii() and 1 < self.window < 256):
             raise ValueError("a character class has an ASCII alphabet and a window of 2 to 255 characters")
+        if self.longest is not None and self.longest < self.window:
+            raise ValueError("the longest run must have room for a window")
 
     @property
     def pattern(self) -> str:
-        """The pattern of the runs that are long enough for a window."""
+        """The pattern of the whole runs that are long enough for a window, and not too long."""
         codes = sorted(map(ord, set(self.alphabet)))
         firsts, lasts = [code for code in codes if code - 1 not in codes], [c for c in codes if c + 1 not in codes]
         ranges = "".join(rf"\x{first:02x}-\x{last:02x}" for first, last in zip(firsts, lasts))
-        return f"[{ranges}]{{{self.window},}}"
+        if self.longest is None:
+            return f"[{ranges}]{{{self.window},}}"
+        return f"(?<![{ranges}])[{ranges}]{{{self.window},{self.longest}}}+(?![{ranges}])"
 
 
 KNOWN_FORMS = (
@@ -56,16 +64,19 @@ KNOWN_FORMS = (
     KnownForm("hex", r"[0-9a-f]{32,}"),
 )
 
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+
 # Each threshold lies about three standard deviations below the mean entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=24, min_bits=2.95),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, window=20, min_bits=3.3),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_bits=3.8),
+    CharacterClass("entropy_base64", _BASE64, window=24, min_bits=3.8),
+    CharacterClass("entropy_base64_short", _BASE64, window=16, min_bits=3.3, longest=23),
 )
 
 # Strings that are varied but not secret. Each pattern must match a whole candidate.
 ALLOW_LIST = (
-    r"(?:[A-Z]?[a-z]{2,}+|[/_+-])++",  # words, identifiers and paths
+    r"(?:[A-Z]?[a-z]{2,}+|A[st]|By|I[dfns]|O[fnr]|To|Up|[/_+-])++",  # words, identifiers and paths
     r"[A-Z/_+-]+",  # the same in capitals
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
     r"[0-9]+",  # numbers

@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import base64
 import hashlib
 import math
 import random
@@ -69,6 +70,18 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(scan):
     assert all(scan(allowed, allow_list=()))
 
 
+def test_keys_of_16_to_23_characters_are_found_and_longer_ones_only_once(scan):
+    chance = random.Random(4)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=n)) for n in [16, 20, 23] * 100]
+    keys += [base64.b64encode(chance.randbytes(16)).decode() for _ in range(100)]
+    ordinary = ["internationalization", "getElementsByTagName", "usr/local/share/fonts", "A1" * 10]
+    longer = ["".join(chance.sample(string.ascii_letters + string.digits, 24))]
+    found = scan([f"Bearer {key} é" for key in keys + ordinary + longer])
+    is_found = [("entropy_base64_short", 7, 7 + len(key.rstrip("="))) in spans for key, spans in zip(keys, found)]
+    assert sum(is_found) >= 0.98 * len(keys)
+    assert found[len(keys) :] == [[]] * len(ordinary) + [[("entropy_base64", 7, 31)]]
+
+
 def test_a_very_long_text_full_of_secrets(scan):
     text = " é ".join(hashlib.sha1(str(number).encode()).hexdigest() for number in range(10_000))
     (spans,) = scan([text])
