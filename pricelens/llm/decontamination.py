@@ -29,11 +29,15 @@ class Overlap:
     Positions beyond the ends of a text count as differing. In a mask, ``#`` is a hashed position and ``-``
     an ignored one. Wherever two substitutions fall in 13 words, one of the default masks fits around
     them, so that the defaults miss no such overlap.
+
+    An item shorter than the window may differ in one word if it has ``shortest_tolerant`` words or more. One of
+    the default masks also fits around any one substitution in 10 words.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
+    shortest_tolerant: int = 10
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - set("#-") or not mask.startswith("#") for mask in self.masks):
@@ -56,18 +60,23 @@ class Overlap:
         """In how many ways the substitutions can fall after a window's first word."""
         return math.comb(self.window - 1, self.substitutions)
 
+    def needed(self, n_words: int) -> int:
+        """How many equal words make an overlap with an item of this length."""
+        if n_words >= self.window:
+            return self.window - self.substitutions
+        return n_words - 1 if self.substitutions and n_words >= self.shortest_tolerant else n_words
+
     def selections(self) -> list[tuple[int, ...]]:
         """Every choice of positions, counted from the first of them, whose equal words make an overlap."""
-        tolerant = {(0, *rest) for rest in combinations(range(1, self.window), self.window - self.substitutions - 1)}
-        short_items = {tuple(range(n_words)) for n_words in range(self.shortest_mask, self.window)}
-        return sorted(tolerant | short_items)
+        lengths = range(self.shortest_mask, self.window + 1)
+        return sorted({(0, *rest) for n in lengths for rest in combinations(range(1, n), self.needed(n) - 1)})
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Say for every row (``doc_id``, ``text``) whether it overlaps a benchmark item (``item_id``, ``text``).
 
-    Words are runs of letters and digits, in lower case. An item shorter than the window must occur
-    whole and unchanged; one shorter than every mask is too short to be evidence. Null and empty texts
+    Words are runs of letters and digits, in lower case. By default, an item of 10 to 12 words may have one replaced,
+    one of 7 to 9 must occur unchanged, and one shorter than every mask is no evidence. Null and empty texts
     overlap nothing. Null ids and repeated rows are judged like any others, and further columns are ignored.
 
     Returns ``doc_id``, ``contaminated``, ``n_leaked_words`` (the document's words that equal an item's within
@@ -93,8 +102,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     A hit is compared with each distinct context that its seed has in the benchmark. A seed at the edge of a
     preamble has as many contexts as there are items. Hits of such crowded seeds are verified by hashing instead.
     """
-    n_words = F.col("n_words")
-    needed = F.when(n_words < overlap.window, n_words).otherwise(overlap.window - overlap.substitutions)
+    needed_by_length = F.lit([overlap.needed(n_words) for n_words in range(overlap.window + 1)])
+    needed = needed_by_length[F.least("n_words", F.lit(overlap.window))]
     items = materialize(
         _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), overlap)
         .groupBy("seed", needed.alias("needed"), _context(overlap).alias("item_context"))

@@ -55,6 +55,22 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(table, monkeypatc
     )
 
 
+@pytest.mark.usefixtures("either_verification")
+def test_items_of_10_to_12_words_tolerate_any_one_substitution(table):
+    items = {length: [f"q{length}x{at}" for at in range(length)] for length in range(7, 13)}
+    cases = [(length, replaced) for length in items for n in range(3) for replaced in combinations(range(length), n)]
+    documents, expected = [], []
+    for number, (length, replaced) in enumerate(cases):
+        words = ["other" if at in replaced else word for at, word in enumerate(items[length])]
+        documents.append((number, " ".join([*prose(number % 3, 1), *words, *prose(number % 2, 2)])))
+        is_leak = len(replaced) <= (1 if length >= 10 else 0)
+        expected.append((number, True, length - len(replaced), length) if is_leak else (number, False, 0, None))
+    benchmark = table([(length, " ".join(words)) for length, words in items.items()], ITEMS)
+    found = find_contamination(table(documents), benchmark).collect()
+    assert sum(row.contaminated for row in found) == len(items) + 10 + 11 + 12
+    assert unordered(found) == unordered(expected)
+
+
 def test_a_preamble_of_many_items_against_every_alignment(table):
     preamble = prose(16, "preamble")
     bodies = [[*prose(n % 3, -n), *preamble, *prose(12, n, n_distinct=9)] for n in range(1, 61)]
