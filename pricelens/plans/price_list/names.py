@@ -1,6 +1,6 @@
 """Display names for the price list, and reports on the names that clash."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import words
@@ -8,7 +8,15 @@ from pricelens.operators.counting import repeated_keys, with_group_size
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.similarity import similar_texts
 from pricelens.plans.price_list.updates import HEADERS
-from pricelens.sources.deliveries import QUARANTINE, csv_field, csv_records, land, landed_name, read_files, utf8_text
+from pricelens.sources.deliveries import (
+    QUARANTINE,
+    csv_field,
+    land,
+    landed_name,
+    numbered_records,
+    read_files,
+    utf8_text,
+)
 from pricelens.sources.scratch import materialize, output_folder, temporary_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.tables import Inputs, Tables
@@ -16,6 +24,8 @@ from pricelens.sources.tables import Inputs, Tables
 # What stands between a shared description and the SKU that tells it apart.
 NAME_SEPARATOR = " - "
 NAME_HEADER = "Modified Product Name"
+# A list is cut into parts only at multiples of this many records, so that a short one stays one file.
+_RECORDS_PER_RANGE = 10_000
 
 
 def _display_name() -> Column:
@@ -51,7 +61,8 @@ def price_file_naming(
     """Add display names to each price file by itself, and write all its other columns back as they were.
 
     The files are those in the folder ``files``, or else the bodies in ``price_files``. They need only the columns
-    DESCRIPTION and OEMSKU. Replaces ``named_files``, which has one CSV file for each, and ``naming_quarantine``.
+    DESCRIPTION and OEMSKU. Replaces ``named_files``, which has a folder for each, and ``naming_quarantine``. A long
+    list may come in several CSV files, each with the header, whose names sort in the order of its records.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     bodies = None if files else tables.read("price_files")
@@ -62,21 +73,19 @@ def price_file_naming(
 
     has_columns = F.array_contains("header", HEADERS["description"]) & F.array_contains("header", HEADERS["oemsku"])
     is_whole = F.array_size("fields") == F.array_size("header")
-    in_file = Window.partitionBy("file_id").orderBy("record_no")
-    namesakes = Window.partitionBy("file_id", "is_header", "is_whole", "description")
-    records = materialize(
-        csv_records(delivered, utf8_text)
-        .where(has_columns & (~F.col("is_header") | (F.col("record_no") == 1)))
+    parsed = materialize(
+        numbered_records(delivered, utf8_text)
+        .where(has_columns)
         .withColumns({name: cell(name) for name in ("description", "oemsku")} | {"is_whole": is_whole})
-        .withColumn("record_no", F.row_number().over(in_file).cast("bigint") - 1)
-        .withColumn("n_before", F.count("*").over(namesakes))
-        .withColumn("modified_name", F.when(F.col("is_header"), NAME_HEADER).otherwise(_display_name()))
-        .select("file_id", "file_name", "record_no", "record", "is_whole", "header", "fields", "modified_name")
     )
-
-    line = F.concat_ws(",", "record", csv_field(F.col("modified_name")))
-    lines = records.where("is_whole").repartition("file_id").sortWithinPartitions("file_id", "record_no")
-    lines.select("file_id", line).write.partitionBy("file_id").mode("overwrite").text(f"{output}/named_files")
+    is_header = F.col("record_no") == 0
+    namesakes = F.struct("file_id", is_header.alias("is_header"), "is_whole", "description")
+    records = materialize(
+        with_group_size(parsed.withColumn("namesakes", namesakes), "namesakes", "n_before")
+        .withColumn("modified_name", F.when(is_header, NAME_HEADER).otherwise(_display_name()))
+        .drop("namesakes", "n_before", "description", "oemsku")
+    )
+    _write_named_files(records.where("is_whole"), f"{output}/named_files")
 
     names = delivered.select("file_id", "file_name") if files else bodies.select("file_id", landed_name())
     unusable = names.join(records.where("record_no = 0"), "file_id", "left_anti")
@@ -89,6 +98,21 @@ def price_file_naming(
     return named.select("file_id", "record_no", header.alias("header"), cells.alias("cells"), "modified_name")
 
 
+def _write_named_files(records: DataFrame, path: str) -> None:
+    """Each task writes a range of the records. One that begins within a list repeats that list's header."""
+    line = F.concat_ws(",", "record", csv_field(F.col("modified_name")))
+    ranged = (
+        records.select("file_id", "record_no", "header_record", line.alias("line"))
+        .repartitionByRange("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RANGE))
+        .sortWithinPartitions("file_id", "record_no")
+        # The low 33 bits of this id count the rows of a task.
+        .withColumn("is_first", F.monotonically_increasing_id() % (1 << 33) == 0)
+    )
+    header = F.when(F.col("is_first") & (F.col("record_no") > 0), F.concat_ws(",", "header_record", F.lit(NAME_HEADER)))
+    lines = ranged.select("file_id", F.concat_ws("\n", header, "line"))
+    lines.write.partitionBy("file_id").mode("overwrite").text(path)
+
+
 def duplicate_name_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the names that several price-list rows bear, before and after renaming."""
     named = with_unique_names(Tables(spark, inputs).read("price_list").select("line_no", "oemsku", "description"))

@@ -104,13 +104,17 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+
+
 def csv_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
     """One row per record, with its ``record_no``, ``record`` text and ``fields``, and its file's ``header``.
 
     Empty lines are no records. The header is the first record; ``is_header`` marks it and its repeats.
     """
     about_file = [name for name in files.columns if name != "content"]
-    records = F.array_remove(F.regexp_extract_all(decode(F.col("content")), F.lit(_RECORD), 1), "")
+    records = _records(decode(F.col("content")))
     return (
         files.select(*about_file, records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
@@ -122,6 +126,33 @@ def csv_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFra
     )
 
 
+def numbered_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
+    """Like :func:`csv_records`, but the header is record 0 and its repeats are left out before numbering.
+
+    A file's task only splits it into records. They are dealt out to many tasks before their fields are read.
+    ``header_record`` is the text of the header.
+    """
+    about_file = [name for name in files.columns if name != "content"]
+
+    def without_quotes(record: Column) -> Column:
+        return F.replace(record, F.lit('"'))
+
+    def is_kept(record: Column, index: Column) -> Column:
+        may_repeat = (index > 0) & (without_quotes(record) == without_quotes(F.col("header_record")))
+        return F.when(may_repeat, _fields(record) != F.col("header")).otherwise(True)
+
+    kept = F.posexplode_outer(F.filter("records", is_kept)).alias("record_no", "record")
+    return (
+        files.select(*about_file, _records(decode(F.col("content"))).alias("records"))
+        .withColumn("header_record", F.get("records", 0))
+        .withColumn("header", _fields(F.col("header_record")))
+        .select(*about_file, "header_record", "header", kept)
+        .dropna(subset=["record"])
+        .repartition("file_id", "record_no")
+        .withColumns({"record_no": F.col("record_no").cast(NUMBER), "fields": _fields(F.col("record"))})
+    )
+
+
 @dataclass(frozen=True)
 class FileKind:
     """A kind of delivered file.

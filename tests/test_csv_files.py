@@ -20,7 +20,7 @@ AWKWARD = ['a,"b"\\', "two\r\nlines\n", "ends in\r", " 007 ", "N/A", "#1", "null
 def records(folder):
     """The one header of all files in a folder, and their other records."""
     headers, rows = set(), []
-    for path in Path(folder).glob("part-*"):
+    for path in sorted(Path(folder).glob("part-*")):
         with path.open(encoding="utf-8", newline="") as file:
             header, *others = csv.reader(file)
         headers.add(tuple(header))
@@ -118,3 +118,19 @@ def test_each_named_price_file_is_written_in_order_under_its_own_header(spark, b
         assert written == [[*row.cells, row.modified_name or ""] for row in rows]
     reasons = spark.read.parquet(f"{output}/naming_quarantine").groupBy("reason").count()
     assert dict(reasons.collect()) == {"missing_column": 5, "wrong_field_count": 1}
+
+
+def test_a_long_price_file_is_named_by_many_tasks_and_written_in_ordered_parts(spark, tmp_path, output):
+    inbox, session = tmp_path / "inbox", spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [[str(n), f"Disc {n}", f"Disc {n}"] if n % 3 else [str(n), "Pad", f"Pad - {n}"] for n in range(1, 40_000)]
+    lines = [f"{sku},{description}" for sku, description, _ in rows]
+    lines.insert(15_000, '"OEMSKU",DESCRIPTION')
+    inbox.mkdir()
+    (inbox / "prices.csv").write_text("\n".join(["OEMSKU,DESCRIPTION", *lines]))
+    named = price_file_naming(session, {}, output, files=str(inbox))
+    (folder,) = Path(output, "named_files").glob("file_id=*")
+    assert len(list(folder.glob("part-*"))) == 4
+    assert records(folder) == (["OEMSKU", "DESCRIPTION", "Modified Product Name"], rows)
+    assert len(named.inputFiles()) > 1
+    assert sorted(named.select("record_no", "modified_name").collect()) == [(int(sku), name) for sku, _, name in rows]
