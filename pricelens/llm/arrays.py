@@ -111,3 +111,14 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def list_values(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of a column of lists in a row, and the length of each list."""
     return np.asarray(pc.list_flatten(column)), np.asarray(pc.list_value_length(column).fill_null(0), np.int64)
+
+
+def padded_matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """A column of lists as a matrix, each cut or padded with zeros to ``width``, by default that of the longest."""
+    values, lengths = np.asarray(pc.list_flatten(column).fill_null(0)), np.asarray(pc.list_value_length(column))
+    width = lengths.max(initial=0) if width is None else width
+    if (lengths > width).any():
+        values = values[ranges(offsets_of(lengths)[:-1], np.minimum(lengths, width))]
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.counting import with_row_numbers
 from pricelens.operators.joins import hot_keys, is_hot
 from pricelens.sources.scratch import materialize
 
@@ -44,6 +45,12 @@ def with_salt(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.where(~is_hot([key], hot)).withColumn(name, no_salt).union(salted)
 
 
+def with_positions(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``position``, from 1 in the order of a column, by a sort over many tasks that also spreads a flood of ties."""
+    salted = with_salt(rows, order, "salt").withColumn(order, F.struct(order, "salt")).drop("salt")
+    return with_row_numbers(salted, order, "position").withColumn(order, F.col(order)[order])
+
+
 def lookup_side(rows: DataFrame, row_bytes: Column | int = ROW_BYTES) -> DataFrame:
     """Store the rows, and have a join broadcast them if they prove to be small. Larger ones are joined by a shuffle."""
     stored = materialize(rows)

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.decontamination import find_contamination
 from pricelens.llm.embedding_dedup import embedding_duplicates
+from pricelens.llm.importance import HashedNgrams, importance_draw
 from pricelens.llm.jaccard_join import jaccard_join
 from pricelens.llm.kneser_ney import score_documents, train_language_model
 from pricelens.llm.language_id import identify_languages, page_evidence, train_text_model
 from pricelens.llm.line_dedup import remove_repeated_lines
+from pricelens.llm.merkle import Manifest
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from pricelens.llm.sharding import kd_shards
 from pricelens.llm.tokenizing import read_tokenizer
+from pricelens.llm.top_k_search import build_block_index, quantized, top_k_search
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +119,25 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = train_text_model(documents)
     return identify_languages(evidence, model, ["doc_id", "page_id"], host_column="host", declared_column="declared")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find, for each vector whose id is divisible by 50, the five others with the highest integer inner product."""
+    vectors = quantized(read_table(spark, folder, "embeddings"), scale=256)
+    return top_k_search(build_block_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5, skip_own_id=True)
+
+
+def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check a copy of the documents against their binary Merkle tree by language, with a digest of each proof."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    checked = Manifest(documents, DOCUMENT_FIELDS, key="doc_id", group="lang").verify(copy)
+    proof_digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    doc_id = F.col("key").alias("doc_id")
+    return checked.select(doc_id, "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of the longer ones."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    draw = importance_draw(documents, benchmark, 10, HashedNgrams(1, 1, n_buckets=10_000), min_words=20, seed=2024)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
