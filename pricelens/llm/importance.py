@@ -34,7 +34,7 @@ _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\0", string.ascii_lo
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """A text's features: every run of ``shortest`` to ``longest`` words, joined by blanks, in a bucket by its CRC-32."""
+    """A text's features: every run of ``shortest`` to ``longest`` words, joined by blanks, bucketed by its CRC-32."""
 
     shortest: int = 1
     longest: int = 2
@@ -83,7 +83,7 @@ def bucket_counts(texts: DataFrame, features: HashedNgrams) -> np.ndarray:
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The logarithm of how much likelier each bucket is in the target than in the corpus, with one added to each count."""
+    """The logarithm of how much likelier each bucket is in the target than in the corpus, after add-one smoothing."""
     corpus_total, target_total = (float(counts.sum() + len(counts)) for counts in (corpus, target))
     ratios = (target + 1.0) * corpus_total / ((corpus + 1.0) * target_total)
     return np.floor(UNITS_PER_NAT * np.log(ratios)).astype(np.int64)
@@ -100,9 +100,9 @@ def importance_draw(
     """Draw ``percent`` in a hundred of the rows (``doc_id``, ``text``) that have ``min_words`` words, rounded down.
 
     Returns for every row ``doc_id``, ``n_words``, ``n_features``, ``weight`` (the sum of its features' gains towards
-    the ``text`` of the target), ``score`` (that with Gumbel noise from the seed and the id), ``rank`` (from 1 by falling
-    score; null if it is not drawn) and ``key``, by which :func:`drawn_documents` finds it. Taking the highest scores
-    is sampling without replacement, in proportion to the importance weights.
+    the ``text`` of the target), ``score`` (that with Gumbel noise from the seed and the id), ``rank`` (from 1 by
+    falling score; null if it is not drawn) and ``key``, by which :func:`drawn_documents` finds it. Taking the highest
+    scores is sampling without replacement, in proportion to the importance weights.
 
     Ties go to the smaller id. A null id has the noise of an empty one, and loses ties. Null and empty texts have
     no features and weigh 0, and texts of any length count whole. Repeated rows are counted and ranked one by one.
@@ -135,7 +135,8 @@ def _weighed(documents: DataFrame, features: HashedNgrams, gains: np.ndarray) ->
             buckets, owners, n_words = features.of(chunk["text"])
             n_features = np.bincount(owners, minlength=len(chunk))
             weights = np.bincount(owners, gains[buckets], len(chunk)).astype(np.int64)
-            yield pa.record_batch({"key": chunk["key"], "n_words": n_words, "n_features": n_features, "weight": weights})
+            found = {"n_words": n_words, "n_features": n_features, "weight": weights}
+            yield pa.record_batch({"key": chunk["key"]} | found)
 
     keyed = documents.select(document_key().alias("key"), "text")
     return keyed.mapInArrow(weigh, f"key {dict(keyed.dtypes)['key']}, n_words long, n_features long, weight long")

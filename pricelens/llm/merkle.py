@@ -88,7 +88,8 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
         joined = joined.join(shifted, _NODE, "left")
         before.append(F.when(slot + offset >= fan_out, F.col(f"sibling_{offset}")))
         after.append(F.when(slot + offset < fan_out, F.col(f"sibling_{offset}")))
-    return joined.select(*nodes.columns, F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after"))
+    sides = F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after")
+    return joined.select(*nodes.columns, *sides)
 
 
 def _handed_down(levels: Sequence[DataFrame], span: int) -> DataFrame:

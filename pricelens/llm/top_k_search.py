@@ -60,7 +60,8 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
     segment, n_segments = F.lit(None).cast("long"), 0
     for bits, n_rows in sorted(rows.groupBy("width_bits").count().collect()):
         n_weights = n_rows << bits
-        n_parts = min(max(math.ceil(n_weights / segment_weights), min(cores, n_weights // _MIN_SEGMENT_WEIGHTS)), n_rows)
+        for_cores = min(cores, n_weights // _MIN_SEGMENT_WEIGHTS)
+        n_parts = min(max(math.ceil(n_weights / segment_weights), for_cores), n_rows)
         dealt = n_segments + F.pmod(F.xxhash64("vec_id", "salt"), F.lit(n_parts))
         segment, n_segments = F.when(F.col("width_bits") == bits, dealt).otherwise(segment), n_segments + n_parts
 
@@ -236,7 +237,9 @@ def _score_blocks(queries: np.ndarray, forward: np.ndarray, query: np.ndarray, b
     return query, block, scores
 
 
-def _merge(best_ids: np.ndarray, best_scores: np.ndarray, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+def _merge(
+    best_ids: np.ndarray, best_scores: np.ndarray, query: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> None:
     """Enter some results into the sorted lists of their queries."""
     k, (changed, n_new) = best_ids.shape[1], np.unique(query, return_counts=True)
     ids, scores = np.append(best_ids[changed], ids), np.append(best_scores[changed], scores)

@@ -31,7 +31,8 @@ def brute_force(rows, targets, percent, features, min_words, seed):
     source = Counter(bucket for _, text in rows for bucket in buckets_of(text, features))
     target = Counter(bucket for text in targets for bucket in buckets_of(text, features))
     totals = source.total() + features.n_buckets, target.total() + features.n_buckets
-    gains = {b: math.floor(1000 * math.log((target[b] + 1) * totals[0] / ((source[b] + 1) * totals[1]))) for b in source}
+    ratios = {bucket: (target[bucket] + 1) * totals[0] / ((n + 1) * totals[1]) for bucket, n in source.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     results, eligible = [], []
     for doc_id, text in rows:
         buckets = buckets_of(text, features)

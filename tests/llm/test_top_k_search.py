@@ -58,7 +58,8 @@ def test_ties_repeats_and_vectors_of_any_length(table, k, skip_own_id):
 
 def test_quantizing_rounds_down_and_leaves_out_unusable_vectors(table):
     rows = [(1, [0.5, -0.001, 0.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [])]
-    assert sorted(quantized(table(rows, "vec_id long, embedding array<float>")).collect()) == [(1, [128, -1, 0]), (6, [])]
+    found = quantized(table(rows, "vec_id long, embedding array<float>"))
+    assert sorted(found.collect()) == [(1, [128, -1, 0]), (6, [])]
 
 
 def test_an_empty_side_gives_no_rows(table):
