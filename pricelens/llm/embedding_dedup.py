@@ -1,8 +1,7 @@
-"""Near-duplicate vectors, found exactly by multiplying blocks of them.
+"""Near-duplicate vectors, found through a pivot-permutation index.
 
-In many dimensions pivots rule out few pairs for certain, and an index that rules out more loses links. So the
-vectors of a label are packed into blocks, and every two blocks are compared. The work grows with the square of a
-label's distinct vectors, but it spreads over any number of tasks, and no vector is copied on disk for each block.
+Each vector is described by its nearest :mod:`.pivots` in their order, and entered in the inverted lists of the first
+few. Two vectors that meet in a list and share enough of their pivots are candidates, and their cosine is verified.
 """
 
 import math
@@ -10,38 +9,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import list_values, offsets_of, ranges
-from pricelens.llm.frames import lookup_side
-from pricelens.llm.regions import LINKS, link_classes, link_summary, with_sample
+from pricelens.llm.arrays import as_lists, offsets_of
+from pricelens.llm.frames import lookup_join, lookup_side
+from pricelens.llm.pivots import MATRIX_CELLS, Pivots, directions
+from pricelens.llm.regions import LINKS, Sets, link_classes, link_summary, tiled, with_mark
 from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
-# A block of long vectors has fewer of them, so that it holds about this many numbers.
-_BLOCK_VALUES = 1 << 18
-_CENTRE_SAMPLE = 16
-_MEMBER = ["class_key", "node", "copies"]
-_BLOCK = (
-    "region long, is_central boolean, strip long, "
-    "members array<struct<class_key: long, node: long, copies: long>>, directions binary"
-)
+_MIN_PIVOTS = 64
+# The pivots are collected and broadcast, and hold at most this many numbers, or one vector.
+_MAX_PIVOT_VALUES = 1 << 23
+# The list of the vectors that are listed under no pivot.
+_NO_PIVOT = -1
+_ENTRY = ["region", "label", "class_key", "node", "copies", "embedding", "nearest", "marks"]
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.93, label: str | None = "label", block_size: int = 1000
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    label: str | None = "label",
+    *,
+    recall: float = 0.99,
+    list_size: int = 1000,
+    max_pivots: int = 16_384,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) with equal labels whose cosine is ``threshold`` or more.
 
-    Every such pair is linked, and no other. Cosines are judged in double precision.
     Returns for every row ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the lowest id
-    that it reaches by links) and ``kept`` (whether that is its own).
+    that it reaches by links) and ``kept`` (whether that is its own). Cosines are verified in double precision, so
+    no pair below the threshold is linked.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null or a
-    number that is not finite. Vectors of different lengths never link. Repeated rows link with each other, and
-    further columns are ignored. With ``label=None`` all rows are compared.
+    number that is not finite. Vectors of different lengths never link; those of any but the usual length are compared
+    with all their like. Repeated rows link with each other, an empty table gives no rows, and further columns are
+    ignored. With ``label=None`` all rows are compared.
+
+    Args:
+        recall: the share of the pairs right at the threshold that the index is made wide enough to find. Nearer
+            pairs are found more often. With 1, every pair is compared, at a cost that grows with their number.
+        list_size: a longer list is verified in tiles of this many entries; none is dropped.
+        max_pivots: the most vectors that are sampled as pivots. Every row is indexed.
     """
+    if not (0 < threshold <= 1 and 0 < recall <= 1 and min(list_size, max_pivots) >= 1):
+        raise ValueError("threshold and recall lie in (0, 1], and there must be room for an entry and a pivot")
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     can_link = F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & F.exists(vector, lambda value: value != 0)
@@ -54,8 +68,11 @@ def embedding_duplicates(
         .groupBy("class_key", "label", vector)
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    members = classes.withColumn("region", F.xxhash64("label", F.size(vector)))
-    linked = link_classes(classes.select("class_key", "node", "copies"), _links(members, threshold, block_size))
+    pivots = Pivots.fitted(_sample(classes, max_pivots), threshold, recall)
+    described = materialize(_described(classes, pivots, threshold))
+    lists = _in_tiles(_inverted_lists(described, pivots.n_lists), list_size)
+    links = _verified(lists, threshold, pivots.min_shared).unionByName(_core_links(described))
+    linked = link_classes(classes.select("class_key", "node", "copies"), links)
     return (
         skew_join(rows.select("vec_id", "class_key"), linked, ["class_key"], "left")
         .select(
@@ -67,93 +84,86 @@ def embedding_duplicates(
     )
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors at unit length as a matrix, cut or padded with zeros to ``width`` columns."""
-    values, lengths = list_values(vectors)
-    starts, width = offsets_of(lengths)[:-1], lengths.max(initial=0) if width is None else width
-    values = values.astype(np.float64) / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), lengths)
-    matrix = np.zeros((len(lengths), width))
-    matrix[np.arange(width) < lengths[:, None]] = values[ranges(starts, np.minimum(lengths, width))]
-    return matrix
+def _sample(classes: DataFrame, max_pivots: int) -> np.ndarray:
+    """Unit vectors of the usual length, so many that describing a vector costs about as much as its lists do."""
+    sizes = classes.groupBy(F.size("embedding").alias("width"), "label").count()
+    usual = sizes.groupBy("width").agg(F.max("count").alias("largest")).orderBy(F.desc("largest"), "width").first()
+    if usual is None:
+        return np.ones((1, 1))
+    n_pivots = max(min(usual.largest // 16, 12 * math.isqrt(usual.largest)), _MIN_PIVOTS)
+    n_pivots = min(n_pivots, max_pivots, max(_MAX_PIVOT_VALUES // usual.width, 1))
+    drawn = classes.where(F.size("embedding") == usual.width).select("class_key").orderBy("class_key").limit(n_pivots)
+    sample = classes.join(F.broadcast(drawn), "class_key").select("class_key", "embedding").toArrow()
+    return directions(sample.sort_by("class_key")["embedding"])
 
 
-def _links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The ``LINKS`` of all regions, each of which has the vectors of one label and length.
+def _described(classes: DataFrame, pivots: Pivots, threshold: float) -> DataFrame:
+    """Add each vector's ``nearest`` pivots, and its ``core`` within its label if it has one."""
+    shared = classes.sparkSession.sparkContext.broadcast(vars(pivots))
+    width, step = pivots.centres.shape[1], max(MATRIX_CELLS // max(*pivots.centres.shape), 1)
 
-    In a large region, the vectors within half the join angle of a cluster's centre are linked without comparing them.
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Pivots(**shared.value)
+        axes = index.axes()
+        for batch in batches:
+            for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
+                is_usual, cores = np.asarray(pc.list_value_length(part["embedding"])) == width, np.full(len(part), -1)
+                vectors = directions(part["embedding"].filter(is_usual))
+                nearest, cores[is_usual] = index.describe(vectors, axes, threshold)
+                nearest = as_lists(nearest.ravel().astype(np.int32), offsets_of(is_usual * nearest.shape[1]))
+                yield part.append_column("nearest", nearest).append_column("core", pa.array(cores))
+
+    described = classes.mapInArrow(describe, f"{classes.schema.toDDL()}, nearest array<int>, core long")
+    return described.withColumn("core", F.when(F.col("core") >= 0, F.xxhash64("label", "core")))
+
+
+def _inverted_lists(described: DataFrame, n_lists: int) -> DataFrame:
+    """An entry for each vector in the list (``region``) of each of its first pivots.
+
+    It is marked with its lower lists and its core, so a pair is verified in one list only, or in none if a core has it.
     """
-    cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-
-    def locate(vectors: pa.ChunkedArray, drawn: pa.ChunkedArray) -> dict:
-        sample = _directions(drawn)
-        is_near = (sample @ sample.T >= threshold) | np.eye(len(sample), dtype=bool)
-        centre = sample[is_near[is_near.sum(axis=1).argmax()]].sum(axis=0)
-        along_centre = _directions(vectors, len(centre)) @ centre
-        return {"is_central": along_centre > cosine_of_half_angle * np.linalg.norm(centre)}
-
-    def link(region: pa.Table) -> pa.Table:
-        return _links_within(region, _directions(region["embedding"]), threshold)
-
-    n_strips = F.ceil(F.greatest(F.count("*") / block_size, F.sum(F.size("embedding")) / _BLOCK_VALUES))
-    large = lookup_side(members.groupBy("region").agg(n_strips.alias("n_strips")).where("n_strips > 1"))
-    links = members.join(large, "region", "left_anti").groupBy("region", "label").applyInArrow(link, LINKS)
-    if large.isEmpty():
-        return links
-    located = with_sample(members.join(large, "region"), "embedding", _CENTRE_SAMPLE, locate, "is_central boolean")
-    located = materialize(located)
-    return links.unionByName(_core_links(located.where("is_central"))).unionByName(_block_links(located, threshold))
-
-
-def _core_links(core: DataFrame) -> DataFrame:
-    """The ``LINKS`` of members that are all linked within their region."""
-    totals = core.groupBy("region").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    n_links = (F.col("total") - F.col("copies")).alias("n_links")
-    return core.join(lookup_side(totals), "region").select("class_key", "node", "root", n_links)
+    listed = F.when(F.size("nearest") > 0, F.sort_array(F.slice("nearest", 1, n_lists))).otherwise(F.lit([_NO_PIVOT]))
+    return (
+        described.withColumn("listed", listed)
+        .select("*", F.posexplode("listed").alias("n_lower", "pivot"))
+        .withColumn("region", F.xxhash64("label", F.size("embedding"), "pivot"))
+        .withColumn("marks", F.slice("listed", 1, F.col("n_lower")).cast("array<long>"))
+        .withColumn("marks", with_mark(F.col("core"), F.isnotnull("core")))
+    )
 
 
-def _block_links(members: DataFrame, threshold: float) -> DataFrame:
-    """The ``LINKS`` of all pairs in a region that are not both central."""
+def _in_tiles(lists: DataFrame, list_size: int) -> DataFrame:
+    """The entries, with each long list cut into tiles. The members of its largest core never share a tile alone."""
+    largest_core = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))["core"].alias("largest_core")
+    sizes = lists.groupBy("region", "core").count().groupBy("region").agg(F.sum("count").alias("size"), largest_core)
+    long = lookup_side(sizes.where(F.col("size") > list_size))
+    if long.isEmpty():
+        return lists.select(*_ENTRY)
+    is_core = F.coalesce(F.col("core") == F.col("largest_core"), F.lit(False))
+    _, tiles = tiled(lists.join(long, "region").withColumn("is_core", is_core), F.lit(1), list_size)
+    return lists.join(long, "region", "left_anti").select(*_ENTRY).union(tiles.select(*_ENTRY))
 
-    def pack(block: pa.Table) -> pa.Table:
-        names = {name: block[name][:1] for name in ("region", "is_central", "strip")}
-        rows = pa.ListArray.from_arrays([0, len(block)], block.select(_MEMBER).to_struct_array().combine_chunks())
-        return pa.table(names | {"members": rows, "directions": [_directions(block["embedding"]).tobytes()]})
 
-    def unpack(block: pa.StructScalar) -> tuple[pa.Table, np.ndarray]:
-        rows = pa.Table.from_struct_array(block["members"].values)
-        return rows, np.frombuffer(block["directions"].as_buffer()).reshape(len(rows), -1)
+def _verified(lists: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+    """The ``LINKS`` of every list."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, other, is_same in zip(batch["one"], batch["other"], batch["is_same"].to_pylist()):
-                (rows, directions), (other_rows, other_directions) = unpack(one), unpack(other)
-                if is_same:
-                    links = _links_within(rows, directions, threshold)
-                else:
-                    left, right = _near_pairs(directions, other_directions, threshold)
-                    links = link_summary(pa.concat_tables([rows, other_rows]), left, right + len(rows))
-                yield from links.to_batches()
-
-    strips = members.withColumn("strip", F.pmod("class_key", "n_strips"))
-    blocks = materialize(strips.groupBy("region", "is_central", "strip").applyInArrow(pack, _BLOCK))
-    ones = blocks.where("not is_central").select(F.struct("*").alias("one"))
-    # This kind of join reads the stored blocks again for each task, where any other would shuffle copies of them.
-    others = blocks.select(F.struct("*").alias("other")).hint("shuffle_replicate_nl")
-    pairs = ones.join(others, F.expr("one.region = other.region and (other.is_central or one.strip <= other.strip)"))
-    pairs = pairs.withColumn("is_same", F.expr("not other.is_central and one.strip = other.strip"))
-    return pairs.mapInArrow(compare, LINKS)
-
-
-def _links_within(members: pa.Table, directions: np.ndarray, threshold: float) -> pa.Table:
-    left, right = _near_pairs(directions, directions, threshold)
-    return link_summary(members, left[left < right], right[left < right])
-
-
-def _near_pairs(ones: np.ndarray, others: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all linked pairs. Single precision rules out only what is beyond its greatest rounding error."""
-    slack = (ones.shape[1] + 2) * np.finfo(np.float32).eps
-    may_link = ones.astype(np.float32) @ others.astype(np.float32).T >= threshold - slack
-    rows, columns = np.flatnonzero(may_link.any(axis=1)), np.flatnonzero(may_link.any(axis=0))
-    left, right = np.nonzero(ones[rows] @ others[columns].T >= threshold)
-    return rows[left], columns[right]
+    def verify(entries: pa.Table) -> pa.Table:
+        nearest = Sets.of(entries["nearest"])
+        is_candidate = np.triu(nearest.overlaps() >= min(min_shared, nearest.sizes[0]), 1)
+        vectors = directions(entries["embedding"])
+        is_near = is_candidate & (vectors @ vectors.T >= threshold)
+        near = np.flatnonzero(is_near.any(axis=0) | is_near.any(axis=1))
+        if not len(near):
+            return link_summary(entries, near, near)
+        is_due_here = Sets.of(entries["marks"])[near].overlaps() == 0
+        return link_summary(entries, *near[np.argwhere(is_near[np.ix_(near, near)] & is_due_here)].T)
+
+    return lists.groupBy("region", "label").applyInArrow(verify, LINKS)
+
+
+def _core_links(described: DataFrame) -> DataFrame:
+    """The ``LINKS`` within the cores, whose members are all linked without being compared."""
+    members = described.select("class_key", "node", "copies", "core").dropna()
+    totals = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return lookup_join(members, totals, ["core"]).select("class_key", "node", "root", n_links).where("n_links > 0")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.counting import with_row_numbers
-from pricelens.operators.joins import hot_keys, is_hot
+from pricelens.operators.joins import hot_keys, is_hot, skew_join
 from pricelens.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -46,7 +46,7 @@ def with_salt(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def with_positions(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``position``, from 1 in the order of a column, by a sort over many tasks that also spreads a flood of ties."""
+    """Add ``position``, from 1 in the order of a column, by a sort over many tasks that spreads a flood of ties."""
     salted = with_salt(rows, order, "salt").withColumn(order, F.struct(order, "salt")).drop("salt")
     return with_row_numbers(salted, order, "position").withColumn(order, F.col(order)[order])
 
@@ -54,8 +54,19 @@ def with_positions(rows: DataFrame, order: str) -> DataFrame:
 def lookup_side(rows: DataFrame, row_bytes: Column | int = ROW_BYTES) -> DataFrame:
     """Store the rows, and have a join broadcast them if they prove to be small. Larger ones are joined by a shuffle."""
     stored = materialize(rows)
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_bytes: Column | int = ROW_BYTES) -> DataFrame:
+    """An inner join that broadcasts the lookup rows if they prove to be small, and else salts the hot keys."""
+    stored = materialize(lookup)
+    if _is_small(stored, row_bytes):
+        return rows.join(F.broadcast(stored), keys)
+    return skew_join(materialize(rows), stored, keys)
+
+
+def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -99,12 +99,18 @@ def settle_crowds(members: DataFrame, load: Column, region_size: int) -> tuple[D
 
     Returns the ``LINKS`` within the cores, and the members of the new regions.
     """
+    is_core = F.col("is_central") & (F.size("marks") <= _MAX_CORE_MARKS)
+    core, tiles = tiled(members.withColumn("is_core", is_core), load, region_size)
+    return _core_links(core), tiles
+
+
+def tiled(members: DataFrame, load: Column, region_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each region's core (``is_core``) with its ``root``, and tiles in which all other pairs meet once."""
     is_core, n_outer, n_inner = F.col("is_core"), F.col("n_outer_strips"), F.col("n_core_strips")
 
     def n_strips(is_counted: Column) -> Column:
         return F.ceil(2 * F.sum(F.when(is_counted, load).otherwise(0)) / region_size)
 
-    members = members.withColumn("is_core", F.col("is_central") & (F.size("marks") <= _MAX_CORE_MARKS))
     layout = members.groupBy("region").agg(
         n_strips(~is_core).alias("n_outer_strips"),
         n_strips(is_core).alias("n_core_strips"),
@@ -121,7 +127,7 @@ def settle_crowds(members: DataFrame, load: Column, region_size: int) -> tuple[D
         .withColumn("marks", with_mark(F.xxhash64("region", strip, F.lit("strip")), strip != other))
         .withColumn("region", F.xxhash64("region", F.least(strip, other), F.greatest(strip, other)))
     )
-    return _core_links(members.where(is_core)), tiles
+    return members.where(is_core), tiles
 
 
 def _core_links(core: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm.embedding_dedup import embedding_duplicates
+from pricelens.llm.pivots import Pivots
 from pricelens.llm.queries import near_duplicate_embeddings, read_table
 from tests.llm.corpus import components, unordered
 
@@ -39,23 +42,52 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     assert len(dropped) >= 950
 
 
-def test_no_link_is_lost_among_vectors_that_lean_in_one_direction(table):
+def leaning_vectors(n_originals, n_copies):
     chance = np.random.default_rng(3)
-    originals = at_cosine(unit(np.ones((20_000, 64))), math.sqrt(0.7), chance)
-    vectors = np.vstack([originals, at_cosine(originals[:5000], 0.9301, chance)])
-    found = embedding_duplicates(table([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS))
-    dropped = found.where("not kept").collect()
-    assert len(dropped) == 5000
-    assert unordered(dropped) == unordered((20_000 + n, 1, n, False) for n in range(5000))
+    originals = at_cosine(unit(np.ones((n_originals, 64))), math.sqrt(0.7), chance)
+    return np.vstack([originals, at_cosine(originals[:n_copies], 0.9301, chance)])
 
 
-def test_in_a_large_cluster_every_link_is_counted_once(table):
+def as_table(spark, vectors):
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": list(vectors.astype(np.float32))}
+    return spark.createDataFrame(pa.table(columns)).withColumn("label", F.lit(0))
+
+
+def test_recall_against_brute_force_among_vectors_that_lean_in_one_direction(spark):
+    vectors = leaning_vectors(20_000, 5000)
+    found = embedding_duplicates(as_table(spark, vectors)).where("vec_id % 20 = 0")
+    n_found = np.array([row.n_links for row in sorted(found.collect())])
+    n_true = np.array([(vectors @ query >= 0.93).sum() - 1 for query in vectors[::20]])
+    assert (n_found <= n_true).all() and n_found.sum() >= 0.96 * n_true.sum()
+
+
+def test_the_index_widens_with_the_number_of_pivots():
+    vectors, widths = leaning_vectors(12_000, 2000), []
+    for n_pivots in (100, 8000):
+        pivots = Pivots.fitted(vectors[2000 : 2000 + n_pivots], 0.93, recall=0.99)
+        ones, others = (pivots.describe(side, pivots.axes(), 0.93)[0] for side in (vectors[:2000], vectors[-2000:]))
+        n_found = sum(
+            bool({*one[: pivots.n_lists]} & {*other[: pivots.n_lists]}) and len({*one} & {*other}) >= pivots.min_shared
+            for one, other in zip(ones, others)
+        )
+        widths.append(pivots.n_lists)
+        assert n_found >= 0.96 * 2000
+    assert widths[0] < widths[1]
+
+
+def test_with_full_recall_no_link_is_lost(spark):
+    dropped = embedding_duplicates(as_table(spark, leaning_vectors(20_000, 5000)), recall=1, list_size=3000)
+    assert unordered(dropped.where("not kept").collect()) == unordered((20_000 + n, 1, n, False) for n in range(5000))
+
+
+@pytest.mark.parametrize("recall", [0.99, 1])
+def test_in_a_large_cluster_every_link_is_counted_once(table, recall):
     chance = np.random.default_rng(2)
     centres = unit(chance.normal(size=(200, 32)))
     core, rim = at_cosine(centres[[0] * 300], 0.995, chance), at_cosine(centres[[0] * 100], 0.975, chance)
     vectors = np.vstack([centres, core, core[:20], rim, centres[[1] * 50]])
     rows = [(1000 - n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
-    found = embedding_duplicates(table(rows, VECTORS), block_size=40)
+    found = embedding_duplicates(table(rows, VECTORS), recall=recall, list_size=40)
     assert unordered(found.collect()) == all_pairs(rows)
 
 
@@ -72,9 +104,10 @@ def test_odd_rows(table):
     alone += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0], 2), (33, [1.0, 2.0, 0.0], 1)]
     alone += [(None, [1.0, 2.0], 1)]
     linked = [(1, [1.0, 2.0], 1), (1, [1.0, 2.0], 1), (2, [1e30, 2e30], 1), (3, [1e-30, 2.1e-30], 1)]
-    assert unordered(embedding_duplicates(table(alone + linked, VECTORS)).collect()) == unordered(
-        [(n, 0, n, True) for n, *_ in alone] + [(n, 3, 1, n == 1) for n, *_ in linked]
-    )
+    long = [(40, [0.0] * 50_000 + [1.0, 2.0], 1), (41, [0.0] * 50_000 + [1.0, 2.1], 1)]
+    expected = [(n, 0, n, True) for n, *_ in alone] + [(n, 3, 1, n == 1) for n, *_ in linked]
+    expected += [(40, 1, 40, True), (41, 1, 40, False)]
+    assert unordered(embedding_duplicates(table(alone + linked + long, VECTORS)).collect()) == unordered(expected)
 
 
 def test_an_empty_table(table):
