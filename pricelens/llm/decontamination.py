@@ -5,14 +5,17 @@ a fixed mask ignores some positions.
 """
 
 import json
+import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.frames import ROW_BYTES, document_key, lookup_side, without_documents
+from pricelens.llm.frames import ROW_BYTES, document_key, lookup_join, lookup_side, without_documents
 from pricelens.operators.joins import skew_join
 from pricelens.sources.scratch import materialize
 
@@ -20,6 +23,12 @@ from pricelens.sources.scratch import materialize
 _BITMAP_WORDS = 1 << 22
 # Comparing a hit with one context costs about as much as hashing so many selections of a window.
 _SELECTIONS_PER_COMPARISON = 8
+# The scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+_LETTERS = r"\p{L}\p{M}\p{N}"
 
 
 @dataclass(frozen=True)
@@ -30,30 +39,28 @@ class Overlap:
     an ignored one. Wherever two substitutions fall in 13 words, one of the default masks fits around
     them, so that the defaults miss no such overlap.
 
-    An item shorter than the window may differ in one word if it has ``shortest_tolerant`` words or more. One of
-    the default masks also fits around any one substitution in 10 words.
+    An item shorter than the window must occur whole, and may differ in the same share of its words: by default in
+    one of 7 to 12. Every such length has masks that miss nothing. An item of fewer than ``shortest_item`` words, such
+    as "Yes", is no evidence of a leak.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
-    shortest_tolerant: int = 10
+    shortest_item: int = 3
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - set("#-") or not mask.startswith("#") for mask in self.masks):
             raise ValueError("a mask begins with # and consists of # and -")
         if max(map(len, self.masks)) > self.window or not 0 <= self.substitutions < self.window:
             raise ValueError("masks and substitutions must fit into the window")
+        if not 1 <= self.shortest_item <= self.window:
+            raise ValueError("the shortest item has a word, and fits into the window")
 
-    @property
-    def shortest_mask(self) -> int:
-        """The fewest words that give a seed."""
-        return min(map(len, self.masks))
-
-    @property
+    @cached_property
     def reach(self) -> int:
         """How far before a seed a window that contains it can begin."""
-        return self.window - self.shortest_mask
+        return max(n - len(mask) for n in range(self.shortest_item, self.window + 1) for mask in self.masks_for(n))
 
     @property
     def n_selections(self) -> int:
@@ -62,22 +69,36 @@ class Overlap:
 
     def needed(self, n_words: int) -> int:
         """How many equal words make an overlap with an item of this length."""
+        n_words = min(n_words, self.window)
+        return n_words - n_words * self.substitutions // self.window
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks of an item of this length. One of them fits around its substitutions, wherever they fall."""
         if n_words >= self.window:
-            return self.window - self.substitutions
-        return n_words - 1 if self.substitutions and n_words >= self.shortest_tolerant else n_words
+            return self.masks
+        n_replaced = n_words - self.needed(n_words)
+        masks = tuple(mask for mask in self.masks if len(mask) <= n_words)
+        starts = [(mask, at) for mask in masks for at in range(n_words - len(mask) + 1)]
+        placed = [{at + step for step in _hashed_steps(mask)} for mask, at in starts]
+        if all(any(map(set(replaced).isdisjoint, placed)) for replaced in combinations(range(n_words), n_replaced)):
+            return masks
+        if n_replaced == 1 and (third := n_words // 3):
+            return "#" * (n_words - third), "#" * third + "-" * (n_words - 2 * third) + "#" * third
+        return ("#" * (n_words // (n_replaced + 1)),)
 
     def selections(self) -> list[tuple[int, ...]]:
         """Every choice of positions, counted from the first of them, whose equal words make an overlap."""
-        lengths = range(self.shortest_mask, self.window + 1)
+        lengths = range(self.shortest_item, self.window + 1)
         return sorted({(0, *rest) for n in lengths for rest in combinations(range(1, n), self.needed(n) - 1)})
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Say for every row (``doc_id``, ``text``) whether it overlaps a benchmark item (``item_id``, ``text``).
 
-    Words are runs of letters and digits, in lower case. By default, an item of 10 to 12 words may have one replaced,
-    one of 7 to 9 must occur unchanged, and one shorter than every mask is no evidence. Null and empty texts
-    overlap nothing. Null ids and repeated rows are judged like any others, and further columns are ignored.
+    Words are runs of letters and digits, in lower case; in scripts without spaces, each character is one. Items that
+    are too short to be evidence are counted in a warning, and listed by :func:`unsearched_items`. Null and empty texts
+    overlap nothing, and texts of any length are searched whole. Null ids and repeated rows are judged like any others,
+    and further columns are ignored. With an empty benchmark every row is clean, and an empty corpus gives no rows.
 
     Returns ``doc_id``, ``contaminated``, ``n_leaked_words`` (the document's words that equal an item's within
     verified windows) and ``first_item``, the lowest id of an overlapped item, which is null if none has an id.
@@ -96,6 +117,38 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return without_documents(documents, _leaks(documents, benchmark, overlap).select("key"))
 
 
+def unsearched_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The rows of the benchmark that have too few words to be searched for, or no text."""
+    return benchmark.where(_n_words() < overlap.shortest_item)
+
+
+def _words() -> Column:
+    patterns = f"[{_LETTERS}]+", f"[{_LETTERS}&&[^{_UNSPACED}]]+|[{_LETTERS}]"
+    plain, mixed = (F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0) for pattern in patterns)
+    # The plain pattern is cheaper, and finds the same words in ASCII.
+    return F.when(F.octet_length("text") > F.length("text"), mixed).otherwise(plain)
+
+
+def _n_words() -> Column:
+    return F.coalesce(F.array_size(_words()), F.lit(0))
+
+
+def _hashed_steps(mask: str) -> list[int]:
+    return [step for step, sign in enumerate(mask) if sign == "#"]
+
+
+def _masks_in_use(benchmark: DataFrame, overlap: Overlap) -> dict[str, list[int]]:
+    """The masks that some item needs, each with the lengths of those items. The window stands for all longer ones."""
+    lengths = dict(benchmark.groupBy(F.least(_n_words(), F.lit(overlap.window))).count().collect())
+    if n_unsearched := sum(lengths.pop(n_words, 0) for n_words in range(overlap.shortest_item)):
+        logging.getLogger(__name__).warning("%d benchmark items are too short to be searched for", n_unsearched)
+    masks = {}
+    for n_words in sorted(lengths) or [overlap.window]:
+        for mask in overlap.masks_for(n_words):
+            masks.setdefault(mask, []).append(n_words)
+    return masks
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The contaminated documents.
 
@@ -104,12 +157,13 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     """
     needed_by_length = F.lit([overlap.needed(n_words) for n_words in range(overlap.window + 1)])
     needed = needed_by_length[F.least("n_words", F.lit(overlap.window))]
+    masks = _masks_in_use(benchmark, overlap)
     items = materialize(
-        _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), overlap)
+        _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), overlap, masks)
         .groupBy("seed", needed.alias("needed"), _context(overlap).alias("item_context"))
         .agg(F.min("key").alias("item_id"))
     )
-    seeds = _seeds(documents.select(document_key().alias("key"), "text"), overlap)
+    seeds = _seeds(documents.select(document_key().alias("key"), "text"), overlap, dict.fromkeys(masks))
     hits = _likely_among(seeds, items).select("key", "position", "seed", _context(overlap).alias("context"))
 
     is_crowded = F.col("count") * _SELECTIONS_PER_COMPARISON > overlap.n_selections
@@ -141,18 +195,22 @@ def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per word position and mask. ``words`` are the text's word hashes between margins of nulls."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _seeds(texts: DataFrame, overlap: Overlap, masks: Mapping[str, list[int] | None]) -> DataFrame:
+    """One row per word position and mask, for texts of the lengths given with the mask, or else of any.
+
+    ``words`` are the text's word hashes between margins of nulls.
+    """
+    words, shortest = _words(), min(map(len, masks))
     before, after = (F.array_repeat(F.lit(None).cast("long"), n) for n in (overlap.reach, overlap.window))
     n_words, position = F.col("n_words"), F.col("position")
 
     def seed(number: int, mask: str) -> Column:
-        chosen = [F.col("words")[position + (overlap.reach + step)] for step, sign in enumerate(mask) if sign == "#"]
-        return F.when(position + len(mask) <= n_words, F.xxhash64(F.lit(number), *chosen))
+        chosen = [F.col("words")[position + (overlap.reach + step)] for step in _hashed_steps(mask)]
+        is_used = F.least(n_words, F.lit(overlap.window)).isin(masks[mask]) if masks[mask] else F.lit(True)
+        return F.when(is_used & (position + len(mask) <= n_words), F.xxhash64(F.lit(number), *chosen))
 
-    positions = F.when(n_words >= overlap.shortest_mask, F.sequence(F.lit(0), n_words - overlap.shortest_mask))
-    seeds = [seed(number, mask) for number, mask in enumerate(overlap.masks)]
+    positions = F.when(n_words >= shortest, F.sequence(F.lit(0), n_words - shortest))
+    seeds = [seed(number, mask) for number, mask in enumerate(masks)]
     return (
         texts.select("key", F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after).alias("words"))
         .withColumn("n_words", F.array_size("words") - overlap.reach - overlap.window)
@@ -177,7 +235,7 @@ def _compared(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
 
     verified = F.array_distinct(F.flatten(F.array_compact(F.transform("equal", if_within_a_window))))
     return (
-        hits.join(lookup_side(items, ROW_BYTES + 8 * F.size("item_context")), "seed")
+        lookup_join(hits, items, ["seed"], ROW_BYTES + 8 * F.size("item_context"))
         .withColumn("equal", F.array_compact(equal))
         .select("key", "item_id", (F.col("position") - overlap.reach).alias("start"), verified.alias("equal"))
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from pricelens.llm import decontamination, frames
-from pricelens.llm.decontamination import Overlap, decontaminate, find_contamination
+from pricelens.llm.decontamination import Overlap, decontaminate, find_contamination, unsearched_items
 from pricelens.llm.queries import benchmark_contamination, read_table
 from tests.llm.corpus import edited, prose, unordered
 
@@ -56,21 +56,28 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(table, monkeypatc
 
 
 @pytest.mark.usefixtures("either_verification")
-def test_items_of_10_to_12_words_tolerate_any_one_substitution(table):
-    items = {length: [f"q{length}x{at}" for at in range(length)] for length in range(7, 13)}
+def test_short_items_are_found_and_from_7_words_tolerate_any_one_substitution(table):
+    items = {length: [f"q{length}x{at}" for at in range(length)] for length in range(3, 13)}
     cases = [(length, replaced) for length in items for n in range(3) for replaced in combinations(range(length), n)]
     documents, expected = [], []
     for number, (length, replaced) in enumerate(cases):
         words = ["other" if at in replaced else word for at, word in enumerate(items[length])]
         documents.append((number, " ".join([*prose(number % 3, 1), *words, *prose(number % 2, 2)])))
-        is_leak = len(replaced) <= (1 if length >= 10 else 0)
+        is_leak = len(replaced) <= (1 if length >= 7 else 0)
         expected.append((number, True, length - len(replaced), length) if is_leak else (number, False, 0, None))
     benchmark = table([(length, " ".join(words)) for length, words in items.items()], ITEMS)
     found = find_contamination(table(documents), benchmark).collect()
-    assert sum(row.contaminated for row in found) == len(items) + 10 + 11 + 12
+    assert sum(row.contaminated for row in found) == len(items) + sum(range(7, 13))
     assert unordered(found) == unordered(expected)
 
 
+def test_short_questions_and_those_in_scripts_without_spaces_are_found(table):
+    items = table([(1, "Who wrote the novel Moby Dick?"), (2, "世界上最长的河流是哪一条河流它有多长？")], ITEMS)
+    texts = ["Quiz: who wrote the novel Moby-Dick, then?", "请问世界上最大的河流是哪一条河流它有多长呢", "世界上最高的山", "Moby Dick"]
+    found = find_contamination(table(list(enumerate(texts))), items).collect()
+    assert sorted(found) == [(0, True, 6, 1), (1, True, 17, 2), (2, False, 0, None), (3, False, 0, None)]
+
+
 def test_a_preamble_of_many_items_against_every_alignment(table):
     preamble = prose(16, "preamble")
     bodies = [[*prose(n % 3, -n), *preamble, *prose(12, n, n_distinct=9)] for n in range(1, 61)]
@@ -107,7 +114,8 @@ def test_odd_rows(table):
         (3, f"Tell me: {short}?"),
         (3, f"Tell me: {short}?"),
     ]
-    clean = [(None, "fine"), (3, "fine"), (4, None), (5, ""), (6, "too short"), (7, short.replace("today", "now"))]
+    clean = [(None, "fine"), (3, "fine"), (4, None), (5, ""), (6, "too short"), (7, short.replace("town today", "x"))]
+    assert sorted(row.item_id for row in unsearched_items(items).collect()) == [3, 4, 5]
     documents = table(leaking + clean)
     leaks = [(n, True, 8, None) if short in text else (n, True, 13, 1) for n, text in leaking]
     found = find_contamination(documents, items).collect()
