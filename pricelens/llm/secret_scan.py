@@ -2,7 +2,7 @@
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,30 +27,26 @@ class KnownForm:
 class CharacterClass:
     """Runs over an ASCII ``alphabet`` are secrets if ``window`` characters in a row have ``min_bits`` of entropy.
 
-    Runs of more than ``longest`` characters, if that is given, are left to a class with a wider window.
+    Every window slides over every run that has room for it. Of classes with one alphabet, the first that finds a run
+    reports it.
     """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
-    longest: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.alphabet and self.alphabet.isascii() and 1 < self.window < 256):
             raise ValueError("a character class has an ASCII alphabet and a window of 2 to 255 characters")
-        if self.longest is not None and self.longest < self.window:
-            raise ValueError("the longest run must have room for a window")
 
     @property
     def pattern(self) -> str:
-        """The pattern of the whole runs that are long enough for a window, and not too long."""
+        """The pattern of the whole runs that are long enough for a window."""
         codes = sorted(map(ord, set(self.alphabet)))
         firsts, lasts = [code for code in codes if code - 1 not in codes], [c for c in codes if c + 1 not in codes]
         ranges = "".join(rf"\x{first:02x}-\x{last:02x}" for first, last in zip(firsts, lasts))
-        if self.longest is None:
-            return f"[{ranges}]{{{self.window},}}"
-        return f"(?<![{ranges}])[{ranges}]{{{self.window},{self.longest}}}+(?![{ranges}])"
+        return f"[{ranges}]{{{self.window},}}"
 
 
 KNOWN_FORMS = (
@@ -71,13 +67,13 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=24, min_bits=2.95),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, window=20, min_bits=3.3),
     CharacterClass("entropy_base64", _BASE64, window=24, min_bits=3.8),
-    CharacterClass("entropy_base64_short", _BASE64, window=16, min_bits=3.3, longest=23),
+    CharacterClass("entropy_base64_short", _BASE64, window=16, min_bits=3.3),
 )
 
-# Strings that are varied but not secret. Each pattern must match a whole candidate.
+# Strings that are varied but not secret. Each pattern must match a whole candidate. No word has over 20 letters.
 ALLOW_LIST = (
-    r"(?:[A-Z]?[a-z]{2,}+|A[st]|By|I[dfns]|O[fnr]|To|Up|[/_+-])++",  # words, identifiers and paths
-    r"[A-Z/_+-]+",  # the same in capitals
+    r"(?:[A-Z]?[a-z]{2,20}+(?![a-z])|A[st]|By|I[dfns]|O[fnr]|To|Up|[/_+-])++",  # words, identifiers and paths
+    r"(?:[A-Z]{1,20}+(?![A-Z])|[/_+-])++",  # the same in capitals
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
     r"[0-9]+",  # numbers
     r"(?i).*(?:example|placeholder|abcdefgh|0123456789).*",  # samples from documentation, and alphabets
@@ -98,11 +94,13 @@ def scan_secrets(
     what entropy finds.
 
     A null or empty text has an empty list. Every row is scanned by itself where it is read, so repeated
-    rows and other columns pass through; a column named ``secrets`` is replaced.
+    rows and other columns pass through; a column named ``secrets`` is replaced. An empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
     found = [_form_spans(text, form, rule) for rule, form in enumerate(forms)]
-    found += [_entropy_spans(text, chars, rule, allow_list) for rule, chars in enumerate(classes, len(forms))]
+    for alphabet in dict.fromkeys(chars.alphabet for chars in classes):
+        rules = {rule: chars for rule, chars in enumerate(classes, len(forms)) if chars.alphabet == alphabet}
+        found.append(_entropy_spans(text, rules, allow_list))
     ordered = F.sort_array(F.concat(F.array().cast(_SPANS), *found))
     fields = ("kind", "start", "end", "entropy")
     return documents.withColumn(
@@ -159,11 +157,18 @@ def _form_spans(text: Column, form: KnownForm, rule: int) -> Column:
     return F.transform(matches, lambda match: _span(match, rule, form.kind, F.lit(None).cast("double")))
 
 
-def _entropy_spans(text: Column, chars: CharacterClass, rule: int, allow_list: Sequence[str]) -> Column:
+def _entropy_spans(text: Column, rules: Mapping[int, CharacterClass], allow_list: Sequence[str]) -> Column:
+    """The runs over the one alphabet of some classes, each under the first class for which it is varied enough."""
+
+    def judged(match: Column, rule: int, chars: CharacterClass) -> Column:
+        entropy = peak_entropy(match["value"], chars)
+        return let(entropy, lambda bits: F.when(bits >= chars.min_bits, _span(match, rule, chars.kind, bits)))
+
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-    candidates = F.filter(_matches(text, chars.pattern), lambda match: ~match["value"].rlike(f"^(?:{allowed})$"))
-    spans = F.transform(candidates, lambda match: _span(match, rule, chars.kind, peak_entropy(match["value"], chars)))
-    return F.filter(spans, lambda span: span["entropy"] >= chars.min_bits)
+    runs = _matches(text, min(rules.values(), key=lambda chars: chars.window).pattern)
+    candidates = F.filter(runs, lambda match: ~match["value"].rlike(f"^(?:{allowed})$"))
+    spans = F.transform(candidates, lambda match: F.coalesce(*(judged(match, *rule) for rule in rules.items())))
+    return F.filter(spans, lambda span: span.isNotNull())
 
 
 def _span(match: Column, rule: int, kind: str, entropy: Column) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm.queries import document_secrets
-from pricelens.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, scan_secrets
+from pricelens.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, scan_secrets
 
 FORMS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -35,6 +35,19 @@ def entropy(window):
     return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
 
 
+def all_spans(text):
+    spans, reported = known_spans(text), set()
+    for chars in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(chars.alphabet)}]{{{chars.window},}}", text or ""):
+            windows = (run[0][at : at + chars.window] for at in range(len(run[0]) - chars.window + 1))
+            is_allowed = any(re.fullmatch(pattern, run[0]) for pattern in ALLOW_LIST)
+            if not is_allowed and (chars.alphabet, run.start()) not in reported:
+                if any(entropy(window) >= chars.min_bits for window in windows):
+                    reported.add((chars.alphabet, run.start()))
+                    spans.append((chars.kind, *run.span()))
+    return sorted(spans, key=lambda span: span[1])
+
+
 @pytest.fixture
 def scan(table):
     def spans(texts, **options):
@@ -82,6 +95,21 @@ def test_keys_of_16_to_23_characters_are_found_and_longer_ones_only_once(scan):
     assert found[len(keys) :] == [[]] * len(ordinary) + [[("entropy_base64", 7, 31)]]
 
 
+def test_a_short_key_is_found_in_a_run_of_any_length(scan):
+    key = "q7Zr4KwP9mTb2VcL"
+    texts = ["x" * n + key for n in (0, 7, 8, 30, 50_000)]
+    found = scan(texts)
+    assert [[span[1:] for span in spans] for spans in found] == [[(0, len(text))] for text in texts]
+    assert found == list(map(all_spans, texts))
+
+
+def test_keys_of_letters_in_one_case_are_not_taken_for_words(scan):
+    chance = random.Random(5)
+    keys = ["".join(chance.choices(case, k=32)) for case in [string.ascii_lowercase, string.ascii_uppercase] * 100]
+    found = scan(keys)
+    assert found == list(map(all_spans, keys)) and sum(map(bool, found)) >= 0.95 * len(keys)
+
+
 def test_a_very_long_text_full_of_secrets(scan):
     text = " é ".join(hashlib.sha1(str(number).encode()).hexdigest() for number in range(10_000))
     (spans,) = scan([text])
@@ -103,5 +131,5 @@ def test_the_supplied_corpus(spark, corpus_folder, corpus):
         spans = [":".join(map(str, span)) for span in known_spans(text)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in FORMS]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
-        assert set(spans) <= set(found[doc_id].spans.split(","))
+        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in all_spans(text))
         assert bool(spans) == bool(found[doc_id].spans)
