@@ -20,7 +20,7 @@ _MAX_MAPPED_FILES = 8192
 
 
 class HashArrays:
-    """One file per shard. Of a 64-bit hash, some bits choose the shard, 15 choose a slot and 32 are stored.
+    """One file per shard, an empty one too. Of a 64-bit hash, some bits choose the shard, 15 a slot, and 32 are stored.
 
     A file holds where each slot begins, the sorted remainders, and for each of them the number of its row
     in a list of the distinct rows, which are few. An entry takes five or six bytes. In a shard of a million
@@ -54,17 +54,17 @@ class HashArrays:
         found, shards = np.zeros((self.n_values, len(hashes)), np.int64), self.shard_of(hashes)
         order = np.argsort(shards, kind="stable")
         for wanted in np.split(order, run_starts(shards[order]))[1:]:
-            if arrays := self._arrays(int(shards[wanted[0]])):
-                rows, _, slots, remainders, codes = arrays
+            rows, _, slots, remainders, codes = self._arrays(int(shards[wanted[0]]))
+            if len(remainders):
                 at, is_present = _search(hashes[wanted], slots, remainders)
                 found[:, wanted[is_present]] = rows[:, codes[at[is_present]]]
         return found
 
     def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows, as one array per value, and how many hashes have each."""
-        return (self._arrays(shard) or (np.zeros((self.n_values, 0), np.int64), np.zeros(0, np.int64)))[:2]
+        return self._arrays(shard)[:2]
 
-    def _arrays(self, shard: int) -> tuple[np.ndarray, ...] | None:
+    def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._mapped:
             if len(self._mapped) == _MAX_MAPPED_FILES:
                 self._mapped.popitem()
@@ -79,12 +79,11 @@ class HashArrays:
             raise FileNotFoundError(f"this worker cannot see {self.uri}")
         return Path(folder)
 
-    def _map(self, shard: int) -> tuple[np.ndarray, ...] | None:
+    def _map(self, shard: int) -> tuple[np.ndarray, ...]:
         path = self._local_folder() / f"shard={shard}"
-        if not path.exists():
-            return None
-        if path.is_dir():
-            (path,) = path.glob("part-*")
+        path = next(path.glob("part-*"), path)
+        if not path.is_file():
+            raise FileNotFoundError(f"shard {shard} of {self.uri} is missing")
         with pa.memory_map(str(path)) as file:
             content, position = file.read_buffer(), 0
 

@@ -137,7 +137,7 @@ def _per_shard(blocks: DataFrame, table: HashArrays, step: _Step) -> DataFrame:
     """
 
     def apply(group: pa.Table) -> pa.Table:
-        shard, files = group["shard"][0].as_py(), []
+        shard, files, sent = group["shard"][0].as_py(), [], []
 
         def store(hashes: np.ndarray, values: np.ndarray) -> None:
             if table.is_mounted:
@@ -145,10 +145,15 @@ def _per_shard(blocks: DataFrame, table: HashArrays, step: _Step) -> DataFrame:
             else:
                 files.append(pa.record_batch({"shard": [~shard], "block": [shard_content(hashes, values)]}))
 
-        sent = step(shard, group["block"], store)
+        if len(received := group["block"].drop_null()):
+            sent = step(shard, received, store)
+        else:
+            store(np.zeros(0, np.uint64), np.zeros((table.n_values, 0), np.int64))
         return pa.Table.from_batches(sent + files) if sent or files else group.slice(0, 0)
 
-    results = blocks.groupBy("shard").applyInArrow(apply, _BLOCKS)
+    # A shard that gets no block is written too, so that a missing file is never taken for an empty one.
+    every_shard = blocks.sparkSession.range(table.n_shards, numPartitions=1).toDF("shard")
+    results = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(apply, _BLOCKS)
     if table.is_mounted:
         return results
     results = materialize(results)

@@ -33,8 +33,8 @@ def test_chunks_hold_every_text_whole(texts):
 def stored(tmp_path):
     """A table that maps the hash of each number n below 100,000 to (n + 1, 7), and has one shard without a file."""
     table, numbers = HashArrays(tmp_path.as_uri(), 3, 2), np.argsort(mix(np.arange(100_000)))
-    for shard in (0, 1):
-        own = numbers[table.shard_of(mix(numbers)) == shard]
+    for shard in range(3):
+        own = numbers[(table.shard_of(mix(numbers)) == shard) & (shard < 2)]
         table.write(shard, mix(own), np.stack([own + 1, np.full(len(own), 7)]))
     return table
 
@@ -56,6 +56,11 @@ def test_a_table_in_a_store_that_is_not_mounted_is_mapped_from_a_copy(spark, sto
     assert_lookups(remote)
 
 
+def test_a_missing_shard_is_an_error(stored):
+    with pytest.raises(FileNotFoundError, match="shard 3"):
+        HashArrays(stored.uri, 4, 2).lookup(mix(np.arange(100)))
+
+
 def test_a_folder_that_a_worker_cannot_see_is_an_error(tmp_path):
     with pytest.raises(FileNotFoundError):
         HashArrays((tmp_path / "elsewhere").as_uri(), 1, 1).lookup(mix(np.arange(1)))
