@@ -19,6 +19,8 @@ from pricelens.llm.tokenizing import read_tokenizer
 from pricelens.sources.scratch import materialize
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Documents this much alike are near copies.
+SIMILARITY = 0.8
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
@@ -43,15 +45,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines that occurred before, recount ``n_chars``, and drop documents that lose every word.
+    """Remove runs of three lines that occurred before, recount ``n_chars``, and drop the stubs that this leaves.
+
+    A document that loses four fifths of its characters is a near copy, of which the next stage would see only the
+    edits, so it goes here.
 
     The lowest id keeps a passage, null ids coming last. Null and empty texts stay as they are, and rows that
     are equal in id and text take no lines from each other.
     """
     others = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).alias("others")
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others, F.length("text").alias("full_length")))
+    is_substantial = F.col("text").rlike(r"\S") & (F.length("text") > (1 - SIMILARITY) * F.col("full_length"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
+    return cleaned.where((F.col("n_removed_lines") == 0) | is_substantial).select(
         *(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     )
 
@@ -62,7 +68,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     The first has the lowest id, and of repeated rows one stays. Rows without an id or without words all stay.
     """
     _prefer_small_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=SIMILARITY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,8 +100,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    The session is left with the settings that it had.
+    """
+    docs, is_set = read_table(spark, sf_dir, "documents"), spark.conf.get(_ARROW_BATCH_BYTES, None) is not None
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        if not is_set:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
     return docs
