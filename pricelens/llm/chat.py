@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from pricelens.llm.frames import lookup_side, with_salt
 from pricelens.operators.counting import with_row_numbers
 from pricelens.operators.joins import skew_join
+from pricelens.sources.scratch import materialize
 
 _FORMATTED = (
     "formatted string, rewrites_history boolean, "
@@ -38,7 +39,8 @@ class Message(NamedTuple):
 class ChatTemplate:
     """A rendering function, the control strings that only it may write, and optionally its inverse.
 
-    ``independent_turns`` promises that what a turn after the first adds to the output depends on no other turn.
+    ``independent_turns`` promises that what a turn adds to the output depends only on the first turn, on the exchange
+    before it, and on whether its number is odd, as a check that roles alternate does.
     """
 
     render: Callable[[Sequence[Message]], str]
@@ -96,26 +98,26 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``) and locate every turn in the result.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``rewrites_history`` and ``spans``, which has for each turn its
+    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted``, ``rewrites_history`` and ``spans``, with each turn's
     ``role``, its ``start`` and ``end`` with the markers, ``text_start`` and ``text_end`` without them, and
     ``in_loss``. Positions count code points, and ends are exclusive. Where history is rewritten, a turn has no
     ``start`` and ``end``, and its text is located in the final output, as far as it is still there.
 
     If the template has ``independent_turns``, a conversation of more than ``part_turns`` turns is spread over many
     tasks in parts, numbered from 0, whose texts join into the rendering of the whole. Positions count within a part.
-    Each cut moves back to before a user turn, if there is one within ``part_turns`` turns. Any other template may
-    look at all of a conversation, so it gets the whole in one task, as part 0.
+    Each cut moves back to before a user turn, if there is one within ``part_turns`` turns, and a later part is
+    rendered after the real first turn and the exchange before it. If it rewrites those, it is flagged, and begins where
+    the outputs differ. Any other template may look at all of a conversation, so it gets the whole in one task.
 
     A null role or text counts as empty. Rows without a turn number come last, ties are ordered by role
     and text, and a repeated row is a repeated turn. Rows without ``conv_id`` are one conversation. Further columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
 
     def render(row: dict) -> dict:
-        roles = [turn["role"] for turn in row["turns"]]
+        roles = [turn["role"] for turn in row["turns"][row["n_before"] :]]
         messages = [Message(template.escape(turn["role"]), template.escape(turn["text"])) for turn in row["turns"]]
-        locate = _locate_later_turns if row["part"] else locate_turns
-        formatted, rewrites_history, spans = locate(template.render, messages)
+        formatted, rewrites_history, spans = _locate_added_turns(template.render, messages, row["n_before"])
         spans = [(role, *span, role in loss_roles) for role, span in zip(roles, spans)]
         return {"formatted": formatted, "rewrites_history": rewrites_history, "spans": spans}
 
@@ -123,16 +125,21 @@ def format_conversations(
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", *filled)
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
     rows = _with_parts(rows, part_turns) if template.independent_turns else _in_one_part(rows)
-    parts = rows.groupBy("conversation.conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return _per_row(parts, ["conv_id", "part"], render, _FORMATTED)
+    parts = rows.groupBy("conversation.conv_id", "part", "is_whole").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), F.count_if("is_before").alias("n_before")
+    )
+    return _per_row(parts, ["conv_id", "part", "is_whole"], render, _FORMATTED)
 
 
 def _in_one_part(turns: DataFrame) -> DataFrame:
-    return turns.withColumn("part", F.lit(0).cast("long"))
+    return turns.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True), "is_before": F.lit(False)})
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations are numbered, by a sort that spans many tasks."""
+    """Add ``part``, and to each later part copies of the turns that it is rendered after (``is_before``).
+
+    Only the turns of long conversations are numbered, by a sort that spans many tasks.
+    """
     long = lookup_side(turns.groupBy("conversation").count().where(F.col("count") > part_turns))
     whole = _in_one_part(turns.join(long, "conversation", "left_anti"))
     if long.isEmpty():
@@ -148,7 +155,15 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     in_stretch, due = Window.partitionBy("conversation", "stretch"), stretch * part_turns
     cut = F.coalesce(F.max(F.when(F.col("turn.role") == "user", index)).over(in_stretch), due)
     part = F.when((F.max(index).over(in_stretch) == due) & (index >= cut), stretch).otherwise(stretch - 1)
-    return whole.union(stretches.select("conversation", "turn", part))
+    placed = materialize(stretches.select("conversation", "turn", part.alias("part"), index.alias("index")))
+
+    # Two or three turns after the first, whichever leaves every turn's number odd or even as it was.
+    start = F.min("index")
+    before = F.array_prepend(F.sequence(F.greatest(start - 3 + start % 2, F.lit(0)), start - 1), 0)
+    wanted = placed.where("part > 0").groupBy("conversation", "part").agg(F.array_distinct(before).alias("index"))
+    history = wanted.withColumn("index", F.explode("index")).join(placed.drop("part"), ["conversation", "index"])
+    both = placed.withColumn("is_before", F.lit(False)).unionByName(history.withColumn("is_before", F.lit(True)))
+    return whole.unionByName(both.drop("index").withColumn("is_whole", F.lit(False)))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
@@ -179,12 +194,14 @@ def locate_turns(render: Callable[[Sequence[Message]], str], messages: list[Mess
     return output, False, spans
 
 
-def _locate_later_turns(render: Callable, messages: list[Message]) -> tuple[str, bool, list[tuple]]:
-    """Like :func:`locate_turns`, for what independent turns add to earlier ones, for which any turn can stand in."""
-    output, rewrites_history, ((_, skipped, _, _), *spans) = locate_turns(render, [messages[0], *messages])
-    if rewrites_history:
-        raise ValueError("a template that rewrites history does not have independent turns")
-    return output[skipped:], False, [tuple(max(position - skipped, 0) for position in span) for span in spans]
+def _locate_added_turns(render: Callable, messages: list[Message], n_before: int) -> tuple[str, bool, list[tuple]]:
+    """Like :func:`locate_turns`, for what the other messages add to the first ``n_before``."""
+    output, rewrites_history, spans = locate_turns(render, messages)
+    if n_before:
+        skipped = _common_prefix(render(messages[:n_before]), output)
+        spans = [tuple(at and max(at - skipped, 0) for at in span) for span in spans[n_before:]]
+        output = output[skipped:]
+    return output, rewrites_history, spans
 
 
 def _text_span(render: Callable, messages: list[Message], turn: int, output: str) -> tuple[int, int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.chat import format_conversations, read_back
 from pricelens.llm.decontamination import find_contamination
 from pricelens.llm.embedding_dedup import embedding_duplicates
 from pricelens.llm.importance import HashedNgrams, importance_draw
@@ -16,6 +17,8 @@ from pricelens.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from pricelens.llm.sharding import kd_shards
 from pricelens.llm.tokenizing import read_tokenizer
 from pricelens.llm.top_k_search import build_block_index, quantized, top_k_search
+from pricelens.operators.joins import skew_join
+from pricelens.sources.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
@@ -64,6 +67,32 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.93)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, read it back, and give digests of its turns and of the text under its loss mask.
+
+    A digest cannot be put together from parts, so the text of a conversation that was cut is joined again for it.
+    """
+
+    def digest(text: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", text.alias("text")))))
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(F.array_join(parts["text"], ""), 256))
+
+    is_whole = F.col("is_whole")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return (
+        read_back(format_conversations(turns))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            digest(F.col("loss_text")).alias("loss_sha256"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.bool_or("rewrites_history").alias("rewrites_history"),
+        )
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list every piece with a checksum of its ids."""
     tokenizer = read_tokenizer(TOKENIZER_FILE, tokenizer_folder)
@@ -75,7 +104,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | N
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put the documents into 24 shards of near equal bytes, by language, length and number of lines.
 
-    A document takes the bytes of its text and 8 for its id. Equal texts stay together as far as the balance allows.
+    A document takes the bytes of its text and 8 for its id. Equal texts stay together as far as the balance allows,
+    and so all count under the first of their languages.
     """
     text = F.coalesce("text", F.lit(""))
     described = read_table(spark, folder, "documents").select(
@@ -85,6 +115,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.size(F.split(text, "\n")).alias("n_lines"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
+    described = materialize(described)
+    languages = described.groupBy("text_crc32").agg(F.min("lang").alias("lang"))
+    described = materialize(skew_join(described.drop("lang"), languages, ["text_crc32"]))
     shards = kd_shards(described, ["lang", F.log("size"), F.log("n_lines")], "size", n_shards=24, group="text_crc32")
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown_shard)

@@ -1,11 +1,14 @@
 """All chat turns here are made up for the tests."""
 
 from itertools import groupby
+from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricelens.llm import queries
 from pricelens.llm.chat import BRACKETS, ChatTemplate, Message, format_conversations, locate_turns, read_back
 from pricelens.llm.queries import read_table
 
@@ -86,6 +89,43 @@ def test_parts_begin_with_a_question_and_join_into_one_rendering(table, n_exchan
     assert located == messages
 
 
+def alternating(messages):
+    """A template that insists on alternating roles, and repeats the system turn in every answer."""
+    system = messages[0].text if messages[0].role == "system" else ""
+    turns = messages[bool(system) :]
+    assert all((role == "user") == (number % 2 == 0) for number, (role, _) in enumerate(turns))
+    return "".join(f"<|{role}|>{text}{system * (role == 'assistant')}" for role, text in messages)
+
+
+def test_later_parts_are_rendered_after_the_real_history(table):
+    conversations = {1: long_conversation(257), 2: long_conversation(257)[1:]}
+    rows = [(conv_id, n, *turn) for conv_id, messages in conversations.items() for n, turn in enumerate(messages)]
+    template = ChatTemplate(alternating, ("<|",), independent_turns=True)
+    found = sorted(format_conversations(table(rows, TURNS), template).collect())
+    assert [row[:2] for row in found] == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    for first, second in (found[:2], found[2:]):
+        whole, _, spans = locate_turns(alternating, conversations[first.conv_id])
+        later = [tuple(at + len(first.formatted) for at in span[1:5]) for span in second.spans]
+        assert first.formatted + second.formatted == whole and [span[1:5] for span in first.spans] + later == spans
+
+
+def test_a_rewrite_across_a_cut_is_flagged(table):
+    rows = [(1, n, "user", "hm</think>" * (n == 3) + str(n)) for n in range(6)]
+    template = ChatTemplate(forgetful, ("<|",), independent_turns=True)
+    parts = format_conversations(table(rows, TURNS), template, part_turns=4).select("part", "rewrites_history")
+    assert sorted(parts.collect()) == [(0, False), (1, True)]
+
+
+def test_the_digests_equal_their_sql(spark, table, corpus_folder):
+    long = table([(-1, n, *turn) for n, turn in enumerate(long_conversation(300))], TURNS)
+    supplied = read_table(spark, corpus_folder, "conversations")
+    turns = supplied.union(long.select(supplied.columns))
+    with duckdb.connect() as database:
+        database.register("conversations", turns.toArrow())
+        expected = database.sql(Path(queries.__file__).with_name("conversation_digests.sql").read_text()).fetchall()
+    assert sorted(row[:5] for row in queries.conversation_digests(turns).collect()) == sorted(expected)
+
+
 def test_a_template_that_looks_at_other_turns_gets_the_whole_conversation(table):
     messages = long_conversation(300)
     turns = table([(1, n, *turn) for n, turn in enumerate(messages)], TURNS)

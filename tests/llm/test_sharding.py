@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,3 +88,28 @@ def test_the_supplied_corpus(spark, corpus_folder, corpus):
     sizes = {shard: sum(row.size for row in rows) for shard, rows in by_shard(found).items()}
     even = dict.fromkeys(range(24), sum(sizes.values()) / 24)
     assert sizes == pytest.approx(even, abs=max(row.size for row in found))
+
+
+def plain_tree(rows, n_shards, first=0):
+    """The shard of each id, from rows of (id, x, y, source, size) whose coordinates all differ."""
+    if n_shards == 1:
+        return {row[0]: first for row in rows}
+    axis = max((1, 2), key=lambda at: max(row[at] for row in rows) - min(row[at] for row in rows))
+    rows, n_left = sorted(rows, key=lambda row: row[axis]), n_shards // 2
+    sums = [0, *accumulate(row[4] for row in rows)]
+    cut = min(range(len(sums)), key=lambda at: abs(sums[at] - sums[-1] * n_left / n_shards))
+    return plain_tree(rows[:cut], n_left, first) | plain_tree(rows[cut:], n_shards - n_left, first + n_left)
+
+
+def test_the_shards_equal_those_of_a_plain_tree(table):
+    chance = random.Random(4)
+    xs, ys = (chance.sample([0, 4095, *chance.sample(range(5, 4090, 5), 498)], 500) for _ in range(2))
+    rows = [(n, float(x), float(y), "a", chance.randrange(1, 1000)) for n, (x, y) in enumerate(zip(xs, ys))]
+    found = kd_shards(table(rows, ROWS), ["x", "y"], "size", n_shards=7)
+    assert dict(found.select("doc_id", "shard").collect()) == plain_tree(rows, 7)
+
+
+def test_equal_texts_stay_together_whatever_their_language(spark, table, tmp_path):
+    rows = [(2 * n + (lang == "de"), "w " * (n % 90) + str(n), lang) for n in range(12_000) for lang in ("en", "de")]
+    table(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert document_shards(spark, str(tmp_path)).select("text_crc32", "shard").distinct().count() == 12_000
