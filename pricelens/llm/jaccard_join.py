@@ -103,6 +103,7 @@ def jaccard_join(
     ``component_id``, the lowest id that it reaches by links. A text with fewer words than a shingle is one
     shingle. A null or wordless text has none and links with nothing, and so does a row without an id. Repeated
     rows link with each other, and rows that share an id share their links' component. Further columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or min(n_pivots, region_size) < 2:
         raise ValueError("shingles need a word, the threshold lies in (0, 1], and regions need two pivots and members")

@@ -135,6 +135,7 @@ def identify_languages(
     One that is null, has no letters, is mostly unknown to the model or looks like noise gets ``und`` with
     confidence 0, and so does every text if the model has no language. A null or unknown declaration is no evidence,
     and rows without a host are one host. Repeated rows each count towards the priors, and further columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     optional = (F.lower(name) if name else F.lit(None).cast("string") for name in (host_column, declared_column))
     evidence = rows.select(F.struct(*ids), *optional, "text").toDF("ids", "host", "declared", "text")

@@ -18,6 +18,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     Returns every row with all its columns, ``text`` cleaned, and ``n_lines`` and ``n_removed_lines``,
     which replace columns of those names. Null and empty texts have no lines and stay as they are; a text
     that loses all lines becomes empty. Rows equal in id and text are one document and get the same result.
+    Texts of any length are read whole, and an empty table stays empty.
 
     Only hashes are shuffled to find the repeats. The first occurrence of a window comes from a partial
     aggregate, and a very common window is salted when it is joined back.

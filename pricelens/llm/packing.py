@@ -59,6 +59,7 @@ def pack_documents(
     ``ids`` (unsigned 32-bit, little-endian), ``sequence_id`` and ``offset``. Offsets have no gaps; sequence ids
     may. A null or empty text is the end id alone. Every row is packed, also if it is repeated or its id is null,
     and further columns are ignored. The same rows give the same sequences, however they are partitioned.
+    An empty table gives no pieces.
     """
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")

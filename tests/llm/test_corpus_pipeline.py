@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -62,3 +64,31 @@ def test_later_stages_keep_wordless_rows_that_reach_them(spark, folder_with, nam
 
 def test_an_empty_corpus(spark, folder_with):
     assert corpus_pipeline.run(spark, folder_with([])).count() == 0
+
+
+def test_an_edited_copy_leaves_no_stub(spark, table):
+    def in_lines(words):
+        return "\n".join(" ".join(words[start : start + 15]) for start in range(0, len(words), 15))
+
+    article = prose(300, 3)
+    texts = [in_lines(article), in_lines(edited(article, 1, 1)), in_lines(article[:60] + prose(200, 4))]
+    docs = table([(number, text, "en", "a", len(text)) for number, text in enumerate(texts)], DOCUMENTS)
+    assert sorted(row.doc_id for row in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()) == [0, 2]
+
+
+def test_the_supplied_corpus_with_a_very_long_text(spark, corpus_folder, corpus, tmp_path):
+    session, documents = spark.newSession(), read_table(spark, corpus_folder, "documents")
+    english = " ".join(row.text for row in documents.where("lang = 'en'").collect()).split()
+    text = " ".join(random.Random(1).choices(english, k=100_000))
+    long = spark.createDataFrame([(-1, text, "en", "a", len(text))], DOCUMENTS)
+    documents.unionByName(long).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, corpus_folder, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pieces = corpus_pipeline.run(session, str(tmp_path)).drop("ids").collect()
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+    kept = {piece.doc_id for piece in pieces}
+    texts = [text for doc_id, text in corpus if doc_id in kept]
+    assert 0.7 * len(corpus) < len(texts) == len(set(texts)) < len(corpus)
+    assert sum(piece.length for piece in pieces if piece.doc_id == -1) > 100_000
+    assert max(piece.offset + piece.length for piece in pieces) == 2048

@@ -1,5 +1,7 @@
+import math
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,3 +103,36 @@ def test_every_supplied_document_and_page_is_judged(spark, corpus_folder, corpus
     pages = dict(read_table(spark, corpus_folder, "pages").select("page_id", "html").collect())
     agrees = [f'lang="{row.language}"' in pages[row.page_id] for row in found if row.doc_id is None]
     assert len(agrees) == len(pages) and np.mean(agrees) > 0.9
+
+
+def plain_posteriors(rows):
+    """The posterior of German for each row of (id, text, host, declared), whose host has three labels."""
+
+    def trigrams(text):
+        return [f" {word} "[at : at + 3] for word in text.split() for at in range(len(word))]
+
+    counts = [Counter(trigrams((text + EITHER) * 50)) for text in (GERMAN, ENGLISH)]
+    known, shares = counts[0] | counts[1], []
+    for _, text, host, declared in rows:
+        seen = [trigram for trigram in trigrams(text) if trigram in known]
+        odds = np.cbrt([math.prod((n[t] + 0.5) / (n.total() + len(known) / 2) for t in seen) for n in counts])
+        odds *= [20 ** (declared == "de") * 10 ** host.endswith(".de"), 20 ** (declared == "en")]
+        shares.append(odds / odds.sum())
+    for own, (_, _, host, _) in zip(shares, rows):
+        pooled = sum(shares) + 1
+        for n_labels in (1, 2, 3):
+            name = host.split(".")[-n_labels:]
+            level = sum(share for share, row in zip(shares, rows) if row[2].split(".")[-n_labels:] == name)
+            pooled = level + 10 * (pooled - level) / (pooled - level).sum()
+        posterior = own * (pooled - own)
+        yield posterior[0] / posterior.sum()
+
+
+def test_the_posteriors_equal_those_of_a_plain_version(table, model):
+    chance, words = random.Random(6), ["taxi", "taxi", "so", "be", "the", "und"]
+    hosts = [f"{site}.{domain}.{suffix}" for site in "ab" for domain in ("one", "two") for suffix in ("de", "info")]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(1, 3))) for _ in range(80)]
+    rows = [(n, text, chance.choice(hosts), chance.choice([None, None, "de", "en"])) for n, text in enumerate(texts)]
+    found = identify_languages(table(rows, EVIDENCE), model, host_column="host", declared_column="declared").collect()
+    german = [row.confidence if row.language == "de" else 1 - row.confidence for row in sorted(found)]
+    assert german == pytest.approx(list(plain_posteriors(rows)), abs=1e-5)

@@ -104,3 +104,18 @@ def test_the_supplied_corpus_is_packed_with_little_padding(spark, corpus_folder,
     filled = filled_lengths(pieces)
     assert sum(filled) == sum(map(len, ids.values()))
     assert max(filled) == 2048 and sum(filled) > 0.99 * 2048 * len(filled)
+
+
+def test_the_placement_in_each_group_equals_plain_first_fit_decreasing(table, definition, ids_of):
+    rows = [(n, " ".join(prose(n % 37, n))) for n in range(300)]
+    n_bytes = sum(len(text) + 32 for _, text in rows)
+    found = pack_documents(table(rows), definition, END_ID, 64, group_text_bytes=n_bytes // 3 + 1).collect()
+    sizes = {doc_id: len(ids_of(text)) + 1 for doc_id, text in rows}
+    pieces = [(doc_id, start, min(64, size - start)) for doc_id, size in sizes.items() for start in range(0, size, 64)]
+    assert sorted(piece[:3] for piece in found) == pieces
+    filled = {group: [0] * len(found) for group in range(3)}
+    for piece in sorted(found, key=lambda piece: (-piece.length, piece.doc_id, piece.start)):
+        bins = filled[piece.sequence_id % 3]
+        first = next(number for number, used in enumerate(bins) if used + piece.length <= 64)
+        assert (piece.sequence_id // 3, piece.offset) == (first, bins[first])
+        bins[first] += piece.length
