@@ -9,7 +9,7 @@ from pricelens.jobs import JOBS
 from pricelens.schemas import TABLES
 from pricelens.session import get_session
 from pricelens.sources.sinks import write_table
-from pricelens.sources.tables import ENCODING_INPUTS, FOLDER, PROFILE_INPUTS, Tables
+from pricelens.sources.tables import ENCODING_INPUTS, FOLDER, PAGE_FIELDS, PROFILE_INPUTS, Tables
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -21,8 +21,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _named_input(text: str) -> tuple[str, str]:
     name, value = _assignment(text)
-    if name not in (*TABLES, *PROFILE_INPUTS, *ENCODING_INPUTS):
-        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join((*TABLES, *PROFILE_INPUTS))}")
+    if name not in (*TABLES, PAGE_FIELDS, *PROFILE_INPUTS, *ENCODING_INPUTS):
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join((*TABLES, PAGE_FIELDS, *PROFILE_INPUTS))}")
     return name, value
 
 

@@ -8,9 +8,11 @@ from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from pricelens.functions import markup, patterns, urls
 from pricelens.functions.text import ColumnOrName, let, strip
+from pricelens.schemas import TEXT, text_schema
 
 _NAME = r"[A-Za-z][\w:-]*"
 _TEXT_READS = f"own_text|all_text|@{_NAME}"
@@ -177,6 +179,12 @@ class Place:
         """Whether the value is a string."""
         return _fits(self.read, _TEXT_READS)
 
+    @property
+    def data_type(self) -> DataType:
+        """The type of the value."""
+        lists = {"targets": ArrayType(TEXT), "anchors": ArrayType(text_schema("name", "target"))}
+        return TEXT if self.is_text else lists.get(self.read, BooleanType())
+
     @property
     def traces(self) -> list[str]:
         """Texts that stand verbatim on every tidy page that has this place."""

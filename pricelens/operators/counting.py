@@ -9,6 +9,8 @@ from pricelens.operators.joins import skew_join
 from pricelens.schemas import CATEGORY
 from pricelens.sources.scratch import materialize
 
+_STRETCH_BITS = 13
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count_as: str = "n_rows") -> DataFrame:
     """The keys, null among them, that two or more rows have, with their counts."""
@@ -34,6 +36,24 @@ def with_row_numbers(rows: DataFrame, order: str, number_as: str) -> DataFrame:
     return placed.join(shifts, "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(number_as))
 
 
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, sum_as: str
+) -> DataFrame:
+    """Add the sum of a value over the rows of each key up to this one. No key is null.
+
+    The order begins with an integer that few rows of a key share, such as a line number. A window then covers only a
+    stretch of that integer and starts from the totals of the stretches before, so a common key spreads over many tasks.
+    """
+    part = [*keys, "_stretch"]
+    stretched = rows.withColumn("_stretch", F.shiftright(order[0], _STRETCH_BITS))
+    totals = stretched.groupBy(*part).agg(F.sum(value).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_stretch")) - F.col("_total")
+    up_to_here = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = stretched.withColumn("_within", F.sum(value).over(up_to_here))
+    joined = summed.join(totals.select(*part, before.alias("_before")), part, "left")
+    return joined.select(*rows.columns, (F.col("_before") + F.col("_within")).alias(sum_as))
+
+
 def category_counts(rows: DataFrame, **conditions: Column) -> DataFrame:
     """``n_rows`` per category and sub-category, and a total row in which both are null.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricelens.schemas import CATALOGUE, NUMBER
-from pricelens.sources.deliveries import FileKind, latin1_text, load_new_files
+from pricelens.sources.deliveries import FileKind, load_new_files
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.tables import Inputs, Tables
 
@@ -19,7 +19,7 @@ def _by_position(records: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumns({"reason": reason, "header_problem": header_problem})
 
 
-CATALOGUE_FILES = FileKind("catalogue_files", EXPORTED_ROW, latin1_text, _by_position)
+CATALOGUE_FILES = FileKind("catalogue_files", EXPORTED_ROW, "latin-1", _by_position)
 
 
 def catalogue_file_load(

@@ -41,7 +41,7 @@ def unlisted_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def storefront_price_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find product numbers for which the shop's own storefronts last showed different retail prices."""
-    pages = Tables(spark, inputs).shop_log().where(product_number("url") != "").current_pages("our_price")
+    pages = Tables(spark, inputs).shop_log().with_urls(product_number("url") != "").current_pages("our_price")
     prices = pages.select(
         product_number("url").alias("product_number"),
         host("url").alias("host"),

@@ -34,14 +34,14 @@ def competitor_price_consolidation(
     sites, log, skus = tables.sites(), tables.rival_log(), materialize(distinct_skus(tables.read("price_list")))
     lookup = sites.named(lookup_site).lookup
     searched = (
-        log.where(sites.is_search("url"))
+        log.with_urls(sites.is_search("url"))
         .current_pages("tag_price")
         .select(sites.searched_for("url"), _sighting("search", "tag_price"))
         .join(skus, "search_term")
         .select("oemsku", "site", "seen")
     )
     looked_up = (
-        log.where(lookup.matches("url"))
+        log.with_urls(lookup.matches("url"))
         .current_pages("lookup_price")
         .join(skus, lookup.value("url") == F.col("oemsku"))
         .select("oemsku", F.lit(lookup_site), _sighting("lookup", "lookup_price"))

@@ -23,7 +23,7 @@ NOT_FOUND = 404
 def look_up(numbers: DataFrame, log: FetchLog, site: Site) -> tuple[DataFrame, DataFrame]:
     """Each ``product_number`` with its ``new_price`` as printed, or null, and its ``url``; and the errors."""
     lookups = materialize(numbers.select("product_number", site.lookup.url("product_number").alias("url")))
-    pages = log.where(site.lookup.matches("url")).focused_on(lookups).url_states("lookup_price")
+    pages = log.with_urls(site.lookup.matches("url")).focused_on(lookups).url_states("lookup_price")
     visits = materialize(lookups.join(pages, "url", "left"))
     reason = F.coalesce(missing_page_reason(), F.when(F.col("lookup_price").isNull(), "no_price"))
     prices = visits.select("product_number", F.col("lookup_price").alias("new_price"), "url")
@@ -57,7 +57,7 @@ def competitor_number_lookup(
 
 def merge_lookup_prices(stored: DataFrame, numbers: DataFrame, log: FetchLog, site: Site) -> DataFrame:
     """The ``old_price``, ``price`` and ``action`` of each stored number, and of each other that has a price."""
-    log = log.where(site.lookup.matches("url"))
+    log = log.with_urls(site.lookup.matches("url"))
     last_fetches = last_by(log.rows.select("url", "status", *FETCH_ORDER), ["url"], *FETCH_ORDER)
     gone = F.col("status").eqNullSafe(NOT_FOUND)
     news = last_fetches.join(log.current_pages("lookup_price"), "url", "left").select(

@@ -18,7 +18,7 @@ from pricelens.sources.tables import Inputs, Tables
 
 def current_offers(log: FetchLog, sites: Sites) -> DataFrame:
     """The ``price``, or null, on the current search page of each ``site`` and ``search_term``."""
-    pages = log.where(sites.is_search("url")).current_pages("tag_price")
+    pages = log.with_urls(sites.is_search("url")).current_pages("tag_price")
     return pages.select(sites.searched_for("url"), amount("tag_price").alias("price"))
 
 
@@ -32,7 +32,7 @@ def priced_searches(log: FetchLog, sites: Sites) -> DataFrame:
 
     ``site`` and ``search_term`` come from the URL; ``logged_site`` is the site that the log names.
     """
-    fetches = log.where(sites.is_search("url")).good_fetches("tag_price").withColumnRenamed("site", "logged_site")
+    fetches = log.with_urls(sites.is_search("url")).good_fetches("tag_price").withColumnRenamed("site", "logged_site")
     priced = fetches.withColumn("price", amount("tag_price")).where("price > 0")
     return priced.select(*FETCH_ORDER, "logged_site", sites.searched_for("url"), "price")
 
@@ -58,7 +58,7 @@ def competitor_offers(
     tables = Tables(spark, inputs)
     sites = Sites((tables.sites().named(site),)) if site else tables.sites()
     searches = distinct_skus(tables.read("price_list")).select("oemsku", sites.each_search("search_term"))
-    offers = search_outcomes(searches, tables.rival_log().where(sites.is_search("url")))
+    offers = search_outcomes(searches, tables.rival_log().with_urls(sites.is_search("url")))
     return write_table(offers, f"{output_folder(spark, output)}/offers", ["site"], keep_other_partitions=bool(site))
 
 
@@ -93,7 +93,7 @@ def brand_sample_price_comparison(
     sites, sheet = tables.sites(), tables.sheet("price_list", required=["brand", "oemsku"])
     sample = materialize(sample_per_group(sheet.rows, "brand", "line_no", rows_per_brand, seed))
     searches = distinct_skus(sample).select("search_term").distinct().select("*", sites.each_search("search_term"))
-    log = tables.rival_log().where(sites.is_search("url")).focused_on(searches)
+    log = tables.rival_log().with_urls(sites.is_search("url")).focused_on(searches)
     offers = materialize(search_outcomes(searches, log))
     unpriced = errors_of(offers.where("price is null"), "search", "url", F.col("outcome"))
     write_errors(f"{output}/errors", unpriced, sheet.errors)

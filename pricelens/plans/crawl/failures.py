@@ -114,7 +114,7 @@ def reject_counts_by_stage(
     details = work("detail", tables.read("catalogue_rows"))
     lookups = work("lookup", numbers.select(lookup.url("product_number").alias("url")))
     searches = work("search", distinct_skus(tables.read("price_list")).select(sites.each_search("search_term")))
-    rival_log = tables.rival_log().where(lookup.matches("url") | sites.is_search("url"))
+    rival_log = tables.rival_log().with_urls(lookup.matches("url") | sites.is_search("url"))
     rejects = write_errors(
         f"{output_folder(spark, output)}/errors",
         price_rejects(details, tables.shop_log(), {"detail": "our_price"}),

@@ -41,11 +41,11 @@ class Search:
     def __init__(self, skus: DataFrame, log: FetchLog, site: Site, *item_fields: str) -> None:
         skus = skus.drop("search_term").withColumnRenamed("oemsku", "query_sku")
         fields, is_search = (*IDENTIFIERS, *item_fields), site.search.matches("url")
-        states = log.where(is_search).url_states("result_links", *fields)
+        states = log.with_urls(is_search).url_states("result_links", *fields)
         states = materialize(states.withColumn("result_links", F.array_distinct("result_links")))
         result = F.explode("result_links").alias("url")
         own_host = states.sparkSession.range(1).select(F.lit(site.search.prefix))
-        others = log.where(~is_search).under_hosts_of(states.select(result).union(own_host)).url_states(*fields)
+        others = log.with_urls(~is_search).under_hosts_of(states.select(result).union(own_host)).url_states(*fields)
         self.pages = states.drop("result_links").unionByName(materialize(others))
 
         search_pages = states.select("url", "has_page", "result_links")

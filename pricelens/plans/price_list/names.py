@@ -8,22 +8,25 @@ from pricelens.operators.counting import repeated_keys, with_group_size
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.similarity import similar_texts
 from pricelens.plans.price_list.updates import HEADERS
+from pricelens.sources.csv_records import csv_field, fault
 from pricelens.sources.deliveries import (
     QUARANTINE,
-    csv_field,
+    delivered_lines,
+    delivered_records,
     land,
     landed_name,
-    numbered_records,
-    read_files,
-    utf8_text,
+    listed_files,
+    without_repeated_headers,
 )
 from pricelens.sources.scratch import materialize, output_folder, temporary_folder
-from pricelens.sources.sinks import write_table
+from pricelens.sources.sinks import is_first_in_task, write_table
 from pricelens.sources.tables import Inputs, Tables
 
 # What stands between a shared description and the SKU that tells it apart.
 NAME_SEPARATOR = " - "
 NAME_HEADER = "Modified Product Name"
+# What stands before the name of a price file in that of its named version.
+UPDATED_PREFIX = "Updated_"
 # A list is cut into parts only at multiples of this many records, so that a short one stays one file.
 _RECORDS_PER_RANGE = 10_000
 
@@ -61,25 +64,26 @@ def price_file_naming(
     """Add display names to each price file by itself, and write all its other columns back as they were.
 
     The files are those in the folder ``files``, or else the bodies in ``price_files``. They need only the columns
-    DESCRIPTION and OEMSKU. Replaces ``named_files``, which has a folder for each, and ``naming_quarantine``. A long
-    list may come in several CSV files, each with the header, whose names sort in the order of its records.
+    DESCRIPTION and OEMSKU. Replaces ``naming_quarantine`` and ``named_files``, where each list is under
+    ``file=Updated_<its name>``. A long one may come in several CSV files, each with the header, whose names sort in
+    the order of its records.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     bodies = None if files else tables.read("price_files")
-    delivered = read_files(spark, files or land(bodies, temporary_folder(spark)))
+    lines = delivered_lines(spark, files or land(bodies, temporary_folder(spark)))
 
     def cell(name: str) -> Column:
         return F.get("fields", F.array_position("header", HEADERS[name]).cast("int") - 1)
 
     has_columns = F.array_contains("header", HEADERS["description"]) & F.array_contains("header", HEADERS["oemsku"])
-    is_whole = F.array_size("fields") == F.array_size("header")
+    is_header = F.col("is_header")
     parsed = materialize(
-        numbered_records(delivered, utf8_text)
+        without_repeated_headers(delivered_records(lines, "utf-8"))
         .where(has_columns)
-        .withColumns({name: cell(name) for name in ("description", "oemsku")} | {"is_whole": is_whole})
+        .withColumns({name: cell(name) for name in ("description", "oemsku")} | {"reason": fault()})
+        .withColumn("is_whole", is_header | F.isnull("reason"))
     )
-    is_header = F.col("record_no") == 0
-    namesakes = F.struct("file_id", is_header.alias("is_header"), "is_whole", "description")
+    namesakes = F.struct("file_id", is_header, "is_whole", "description")
     records = materialize(
         with_group_size(parsed.withColumn("namesakes", namesakes), "namesakes", "n_before")
         .withColumn("modified_name", F.when(is_header, NAME_HEADER).otherwise(_display_name()))
@@ -87,9 +91,9 @@ def price_file_naming(
     )
     _write_named_files(records.where("is_whole"), f"{output}/named_files")
 
-    names = delivered.select("file_id", "file_name") if files else bodies.select("file_id", landed_name())
+    names = listed_files(spark, files) if files else bodies.select("file_id", landed_name())
     unusable = names.join(records.where("record_no = 0"), "file_id", "left_anti")
-    broken = records.where("not is_whole").withColumn("reason", F.lit("wrong_field_count")).select(QUARANTINE.names)
+    broken = records.dropna(subset=["reason"]).select(QUARANTINE.names)
     set_aside = broken.unionByName(unusable.withColumn("reason", F.lit("missing_column")), allowMissingColumns=True)
     write_table(set_aside, f"{output}/naming_quarantine")
 
@@ -102,15 +106,15 @@ def _write_named_files(records: DataFrame, path: str) -> None:
     """Each task writes a range of the records. One that begins within a list repeats that list's header."""
     line = F.concat_ws(",", "record", csv_field(F.col("modified_name")))
     ranged = (
-        records.select("file_id", "record_no", "header_record", line.alias("line"))
-        .repartitionByRange("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RANGE))
-        .sortWithinPartitions("file_id", "record_no")
-        # The low 33 bits of this id count the rows of a task.
-        .withColumn("is_first", F.monotonically_increasing_id() % (1 << 33) == 0)
+        records.select("file_id", "file_name", "record_no", "header_record", line.alias("line"))
+        .repartitionByRange("file_name", "file_id", F.floor(F.col("record_no") / _RECORDS_PER_RANGE))
+        .withColumn("file", F.concat(F.lit(UPDATED_PREFIX), "file_name"))
+        .sortWithinPartitions("file", "file_id", "record_no")
+        .withColumn("is_first", is_first_in_task())
     )
     header = F.when(F.col("is_first") & (F.col("record_no") > 0), F.concat_ws(",", "header_record", F.lit(NAME_HEADER)))
-    lines = ranged.select("file_id", F.concat_ws("\n", header, "line"))
-    lines.write.partitionBy("file_id").mode("overwrite").text(path)
+    lines = ranged.select("file", "file_id", F.concat_ws("\n", header, "line"))
+    lines.write.partitionBy("file", "file_id").mode("overwrite").text(path)
 
 
 def duplicate_name_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:

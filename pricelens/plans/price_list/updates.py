@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from pricelens.operators.picking import last_by
 from pricelens.plans.current_rows import with_line_numbers
 from pricelens.schemas import MONEY, NUMBER, PRICE_LINE, TIME, schema
-from pricelens.sources.deliveries import FileKind, load_new_files, utf8_text
+from pricelens.sources.deliveries import FileKind, load_new_files
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_table
 from pricelens.sources.stores import SnapshotStore
@@ -44,7 +44,7 @@ def _by_header(records: DataFrame) -> DataFrame:
     return records.withColumns(values).withColumns({"reason": reason, "header_problem": header_problem})
 
 
-PRICE_FILES = FileKind("price_files", UPDATE, utf8_text, _by_header)
+PRICE_FILES = FileKind("price_files", UPDATE, "utf-8", _by_header)
 
 
 def price_file_load(

@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pricelens.functions.places import InvalidPlace, Place, Step
 
@@ -67,6 +68,11 @@ class InvalidProfile(ValueError):
     """A profile that is malformed or lacks a place that a job needs."""
 
 
+def profile_digest(profile: Profile) -> str:
+    """A short name for a profile that changes with any of its places."""
+    return sha256(repr(sorted(profile.items())).encode()).hexdigest()[:16]
+
+
 def parse_profile(text: str) -> Profile:
     """Read a profile from JSON, with the attributes of :class:`Place` and :class:`Step` as keys::
 

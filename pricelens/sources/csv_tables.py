@@ -1,6 +1,5 @@
 """Input tables that are kept as CSV files with a header, as spreadsheets and other crawlers write them."""
 
-import codecs
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,19 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.operators.errors import errors_of
+from pricelens.operators.joins import skew_join
 from pricelens.schemas import TEXT, require_columns
-from pricelens.sources.files import Location
+from pricelens.sources.csv_records import csv_records, fault, file_lines
+from pricelens.sources.files import Location, input_files
 from pricelens.sources.scratch import materialize
 from pricelens.sources.sinks import OWN_CSV_MARK, write_csv
 
 # Other headers under which the columns are commonly exported.
 SYNONYMS = {"product_category": "sub_category", "cost": "unit_cost", "price": "list_price"}
-MALFORMED = "wrong_field_count"
-
-# Python's names of the supported encodings, and Spark's.
-_ENCODINGS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1"}
-_CLOSED_FIELD = r'(?:"(?:[^"]+|"")*+"|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+# How the reason begins for a cell that does not fit its column.
+UNREADABLE_CELL = "unreadable_"
 
 
 @dataclass(frozen=True)
@@ -44,6 +41,10 @@ class Sheet:
         added = [name for name in result.columns if name not in self.rows.columns]
         given = [F.col(column).alias(header) for header, column in self.given if header not in added]
         write_csv(result.select(*given, *added), path)
+        return self.without_cells(result)
+
+    def without_cells(self, result: DataFrame) -> DataFrame:
+        """Rows of this sheet with their declared and added columns only."""
         return result.drop(*(column for _, column in self.given if column.startswith("_")))
 
 
@@ -57,6 +58,12 @@ def is_own_csv(spark: SparkSession, path: str) -> bool:
     return Location(spark, f"{path}/{OWN_CSV_MARK}").exists()
 
 
+def column_names(header: Sequence[str]) -> list[str]:
+    """The names of the columns for which some headers stand."""
+    names = [re.sub(r"[\W_]+", "_", title.lower()).strip("_") for title in header]
+    return [SYNONYMS.get(name, name) for name in names]
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, encoding: str, required: Sequence[str], imposed: bool = False
 ) -> Sheet:
@@ -67,8 +74,7 @@ def read_csv(
     in their order. Without a ``line_no``, lines are numbered by file name and position.
     """
     header, records = read_records(spark, path, encoding)
-    names = [re.sub(r"[\W_]+", "_", title.lower()).strip("_") for title in header]
-    names = [SYNONYMS.get(name, name) for name in names]
+    names = column_names(header)
     texts = [field.name for field in schema if field.dataType == TEXT]
     contradicts_order = any(name in schema.names and name != text for name, text in zip(names, texts))
     if imposed and len(names) == len(texts) and not contradicts_order:
@@ -78,68 +84,42 @@ def read_csv(
     values, unreadable = [], []
     for field in schema:
         absent = F.col("record_no") if field.name == "line_no" else F.lit(None)
-        cell = F.col("cells")[names.index(field.name)] if field.name in names else absent
+        cell = F.get("cells", names.index(field.name)) if field.name in names else absent
         value = cell.try_cast(field.dataType)
         if field.dataType != TEXT and field.name in names:
             is_exact = F.coalesce(value == cell.try_cast("decimal(38, 18)"), F.lit(False))
-            unreadable.append(F.when((F.trim(cell) != "") & ~is_exact, f"unreadable_{field.name}"))
+            unreadable.append(F.when((F.trim(cell) != "") & ~is_exact, UNREADABLE_CELL + field.name))
             value = F.when(is_exact, value)
         values.append(value.alias(field.name))
-    undecodable = F.when(F.array_join("cells", "").contains("\N{REPLACEMENT CHARACTER}"), "wrong_encoding")
 
-    sound, malformed = records.where("malformed is null"), records.where("malformed is not null")
-    cells = {f"_cell{index}": F.col("cells")[index] for index in range(len(header))}
+    sound, malformed = records.where("reason is null"), records.where("reason is not null")
+    cells = {f"_cell{index}": F.get("cells", index) for index in range(len(header))}
+    errors = errors_of(malformed, "input", F.concat_ws(": ", "record_no", "record"), F.col("reason"))
     return Sheet(
         sound.select(*values, *(cell.alias(name) for name, cell in cells.items())),
         [("line_no", "line_no")] * ("line_no" not in names) + list(zip(header, cells)),
-        errors_of(sound, "input", "record_no", undecodable, *unreadable).union(
-            errors_of(malformed, "input", F.concat_ws(": ", "record_no", "malformed"), F.lit(MALFORMED))
-        ),
+        errors.union(errors_of(sound, "input", "record_no", *unreadable)) if unreadable else errors,
     )
 
 
 def read_records(spark: SparkSession, path: str, encoding: str = "utf-8") -> tuple[list[str], DataFrame]:
-    """The header that all files share, and every other record as ``record_no``, ``cells`` and ``malformed``.
+    """The header that all files share, and every other record, numbered from 1 by file name and position.
 
-    The last is the text of a record that has more or fewer fields than the header, else null.
+    A record has its ``record_no``, its text as ``record``, its ``cells``, and a ``reason`` if it is malformed.
     """
-    records = materialize(_parsed(spark, path, encoding).withColumn("position", F.monotonically_increasing_id()))
-    opens_file = (F.row_number().over(Window.partitionBy("file").orderBy("block")) == 1).cast("int")
-    n_records = F.col("n") - F.col("n_headers")
-    blocks = materialize(
-        records.groupBy("file", "block")
-        .agg(F.count("*").alias("n"), F.min("position").alias("first"), F.min_by("cells", "position").alias("header"))
-        .withColumn("n_headers", opens_file)
-        .withColumn("n_before", F.sum(n_records).over(Window.orderBy("file", "block")) - n_records)
-    )
-    headers = blocks.where("n_headers = 1").select("header").distinct().take(2)
-    records = records.join(blocks.drop("header"), ["file", "block"])
-    records = records.withColumn("record_no", F.col("position") - F.col("first") + 1 - F.col("n_headers"))
-    if len(headers) > 1 or not records.where("record_no = 0 and malformed is not null").isEmpty():
+    lines = file_lines(spark, path)
+    records = csv_records(lines, encoding, keep_empty_text=True).withColumn("record_no", F.col("record_no") - 1)
+    titles = F.transform("fields", lambda title: F.coalesce(title, F.lit("")))
+    headers = records.where("record_no = 0").select(titles, "problem").distinct().take(2)
+    header, problem = headers[0] if headers else ([], None)
+    if len(headers) > 1:
         raise ValueError(f"the files of {path} have different headers")
-    numbered = records.where("record_no > 0").withColumn("record_no", F.col("record_no") + F.col("n_before"))
-    return [title or "" for row in headers for title in row.header], numbered.select("record_no", "cells", "malformed")
-
-
-def _parsed(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """All records, headers too. Files are split among tasks unless some field holds a line break."""
-    try:
-        charset = _ENCODINGS[codecs.lookup(encoding).name]
-    except LookupError:
-        raise ValueError(f"the encoding of {path} must be utf-8 or latin-1, not {encoding}") from None
-    spans_lines = not spark.read.text(path, lineSep="\n").where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
-    # With a null marker that never occurs, an empty field is null and "" is empty text, as they are written.
-    # Naming the line feed keeps Spark from rewriting the line breaks within fields.
-    options = {"multiLine": spans_lines, "escape": '"', "encoding": charset, "nullValue": "\0", "lineSep": "\n"}
-    layout = spark.read.csv(path, **options).schema
-    cells = [F.col(name) for name in layout.names]
-    if cells and not is_own_csv(spark, path):
-        cells[-1] = F.when(cells[-1] != "\r", F.regexp_replace(cells[-1], r"\r\z", ""))
-    with_text = StructType([*layout]).add("malformed", TEXT)
-    rows = spark.read.csv(path, with_text, columnNameOfCorruptRecord="malformed", **options)
-    return rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.array(*cells).cast("array<string>").alias("cells"),
-        F.btrim("malformed", F.lit("\r\n")).alias("malformed"),
-    ).where("not malformed <=> ''")
+    if problem:
+        raise ValueError(f"the header of {path} cannot be read: {problem}")
+    records = records.where("record_no > 0")
+    if len(input_files(lines)) > 1:
+        sizes, size = records.groupBy("file").agg(F.max("record_no").alias("size")), F.col("size")
+        offsets = sizes.select("file", (F.sum(size).over(Window.orderBy("file")) - size).alias("offset"))
+        records = skew_join(records, offsets, ["file"]).withColumn("record_no", F.col("offset") + F.col("record_no"))
+    numbered = records.select("record_no", "record", F.col("fields").alias("cells"), fault().alias("reason"))
+    return header, materialize(numbered)

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one layout to all files and does not tell where in its file a record
 stood. Deliveries each have their own header, and later records overrule earlier ones, so they are
-read as whole files, one per row, and split with expressions.
+read by :mod:`pricelens.sources.csv_records`, which also spreads one large file over many tasks.
 """
 
 import re
@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelens.functions.urls import percent_decode
+from pricelens.operators.counting import with_running_sum
 from pricelens.schemas import NUMBER, TEXT, schema
+from pricelens.sources.csv_records import csv_records, file_lines
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize
 from pricelens.sources.stores import AppendStore
@@ -28,9 +31,6 @@ _LANDED_NAME = r"\Aid(-?[0-9]+)_at(-?[0-9]+)\.csv\z"
 # New files are loaded about this many at a time, which bounds the list of ids that chooses them.
 _FILES_PER_LOAD = 20_000
 
-_FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
 QUARANTINE = schema(file_id=NUMBER, file_name=TEXT, record_no=NUMBER, record=TEXT, reason=TEXT)
 LOADED_FILES = schema(file_id=NUMBER, file_name=TEXT, header_problem=TEXT, n_accepted=NUMBER, n_quarantined=NUMBER)
 
@@ -62,95 +62,43 @@ def land(deliveries: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``file_id``, ``file_name``, ``received_at`` and ``content``.
+def _delivered_file() -> Column:
+    """A file's ``file_id``, ``file_name`` and ``received_at``.
 
     A file that :func:`land` did not name is known by a hash of its name, modification time and length, so a
-    new delivery under an old name is a new file. A filter on ``file_id`` is decided from the listing alone.
+    new delivery under an old name is a new file.
     """
-    listed = [F.col(f"_metadata.file_{part}") for part in ("name", "modification_time", "size")]
-    file_id, micros = (F.regexp_extract(listed[0], _LANDED_NAME, group).try_cast("bigint") for group in (1, 2))
-    return spark.read.load(folder, "binaryFile", _FILE_SCHEMA).select(
-        F.coalesce(file_id, F.xxhash64(*listed)).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce(F.timestamp_micros(micros), "modificationTime").alias("received_at"),
-        "content",
+    name, modified, size = (F.col(f"_metadata.file_{part}") for part in ("name", "modification_time", "size"))
+    file_id, micros = (F.regexp_extract(name, _LANDED_NAME, group).try_cast("bigint") for group in (1, 2))
+    return F.struct(
+        F.coalesce(file_id, F.xxhash64(name, modified, size)).alias("file_id"),
+        percent_decode(name).alias("file_name"),
+        F.coalesce(F.timestamp_micros(micros), modified).alias("received_at"),
     )
 
 
-def latin1_text(content: Column) -> Column:
-    """The text of a Latin-1 file."""
-    return F.decode(content, "ISO-8859-1")
-
-
-def utf8_text(content: Column) -> Column:
-    """The text of a UTF-8 file without its byte order mark. Invalid bytes give U+FFFD."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")
-
-
-def _fields(record: Column) -> Column:
-    """The fields of a record, unquoted, with null for empty ones."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
-
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of the files of a folder, none of which is opened."""
+    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA).select(_delivered_file().alias("file"))
+    return files.select("file.file_id", "file.file_name")
 
-def csv_field(text: Column) -> Column:
-    """A text as a CSV field, in quotes if it needs them. Null is an empty field."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files of a folder. A filter on ``file.file_id`` is decided from the listing alone."""
+    return file_lines(spark, folder, _delivered_file())
 
-def _records(text: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
+def delivered_records(lines: DataFrame, encoding: str) -> DataFrame:
+    """The :func:`csv_records` of delivered lines. ``is_header`` marks each file's first record and its repeats."""
+    is_header = F.coalesce(F.col("fields") == F.col("header"), F.lit(False))
+    return csv_records(lines, encoding).select("file.*", "*", is_header.alias("is_header")).drop("file")
 
-def csv_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
-    """One row per record, with its ``record_no``, ``record`` text and ``fields``, and its file's ``header``.
 
-    Empty lines are no records. The header is the first record; ``is_header`` marks it and its repeats.
-    """
-    about_file = [name for name in files.columns if name != "content"]
-    records = _records(decode(F.col("content")))
-    return (
-        files.select(*about_file, records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .select(*about_file, "header", F.posexplode_outer("records").alias("index", "record"))
-        .dropna(subset=["record"])
-        .withColumns({"record_no": (F.col("index") + 1).cast(NUMBER), "fields": _fields(F.col("record"))})
-        .withColumn("is_header", F.col("fields") == F.col("header"))
-        .drop("index")
-    )
-
-
-def numbered_records(files: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
-    """Like :func:`csv_records`, but the header is record 0 and its repeats are left out before numbering.
-
-    A file's task only splits it into records. They are dealt out to many tasks before their fields are read.
-    ``header_record`` is the text of the header.
-    """
-    about_file = [name for name in files.columns if name != "content"]
-
-    def without_quotes(record: Column) -> Column:
-        return F.replace(record, F.lit('"'))
-
-    def is_kept(record: Column, index: Column) -> Column:
-        may_repeat = (index > 0) & (without_quotes(record) == without_quotes(F.col("header_record")))
-        return F.when(may_repeat, _fields(record) != F.col("header")).otherwise(True)
-
-    kept = F.posexplode_outer(F.filter("records", is_kept)).alias("record_no", "record")
-    return (
-        files.select(*about_file, _records(decode(F.col("content"))).alias("records"))
-        .withColumn("header_record", F.get("records", 0))
-        .withColumn("header", _fields(F.col("header_record")))
-        .select(*about_file, "header_record", "header", kept)
-        .dropna(subset=["record"])
-        .repartition("file_id", "record_no")
-        .withColumns({"record_no": F.col("record_no").cast(NUMBER), "fields": _fields(F.col("record"))})
-    )
+def without_repeated_headers(records: DataFrame) -> DataFrame:
+    """Leave out the repeats of each header, and number the rest anew: the header is record 0."""
+    counted = with_running_sum(records, ["file_id"], ["record_no"], F.col("is_header").cast("int"), "n_headers")
+    kept = counted.where("record_no = 1 or not is_header")
+    return kept.withColumn("record_no", F.col("record_no") - F.col("n_headers")).drop("n_headers")
 
 
 @dataclass(frozen=True)
@@ -160,14 +108,14 @@ class FileKind:
     Attributes:
         table: the input table that holds such files as bodies, and the name of their folder in the output.
         row_schema: the columns of an accepted row.
-        decode: turns a file's bytes into text.
+        encoding: ``utf-8`` or ``latin-1``.
         interpret: adds to the records the columns of ``row_schema``, a ``reason`` for those to be set
             aside, and a ``header_problem``.
     """
 
     table: str
     row_schema: StructType
-    decode: Callable[[Column], Column]
+    encoding: str
     interpret: Callable[[DataFrame], DataFrame]
 
 
@@ -185,10 +133,16 @@ def load_new_files(kind: FileKind, tables: Tables, output: str, folder: str | No
 
     is_accepted = ~F.col("is_header") & F.col("reason").isNull()
     is_rejected = ~F.col("is_header") & F.col("reason").isNotNull()
-    for names, files in _new_files(tables, kind.table, folder, loaded_files.read(), f"{output}/landing"):
-        records = materialize(kind.interpret(csv_records(files, kind.decode)).drop("header", "fields"))
-        rows.append_missing(records.where(is_accepted), ["file_id"])
-        quarantine.append_missing(records.where(is_rejected), ["file_id"])
+    for names, lines in _new_files(tables, kind.table, folder, loaded_files.read(), f"{output}/landing"):
+        records = materialize(
+            kind.interpret(delivered_records(lines, kind.encoding))
+            .withColumn("reason", F.coalesce("problem", "reason"))
+            .drop("header", "header_record", "fields", "problem")
+        )
+        for store, belongs in ((rows, is_accepted), (quarantine, is_rejected)):
+            # At most one id per file of this load. A shuffle would gather all records of a file in one task.
+            done = store.read().select("file_id").distinct().join(names, "file_id", "left_semi")
+            store.append(records.where(belongs).join(F.broadcast(done), "file_id", "left_anti"))
         counts = records.groupBy("file_id", "header_problem").agg(
             F.count_if(is_accepted).alias("n_accepted"), F.count_if(is_rejected).alias("n_quarantined")
         )
@@ -200,17 +154,16 @@ def load_new_files(kind: FileKind, tables: Tables, output: str, folder: str | No
 def _new_files(
     tables: Tables, table: str, folder: str | None, loaded: DataFrame, landing: str
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The files that are not loaded yet, in groups: their ids and names, and the files themselves."""
-    if not folder:
+    """The files that are not loaded yet, in groups: their ids and names, and their lines."""
+    if folder:
+        new = materialize(listed_files(tables.spark, folder).join(loaded, "file_id", "left_anti"))
+    else:
         bodies = tables.read(table).join(loaded, "file_id", "left_anti")
-        if not bodies.isEmpty():
-            landed = land(bodies, f"{landing}/{uuid4().hex}")
-            yield bodies.select("file_id", landed_name()), read_files(tables.spark, landed)
+        new = materialize(bodies.select("file_id", landed_name()))
+    if not (n_groups := ceil(new.count() / _FILES_PER_LOAD)):
         return
-    files = read_files(tables.spark, folder)
-    new = materialize(files.select("file_id", "file_name").join(loaded, "file_id", "left_anti"))
-    n_groups = ceil(new.count() / _FILES_PER_LOAD)
+    lines = delivered_lines(tables.spark, folder or land(bodies, f"{landing}/{uuid4().hex}"))
     for group in range(n_groups):
         names = new.where(F.pmod(F.hash("file_id"), F.lit(n_groups)) == group)
         if ids := ", ".join(f"{row.file_id}L" for row in names.select("file_id").collect()):
-            yield names, files.where(f"file_id in ({ids})")
+            yield names, lines.where(f"file.file_id in ({ids})")

@@ -4,6 +4,7 @@ Pages are by far the widest data. Every method extracts the wanted fields where
 scanned, so that only these few short values are ever grouped or joined.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -62,6 +63,10 @@ class FetchLog:
         """The part of the log that meets a condition, which is tested before any page is parsed."""
         return replace(self, rows=self.rows.where(condition))
 
+    def with_urls(self, condition: Column) -> "FetchLog":
+        """Like :meth:`where`, for a condition on the URL alone, which leaves each URL all of its fetches or none."""
+        return self.where(condition)
+
     def focused_on(self, work_list: DataFrame, key: str = "url") -> "FetchLog":
         """A part of the log that holds at least all fetches with a key, by default the URL, in the work list.
 
@@ -81,7 +86,8 @@ class FetchLog:
         origins = urls.select(F.substring_index("url", "/", 3)).distinct().take(MAX_FILTERED_HOSTS + 1)
         if len(origins) > MAX_FILTERED_HOSTS:
             return self
-        return self.where(reduce(or_, (F.col("url").startswith(origin) for (origin,) in sorted(origins)), F.lit(False)))
+        is_under = (F.col("url").startswith(origin) for (origin,) in sorted(origins))
+        return self.with_urls(reduce(or_, is_under, F.lit(False)))
 
     def fetches(self, *fields: str, keep_page: bool = False) -> DataFrame:
         """Every row, copies included, with ``good``, ``login_failed`` and the fields in place of ``html``.
@@ -90,7 +96,7 @@ class FetchLog:
         """
         if clashes := set(fields) & {*self.rows.columns, "page", "good", "login_failed"}:
             raise InvalidProfile(f"these names are taken by the log: {', '.join(sorted(clashes))}")
-        places = {name: self._place(name) for name in fields}
+        places = self._places(fields)
         rows = self.rows.repartition(self.tasks) if self.tasks else self.rows
         rows = rows.withColumns({"good": is_answered(), "html": F.when(is_answered(), F.col("html"))})
         if LOGIN_NOTICE not in self.profile:
@@ -130,7 +136,7 @@ class FetchLog:
             F.max_by("status", F.struct(*FETCH_ORDER)).alias("last_status"),
         )
 
-    def _place(self, name: str) -> Place:
-        if name not in self.profile:
-            raise InvalidProfile(f"the profile has no place for {name}")
-        return self.profile[name]
+    def _places(self, names: Sequence[str]) -> dict[str, Place]:
+        if missing := [name for name in names if name not in self.profile]:
+            raise InvalidProfile(f"the profile has no place for {', '.join(missing)}")
+        return {name: self.profile[name] for name in names}

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote, urlparse
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +36,10 @@ class Location:
         """Whether there is a single file here."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, glob: str) -> list[str]:
         """The sorted names within this folder that match the glob; none if the folder is missing."""
         wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
@@ -41,11 +47,37 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def move_to(self, path: str) -> None:
-        """Give this a new name in one step. The name must be free."""
+        """Give this a new name, which must be free. An object store does that file by file."""
         target = Location(self._spark, path)
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri()} to {target.uri()}")
 
+    def move_over(self, path: str) -> None:
+        """Give this file the name of another, which it replaces."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._array(hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+        hadoop.FileUtil.rename(self._files, self._path, Location(self._spark, path)._path, overwrite)
+
+    def mounted_path(self) -> str | None:
+        """The path by which a task opens this directly, if it lies on a file system that all machines have mounted."""
+        uri = urlparse(self.uri())
+        return unquote(uri.path) if uri.scheme == "file" else None
+
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does without moving a byte."""
+        return self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, paths: Sequence[str]) -> None:
+        """Move other files of the same folder to the end of this one."""
+        others = [Location(self._spark, path)._path for path in paths]
+        self._files.concat(self._path, self._array(self._spark._jvm.org.apache.hadoop.fs.Path, others))
+
+    def _array(self, element_type: JavaClass, elements: Sequence[JavaObject]) -> JavaObject:
+        array = self._spark.sparkContext._gateway.new_array(element_type, len(elements))
+        for index, element in enumerate(elements):
+            array[index] = element
+        return array
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

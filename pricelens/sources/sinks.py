@@ -1,11 +1,17 @@
 """Writers that replace an earlier result. Missing parent folders are created."""
 
-from collections.abc import Sequence
+import posixpath
+import shutil
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.schemas import CATEGORY
+from pricelens.sources.csv_records import csv_field
 from pricelens.sources.files import Location
 
 # An empty file by which a folder of CSV files declares its encoding. Readers pass over it.
@@ -37,6 +43,59 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Location(rows.sparkSession, f"{path}/{OWN_CSV_MARK}").write_text("")
 
 
+def write_csv_file(header: Sequence[str], records: DataFrame, path: str) -> None:
+    """Write a header and the text of each ``record``, in the order of ``record_no``, as one UTF-8 file.
+
+    Many tasks write a part each, and no machine passes all bytes on: HDFS joins the parts by itself, and on a mounted
+    file system tasks copy them to their places. The finished file then replaces the earlier one. A store that can do
+    neither gets a folder of that name, whose files each begin with the header and sort in the order of the records.
+    """
+    spark, target = records.sparkSession, Location(records.sparkSession, path)
+    titles = F.concat_ws(",", *(csv_field(F.lit(title)) for title in header))
+    first = spark.range(1, numPartitions=1).select(titles.alias("record"))
+    ordered = records.unionByName(first, allowMissingColumns=True).orderBy(F.asc_nulls_first("record_no"))
+    if not (target.mounted_path() or target.can_concatenate()):
+        needs_header = F.col("is_first") & F.isnotnull("record_no")
+        lines = ordered.withColumn("is_first", is_first_in_task())
+        lines.select(F.concat_ws("\n", F.when(needs_header, titles), "record")).write.mode("overwrite").text(path)
+        return
+    folder = posixpath.join(posixpath.dirname(path), f"_parts-{uuid4().hex}")
+    remove_parts = Location(spark, folder).create_temporary_folder()
+    ordered.select("record").write.mode("append").text(folder, compression="none")
+    names = sorted(Location(spark, folder).names("part-*"), key=lambda name: int(name.split("-")[1]))
+    _joined_file(spark, folder, names).move_over(path)
+    remove_parts()
+
+
+def is_first_in_task() -> Column:
+    """Whether a row is the first that its task sees. The low 33 bits of Spark's increasing id count a task's rows."""
+    return F.monotonically_increasing_id() % (1 << 33) == 0
+
+
+def _joined_file(spark: SparkSession, folder: str, names: list[str]) -> Location:
+    """One file in the folder with the content of the named ones, in their order."""
+    first, mounted = Location(spark, f"{folder}/{names[0]}"), Location(spark, folder).mounted_path()
+    if len(names) == 1:
+        return first
+    if not mounted:
+        first.concatenate([f"{folder}/{name}" for name in names[1:]])
+        return first
+    offsets = [0, *accumulate(Location(spark, f"{folder}/{name}").size() for name in names)]
+
+    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                with open(f"{mounted}/{names[number]}", "rb") as part, open(f"{mounted}/whole", "r+b") as whole:
+                    whole.seek(offsets[number])
+                    shutil.copyfileobj(part, whole)
+            yield batch
+
+    with open(f"{mounted}/whole", "xb") as whole:
+        whole.truncate(offsets[-1])
+    spark.range(len(names)).mapInArrow(copy_parts, "id long").write.format("noop").mode("append").save()
+    return Location(spark, f"{folder}/whole")
+
+
 def write_count_report(counts: DataFrame, path: str) -> None:
     """Write counts per category as one text file: the total, then the groups in the order of their names."""
     names = [F.translate(name, "\t\r\n", "   ") for name in CATEGORY]

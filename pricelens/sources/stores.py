@@ -1,10 +1,15 @@
 """Parquet tables that outlive a run and that a stop cannot leave half-written.
 
-Every change is written to a hidden folder and then renamed into place. A store has one writer at a
-time, and nothing in it is ever deleted by a job.
+Every change is written to a hidden folder, sealed with a commit marker, and then renamed into place. The marker is
+an empty file whose name says how many bytes the folder holds, and readers take only folders that have both the marker
+and those bytes. So a change stays invisible while an object store renames it file by file, or while someone copies
+the store, in whatever order the files arrive. A store has one writer at a time, and no job ever deletes from it.
 """
 
+import logging
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,10 +22,13 @@ from pricelens.sources.files import Location
 from pricelens.sources.sinks import laid_out_by
 
 _DIGITS = 8
+_MARKER = "_COMMITTED-"
+# The end of the name of a change that makes all earlier ones needless.
+COMPLETE = "-complete"
 
 
-class _Store:
-    """A folder of numbered sub-folders, one per change."""
+class Store:
+    """A folder of numbered sub-folders, one per change. The number of a change that was never committed is skipped."""
 
     prefix: str
 
@@ -28,31 +36,82 @@ class _Store:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._committed: set[str] = set()
+        self._reported: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self._changes())
+        return bool(self._last_change())
+
+    def is_begun(self) -> bool:
+        """Whether the folder is such a store at all, even if none of its changes is committed."""
+        return bool(self._folders())
+
+    def numbers(self) -> list[int]:
+        """The numbers of all changes, in their order."""
+        return list(map(self._number, self._changes()))
 
     def last_number(self) -> int:
         """The number of the latest change; 0 if there is none."""
-        return max(map(self._number, self._changes()), default=0)
+        return max(map(self._number, self._last_change()), default=0)
+
+    def label(self) -> str | None:
+        """What the name of the latest change says after its number; None if there is none."""
+        return next((name[len(self.prefix) + _DIGITS + 1 :] for name in self._last_change()), None)
 
     def _number(self, name: str) -> int:
         return int(name.removeprefix(self.prefix)[:_DIGITS])
 
-    def _changes(self) -> list[str]:
+    def _folders(self) -> list[str]:
         return Location(self.spark, self.path).names(self.prefix + "[0-9]" * _DIGITS + "*")
 
+    def _changes(self) -> list[str]:
+        return list(filter(self._is_committed, self._folders()))
+
+    def _last_change(self) -> list[str]:
+        return next(([name] for name in reversed(self._folders()) if self._is_committed(name)), [])
+
+    def _since_complete(self) -> list[str]:
+        names = []
+        for name in filter(self._is_committed, reversed(self._folders())):
+            names.insert(0, name)
+            if name.endswith(COMPLETE):
+                break
+        return names
+
+    def _is_committed(self, name: str) -> bool:
+        if name not in self._committed:
+            folder = Location(self.spark, f"{self.path}/{name}")
+            sizes = [marker.removeprefix(_MARKER) for marker in folder.names(f"{_MARKER}*")]
+            if any(size.isdigit() and int(size) <= folder.size() for size in sizes):
+                self._committed.add(name)
+            elif name not in self._reported:
+                self._reported.add(name)
+                logging.getLogger(__name__).warning("%s/%s is not whole, and is passed over", self.path, name)
+        return name in self._committed
+
+    def _staging_name(self) -> str:
+        return f"_staging/{uuid4().hex}"
+
     def _stage(self, writer: DataFrameWriter) -> str:
-        name = f"_staging/{uuid4().hex}"
+        name = self._staging_name()
         writer.parquet(f"{self.path}/{name}")
         return name
 
     def _commit(self, staged: str, suffix: str = "") -> str:
-        name = f"{self.prefix}{self.last_number() + 1:0{_DIGITS}d}{suffix}"
-        Location(self.spark, f"{self.path}/{staged}").move_to(f"{self.path}/{name}")
+        folder = Location(self.spark, f"{self.path}/{staged}")
+        Location(self.spark, f"{self.path}/{staged}/{_MARKER}{folder.size()}").write_text("")
+        number = max(map(self._number, self._folders()), default=0) + 1
+        name = f"{self.prefix}{number:0{_DIGITS}d}{suffix}"
+        folder.move_to(f"{self.path}/{name}")
+        self._committed.add(name)
         return name
 
+    def _glob(self, names: Sequence[str]) -> str:
+        """One absolute path that stands for the named changes and for nothing else."""
+        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(Location(self.spark, self.path).uri()))
+        return f"{folder}/{{{','.join(names)}}}"
+
     def _read(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         if not names:
@@ -65,15 +124,21 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-class AppendStore(_Store):
-    """A table that grows by whole batches. Any Parquet reader can open it, as a table partitioned by ``batch``."""
+class AppendStore(Store):
+    """A table that grows by whole batches.
+
+    Where renames are atomic, any Parquet reader can open it, as a table partitioned by ``batch``.
+    """
 
     prefix = "batch="
 
     def read(self, after_batch: int = 0) -> DataFrame:
         """The rows stored by now, or only those appended after a batch; none if the store is missing."""
-        names = [name for name in self._changes() if self._number(name) > after_batch]
-        return self._read([""] if names and not after_batch else names)
+        return self._read([name for name in self._changes() if self._number(name) > after_batch])
+
+    def committed_path(self) -> str | None:
+        """A path for any of Spark's readers that covers the batches committed by now; None if there are none."""
+        return self._glob(names) if (names := self._changes()) else None
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
@@ -104,34 +169,40 @@ class AppendStore(_Store):
         return self.append(rows.join(self.read(checked_up_to).select(*keys).distinct(), list(keys), "left_anti"))
 
 
-class SnapshotStore(_Store):
+class SnapshotStore(Store):
     """A table that is replaced as a whole. Readers see the old version until the new one is complete."""
 
     prefix = "version-"
 
     def read(self) -> DataFrame:
         """The latest version; no rows if there is none."""
-        return self._read(self._changes()[-1:])
+        return self._read(self._last_change())
 
-    def latest_path(self) -> str | None:
+    def committed_path(self) -> str | None:
         """The folder of the latest version, which any Parquet reader can open."""
-        return next((f"{self.path}/{name}" for name in self._changes()[-1:]), None)
+        return next((f"{self.path}/{name}" for name in self._last_change()), None)
 
     def publish(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+        label: str = "",
     ) -> DataFrame:
         """Write a new version and return it. If ``check`` raises on the written rows, the old version stays."""
-        return self.publish_with(laid_out_by(rows, partition_by), check)
+        return self.publish_with(laid_out_by(rows, partition_by), check, label)
 
-    def publish_with(self, writer: DataFrameWriter, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def publish_with(
+        self, writer: DataFrameWriter, check: Callable[[DataFrame], None] | None = None, label: str = ""
+    ) -> DataFrame:
         """Like :meth:`publish`, for rows that the caller has already dealt into files."""
         staged = self._stage(writer)
         if check:
             check(self._read([staged]))
-        return self._read([self._commit(staged)])
+        return self._read([self._commit(staged, label and f"-{label}")])
 
 
-class UpsertStore(_Store):
+class UpsertStore(Store):
     """A table with one row per key, for frequent small changes.
 
     An upsert writes only its own rows, and a reader takes each key from its latest batch. Now and
@@ -139,7 +210,6 @@ class UpsertStore(_Store):
     """
 
     prefix = "upsert-"
-    _COMPLETE = "-complete"
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 32
@@ -155,17 +225,13 @@ class UpsertStore(_Store):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, which are unique in their keys."""
         rows = rows.select(*self.schema.names, F.lit(self.last_number() + 1).cast(NUMBER).alias("batch_no"))
-        if len(self._live_batches()) < self.compact_after:
+        if len(self._since_complete()) < self.compact_after:
             self._commit(self._stage(rows.write))
         else:
-            self._commit(self._stage(self._latest(rows.unionByName(self._live_rows())).write), self._COMPLETE)
-
-    def _live_batches(self) -> list[str]:
-        names = self._changes()
-        return names[max((index for index, name in enumerate(names) if name.endswith(self._COMPLETE)), default=0) :]
+            self._commit(self._stage(self._latest(rows.unionByName(self._live_rows())).write), COMPLETE)
 
     def _live_rows(self) -> DataFrame:
-        return self._read(self._live_batches(), StructType([*self.schema, StructField("batch_no", NUMBER)]))
+        return self._read(self._since_complete(), StructType([*self.schema, StructField("batch_no", NUMBER)]))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_by(rows, self.keys, "batch_no")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pricelens import profiles, schemas
 from pricelens.operators.errors import ERROR
 from pricelens.schemas import require_columns
-from pricelens.sources.csv_tables import MALFORMED, Sheet, is_csv, is_own_csv, read_csv
+from pricelens.sources.csv_tables import UNREADABLE_CELL, Sheet, is_csv, is_own_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
+from pricelens.sources.page_fields import PageFieldStore
 from pricelens.sources.sites import Sites
 from pricelens.sources.stores import AppendStore, SnapshotStore, empty_table
 
@@ -20,6 +21,7 @@ Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Pro
 
 # The key under which a mapping of inputs names the folder of all tables that it does not list.
 FOLDER = "folder"
+PAGE_FIELDS = "page_fields"
 PROFILE_INPUTS = ("shop_profile", "rival_profile")
 ENCODING_INPUTS = tuple(f"{name}.encoding" for name in schemas.TABLES)
 
@@ -35,7 +37,8 @@ class Tables:
     ``.csv`` is read as CSV, any other as Parquet or as a store that another job keeps.
     ``"shop_profile"`` and ``"rival_profile"`` name a profile, or its JSON file, to use instead of
     the built-in one. ``"<table>.encoding"`` is ``utf-8`` or ``latin-1``; without it, a CSV file is in
-    UTF-8, except for a catalogue that this library did not write.
+    UTF-8, except for a catalogue that this library did not write. ``"page_fields"`` names the table that
+    ``page_field_store`` keeps, from which fields are then taken instead of from the pages.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
@@ -66,7 +69,7 @@ class Tables:
             sheet = self.sheet(name)
             for reason, count, key in sheet.errors.groupBy("reason").agg(F.count("*"), F.min("key")).collect():
                 problem = f"{source}: {reason} in {count} records, such as record {key}"
-                if reason == MALFORMED:
+                if not reason.startswith(UNREADABLE_CELL):
                     raise ValueError(problem)
                 logging.getLogger(__name__).warning(problem)
             self._csv_rows[name] = sheet.rows.select(columns)
@@ -91,17 +94,23 @@ class Tables:
             required = required or [field.name for field in schema if field.dataType == schemas.TEXT]
             encoding = self._inputs.get(f"{name}.encoding", usual)
             return read_csv(self.spark, source, schema, encoding, required, imposed=is_export)
-        store = SnapshotStore(self.spark, source, schema)
-        rows = store.read() if store.exists() else self.spark.read.schema(schema).parquet(source).select(schema.names)
+        store = self.store(name)
+        rows = store.read() if store else self.spark.read.schema(schema).parquet(source).select(schema.names)
         return Sheet(rows, given, no_errors)
 
+    def store(self, name: str) -> AppendStore | SnapshotStore | None:
+        """The store that the path of a table names, if it is one, so that only what is committed there is read."""
+        stores = (kind(self.spark, self.source(name), schemas.TABLES[name]) for kind in (SnapshotStore, AppendStore))
+        return next((store for store in stores if store.is_begun()), None)
+
     def check_columns(self, *names: str) -> None:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""
         for name in names:
             source = self.source(name)
             if isinstance(source, str) and not is_csv(source) and self._exists(name):
-                files = SnapshotStore(self.spark, source, schemas.TABLES[name]).latest_path() or source
-                require_columns(self.spark.read.parquet(files).columns, schemas.TABLES[name].names, name)
+                store = self.store(name)
+                if files := store.committed_path() if store else source:
+                    require_columns(self.spark.read.parquet(files).columns, schemas.TABLES[name].names, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The results of earlier runs: a table that has no rows if it is missing."""
@@ -138,6 +147,12 @@ class Tables:
         return self._log("rival_pages")
 
     def _log(self, name: str) -> FetchLog:
+        if PAGE_FIELDS in self._inputs:
+            return PageFieldStore(self.spark, str(self._inputs[PAGE_FIELDS]), name, self.profile(name)).log()
+        return self.raw_log(name)
+
+    def raw_log(self, name: str) -> FetchLog:
+        """``shop_pages`` or ``rival_pages`` with its pages, even if their fields are stored."""
         profile, rows = self.profile(name), self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         is_small = isinstance(self.source(name), str) and rows.rdd.getNumPartitions() <= cores // 2

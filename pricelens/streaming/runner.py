@@ -17,7 +17,7 @@ from pricelens.sources.csv_tables import is_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location, input_files
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
+from pricelens.sources.stores import AppendStore, UpsertStore
 from pricelens.sources.tables import Inputs, Tables
 
 # Unless told otherwise, a backlog is cut into this many batches, or more if they would be larger than this.
@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark refuses an aggregate after custom state lest a watermark drop rows between them. No stream here has one.
+_NO_WATERMARK = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
@@ -93,15 +95,17 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         """A table as a stream.
 
-        A folder of Parquet files is watched where it is. Of any other input, the rows with a new id
-        are split into files, so that it too is worked off in batches.
+        A folder of Parquet files is watched where it is, and so are the committed batches of a growing store. Of any
+        other input, the rows with a new id are split into files, so that it too is worked off in batches.
         """
         source, schema, rows = self.tables.source(table), schemas.TABLES[table], self.tables.read(table)
         if not self._is_watched(table):
-            backlog = AppendStore(self.spark, f"{self._progress}/backlog", schema)
+            backlog = AppendStore(self.spark, f"{self._progress}/backlog/{table}", schema)
             new_rows = rows.join(backlog.read(), schema.names[0], "left_anti")
             backlog.append(new_rows, rows_per_file=ceil(rows.count() / (_MIN_BATCHES * self._cores)))
-            source, rows = backlog.path, backlog.read()
+            source, rows = backlog.committed_path(), backlog.read()
+        elif store := self.tables.store(table):
+            source = store.committed_path()
         default_size = min(ceil(len(input_files(rows)) / _MIN_BATCHES), _MAX_FILES_PER_CORE * self._cores)
         reader = self.spark.readStream.schema(schema).options(
             maxFilesPerTrigger=self._files_per_batch or max(default_size, 1),
@@ -124,7 +128,8 @@ class StreamJob:
         source = self.tables.source(table)
         if not isinstance(source, str) or is_csv(source) or Location(self.spark, source).is_file():
             return False
-        return not SnapshotStore(self.spark, source, schemas.TABLES[table]).exists()
+        store = self.tables.store(table)
+        return store is None or (isinstance(store, AppendStore) and store.exists())
 
     def log(self, table: str) -> FetchLog:
         """``shop_pages`` or ``rival_pages`` as a stream."""
@@ -134,7 +139,7 @@ class StreamJob:
     def thin_out_copies(self, fetches: DataFrame, table: str) -> DataFrame:
         """If some fetch floods the table with copies, drop most of them where they are read.
 
-        A stream's ``dropDuplicates``, which must follow, would send all of them to one task.
+        The exact removal of copies, which must follow, would send all of them to one task.
         """
 
         def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +154,7 @@ class StreamJob:
         writer = writer.option("checkpointLocation", f"{self._progress}/checkpoint").trigger(availableNow=True)
         with _SETTINGS_LOCK:
             settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-            with _lent(self.spark, settings | {_PARTITIONS: str(self.partitions)}):
+            with _lent(self.spark, settings | _NO_WATERMARK | {_PARTITIONS: str(self.partitions)}):
                 query = writer.start()
         try:
             query.awaitTermination()

@@ -1,10 +1,14 @@
 """Stopping a job at a chosen point, as a crash would."""
 
+import shutil
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from pricelens.sources.files import Location
+
 
 @contextmanager
 def stopped_at(owner, method, call, after=False):
@@ -21,3 +25,20 @@ def stopped_at(owner, method, call, after=False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, method, stopping)
         yield
+
+
+@contextmanager
+def stopped_while_renaming(is_copied):
+    """Expect the code within to fail in a rename that, as on an object store, has copied only some of the files."""
+
+    def copy_some(source, path):
+        folder = Path(source.mounted_path())
+        for file in filter(is_copied, filter(Path.is_file, folder.rglob("*"))):
+            target = Path(path, file.relative_to(folder))
+            target.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(file, target)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Location, "move_to", copy_some)
+        yield

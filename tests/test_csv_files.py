@@ -14,7 +14,7 @@ from tests.brute_force.tables import group
 from tests.compare import assert_same_rows, rows_of
 from tests.small_shop import Shop, lookup_page, lookup_url
 
-AWKWARD = ['a,"b"\\', "two\r\nlines\n", "ends in\r", " 007 ", "N/A", "#1", "null", "\N{BOM}备注😀", '"', "\t", ""]
+AWKWARD = ['a,"b"\\', "two\r\nlines\n", "ends in\r", " 007 ", "N/A", "#1", "null", "\N{BOM}备注😀", '"', "\t", "\0", ""]
 
 
 def records(folder):
@@ -113,7 +113,8 @@ def test_exports_keep_any_text_and_feed_the_lookup(spark, tmp_path, output):
 def test_each_named_price_file_is_written_in_order_under_its_own_header(spark, built_tables, output):
     named = price_file_naming(spark, built_tables, output).collect()
     for file_id, rows in group(sorted(named), lambda row: row.file_id).items():
-        header, written = records(f"{output}/named_files/file_id={file_id}")
+        (folder,) = Path(output, "named_files").glob(f"file=Updated_id{file_id}_*/file_id={file_id}")
+        header, written = records(folder)
         assert header == [*rows[0].header, "Modified Product Name"]
         assert written == [[*row.cells, row.modified_name or ""] for row in rows]
     reasons = spark.read.parquet(f"{output}/naming_quarantine").groupBy("reason").count()
@@ -129,8 +130,17 @@ def test_a_long_price_file_is_named_by_many_tasks_and_written_in_ordered_parts(s
     inbox.mkdir()
     (inbox / "prices.csv").write_text("\n".join(["OEMSKU,DESCRIPTION", *lines]))
     named = price_file_naming(session, {}, output, files=str(inbox))
-    (folder,) = Path(output, "named_files").glob("file_id=*")
+    (folder,) = Path(output, "named_files").glob("file=Updated_prices.csv/*")
     assert len(list(folder.glob("part-*"))) == 4
     assert records(folder) == (["OEMSKU", "DESCRIPTION", "Modified Product Name"], rows)
     assert len(named.inputFiles()) > 1
     assert sorted(named.select("record_no", "modified_name").collect()) == [(int(sku), name) for sku, _, name in rows]
+
+
+def test_names_in_another_encoding_are_set_aside_and_not_taken_for_equal(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "old list.csv").write_text("OEMSKU,DESCRIPTION\n1,Grö\n2,Grü\n3,Pad\n", "latin-1")
+    named = price_file_naming(spark, {}, output, files=str(tmp_path / "inbox"))
+    assert rows_of(named.select("record_no", "modified_name")) == [(3, "Pad")]
+    set_aside = rows_of(spark.read.parquet(f"{output}/naming_quarantine").drop("file_id"))
+    assert set_aside == [("old list.csv", 1, "1,Grö", "invalid_utf8"), ("old list.csv", 2, "2,Grü", "invalid_utf8")]

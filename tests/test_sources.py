@@ -14,6 +14,7 @@ from pricelens.sources.sites import Sites
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
+from tests.stops import stopped_while_renaming
 
 IDS = schema(id=NUMBER)
 
@@ -73,6 +74,24 @@ def test_an_append_is_whole_or_absent(spark, output):
     assert rows_of(store.read()) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("left_out", ["_COMMITTED", "part-00001"])
+@pytest.mark.parametrize(("kind", "write"), [(AppendStore, "append"), (SnapshotStore, "publish")])
+def test_a_half_copied_change_stays_invisible(spark, output, kind, write, left_out):
+    def add(first):
+        rows = spark.range(first, first + 2, numPartitions=2).selectExpr("id", "'1'", "'$1'", "'u'")
+        getattr(kind(spark, output, TABLES["lookup_rows"]), write)(rows.toDF(*TABLES["lookup_rows"].names))
+
+    def seen():
+        return sorted(row.line_no for row in Tables(spark, {"lookup_rows": output}).read("lookup_rows").collect())
+
+    add(0)
+    with stopped_while_renaming(lambda file: left_out not in file.name):
+        add(2)
+    assert list(Path(output).glob("*00000002/part-00000*")) and seen() == [0, 1]
+    add(2)
+    assert seen() == ([0, 1, 2, 3] if kind is AppendStore else [2, 3])
+
+
 def test_appended_rows_are_numbered_after_earlier_ones(spark, output):
     store = AppendStore(spark, output, schema(line_no=NUMBER, id=NUMBER))
     first, second = ({row.line_no for row in store.append(spark.range(20)).collect()} for _ in range(2))
