@@ -9,9 +9,13 @@ from pyspark.sql.types import StructField, StructType
 
 from pricelens.operators.counting import category_counts, with_row_numbers, with_total
 from pricelens.operators.errors import write_errors
+from pricelens.operators.fingerprints import fingerprint
 from pricelens.operators.picking import first_by
 from pricelens.plans.catalogue.details import scrape_details
+from pricelens.profiles import profile_digest
 from pricelens.schemas import CATALOGUE, CATEGORY, NUMBER, TEXT, schema
+from pricelens.sources.fetch_log import FetchLog
+from pricelens.sources.page_index import PageIndex
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_count_report
 from pricelens.sources.stores import AppendStore, SnapshotStore
@@ -22,49 +26,64 @@ BATCH_REPORT = schema(batch_no=NUMBER, category_name=TEXT, sub_category=TEXT, n_
 _DEFAULT_BATCHES = 4
 
 
+def in_batches(rows: DataFrame, order: str, batch_size: int | None, n_batches: int) -> DataFrame:
+    """Add ``batch_no``, from 1 in the order of a column. Without a ``batch_size`` there are up to ``n_batches``."""
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("a batch has at least one URL")
+    batch_size = batch_size or max(ceil(rows.count() / n_batches), 1)
+    return with_row_numbers(rows, order, "batch_no").withColumn("batch_no", F.ceil(F.col("batch_no") / batch_size))
+
+
 def plan_batches(catalogue: DataFrame, products: DataFrame, batch_size: int | None) -> DataFrame:
     """The first catalogue row of each pending URL, with its ``batch_no`` from 1 in the order of the catalogue."""
     listings = first_by(catalogue.dropna(subset=["url"]), ["url"], "line_no")
     pending = materialize(listings.join(products.select("url").distinct(), "url", "left_anti"))
-    batch_size = batch_size or max(ceil(pending.count() / _DEFAULT_BATCHES), 1)
-    numbered = with_row_numbers(pending, "line_no", "row_no")
-    return numbered.select(*CATALOGUE.names, F.ceil(F.col("row_no") / batch_size).alias("batch_no"))
+    return in_batches(pending, "line_no", batch_size, _DEFAULT_BATCHES).select(PLANNED_URL.names)
 
 
-def _next_report(batch_no: int, earlier: DataFrame | None, added: DataFrame) -> DataFrame:
-    """The store's counts after a batch, from the report before it and that batch alone."""
-    counts = [category_counts(added).withColumn("n_appended", F.col("n_rows") * int(batch_no > 0))]
+def counts_after(earlier: DataFrame | None, added: DataFrame) -> DataFrame:
+    """A store's counts after a batch, from those before it and that batch alone. The first rows are not ``n_appended``."""
+    counts = [category_counts(added).withColumn("n_appended", F.col("n_rows") * int(earlier is not None))]
     counts += [] if earlier is None else [earlier.select(*CATEGORY, "n_rows", F.lit(0).alias("n_appended"))]
-    return with_total(reduce(DataFrame.unionByName, counts)).withColumn("batch_no", F.lit(batch_no).cast(NUMBER))
+    return with_total(reduce(DataFrame.unionByName, counts))
 
 
 def detail_scrape_saved_batches(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, batch_size: int | None = None
 ) -> DataFrame:
-    """Extract the pending products batch by batch, saving and reporting each before the next is read.
+    """Extract the pending products batch by batch, saving and reporting each before the next is parsed.
 
-    The batches, by default four, are fixed in ``batch_plan`` when the job first starts in a folder; a restart goes
-    on with the first that ``batched_products`` lacks. Returns ``batch_reports``, the store's counts at the start
-    and after each batch. Also writes ``reports/products``, and each batch's errors to ``batch_errors``.
+    The batches, by default four, are fixed in ``batch_plan``; a restart goes on with the first that
+    ``batched_products`` lacks. If the catalogue, the log or the profile has changed since, a finished plan is followed
+    by a new one, whose batches are numbered on. Each batch reads only its own pages, so small batches cost no more
+    HTML than large ones. Returns ``batch_reports``, the store's counts at the start and after each batch. Also writes
+    ``reports/products``, and each batch's errors to ``batch_errors``.
     """
-    if batch_size is not None and batch_size < 1:
-        raise ValueError("a batch has at least one URL")
     tables, output = Tables(spark, inputs), output_folder(spark, output)
+    catalogue, log = tables.read("catalogue_rows"), tables.shop_log()
     store = tables.continued_in("product_rows", f"{output}/batched_products")
     reports = AppendStore(spark, f"{output}/batch_reports", BATCH_REPORT)
-    plan = SnapshotStore(spark, f"{output}/batch_plan", PLANNED_URL)
-    if not plan.exists():
-        plan.publish(plan_batches(tables.read("catalogue_rows"), store.read(), batch_size), ["batch_no"])
-    planned, log = plan.read(), tables.shop_log()
+    plans = SnapshotStore(spark, f"{output}/batch_plan", PLANNED_URL)
+    if plans.exists():
+        _work_off(plans.read(), log, store, reports, output)
+    if plans.label() != (state := fingerprint([catalogue, log.rows.select("fetch_id")], profile_digest(log.profile))):
+        numbered_on = F.col("batch_no") + (len(store.numbers()) - 1)
+        plan = plan_batches(catalogue, store.read(), batch_size).withColumn("batch_no", numbered_on)
+        _work_off(plans.publish(plan, ["batch_no"], label=state), log, store, reports, output)
+    return reports.read()
 
-    # Both stores begin with the state at the start, so batch n is their change n + 1.
-    for batch_no in range(reports.last_number(), (planned.agg(F.max("batch_no")).first()[0] or 0) + 1):
-        if store.last_number() == batch_no:
-            records, errors = scrape_details(planned.where(F.col("batch_no") == batch_no), log)
+
+def _work_off(plan: DataFrame, log: FetchLog, store: AppendStore, reports: AppendStore, output: str) -> None:
+    """Save and report the batches that are still missing. Both stores have the state at the start as their batch 0."""
+    n_saved, n_reported = len(store.numbers()), len(reports.numbers())
+    last = plan.agg(F.max("batch_no")).first()[0] or n_saved - 1
+    index = PageIndex(log, plan.where(F.col("batch_no") >= n_saved)) if n_saved <= last else None
+    report = reports.read_batch(reports.last_number()) if n_reported else None
+    for batch_no in range(n_reported, last + 1):
+        if batch_no >= n_saved:
+            records, errors = scrape_details(plan.where(F.col("batch_no") == batch_no), index.log_of(batch_no))
             write_errors(f"{output}/batch_errors/batch_no={batch_no}", errors)
             store.append(records)
-        earlier = reports.read_batch(batch_no) if batch_no else None
-        report = _next_report(batch_no, earlier, store.read_batch(batch_no + 1))
-        write_count_report(report, f"{output}/reports/products")
-        reports.append(report)
-    return reports.read()
+        counts = counts_after(report, store.read_batch(store.last_number()))
+        write_count_report(counts, f"{output}/reports/products")
+        report = reports.append(counts.withColumn("batch_no", F.lit(batch_no).cast(NUMBER)))

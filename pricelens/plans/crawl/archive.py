@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.times import utc_day
 from pricelens.functions.urls import canonical
+from pricelens.operators.fingerprints import fingerprint
 from pricelens.operators.joins import hot_keys, is_hot
 from pricelens.schemas import FETCH_ORDER
 from pricelens.sources.fetch_log import is_answered
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize, output_folder, temporary_folder
+from pricelens.sources.sinks import write_table
 from pricelens.sources.stores import SnapshotStore
 from pricelens.sources.tables import Inputs, Tables
 
@@ -110,17 +112,26 @@ def page_archive_retention(
     """Shrink the competitor archive to the last ``days`` days, and each URL's current page and latest fetch.
 
     What is kept becomes a new version of the store ``retained_archive``, laid out by site and day, which any job
-    takes as ``rival_pages``. The given ``archive``, which may be that store, is only read: removing it or older
-    versions is left to their owner. Without one, the competitor log is first archived in a scratch folder.
+    takes as ``rival_pages``; there is none if it would equal the last. The given ``archive``, which may be that store,
+    is only read. ``superseded_files`` lists its files and those of older versions, for their owner to remove.
+    Without an archive, the competitor log is first archived in a scratch folder.
     """
+    output, given = output_folder(spark, output), [archive] if archive else []
     if archive is None:
         archive = f"{temporary_folder(spark)}/archive"
         archive_fetches(Tables(spark, inputs).read("rival_pages"), archive)
     kept = retained_fetches(Tables(spark, {"rival_pages": archive}).read("rival_pages"), days)
-    store = SnapshotStore(spark, f"{output_folder(spark, output)}/retained_archive", kept.schema)
+    store = SnapshotStore(spark, f"{output}/retained_archive", kept.schema)
+    states = (fingerprint([rows.select("fetch_id", "kept_as")]) for rows in (kept, store.read()))
+    if not store.exists() or len(set(states)) > 1:
+        store.publish_with(kept.write.partitionBy(*LAYOUT))
+
+    def files(*folders: str) -> DataFrame:
+        return spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True).select("path", "length")
+
+    write_table(files(store.path, *given).subtract(files(store.committed_path())), f"{output}/superseded_files")
     html_bytes = F.octet_length("html").cast("long").alias("html_bytes")
-    stored = store.publish_with(kept.write.partitionBy(*LAYOUT))
-    return stored.select("fetch_id", "site", "url", "fetched_at", "status", html_bytes, "kept_as")
+    return store.read().select("fetch_id", "site", "url", "fetched_at", "status", html_bytes, "kept_as")
 
 
 def page_url_dedup(spark: SparkSession, inputs: Inputs) -> DataFrame:

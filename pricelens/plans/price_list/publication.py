@@ -1,19 +1,20 @@
 """From delivered price files to the price list that is published, in one restartable run."""
 
 from collections.abc import Callable
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from pricelens.functions.text import search_term
+from pricelens.operators.fingerprints import fingerprint
 from pricelens.operators.joins import skew_join
 from pricelens.plans.competitors.market import is_undercut, proposed_price
 from pricelens.plans.competitors.offers import positive_offers
 from pricelens.plans.current_rows import distinct_skus
 from pricelens.plans.price_list.names import with_unique_names
 from pricelens.plans.price_list.updates import latest_values, usable_updates
+from pricelens.profiles import profile_digest
 from pricelens.schemas import PRICE_LINE, TEXT, schema
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.sinks import write_csv
@@ -23,10 +24,11 @@ from pricelens.sources.tables import Inputs, Tables
 OFFER = schema(search_term=TEXT, site=TEXT, price=DoubleType())
 
 
-def _stage(folder: str, columns: StructType, read: list[DataFrame], compute: Callable[[], DataFrame]) -> DataFrame:
+def _stage(
+    folder: str, columns: StructType, read: list[DataFrame], compute: Callable[[], DataFrame], *settings: str
+) -> DataFrame:
     """A stage's table, kept under a digest of what it reads, so that it is computed once for each state of that."""
-    states = [tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()) for rows in read]
-    store = SnapshotStore(read[0].sparkSession, f"{folder}/{sha256(repr(states).encode()).hexdigest()[:16]}", columns)
+    store = SnapshotStore(read[0].sparkSession, f"{folder}/{fingerprint(read, *settings)}", columns)
     return store.read() if store.exists() else store.publish(compute().select(columns.names))
 
 
@@ -36,16 +38,18 @@ def price_list_publication_run(
     """Merge the deliveries, reprice what competitors undercut, add display names, and write the final list.
 
     Writes ``final_price_list.csv``. The stages ``merged`` and ``offers`` are skipped on a restart, and done again
-    once further files or fetches have arrived. What cannot be merged is set aside as by ``price_list_upsert``.
+    once their input or the profile has changed. What cannot be merged is set aside as by ``price_list_upsert``.
     """
     tables, output = Tables(spark, inputs), output_folder(spark, output)
     lines, updates = tables.read("price_list"), usable_updates(tables, output, files)
     merged = _stage(f"{output}/merged", PRICE_LINE, [lines, updates], lambda: latest_values(lines, updates))
+    log = tables.rival_log()
     offers = _stage(
         f"{output}/offers",
         OFFER,
-        [merged.select("oemsku"), tables.read("rival_sites"), tables.read("rival_pages").select("fetch_id")],
-        lambda: positive_offers(tables.rival_log(), tables.sites()).join(distinct_skus(merged), "search_term", "semi"),
+        [merged.select("oemsku"), tables.read("rival_sites"), log.rows.select("fetch_id")],
+        lambda: positive_offers(log, tables.sites()).join(distinct_skus(merged), "search_term", "semi"),
+        profile_digest(log.profile),
     )
 
     cheapest = offers.groupBy("search_term").agg(F.min("price").alias("lowest_price"))
