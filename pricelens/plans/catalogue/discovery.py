@@ -7,11 +7,12 @@ join of the URLs found so far, with the names that led to them, to that table.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.places import links
 from pricelens.operators.errors import errors_of, write_errors
+from pricelens.operators.joins import skew_join
 from pricelens.schemas import CATALOGUE, CATEGORY
 from pricelens.sources.fetch_log import FetchLog, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
@@ -27,30 +28,73 @@ PAGE_NUMBER = "page=([0-9]+)"
 _TREE_PLACES = ("category_links", "sub_category_links")
 DISCOVERY_PLACES = (*_TREE_PLACES, "last_page_href", "product_links")
 _PAGES_PER_BLOCK = 10_000
+_MOST_PAGES = 2**63 - 1
+_NUMBERED_URL = rf"(?s)\A(.*){PAGE_PARAMETER}([1-9][0-9]*)\z"
 
 
 def page_count(last_page_href: Column | str) -> Column:
     """The number of pages of a listing, read from its link to the last one; 1 if there is none."""
-    return F.coalesce(F.regexp_extract(last_page_href, PAGE_NUMBER, 1).try_cast("bigint"), F.lit(1))
+    digits = F.regexp_extract(last_page_href, PAGE_NUMBER, 1)
+    return F.when(digits != "", F.coalesce(digits.try_cast("bigint"), F.lit(_MOST_PAGES))).otherwise(1)
+
+
+def page_url(page_no: str) -> Column:
+    """The URL of a page of the listing (``listing_url``, ``page_count``). A listing of one page is that page."""
+    numbered = F.concat("listing_url", F.lit(PAGE_PARAMETER), F.col(page_no).cast("string"))
+    return F.when(F.col("page_count") == 1, F.col("listing_url")).otherwise(numbered)
 
 
 def numbered_pages(listings: DataFrame) -> DataFrame:
     """Expand listings (``listing_url``, ``page_count``) into a ``page_no`` and ``page_url`` per page.
 
-    A listing of one page is that page. A very long listing is expanded in blocks, by several tasks.
+    A very long listing is expanded in blocks, by several tasks.
     """
     first, count = F.col("first_page"), F.col("page_count")
-    numbered_url = F.concat("listing_url", F.lit(PAGE_PARAMETER), F.col("page_no").cast("string"))
     return (
         listings.where(count >= 1)
         .withColumn("first_page", F.explode(F.sequence(F.lit(1), count, F.lit(_PAGES_PER_BLOCK))))
         .repartition("listing_url", "first_page")
         .withColumn("page_no", F.explode(F.sequence(first, F.least(first + (_PAGES_PER_BLOCK - 1), count))))
-        .withColumn("page_url", F.when(count == 1, F.col("listing_url")).otherwise(numbered_url))
+        .withColumn("page_url", page_url("page_no"))
         .drop("first_page")
     )
 
 
+def pages_in_range(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """Those of some pages whose ``url`` is a numbered page of a listing, with ``listing_url`` and ``page_no``.
+
+    This is an interval join of the numbers that were fetched with each listing's range, so its work does not depend
+    on how many pages a listing claims to have.
+    """
+    listing_url, digits = (F.regexp_extract("url", _NUMBERED_URL, group) for group in (1, 2))
+    numbered = (
+        pages.where(F.col("url").contains(PAGE_PARAMETER))
+        .withColumns({"listing_url": listing_url, "page_no": digits.try_cast("bigint")})
+        .dropna(subset=["page_no"])
+    )
+    joined = skew_join(numbered, listings.where("page_count > 1"), ["listing_url"])
+    return joined.where("page_no <= page_count").drop("page_count")
+
+
+def page_gaps(listings: DataFrame, present: DataFrame) -> DataFrame:
+    """The runs of pages, ``first_page`` to ``last_page``, that listings have beside those (``page_no``) present.
+
+    A listing opens a gap after page 0 and closes it at its last page. A present page closes one before itself and
+    opens one after itself. Where these cancel there is no edge, so only the ends of gaps are ever sorted.
+    """
+    edges = listings.selectExpr("listing_url", "stack(2, 0L, 1, page_count, -1) as (page, change)").union(
+        present.selectExpr("listing_url", "stack(2, page_no - 1, -1, page_no, 1)")
+    )
+    gaps = (
+        edges.groupBy("listing_url", "page")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+        .withColumn("last_page", F.lead("page").over(Window.partitionBy("listing_url").orderBy("page")))
+        .where("change > 0")
+    )
+    return gaps.select("listing_url", (F.col("page") + 1).alias("first_page"), "last_page")
+
+
 class Discovery:
     """The levels of a walk through the stored storefronts. Only current pages count.
 
@@ -88,36 +132,52 @@ class Discovery:
         return materialize(undivided.unionByName(divided).distinct())
 
     @cached_property
-    def _listings(self) -> DataFrame:
-        return self._visit(self.tree.select(F.col("listing_url").alias("url")).dropna().distinct())
+    def _listing_visits(self) -> DataFrame:
+        visits = self._visit(self.tree.select(F.col("listing_url").alias("url")).dropna().distinct())
+        count = page_count("last_page_href").alias("page_count")
+        return materialize(visits.select("url", "has_page", "product_links", F.col("url").alias("listing_url"), count))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The ``listing_url`` and ``page_count`` of every listing that has a current page."""
+        return self._listing_visits.where("has_page").select("listing_url", "page_count")
+
+    @cached_property
+    def fetched_pages(self) -> DataFrame:
+        """The pages (``url``) of those listings that were ever fetched, with their ``product_links``."""
+        numbered = pages_in_range(self.pages.select("url", "has_page", "product_links"), self.listings)
+        single = self._listing_visits.where("has_page and page_count = 1").withColumnRenamed("page_count", "page_no")
+        return materialize(numbered.unionByName(single))
 
     @cached_property
     def listing_pages(self) -> DataFrame:
-        """Every numbered page (``url``) of every listing that has a current page, with what it holds."""
-        listings = self._listings.where("has_page").select(
-            F.col("url").alias("listing_url"), page_count("last_page_href").alias("page_count")
-        )
-        return materialize(self._visit(numbered_pages(listings).withColumnRenamed("page_url", "url")))
+        """Every numbered page (``url``) of those listings, fetched or not, with what it holds."""
+        return materialize(self._visit(numbered_pages(self.listings).withColumnRenamed("page_url", "url")))
 
     def products(self) -> DataFrame:
         """The catalogue: one row per product link on each page of each category and sub-category."""
-        listed = self.listing_pages.where("has_page").select("listing_url", "url", "product_links")
+        listed = self.fetched_pages.where("has_page").select("listing_url", "url", "product_links")
         placed = self.tree.join(listed, "listing_url").select(*CATEGORY, "url", "product_links").distinct()
         return placed.select(*CATEGORY, F.inline(links("product_links"))).toDF(*CATALOGUE.names)
 
     def errors(self) -> list[DataFrame]:
-        """Failed logins, and on each level the missing pages and the pages with anchors that lead nowhere."""
+        """Failed logins, and on each level the missing pages and the pages with anchors that lead nowhere.
+
+        A run of listing pages that were never fetched is one error, whose key ends like ``page=4..900``.
+        """
 
         def dead_anchor(place: str) -> Column:
             return F.when(F.array_size(links(place)) < F.array_size(place), "anchor_without_href")
 
-        missing = missing_page_reason()
+        missing, first, last = missing_page_reason(), F.col("first_page"), F.col("last_page")
+        run = F.concat("listing_url", F.lit(PAGE_PARAMETER), F.concat_ws("..", first, F.when(last > first, last)))
         return [
             errors_of(self.pages, "login", "url", F.when(F.col("login_failed"), "login_failed")),
             errors_of(self._homes, "home", "url", missing, dead_anchor("category_links")),
             errors_of(self._category_pages, "category", "url", missing, dead_anchor("sub_category_links")),
-            errors_of(self._listings, "listing", "url", missing),
-            errors_of(self.listing_pages, "listing_page", "url", missing, dead_anchor("product_links")),
+            errors_of(self._listing_visits, "listing", "url", missing),
+            errors_of(self.fetched_pages, "listing_page", "url", missing, dead_anchor("product_links")),
+            errors_of(page_gaps(self.listings, self.fetched_pages), "listing_page", run, F.lit("not_fetched")),
         ]
 
 
@@ -162,6 +222,17 @@ def listing_page_frontier(spark: SparkSession, inputs: Inputs, output: str | Non
     return pages
 
 
+def listing_page_gaps(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """List for the fetcher each run of listing pages that have no current page, however many pages it spans.
+
+    Writes ``listing_gaps``.
+    """
+    discovery = Discovery(Tables(spark, inputs).shop_log())
+    gaps = page_gaps(discovery.listings, discovery.fetched_pages.where("has_page"))
+    gaps = discovery.listings.join(gaps, "listing_url").withColumn("first_url", page_url("first_page"))
+    return write_table(gaps, f"{output_folder(spark, output)}/listing_gaps")
+
+
 def compare_catalogues(old: DataFrame, new: DataFrame) -> DataFrame:
     """The URLs that were added or removed, or whose set of names or of places differs.
 

@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
-from itertools import combinations, groupby
+from itertools import combinations, count, groupby
+from types import SimpleNamespace
 
 from tests.brute_force.pages import amount, host, product_number
-from tests.brute_force.tables import above_zero, answered, available, csv_records, group, page, term, words
+from tests.brute_force.tables import Log, above_zero, answered, available, csv_records, group, page, term, words
 
 
 def category_tree(data):
@@ -31,6 +33,13 @@ def listing_page_frontier(data):
             yield listing, number, len(urls), url, found is not None, found and len(found.product_links)
 
 
+def listing_page_gaps(data):
+    for (listing, fetched), run in groupby(listing_page_frontier(data), lambda row: (row[0], row[4])):
+        if not fetched:
+            pages = list(run)
+            yield listing, pages[0][2], pages[0][1], pages[-1][1], pages[0][3]
+
+
 def catalogue_discovery(data):
     for *place, url in {(*row[1:3], url) for row in category_tree(data) for url in _page_urls(data, row[3])}:
         for link in data.shop.pages[url].product_links if url in data.shop.pages else []:
@@ -299,3 +308,77 @@ def detail_scrape_saved_batches(data):
         added = counted([data.listings[url] for url in pending[start : start + size] if url in data.shop.pages])
         stored.update(added)
         yield from ((batch_no, *names, n, added[names]) for names, n in stored.items())
+
+
+def _scrape_runs(data, cutoffs):
+    stored = set(data.records)
+    for run_no, cutoff in enumerate([*cutoffs, datetime.max.replace(tzinfo=timezone.utc)], 1):
+        seen = SimpleNamespace(shop=Log([f for f in data.shop_pages if f.fetched_at < cutoff], has_login=True))
+        for url, rows in group(catalogue_discovery(seen), lambda row: row[3]).items():
+            if url in seen.shop.pages and url not in stored:
+                stored.add(url)
+                yield run_no, *_product(seen, min(rows)[:3], url)
+
+
+def shop_scrape_run(data):
+    return _scrape_runs(data, [])
+
+
+def recurring_shop_scrape(data):
+    return _scrape_runs(data, [datetime(2025, 3, day, tzinfo=timezone.utc) for day in (17, 24)])
+
+
+def stream_catalogue_details(data):
+    for *values, url in product_detail_scrape(data):
+        yield url, *values[:4], data.shop.current[url].fetch_id, *values[4:]
+
+
+def page_field_store(data):
+    rival_fields = ("tag_price", "lookup_price", "item_title", "item_price", "part_no", "sku_id")
+    for name, log in (("shop", data.shop), ("rival", data.rival)):
+        good = set(log.good)
+        for fetch in log.fetches:
+            fields, links = [None] * 10, []
+            if fetch in good and name == "shop":
+                fields[:4], links = page(fetch).product_fields, page(fetch).product_links
+            elif fetch in good:
+                fields[4:], links = [page(fetch)[field] for field in rival_fields], page(fetch).result_links
+            about = fetch.fetch_id, fetch.url, fetch.fetched_at, fetch.status
+            yield name, *about, fetch in good, log.current.get(fetch.url) == fetch, *fields, [url for _, url in links]
+
+
+def price_list_without_discontinued(data):
+    live = {fetch for fetch in data.shop.good if page(fetch).product_fields != (None,) * 4}
+    telling = [f for f in data.shop.fetches if product_number(f.url) and (f.status == 404 or f in live)]
+    evidence = group(telling, lambda fetch: product_number(fetch.url))
+    for line in data.price_list:
+        fetches = evidence.get(line.oemsku, [])
+        gone = {host(fetch.url): fetch not in live for fetch in fetches}.values()
+        state, since = "unknown" if not gone else "discontinued" if all(gone) else "active", None
+        for fetch in fetches if state == "discontinued" else []:
+            since = None if fetch in live else since or fetch.fetched_at
+        yield *line, len(gone), sum(gone), state, since
+
+
+def numbered(names):
+    """The names in their order, each repeat with the lowest number that gives a new name."""
+    taken, seen, result = set(names), set(), []
+    for name in names:
+        if name is not None and name in seen:
+            name = next(tried for number in count(2) if (tried := f"{name} ({number})") not in taken)
+            taken.add(name)
+        seen.add(name)
+        result.append(name)
+    return result
+
+
+def distinct_product_names(data):
+    rows, changed = [[line.description, line.oemsku or "", line.brand or ""] for line in data.price_list], True
+    while changed:
+        changed = False
+        for name, bearers in group(rows, lambda row: row[0]).items():
+            telling = [at for at in (1, 2) if name is not None and len({row[at] for row in bearers}) > 1]
+            for row in bearers:
+                if telling and row[telling[0]]:
+                    row[0], row[telling[0]], changed = f"{name} - {row[telling[0]]}", "", True
+    return [(*line, name) for line, name in zip(data.price_list, numbered([row[0] for row in rows]))]
