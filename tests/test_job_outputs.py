@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
 import csv
+import gzip
 import os
 from collections import Counter
 from decimal import Decimal
@@ -10,13 +11,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.functions.places import Place, Step
 from pricelens.plans import full_run
 from pricelens.plans.catalogue import batches, details, discovery, exports, history, insights, store
 from pricelens.plans.competitors import extraction, lookup, market, offers
 from pricelens.plans.crawl import archive, failures
 from pricelens.plans.matching import hits
-from pricelens.plans.price_list import names, publication, updates
-from pricelens.profiles import InvalidProfile
+from pricelens.plans.price_list import discontinued, names, publication, updates
+from pricelens.profiles import RIVAL, InvalidProfile
 from pricelens.schemas import PRICE_LINE, PRODUCT, TABLES, MissingColumns
 from pricelens.sources import fetch_log
 from pricelens.sources.deliveries import LOADED_FILES, QUARANTINE
@@ -26,7 +28,7 @@ from pricelens.sources.tables import Tables
 from tests.brute_force import competitors, shop
 from tests.brute_force.tables import load
 from tests.compare import assert_same_rows, rows_of
-from tests.small_shop import STORE, Shop, item_page, item_url, search_page, search_url
+from tests.small_shop import STORE, Shop, item_page, item_url, product_page, product_url, search_page, search_url
 from tests.stops import stopped_at
 
 
@@ -145,6 +147,23 @@ def test_names_are_written_with_quotes_line_breaks_and_leading_zeros(spark, buil
     assert reasons == {"no_description": 2, "shared_description_without_sku": 1}
 
 
+def test_every_line_is_written_as_current_or_as_discontinued(spark, tmp_path, output):
+    listed = Shop()
+    histories = {"007": ["+--", "-+-"], "7": ["+-", "+"], "back": ["-+?"], "never": ["--?"], "quiet": ["?"], None: []}
+    for sku, storefronts in histories.items():
+        listed.price_line("Acme", sku, 'Pad, "two"\nlines', "1", "2")
+        for storefront, signs in zip(("one.", "two."), storefronts):
+            for minute, sign in enumerate(signs):
+                url, status = product_url(sku).replace("one.", storefront), {"+": 200, "-": 404, "?": 503}[sign]
+                listed.shop_fetch(f"{url}&n={minute}", product_page(ours="$1"), minute, status)
+    folder = listed.write(tmp_path)
+    marked = discontinued.price_list_without_discontinued(spark, folder, output)
+    assert_same_rows(marked, shop.price_list_without_discontinued(load(folder)))
+    assert sorted(row["oemsku"] for row in csv_rows(f"{output}/discontinued_lines.csv")) == ["007", "never"]
+    current = Tables(spark, {"price_list": f"{output}/current_price_list.csv"}).read("price_list")
+    assert_same_rows(current, [line for line in load(folder).price_list if line.oemsku not in ("007", "never")])
+
+
 def test_proposals_are_written_as_csv(spark, built_tables, output):
     proposals = market.repricing_to_99(spark, built_tables, output).collect()
     prices = {row["oemsku"]: row["new_price"] for row in csv_rows(f"{output}/price_proposals.csv")}
@@ -208,33 +227,36 @@ def test_price_files_are_taken_from_a_folder_as_they_come(spark, tmp_path, outpu
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # Made up for the test, with a byte that is not UTF-8.
-    (inbox / "march.csv").write_bytes(b"OEMSKU,BRAND\n007,A\xff\n")
+    (inbox / "march.csv").write_bytes(b"OEMSKU,BRAND\n007,A\n008,A\xff\n")
     updates.price_file_load(spark, {}, output, files=str(inbox))
     (inbox / "april.csv").write_bytes(b"BRAND,DESCRIPTION,COST,PRICE\nA,x,1,2\n")
     rows = updates.price_file_load(spark, {}, output, files=str(inbox))
-    assert rows_of(rows.select("oemsku", "brand")) == [("007", "A\N{REPLACEMENT CHARACTER}")]
+    assert rows_of(rows.select("oemsku", "brand")) == [("007", "A")]
+    quarantine = AppendStore(spark, f"{output}/price_files/quarantine", QUARANTINE).read().drop("file_id")
+    assert rows_of(quarantine)[-1] == ("march.csv", 3, "008,A\xff", "invalid_utf8")
     loaded = AppendStore(spark, f"{output}/price_files/loaded_files", LOADED_FILES).read().drop("file_id")
     assert rows_of(loaded) == [
         ("april.csv", "lacks OEMSKU", 0, 1),
-        ("march.csv", "lacks DESCRIPTION, COST, PRICE", 1, 0),
+        ("march.csv", "lacks DESCRIPTION, COST, PRICE", 1, 1),
     ]
 
 
 def deliver(path, text, second):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text)
+    path.write_bytes(text.encode() if isinstance(text, str) else text)
     os.utime(path, (second, second))
     return str(path.parent)
 
 
 def test_a_new_file_under_an_old_name_is_loaded_and_an_old_one_is_not_read(spark, tmp_path, output):
-    deliver(tmp_path / "inbox" / "long list.csv", "OEMSKU,DESCRIPTION\nB," + "x" * 1000, 1)
+    packed = gzip.compress(b"OEMSKU,DESCRIPTION\nB,x")
+    deliver(tmp_path / "inbox" / "long list.csv.gz", packed, 1)
     inbox = deliver(tmp_path / "inbox" / "prices.csv", "OEMSKU,PRICE\nA,10", 1)
     updates.price_file_load(spark, {}, output, files=inbox)
     deliver(tmp_path / "inbox" / "prices.csv", "OEMSKU,PRICE\nA,99", 2)
-    refusing_long_files = spark.newSession()
-    refusing_long_files.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
-    rows = updates.price_file_load(refusing_long_files, {}, output, files=inbox)
+    # Deliberately corrupted, so that reading it would fail.
+    deliver(tmp_path / "inbox" / "long list.csv.gz", packed[::-1], 1)
+    rows = updates.price_file_load(spark, {}, output, files=inbox)
     assert_same_rows(rows.select("oemsku", "list_price"), [("A", Decimal(10)), ("A", Decimal(99)), ("B", None)])
 
 
@@ -270,6 +292,18 @@ def test_publication_goes_on_after_a_stop_and_after_further_deliveries(spark, bu
     assert len(csv_rows(f"{output}/final_price_list.csv")) == final.count()
 
 
+def test_publication_notices_a_value_that_moved_to_an_empty_column_and_a_new_profile(spark, tmp_path, output):
+    def published(cost, price, profile=RIVAL):
+        listed = Shop()
+        listed.price_line("X", "1", "Pad", cost, price)
+        listed.rival_fetch(search_url("fir", "1"), search_page("$30") + "<em>$20</em>")
+        inputs = {"folder": listed.write(tmp_path / f"cost {cost}"), "rival_profile": profile}
+        return publication.price_list_publication_run(spark, inputs, output).first()[3:6]
+
+    assert published("50", None) == (50, None, 30)
+    assert published(None, "50", RIVAL | {"tag_price": Place((Step("em"),))}) == (None, 50, 20)
+
+
 def test_saved_batches_survive_a_stop_and_are_not_extracted_again(spark, built_tables, data, output, monkeypatch):
     expected = list(shop.detail_scrape_saved_batches(data))
     with stopped_at(batches, "write_count_report", call=3):
@@ -359,11 +393,15 @@ def test_retention_spares_its_input_and_can_be_stopped_and_repeated(spark, built
     assert len(kept) < len(data.rival.fetches) and {row.url for row in kept} == {f.url for f in data.rival.fetches}
     assert list(Path(retained).glob("version-*/site=*/fetch_day=*/*.parquet"))
 
+    superseded = {row.path.removeprefix("file:") for row in spark.read.parquet(f"{output}/superseded_files").collect()}
+    assert superseded == {str(file) for file in files if file.suffix == ".parquet"}
+
     with stopped_at(Location, "move_to", 1):
-        archive.page_archive_retention(spark, {}, output, archive=retained, days=0)
+        archive.page_archive_retention(spark, {}, output, archive=given, days=99)
     whole_rows = [fetch for fetch in data.rival.fetches if fetch.fetch_id in {row.fetch_id for row in kept}]
     assert_same_rows(Tables(spark, {"rival_pages": retained}).read("rival_pages"), whole_rows)
     assert_same_rows(archive.page_archive_retention(spark, {}, output, archive=retained, days=0), kept)
+    assert len(list(Path(retained).glob("version-*"))) == 1
 
 
 def test_a_history_merged_from_parts_equals_a_rebuild(spark, built_tables, data, output):
