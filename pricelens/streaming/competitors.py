@@ -18,6 +18,7 @@ from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import ITEM_SITE
 from pricelens.sources.tables import Inputs
 from pricelens.streaming.runner import StreamJob
+from pricelens.streaming.seen_ids import first_arrivals
 
 CRAWL_RUN = schema(site=TEXT, started_at=TIME, ended_at=TIME, n_fetches=NUMBER, n_good=NUMBER)
 
@@ -110,9 +111,9 @@ def stream_sku_match(
 
 
 def _distinct_fetches(job: StreamJob) -> DataFrame:
-    """The fetches without their pages, each once. Telling a late copy from a new fetch takes one id of state each."""
+    """The fetches without their pages, each once. Late copies are told from new fetches by the ranges of seen ids."""
     fetches = job.read("rival_pages").select("fetch_id", "site", "fetched_at", "status", is_answered().alias("good"))
-    return job.thin_out_copies(fetches, "rival_pages").dropDuplicates(["fetch_id"])
+    return first_arrivals(job.thin_out_copies(fetches, "rival_pages"), "fetch_id")
 
 
 def stream_fetch_health(

@@ -13,9 +13,9 @@ from pricelens.operators.picking import last_by
 from pricelens.plans.catalogue.details import pending_listings
 from pricelens.plans.crawl.links import is_internal
 from pricelens.schemas import FETCH_ORDER, LISTING, NUMBER, PRODUCT_FIELDS, TABLES
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import IterationState, materialize
 from pricelens.sources.sinks import write_count_report
-from pricelens.sources.stores import AppendStore, SnapshotStore
+from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Inputs
 from pricelens.streaming.runner import StreamJob
 
@@ -59,7 +59,8 @@ def stream_product_resume(
 
     The store ``products`` starts as ``product_rows`` and is the only state: each batch is checked
     against it, so a replay adds nothing. Returns the records that streams have added. Failed
-    logins go to ``failed_logins``.
+    logins go to ``failed_logins``. The catalogue is read once, at the start; if it keeps growing
+    too, use ``stream_catalogue_details``.
     """
     job = StreamJob(spark, inputs, output, "product_resume", files_per_batch)
     store = AppendStore(spark, job.tables.continued_in("product_rows", f"{job.output}/products").path, STREAMED_PRODUCT)
@@ -89,6 +90,56 @@ def stream_product_resume(
     return appended.select("url", *LISTING, "product_number", "fetch_id", *PRODUCT_FIELDS)
 
 
+def stream_catalogue_details(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Build product records while catalogue rows and product pages both keep arriving, in any order.
+
+    The two streams are joined by URL. Unlike Spark's own stream-stream join, which keeps every row of both sides, the
+    state holds only each URL's first catalogue line and latest good page. A record is written in the batch that brings
+    its second half, and again when a better half arrives. The store ``streamed_products`` starts as ``product_rows``,
+    which stay as they are. Returns the records added to it. Failed logins go to ``failed_logins``.
+    """
+    job = StreamJob(spark, inputs, output, "catalogue_details", files_per_batch, state_partitions)
+    # Only the first rows have a line number, so an added record is known by its URL alone.
+    store = UpsertStore(spark, f"{job.output}/streamed_products", STREAMED_PRODUCT, ["url", "line_no"])
+    failed_logins, no_number = AppendStore(spark, f"{job.output}/failed_logins", ERROR), F.lit(None).cast(NUMBER)
+    if not store.exists():
+        store.upsert(job.tables.read_or_empty("product_rows").withColumn("fetch_id", no_number))
+    first_urls = materialize(store.read().dropna(subset=["line_no"]).select("url").distinct())
+    # Kept as the join needs them, so that a batch shuffles only its own records.
+    first_urls = first_urls.repartition(job.partitions, "url").persist()
+
+    page = F.when(F.col("good"), F.struct(*FETCH_ORDER, *PRODUCT_FIELDS)).alias("page")
+    fetches = job.log("shop_pages").fetches(*PRODUCT_FIELDS).where("good or login_failed")
+    lines = job.read("catalogue_rows").dropna(subset=["url"]).select("url", F.struct("line_no", *LISTING).alias("line"))
+    halves = (
+        lines.unionByName(fetches.select("url", page, "login_failed"), allowMissingColumns=True)
+        .groupBy("url")
+        .agg(F.min("line").alias("line"), F.max("page").alias("page"), F.bool_or("login_failed").alias("login_failed"))
+    )
+    scratch = IterationState()
+
+    def write(batch: DataFrame, _: int) -> None:
+        changed = scratch.replace(batch)
+        whole = changed.where("line is not null and page is not null").join(first_urls, "url", "left_anti")
+        records = whole.select("url", "line.*", "page.*", product_number("url").alias("product_number"))
+        store.upsert(records.withColumn("line_no", no_number))
+        errors = errors_of(changed.where("login_failed"), "detail", "url", F.lit("login_failed"))
+        failed_logins.append_missing(errors, ["key"])
+
+    try:
+        job.catch_up(halves.writeStream.outputMode("update").foreachBatch(write))
+    finally:
+        first_urls.unpersist()
+    return store.read().where("line_no is null").select("url", *LISTING, "product_number", "fetch_id", *PRODUCT_FIELDS)
+
+
 def stream_insights_report(
     spark: SparkSession,
     inputs: Inputs,

@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from pricelens.operators.errors import ERROR
@@ -11,14 +12,14 @@ from pricelens.plans.crawl.archive import archive_fetches
 from pricelens.schemas import TABLES
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Tables
-from pricelens.streaming import competitors, runner, shop
+from pricelens.streaming import competitors, runner, seen_ids, shop
 from tests.brute_force import competitors as brute_rivals
 from tests.brute_force import promises
 from tests.brute_force import shop as brute_shop
 from tests.brute_force.tables import load
 from tests.compare import assert_same_rows, rows_of
 from tests.small_shop import START, STORE, Shop, item_page, item_url, search_page, search_url, write_rows
-from tests.stops import stopped_at
+from tests.stops import stopped_at, stopped_while_renaming
 
 
 @pytest.fixture
@@ -104,6 +105,52 @@ def test_neither_a_replay_nor_a_second_delivery_repeats_a_product(spark, built_t
     assert_same_rows(errors, [("detail", url, "login_failed") for url in failed])
 
 
+@pytest.mark.parametrize("order", [("shop_pages", "catalogue_rows"), ("catalogue_rows", "shop_pages")], ids="-".join)
+def test_pages_and_catalogue_rows_wait_for_each_other(spark, built_tables, deliver, tmp_path, order):
+    output = str(tmp_path / "output")
+    data, inputs = load(built_tables), deliver("shop_pages", []) | deliver("catalogue_rows", [])
+    # The worse rows come first, so that the better ones must revise the records.
+    rows = {"shop_pages": data.shop.fetches, "catalogue_rows": data.catalogue_rows[::-1]}
+    (first, second), options = order, {"files_per_batch": 2, "state_partitions": 2}
+    deliver(first, rows[first])
+    assert shop.stream_catalogue_details(spark, inputs, output, **options).isEmpty()
+    deliver(second, rows[second][: -len(rows[second]) // 3])
+    with stopped_at(UpsertStore, "upsert", call=1, after=True):
+        shop.stream_catalogue_details(spark, inputs, output, **options)
+    deliver(second, rows[second])
+    added = shop.stream_catalogue_details(spark, inputs, output, **options).collect()
+    assert_same_rows(added, brute_shop.stream_catalogue_details(data))
+
+    store = UpsertStore(spark, f"{output}/streamed_products", shop.STREAMED_PRODUCT, ["url", "line_no"])
+    assert_same_rows(store.read().where("fetch_id is null").drop("fetch_id"), data.product_rows)
+    state = spark.read.load(f"{output}/streams/catalogue_details/checkpoint", "statestore")
+    assert state.count() <= len({*data.shop.by_url, *data.listings}) < len(data.shop.fetches)
+    failed = {fetch.url for fetch in set(data.shop.fetches) - set(data.shop.good) if fetch.status == 200 and fetch.html}
+    assert sorted(row.key for row in spark.read.parquet(f"{output}/failed_logins").collect()) == sorted(failed)
+
+
+@pytest.mark.parametrize("share", [0, 0.001, 0.03, 0.5, 0.999, 1])
+def test_seen_ids_are_packed_exactly_and_never_take_more_than_a_bitmap(share):
+    seen = np.random.default_rng(1).random(seen_ids.BLOCK_IDS) < share
+    state = seen_ids.packed(seen)
+    assert (seen_ids.unpacked(state) == seen).all()
+    assert len(state) <= min(4 * (~seen).sum() + 2, seen_ids.BLOCK_IDS // 8)
+
+
+def test_the_state_of_seen_fetches_grows_with_the_gaps_and_late_rows_close_them(spark, deliver, tmp_path):
+    output = str(tmp_path / "output")
+
+    def take_up(ids):
+        inputs = deliver("rival_pages", [(number, "fir", "u", START, 200, None, "<p>") for number in ids])
+        (hour,) = competitors.stream_fetch_health(spark, inputs, output, state_partitions=2).collect()
+        state = spark.read.load(f"{output}/streams/fetch_health/checkpoint", "statestore", operatorId=1)
+        return hour.n_fetches, sorted(len(row.value.groupState.seen) for row in state.collect())
+
+    ids, late = set(range(-seen_ids.BLOCK_IDS, seen_ids.BLOCK_IDS)), {5, 6, 7, 100, 60_000}
+    assert take_up(ids - late) == (len(ids) - len(late), [2, 2 + 3 * 4])
+    assert take_up([*late, *late, *range(-50, 50)]) == (len(ids), [2, 2])
+
+
 def test_the_archive_can_be_watched(spark, built_tables, output):
     archive_fetches(Tables(spark, built_tables).read("rival_pages"), f"{output}/archive")
     prices = competitors.stream_latest_competitor_price(spark, {"rival_pages": f"{output}/archive"}, output)
@@ -125,6 +172,8 @@ def test_the_report_follows_a_growing_store(spark, tmp_path, output):
     store.append(spark.createDataFrame([(1, *row)], store.schema).coalesce(1))
     with stopped_at(SnapshotStore, "publish", call=1, after=True):
         shop.stream_insights_report(spark, inputs, output)
+    with stopped_while_renaming(lambda file: file.suffix == ".parquet"):
+        store.append(spark.createDataFrame([(2, *row)], store.schema).coalesce(1))
     store.append(spark.createDataFrame([(2, *row)], store.schema).coalesce(1))
     assert rows_of(shop.stream_insights_report(spark, inputs, output)) == [("Brakes", "Pads", 2, 2), (None, None, 2, 2)]
     (report,) = Path(output, "reports", "products").glob("*.txt")
