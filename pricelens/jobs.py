@@ -12,14 +12,15 @@ from pricelens.plans.catalogue import (
     exports,
     history,
     insights,
+    runs,
     store,
     storefronts,
     suggestions,
 )
 from pricelens.plans.competitors import consolidation, estimates, extraction, lookup, market, offers, redesigns, trends
-from pricelens.plans.crawl import archive, failures, links, summaries
+from pricelens.plans.crawl import archive, failures, fields, links, summaries
 from pricelens.plans.matching import fuzzy, hits, master, scoring
-from pricelens.plans.price_list import checks, names, publication, updates
+from pricelens.plans.price_list import checks, discontinued, distinct_names, names, publication, updates
 from pricelens.streaming import competitors, shop
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -27,12 +28,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         details.product_detail_scrape,
         batches.detail_scrape_saved_batches,
+        runs.shop_scrape_run,
+        runs.recurring_shop_scrape,
         details.pending_product_urls,
         details.approx_pending_urls,
         details.scrape_progress_by_category,
         discovery.catalogue_discovery,
         discovery.category_tree,
         discovery.listing_page_frontier,
+        discovery.listing_page_gaps,
         discovery.catalogue_changes,
         exports.catalogue_file_load,
         history.product_price_history,
@@ -71,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         archive.page_archive_load,
         archive.page_archive_retention,
         archive.page_url_dedup,
+        fields.page_field_store,
         failures.refetch_queue,
         failures.login_failure_episodes,
         failures.search_result_completeness,
@@ -100,6 +105,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         names.duplicate_name_audit,
         names.duplicate_name_rows,
         names.near_duplicate_descriptions,
+        distinct_names.distinct_product_names,
+        distinct_names.price_file_distinct_names,
+        discontinued.price_list_without_discontinued,
         updates.price_file_load,
         updates.price_list_upsert,
         publication.price_list_publication_run,
@@ -110,6 +118,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         competitors.stream_crawl_runs,
         shop.stream_listing_products,
         shop.stream_product_resume,
+        shop.stream_catalogue_details,
         shop.stream_insights_report,
         shop.stream_link_frontier,
     )
