@@ -5,6 +5,7 @@ digests by an equi-join of the level with itself; the first node of each run the
 join has more than a fixed number of rows, however large a group is.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.frames import with_positions
 from pricelens.operators.joins import hot_keys, skew_join
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import materialize, temporary_folder
+from pricelens.sources.sinks import write_table
 
 _NODE = ["tree", "index"]
 _PROOF = "array<struct<before: binary, after: binary>>"
-# Proofs are put together this many levels at a time, so that their long upper parts are shuffled for few nodes only.
-_LEVELS_PER_BAND = 4
+# Proofs are put together in bands of levels, within which a subtree has about this many nodes at the bottom. That takes
+# few joins, and shuffles the long upper part of a proof for few nodes only.
+_BAND_WIDTH = 64
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -39,42 +42,39 @@ class Forest:
     """Trees of one fan-out over numbered nodes.
 
     Attributes:
-        levels: from the leaves up, each node that has a parent, with the ``proof`` step that leads there.
+        bands: from the leaves up, the lowest nodes of each band of levels, with the ``proof`` that leads through it.
+        span: how many nodes of one band lie below a node of the next.
         roots: the ``digest`` of each ``tree``.
     """
 
-    fan_out: int
-    levels: list[DataFrame]
+    bands: list[DataFrame]
+    span: int
     roots: DataFrame
 
     @classmethod
-    def over(cls, nodes: DataFrame, fan_out: int) -> "Forest":
+    def over(cls, leaves: DataFrame, fan_out: int) -> "Forest":
         """The trees over stored rows of ``tree``, ``index`` (from 0), the tree's ``width`` and a ``digest``."""
-        narrowest, widest = nodes.agg(F.min("width"), F.max("width")).first()
-        levels, roots = [], [nodes.where("width = 1")]
-        while fan_out ** len(levels) < (widest or 0):
-            level = materialize(_with_siblings(nodes.where("width > 1"), fan_out))
-            step = F.struct(*(F.unhex(side).alias(side) for side in ("before", "after")))
-            levels.append(level.select(*_NODE, F.array(step).alias("proof")))
-            nodes = level.where(F.col("index") % fan_out == 0).select(
-                "tree",
-                F.expr(f"index div {fan_out}").alias("index"),
-                F.expr(f"(width + {fan_out - 1}) div {fan_out}").alias("width"),
-                F.sha2(F.concat("digest", "after"), 256).alias("digest"),
-            )
-            if fan_out ** len(levels) >= narrowest:
-                roots.append(nodes.where("width = 1"))
-        return cls(fan_out, levels, reduce(DataFrame.unionByName, roots).select("tree", "digest"))
+        spark, widest = leaves.sparkSession, leaves.agg(F.max("width")).first()[0] or 0
+        if widest <= 1:
+            return cls([], 1, leaves.select("tree", "digest"))
+        nodes, height, folder = leaves, 0, temporary_folder(spark)
+        while fan_out**height < widest:
+            level = write_table(_with_siblings(nodes.where("width > 1"), fan_out), f"{folder}/level={height}")
+            nodes, height = _parents(level, fan_out), height + 1
+        levels = spark.read.schema(f"{level.schema.toDDL()}, level int").parquet(folder)
+        roots = leaves.where("width = 1").unionByName(_parents(levels.where(F.col("width") <= fan_out), fan_out))
+        depth = max(round(math.log(_BAND_WIDTH, fan_out)), 1)
+        proofs = materialize(_band_proofs(levels, fan_out, depth))
+        bands = [proofs.where(F.col("band") == band).drop("band") for band in range(math.ceil(height / depth))]
+        return cls(bands, fan_out**depth, roots.select("tree", "digest"))
 
     def with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Add to rows that name a leaf by ``tree`` and ``index`` the ``proof`` up to that tree's root, in binary."""
-        if not self.levels:
-            return leaves.withColumn("proof", F.array().cast(_PROOF))
-        lowest = leaves.join(self.levels[0], _NODE, "left")
-        levels = [lowest.withColumn("proof", F.coalesce("proof", F.array().cast(_PROOF))), *self.levels[1:]]
-        starts = range(0, len(levels), _LEVELS_PER_BAND)
-        bands = [_handed_down(levels[start : start + _LEVELS_PER_BAND], self.fan_out) for start in starts]
-        return _handed_down(bands, self.fan_out**_LEVELS_PER_BAND)
+        leaves = leaves.withColumn("proof", F.array().cast(_PROOF))
+        if not self.bands:
+            return leaves
+        bands = [_continued(leaves, self.bands[0], 1), *self.bands[1:]]
+        return reduce(lambda upper, lower: _continued(lower, upper, self.span), reversed(bands))
 
 
 def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
@@ -92,16 +92,38 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     return joined.select(*nodes.columns, *sides)
 
 
-def _handed_down(levels: Sequence[DataFrame], span: int) -> DataFrame:
-    """The lowest level with the proofs of all. A node lies above ``span`` nodes of the level before it."""
-
-    def hand_down(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        above = upper.select("tree", F.col("index").alias("ancestor"), F.col("proof").alias("onward"))
-        joined = lower.withColumn("ancestor", F.expr(f"index div {span}")).join(above, ["tree", "ancestor"], "left")
-        whole = F.concat("proof", F.coalesce("onward", F.array().cast(_PROOF)))
-        return joined.withColumn("proof", whole).select(lower.columns)
-
-    return reduce(hand_down, reversed(levels))
+def _parents(level: DataFrame, fan_out: int) -> DataFrame:
+    """The next level, emitted by the nodes in slot zero."""
+    return level.where(F.col("index") % fan_out == 0).select(
+        "tree",
+        F.expr(f"index div {fan_out}").alias("index"),
+        F.expr(f"(width + {fan_out - 1}) div {fan_out}").alias("width"),
+        F.sha2(F.concat("digest", "after"), 256).alias("digest"),
+    )
+
+
+def _band_proofs(levels: DataFrame, fan_out: int, depth: int) -> DataFrame:
+    """Within each band of ``depth`` levels, every node hands its siblings to all the lowest nodes below it."""
+    n_below, first = F.lit([fan_out**level for level in range(depth)])[F.col("level") % depth], F.col("first")
+    step = F.struct(*(F.unhex(side).alias(side) for side in ("before", "after"))).alias("step")
+    subtree = ["band", "tree", "subtree"]
+    return (
+        levels.select("tree", "level", step, (F.col("index") * n_below).alias("first"))
+        .withColumns({"band": F.expr(f"level div {depth}"), "subtree": F.expr(f"first div {fan_out**depth}")})
+        .repartition(*subtree)
+        .withColumn("index", F.explode(F.sequence(first, first + n_below - 1)))
+        .groupBy(*subtree, "index")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "step")))["step"].alias("proof"))
+        .drop("subtree")
+    )
+
+
+def _continued(lower: DataFrame, upper: DataFrame, span: int) -> DataFrame:
+    """The lower nodes, each with its proof followed by that of the upper node, which lies above ``span`` of them."""
+    above = upper.select("tree", F.col("index").alias("ancestor"), F.col("proof").alias("onward"))
+    joined = lower.withColumn("ancestor", F.expr(f"index div {span}")).join(above, ["tree", "ancestor"], "left")
+    whole = F.concat("proof", F.coalesce("onward", F.array().cast(_PROOF)))
+    return joined.withColumn("proof", whole).select(lower.columns)
 
 
 class Manifest:
@@ -157,14 +179,16 @@ class Manifest:
         unchanged counts, or else the one with the lowest leaf. Without any, ``folded_root`` is null. This shows that
         nothing was changed or lost; that nothing was added shows in the :attr:`root` of the copy's own manifest.
         """
-        shown = materialize(rows.select(self._key, self._leaf))
-        unchanged = shown.distinct().withColumn("same_leaf", F.col("leaf"))
+        shown, hot = materialize(rows.select(self._key, self._leaf).distinct()), hot_keys(self._leaves, ["key"])
         lowest = shown.groupBy("key").agg(F.min("leaf").alias("lowest_leaf"))
-        paired = skew_join(self._leaves, unchanged, ["key", "leaf"], "left", nulls_match=True)
-        paired = skew_join(paired, lowest, ["key"], "left", nulls_match=True, hot=hot_keys(self._leaves, ["key"]))
+        unchanged = shown.withColumn("same_leaf", F.col("leaf"))
+        # Equal rows can flood only where their key does.
+        paired = skew_join(self._leaves, unchanged, ["key", "leaf"], "left", True, hot=None if hot else {})
+        paired = skew_join(paired, lowest, ["key"], "left", nulls_match=True, hot=hot)
+        shown_leaf = F.coalesce("same_leaf", "lowest_leaf").alias("shown_leaf")
         folded = F.explode(F.array(fold_proof("shown_leaf", "proof")))
         return (
-            self._proved(paired.withColumn("shown_leaf", F.coalesce("same_leaf", "lowest_leaf")), "shown_leaf")
+            self._proved(materialize(paired.select(*self._leaves.columns, shown_leaf)), "shown_leaf")
             # As a plain column, the proof would be folded once more for each use.
             .withColumn("folded_root", folded)
             .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
