@@ -44,8 +44,9 @@ class Store:
         return bool(self._last_change())
 
     def is_begun(self) -> bool:
-        """Whether the folder is such a store at all, even if none of its changes is committed."""
-        return bool(self._folders())
+        """Whether the folder is such a store at all, and not a table with partitions like ``batch=20250317``."""
+        numbers = list(map(self._number, self._folders()))
+        return bool(numbers) and (1 in numbers or Location(self.spark, f"{self.path}/*/{_MARKER}*").matches_any())
 
     def numbers(self) -> list[int]:
         """The numbers of all changes, in their order."""

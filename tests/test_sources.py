@@ -92,6 +92,12 @@ def test_a_half_copied_change_stays_invisible(spark, output, kind, write, left_o
     assert seen() == ([0, 1, 2, 3] if kind is AppendStore else [2, 3])
 
 
+def test_a_table_partitioned_by_a_batch_date_needs_no_markers(spark, built_tables, output):
+    rows = Tables(spark, built_tables).read("lookup_rows")
+    rows.write.parquet(f"{output}/batch=20250317")
+    assert_same_rows(Tables(spark, {"lookup_rows": output}).read("lookup_rows"), rows)
+
+
 def test_appended_rows_are_numbered_after_earlier_ones(spark, output):
     store = AppendStore(spark, output, schema(line_no=NUMBER, id=NUMBER))
     first, second = ({row.line_no for row in store.append(spark.range(20)).collect()} for _ in range(2))
