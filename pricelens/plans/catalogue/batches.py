@@ -42,7 +42,7 @@ def plan_batches(catalogue: DataFrame, products: DataFrame, batch_size: int | No
 
 
 def counts_after(earlier: DataFrame | None, added: DataFrame) -> DataFrame:
-    """A store's counts after a batch, from those before it and that batch alone. The first rows are not ``n_appended``."""
+    """A store's counts after a batch, from those before it and that batch alone. Its first rows are not appended."""
     counts = [category_counts(added).withColumn("n_appended", F.col("n_rows") * int(earlier is not None))]
     counts += [] if earlier is None else [earlier.select(*CATEGORY, "n_rows", F.lit(0).alias("n_appended"))]
     return with_total(reduce(DataFrame.unionByName, counts))
