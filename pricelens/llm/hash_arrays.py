@@ -16,7 +16,9 @@ from pricelens.sources.files import Location
 
 _SLOTS = 1 << 15
 # Per table. Linux allows a process about 65,000 mappings in all.
-_MAX_MAPPED_FILES = 8192
+MAX_MAPPED_FILES = 8192
+# Per table. A larger one is never copied to the machines.
+MAX_COPIED_BYTES = 2 << 30
 
 
 class HashArrays:
@@ -64,9 +66,15 @@ class HashArrays:
         """A shard's distinct rows, as one array per value, and how many hashes have each."""
         return self._arrays(shard)[:2]
 
+    def one_shard(self, shard: int, content: bytes | None) -> "HashArrays":
+        """This table, for the hashes of one of its :func:`shard_rows`. The shard is held no longer than the result."""
+        table = HashArrays(self.uri, self.n_shards, self.n_values)
+        table._mapped[shard] = self._map(shard) if content is None else self._parsed(content)
+        return table
+
     def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._mapped:
-            if len(self._mapped) == _MAX_MAPPED_FILES:
+            if len(self._mapped) == MAX_MAPPED_FILES:
                 self._mapped.popitem()
             self._mapped[shard] = self._map(shard)
         return self._mapped[shard]
@@ -85,7 +93,10 @@ class HashArrays:
         if not path.is_file():
             raise FileNotFoundError(f"shard {shard} of {self.uri} is missing")
         with pa.memory_map(str(path)) as file:
-            content, position = file.read_buffer(), 0
+            return self._parsed(file.read_buffer())
+
+    def _parsed(self, content: bytes | pa.Buffer) -> tuple[np.ndarray, ...]:
+        position = 0
 
         def take(dtype: str | np.dtype, count: int) -> np.ndarray:
             nonlocal position
@@ -129,12 +140,31 @@ def write_through_spark(shards: DataFrame, table: HashArrays) -> None:
     files.write.mode("append").partitionBy("shard").text(unquote(table.uri), compression="none")
 
 
+def fits_every_worker(spark: SparkSession, table: HashArrays) -> bool:
+    """Whether a finished table is small enough for each worker to map all of it."""
+    if table.n_shards > MAX_MAPPED_FILES:
+        return False
+    return table.is_mounted or Location(spark, unquote(table.uri)).size() <= MAX_COPIED_BYTES
+
+
 def share_with_workers(spark: SparkSession, table: HashArrays) -> None:
-    """Make a finished table mappable. A mounted folder already is; from any other, Spark copies it to each machine."""
-    if not table.is_mounted:
+    """Have Spark copy a finished table to each machine, if it is not mounted there and :func:`fits_every_worker`."""
+    if not table.is_mounted and fits_every_worker(spark, table):
         spark.sparkContext.addFile(table.uri, recursive=True)
 
 
+def shard_rows(spark: SparkSession, table: HashArrays) -> DataFrame:
+    """A row for each ``shard``, with its file's ``content`` if a worker cannot map that by itself."""
+    shards = spark.range(table.n_shards).toDF("shard")
+    if table.is_mounted or fits_every_worker(spark, table):
+        return shards.withColumn("content", F.lit(None).cast("binary"))
+    files = spark.read.load(unquote(table.uri), "binaryFile", recursiveFileLookup=True)
+    numbered = files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)(/part-[^/]*)?$", 1).try_cast("long"))
+    if missing := shards.join(numbered.select("shard"), "shard", "left_anti").first():
+        raise FileNotFoundError(f"shard {missing.shard} of {table.uri} is missing")
+    return numbered.where(F.isnotnull("shard")).select("shard", "content")
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(49)).astype(np.int64)
 

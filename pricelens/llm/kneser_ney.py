@@ -7,16 +7,26 @@ Every text is padded with start symbols and has one end token, so a null or empt
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import hash_rows, segment_sums, text_chunks
-from pricelens.llm.hash_arrays import HashArrays, new_hash_arrays, share_with_workers
-from pricelens.llm.ngram_counts import START, count_ngrams, count_words, ngrams_of, preceding, tokens_of
+from pricelens.llm.arrays import hash_rows, segment_sums
+from pricelens.llm.excerpts import Excerpt, TextChunks
+from pricelens.llm.hash_arrays import HashArrays, new_hash_arrays, shard_rows, share_with_workers
+from pricelens.llm.ngram_counts import (
+    START,
+    count_ngrams,
+    count_words,
+    distinct_tokens,
+    ngrams_of,
+    preceding,
+    tokens_of,
+)
 from pricelens.sources.files import Location
 from pricelens.sources.scratch import temporary_folder
 
@@ -112,48 +122,63 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score the whole ``text`` of every row where it is read, without a shuffle.
+    """Score the whole ``text`` of every row.
+
+    If each worker can map the whole model, a text is scored where it is read, without a shuffle. Of a larger model,
+    each chunk of texts fetches just the entries that it needs, see :mod:`.excerpts`. The scores are the same.
 
     Returns ``doc_id`` (null or repeated as given), ``n_tokens``, ``n_known`` (tokens seen in training),
     ``unigram_score`` (the log10 probability under add-one unigrams, as a baseline), ``score`` (that under
     the model) and ``perplexity``. Further columns of the input are ignored.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            distinct, tokens, n_tokens = tokens_of(chunk["text"])
-            ids, counts = model.vocabulary.lookup(distinct)
-            add_one = np.log10((counts + 1) / (model.n_tokens + model.n_distinct_tokens + 1))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": n_tokens,
-                    "n_known": segment_sums((counts > 0)[tokens], n_tokens, np.int64),
-                    "unigram_score": segment_sums(add_one[tokens], n_tokens, np.float64),
-                    "score": segment_sums(np.log10(model.probabilities(ids, tokens, n_tokens)), n_tokens, np.float64),
-                }
-            )
+    def score(_: int, chunk: pa.RecordBatch, vocabulary: HashArrays | Excerpt, *tables: Excerpt) -> pa.RecordBatch:
+        distinct, tokens, n_tokens = tokens_of(chunk["text"])
+        ids, counts = vocabulary.lookup(distinct)
+        add_one = np.log10((counts + 1) / (model.n_tokens + model.n_distinct_tokens + 1))
+        probabilities = replace(model, tables=tables).probabilities(ids, tokens, n_tokens)
+        return pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_tokens": n_tokens,
+                "n_known": segment_sums((counts > 0)[tokens], n_tokens, np.int64),
+                "unigram_score": segment_sums(add_one[tokens], n_tokens, np.float64),
+                "score": segment_sums(np.log10(probabilities), n_tokens, np.float64),
+            }
+        )
 
     texts = documents.select("doc_id", "text")
-    scores = texts.mapInArrow(score, f"doc_id {texts.dtypes[0][1]}, {_SCORES}")
+    chunks = TextChunks(texts)
+    words = chunks.access(model.vocabulary, distinct_tokens)
+    ngrams = [chunks.access(table, partial(_ngram_hashes, order), words) for order, table in enumerate(model.tables, 1)]
+    scores = chunks.map(score, f"doc_id {texts.dtypes[0][1]}, {_SCORES}", words, *ngrams)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _ngram_hashes(order: int, chunk: pa.RecordBatch, vocabulary: HashArrays | Excerpt) -> np.ndarray:
+    """What scoring a chunk looks up at an order: its n-grams, and the context in which every text begins."""
+    distinct, tokens, n_tokens = tokens_of(chunk["text"])
+    words = ngrams_of(vocabulary.lookup(distinct)[0][tokens], n_tokens, order)
+    return hash_rows([np.append(column, START) for column in words])
+
+
 def _manifest(spark: SparkSession, tables: list[HashArrays]) -> DataFrame:
     """One row per table, the vocabulary being order 0, with the summary of its counts."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = [shard for batch in batches for shard in batch["id"].to_pylist()]
-        for order, table in enumerate(tables):
-            summary = np.zeros(6, np.int64)
-            for rows, frequencies in map(table.distinct_rows, shards if order else []):
-                np.add.at(summary, np.minimum(rows[0], 5), frequencies * (rows[0] > 0))
-                summary[0] += rows[0] @ frequencies
-            described = {"order": order, "uri": table.uri, "n_shards": table.n_shards, "n_values": table.n_values}
-            yield pa.RecordBatch.from_pylist([described | {"summary": summary.tolist()}])
-
+        for batch in batches:
+            for order, shard, content in zip(batch["order"].to_pylist(), batch["shard"].to_pylist(), batch["content"]):
+                table, summary = tables[order], np.zeros(6, np.int64)
+                if order:
+                    rows, frequencies = table.one_shard(shard, content.as_py()).distinct_rows(shard)
+                    np.add.at(summary, np.minimum(rows[0], 5), frequencies * (rows[0] > 0))
+                    summary[0] += rows[0] @ frequencies
+                described = {"order": order, "uri": table.uri, "n_shards": table.n_shards, "n_values": table.n_values}
+                yield pa.RecordBatch.from_pylist([described | {"summary": summary.tolist()}])
+
+    shards = (shard_rows(spark, table).withColumn("order", F.lit(order)) for order, table in enumerate(tables))
     return (
-        spark.range(tables[0].n_shards)
+        reduce(DataFrame.union, shards)
         .mapInArrow(summarise, "order long, uri string, n_shards long, n_values long, summary array<long>")
         .groupBy("order", F.substring_index("uri", "/", -1).alias("name"), "n_shards", "n_values")
         .agg(F.array(*(F.sum(F.col("summary")[at]) for at in range(6))).alias("summary"))

@@ -1,8 +1,8 @@
-"""Counting the n-grams of a corpus for Kneser-Ney smoothing, with one shuffle per order.
+"""Counting the n-grams of a corpus for Kneser-Ney smoothing, with one exchange per order.
 
 Every task sums up its n-grams before it sends them, and they are dealt out by their own hash, so neither a
-frequent n-gram nor a frequent context crowds a task. They travel in compressed blocks, one row per task
-and shard, because a row for each of them would take several times the size of the corpus.
+frequent n-gram nor a frequent context crowds a task. They travel as the blocks of an :class:`Exchange`, whose
+relays sum them up again.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,18 +10,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import hash_rows, offsets_of, run_starts, text_chunks, word_hashes
+from pricelens.llm.excerpts import Excerpt, TextChunks
+from pricelens.llm.exchange import BLOCKS, Exchange, unpacked
 from pricelens.llm.hash_arrays import HashArrays, shard_content, write_through_spark
 from pricelens.sources.scratch import materialize
 
 # Word ids below those of the vocabulary, and the hash that stands for the end of a text.
 UNKNOWN, START, _FIRST_ID = 0, 1, 2
 _END_HASH = 0
-_BLOCKS = "shard long, block binary"
 # A task sends the counts of its words when it has this many, or is done.
 _MAX_WORDS_IN_TASK = 1 << 20
 
@@ -41,6 +42,11 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, tokens, n_words + 1
 
 
+def distinct_tokens(chunk: pa.RecordBatch) -> np.ndarray:
+    """The hashes that the ``text`` of a chunk looks up in a vocabulary."""
+    return tokens_of(chunk["text"])[0]
+
+
 def preceding(values: np.ndarray, n_tokens: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
     """For each token the value of the one before it in its text, along the last axis."""
     shifted = np.roll(values, 1, axis=-1)
@@ -59,6 +65,10 @@ def ngrams_of(ids: np.ndarray, n_tokens: np.ndarray, order: int) -> list[np.ndar
 def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
     """Fill the vocabulary with (id, count) per token. Frequent tokens get small ids, which compress well."""
 
+    def route(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counted = _summed(counted[0].view(np.uint64), counted, 1)
+        return vocabulary.shard_of(hashes), counted
+
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = nothing = np.zeros((2, 0), np.int64)
         for chunk in text_chunks(batches):
@@ -66,18 +76,19 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
             counted = np.hstack([counted, [distinct.view(np.int64), np.bincount(tokens)]])
             hashes, counted = _summed(counted[0].view(np.uint64), counted, 1)
             if len(hashes) > _MAX_WORDS_IN_TASK:
-                yield _blocks(vocabulary.shard_of(hashes), counted)
+                yield exchange.send(counted, TaskContext.get().partitionId())
                 counted = nothing
-        yield _blocks(vocabulary.shard_of(counted[0].view(np.uint64)), counted)
+        yield exchange.send(counted, TaskContext.get().partitionId())
 
     def complete(shard: int, blocks: pa.ChunkedArray, store: _Store) -> list[pa.RecordBatch]:
-        partial = _unpacked(blocks, 2)
+        partial = unpacked(blocks, 2)
         hashes, (_, counts) = _summed(partial[0].view(np.uint64), partial, 1)
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         store(hashes, np.stack([_FIRST_ID + rank * vocabulary.n_shards + shard, counts]))
         return []
 
-    _per_shard(texts.mapInArrow(partial_counts, _BLOCKS), vocabulary, complete).collect()
+    exchange = Exchange(vocabulary.n_shards, route)
+    _per_shard(exchange.relayed(texts.mapInArrow(partial_counts, BLOCKS)), vocabulary, complete).collect()
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
@@ -87,24 +98,33 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArra
     the n-gram, and for its use as a context the sum of its extensions' counts and how many are 1, 2 and more.
     """
 
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            distinct, tokens, n_tokens = tokens_of(chunk["text"])
-            ids = vocabulary.lookup(distinct)[0][tokens]
-            yield _ngram_blocks(np.stack([*ngrams_of(ids, n_tokens, len(tables)), np.ones_like(ids)]), tables)
+    def partial_counts(number: int, chunk: pa.RecordBatch, words: HashArrays | Excerpt) -> pa.RecordBatch:
+        distinct, tokens, n_tokens = tokens_of(chunk["text"])
+        ids = words.lookup(distinct)[0][tokens]
+        return exchanges[-1].send(np.stack([*ngrams_of(ids, n_tokens, len(tables)), np.ones_like(ids)]), number)
 
-    blocks = texts.mapInArrow(partial_counts, _BLOCKS)
+    chunks, exchanges = TextChunks(texts), [_ngram_exchange(table, order) for order, table in enumerate(tables, 1)]
+    blocks = chunks.map(partial_counts, BLOCKS, chunks.access(vocabulary, distinct_tokens))
     for order in range(len(tables), 0, -1):
-        blocks = _per_shard(blocks, tables[order - 1], _order_counter(tables[:order], is_highest=order == len(tables)))
+        step = _order_counter(exchanges[:order], is_highest=order == len(tables))
+        blocks = _per_shard(exchanges[order - 1].relayed(blocks), tables[order - 1], step)
     blocks.collect()
 
 
-def _order_counter(tables: list[HashArrays], is_highest: bool) -> _Step:
-    """The step that completes a shard of the last table, and sends the order below what it needs to know."""
-    order = len(tables)
+def _ngram_exchange(table: HashArrays, order: int) -> Exchange:
+    def route(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, summed = _summed(hash_rows(columns[:order]), columns, order)
+        return table.shard_of(hashes), summed
+
+    return Exchange(table.n_shards, route)
+
+
+def _order_counter(exchanges: list[Exchange], is_highest: bool) -> _Step:
+    """The step that completes a shard of the last exchange, and sends the order below what it needs to know."""
+    order = len(exchanges)
 
     def complete(shard: int, blocks: pa.ChunkedArray, store: _Store) -> list[pa.RecordBatch]:
-        summed = _unpacked(blocks, order + (1 if is_highest else 7))
+        summed = unpacked(blocks, order + (1 if is_highest else 7))
         hashes, summed = _summed(hash_rows(summed[:order]), summed, order)
         words, sums = summed[:order], summed[order:]
         occurrences = sums[_OCCURRENCES]
@@ -125,7 +145,7 @@ def _order_counter(tables: list[HashArrays], is_highest: bool) -> _Step:
         none = np.zeros_like(count)
         extension = [none, none, occurrences[reported], count, count == 1, count == 2, count > 2]
         as_context = np.vstack([words[:-1, reported], *extension])
-        return [_ngram_blocks(as_suffix, tables[:-1]), _ngram_blocks(as_context, tables[:-1])]
+        return [exchanges[-2].send(as_suffix, shard), exchanges[-2].send(as_context, shard)]
 
     return complete
 
@@ -137,13 +157,13 @@ def _per_shard(blocks: DataFrame, table: HashArrays, step: _Step) -> DataFrame:
     """
 
     def apply(group: pa.Table) -> pa.Table:
-        shard, files, sent = group["shard"][0].as_py(), [], []
+        shard, files, sent = group["target"][0].as_py(), [], []
 
         def store(hashes: np.ndarray, values: np.ndarray) -> None:
             if table.is_mounted:
                 table.write(shard, hashes, values)
             else:
-                files.append(pa.record_batch({"shard": [~shard], "block": [shard_content(hashes, values)]}))
+                files.append(pa.record_batch({"target": [~shard], "block": [shard_content(hashes, values)]}))
 
         if len(received := group["block"].drop_null()):
             sent = step(shard, received, store)
@@ -152,14 +172,14 @@ def _per_shard(blocks: DataFrame, table: HashArrays, step: _Step) -> DataFrame:
         return pa.Table.from_batches(sent + files) if sent or files else group.slice(0, 0)
 
     # A shard that gets no block is written too, so that a missing file is never taken for an empty one.
-    every_shard = blocks.sparkSession.range(table.n_shards, numPartitions=1).toDF("shard")
-    results = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(apply, _BLOCKS)
+    every_shard = blocks.sparkSession.range(table.n_shards, numPartitions=1).toDF("target")
+    results = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("target").applyInArrow(apply, BLOCKS)
     if table.is_mounted:
         return results
     results = materialize(results)
-    files = results.where("shard < 0").select(F.bitwise_not("shard").alias("shard"), F.col("block").alias("content"))
+    files = results.where("target < 0").select(F.bitwise_not("target").alias("shard"), F.col("block").alias("content"))
     write_through_spark(files, table)
-    return results.where("shard >= 0")
+    return results.where("target >= 0")
 
 
 def _summed(hashes: np.ndarray, columns: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,51 +192,3 @@ def _summed(hashes: np.ndarray, columns: np.ndarray, n_keys: int) -> tuple[np.nd
     for number, column in enumerate(columns):
         summed[number] = column[first] if number < n_keys else np.diff(np.cumsum(column[order])[last], prepend=0)
     return hashes[starts], summed
-
-
-def _ngram_blocks(columns: np.ndarray, tables: list[HashArrays]) -> pa.RecordBatch:
-    hashes, summed = _summed(hash_rows(columns[: len(tables)]), columns, len(tables))
-    return _blocks(tables[-1].shard_of(hashes), summed)
-
-
-def _blocks(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    """One block per shard: the byte width of each column, then each byte position of each, compressed by itself.
-
-    A block is sorted by its first column, which is given as differences.
-    """
-    order = np.argsort(columns[0].view(np.uint64))
-    order = order[np.argsort(shards[order], kind="stable")]
-    starts, columns = run_starts(shards[order]), columns.take(order, axis=1)
-    before = np.roll(columns[0], 1)
-    before[starts] = 0
-    columns[0] -= before
-    widths = [(int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = [
-        plane
-        for column, width in zip(columns, widths)
-        for plane in np.ascontiguousarray(column.view(np.uint8).reshape(-1, 8)[:, :width].T)
-    ]
-    compressor, blocks = zstandard.ZstdCompressor(level=1), []
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
-        stream, parts = compressor.compressobj(size=(end - start) * len(planes)), [bytes([len(widths), *widths])]
-        for plane in planes:
-            parts += [stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-        blocks.append(b"".join([*parts, stream.flush()]))
-    return pa.record_batch({"shard": shards[order[starts]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
-
-
-def _unpacked(blocks: pa.ChunkedArray, n_columns: int) -> np.ndarray:
-    """The columns of all blocks together. Those that a block lacks are zero."""
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    for block in blocks.to_pylist():
-        widths, packed = block[1 : 1 + block[0]], block[1 + block[0] :]
-        parts.append((widths, np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(sum(widths), -1)))
-    bounds = offsets_of([planes.shape[1] for _, planes in parts])
-    column_bytes = np.zeros((n_columns, bounds[-1], 8), np.uint8)
-    columns = column_bytes.view(np.int64)[:, :, 0]
-    for (widths, planes), start, end in zip(parts, bounds, bounds[1:]):
-        places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
-        for (column, byte), plane in zip(places, planes):
-            column_bytes[column, start:end, byte] = plane
-        np.cumsum(columns[0, start:end], out=columns[0, start:end])
-    return columns
