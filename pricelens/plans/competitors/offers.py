@@ -27,14 +27,19 @@ def positive_offers(log: FetchLog, sites: Sites) -> DataFrame:
     return current_offers(log, sites).where("price > 0")
 
 
+def priced_search_fetches(log: FetchLog, sites: Sites) -> DataFrame:
+    """Every good fetch of a search page, current or not, that shows a ``price`` above zero, with its ``url``."""
+    fetches = log.with_urls(sites.is_search("url")).good_fetches("tag_price").withColumnRenamed("site", "logged_site")
+    priced = fetches.withColumn("price", amount("tag_price")).where("price > 0")
+    return priced.select(*FETCH_ORDER, "logged_site", "url", "price")
+
+
 def priced_searches(log: FetchLog, sites: Sites) -> DataFrame:
-    """Every good fetch of a search page, current or not, that shows a ``price`` above zero.
+    """The :func:`priced_search_fetches`, with what they searched for.
 
     ``site`` and ``search_term`` come from the URL; ``logged_site`` is the site that the log names.
     """
-    fetches = log.with_urls(sites.is_search("url")).good_fetches("tag_price").withColumnRenamed("site", "logged_site")
-    priced = fetches.withColumn("price", amount("tag_price")).where("price > 0")
-    return priced.select(*FETCH_ORDER, "logged_site", sites.searched_for("url"), "price")
+    return priced_search_fetches(log, sites).select(*FETCH_ORDER, "logged_site", sites.searched_for("url"), "price")
 
 
 def _outcome() -> Column:

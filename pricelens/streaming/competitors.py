@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.times import period_no, utc_hour
 from pricelens.operators.joins import hot_keys, skew_join
 from pricelens.operators.picking import last_by
-from pricelens.plans.competitors.offers import priced_searches
+from pricelens.plans.competitors.offers import priced_search_fetches
 from pricelens.plans.competitors.trends import price_observations
 from pricelens.plans.crawl.failures import is_server_error, is_throttled
 from pricelens.plans.current_rows import distinct_skus, price_entries
@@ -18,7 +18,6 @@ from pricelens.sources.sinks import write_table
 from pricelens.sources.sites import ITEM_SITE
 from pricelens.sources.tables import Inputs
 from pricelens.streaming.runner import StreamJob
-from pricelens.streaming.seen_ids import first_arrivals
 
 CRAWL_RUN = schema(site=TEXT, started_at=TIME, ended_at=TIME, n_fetches=NUMBER, n_good=NUMBER)
 
@@ -47,13 +46,15 @@ def stream_undercut_alerts(
 ) -> DataFrame:
     """Append to ``undercut_alerts`` whenever an arriving search page prices a SKU below the shop's list price.
 
-    The state is one key per alert, so that a fetch delivered twice alerts once.
+    A fetch is judged once, when it first arrives, so a copy alerts no more, even after the price list has changed.
+    The state is the ranges of the ids judged, at most a bit per fetch.
     """
     job = StreamJob(spark, inputs, output, "undercut_alerts", files_per_batch, state_partitions)
     sites = job.tables.sites()
     entries = materialize(price_entries(job.tables.read("price_list").drop("brand", "description")))
     popular = hot_keys(job.preview("rival_pages").select(sites.searched_for("url")), ["search_term"])
-    searches = job.thin_out_copies(priced_searches(job.log("rival_pages"), sites), "rival_pages")
+    fetches = job.without_copies(priced_search_fetches(job.log("rival_pages"), sites), "rival_pages")
+    searches = fetches.select(*FETCH_ORDER, "logged_site", sites.searched_for("url"), "price")
     price = F.col("price")
     alerts = (
         skew_join(searches, entries, ["search_term"], hot=popular)
@@ -68,7 +69,7 @@ def stream_undercut_alerts(
             F.coalesce(price < F.col("unit_cost").cast("double"), F.lit(False)).alias("below_cost"),
         )
     )
-    return job.append_to(alerts.dropDuplicates(["fetch_id", "oemsku"]), "undercut_alerts")
+    return job.append_to(alerts, "undercut_alerts")
 
 
 def stream_sku_match(
@@ -113,7 +114,7 @@ def stream_sku_match(
 def _distinct_fetches(job: StreamJob) -> DataFrame:
     """The fetches without their pages, each once. Late copies are told from new fetches by the ranges of seen ids."""
     fetches = job.read("rival_pages").select("fetch_id", "site", "fetched_at", "status", is_answered().alias("good"))
-    return first_arrivals(job.thin_out_copies(fetches, "rival_pages"), "fetch_id")
+    return job.without_copies(fetches, "rival_pages")
 
 
 def stream_fetch_health(

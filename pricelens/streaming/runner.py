@@ -19,6 +19,7 @@ from pricelens.sources.files import Location, input_files
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.stores import AppendStore, UpsertStore
 from pricelens.sources.tables import Inputs, Tables
+from pricelens.streaming.seen_ids import first_arrivals
 
 # Unless told otherwise, a backlog is cut into this many batches, or more if they would be larger than this.
 _MIN_BATCHES = 3
@@ -136,6 +137,10 @@ class StreamJob:
         profile = self.tables.profile(table)
         return FetchLog(self.read(table), profile)
 
+    def without_copies(self, fetches: DataFrame, table: str) -> DataFrame:
+        """The first row with each ``fetch_id`` of a stream that derives from a log, however late its copies come."""
+        return first_arrivals(self.thin_out_copies(fetches, table), "fetch_id")
+
     def thin_out_copies(self, fetches: DataFrame, table: str) -> DataFrame:
         """If some fetch floods the table with copies, drop most of them where they are read.
 

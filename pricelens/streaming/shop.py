@@ -32,13 +32,12 @@ def stream_listing_products(
 ) -> DataFrame:
     """Append the product links of every good fetch to ``listing_products`` as pages arrive.
 
-    The state is one id per fetch that had product links, to recognise it if it is delivered again.
+    A fetch that is delivered again is recognised by the ranges of the ids seen, which take at most a bit per fetch.
     """
     job = StreamJob(spark, inputs, output, "listing_products", files_per_batch, state_partitions)
     fetches = job.log("shop_pages").good_fetches("product_links").withColumn("product_links", links("product_links"))
     products = (
-        job.thin_out_copies(fetches.where(F.array_size("product_links") > 0), "shop_pages")
-        .dropDuplicates(["fetch_id"])
+        job.without_copies(fetches.where(F.array_size("product_links") > 0), "shop_pages")
         .select("fetch_id", "url", "fetched_at", F.posexplode("product_links").alias("index", "link"))
         .select(
             "fetch_id",

@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, replays and late files."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -151,6 +152,31 @@ def test_the_state_of_seen_fetches_grows_with_the_gaps_and_late_rows_close_them(
     assert take_up([*late, *late, *range(-50, 50)]) == (len(ids), [2, 2])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "expected"),
+    [
+        (shop.stream_listing_products, "shop_pages", brute_shop.stream_listing_products),
+        (competitors.stream_undercut_alerts, "rival_pages", brute_rivals.stream_undercut_alerts),
+    ],
+)
+def test_appending_streams_keep_ranges_of_ids_and_no_key_per_row(
+    spark, built_tables, deliver, tmp_path, job, table, expected
+):
+    output, data = str(tmp_path / "output"), load(built_tables)
+    ((fetch_id, n_rows),) = Counter(row[0] for row in expected(data)).most_common(1)
+    _, *page = Tables(spark, built_tables).read(table).where(f"fetch_id = {fetch_id}").first()
+
+    def take_up(ids):
+        appended = job(spark, deliver(table, [(number, *page) for number in ids]), output, state_partitions=2)
+        state = spark.read.load(f"{output}/streams/{job.__name__.removeprefix('stream_')}/checkpoint", "statestore")
+        sizes = [len(row.value.groupState.seen) for row in state.collect()]
+        return Counter(row.fetch_id for row in appended.collect()), sizes
+
+    ids, late = set(range(500)), {7, 8, 300}
+    assert take_up(ids - late) == (dict.fromkeys(ids - late, n_rows), [3 * 4])
+    assert take_up([*late, *late, *range(50)]) == (dict.fromkeys(ids, n_rows), [4])
+
+
 def test_the_archive_can_be_watched(spark, built_tables, output):
     archive_fetches(Tables(spark, built_tables).read("rival_pages"), f"{output}/archive")
     prices = competitors.stream_latest_competitor_price(spark, {"rival_pages": f"{output}/archive"}, output)
