@@ -57,13 +57,14 @@ class _Space:
         return home, (distances <= window) & (np.arange(len(pivots)) <= home[:, None])
 
     def locate(self, members: pa.ChunkedArray, drawn: pa.ChunkedArray) -> dict:
-        """The cells of some members, and whether each is close to the centre: the set that most pivots agree on."""
+        """The cells of some members, and whether each is close to or far from the set that most pivots agree on."""
         sets, pivots = Sets.of(members), Sets.of(drawn)
         home, joins = self.cells(sets, pivots)
         elements, votes = np.unique(pivots.elements, return_counts=True)
-        is_central = _distances(sets, elements[2 * votes > votes.max()]) < float(1 - self.threshold) / 2 - _ROUNDING
+        from_centre, reach = _distances(sets, elements[2 * votes > votes.max()]), float(1 - self.threshold)
+        is_central, is_remote = from_centre < reach / 2 - _ROUNDING, from_centre > 1.5 * reach + _ROUNDING
         cells = as_lists(np.nonzero(joins)[1], offsets_of(joins.sum(axis=1)))
-        return {"home": home, "cells": cells, "is_central": is_central}
+        return {"home": home, "cells": cells, "is_central": is_central, "is_remote": is_remote}
 
     def links(self, sets: Sets, is_open: np.ndarray) -> Iterator[np.ndarray]:
         """The linked pairs of positions, among those that a symmetric matrix leaves to this region."""
@@ -178,14 +179,15 @@ def _links(members: DataFrame, space: _Space, region_size: int) -> DataFrame:
         if large.isEmpty():
             break
 
-        located = "home long, cells array<long>, is_central boolean"
+        located = "home long, cells array<long>, is_central boolean, is_remote boolean"
         crowded = members.join(large, "region")
         divided = materialize(with_sample(crowded, "shingles", space.n_pivots, space.locate, located))
         cell_sizes = divided.select("region", "n_members", F.explode("cells")).groupBy("region", "n_members", "col")
         pairs_left = F.sum(F.pow(F.col("count") / F.col("n_members"), 2)).alias("pairs_left")
         divisions = cell_sizes.count().groupBy("region").agg(pairs_left)
         divisible = lookup_side(divisions.where(F.col("pairs_left") <= _WORTHWHILE))
-        core_links, tiles = settle_crowds(divided.join(divisible, "region", "left_anti"), load, region_size)
+        crowds = divided.join(divisible, "region", "left_anti")
+        core_links, tiles = settle_crowds(crowds, load, region_size, F.col("is_remote"))
         settled.append(core_links)
         fitting.append(tiles.select(*_MEMBER))
         if divisible.isEmpty():

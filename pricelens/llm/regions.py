@@ -90,40 +90,55 @@ def with_sample(members: DataFrame, column: str, sample_size: int, describe: Cal
     return both.applyInArrow(apply, ", ".join([*map(" ".join, strips.dtypes), added])).drop("strip")
 
 
-def settle_crowds(members: DataFrame, load: Column, region_size: int) -> tuple[DataFrame, DataFrame]:
+def settle_crowds(
+    members: DataFrame, load: Column, region_size: int, is_remote: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The exact way out for large regions whose members are too much alike for any pivot to separate them.
 
     Members within half the join distance of one point (``is_central``) are all linked, by the triangle
     inequality. This core is settled without comparing anything. For the pairs that remain, a region is cut into
-    strips, and every two strips that are not both of the core become a ``region`` of their own.
+    strips, and every two strips that are not both of the core become a ``region`` of their own. A member that
+    ``is_remote``, over one and a half join distances from that point, has no partner in the core and never meets it.
 
     Returns the ``LINKS`` within the cores, and the members of the new regions.
     """
     is_core = F.col("is_central") & (F.size("marks") <= _MAX_CORE_MARKS)
-    core, tiles = tiled(members.withColumn("is_core", is_core), load, region_size)
+    core, tiles = tiled(members.withColumn("is_core", is_core), load, region_size, is_remote)
     return _core_links(core), tiles
 
 
-def tiled(members: DataFrame, load: Column, region_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each region's core (``is_core``) with its ``root``, and tiles in which all other pairs meet once."""
+def tiled(
+    members: DataFrame, load: Column, region_size: int, is_remote: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Each region's core (``is_core``) with its ``root``, and tiles in which all other pairs meet once.
+
+    Remote members meet all but the core. Their strips come first, then those of the fringe, then those of the core.
+    """
+    is_remote, n_remote = F.lit(is_remote), F.col("n_remote_strips")
     is_core, n_outer, n_inner = F.col("is_core"), F.col("n_outer_strips"), F.col("n_core_strips")
 
     def n_strips(is_counted: Column) -> Column:
         return F.ceil(2 * F.sum(F.when(is_counted, load).otherwise(0)) / region_size)
 
     layout = members.groupBy("region").agg(
-        n_strips(~is_core).alias("n_outer_strips"),
+        n_strips(is_remote).alias("n_remote_strips"),
+        (n_strips(is_remote) + n_strips(~is_core & ~is_remote)).alias("n_outer_strips"),
         n_strips(is_core).alias("n_core_strips"),
         F.min(F.when(is_core, F.col("node"))).alias("root"),
     )
     members = members.join(lookup_side(layout), "region")
 
     draw, other = F.xxhash64("class_key", "region"), F.col("other_strip")
-    strip = F.when(is_core, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    strip = (
+        F.when(is_core, n_outer + F.pmod(draw, n_inner))
+        .when(is_remote, F.pmod(draw, n_remote))
+        .otherwise(n_remote + F.pmod(draw, n_outer - n_remote))
+    )
+    first_partner = F.when(is_core, n_remote).otherwise(0)
     last_partner = F.when(is_core, n_outer).otherwise(n_outer + n_inner) - 1
     tiles = (
-        members.where(n_outer > 0)
-        .withColumn("other_strip", F.explode(F.sequence(F.lit(0), last_partner)))
+        members.where(first_partner <= last_partner)
+        .withColumn("other_strip", F.explode(F.sequence(first_partner, last_partner)))
         .withColumn("marks", with_mark(F.xxhash64("region", strip, F.lit("strip")), strip != other))
         .withColumn("region", F.xxhash64("region", F.least(strip, other), F.greatest(strip, other)))
     )
