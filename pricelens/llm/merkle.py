@@ -5,16 +5,18 @@ digests by an equi-join of the level with itself; the first node of each run the
 join has more than a fixed number of rows, however large a group is.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.frames import with_positions
 from pricelens.operators.joins import hot_keys, skew_join
+from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize, temporary_folder
 from pricelens.sources.sinks import write_table
 
@@ -23,6 +25,8 @@ _PROOF = "array<struct<before: binary, after: binary>>"
 # Proofs are put together in bands of levels, within which a subtree has about this many nodes at the bottom. That takes
 # few joins, and shuffles the long upper part of a proof for few nodes only.
 _BAND_WIDTH = 64
+# Beside the published entries, this file says how they were made. Parquet readers pass over it.
+_LAYOUT_FILE = "_layout.json"
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -144,9 +148,11 @@ class Manifest:
     def __init__(self, rows: DataFrame, fields: Sequence[str], key: str, group: str, fan_out: int = 2) -> None:
         if fan_out < 2:
             raise ValueError("a node has room for two children or more")
-        self._key, self._leaf = F.col(key).alias("key"), leaf_digest(fields).alias("leaf")
-        place = F.struct(F.col(group).alias("group"), self._key, self._leaf)
-        placed = with_positions(materialize(rows.select(place.alias("place"))), "place").select("place.*", "position")
+        self._layout = {"fields": list(fields), "key": key, "group": group, "fan_out": fan_out}
+        self._group, self._key = F.col(group).alias("group"), F.col(key).alias("key")
+        self._leaf = leaf_digest(fields).alias("leaf")
+        places = materialize(rows.select(self._place().alias("place")))
+        placed = with_positions(places, "place").select("place.*", "position")
         # A group's tree is known by the position of its first leaf.
         trees = placed.groupBy("group").agg(F.min("position").alias("tree"), F.count("*").alias("width"))
         self._leaves = materialize(
@@ -172,12 +178,30 @@ class Manifest:
         """
         return self._proved(self._leaves)
 
+    def publish(self, path: str) -> None:
+        """Write the :meth:`entries` into a new folder, from which :class:`PublishedManifest` reads them."""
+        self.entries().write.parquet(path)
+        Location(self._leaves.sparkSession, f"{path}/{_LAYOUT_FILE}").write_text(json.dumps(self._layout))
+
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each ``key`` under which a copy of the table differs, with ``n_lost`` and ``n_added`` rows.
+
+        ``change`` is ``lost``, ``added``, or ``changed`` if it is both. Repeated rows count one by one, and the null
+        key is a key like any other. So there are no rows exactly if the copy has the same root.
+        """
+        listed = self._leaves.select("group", "key", "leaf", F.lit(-1).alias("surplus"))
+        shown, surplus = rows.select(self._group, self._key, self._leaf, F.lit(1)), F.col("surplus")
+        uneven = listed.union(shown).groupBy("group", "key", "leaf").agg(F.sum(surplus).alias("surplus"))
+        n_lost, n_added = (F.sum(F.greatest(count, F.lit(0))) for count in (-surplus, surplus))
+        change = F.when(n_added == 0, "lost").when(n_lost == 0, "added").otherwise("changed").alias("change")
+        return uneven.where(surplus != 0).groupBy("key").agg(change, n_lost.alias("n_lost"), n_added.alias("n_added"))
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """Check a copy of the table: the :meth:`entries`, each with ``folded_root`` and ``verified``.
 
         An entry's proof is folded from the leaf of the copy's row with its key. Of several such rows, one that is
         unchanged counts, or else the one with the lowest leaf. Without any, ``folded_root`` is null. This shows that
-        nothing was changed or lost; that nothing was added shows in the :attr:`root` of the copy's own manifest.
+        nothing was changed or lost; :meth:`differences` also finds what was added.
         """
         shown, hot = materialize(rows.select(self._key, self._leaf).distinct()), hot_keys(self._leaves, ["key"])
         lowest = shown.groupBy("key").agg(F.min("leaf").alias("lowest_leaf"))
@@ -195,6 +219,10 @@ class Manifest:
             .drop("shown_leaf")
         )
 
+    def _place(self) -> Column:
+        """The ``group``, ``key`` and ``leaf`` of one of the rows from which the manifest is built."""
+        return F.struct(self._group, self._key, self._leaf)
+
     def _proved(self, leaves: DataFrame, *others: str) -> DataFrame:
         def in_hex(step: Column) -> Column:
             return F.struct(*(F.lower(F.hex(step[side])).alias(side) for side in ("before", "after")))
@@ -209,3 +237,20 @@ class Manifest:
             F.transform(F.concat("proof", "onward"), in_hex).alias("proof"),
             *others,
         )
+
+
+class PublishedManifest(Manifest):
+    """A manifest as :meth:`Manifest.publish` wrote it, with which a copy is checked where the original is not at hand.
+
+    The folder need not be trusted, only the ``root``: the tree is built anew from the published leaves, and is
+    refused if it has another root, as it has once a leaf was altered, added or left out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, root: str | None) -> None:
+        layout = json.loads(Location(spark, f"{path}/{_LAYOUT_FILE}").read_text())
+        super().__init__(spark.read.parquet(path), **layout)
+        if self.root != root:
+            raise ValueError(f"the entries in {path} have the root {self.root}, not {root}")
+
+    def _place(self) -> Column:
+        return F.struct("group", "key", "leaf")

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm.merkle import Manifest, fold_proof, leaf_digest
+from pricelens.llm.merkle import Manifest, PublishedManifest, fold_proof, leaf_digest
 from pricelens.llm.queries import DOCUMENT_FIELDS, manifest_audit, read_table
 from tests.llm.corpus import unordered
 
@@ -98,6 +98,25 @@ def test_published_entries_prove_a_row_by_themselves(spark, table, output):
     assert proved.select(fold_proof(leaf_digest(DOCUMENT_FIELDS), "proof")).collect() == [(manifest.root,)] * 5
 
 
+def test_a_published_manifest_finds_every_difference_without_the_original(spark, table, output):
+    rows = [ODD_ROWS[0], ODD_ROWS[1], *ODD_ROWS[5:10]]
+    manifest_of(table(rows, ROWS), fan_out=4).publish(output)
+    published = PublishedManifest(spark, output, root=next(plain_entries(rows, 4))[3])
+    # Deliberately altered for the test.
+    copy = [(5, "", None, 0, None), *rows[3:], rows[-1], (6, "a", "en", 3, "new")]
+    assert unordered(published.differences(table(copy, ROWS)).collect()) == unordered(
+        [(None, "lost", 1, 0), (5, "changed", 1, 1), (6, "added", 0, 1), (9, "lost", 1, 0), (20, "added", 0, 1)]
+    )
+    assert published.differences(table(rows[::-1], ROWS)).isEmpty()
+    assert {row.key for row in published.verify(table(copy, ROWS)).collect() if not row.verified} == {None, 5}
+
+
+def test_a_published_manifest_that_leaves_out_a_row_is_refused(spark, table, output):
+    manifest_of(table(ODD_ROWS[-1:], ROWS)).publish(output)
+    with pytest.raises(ValueError, match="have the root"):
+        PublishedManifest(spark, output, root=next(plain_entries(ODD_ROWS[-2:]))[3])
+
+
 def test_a_flood_of_equal_rows_has_a_leaf_for_each(table):
     rows = [ODD_ROWS[5]] * 2500 + ODD_ROWS[-3:]
     assert manifest_of(table(rows, ROWS), fan_out=8).root == next(plain_entries(rows, 8))[3]
