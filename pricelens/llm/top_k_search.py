@@ -7,6 +7,7 @@ in falling order of that bound, and stops where the bound falls below its k-th s
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,10 @@ from pricelens.llm.arrays import as_lists, list_values, offsets_of, padded_matri
 from pricelens.llm.frames import with_salt
 from pricelens.sources.scratch import materialize
 
-_BLOCK = "segment long, ids array<long>, maxima array<long>, minima array<long>, forward array<long>"
+_QUERY = ["query_id", "query_hash"]
 _HIT = "query_id long, query_hash long, vec_id long, score long"
+# After each wave, this many times as many segments have been searched as before it.
+_WAVE_GROWTH = 8
 # A task holds at most about this many bounds, and twice as many scores, at a time.
 _CELLS = 1 << 21
 # Small tables are cut into a segment per core, but into none with fewer weights than this.
@@ -49,8 +52,9 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
     """Index every row of (``vec_id``, ``weights``), in segments of about ``segment_weights`` weights at most.
 
     Rows are dealt to segments by id, so copies of one vector spread evenly. Vectors of very different lengths
-    never share a segment, so a very long one widens no others. Rows with a null id or vector are left out, a null
-    weight counts as 0, a repeated row is indexed as often as it occurs, and further columns are ignored.
+    never share a segment, so a very long one widens no others.
+    Rows with a null id or vector are left out, a null weight counts as 0, a repeated row is indexed as
+    often as it occurs, and further columns are ignored.
     """
     if block_size < 1 or segment_weights < 1:
         raise ValueError("blocks and segments cannot be empty")
@@ -58,6 +62,7 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
     rows = rows.withColumn("width_bits", F.ceil(F.log2(F.greatest(F.size("weights"), F.lit(1)))))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     segment, n_segments = F.lit(None).cast("long"), 0
+    weights_type = "array<long>"
     for bits, n_rows in sorted(rows.groupBy("width_bits").count().collect()):
         n_weights = n_rows << bits
         for_cores = min(cores, n_weights // _MIN_SEGMENT_WEIGHTS)
@@ -82,8 +87,10 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
             }
         )
 
-    dealt = rows.select(segment.alias("segment"), "vec_id", "weights").repartition(_tasks(n_segments), "segment")
-    return BlockIndex(materialize(dealt.groupBy("segment").applyInArrow(index, _BLOCK)), n_segments)
+    block = f"segment long, ids array<long>, maxima {weights_type}, minima {weights_type}, forward {weights_type}"
+    dealt = rows.select(segment.alias("segment"), "vec_id", F.col("weights").cast(weights_type))
+    blocks = dealt.repartition(_tasks(n_segments), "segment").groupBy("segment").applyInArrow(index, block)
+    return BlockIndex(materialize(blocks), n_segments)
 
 
 def top_k_search(
@@ -98,42 +105,75 @@ def top_k_search(
     Weights so large that a score might not fit into 64 bits are refused.
 
     Queries are cut into batches of about ``batch_weights`` weights. Each batch meets each segment in a task that
-    returns at most ``k`` rows per query, so neither side is broadcast or has to fit into one machine.
+    returns at most ``k`` rows per query, so neither side is broadcast or has to fit into one machine. Segments are
+    searched in growing waves, and a query enters each wave with the k-th result that it has so far. Bounds are held
+    against that, and only better rows come back, so a query's hits grow with the logarithm of the number of segments.
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    asked = materialize(_usable(queries).distinct().toDF("query_id", "query"))
-    n_batches = math.ceil((asked.agg(F.sum(F.size("query") + 1)).first()[0] or 0) / batch_weights)
+    # Hashes skip nulls, so they would not tell [1, null] from [null, 1].
+    without_nulls = F.transform("weights", lambda weight: F.coalesce(weight, F.lit(0)))
+    asked = materialize(_usable(queries).select("vec_id", without_nulls).toDF("query_id", "query").distinct())
+    n_weights = asked.agg(F.sum(F.size("query") + 1)).first()[0]
+    n_batches = max(math.ceil((n_weights or 0) / batch_weights), 1)
+    asked = asked.select(
+        "query_id",
+        F.xxhash64("query").alias("query_hash"),
+        F.pmod(F.xxhash64("query_id", "query"), F.lit(n_batches)).alias("batch"),
+        "query",
+    )
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    first, *later = _waves(index.n_segments, max(math.ceil(cores / n_batches), _WAVE_GROWTH))
+    unanswered = asked.withColumns({"kth_score": F.lit(_NO_SCORE), "kth_id": F.lit(_NO_ID)})
+    best = _ranked(_hits(index, first, unanswered, n_batches, k, skip_own_id), k)
+    for wave in later:
+        best = materialize(best)
+        kth = best.where(F.col("rank") == k).select(*_QUERY, "score", "vec_id").toDF(*_QUERY, "kth_score", "kth_id")
+        so_far = asked.join(kth, _QUERY, "left")
+        best = _ranked(_hits(index, wave, so_far, n_batches, k, skip_own_id).unionByName(best.drop("rank")), k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _waves(n_segments: int, n_first: int) -> Iterator[range]:
+    """The segments of each wave. There is always a first."""
+    start, end = 0, n_first
+    while end < n_segments:
+        yield range(start, end)
+        start, end = end, end * _WAVE_GROWTH
+    yield range(start, n_segments)
+
+
+def _hits(index: BlockIndex, wave: range, asked: DataFrame, n_batches: int, k: int, skip_own_id: bool) -> DataFrame:
+    """From each segment of a wave, each query's ``k`` best rows among those that beat its ``kth_score, kth_id``."""
 
     def search(blocks: pa.Table, batch: pa.Table) -> pa.Table:
         query, ids, scores = np.zeros((3, 0), np.int64)
         if len(blocks) and len(batch):
             own_ids = np.asarray(batch["query_id"]) if skip_own_id else None
-            query, ids, scores = Segment(blocks).search(batch["query"], k, own_ids)
-        return pa.table({name: batch[name].take(query) for name in key} | {"vec_id": ids, "score": scores})
+            to_beat = np.column_stack([batch["kth_score"].fill_null(_NO_SCORE), batch["kth_id"].fill_null(_NO_ID)])
+            query, ids, scores = Segment(blocks).search(batch["query"], k, own_ids, to_beat)
+        return pa.table({name: batch[name].take(query) for name in _QUERY} | {"vec_id": ids, "score": scores})
 
-    key, n_tasks = ["query_id", "query_hash"], _tasks(index.n_segments * n_batches)
-    blocks = index.blocks.withColumn("for_batch", _each_of(n_batches))
-    batches = asked.select(
-        "*",
-        F.xxhash64("query").alias("query_hash"),
-        F.pmod(F.xxhash64("query_id", "query"), F.lit(max(n_batches, 1))).alias("batch"),
-        _each_of(index.n_segments).alias("for_segment"),
-    )
-    blocks = blocks.repartition(n_tasks, "segment", "for_batch").groupBy("segment", "for_batch")
-    batches = batches.repartition(n_tasks, "for_segment", "batch").groupBy("for_segment", "batch")
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("score"), "vec_id"))
-    hits = blocks.cogroup(batches).applyInArrow(search, _HIT)
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    n_tasks = _tasks(len(wave) * n_batches)
+    blocks = index.blocks.where(F.col("segment").between(wave.start, wave.stop - 1))
+    blocks = blocks.withColumn("for_batch", _each_of(range(n_batches))).repartition(n_tasks, "segment", "for_batch")
+    batches = asked.withColumn("for_segment", _each_of(wave)).repartition(n_tasks, "for_segment", "batch")
+    meetings = blocks.groupBy("segment", "for_batch").cogroup(batches.groupBy("for_segment", "batch"))
+    return meetings.applyInArrow(search, _HIT)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>")).dropna()
 
 
-def _each_of(count: int) -> Column:
-    """One row for each number below the count."""
-    return F.explode(F.slice(F.sequence(F.lit(0).cast("long"), F.lit(count)), 1, count))
+def _each_of(numbers: range) -> Column:
+    """One row for each of some consecutive numbers."""
+    return F.explode(F.slice(F.sequence(F.lit(numbers.start).cast("long"), F.lit(numbers.stop)), 1, len(numbers)))
 
 
 def _tasks(n_groups: int) -> int:
@@ -171,26 +211,42 @@ class Segment:
         self.forward = padded_matrix(blocks["forward"]).reshape(*self.ids.shape, -1)
         self.n_scored = 0
 
-    def search(self, queries: pa.Array | pa.ChunkedArray, k: int, own_ids: np.ndarray | None = None) -> np.ndarray:
-        """The best rows of each query, as three arrays: the position of the query, the id found, and the score."""
+    def search(
+        self,
+        queries: pa.Array | pa.ChunkedArray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        to_beat: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The best rows of each query, as three arrays: the position of the query, the id found, and the score.
+
+        ``to_beat`` has for each query a score and an id. Rows that would not rank before these are not looked for.
+        """
         n_blocks, block_size, width = self.forward.shape
         k, found = min(k, self.ids.size), []
         step = max(_CELLS // max(n_blocks, block_size, 2 * width, k), 1)
+        to_beat = np.full((len(queries), 2), (_NO_SCORE, _NO_ID)) if to_beat is None else to_beat
         for first in range(0, len(queries), step):
-            skipped = None if own_ids is None else own_ids[first : first + step]
-            ids, scores = self._best(padded_matrix(queries[first : first + step], width), k, skipped)
-            query, place = np.nonzero(scores > _NO_SCORE)
+            part = slice(first, first + step)
+            skipped = None if own_ids is None else own_ids[part]
+            ids, scores = self._best(padded_matrix(queries[part], width), k, skipped, to_beat[part])
+            query, place = np.nonzero((scores != to_beat[part, :1]) | (ids != to_beat[part, 1:]))
             found.append(np.stack([query + first, ids[query, place], scores[query, place]]))
         return np.hstack(found)
 
-    def _best(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Each round takes the next blocks of all unfinished queries, twice as many as the round before."""
+    def _best(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each round takes the next blocks of all unfinished queries, twice as many as the round before.
+
+        A query's list begins as ``k`` copies of the result to beat.
+        """
         queries = queries.astype(self._exact_type(queries))
         # A negative weight gains most from a term's minimum.
         by_sign = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
         bounds = (by_sign @ self.extremes.T.astype(queries.dtype)).astype(np.int64)
         order, forward = np.argsort(-bounds, axis=1), self.forward.astype(queries.dtype)
-        best_ids, best_scores = np.full((len(queries), k), _NO_ID), np.full((len(queries), k), _NO_SCORE)
+        best_scores, best_ids = to_beat[:, :1].repeat(k, axis=1), to_beat[:, 1:].repeat(k, axis=1)
 
         def beats_kth(query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
             kth = best_scores[query, -1]

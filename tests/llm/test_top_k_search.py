@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm import queries
+from pricelens.llm import top_k_search as search_module
 from pricelens.llm.top_k_search import Segment, build_block_index, quantized, top_k_search
+from pricelens.sources.scratch import materialize
 from tests.llm.corpus import unordered
 
 VECTORS = "vec_id long, weights array<long>"
@@ -56,6 +58,28 @@ def test_ties_repeats_and_vectors_of_any_length(table, k, skip_own_id):
     assert unordered(found.collect()) == unordered(brute_force(rows, rows, k, skip_own_id))
 
 
+@pytest.mark.parametrize(("k", "spread", "most_hits"), [(3, 200, 0.6), (3, 0, 0.6), (250, 3, 1)])
+def test_later_waves_return_only_what_beats_the_kth_so_far(table, monkeypatch, k, spread, most_hits):
+    def counted(*arguments):
+        n_hits.append((found := materialize(hits(*arguments))).count())
+        return found
+
+    rows, n_hits, hits, waves = clustered(600, 6, spread), [], search_module._hits, search_module._waves
+    monkeypatch.setattr(search_module, "_hits", counted)
+    monkeypatch.setattr(search_module, "_waves", lambda n_segments, _: waves(n_segments, 1))
+    index = build_block_index(table(rows, VECTORS), block_size=8, segment_weights=1600)
+    found = top_k_search(index, table(rows[::9], VECTORS), k, skip_own_id=True)
+    assert unordered(found.collect()) == unordered(brute_force(rows, rows[::9], k, True))
+    assert index.n_segments == 12 and len(n_hits) == 3
+    assert sum(n_hits) <= most_hits * k * index.n_segments * len(rows[::9])
+
+
+def test_queries_of_one_id_that_differ_in_their_nulls_are_answered_apart(table):
+    index = build_block_index(table([(1, [5, 0]), (2, [None, 3])], VECTORS))
+    found = top_k_search(index, table([(9, [1, None]), (9, [None, 1]), (9, [0, 1])], VECTORS), 1)
+    assert sorted(found.collect()) == [(9, 1, 1, 5), (9, 1, 2, 3)]
+
+
 def test_quantizing_rounds_down_and_leaves_out_unusable_vectors(table):
     rows = [(1, [0.5, -0.001, 0.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [])]
     found = quantized(table(rows, "vec_id long, embedding array<float>"))
