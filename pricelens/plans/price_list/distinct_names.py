@@ -9,7 +9,7 @@ from pricelens.operators.naming import numbered_names, qualified_names
 from pricelens.plans.price_list.names import NAME_HEADER, NAME_SEPARATOR, UPDATED_PREFIX
 from pricelens.plans.price_list.updates import HEADERS
 from pricelens.schemas import PRICE_LINE, require_columns
-from pricelens.sources.csv_records import csv_field
+from pricelens.sources.csv_records import csv_field, written_fields
 from pricelens.sources.csv_tables import column_names, is_csv, read_records
 from pricelens.sources.scratch import materialize, output_folder, temporary_folder
 from pricelens.sources.sinks import write_csv_file, write_table
@@ -37,14 +37,16 @@ def price_file_distinct_names(
 ) -> DataFrame:
     """Turn one price file of any size into ``Updated_<its name>``, in which no two records share a display name.
 
-    The ``file`` is UTF-8 CSV with the columns DESCRIPTION and OEMSKU; without one, ``price_list`` is taken, as such a
-    file. Its records are written back unchanged and in order, with one more column. A shared description gets the
-    SKU, and names that are still shared get " (2)", " (3)" and so on. Records that cannot be read go to
+    The ``file`` is CSV with the columns DESCRIPTION and OEMSKU, in UTF-8 unless ``price_list.encoding`` says otherwise;
+    without one, ``price_list`` is taken, as such a file. Its records are written back unchanged and in order, in
+    UTF-8, with one more column; a list that was named before has that column filled anew. A shared description gets
+    the SKU, and names that are still shared get " (2)", " (3)" and so on. Records that cannot be read go to
     ``naming_quarantine``. Returns the new file as it reads back.
     """
-    output, file = output_folder(spark, output), file or _as_csv_file(Tables(spark, inputs))
+    tables, output = Tables(spark, inputs), output_folder(spark, output)
+    file, encoding = (file, tables.encoding("price_list")) if file else _as_csv_file(tables)
     file_name = file.rstrip("/").rpartition("/")[2]
-    header, records = read_records(spark, file)
+    header, records = read_records(spark, file, encoding)
     columns = column_names(header)
     require_columns(columns, ["description", "oemsku"], file)
     unread = records.dropna(subset=["reason"])
@@ -57,28 +59,38 @@ def price_file_distinct_names(
     with_sku = F.when(F.col("n_bearers") > 1, F.concat("description", F.lit(NAME_SEPARATOR), "oemsku"))
     names = materialize(sized.select("record_no", F.coalesce(with_sku, "description").alias("name")))
     named = sound.join(numbered_names(names, "record_no"), "record_no")
-    updated, longer = f"{output}/{UPDATED_PREFIX}{file_name}", F.concat_ws(",", "record", csv_field(F.col("name")))
-    write_csv_file([*header, NAME_HEADER], named.select("record_no", longer.alias("record")), updated)
+    updated, (header, record) = f"{output}/{UPDATED_PREFIX}{file_name}", _with_name(header)
+    write_csv_file(header, named.select("record_no", record.alias("record")), updated)
 
     values = {name: _cell(columns.index(name)) for name in PRICE_LINE.names if name in columns}
     return read_records(spark, updated)[1].select(
         "record_no",
         *(values.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in PRICE_LINE),
-        _cell(len(header)).alias("modified_name"),
+        _cell(header.index(NAME_HEADER)).alias("modified_name"),
     )
 
 
+def _with_name(header: list[str]) -> tuple[list[str], Column]:
+    """The header of the named list, and a record's text with its ``name`` at the end, or in place of an earlier one."""
+    name = csv_field(F.col("name"))
+    if NAME_HEADER not in header:
+        return [*header, NAME_HEADER], F.concat_ws(",", "record", name)
+    place = header.index(NAME_HEADER)
+    fields = F.transform(written_fields(F.col("record")), lambda field, at: F.when(at == place, name).otherwise(field))
+    return header, F.array_join(fields, ",")
+
+
 def _cell(index: int) -> Column:
     return F.nullif(F.get("cells", index), F.lit(""))
 
 
-def _as_csv_file(tables: Tables) -> str:
-    """The path of the price list as a CSV file. One that is kept in another form is exported to a scratch folder."""
+def _as_csv_file(tables: Tables) -> tuple[str, str]:
+    """The path and encoding of the price list as a CSV file. One in another form is exported to a scratch folder."""
     source = tables.source("price_list")
     if isinstance(source, str) and is_csv(source):
-        return source
+        return source, tables.encoding("price_list")
     path = f"{temporary_folder(tables.spark)}/price_list.csv"
     record = F.concat_ws(",", *(csv_field(F.col(name).cast("string")) for name in HEADERS))
     records = tables.read("price_list").select(F.col("line_no").alias("record_no"), record.alias("record"))
     write_csv_file(list(HEADERS.values()), records, path)
-    return path
+    return path, "utf-8"

@@ -13,6 +13,7 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricelens.sources.files import Location
 from pricelens.sources.scratch import materialize
 
 # Why a record cannot be read.
@@ -31,24 +32,39 @@ def file_lines(spark: SparkSession, path: str, file: Column | None = None) -> Da
     """Every ``line`` with the offset of its ``block`` and with its ``file``, by default the path.
 
     ``file`` is an expression over Spark's ``_metadata``, so a filter on it is decided from the listing alone.
+    The path is a glob only if nothing has just that name, as ``prices[1].csv`` may.
     """
-    return spark.read.text(path, lineSep="\n").select(
+    named = Location(spark, path)
+    return spark.read.text(named.exact_glob() if named.exists() else path, lineSep="\n").select(
         (F.col("_metadata.file_path") if file is None else file).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def csv_records(lines: DataFrame, encoding: str = "utf-8", keep_empty_text: bool = False) -> DataFrame:
+def csv_records(lines: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """The records of some :func:`file_lines`. Lines end in LF or CRLF, and empty ones are no records.
 
     Returns ``file``, ``record_no`` (from 1 in each file), the ``record`` as it was written, its ``fields``, its
     ``problem`` if it has one, and the text and fields of its file's first record as ``header_record`` and ``header``.
-    An empty field is null; with ``keep_empty_text``, one in quotes is empty text.
+    An empty field is null.
 
     A record with invalid UTF-8 is shown as if it were Latin-1, which loses no byte. One with an unclosed quote has no
     fields, and comes as one row for each of its lines.
     """
+    records, blocks = _records_and_blocks(lines, encoding, keep_empty_text=False)
+    first = records.where("record_no = 1 and fields is not null").select("file", "record", "fields")
+    # By way of the blocks, so that the records of one file are never gathered.
+    headers = materialize(blocks.select(*_BLOCK).join(first.toDF("file", "header_record", "header"), "file"))
+    return records.join(headers, _BLOCK, "left").drop("block")
+
+
+def bare_records(lines: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """The :func:`csv_records` as a stored table, without their headers. Here an empty field in quotes is empty text."""
+    return _records_and_blocks(lines, encoding, keep_empty_text=True)[0].drop("block")
+
+
+def _records_and_blocks(lines: DataFrame, encoding: str, keep_empty_text: bool) -> tuple[DataFrame, DataFrame]:
     is_utf8 = _is_utf8(encoding)
     scanned = materialize(_scanned_blocks(lines))
     # Small tables are stored before they are joined, so that Spark knows their size and leaves the lines in place.
@@ -63,15 +79,13 @@ def csv_records(lines: DataFrame, encoding: str = "utf-8", keep_empty_text: bool
         .withColumn("fields", F.when(~F.col("is_unclosed"), _fields(F.col("record"), keep_empty_text)))
         .drop("is_unclosed")
     )
-    first = records.where("record_no = 1 and fields is not null").select("file", "record", "fields")
-    # By way of the blocks, so that the records of one file are never gathered.
-    headers = materialize(blocks.select(*_BLOCK).join(first.toDF("file", "header_record", "header"), "file"))
-    return records.join(headers, _BLOCK, "left").drop("block")
+    return records, blocks
 
 
-def fault() -> Column:
-    """The ``problem`` of one of the :func:`csv_records`, or else that it has more or fewer fields than its header."""
-    return F.coalesce("problem", F.when(F.array_size("fields") != F.array_size("header"), WRONG_FIELD_COUNT))
+def fault(n_fields: int | None = None) -> Column:
+    """A record's ``problem``, or else that it has not ``n_fields`` fields, by default as many as its ``header``."""
+    expected = F.array_size("header") if n_fields is None else n_fields
+    return F.coalesce("problem", F.when(F.array_size("fields") != expected, WRONG_FIELD_COUNT))
 
 
 def csv_field(text: Column) -> Column:
@@ -80,6 +94,11 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
+def written_fields(record: Column) -> Column:
+    """The fields of a record as they were written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CLOSED_FIELD})"), 1)
+
+
 def _is_utf8(encoding: str) -> bool:
     try:
         return {"utf-8": True, "iso8859-1": False}[codecs.lookup(encoding).name]
@@ -163,5 +182,4 @@ def _fields(record: Column, keep_empty_text: bool) -> Column:
         is_null = field == "" if keep_empty_text else field.isin("", '""')
         return F.when(is_null, None).when(field.like('"%"'), inner).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CLOSED_FIELD})"), 1)
-    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), unquoted)
+    return F.transform(F.when(record.contains('"'), written_fields(record)).otherwise(F.split(record, ",")), unquoted)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pricelens.operators.errors import errors_of
 from pricelens.operators.joins import skew_join
 from pricelens.schemas import TEXT, require_columns
-from pricelens.sources.csv_records import csv_records, fault, file_lines
+from pricelens.sources.csv_records import bare_records, fault, file_lines
 from pricelens.sources.files import Location, input_files
 from pricelens.sources.scratch import materialize
 from pricelens.sources.sinks import OWN_CSV_MARK, write_csv
@@ -108,7 +108,7 @@ def read_records(spark: SparkSession, path: str, encoding: str = "utf-8") -> tup
     A record has its ``record_no``, its text as ``record``, its ``cells``, and a ``reason`` if it is malformed.
     """
     lines = file_lines(spark, path)
-    records = csv_records(lines, encoding, keep_empty_text=True).withColumn("record_no", F.col("record_no") - 1)
+    records = bare_records(lines, encoding).withColumn("record_no", F.col("record_no") - 1)
     titles = F.transform("fields", lambda title: F.coalesce(title, F.lit("")))
     headers = records.where("record_no = 0").select(titles, "problem").distinct().take(2)
     header, problem = headers[0] if headers else ([], None)
@@ -121,5 +121,6 @@ def read_records(spark: SparkSession, path: str, encoding: str = "utf-8") -> tup
         sizes, size = records.groupBy("file").agg(F.max("record_no").alias("size")), F.col("size")
         offsets = sizes.select("file", (F.sum(size).over(Window.orderBy("file")) - size).alias("offset"))
         records = skew_join(records, offsets, ["file"]).withColumn("record_no", F.col("offset") + F.col("record_no"))
-    numbered = records.select("record_no", "record", F.col("fields").alias("cells"), fault().alias("reason"))
-    return header, materialize(numbered)
+        records = materialize(records.drop("file", "offset"))
+    reason = fault(len(header)).alias("reason")
+    return header, records.select("record_no", "record", F.col("fields").alias("cells"), reason)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote, urlparse
 
@@ -17,20 +18,25 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        # By its full name, a class takes one call to the JVM instead of one for each package.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exact_glob(self) -> str:
+        """The absolute path as a glob, which is how Spark's readers take a path, that matches nothing else."""
+        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._files.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def matches_any(self) -> bool:
         """Whether the path, which may be a glob as Spark's readers accept it, names anything."""
-        return bool(self._files.globStatus(self._path))
+        return self.exists() or bool(self._files.globStatus(self._path))
 
     def is_file(self) -> bool:
         """Whether there is a single file here."""

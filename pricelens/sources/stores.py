@@ -7,9 +7,7 @@ the store, in whatever order the files arrive. A store has one writer at a time,
 """
 
 import logging
-import re
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -110,8 +108,7 @@ class Store:
 
     def _glob(self, names: Sequence[str]) -> str:
         """One absolute path that stands for the named changes and for nothing else."""
-        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(Location(self.spark, self.path).uri()))
-        return f"{folder}/{{{','.join(names)}}}"
+        return f"{Location(self.spark, self.path).exact_glob()}/{{{','.join(names)}}}"
 
     def _read(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema

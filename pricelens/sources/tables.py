@@ -53,6 +53,10 @@ class Tables:
             return f"{self._inputs[FOLDER]}/{name}.parquet"
         return str(source) if isinstance(source, PathLike) else source
 
+    def encoding(self, name: str, usual: str = "utf-8") -> str:
+        """The encoding given for a table's CSV files, or else the usual one."""
+        return self._inputs.get(f"{name}.encoding", usual)
+
     def _exists(self, name: str) -> bool:
         source = self.source(name)
         return Location(self.spark, source).matches_any() if isinstance(source, str) else source is not None
@@ -92,8 +96,7 @@ class Tables:
             is_export = name == _EXPORTED_TABLE
             usual = "latin-1" if is_export and not is_own_csv(self.spark, source) else "utf-8"
             required = required or [field.name for field in schema if field.dataType == schemas.TEXT]
-            encoding = self._inputs.get(f"{name}.encoding", usual)
-            return read_csv(self.spark, source, schema, encoding, required, imposed=is_export)
+            return read_csv(self.spark, source, schema, self.encoding(name, usual), required, imposed=is_export)
         store = self.store(name)
         rows = store.read() if store else self.spark.read.schema(schema).parquet(source).select(schema.names)
         return Sheet(rows, given, no_errors)

@@ -14,6 +14,7 @@ from pricelens.sources import csv_records as reader
 from pricelens.sources.csv_records import csv_records, file_lines
 from pricelens.sources.csv_tables import read_records
 from pricelens.sources.sinks import write_csv_file
+from pricelens.sources.tables import Tables
 from tests.compare import rows_of
 
 # As they stand in a file. Some have a stray quote, and some hold what looks like whole records.
@@ -95,6 +96,27 @@ def test_a_large_list_becomes_one_file_of_its_name_with_distinct_names(spark, tm
     assert given.read_bytes() == content and not list(Path(output).glob("_parts*"))
 
 
+def test_a_named_latin_1_list_gets_new_names_in_the_same_column(spark, tmp_path, output):
+    given, header = tmp_path / "prices[1].csv", "OEMSKU,Modified Product Name,DESCRIPTION,NOTE\n"
+    given.write_text(header + '"01","old,\nname",Größe,""\n02,,Größe,3" knob\n03,old,"a,b",\n04,old,,\n', "latin-1")
+    named = price_file_distinct_names(spark, {"price_list.encoding": "latin-1"}, output, file=str(given))
+    assert Path(output, "Updated_prices[1].csv").read_text("utf-8") == (
+        header + '"01",Größe - 01,Größe,""\n02,Größe - 02,Größe,3" knob\n03,"a,b","a,b",\n04,,,\n'
+    )
+    assert [row.modified_name for row in sorted(named.collect())] == ["Größe - 01", "Größe - 02", "a,b", None]
+
+
+def test_a_path_is_a_glob_only_if_no_file_has_that_name(spark, tmp_path):
+    def skus(name):
+        rows = Tables(spark, {"price_list": tmp_path / name}).sheet("price_list", required=["oemsku"]).rows
+        return sorted((row.line_no, row.oemsku) for row in rows.collect())
+
+    for name, sku in (("list[1] 5%.csv", "bracketed"), ("list1 5%.csv", "one"), ("list2 5%.csv", "two")):
+        (tmp_path / name).write_text(f"OEMSKU\n{sku}\n")
+    assert skus("list[1] 5%.csv") == [(1, "bracketed")]
+    assert skus("list[12] 5%.csv") == [(1, "one"), (2, "two")]
+
+
 def test_a_list_without_descriptions_is_refused(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("OEMSKU\n1\n")
     with pytest.raises(MissingColumns, match="description"):
