@@ -7,7 +7,7 @@ in falling order of that bound, and stops where the bound falls below its k-th s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,8 +52,8 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
     """Index every row of (``vec_id``, ``weights``), in segments of about ``segment_weights`` weights at most.
 
     Rows are dealt to segments by id, so copies of one vector spread evenly. Vectors of very different lengths
-    never share a segment, so a very long one widens no others.
-    Rows with a null id or vector are left out, a null weight counts as 0, a repeated row is indexed as
+    never share a segment, so a very long one widens no others. Weights are kept in the narrowest type that holds
+    them all. Rows with a null id or vector are left out, a null weight counts as 0, a repeated row is indexed as
     often as it occurs, and further columns are ignored.
     """
     if block_size < 1 or segment_weights < 1:
@@ -62,8 +62,9 @@ def build_block_index(vectors: DataFrame, block_size: int = 32, segment_weights:
     rows = rows.withColumn("width_bits", F.ceil(F.log2(F.greatest(F.size("weights"), F.lit(1)))))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     segment, n_segments = F.lit(None).cast("long"), 0
-    weights_type = "array<long>"
-    for bits, n_rows in sorted(rows.groupBy("width_bits").count().collect()):
+    widths = sorted(rows.groupBy("width_bits").agg(F.count("*"), *_extremes("weights")).collect())
+    weights_type = _narrowest_type(weight for _, _, *extremes in widths for weight in extremes)
+    for bits, n_rows, *_ in widths:
         n_weights = n_rows << bits
         for_cores = min(cores, n_weights // _MIN_SEGMENT_WEIGHTS)
         n_parts = min(max(math.ceil(n_weights / segment_weights), for_cores), n_rows)
@@ -114,13 +115,13 @@ def top_k_search(
     # Hashes skip nulls, so they would not tell [1, null] from [null, 1].
     without_nulls = F.transform("weights", lambda weight: F.coalesce(weight, F.lit(0)))
     asked = materialize(_usable(queries).select("vec_id", without_nulls).toDF("query_id", "query").distinct())
-    n_weights = asked.agg(F.sum(F.size("query") + 1)).first()[0]
+    n_weights, *extremes = asked.agg(F.sum(F.size("query") + 1), *_extremes("query")).first()
     n_batches = max(math.ceil((n_weights or 0) / batch_weights), 1)
     asked = asked.select(
         "query_id",
         F.xxhash64("query").alias("query_hash"),
         F.pmod(F.xxhash64("query_id", "query"), F.lit(n_batches)).alias("batch"),
-        "query",
+        F.col("query").cast(_narrowest_type(extremes)),
     )
     cores = asked.sparkSession.sparkContext.defaultParallelism
     first, *later = _waves(index.n_segments, max(math.ceil(cores / n_batches), _WAVE_GROWTH))
@@ -171,6 +172,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>")).dropna()
 
 
+def _extremes(weights: str) -> tuple[Column, Column]:
+    return F.min(F.array_min(weights)), F.max(F.array_max(weights))
+
+
+def _narrowest_type(extremes: Iterable[int | None]) -> str:
+    """The type of array in which all weights between some extremes take the fewest bytes."""
+    n_bits = max((max(weight, ~weight).bit_length() + 1 for weight in extremes if weight is not None), default=1)
+    types = {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"}
+    return next(f"array<{name}>" for width, name in types.items() if n_bits <= width)
+
+
 def _each_of(numbers: range) -> Column:
     """One row for each of some consecutive numbers."""
     return F.explode(F.slice(F.sequence(F.lit(numbers.start).cast("long"), F.lit(numbers.stop)), 1, len(numbers)))

@@ -74,6 +74,15 @@ def test_later_waves_return_only_what_beats_the_kth_so_far(table, monkeypatch, k
     assert sum(n_hits) <= most_hits * k * index.n_segments * len(rows[::9])
 
 
+@pytest.mark.parametrize(("weight", "kept_as"), [(-128, "tinyint"), (128, "smallint"), (2**31, "bigint")])
+def test_weights_are_kept_in_the_narrowest_type_without_loss(table, weight, kept_as):
+    rows = [(1, [weight, 127]), (2, [127, 127]), (3, [-1, 1])]
+    index = build_block_index(table(rows, VECTORS))
+    assert dict(index.blocks.dtypes)["forward"] == f"array<{kept_as}>"
+    found = top_k_search(index, table(rows, VECTORS), 3)
+    assert unordered(found.collect()) == unordered(brute_force(rows, rows, 3, False))
+
+
 def test_queries_of_one_id_that_differ_in_their_nulls_are_answered_apart(table):
     index = build_block_index(table([(1, [5, 0]), (2, [None, 3])], VECTORS))
     found = top_k_search(index, table([(9, [1, None]), (9, [None, 1]), (9, [0, 1])], VECTORS), 1)
