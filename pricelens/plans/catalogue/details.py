@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.functions.urls import product_number
 from pricelens.operators.counting import category_counts, with_total
 from pricelens.operators.errors import errors_of, write_errors
@@ -52,12 +53,14 @@ def product_detail_scrape(
 
     records, errors = scrape_details(pending_listings(catalogue, store.read()), tables.shop_log())
     batch_no = F.pmod(F.xxhash64("url"), F.lit(batches))
-    appended = [store.append(records.where(batch_no == batch)) for batch in range(batches)]
-
     without_url = errors_of(catalogue, "catalogue", "line_no", F.when(F.col("url").isNull(), "null_url"))
-    write_errors(f"{output}/errors", errors, without_url)
-    for name, rows in (("catalogue", catalogue), ("products", store.read())):
-        write_count_report(with_total(category_counts(rows)), f"{output}/reports/{name}")
+    appended, *_ = side_by_side(
+        spark,
+        lambda: [store.append(records.where(batch_no == batch)) for batch in range(batches)],
+        lambda: write_errors(f"{output}/errors", errors, without_url),
+        lambda: write_count_report(with_total(category_counts(catalogue)), f"{output}/reports/catalogue"),
+    )
+    write_count_report(with_total(category_counts(store.read())), f"{output}/reports/products")
     return reduce(DataFrame.union, appended).select(PRODUCT.names)
 
 

@@ -10,9 +10,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.functions.places import links
 from pricelens.operators.errors import errors_of, write_errors
-from pricelens.operators.joins import skew_join
 from pricelens.schemas import CATALOGUE, CATEGORY
 from pricelens.sources.fetch_log import FetchLog, missing_page_reason
 from pricelens.sources.scratch import materialize, output_folder
@@ -64,7 +64,8 @@ def pages_in_range(pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Those of some pages whose ``url`` is a numbered page of a listing, with ``listing_url`` and ``page_no``.
 
     This is an interval join of the numbers that were fetched with each listing's range, so its work does not depend
-    on how many pages a listing claims to have.
+    on how many pages a listing claims to have. Both sides are stored tables, so Spark itself splits the partition of
+    a listing with very many pages.
     """
     listing_url, digits = (F.regexp_extract("url", _NUMBERED_URL, group) for group in (1, 2))
     numbered = (
@@ -72,7 +73,7 @@ def pages_in_range(pages: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumns({"listing_url": listing_url, "page_no": digits.try_cast("bigint")})
         .dropna(subset=["page_no"])
     )
-    joined = skew_join(numbered, listings.where("page_count > 1"), ["listing_url"])
+    joined = numbered.join(listings.where("page_count > 1"), "listing_url")
     return joined.where("page_no <= page_count").drop("page_count")
 
 
@@ -180,6 +181,17 @@ class Discovery:
             errors_of(page_gaps(self.listings, self.fetched_pages), "listing_page", run, F.lit("not_fetched")),
         ]
 
+    def write_catalogue(self, path: str) -> DataFrame:
+        """Write the :meth:`products` as CSV, and return them as a stored table."""
+        catalogue = materialize(self.products())
+        write_csv(catalogue, path)
+        return catalogue
+
+    def walked(self) -> "Discovery":
+        """This walk with every level stored, after which several threads can ask about it without repeating any."""
+        _ = self.fetched_pages
+        return self
+
 
 def catalogue_discovery(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Build the catalogue from the stored pages of all storefronts.
@@ -188,10 +200,12 @@ def catalogue_discovery(spark: SparkSession, inputs: Inputs, output: str | None
     Writes ``catalogue.csv`` and ``errors``.
     """
     output = output_folder(spark, output)
-    discovery = Discovery(Tables(spark, inputs).shop_log())
-    catalogue = materialize(discovery.products())
-    write_csv(catalogue, f"{output}/catalogue.csv")
-    write_errors(f"{output}/errors", *discovery.errors())
+    discovery = Discovery(Tables(spark, inputs).shop_log()).walked()
+    catalogue, _ = side_by_side(
+        spark,
+        lambda: discovery.write_catalogue(f"{output}/catalogue.csv"),
+        lambda: write_errors(f"{output}/errors", *discovery.errors()),
+    )
     return catalogue
 
 

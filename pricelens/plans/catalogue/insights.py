@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.functions.text import amount, is_available, positive
 from pricelens.operators.counting import category_counts, with_total
 from pricelens.plans.current_rows import product_records
@@ -25,7 +26,8 @@ def catalogue_insights_report(spark: SparkSession, inputs: Inputs, output: str |
         return counts.select(F.lit(source).alias("source"), "*")
 
     catalogue, products = tables.read("catalogue_rows"), tables.read_or_empty("product_rows")
-    return report("catalogue", catalogue).union(report("products", products))
+    reports = side_by_side(spark, lambda: report("catalogue", catalogue), lambda: report("products", products))
+    return DataFrame.union(*reports)
 
 
 def cross_listed_products(spark: SparkSession, inputs: Inputs) -> DataFrame:

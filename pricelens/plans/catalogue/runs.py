@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from pricelens.actions import side_by_side
 from pricelens.functions.urls import product_number
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.picking import first_by
@@ -14,7 +15,7 @@ from pricelens.plans.catalogue.discovery import DISCOVERY_PLACES, Discovery
 from pricelens.schemas import LISTING, PRODUCT, PRODUCT_FIELDS, TABLES, TIME, schema
 from pricelens.sources.fetch_log import missing_page_reason
 from pricelens.sources.scratch import IterationState, materialize, output_folder, temporary_folder
-from pricelens.sources.sinks import write_count_report, write_csv, write_table
+from pricelens.sources.sinks import write_count_report, write_table
 from pricelens.sources.stores import AppendStore
 from pricelens.sources.tables import Inputs, Tables
 
@@ -45,15 +46,17 @@ def shop_scrape_run(
     run_no = len(finished_runs.numbers()) + 1
 
     discovery = Discovery(log, (*DISCOVERY_PLACES, *PRODUCT_FIELDS))
-    catalogue = materialize(discovery.products())
-    write_csv(catalogue, f"{output}/catalogue.csv")
+    catalogue = discovery.write_catalogue(f"{output}/catalogue.csv")
     pending = first_by(catalogue, ["url"], *LISTING).join(store.read().select("url").distinct(), "url", "left_anti")
     visits = materialize(pending.join(discovery.pages.select("url", "has_page", *PRODUCT_FIELDS), "url", "left"))
     without_page = errors_of(visits, "detail", "url", missing_page_reason())
-    write_errors(f"{output}/errors/run_no={run_no}", *discovery.errors(), without_page)
 
     records = visits.where("has_page").withColumns({"product_number": product_number("url"), "run_no": F.lit(run_no)})
-    _append_in_batches(in_batches(records, "url", batch_size, _DEFAULT_BATCHES), store, f"{output}/reports/products")
+    side_by_side(
+        spark,
+        lambda: _append_in_batches(records, batch_size, store, f"{output}/reports/products"),
+        lambda: write_errors(f"{output}/errors/run_no={run_no}", *discovery.errors(), without_page),
+    )
     entry = spark.range(1, numPartitions=1).select(F.lit(run_no), F.lit(instant).cast(TIME), F.current_timestamp())
     finished_runs.append(entry.toDF(*FINISHED_RUN.names))
     return store.read().where(F.col("run_no") == run_no).select("run_no", *PRODUCT.names)
@@ -92,7 +95,8 @@ def _finished_runs(spark: SparkSession, output: str) -> AppendStore:
     return AppendStore(spark, f"{output}/finished_runs", FINISHED_RUN)
 
 
-def _append_in_batches(records: DataFrame, store: AppendStore, report: str) -> None:
+def _append_in_batches(records: DataFrame, batch_size: int | None, store: AppendStore, report: str) -> None:
+    records = in_batches(records, "url", batch_size, _DEFAULT_BATCHES)
     batches, state = write_table(records, f"{temporary_folder(store.spark)}/batches", ["batch_no"]), IterationState()
     counts = state.replace(counts_after(None, store.read()))
     write_count_report(counts, report)

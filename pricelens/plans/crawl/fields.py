@@ -1,8 +1,11 @@
 """Parsing every page once: a table of fields that grows with the logs, and from which other jobs can run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.schemas import PRODUCT_FIELDS, TEXT
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.page_fields import PageFieldStore
@@ -24,14 +27,16 @@ def page_field_store(
     fixed by the first load: choose it for the size that the table will reach. Returns each stored fetch with its main
     fields, and whether it is its URL's current page.
     """
-    tables, path, shown = Tables(spark, inputs), f"{output_folder(spark, output)}/stored_fields", []
+    tables, path = Tables(spark, inputs), f"{output_folder(spark, output)}/stored_fields"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
-    for name in _SHOWN:
+
+    def loaded(name: str) -> DataFrame:
         log = tables.raw_log(f"{name}_pages")
         store = PageFieldStore(spark, path, f"{name}_pages", log.profile)
         store.extend(log, loads, buckets)
-        shown.append(_main_fields(name, store.log()))
-    return DataFrame.union(*shown)
+        return _main_fields(name, store.log())
+
+    return DataFrame.union(*side_by_side(spark, *(partial(loaded, name) for name in _SHOWN)))
 
 
 def _main_fields(log_name: str, log: FetchLog) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.functions.text import amount, plain_code
 from pricelens.operators.errors import errors_of, write_errors
 from pricelens.operators.joins import hot_keys, skew_join
@@ -83,12 +84,12 @@ def competitor_sku_match(
     matched = AppendStore(spark, f"{output}/matched", MATCHED)
     unmatched = AppendStore(spark, f"{output}/unmatched", UNMATCHED)
     new_pairs = pairs.join(matched.read().select(PAIR).union(unmatched.read().select(PAIR)), PAIR, "left_anti")
-    matched.append(new_pairs.where("matched"))
-    unmatched.append(new_pairs.where("not matched"))
-    write_errors(
-        f"{output}/errors",
-        errors_of(search.searches, "search", "url", missing_page_reason()),
-        errors_of(search.results, "item", "url", missing_page_reason()).distinct(),
+    missing_searches = errors_of(search.searches, "search", "url", missing_page_reason())
+    missing_items = errors_of(search.results, "item", "url", missing_page_reason()).distinct()
+    side_by_side(
+        spark,
+        lambda: (matched.append(new_pairs.where("matched")), unmatched.append(new_pairs.where("not matched"))),
+        lambda: write_errors(f"{output}/errors", missing_searches, missing_items),
     )
     return pairs
 

@@ -1,10 +1,11 @@
 """The main results as CSV files, for spreadsheets and for other tools."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.actions import side_by_side
 from pricelens.plans.current_rows import distinct_skus
 from pricelens.plans.matching.hits import MATCHED, UNMATCHED, Search, judged_pairs
 from pricelens.schemas import LOOKUP, PRODUCT
@@ -57,4 +58,4 @@ def result_csv_export(
         cells = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
         return records.select(F.lit(name).alias("export_name"), cells.alias("cells"))
 
-    return reduce(DataFrame.union, map(exported, results))
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(exported, name) for name in results)))

@@ -10,6 +10,7 @@ from pricelens.plans.catalogue import batches, discovery, runs
 from pricelens.schemas import PRODUCT
 from pricelens.sources import fetch_log
 from pricelens.sources.page_index import PageIndex
+from pricelens.sources.scratch import materialize
 from pricelens.sources.stores import AppendStore
 from pricelens.sources.tables import Tables
 from tests.brute_force import shop as expected
@@ -137,3 +138,18 @@ def test_a_listing_may_claim_any_number_of_pages(spark, tmp_path, output):
     ]
     gaps = discovery.listing_page_gaps(spark, folder).select("first_page", "last_page")
     assert sorted(gaps.collect()) == [(1, 2**63 - 1), (3, 4), (6, 10**12 - 1)]
+
+
+def test_the_pages_of_one_huge_listing_are_joined_by_several_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    url = F.expr("concat('list', if(id % 2 = 0, 0, id), '&page=', id)").alias("url")
+    pages = materialize(session.range(1, 20_001, numPartitions=8).select(url))
+    listings = session.range(20_000).selectExpr("concat('list', id) as listing_url", "100 as page_count")
+    found = discovery.pages_in_range(pages, materialize(listings))
+    assert sorted(row.page_no for row in found.collect()) == list(range(1, 101))
+    found.explain()
+    assert "skew=true" in capsys.readouterr().out
