@@ -77,7 +77,7 @@ def _work_off(plan: DataFrame, log: FetchLog, store: AppendStore, reports: Appen
     """Save and report the batches that are still missing. Both stores have the state at the start as their batch 0."""
     n_saved, n_reported = len(store.numbers()), len(reports.numbers())
     last = plan.agg(F.max("batch_no")).first()[0] or n_saved - 1
-    index = PageIndex(log, plan.where(F.col("batch_no") >= n_saved)) if n_saved <= last else None
+    index = PageIndex(log.for_url_states(), plan.where(F.col("batch_no") >= n_saved)) if n_saved <= last else None
     report = reports.read_batch(reports.last_number()) if n_reported else None
     for batch_no in range(n_reported, last + 1):
         if batch_no >= n_saved:

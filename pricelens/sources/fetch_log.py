@@ -61,7 +61,15 @@ class FetchLog:
 
     def where(self, condition: Column) -> "FetchLog":
         """The part of the log that meets a condition, which is tested before any page is parsed."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.with_rows(self.rows.where(condition))
+
+    def with_rows(self, rows: DataFrame) -> "FetchLog":
+        """A log of just these rows, which are read like its own."""
+        return replace(self, rows=rows)
+
+    def for_url_states(self) -> "FetchLog":
+        """The smallest part of the log at hand that gives the same :meth:`url_states` and :meth:`current_pages`."""
+        return self
 
     def with_urls(self, condition: Column) -> "FetchLog":
         """Like :meth:`where`, for a condition on the URL alone, which leaves each URL all of its fetches or none."""

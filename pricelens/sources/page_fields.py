@@ -32,8 +32,11 @@ class StoredLog(FetchLog):
 
     latest: DataFrame | None = None
 
-    def where(self, condition: Column) -> "StoredLog":
-        return replace(self, rows=self.rows.where(condition), latest=None)
+    def with_rows(self, rows: DataFrame) -> "StoredLog":
+        return replace(self, rows=rows, latest=None)
+
+    def for_url_states(self) -> "StoredLog":
+        return self if self.latest is None else self.with_rows(self.latest)
 
     def with_urls(self, condition: Column) -> "StoredLog":
         return replace(self.where(condition), latest=None if self.latest is None else self.latest.where(condition))
@@ -48,13 +51,10 @@ class StoredLog(FetchLog):
         return self.rows.select(*about_fetch, *self._places(fields), "login_failed")
 
     def current_pages(self, *fields: str) -> DataFrame:
-        return FetchLog.current_pages(self._of_latest(), *fields)
+        return FetchLog.current_pages(self.for_url_states(), *fields)
 
     def url_states(self, *fields: str) -> DataFrame:
-        return FetchLog.url_states(self._of_latest(), *fields)
-
-    def _of_latest(self) -> "StoredLog":
-        return self if self.latest is None else replace(self, rows=self.latest)
+        return FetchLog.url_states(self.for_url_states(), *fields)
 
 
 class PageFieldStore(Store):

@@ -6,7 +6,6 @@ time, though, so most files hold a little of every batch. Their wanted pages are
 scratch folder for each batch.
 """
 
-from dataclasses import replace
 from functools import reduce
 from math import ceil
 
@@ -53,7 +52,7 @@ class PageIndex:
         if Location(self._spark, dealt).exists():
             parts.append(self._spark.read.schema(self._log.rows.schema).parquet(dealt))
         parts = [part.select(columns) for part in parts or [self._rows.limit(0)]]
-        return replace(self._log, rows=reduce(DataFrame.union, parts))
+        return self._log.with_rows(reduce(DataFrame.union, parts))
 
     def _with_batch(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._plan), "_key") if self._is_short else skew_join(rows, self._plan, ["_key"])
