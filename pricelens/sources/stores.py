@@ -8,6 +8,7 @@ the store, in whatever order the files arrive. A store has one writer at a time,
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import islice, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -58,6 +59,17 @@ class Store:
         """What the name of the latest change says after its number; None if there is none."""
         return next((name[len(self.prefix) + _DIGITS + 1 :] for name in self._last_change()), None)
 
+    def adopt(self) -> list[int]:
+        """Seal the changes of a store that was written without commit markers, and return their numbers.
+
+        The caller vouches that they are whole. Only the unmarked changes before the first marked one are taken, since
+        any later one was cut short. They are sealed from the last to the first, so that a stopped call can be repeated.
+        """
+        unmarked = list(takewhile(lambda name: not self._marked_sizes(name), self._folders()))
+        for name in reversed(unmarked):
+            self._seal(name)
+        return list(map(self._number, unmarked))
+
     def _number(self, name: str) -> int:
         return int(name.removeprefix(self.prefix)[:_DIGITS])
 
@@ -78,11 +90,19 @@ class Store:
                 break
         return names
 
+    def _marked_sizes(self, name: str) -> list[int]:
+        markers = Location(self.spark, f"{self.path}/{name}").names(f"{_MARKER}*")
+        return [int(size) for marker in markers if (size := marker.removeprefix(_MARKER)).isdigit()]
+
+    def _size(self, name: str) -> int:
+        return Location(self.spark, f"{self.path}/{name}").size()
+
+    def _seal(self, name: str) -> None:
+        Location(self.spark, f"{self.path}/{name}/{_MARKER}{self._size(name)}").write_text("")
+
     def _is_committed(self, name: str) -> bool:
         if name not in self._committed:
-            folder = Location(self.spark, f"{self.path}/{name}")
-            sizes = [marker.removeprefix(_MARKER) for marker in folder.names(f"{_MARKER}*")]
-            if any(size.isdigit() and int(size) <= folder.size() for size in sizes):
+            if any(size <= self._size(name) for size in self._marked_sizes(name)):
                 self._committed.add(name)
             elif name not in self._reported:
                 self._reported.add(name)
@@ -98,11 +118,10 @@ class Store:
         return name
 
     def _commit(self, staged: str, suffix: str = "") -> str:
-        folder = Location(self.spark, f"{self.path}/{staged}")
-        Location(self.spark, f"{self.path}/{staged}/{_MARKER}{folder.size()}").write_text("")
+        self._seal(staged)
         number = max(map(self._number, self._folders()), default=0) + 1
         name = f"{self.prefix}{number:0{_DIGITS}d}{suffix}"
-        folder.move_to(f"{self.path}/{name}")
+        Location(self.spark, f"{self.path}/{staged}").move_to(f"{self.path}/{name}")
         self._committed.add(name)
         return name
 
@@ -144,10 +163,12 @@ class AppendStore(Store):
 
     def _highest_line_no(self) -> int:
         """Line numbers grow from batch to batch, so only the last batches are read, back to one that has rows."""
-        names, n_read = self._changes(), 1
-        while (highest := self._read(names[-n_read:]).agg(F.max("line_no")).first()[0]) is None and n_read < len(names):
-            names, n_read = names[:-n_read], 2 * n_read
-        return highest or 0
+        backwards, n_read = filter(self._is_committed, reversed(self._folders())), 1
+        while names := list(islice(backwards, n_read)):
+            if (highest := self._read(names).agg(F.max("line_no")).first()[0]) is not None:
+                return highest
+            n_read *= 2
+        return 0
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Add a batch and return it as stored. ``rows_per_file`` cuts it into smaller files.
@@ -220,6 +241,10 @@ class UpsertStore(Store):
         """The latest row of every key."""
         return self._latest(self._live_rows()).select(self.schema.names)
 
+    def committed_path(self) -> str | None:
+        """A path that covers the upserts that still count, with the rows that they replace; None if there are none."""
+        return self._glob(names) if (names := self._since_complete()) else None
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, which are unique in their keys."""
         rows = rows.select(*self.schema.names, F.lit(self.last_number() + 1).cast(NUMBER).alias("batch_no"))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import profiles, schemas
+from pricelens.operators.counting import with_row_numbers
 from pricelens.operators.errors import ERROR
 from pricelens.schemas import require_columns
 from pricelens.sources.csv_tables import UNREADABLE_CELL, Sheet, is_csv, is_own_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
 from pricelens.sources.page_fields import PageFieldStore
+from pricelens.sources.scratch import materialize
 from pricelens.sources.sites import Sites
-from pricelens.sources.stores import AppendStore, SnapshotStore, empty_table
+from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore, empty_table
 
 Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Profile]
 
@@ -27,6 +29,8 @@ ENCODING_INPUTS = tuple(f"{name}.encoding" for name in schemas.TABLES)
 
 # Other crawlers export this table in Latin-1, under headers of their own.
 _EXPORTED_TABLE = "catalogue_rows"
+# The keys of the tables that a stream keeps up to date. Only the rows that it began with have a line number.
+UPSERT_KEYS = {"product_rows": ["url", "line_no"]}
 
 
 class Tables:
@@ -99,12 +103,16 @@ class Tables:
             return read_csv(self.spark, source, schema, self.encoding(name, usual), required, imposed=is_export)
         store = self.store(name)
         rows = store.read() if store else self.spark.read.schema(schema).parquet(source).select(schema.names)
-        return Sheet(rows, given, no_errors)
+        return Sheet(_numbered_on(rows, "url") if isinstance(store, UpsertStore) else rows, given, no_errors)
 
-    def store(self, name: str) -> AppendStore | SnapshotStore | None:
+    def store(self, name: str) -> AppendStore | SnapshotStore | UpsertStore | None:
         """The store that the path of a table names, if it is one, so that only what is committed there is read."""
-        stores = (kind(self.spark, self.source(name), schemas.TABLES[name]) for kind in (SnapshotStore, AppendStore))
-        return next((store for store in stores if store.is_begun()), None)
+        table = self.spark, self.source(name), schemas.TABLES[name]
+        stores = SnapshotStore(*table), AppendStore(*table), UpsertStore(*table, UPSERT_KEYS.get(name, []))
+        store = next((store for store in stores if store.is_begun()), None)
+        if isinstance(store, UpsertStore) and not store.keys:
+            raise ValueError(f"{store.path} is a table that a stream updates, which cannot stand for {name}")
+        return store
 
     def check_columns(self, *names: str) -> None:
         """Fail if a table's Parquet files lack a declared column, which would otherwise be read as null."""
@@ -160,3 +168,11 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         is_small = isinstance(self.source(name), str) and rows.rdd.getNumPartitions() <= cores // 2
         return FetchLog(rows, profile, cores if is_small else None)
+
+
+def _numbered_on(rows: DataFrame, order: str) -> DataFrame:
+    """Give the rows without a ``line_no`` the numbers after all others, in the order of a column."""
+    rows, line_no = materialize(rows), F.col("line_no")
+    highest = rows.agg(F.max(line_no)).first()[0] or 0
+    added = with_row_numbers(rows.where(line_no.isNull()).drop("line_no"), order, "line_no")
+    return rows.where(line_no.isNotNull()).unionByName(added.withColumn("line_no", line_no + highest))

@@ -130,6 +130,8 @@ class StreamJob:
         if not isinstance(source, str) or is_csv(source) or Location(self.spark, source).is_file():
             return False
         store = self.tables.store(table)
+        if isinstance(store, UpsertStore):
+            raise ValueError(f"{source} cannot be read as a stream, because its rows may be revised")
         return store is None or (isinstance(store, AppendStore) and store.exists())
 
     def log(self, table: str) -> FetchLog:

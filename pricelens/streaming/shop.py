@@ -16,7 +16,7 @@ from pricelens.schemas import FETCH_ORDER, LISTING, NUMBER, PRODUCT_FIELDS, TABL
 from pricelens.sources.scratch import IterationState, materialize
 from pricelens.sources.sinks import write_count_report
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
-from pricelens.sources.tables import Inputs
+from pricelens.sources.tables import UPSERT_KEYS, Inputs
 from pricelens.streaming.runner import StreamJob
 
 STREAMED_PRODUCT = StructType([*TABLES["product_rows"], StructField("fetch_id", NUMBER)])
@@ -102,11 +102,11 @@ def stream_catalogue_details(
     The two streams are joined by URL. Unlike Spark's own stream-stream join, which keeps every row of both sides, the
     state holds only each URL's first catalogue line and latest good page. A record is written in the batch that brings
     its second half, and again when a better half arrives. The store ``streamed_products`` starts as ``product_rows``,
-    which stay as they are. Returns the records added to it. Failed logins go to ``failed_logins``.
+    which stay as they are, and batch jobs accept it as their ``product_rows``. Returns the records added to it. Failed
+    logins go to ``failed_logins``.
     """
     job = StreamJob(spark, inputs, output, "catalogue_details", files_per_batch, state_partitions)
-    # Only the first rows have a line number, so an added record is known by its URL alone.
-    store = UpsertStore(spark, f"{job.output}/streamed_products", STREAMED_PRODUCT, ["url", "line_no"])
+    store = UpsertStore(spark, f"{job.output}/streamed_products", STREAMED_PRODUCT, UPSERT_KEYS["product_rows"])
     failed_logins, no_number = AppendStore(spark, f"{job.output}/failed_logins", ERROR), F.lit(None).cast(NUMBER)
     if not store.exists():
         store.upsert(job.tables.read_or_empty("product_rows").withColumn("fetch_id", no_number))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pricelens.schemas import NUMBER, TABLES, MissingColumns, schema
 from pricelens.sources import scratch
 from pricelens.sources.deliveries import land
+from pricelens.sources.files import Location
 from pricelens.sources.sinks import write_csv
 from pricelens.sources.sites import Sites
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore
 from pricelens.sources.tables import Tables
+from pricelens.streaming.shop import stream_catalogue_details, stream_insights_report
 from tests.compare import assert_same_rows, rows_of
-from tests.stops import stopped_while_renaming
+from tests.stops import stopped_at, stopped_while_renaming
 
 IDS = schema(id=NUMBER)
 
@@ -92,6 +94,19 @@ def test_a_half_copied_change_stays_invisible(spark, output, kind, write, left_o
     assert seen() == ([0, 1, 2, 3] if kind is AppendStore else [2, 3])
 
 
+def test_a_store_without_markers_is_adopted_but_not_a_later_half_copied_batch(spark, output):
+    store = AppendStore(spark, output, IDS)
+    for number in (1, 2, 3):
+        spark.range(number, number + 1).write.parquet(f"{output}/batch={number:08}")
+    assert not store.exists()
+    with stopped_at(Location, "write_text", call=2):
+        store.adopt()
+    assert store.adopt() == [1, 2]
+    with stopped_while_renaming(lambda file: "_COMMITTED" not in file.name):
+        store.append(spark.range(7, 9))
+    assert store.adopt() == [] and rows_of(store.read()) == [(1,), (2,), (3,)]
+
+
 def test_a_table_partitioned_by_a_batch_date_needs_no_markers(spark, built_tables, output):
     rows = Tables(spark, built_tables).read("lookup_rows")
     rows.write.parquet(f"{output}/batch=20250317")
@@ -152,6 +167,20 @@ def test_upserts_win_in_order_across_compactions(spark, output):
     assert len({Path(file).parent for file in store.read().inputFiles()}) == 1
 
 
+def test_the_streamed_product_store_is_an_input_of_batch_jobs(spark, built_tables, output):
+    added = stream_catalogue_details(spark, built_tables, output, files_per_batch=99, state_partitions=2)
+    first, streamed = Tables(spark, built_tables).read("product_rows"), f"{output}/streamed_products"
+    tables, highest = Tables(spark, {"product_rows": streamed}), max(row.line_no for row in first.collect())
+    records = added.select(first.columns[1:]).orderBy("url").collect()
+    tables.check_columns("product_rows")
+    expected = [*first.collect(), *((number, *record) for number, record in enumerate(records, highest + 1))]
+    assert records and rows_of(tables.read("product_rows")) == rows_of(expected)
+    with pytest.raises(ValueError, match="may be revised"):
+        stream_insights_report(spark, {"product_rows": streamed})
+    with pytest.raises(ValueError, match="cannot stand for"):
+        Tables(spark, {"lookup_rows": streamed}).read("lookup_rows")
+
+
 def test_bodies_land_unchanged(spark, built_tables, output):
     deliveries = Tables(spark, built_tables).read("catalogue_files")
     landed = sorted(file.read_bytes() for file in Path(land(deliveries, output)).iterdir())
