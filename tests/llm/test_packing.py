@@ -119,3 +119,22 @@ def test_the_placement_in_each_group_equals_plain_first_fit_decreasing(table, de
         first = next(number for number, used in enumerate(bins) if used + piece.length <= 64)
         assert (piece.sequence_id // 3, piece.offset) == (first, bins[first])
         bins[first] += piece.length
+
+
+def test_a_full_memory_keeps_the_words_that_came_first(definition, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 100)
+    encoder, common = Encoder(definition), " the 12 words that always occur"
+    for text in (common, *(" ".join(f"w{n}x{batch}" for n in range(200)) for batch in range(3))):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    encoder._tokenizer = encoder._merger = None
+    assert encoder.encode(pa.array([common]))[0].tolist() == ids_of(common)
+
+
+@pytest.mark.parametrize(("setting", "value"), [("_SLOT_BITS", 1), ("_SLOT_BITS", 22), ("_MAX_REMEMBERED_IDS", 9)])
+def test_words_that_look_alike_are_not_confused(definition, ids_of, monkeypatch, setting, value):
+    monkeypatch.setattr(tokenizing, setting, value)
+    encoder = Encoder(definition)
+    words = ["q" * length + end for length in range(40) for end in ("a", "b", "a\0", "é")]
+    words += [f"a{chr(code)}n {chr(code)}" for code in range(0x500)]
+    for text in (" ".join(words[::2]), " ".join(words), " ".join(words[::-1])):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
