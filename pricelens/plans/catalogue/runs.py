@@ -22,6 +22,7 @@ from pricelens.sources.tables import Inputs, Tables
 RUN_PRODUCT = StructType([*TABLES["product_rows"], StructField("run_no", IntegerType())])
 FINISHED_RUN = schema(run_no=IntegerType(), cutoff=TIME, finished_at=TIME)
 _DEFAULT_BATCHES = 2
+_PLACES = (*DISCOVERY_PLACES, *PRODUCT_FIELDS)
 
 
 def shop_scrape_run(
@@ -45,7 +46,7 @@ def shop_scrape_run(
     finished_runs = _finished_runs(spark, output)
     run_no = len(finished_runs.numbers()) + 1
 
-    discovery = Discovery(log, (*DISCOVERY_PLACES, *PRODUCT_FIELDS))
+    discovery = Discovery(log, _PLACES)
     catalogue = discovery.write_catalogue(f"{output}/catalogue.csv")
     pending = first_by(catalogue, ["url"], *LISTING).join(store.read().select("url").distinct(), "url", "left_anti")
     visits = materialize(pending.join(discovery.pages.select("url", "has_page", *PRODUCT_FIELDS), "url", "left"))
@@ -72,11 +73,13 @@ def recurring_shop_scrape(
 ) -> DataFrame:
     """Catch up on a schedule: do a ``shop_scrape_run`` as of each of the ``cutoffs``, and then one over the whole log.
 
-    A cut-off that already has a finished run is passed over, so a restart goes on where it stopped. Returns the
-    records that all runs have appended, with their ``run_no``.
+    A cut-off that already has a finished run is passed over, so a restart goes on where it stopped. The pages are
+    parsed once for all runs, each of which sees the fields of the fetches before its cut-off. Returns the records that
+    all runs have appended, with their ``run_no``.
     """
-    output = output_folder(spark, output)
-    for cutoff in sorted(cutoffs.replace(",", " ").split(), key=_instant):
+    output, schedule = output_folder(spark, output), sorted(cutoffs.replace(",", " ").split(), key=_instant)
+    inputs = Tables(spark, inputs).with_parsed_log("shop_pages", *_PLACES)
+    for cutoff in schedule:
         if _finished_runs(spark, output).read().where(F.col("cutoff") == _instant(cutoff)).isEmpty():
             shop_scrape_run(spark, inputs, output, cutoff=cutoff, batch_size=batch_size)
     shop_scrape_run(spark, inputs, output, batch_size=batch_size)

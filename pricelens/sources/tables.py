@@ -14,18 +14,19 @@ from pricelens.schemas import require_columns
 from pricelens.sources.csv_tables import UNREADABLE_CELL, Sheet, is_csv, is_own_csv, read_csv
 from pricelens.sources.fetch_log import FetchLog
 from pricelens.sources.files import Location
-from pricelens.sources.page_fields import PageFieldStore
+from pricelens.sources.page_fields import PageFieldStore, StoredLog
 from pricelens.sources.scratch import materialize
 from pricelens.sources.sites import Sites
 from pricelens.sources.stores import AppendStore, SnapshotStore, UpsertStore, empty_table
 
-Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Profile]
+Inputs = str | PathLike | Mapping[str, str | PathLike | DataFrame | profiles.Profile | FetchLog]
 
 # The key under which a mapping of inputs names the folder of all tables that it does not list.
 FOLDER = "folder"
 PAGE_FIELDS = "page_fields"
 PROFILE_INPUTS = ("shop_profile", "rival_profile")
 ENCODING_INPUTS = tuple(f"{name}.encoding" for name in schemas.TABLES)
+_PARSED = ".parsed"
 
 # Other crawlers export this table in Latin-1, under headers of their own.
 _EXPORTED_TABLE = "catalogue_rows"
@@ -157,7 +158,16 @@ class Tables:
         """The fetches from competitors."""
         return self._log("rival_pages")
 
+    def with_parsed_log(self, name: str, *fields: str) -> Inputs:
+        """These inputs for several jobs that ask a log for the same fields, which are extracted now, once for all."""
+        log = self._log(name)
+        if not isinstance(log, StoredLog):
+            log = StoredLog(materialize(log.fetches(*fields)), {field: log.profile[field] for field in fields})
+        return self._inputs | {name + _PARSED: log}
+
     def _log(self, name: str) -> FetchLog:
+        if name + _PARSED in self._inputs:
+            return self._inputs[name + _PARSED]
         if PAGE_FIELDS in self._inputs:
             return PageFieldStore(self.spark, str(self._inputs[PAGE_FIELDS]), name, self.profile(name)).log()
         return self.raw_log(name)

@@ -77,3 +77,10 @@ def test_samples_are_limited_before_the_shuffle(spark, plan_of, capsys):
     assert any("TakeOrderedAndProject" in node for node in plan_of("product_number_sample"))
     sample_per_group(spark.range(9).selectExpr("id", "id % 2 as brand"), "brand", "id", 5, seed=1).explain()
     assert re.search(r"WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
+def test_all_runs_of_a_schedule_share_one_parsing_of_the_pages(plan_of):
+    nodes = plan_of("recurring_shop_scrape")
+    assert sum("script|style" in node for node in nodes) == 1
+    # The gaps of a listing are grouped by a page number, which is also called "page".
+    assert not [node for node in page_shuffles(nodes) if "html#" in node or not re.search(r"\bpage#\d+L", node)]
