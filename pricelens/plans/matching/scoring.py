@@ -42,14 +42,27 @@ _GRID_STEPS = 50
 
 
 def traits(identifiers: Column, name: ColumnOrName, price: Column) -> Column:
-    """What a record is compared by: the plain ``codes`` of its identifiers, its ``words`` and its ``price``."""
+    """What a record is compared by: the plain ``codes`` of its identifiers, its ``words`` and its ``price``.
+
+    The words are sorted and joined by blanks, which takes far less room in a shuffle than an array.
+    """
     return F.struct(
         F.array_distinct(F.array_compact(F.transform(identifiers, lambda text: plain_code(text)))).alias("codes"),
-        F.coalesce(words(name), F.array()).alias("words"),
+        F.concat_ws(" ", F.sort_array(words(name))).alias("words"),
         positive(price.cast("double")).alias("price"),
     )
 
 
+def word_list(record: Column) -> Column:
+    """The words of some traits as an array."""
+    return F.array_remove(F.split(record["words"], " "), "")
+
+
+def are_named(known: Column, other: Column) -> Column:
+    """Whether both of a pair of traits have words."""
+    return (known["words"] != "") & (other["words"] != "")
+
+
 def line_traits() -> Column:
     """The traits of a price-list line."""
     return traits(F.array("oemsku"), "description", F.col("list_price"))
@@ -64,14 +77,14 @@ def evidence(known: Column, other: Column) -> Column:
     """The ``FEATURES`` of a pair of traits, each from 0 to 1."""
     same_code = F.arrays_overlap(known["codes"], other["codes"])
     near_code = F.exists(known["codes"], lambda a: F.exists(other["codes"], lambda b: F.levenshtein(a, b, 1) == 1))
-    both_named = (F.array_size(known["words"]) > 0) & (F.array_size(other["words"]) > 0)
+    both_named, known_words, other_words = are_named(known, other), word_list(known), word_list(other)
     price_ratio = F.nanvl(F.exp(-F.abs(F.log(known["price"] / other["price"]))), F.lit(0.0))
     features = {
         "same_code": same_code,
         "near_code": ~same_code & near_code,
         "other_codes": F.when(~same_code & (F.array_size(known["codes"]) > 0), F.array_size(other["codes"]) / 2),
-        "name_similarity": word_similarity(known["words"], other["words"]),
-        "name_contained": both_named & (F.array_size(F.array_except(other["words"], known["words"])) == 0),
+        "name_similarity": word_similarity(known_words, other_words),
+        "name_contained": both_named & (F.array_size(F.array_except(other_words, known_words)) == 0),
         "price_closeness": price_ratio,
         "name_unknown": ~both_named,
         "price_unknown": price_ratio.isNull(),

@@ -8,10 +8,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.operators import joins
+from pricelens.operators.graphs import chain_ends
 from pricelens.plans.catalogue.suggestions import category_suggestion
 from pricelens.plans.competitors.estimates import competitor_price_estimate
 from pricelens.plans.competitors.extraction import site_profile_extraction
 from pricelens.plans.competitors.redesigns import candidate_prices, pages_without_price, price_place_learning
+from pricelens.plans.matching import master
 from pricelens.plans.matching.master import product_master_resolution
 from pricelens.plans.matching.scoring import match_scoring
 from pricelens.profiles import parse_profile
@@ -130,3 +133,16 @@ def test_master_records_weigh_identifiers_names_and_prices(spark, tmp_path, outp
         frozenset({item_url("engine")}),
     }
     assert ("price_list:4", "Acme", "ab 100200", pad, 42.0, None, 45.0, 2, 0, 1) in {row[:-1] for row in masters}
+
+
+def test_crowded_and_quiet_blocks_give_the_same_masters(spark, tmp_path, monkeypatch):
+    shop = Shop()
+    for sku, name, copies in (("AB-100200", "Acme Brake Pad", 12), ("CD-345678", "Zenith Radiator Hose", 2)):
+        for _ in range(copies):
+            shop.price_line("Acme", sku, name, None, "40")
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    link_types = []
+    monkeypatch.setattr(master, "chain_ends", lambda links: link_types.extend(links.dtypes) or chain_ends(links))
+    masters = product_master_resolution(spark, shop.write(tmp_path)).select("master_id", "n_lines")
+    assert sorted(masters.collect()) == [("price_list:34", 12), ("price_list:40", 2)]
+    assert link_types == [("node", "bigint"), ("next", "bigint")]
