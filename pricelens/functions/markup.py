@@ -47,7 +47,8 @@ def tidy(html: ColumnOrName) -> Column:
 
 
 def _has_entities(html: Column) -> Column:
-    return html.contains("&") & html.rlike("&(?!amp;)")
+    """Whether there is anything to decode. The entities that protect markup stay as they are."""
+    return html.contains("&") & html.rlike(f"&(?!{'|'.join(entity[1:] for entity in ESCAPES.values())})")
 
 
 def may_disguise(html: Column, text: str) -> Column:
@@ -166,7 +167,7 @@ def number_anchors(page: Column) -> Column:
         return F.when(index == 0, piece).otherwise(F.concat(F.lit("<a #"), serial, F.lit(" "), piece))
 
     # Anchors do not nest, so they can do without a mark of their depth, which would upset the order.
-    unmarked = F.replace(F.replace(page, F.lit("</a~"), F.lit("</a ")), F.lit("</A~"), F.lit("</a "))
+    unmarked = F.regexp_replace(page, "</[aA]~", "</a ")
     return F.array_join(F.transform(F.split(unmarked, r"<[aA](?=[\s/>~])"), numbered), "")
 
 

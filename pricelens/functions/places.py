@@ -214,7 +214,8 @@ class Place:
             if self.read == "exists" or not (to_children or self.read == "own_text"):
                 return outermost
             # A trace that occurs only once leaves room for only one match.
-            is_single = reduce(or_, (F.substring_index(text, trace, 2) == text for trace in traces), F.lit(False))
+            counts = (F.regexp_count(text, F.lit(re.escape(trace))) for trace in traces)
+            is_single = reduce(or_, (count <= 1 for count in counts), F.lit(False))
             return F.when(is_single, outermost).otherwise(_earliest(text, step.entry + onward))
 
         if last_search == 0:
@@ -233,6 +234,8 @@ class Place:
         # Where the containers on a path nest, an anchor is reached twice or out of turn, unless it is numbered.
         if any(step.anywhere or self.read == "anchors" for step in self.path[1:]):
             anchors = F.sort_array(F.array_distinct(elements(markup.number_anchors(page), self.path)))
+        elif self.read == "targets" and len(self.path) == 1:
+            anchors = _captured(page, self.path[0].search(patterns.READ_START_TAG))
         else:
             anchors = elements(page, self.path)
 

@@ -90,7 +90,8 @@ class PageFieldStore(Store):
         if n_loads < 1 or n_buckets < 1:
             raise ValueError("there must be at least one load and one bucket")
         stored = self._fetches().select("fetch_id")
-        new = materialize(log.rows.select("fetch_id").distinct().join(stored, "fetch_id", "left_anti"))
+        counted = materialize(log.rows.groupBy("fetch_id").count().join(stored, "fetch_id", "left_anti"))
+        new, repeated = counted.select("fetch_id"), counted.where("count > 1").select("fetch_id")
         shares = [number / n_loads for number in range(1, n_loads + 1)]
         if (cuts := new.agg(F.percentile_approx("fetch_id", shares)).first()[0]) is None:
             if not self.exists():
@@ -103,7 +104,17 @@ class PageFieldStore(Store):
         for batch_no, lowest, highest in sorted(ranges.collect()):
             in_range = F.col("fetch_id").between(lowest, highest)
             rows = _only_new(index.log_of(batch_no).rows.where(in_range), new.where(in_range), stored.where(in_range))
-            self._add(replace(log, rows=rows).fetches(*self._fields).dropDuplicates(["fetch_id"]), n_buckets)
+            self._add(self._each_once(replace(log, rows=rows), repeated.where(in_range)), n_buckets)
+
+    def _each_once(self, log: FetchLog, repeated: DataFrame) -> DataFrame:
+        """The fields of each fetch, without copies. If few ids are ``repeated``, only their rows are shuffled."""
+        n_repeated = repeated.count()
+        if n_repeated > fetch_log.MAX_BROADCAST_URLS:
+            return log.fetches(*self._fields).dropDuplicates(["fetch_id"])
+        if n_repeated:
+            single, copies = (log.rows.join(F.broadcast(repeated), "fetch_id", how) for how in ("anti", "semi"))
+            log = log.with_rows(single.union(copies.dropDuplicates(["fetch_id"])))
+        return log.fetches(*self._fields)
 
     def _add(self, fetches: DataFrame, n_buckets: int) -> None:
         staged, n_buckets = self._staging_name(), self._n_buckets() or n_buckets
