@@ -46,6 +46,7 @@ def skew_join(
     how: str = "inner",
     nulls_match: bool = False,
     hot: Mapping[int, int] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows that may crowd on a few keys to a lookup table with few rows per key.
 
@@ -57,6 +58,7 @@ def skew_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         nulls_match: whether a null key equals a null key.
         hot: the result of :func:`hot_keys`, if ``rows`` is a stream or costly to scan for it.
+        partitions: the number of tasks, if it should follow the size of the tables and not the session's setting.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     keys = list(keys)
@@ -65,8 +67,10 @@ def skew_join(
         salts = F.when(is_hot(keys, hot), salts_by_bucket[_bucket(keys)]).otherwise(1)
         # The partition spreads rows that are equal in every value, and is the same when a task is repeated.
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
         keys.append("_salt")
+    if partitions:
+        rows, lookup = rows.repartition(partitions, *keys), lookup.repartition(partitions, *keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)

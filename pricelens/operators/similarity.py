@@ -5,6 +5,8 @@ the Prefix Filtering?", 2012). With words ordered from rare to common, two sets
 words have their first few shared words near the start of both. Those few words are the signature.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ MIN_THRESHOLD = 0.4
 # Spark's size estimate overlooks that signatures are many times as large as the table they are made from.
 _NEVER_BROADCAST = "merge"
 
+# A task of the join sorts about this many signatures at most.
+_SIGNATURES_PER_TASK = 500_000
+# Sets up to this size travel with their signatures. For longer ones, that would cost the square of their length.
+_MAX_CARRIED_WORDS = 32
+
 # A text as a set: the number of its words, and the sorted ids of those that can match.
 _SET = ["size", "word_ids"]
 
@@ -46,6 +53,9 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
 
     Texts that the other side cannot tell apart are compared once: copies, but also whole families
     that differ only in words which the other side never uses.
+
+    The pairs above the threshold can grow with the square of the rows, so they are never kept. A first pass keeps only
+    the highest similarity of each query, and a second one finds the choices that reach it.
     """
     _check(threshold)
     query = F.struct(*(name for name in queries.columns if name != "words")).alias("query")
@@ -67,13 +77,12 @@ def best_matches(queries: DataFrame, choices: DataFrame, threshold: float) -> Da
         )
     )
     offered = families.where("n_choices > 0").withColumn("floor", F.lit(threshold))
-    asked = materialize(_with_floor(families.where("n_queries > 0"), offered, threshold))
+    guessed = materialize(_with_floor(families.where("n_queries > 0"), offered, threshold))
+    reached = _pairs(guessed, offered).groupBy(F.col("left_id").alias("id")).agg(F.max("known").alias("reached"))
+    asked = materialize(guessed.join(reached, "id").select("id", *_SET, F.greatest("floor", "reached").alias("floor")))
 
-    asked_smaller = _candidates(asked, offered, F.col("smaller.size") <= F.col("larger.size"))
-    offered_smaller = _candidates(offered, asked, F.col("smaller.size") < F.col("larger.size"))
-    candidates = asked_smaller.toDF("left_id", "right_id").unionByName(offered_smaller.toDF("right_id", "left_id"))
     levels = (
-        _verified(candidates, asked, offered, threshold)
+        _verified(_pairs(asked, offered).drop("known"), asked, offered, threshold)
         .join(offered.select(F.col("id").alias("right_id"), "label", "n_choices"), "right_id")
         .groupBy(F.col("left_id").alias("id"), "similarity")
         .agg(F.min("label").alias("label"), F.sum("n_choices").alias("n_best"))
@@ -121,24 +130,40 @@ def _with_floor(asked: DataFrame, offered: DataFrame, threshold: float) -> DataF
     return skew_join(asked.withColumns(keyed), guesses, ["rarest"], "left").select("id", *_SET, floor.alias("floor"))
 
 
+def _pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The :func:`_candidates` of a query (``left_id``) and a choice (``right_id``), whichever of them is smaller."""
+    one_way = _candidates(asked, offered, F.col("smaller.size") <= F.col("larger.size"))
+    other_way = _candidates(offered, asked, F.col("smaller.size") < F.col("larger.size"))
+    return one_way.toDF("left_id", "right_id", "known").unionByName(other_way.toDF("right_id", "left_id", "known"))
+
+
 def _at_least(words: Column) -> Column:
     """A number of words rounded up, but never for the sake of a rounding error."""
     return F.ceil(words - 1e-6).cast("int")
 
 
 def _candidates(smaller: DataFrame, larger: DataFrame, in_order: Column) -> DataFrame:
-    """The pairs that share a signature and can still reach the ``floor`` of both sets, possibly repeated."""
+    """The pairs that share a signature and can still reach the ``floor`` of both sets, possibly repeated.
+
+    Where the vocabulary is small, chance meetings grow with the square of the rows. Short sets are therefore compared
+    within the join, so that such pairs are never held in memory or shuffled. Their similarity is ``known``.
+    """
     size, floor = F.col("size"), F.col("floor")
     fewest_shared = _at_least(size * floor)
     # Against a set at least as large, more of a set's words must be shared, so it needs fewer signatures.
     few = _signatures(smaller, _at_least(2 * size * floor / (1 + floor)), size, "smaller")
-    many = materialize(_signatures(larger, fewest_shared, fewest_shared, "larger"))
+    many = _signatures(larger, fewest_shared, fewest_shared, "larger")
+    cores = larger.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(ceil(few.union(many).count() / _SIGNATURES_PER_TASK), cores)
     common_floor = F.greatest("smaller.floor", "larger.floor")
     needed = _at_least((F.col("smaller.size") + F.col("larger.size")) * common_floor / (1 + common_floor))
+    shared = F.array_size(F.array_intersect("smaller.word_ids", "larger.word_ids"))
+    can_reach = (F.least("smaller.reach", "larger.reach") >= needed) & F.coalesce(shared >= needed, F.lit(True))
+    known = shared / (F.col("smaller.size") + F.col("larger.size") - shared)
     return (
-        skew_join(many, few, ["signature"])
-        .where(in_order & (F.least("smaller.reach", "larger.reach") >= needed))
-        .select(F.col("smaller.id").alias("smaller_id"), F.col("larger.id").alias("larger_id"))
+        skew_join(many, few, ["signature"], partitions=n_tasks)
+        .where(in_order & can_reach)
+        .select(F.col("smaller.id").alias("smaller_id"), F.col("larger.id").alias("larger_id"), known.alias("known"))
     )
 
 
@@ -165,7 +190,8 @@ def _signatures(sets: DataFrame, fewest_shared: Column, smallest_partner: Column
         rows = rows.withColumn("position", F.explode(choices.otherwise(F.array("position"))))
         rows = rows.withColumn("signature", extended.otherwise(F.col("signature")))
     reach = F.col("length") + F.array_size("word_ids") - F.col("position") - 1
-    about_set = F.struct("id", "size", "floor", reach.alias("reach"))
+    carried = F.when(F.array_size("word_ids") <= _MAX_CARRIED_WORDS, F.col("word_ids"))
+    about_set = F.struct("id", "size", "floor", reach.alias("reach"), carried.alias("word_ids"))
     return rows.select("signature", about_set.alias(set_as)).hint(_NEVER_BROADCAST)
 
 

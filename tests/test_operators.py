@@ -195,6 +195,18 @@ def test_a_huge_family_of_similar_names_is_not_paired_up(spark):
     assert found.where("id = label and n_best = 1 and similarity = 7 / 8").count() == 100_000
 
 
+def test_only_the_best_pairs_of_short_sets_leave_the_join(spark, draw, monkeypatch):
+    sets = [set(draw.sample("abcdefghijklm", 8)) for _ in range(300)]
+    texts = spark.createDataFrame(list(enumerate(map(list, sets))), "label int, words array<string>")
+    scores = [[_jaccard(query, choice) for choice in sets[50:]] for query in sets[:50]]
+    expected = [(n, max(row), row.count(max(row))) for n, row in enumerate(scores) if max(row) >= 0.6]
+    passed_on, verified = [], similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda pairs, *more: passed_on.append(pairs) or verified(pairs, *more))
+    found = similarity.best_matches(texts.where("label < 50").toDF("number", "words"), texts.where("label >= 50"), 0.6)
+    assert_same_rows(found.select("number", "similarity", "n_best"), expected)
+    assert passed_on[0].distinct().count() <= sum(n_best for _, _, n_best in expected)
+
+
 def test_all_codes_one_edit_apart_are_found(spark):
     codes = ["".join(letters) for length in range(6) for letters in product("AB", repeat=length)]
     table = spark.createDataFrame([(code,) for code in codes * 2], "code string")
